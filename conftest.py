@@ -1,0 +1,51 @@
+"""Fixtures for all tests: one local Spark session, and the folder of sample tables."""
+
+import os
+
+import pytest
+
+from docintake.session import get_session
+
+pytest.register_assert_rewrite("tests.support.comparing")
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="the subfolder of $TEST_DATA_DIR that whole jobs are run on")
+
+
+@pytest.fixture(scope="session")
+def data_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = get_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def with_settings(spark):
+    """Changes session settings for the length of one test."""
+    before = spark.conf.getAll
+    changed = set()
+
+    def change(settings):
+        changed.update(settings)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        if key in before:
+            spark.conf.set(key, before[key])
+        else:
+            spark.conf.unset(key)

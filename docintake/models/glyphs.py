@@ -1,4 +1,4 @@
-"""A stand-in OCR engine for text printed in one known 5 by 7 pixel font."""
+"""Stand-in OCR engines for text printed in one known 5 by 7 pixel font."""
 
 from __future__ import annotations
 
@@ -39,6 +39,34 @@ class GlyphReader:
         return words
 
 
+class GlyphEncoderDecoder:
+    """The glyph reader in the shape of an encoder-decoder, for running generative OCR without a trained network.
+
+    The encoder matches the glyphs, and the decoder hands them out one character at a time.
+    """
+
+    start_id = end_id = 0
+    max_tokens = None
+
+    def __init__(self, font: Sequence[tuple[str, Sequence[float]]]) -> None:
+        self._reader = GlyphReader(font)
+        self._alphabet = ["", " ", *(character for character, _ in font)]
+        self._ids = {character: token_id for token_id, character in enumerate(self._alphabet)}
+
+    def encode(self, cells: Sequence[np.ndarray]) -> np.ndarray:
+        texts = [" ".join(words) for words in self._reader(cells, "")]
+        memory = np.full((len(cells), max(map(len, texts)) + 1), self.end_id)
+        for row, text in zip(memory, texts):
+            row[: len(text)] = [self._ids[character] for character in text]
+        return memory
+
+    def next_logits(self, memory: np.ndarray, written: np.ndarray) -> np.ndarray:
+        return (memory[:, written.shape[1] - 1, None] == np.arange(len(self._alphabet))).astype(float)
+
+    def text(self, ids: Sequence[int]) -> str:
+        return "".join(self._alphabet[token_id] for token_id in ids)
+
+
 def _isolated_windows(cells: Sequence[np.ndarray], patterns: list[int]) -> Iterator[tuple[int, int, int, int]]:
     """(cell, top, left, pattern) of each untouched window that shows one of ``patterns``, in reading order."""
     heights = np.array([cell.shape[0] for cell in cells])

@@ -54,6 +54,24 @@ class CellReader(Protocol):
         """The tokens in each of a table's non-empty cell rasters, never using a character of ``blacklist``."""
 
 
+class EncoderDecoder(Protocol):
+    """An image-to-text model, which :class:`docintake.models.generative.GenerativeReader` turns into a cell reader."""
+
+    start_id: int
+    end_id: int
+    max_tokens: int | None
+    """The longest sequence that the decoder takes, if it has a limit."""
+
+    def encode(self, cells: Sequence[np.ndarray]) -> np.ndarray:
+        """What the decoder needs to know of the cells, one entry per cell along the first axis."""
+
+    def next_logits(self, memory: np.ndarray, written: np.ndarray) -> np.ndarray:
+        """Per cell, the logits of the token that follows those already ``written``."""
+
+    def text(self, ids: Sequence[int]) -> str:
+        """The text that ``ids`` spell, without special tokens."""
+
+
 class Tokenizer(Protocol):
     """Turns texts into a classifier's token ids."""
 

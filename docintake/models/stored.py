@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docintake.models.glyphs import GlyphReader
+from docintake.models.ruled import InkRegionDetector, RuleLineStructure
 from docintake.models.wordpiece import TokenWeightClassifier, WordPieceTokenizer
+from docintake.pixels.rasters import Margins
+from docintake.settings import DEFAULTS
 
 # These models are broadcast, so their size is checked. Larger ones belong in files that workers load.
 MAX_TOKENS = 500_000
@@ -24,6 +28,13 @@ def font(model_tokens: DataFrame, model: str = "ocr") -> list[tuple[str, list[fl
     return [(row["token"], row["weights"]) for row in _tokens(model_tokens, model)]
 
 
+def table_models(
+    model_tokens: DataFrame, padding: Margins = DEFAULTS.padding
+) -> tuple[InkRegionDetector, RuleLineStructure, GlyphReader]:
+    """The detector, structure model and cell reader for ruled tables in the stored font."""
+    return InkRegionDetector(), RuleLineStructure(padding), GlyphReader(font(model_tokens))
+
+
 def sentiment_model(
     model_tokens: DataFrame, model: str = "sentiment"
 ) -> tuple[WordPieceTokenizer, TokenWeightClassifier]:

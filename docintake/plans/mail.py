@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from docintake.functions.mail_headers import header_block
 from docintake.functions.sketches import distinct_sketch
-from docintake.operators import images, mail, mime, string_tables
+from docintake.models import stored
+from docintake.operators import extraction, images, mail, mime, string_tables
 from docintake.operators.mail import MESSAGE_KEY
 from docintake.operators.skew import spread
-from docintake.plans.pages import extract_with_stand_ins
 from docintake.plans.posts import score_with_stand_in
 from docintake.session import new_folder
 from docintake.sources import loose_files
@@ -93,7 +93,7 @@ def extract_attachment_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The body cells of all tables in attachments named ``scan...``, read with the stand-in models."""
     scans = mail.attachments(_fetches(spark, data_dir), F.col("filename").startswith("scan"))
     pages = spread(scans.select(*_PART_KEY, F.col("payload").alias("content")))
-    tables = extract_with_stand_ins(pages, read_table(spark, data_dir, "model_tokens"))
+    tables = extraction.extract_tables(pages, *stored.table_models(read_table(spark, data_dir, "model_tokens")))
     return string_tables.body_cells(tables, [*_PART_KEY, "table_idx"])
 
 

@@ -1,7 +1,7 @@
 """Jobs that work on the pixels of scanned pages.
 
-They use the stand-in models, which read ruled tables in one fixed font. For pretrained networks, pass
-the adapters of :mod:`docintake.models.onnx` to :func:`docintake.operators.extraction.extract_tables`.
+They use the stand-in models, which read ruled tables in one fixed font. For pretrained networks, see
+:mod:`docintake.plans.pretrained`.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from docintake.functions.boxes import EDGES, pixel_edges
 from docintake.models import stored
-from docintake.models.glyphs import GlyphReader
+from docintake.models.generative import GenerativeReader
+from docintake.models.glyphs import GlyphEncoderDecoder, GlyphReader
+from docintake.models.interfaces import EncoderDecoder
 from docintake.models.ruled import InkRegionDetector, RuleLineStructure
 from docintake.operators import detections, extraction, grid, images
 from docintake.operators.frames import without_errors
@@ -29,19 +31,13 @@ def is_page() -> Column:
     return F.col("path").startswith(SCANS_FOLDER)
 
 
-def extract_with_stand_ins(pages: DataFrame, model_tokens: DataFrame) -> DataFrame:
-    """The tables on ``pages`` as the stand-in models read them; undecodable pages give no rows."""
-    reader = GlyphReader(stored.font(model_tokens))
-    tables = extraction.extract_tables(pages, InkRegionDetector(), RuleLineStructure(DEFAULTS.padding), reader)
-    return without_errors(tables)
-
-
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``image_id`` and encoded ``content`` of every scanned page."""
     return spread(read_table(spark, data_dir, "image_files").where(is_page()).select("image_id", "content"))
 
 
 def _structured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = extraction.detect_tables(_pages(spark, data_dir), InkRegionDetector())
+    tables = extraction.detect_tables(read_pages(spark, data_dir), InkRegionDetector())
     return extraction.recognize_structure(tables, RuleLineStructure(DEFAULTS.padding))
 
 
@@ -61,12 +57,12 @@ def _summarise_crops(crops: DataFrame, *key: str) -> DataFrame:
 
 def prepare_images(spark: SparkSession, data_dir: str, size: int = images.DETECTION_SIZE) -> DataFrame:
     """Size and channel statistics of the tensor that the table detector gets for each page."""
-    return without_errors(images.prepare_images(_pages(spark, data_dir), size, with_tensor=False))
+    return without_errors(images.prepare_images(read_pages(spark, data_dir), size, with_tensor=False))
 
 
 def detect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box of every table on every page."""
-    tables = extraction.detect_tables(_pages(spark, data_dir), InkRegionDetector())
+    tables = extraction.detect_tables(read_pages(spark, data_dir), InkRegionDetector())
     return without_errors(tables).select(*TABLE_KEY, *pixel_edges(F.struct(*EDGES)))
 
 
@@ -84,7 +80,8 @@ def ocr_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table of every page as strings: detect, crop, pad, find the grid, read, name and clean."""
-    return extract_with_stand_ins(_pages(spark, data_dir), read_table(spark, data_dir, "model_tokens"))
+    models = stored.table_models(read_table(spark, data_dir, "model_tokens"))
+    return without_errors(extraction.extract_tables(read_pages(spark, data_dir), *models))
 
 
 def crop_tables_with_margin(spark: SparkSession, data_dir: str, margin: int = 3) -> DataFrame:
@@ -104,6 +101,16 @@ def crop_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summarise_crops(cells, *TABLE_KEY, "row_idx", "col_idx")
 
 
+def ocr_cells_generative(spark: SparkSession, data_dir: str, model: EncoderDecoder | None = None) -> DataFrame:
+    """One whole string for each cell of the stored detections and structure boxes, from an encoder-decoder.
+
+    Without a ``model`` the glyph stand-in is used; the column ``model`` says which one read the cell.
+    """
+    model = model or GlyphEncoderDecoder(stored.font(read_table(spark, data_dir, "model_tokens")))
+    grids = extraction.read_cells(_stored_tables(spark, data_dir, with_bands=True), GenerativeReader(model))
+    return extraction.explode_texts(grids).withColumn("model", F.lit(type(model).__name__))
+
+
 def compare_table_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, how well the ``stored`` detections and those made from the ``pixels`` overlap."""
     stored_tables = (
@@ -112,7 +119,7 @@ def compare_table_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("image_id", detections.stored_detections().alias("stored"))
         .dropDuplicates(["image_id"])
     )
-    found = without_errors(extraction.find_tables(_pages(spark, data_dir), InkRegionDetector())).select(
+    found = without_errors(extraction.find_tables(read_pages(spark, data_dir), InkRegionDetector())).select(
         "image_id", F.transform("tables", lambda table: F.struct(*pixel_edges(table))).alias("pixels")
     )
     return detections.match_detections(found.join(stored_tables, "image_id"), "stored", "pixels")
