@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 
@@ -27,34 +28,35 @@ class GlyphReader:
     def __call__(self, cells: Sequence[np.ndarray], blacklist: str) -> list[list[str]]:
         words: list[list[str]] = [[] for _ in cells]
         word_goes_on_at = None
-        for cell, top, left, pattern in _isolated_windows(cells, list(self._characters)):
-            for character in self._characters[pattern]:
+        for cell, place, pattern in _isolated_windows(cells):
+            for character in self._characters.get(pattern, ()):
                 if character in blacklist:
                     continue
-                if (cell, top, left) == word_goes_on_at:
+                if place == word_goes_on_at and words[cell]:
                     words[cell][-1] += character
                 else:
                     words[cell].append(character)
-                word_goes_on_at = (cell, top, left + PITCH)
+                word_goes_on_at = place + PITCH
         return words
 
 
 class GlyphEncoderDecoder:
     """The glyph reader in the shape of an encoder-decoder, for running generative OCR without a trained network.
 
-    The encoder matches the glyphs, and the decoder hands them out one character at a time.
+    The encoder matches the glyphs that are not on the ``blacklist``, and the decoder hands them out one
+    character at a time.
     """
 
     start_id = end_id = 0
     max_tokens = None
 
-    def __init__(self, font: Sequence[tuple[str, Sequence[float]]]) -> None:
-        self._reader = GlyphReader(font)
+    def __init__(self, font: Sequence[tuple[str, Sequence[float]]], blacklist: str = "") -> None:
+        self._reader, self._blacklist = GlyphReader(font), blacklist
         self._alphabet = ["", " ", *(character for character, _ in font)]
         self._ids = {character: token_id for token_id, character in enumerate(self._alphabet)}
 
     def encode(self, cells: Sequence[np.ndarray]) -> np.ndarray:
-        texts = [" ".join(words) for words in self._reader(cells, "")]
+        texts = [" ".join(words) for words in self._reader(cells, self._blacklist)]
         memory = np.full((len(cells), max(map(len, texts)) + 1), self.end_id)
         for row, text in zip(memory, texts):
             row[: len(text)] = [self._ids[character] for character in text]
@@ -67,28 +69,33 @@ class GlyphEncoderDecoder:
         return "".join(self._alphabet[token_id] for token_id in ids)
 
 
-def _isolated_windows(cells: Sequence[np.ndarray], patterns: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """(cell, top, left, pattern) of each untouched window that shows one of ``patterns``, in reading order."""
-    heights = np.array([cell.shape[0] for cell in cells])
-    # Cells of one height are searched together, side by side on a strip with blank lines between them.
-    for height in np.unique(heights[heights >= GLYPH_HEIGHT]).tolist():
-        members = np.flatnonzero(heights == height)
-        offsets = np.cumsum([0] + [cells[member].shape[1] + 1 for member in members])
-        strip = np.zeros((height + 2, offsets[-1] + PITCH + 1), np.uint8)
-        for member, start, end in zip(members.tolist(), offsets.tolist(), offsets[1:].tolist()):
-            strip[1:-1, start + 1 : end] = ink(cells[member])
-
-        # Each byte holds one line of a window together with the pixel on either side of it.
-        lines = sum(strip[:, shift : shift + offsets[-1]] << (PITCH - shift) for shift in range(PITCH + 1))
-        frame = [lines[shift : shift + height - GLYPH_HEIGHT + 1] for shift in range(GLYPH_HEIGHT + 2)]
-        any_line = np.bitwise_or.reduce(frame[1:-1])
-        touching = frame[0] | frame[-1] | (any_line & (1 << PITCH | 1))
-        tops, lefts = np.nonzero((touching == 0) & (any_line != 0))
-        shown = np.zeros(len(tops), np.int64)
-        for line in frame[1:-1]:
-            shown = shown << GLYPH_WIDTH | line[tops, lefts] >> 1
-
-        place = np.searchsorted(offsets, lefts, side="right") - 1
-        wanted = (lefts + GLYPH_WIDTH < offsets[place + 1]) & np.isin(shown, patterns)
-        found = np.stack([members[place], tops, lefts - offsets[place], shown], axis=1)[wanted]
-        yield from sorted(map(tuple, found.tolist()))
+def _isolated_windows(cells: Sequence[np.ndarray]) -> Iterator[tuple[int, int, int]]:
+    """(cell, place, pattern) of each glyph-sized window that has ink inside and none touching it, in reading order.
+
+    The cells are searched at once, stacked on one sheet with a blank frame around each. ``place``
+    counts the sheet's pixels row by row.
+    """
+    heights, widths = np.array([cell.shape[:2] for cell in cells]).T
+    ends, stride = (heights + 1).cumsum(), int(widths.max()) + PITCH + 1
+    sheet = np.zeros((ends[-1] + GLYPH_HEIGHT + 2, stride), np.uint8)
+    for cell, end in zip(cells, ends.tolist()):
+        sheet[end - cell.shape[0] : end, 1 : cell.shape[1] + 1] = ink(cell)
+
+    # Each byte of ``lines`` holds one line of a window together with the pixel on either side of it.
+    pixels, size = sheet.ravel(), ends[-1] * stride
+    lines = pixels[:-PITCH].copy()
+    for shift in range(1, PITCH + 1):
+        lines += lines
+        lines += pixels[shift : shift + len(lines)]
+    above, *inside, below = (lines[row * stride : row * stride + size] for row in range(GLYPH_HEIGHT + 2))
+    any_line = reduce(np.bitwise_or, inside)
+    places = np.flatnonzero((above | below | (any_line & (1 << PITCH | 1)) == 0) & (any_line != 0))
+
+    tops, lefts = np.divmod(places, stride)
+    owners = np.searchsorted(ends, tops, side="right")
+    fits = (tops + GLYPH_HEIGHT < ends[owners]) & (lefts + GLYPH_WIDTH <= widths[owners])
+    owners, places = owners[fits], places[fits]
+    patterns = np.zeros(len(places), np.int64)
+    for line in inside:
+        patterns = patterns << GLYPH_WIDTH | line[places] >> 1
+    return zip(owners.tolist(), places.tolist(), patterns.tolist())

@@ -12,25 +12,31 @@ from docintake.pixels.rasters import Margins, ink
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and exclusive ends of the runs of true values."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    """The starts and exclusive ends of the runs of true values, counted row by row with one spare place per row."""
+    changes = np.zeros((*flags.shape[:-1], flags.shape[-1] + 1), bool)
+    changes[..., :-1] = flags
+    changes[..., 1:] ^= flags
+    edges = np.flatnonzero(changes)
     return edges[::2], edges[1::2]
 
 
 def region_boxes(mask: np.ndarray) -> np.ndarray:
     """(xmin, ymin, xmax, ymax) of every region of true pixels that are connected through their edges."""
     stride = mask.shape[1] + 1
-    starts, ends = _runs(np.pad(mask, ((0, 0), (0, 1))).ravel())
+    starts, ends = _runs(mask)
     first_above = np.searchsorted(ends, starts - stride, side="right")
     n_above = np.searchsorted(starts, ends - stride) - first_above
     lower = np.repeat(np.arange(len(starts)), n_above)
     upper = np.arange(len(lower)) + np.repeat(first_above - n_above.cumsum() + n_above, n_above)
 
     region = np.arange(len(starts))
-    while (region[lower] != region[upper]).any():
-        np.minimum.at(region, np.maximum(region[lower], region[upper]), np.minimum(region[lower], region[upper]))
-        while (region[region] != region).any():
-            region = region[region]
+    while len(lower):
+        np.minimum.at(region, np.maximum(lower, upper), np.minimum(lower, upper))
+        while not np.array_equal(further := region[region], region):
+            region = further
+        lower, upper = region[lower], region[upper]
+        apart = lower != upper
+        lower, upper = lower[apart], upper[apart]
 
     rows, lefts = np.divmod(starts, stride)
     boxes = np.stack([lefts, rows, lefts + ends - starts, rows + 1])
@@ -75,5 +81,6 @@ class RuleLineStructure:
         return Prediction.from_pixel_boxes(raster, rows + columns, label_ids)
 
     def _gaps(self, lines: np.ndarray) -> list[tuple[int, int]]:
-        starts, ends = _runs(100 * lines.sum(axis=1) < self.rule_percent * lines.shape[1])
+        inked = lines.view(np.uint8).sum(axis=1, dtype=np.int32)
+        starts, ends = _runs(100.0 * inked < self.rule_percent * lines.shape[1])
         return [(start, end) for start, end in zip(starts.tolist(), ends.tolist()) if end - start >= self.min_thickness]

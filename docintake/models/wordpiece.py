@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
@@ -13,11 +12,32 @@ from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 from docintake.sources.loose_files import read_bytes
 
 _LONGEST_WORD = 100
+_REMEMBERED_WORDS = 200_000
 
 
-def _use_one_thread() -> None:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+class _WordCuts(dict):
+    """The token ids of each stretch of text between spaces, worked out when first asked for and then remembered."""
+
+    def __init__(self, vocabulary: Mapping[str, int]) -> None:
+        super().__init__()
+        self._ids = list(vocabulary.values())
+        places = {token: place for place, token in enumerate(vocabulary)}
+        self._model = models.WordPiece(places, unk_token="[UNK]", max_input_chars_per_word=_LONGEST_WORD)
+        self._tokenizer = Tokenizer(self._model)
+        self._tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
+        self._tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if word.isascii() and word.isalnum():
+            places = [token.id for token in self._model.tokenize(word.lower())]
+        else:
+            places = self._tokenizer.encode(word, add_special_tokens=False).ids
+        ids = tuple([self._ids[place] for place in places])
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_WORD:
+            self[word] = ids
+        return ids
 
 
 class WordPieceTokenizer:
@@ -31,25 +51,17 @@ class WordPieceTokenizer:
         self.pad_id = vocabulary["[PAD]"]
 
     @cached_property
-    def _splitter(self) -> Tokenizer:
-        _use_one_thread()
-        places = {token: place for place, token in enumerate(self._vocabulary)}
-        splitter = Tokenizer(models.WordPiece(places, unk_token="[UNK]", max_input_chars_per_word=_LONGEST_WORD))
-        splitter.normalizer = normalizers.BertNormalizer(lowercase=True)
-        splitter.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-        return splitter
+    def _cuts(self) -> _WordCuts:
+        return _WordCuts(self._vocabulary)
 
     def __call__(self, texts: Sequence[str], max_tokens: int) -> tuple[list[list[int]], list[bool]]:
-        # No token spans a space, so each distinct word of the batch is cut only once.
-        split_texts = [text.split(" ") for text in texts]
-        words = list(set(chain.from_iterable(split_texts)))
-        ids = list(self._vocabulary.values())
-        encodings = self._splitter.encode_batch_fast(words, add_special_tokens=False)
-        pieces = {word: [ids[place] for place in encoding.ids] for word, encoding in zip(words, encodings)}
-
         first, last, room = self._vocabulary["[CLS]"], self._vocabulary["[SEP]"], max_tokens - 2
-        whole = [list(chain.from_iterable(map(pieces.__getitem__, text))) for text in split_texts]
-        return [[first, *tokens[:room], last] for tokens in whole], [len(tokens) > room for tokens in whole]
+        ids, truncated = [], []
+        for text in texts:
+            tokens = chain.from_iterable(map(self._cuts.__getitem__, text.split(" ")))
+            ids.append([first, *islice(tokens, room), last])
+            truncated.append(next(tokens, None) is not None)
+        return ids, truncated
 
 
 class FileTokenizer:
@@ -60,7 +72,6 @@ class FileTokenizer:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        _use_one_thread()
         tokenizer = Tokenizer.from_buffer(read_bytes(self._path))
         tokenizer.no_padding()
         return tokenizer
@@ -74,7 +85,7 @@ class FileTokenizer:
 
     def __call__(self, texts: Sequence[str], max_tokens: int) -> tuple[list[list[int]], list[bool]]:
         self._tokenizer.enable_truncation(max_tokens)
-        encodings = self._tokenizer.encode_batch(list(texts))
+        encodings = [self._tokenizer.encode(text) for text in texts]
         return [encoding.ids for encoding in encodings], [bool(encoding.overflowing) for encoding in encodings]
 
 

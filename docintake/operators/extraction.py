@@ -184,4 +184,4 @@ def _cut_cells(table: np.ndarray, cuts: list[int]) -> Iterator[np.ndarray]:
 
 def _describe(raster: np.ndarray, content: bytes) -> tuple:
     height, width, _ = raster.shape
-    return image_format(content), width, height, raster.tobytes(), np.count_nonzero(rasters.ink(raster)), None
+    return image_format(content), width, height, rasters.to_bytes(raster), np.count_nonzero(rasters.ink(raster)), None

@@ -51,8 +51,9 @@ def decode_images(files: DataFrame) -> DataFrame:
             yield *[None] * 7, str(error)
             return
         height, width, _ = raster.shape
-        means = raster.sum(axis=0, dtype=np.int64).sum(axis=0) / (width * height)
-        yield image_format(content), width, height, raster.tobytes(), *means.tolist(), None
+        sums = rasters.distinct_channels(raster).sum(axis=0, dtype=np.int64).sum(axis=0)
+        means = np.resize(sums / (width * height), 3).tolist()
+        yield image_format(content), width, height, rasters.to_bytes(raster), *means, None
 
     returns = "format string, width int, height int, rgb binary, mean_r double, mean_g double, mean_b double"
     return expand_rows(files, decode_image, ["content"], f"{returns}, error string", other_columns(files, "content"))
@@ -89,10 +90,10 @@ def prepare_images(files: DataFrame, size: int = DETECTION_SIZE, *, with_tensor:
 
 
 def _mean_and_deviation(plane: np.ndarray) -> tuple[float, float]:
-    values = plane.astype(np.float64).ravel()
-    mean = values.mean()
-    values -= mean
-    return float(mean), float(np.sqrt(values @ values / values.size))
+    # Single precision is enough within a row; the rows are added up in double precision.
+    mean = float(plane.sum(axis=1).sum(dtype=np.float64)) / plane.size
+    centred = plane - mean
+    return mean, (float(np.einsum("ij,ij->i", centred, centred).sum(dtype=np.float64)) / plane.size) ** 0.5
 
 
 def missing_files(listing: DataFrame, table: DataFrame, backdated_days: int = 7) -> DataFrame:

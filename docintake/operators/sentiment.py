@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +107,7 @@ def pad_to_longest(tokens: DataFrame, pad_id: int, within: Sequence[str], row_ke
 def _padded(ids: list[Sequence[int]], lengths: np.ndarray, pad_id: int) -> tuple[np.ndarray, np.ndarray]:
     is_token = np.arange(lengths.max()) < lengths[:, None]
     input_ids = np.full(is_token.shape, pad_id, np.int64)
-    input_ids[is_token] = np.concatenate(ids)
+    input_ids[is_token] = np.fromiter(chain.from_iterable(ids), np.int64)
     return input_ids, is_token.astype(np.int64)
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from docintake.pixels.rasters import ImageError, check_size
+from docintake.pixels.rasters import ImageError, as_rgb, check_size
 
 SIGNATURE = b"\xff\xd8"
 _HUFFMAN, _SCAN, _QUANTISATION, _RESTART_INTERVAL = 0xC4, 0xDA, 0xDB, 0xDD
@@ -76,21 +78,26 @@ def decode(content: bytes) -> np.ndarray:
     most_across, most_down = map(max, zip(*sampling))
     columns, rows = -(-width // (8 * most_across)), -(-height // (8 * most_down))
     unit = [
-        (component, *codes[selector >> 4], *codes[16 | selector & 15])
-        for component, ((across, down), selector) in enumerate(zip(sampling, scan[2::2]))
+        (selector >> 4, 16 | selector & 15)
+        for (across, down), selector in zip(sampling, scan[2::2])
         for _ in range(across * down)
     ]
-    blocks = _coefficients(data, unit, rows * columns, interval).reshape(rows, columns, len(unit), 64)
+    n_units = rows * columns
+    interval = interval or n_units
+    blocks = _coefficients(data, unit, codes, n_units, interval).reshape(n_units, len(unit), 64)
 
     planes, first = [], 0
     for (across, down), table in zip(sampling, frame[8::3]):
-        own = blocks[:, :, first : first + across * down].reshape(-1, 64) * steps[table]
+        own = blocks[:, first : first + across * down].reshape(-1, 64) * steps[table]
         first += across * down
+        # A block's mean is stored as the difference from the block before, counted afresh after each restart.
+        for means in np.split(own[:, 0], range(interval * across * down, len(own), interval * across * down)):
+            means[:] = means.cumsum()
         tiles = np.floor(own @ _PATTERNS + 0.5).clip(-128, 127).reshape(rows, columns, down, across, 8, 8)
         plane = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(rows * down * 8, -1)
         planes.append(_stretch(_stretch(plane, most_down // down, height).T, most_across // across, width).T)
     if len(planes) == 1:
-        return np.stack([(planes[0] + 128).astype(np.uint8)] * 3, axis=-1)
+        return as_rgb((planes[0] + 128).astype(np.uint8)[..., None])
     return (np.stack(planes, axis=-1) @ _YCBCR_TO_RGB + 128.5).clip(0, 255).astype(np.uint8)
 
 
@@ -101,51 +108,75 @@ def _quantisation_tables(body: bytes) -> Iterator[tuple[int, np.ndarray]]:
         body = body[1 + table.nbytes :]
 
 
-def _huffman_tables(body: bytes) -> Iterator[tuple[int, tuple[list, int]]]:
-    """Per table, a list from the next bits to (code length, zeros, value length), and the shift to those bits."""
+class _Codes(NamedTuple):
+    """A Huffman table. ``code_of`` maps the next 16 bits to a code's number, which indexes the lists."""
+
+    code_of: bytes
+    lengths: list[int]
+    advances: list[int]
+    """The bits that a code takes together with the value that follows it."""
+    steps: list[int]
+    """How many coefficients it moves on; 64 for the end of a block."""
+
+
+def _huffman_tables(body: bytes) -> Iterator[tuple[int, _Codes]]:
     while body:
         lengths = [length for length, count in enumerate(body[1:17], 1) for _ in range(count)]
-        longest = max(lengths, default=0)
-        if sum(1 << (longest - length) for length in lengths) > 1 << longest:
-            raise ImageError("invalid JPEG code table")
-        lookup = []
-        for length, symbol in zip(lengths, body[17:]):
-            lookup += [(length, symbol >> 4, symbol & 15)] * (1 << (longest - length))
-        yield body[0], (lookup, 32 - longest)
+        symbols, is_ac = body[17 : 17 + len(lengths)], body[0] >> 4
+        code_of = b"".join([bytes([code]) * (65536 >> length) for code, length in enumerate(lengths)])
+        advances = [length + (symbol & 15) for length, symbol in zip(lengths, symbols)]
+        steps = [64 if is_ac and not symbol else (symbol >> 4) + 1 for symbol in symbols]
+        yield body[0], _Codes(code_of, lengths, advances, steps)
         body = body[17 + len(lengths) :]
 
 
-def _coefficients(data: bytes, unit: list[tuple], n_units: int, interval: int) -> np.ndarray:
-    """Unpack the entropy-coded scan into 64 coefficients per block."""
-    interval = interval or n_units
-    pieces = _RESTART.split(data)
+def _coefficients(data: bytes, unit: list[tuple[int, int]], tables: dict, n_units: int, interval: int) -> np.ndarray:
+    """Unpack the scan into 64 coefficients per block. ``unit`` has the DC and AC table ids of a unit's blocks.
+
+    Only finding where each code starts has to go one by one; the values are then read all at once.
+    """
+    pieces = [piece.replace(b"\xff\x00", b"\xff") for piece in _RESTART.split(data)]
     if len(pieces) * interval < n_units or 4 * len(data) < n_units * len(unit):
         raise ImageError("JPEG data is cut off")
-    coefficients = np.zeros(n_units * len(unit) * 64, np.int16)
-    store, start = memoryview(coefficients), 0
+    stream = b"".join(pieces) + bytes(8)
+    words = np.ndarray(len(stream) - 3, ">u4", stream, strides=(1,)).astype(np.uint32)
+    ahead = np.stack([(words >> shift).astype(np.uint16) for shift in range(16, 8, -1)], axis=1).ravel()
+
+    starts, firsts, bits_at, end = array("q"), array("q"), memoryview(ahead), 0
+    coded_unit, mark = [(tables[dc], *tables[ac]) for dc, ac in unit], starts.append
     for first_unit, piece in zip(range(0, n_units, interval), pieces):
-        piece = piece.replace(b"\xff\x00", b"\xff")
-        # The five bytes from each offset on always cover the 32 bits that follow a bit position.
-        ahead = memoryview(np.ndarray(len(piece), ">u8", piece + bytes(8), strides=(1,)) >> 24)
-        position, levels = 0, [0, 0, 0]
-        for component, lookup, shift, ac_lookup, ac_shift in unit * min(interval, n_units - first_unit):
-            index, stop = start, start + 64
-            while index < stop:
-                bits = ahead[position >> 3] >> (8 - (position & 7)) & 0xFFFFFFFF
-                length, zeros, n_bits = lookup[bits >> shift]
-                position += length + n_bits
-                if n_bits:
-                    value = bits >> (32 - length - n_bits) & (1 << n_bits) - 1
-                    store[index + zeros] = value if value >> (n_bits - 1) else value + 1 - (1 << n_bits)
-                elif index > start and zeros < 15:
-                    break
-                index += zeros + 1
-                lookup, shift = ac_lookup, ac_shift
-            store[start] = levels[component] = levels[component] + store[start]
-            start = stop
-        if position > 8 * len(piece):
+        position, end = end, end + 8 * len(piece)
+        for dc, code_of, _, advances, steps in coded_unit * min(interval, n_units - first_unit):
+            firsts.append(len(starts))
+            mark(position)
+            position, filled = position + dc.advances[dc.code_of[bits_at[position]]], 1
+            while filled < 64:
+                mark(position)
+                code = code_of[bits_at[position]]
+                position += advances[code]
+                filled += steps[code]
+        if position > end:
             raise ImageError("JPEG data is cut off")
-    return coefficients
+
+    starts, firsts = np.asarray(starts), np.asarray(firsts)
+    block = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(starts)))
+    dc_ids, ac_ids = np.tile(np.transpose(unit), n_units)
+    table_ids = ac_ids[block]
+    table_ids[firsts] = dc_ids
+    length, advance, step = decoded = np.empty((3, len(starts)), np.int32)
+    for table_id in set(np.ravel(unit).tolist()):
+        uses = np.flatnonzero(table_ids == table_id)
+        codes = np.frombuffer(tables[table_id].code_of, np.uint8)[ahead[starts[uses]]]
+        decoded[:, uses] = np.array(tables[table_id][1:], np.int32).take(codes, axis=1)
+
+    span = 1 << (advance - length)
+    value = ahead[starts + length] >> (16 - advance + length)
+    place = step.cumsum()
+    place -= place[firsts][block]
+    # Ends of blocks land in a spare 65th column.
+    coefficients = np.zeros((len(firsts), 65), np.float32)
+    coefficients[block, np.minimum(place, 64)] = np.where(2 * value < span, value + 1 - span, value)
+    return coefficients[:, :64]
 
 
 def _stretch(plane: np.ndarray, factor: int, length: int) -> np.ndarray:

@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 
-from docintake.pixels.rasters import ImageError, check_size
+from docintake.pixels.rasters import ImageError, as_rgb, check_size
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PALETTE = 3
@@ -49,7 +49,7 @@ def decode(content: bytes) -> np.ndarray:
     samples = rows[:, :: max(1, depth // 8)].reshape(height, width, channels)
     if colour == _PALETTE:
         return np.frombuffer(chunks[b"PLTE"][0], np.uint8).reshape(-1, 3).take(samples[..., 0], axis=0)
-    return samples[..., :3] if channels >= 3 else np.stack([samples[..., 0]] * 3, axis=-1)
+    return as_rgb(samples[..., : 3 if channels >= 3 else 1])
 
 
 def _chunks(content: bytes) -> dict[bytes, list[bytes]]:

@@ -1,4 +1,8 @@
-"""Geometry on RGB rasters: ``uint8`` arrays of shape (height, width, 3) with the origin at the top left."""
+"""Geometry on RGB rasters: ``uint8`` arrays of shape (height, width, 3) with the origin at the top left.
+
+Most scans are gray. Their rasters are read-only views that show one channel three times, and the
+helpers here then do their work on that one channel.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,7 @@ INK_BELOW = 384
 # ImageNet channel statistics (R, G, B), which detection networks are trained with.
 CHANNEL_MEANS = (0.485, 0.456, 0.406)
 CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
+_BLACK, _WHITE = 0, 255
 
 
 class ImageError(ValueError):
@@ -35,33 +40,55 @@ def check_size(width: int, height: int) -> None:
         raise ImageError(f"unusable size of {width} x {height} pixels")
 
 
+def as_rgb(channels: np.ndarray) -> np.ndarray:
+    """A raster from an array with one channel or three, without copying."""
+    return np.broadcast_to(channels, (*channels.shape[:2], 3))
+
+
+def distinct_channels(raster: np.ndarray) -> np.ndarray:
+    """The one channel of a gray view, or all three of any other raster."""
+    return raster if raster.strides[2] else raster[..., :1]
+
+
+def to_bytes(raster: np.ndarray) -> bytes:
+    """The rows top down, with the bytes R, G and B per pixel."""
+    if raster.strides[1:] == (3, 1):
+        return raster.tobytes()
+    interleaved = np.empty(raster.shape, np.uint8)
+    for channel in range(3):
+        interleaved[..., channel] = raster[..., channel]
+    return interleaved.tobytes()
+
+
 def ink(raster: np.ndarray) -> np.ndarray:
     """Which pixels are dark, as a boolean (height, width) array."""
+    if not raster.strides[2]:
+        return raster[..., 0] < INK_BELOW // 3
     return raster[..., 0].astype(np.uint16) + raster[..., 1] + raster[..., 2] < INK_BELOW
 
 
-def crop(raster: np.ndarray, xmin: int, ymin: int, xmax: int, ymax: int) -> np.ndarray:
+def crop(raster: np.ndarray, xmin: int, ymin: int, xmax: int, ymax: int, outside: int = _BLACK) -> np.ndarray:
     """Cut out a box whose right and bottom edges are exclusive.
 
-    Pixels outside the raster are black. An empty or inverted box gives 0 by 0 pixels.
+    Pixels beyond the raster get the gray level ``outside``. An empty or inverted box gives 0 by 0 pixels.
     """
-    if xmax <= xmin or ymax <= ymin:
+    width, height = xmax - xmin, ymax - ymin
+    if width <= 0 or height <= 0:
         return np.zeros((0, 0, 3), np.uint8)
-    inside = raster[max(ymin, 0) : max(ymax, 0), max(xmin, 0) : max(xmax, 0)]
-    if inside.shape[:2] == (ymax - ymin, xmax - xmin):
-        return inside
-    check_size(xmax - xmin, ymax - ymin)
-    canvas = np.zeros((ymax - ymin, xmax - xmin, 3), np.uint8)
+    if xmin >= 0 and ymin >= 0 and ymax <= raster.shape[0] and xmax <= raster.shape[1]:
+        return raster[ymin:ymax, xmin:xmax]
+    check_size(width, height)
+    inside = distinct_channels(raster)[max(ymin, 0) : max(ymax, 0), max(xmin, 0) : max(xmax, 0)]
+    canvas = np.full((height, width, inside.shape[2]), outside, np.uint8)
     top, left = max(-ymin, 0), max(-xmin, 0)
     canvas[top : top + inside.shape[0], left : left + inside.shape[1]] = inside
-    return canvas
+    return as_rgb(canvas)
 
 
 def pad(raster: np.ndarray, border: Margins) -> np.ndarray:
     """Surround a raster with a white border."""
-    if not any(border):
-        return raster
-    return np.pad(raster, ((border.top, border.bottom), (border.left, border.right), (0, 0)), constant_values=255)
+    height, width, _ = raster.shape
+    return crop(raster, -border.left, -border.top, width + border.right, height + border.bottom, _WHITE)
 
 
 def fitted_size(width: int, height: int, size: int) -> tuple[int, int]:
@@ -72,22 +99,20 @@ def fitted_size(width: int, height: int, size: int) -> tuple[int, int]:
     return (new_short, new_long) if width <= height else (new_long, new_short)
 
 
-def _resize_rows(planes: np.ndarray, count: int) -> np.ndarray:
-    """Resample axis 1 with a triangle filter that widens when shrinking, so that thin lines survive."""
-    available = planes.shape[1]
-    scale = available / count
+def _resize_rows(plane: np.ndarray, target: np.ndarray) -> None:
+    """Resample into ``target`` with a triangle filter that widens when shrinking, so that thin lines survive."""
+    scale = len(plane) / len(target)
     reach = max(scale, 1.0)
-    centres = (np.arange(count) + 0.5) * scale - 0.5
+    centres = (np.arange(len(target)) + 0.5) * scale - 0.5
     taps = np.floor(centres - reach).astype(int) + 1 + np.arange(int(np.ceil(2 * reach)))[:, None]
-    weights = np.maximum(1 - np.abs(taps - centres) / reach, 0) * ((taps >= 0) & (taps < available))
+    weights = np.maximum(1 - np.abs(taps - centres) / reach, 0) * ((taps >= 0) & (taps < len(plane)))
     weights = (weights / weights.sum(axis=0)).astype(np.float32)
-    resized = np.zeros((planes.shape[0], count, planes.shape[2]), np.float32)
-    for plane, target in zip(planes, resized):
-        for rows, weight in zip(taps, weights):
-            picked = plane.take(rows, axis=0, mode="clip")
-            picked *= weight[:, None]
-            target += picked
-    return resized
+    plane, picked = np.ascontiguousarray(plane, np.float32), np.empty_like(target)
+    target[:] = 0
+    for rows, weight in zip(taps, weights):
+        plane.take(rows, axis=0, mode="clip", out=picked)
+        picked *= weight[:, None]
+        target += picked
 
 
 def to_tensor(
@@ -98,7 +123,12 @@ def to_tensor(
     deviations: tuple[float, ...] = CHANNEL_DEVIATIONS,
 ) -> np.ndarray:
     """Resize bilinearly and normalise, giving a channel-first ``float32`` array (3, height, width)."""
-    levels = ((np.arange(256) / 255 - np.array(means)[:, None]) / np.array(deviations)[:, None]).astype(np.float32)
-    by_column = np.stack([levels[channel].take(raster[..., channel].T) for channel in range(3)])
-    by_row = np.ascontiguousarray(_resize_rows(by_column, width).transpose(0, 2, 1))
-    return _resize_rows(by_row, height)
+    planes = distinct_channels(raster).T
+    tensor, columns = np.empty((3, height, width), np.float32), np.empty((width, raster.shape[0]), np.float32)
+    for plane, resized in zip(planes, tensor):
+        _resize_rows(plane, columns)
+        _resize_rows(columns.T, resized)
+    for channel in (2, 1, 0):
+        np.multiply(tensor[channel % len(planes)], 1 / (255 * deviations[channel]), out=tensor[channel])
+        tensor[channel] -= means[channel] / deviations[channel]
+    return tensor

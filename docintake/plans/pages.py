@@ -106,7 +106,7 @@ def ocr_cells_generative(spark: SparkSession, data_dir: str, model: EncoderDecod
 
     Without a ``model`` the glyph stand-in is used; the column ``model`` says which one read the cell.
     """
-    model = model or GlyphEncoderDecoder(stored.font(read_table(spark, data_dir, "model_tokens")))
+    model = model or GlyphEncoderDecoder(stored.font(read_table(spark, data_dir, "model_tokens")), DEFAULTS.blacklist)
     grids = extraction.read_cells(_stored_tables(spark, data_dir, with_bands=True), GenerativeReader(model))
     return extraction.explode_texts(grids).withColumn("model", F.lit(type(model).__name__))
 
