@@ -45,7 +45,11 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ingest_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add a folder's new images to a table, and count the table."""
     ingest = ImageIngest(args.folder, args.table, args.checkpoint, args.pattern, catalog_images if args.sizes else None)
-    ingest.run(spark, args.every).awaitTermination()
+    if args.every:
+        with ingest.keep_running(spark, args.every) as query:
+            query.awaitTermination()
+    else:
+        ingest.run(spark)
     return ingest.read(spark).agg(F.count("*").alias("n_files"))
 
 

@@ -8,67 +8,47 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once.
+def apply(function: str | Callable[..., Column], *arguments: Column | str) -> Column:
+    """Call ``function`` on one or two columns. It is a Python function or a SQL lambda such as ``(a, b) -> a + b``.
 
-    An expression that is used inside an array lambda is otherwise computed again for every element.
+    Each argument is computed once. An expression that is used directly inside an array lambda is
+    computed again for every element, even if an earlier step gave it a column of its own.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def index_range(start: int, stop: Column) -> Column:
-    """The integers from ``start`` up to, but without, ``stop``; empty where ``sequence`` would count down."""
-    return F.when(stop > start, F.sequence(F.lit(start), stop - 1)).otherwise(F.array().cast("array<int>"))
+    singletons, caller = map(F.array, arguments), F.transform if len(arguments) == 1 else F.zip_with
+    if isinstance(function, str):
+        return F.call_function(caller.__name__, *singletons, F.expr(function))[0]
+    return caller(*singletons, function)[0]
 
 
 def softmax(logits: Column) -> Column:
     """Probabilities from logits, in double precision and without overflow."""
-    logits = logits.cast("array<double>")
-    return let(
-        let(F.array_max(logits), lambda top: F.transform(logits, lambda logit: F.exp(logit - top))),
-        lambda odds: let(
-            F.aggregate(odds, F.lit(0.0), lambda total, part: total + part),
-            lambda total: F.transform(odds, lambda part: part / total),
-        ),
-    )
+    odds = apply("(logits, top) -> transform(logits, logit -> exp(double(logit) - top))", logits, F.array_max(logits))
+    return apply("odds -> aggregate(odds, 0d, (sum, x) -> sum + x, total -> transform(odds, x -> x / total))", odds)
 
 
 def occurrences(values: Column) -> Column:
     """For each element: its ``value``, how many elements equal it (``total``) and which of them it is (``nth``)."""
-
-    def number_runs(ordered: Column) -> Column:
-        opens_run = F.transform(ordered, lambda item, at: F.when(~item.value.eqNullSafe(F.get(ordered, at - 1).value), at))
-
-        def number_run(start: Column, stop: Column) -> Column:
-            return F.transform(
-                F.slice(ordered, start + 1, stop - start),
-                lambda item, at: F.struct(
-                    item.place.alias("place"),
-                    item.value.alias("value"),
-                    (at + 1).alias("nth"),
-                    (stop - start).alias("total"),
-                ),
-            )
-
-        return let(
-            F.array_compact(opens_run),
-            lambda starts: F.transform(
-                starts, lambda start, run: number_run(start, F.coalesce(F.get(starts, run + 1), F.size(ordered)))
-            ),
+    by_value = apply("items -> sort_array(transform(items, (item, at) -> struct(item AS value, at AS place)))", values)
+    number_runs = """(sorted, starts) -> transform(starts, (start, run) -> transform(
+        slice(sorted, start + 1, coalesce(get(starts, run + 1), size(sorted)) - start),
+        (item, at) -> struct(
+            item.place AS place, item.value AS value, at + 1 AS nth,
+            coalesce(get(starts, run + 1), size(sorted)) - start AS total
         )
-
-    placed = F.transform(values, lambda value, place: F.struct(value.alias("value"), place.alias("place")))
-    return F.sort_array(F.flatten(let(F.sort_array(placed), number_runs)))
-
-
-def fill_gaps(entries: Column, length: Column, filler: Column) -> Column:
-    """A dense array of ``length`` values from ``struct<place, value>`` entries with distinct places below it."""
-
-    def fill(ordered: Column) -> Column:
-        def gap_before(place: Column, at: Column) -> Column:
-            return F.array_repeat(filler, place - F.coalesce(F.get(ordered, at - 1).place + 1, F.lit(0)))
-
-        filled = F.transform(ordered, lambda entry, at: F.array_append(gap_before(entry.place, at), entry.value))
-        return F.concat(F.flatten(filled), gap_before(length, F.size(ordered)))
-
-    return let(F.sort_array(entries), fill)
+    ))"""
+    run_starts = """sorted -> array_compact(
+        transform(sorted, (item, at) -> if(at > 0 AND item.value <=> get(sorted, at - 1).value, NULL, at))
+    )"""
+    runs = apply(lambda ordered: apply(number_runs, ordered, apply(run_starts, ordered)), by_value)
+    return F.sort_array(F.flatten(runs))
+
+
+def fill_gaps(entries: Column, length: Column) -> Column:
+    """``length`` texts from ``struct<place, text>`` entries with distinct places below it; the rest are empty."""
+    fill = """(sorted, length) -> concat(
+        flatten(transform(sorted, (entry, at) ->
+            array_append(array_repeat('', entry.place - coalesce(get(sorted, at - 1).place + 1, 0)), entry.text)
+        )),
+        array_repeat('', length - coalesce(try_element_at(sorted, -1).place + 1, 0))
+    )"""
+    return apply(fill, F.sort_array(entries), length)

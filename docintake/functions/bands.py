@@ -5,10 +5,9 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from docintake.functions.arrays import let
-from docintake.functions.boxes import grown_edges, pixel_edges, to_pixel
+from docintake.functions.arrays import apply
+from docintake.functions.boxes import edges_sql, pixel_sql
 from docintake.pixels.rasters import Margins
 
 # Class names of the structure model, by label id.
@@ -42,15 +41,11 @@ COLUMN = BandKind("column", STRUCTURE_LABELS.index("table column"), start="xmin"
 
 def sorted_bands(boxes: Column, kind: BandKind, growth: Margins = Margins()) -> Column:
     """The boxes of one kind in reading order, ties going by ``det_idx``, each grown by ``growth``."""
-    of_kind = F.filter(boxes, lambda box: box.label_id == kind.label_id)
-    return F.sort_array(
-        F.transform(
-            of_kind,
-            lambda box: F.struct(
-                box[kind.start].alias("position"), box.det_idx.alias("det_idx"), *grown_edges(box, growth)
-            ),
-        )
-    )
+    in_order = f"""boxes -> sort_array(transform(
+        filter(boxes, box -> box.label_id = {kind.label_id}),
+        box -> struct(box.{kind.start} AS position, box.det_idx AS det_idx, {edges_sql("box", growth)})
+    ))"""
+    return apply(in_order, boxes)
 
 
 def distinct_bands(bands: Column, kind: BandKind) -> Column:
@@ -58,14 +53,14 @@ def distinct_bands(bands: Column, kind: BandKind) -> Column:
 
     A dropped band is no yardstick for the next, so this is a fold and not a comparison of neighbours.
     """
-
-    def keep_if_new(kept: Column, band: Column) -> Column:
-        edge = band[kind.telling_edge]
-        previous = F.coalesce(F.try_element_at(kept, F.lit(-1))[kind.telling_edge], F.lit(0.0))
-        is_apart = F.abs(previous - edge) > SAME_BAND_PIXELS + SAME_BAND_SHARE * F.abs(edge)
-        return F.when(is_apart & (band[kind.start] < band[kind.end]), F.array_append(kept, band)).otherwise(kept)
-
-    return let(bands, lambda ordered: F.aggregate(ordered, F.slice(ordered, 1, 0), keep_if_new))
+    edge, last_kept = f"band.{kind.telling_edge}", f"coalesce(try_element_at(kept, -1).{kind.telling_edge}, 0)"
+    fold = f"""bands -> aggregate(bands, slice(bands, 1, 0), (kept, band) -> if(
+        band.{kind.start} < band.{kind.end}
+            AND abs({last_kept} - {edge}) > {SAME_BAND_PIXELS} + {SAME_BAND_SHARE}d * abs({edge}),
+        array_append(kept, band),
+        kept
+    ))"""
+    return apply(fold, bands)
 
 
 def grid_cells(rows: Column, columns: Column, left_padding: int) -> Column:
@@ -74,30 +69,15 @@ def grid_cells(rows: Column, columns: Column, left_padding: int) -> Column:
     A cell is a full-height slice, from ``x0`` up to ``x1``, of the crop of its row ``band``. The
     first column reaches the crop's left edge and the last one its right edge.
     """
-    spans = F.transform(
-        columns,
-        lambda column, index: F.struct(
-            F.when(index == 0, 0).otherwise(to_pixel(column.xmin - (left_padding + CELL_LEAD))).alias("x0"),
-            to_pixel(column.xmax - left_padding).alias("x1"),
-        ),
-    )
-
-    def cells_of(band: Column, row_idx: Column, spans: Column) -> Column:
-        width, height = band.xmax - band.xmin, band.ymax - band.ymin
-
-        def cell(span: Column, col_idx: Column) -> Column:
-            x1 = F.when(col_idx == F.size(spans) - 1, width).otherwise(span.x1)
-            return F.struct(
-                row_idx.alias("row_idx"),
-                col_idx.alias("col_idx"),
-                band.alias("band"),
-                span.x0.alias("x0"),
-                x1.alias("x1"),
-                height.alias("height"),
-                ((x1 <= span.x0) | (width <= 0) | (height <= 0)).alias("is_empty"),
-            )
-
-        return F.transform(spans, cell)
-
-    row_boxes = F.transform(rows, lambda row: F.struct(*pixel_edges(row)))
-    return let(spans, lambda spans: F.flatten(F.transform(row_boxes, lambda band, at: cells_of(band, at, spans))))
+    row_boxes = apply(f"bands -> transform(bands, band -> struct({edges_sql('band', whole_pixels=True)}))", rows)
+    spans = f"""bands -> transform(bands, (band, at) -> struct(
+        if(at = 0, 0, {pixel_sql(f"band.xmin - {left_padding + CELL_LEAD}")}) AS x0,
+        if(at = size(bands) - 1, NULL, {pixel_sql(f"band.xmax - {left_padding}")}) AS x1
+    ))"""
+    cells = """(bands, spans) -> flatten(transform(bands, (band, down) -> transform(spans, (span, across) -> struct(
+        down AS row_idx, across AS col_idx, band AS band,
+        span.x0 AS x0, coalesce(span.x1, band.xmax - band.xmin) AS x1, band.ymax - band.ymin AS height,
+        coalesce(span.x1, band.xmax - band.xmin) <= span.x0 OR band.xmax <= band.xmin OR band.ymax <= band.ymin
+            AS is_empty
+    ))))"""
+    return apply(cells, row_boxes, apply(spans, columns))

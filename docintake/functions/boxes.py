@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docintake.functions.arrays import let, softmax
+from docintake.functions.arrays import apply
 from docintake.pixels.rasters import Margins
 
 EDGES = ("xmin", "ymin", "xmax", "ymax")
@@ -13,20 +13,21 @@ EDGES = ("xmin", "ymin", "xmax", "ymax")
 _FARTHEST_PIXEL = 1 << 29
 
 
-def to_pixel(coordinate: Column) -> Column:
-    """The nearest whole pixel, halves going to the even one."""
-    return F.greatest(F.least(F.rint(coordinate), F.lit(_FARTHEST_PIXEL)), F.lit(-_FARTHEST_PIXEL)).cast("int")
+def pixel_sql(coordinate: str) -> str:
+    """SQL for the whole pixel nearest to a SQL ``coordinate``, halves going to the even one."""
+    return f"int(greatest(least(rint({coordinate}), {_FARTHEST_PIXEL}), -{_FARTHEST_PIXEL}))"
 
 
-def pixel_edges(box: Column) -> list[Column]:
-    """The four edges of ``box`` as whole pixels."""
-    return [to_pixel(box[edge]).alias(edge) for edge in EDGES]
+def edges_sql(box: str, growth: Margins = Margins(), *, whole_pixels: bool = False) -> str:
+    """SQL for the four named edges of ``box``, each moved outwards by its side of ``growth``."""
+    shifts = (-growth.left, -growth.top, growth.right, growth.bottom)
+    moved = (f"{box}.{edge} + {float(shift)}d" for edge, shift in zip(EDGES, shifts))
+    return ", ".join(f"{pixel_sql(value) if whole_pixels else value} AS {edge}" for value, edge in zip(moved, EDGES))
 
 
-def grown_edges(box: Column, growth: Margins) -> list[Column]:
-    """The four edges of ``box``, each moved outwards by its side of ``growth``."""
-    shifts = (-growth.left, -growth.top, growth.right, growth.bottom)
-    return [(box[edge] + shift if shift else box[edge]).alias(edge) for edge, shift in zip(EDGES, shifts)]
+def pixel_box(box: Column, growth: Margins = Margins()) -> Column:
+    """``box`` grown by ``growth``, with its edges then moved to the nearest whole pixels."""
+    return apply(f"box -> struct({edges_sql('box', growth, whole_pixels=True)})", box)
 
 
 def intersection_over_union(one: Column, other: Column) -> Column:
@@ -48,26 +49,24 @@ def detections(prediction: Column, threshold: float) -> Column:
     means "no object" and ``boxes`` of centre x, centre y, width and height as shares of the image.
     Each result has ``det_idx``, ``label_id``, ``score`` and a box in pixels that is not clipped.
     """
-
-    def detection(slot: Column, box: Column, probabilities: Column) -> Column:
-        of_objects = F.slice(probabilities, 1, F.greatest(F.size(probabilities) - 1, F.lit(0)))
-        score = F.array_max(of_objects)
-        x, y, width, height = (F.get(box, index).cast("double") for index in range(4))
-        found = F.struct(
-            slot.alias("det_idx"),
-            (F.array_position(of_objects, score) - 1).cast("int").alias("label_id"),
-            score.alias("score"),
-            ((x - width / 2) * prediction.width).alias("xmin"),
-            ((y - height / 2) * prediction.height).alias("ymin"),
-            ((x + width / 2) * prediction.width).alias("xmax"),
-            ((y + height / 2) * prediction.height).alias("ymax"),
-        )
-        return F.when((score > threshold) & ~F.isnan(score) & (x + y + width + height).isNotNull(), found)
-
-    def decode(logits: Column, slot: Column) -> Column:
-        return let(softmax(logits), lambda shares: detection(slot, F.get(prediction.boxes, slot), shares))
-
-    return F.array_compact(F.transform(prediction.logits, decode))
+    with_best_class = """logits -> transform(cast(logits AS array<array<double>>), slot ->
+        struct(slot AS logits, array_max(slice(slot, 1, greatest(size(slot) - 1, 0))) AS best)
+    )"""
+    # The softmax of one class. Should the sum overflow, the score is 0, as it ought to be.
+    scored = """slots -> transform(slots, (slot, at) -> struct(
+        at AS det_idx,
+        int(array_position(slot.logits, slot.best)) - 1 AS label_id,
+        try_divide(1, aggregate(slot.logits, 0d, (sum, logit) -> sum + exp(logit - slot.best))) AS score
+    ))"""
+    placed = f"""(slots, image) -> transform(
+        filter(slots, slot -> nanvl(slot.score, 0) > {float(threshold)}d AND size(get(image.boxes, slot.det_idx)) = 4),
+        slot -> transform(array(cast(image.boxes[slot.det_idx] AS array<double>)), box -> struct(
+            slot.det_idx AS det_idx, slot.label_id AS label_id, slot.score AS score,
+            (box[0] - box[2] / 2) * image.width AS xmin, (box[1] - box[3] / 2) * image.height AS ymin,
+            (box[0] + box[2] / 2) * image.width AS xmax, (box[1] + box[3] / 2) * image.height AS ymax
+        ))[0]
+    )"""
+    return apply(placed, apply(scored, apply(with_best_class, prediction.logits)), prediction)
 
 
 def label_name(label_id: Column, names: tuple[str, ...]) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docintake.functions.arrays import occurrences
+from docintake.functions.arrays import apply, occurrences
 from docintake.functions.text import strip
 
 # Characters that OCR engines tend to read into cell borders.
@@ -27,15 +27,17 @@ def remove_noise(text: Column) -> Column:
 
 def letter_suffix(number: Column) -> Column:
     """`` a`` to `` z`` for 1 to 26, then `` aa``, `` ab`` and so on."""
-
-    def prepend_letter(state: Column, _: Column) -> Column:
-        letters = F.concat(F.char((state.rest - 1) % 26 + ord("a")), state.letters)
-        shorter = F.struct(F.floor((state.rest - 1) / 26).alias("rest"), letters.alias("letters"))
-        return F.when(state.rest > 0, shorter).otherwise(state)
-
     # Seven letters are enough for any int.
-    start = F.struct(number.cast("long").alias("rest"), F.lit("").alias("letters"))
-    return F.aggregate(F.array_repeat(F.lit(0), 7), start, prepend_letter, lambda end: F.concat(F.lit(" "), end.letters))
+    spell = """number -> aggregate(
+        sequence(1, 7),
+        struct(bigint(number) AS rest, '' AS letters),
+        (left_to_do, _) -> if(left_to_do.rest = 0, left_to_do, struct(
+            (left_to_do.rest - 1) div 26 AS rest,
+            char(ascii('a') + (left_to_do.rest - 1) % 26) || left_to_do.letters AS letters
+        )),
+        done -> ' ' || done.letters
+    )"""
+    return apply(spell, number)
 
 
 def number_suffix(number: Column) -> Column:
@@ -48,17 +50,20 @@ def suffix_repeats(names: Column, suffix: Callable[[Column], Column] = letter_su
 
     Suffixes are added once, so the result can still collide: ``x, x, x a`` gives ``x a, x b, x a``.
     """
-    suffixed = F.transform(
-        occurrences(names),
-        lambda name: F.when(name.total > 1, F.concat(name.value, suffix(name.nth))).otherwise(name.value),
-    )
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(suffixed)
+
+    def renamed(name: Column) -> Column:
+        return F.when(name.total > 1, F.concat(name.value, suffix(name.nth))).otherwise(name.value)
+
+    def rename_if_needed(names: Column) -> Column:
+        return F.when(F.array_distinct(names) == names, names).otherwise(F.transform(occurrences(names), renamed))
+
+    return apply(rename_if_needed, names)
 
 
 def median_length(texts: Column) -> Column:
     """The median number of code points in ``texts``; null if there are none."""
-    lengths, count = F.sort_array(F.transform(texts, F.length)), F.size(texts)
-    return (F.get(lengths, F.shiftright(count - 1, 1)) + F.get(lengths, F.shiftright(count, 1))) / 2
+    middle = "sorted -> (get(sorted, shiftright(size(sorted) - 1, 1)) + get(sorted, shiftright(size(sorted), 1))) / 2"
+    return apply(middle, F.sort_array(F.transform(texts, F.length)))
 
 
 def csv_document(headers: Column, body_rows: Column) -> Column:

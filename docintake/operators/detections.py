@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docintake.functions import boxes
-from docintake.functions.arrays import let
+from docintake.functions.arrays import apply
 from docintake.settings import DEFAULTS
 
 PAGE_KEY = ("image_id",)
@@ -53,7 +53,7 @@ def match_detections(pages: DataFrame, one: str, other: str, min_overlap: float
                 F.lit(source).alias("source"), place.alias("table_idx"), F.coalesce(best, F.lit(0.0)).alias("best_iou")
             )
 
-        return let(F.col(rivals), lambda rivals: F.transform(source, lambda box, place: judge(box, place, rivals)))
+        return apply(lambda rivals: F.transform(source, lambda box, place: judge(box, place, rivals)), rivals)
 
     judged = pages.select("*", F.inline(F.concat(best_overlaps(one, other), best_overlaps(other, one))))
     return judged.drop(one, other).withColumn("matched", F.col("best_iou") >= min_overlap)

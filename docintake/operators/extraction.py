@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docintake.functions import boxes, cell_text
+from docintake.functions.arrays import apply
 from docintake.functions.boxes import EDGES
 from docintake.models.interfaces import CellReader, Detector
 from docintake.operators import grid
@@ -64,7 +65,7 @@ def read_cells(tables: DataFrame, reader: CellReader, settings: ExtractionSettin
     shared, blacklist = SharedModel(tables.sparkSession, reader), settings.blacklist
     cut_table = _table_cutter(settings.padding)
 
-    def read_table(content: bytes | None, box: list[int], cuts: list[int] | None, earlier_error: str | None):
+    def read_table(content: bytes | None, box: dict, cuts: list[int] | None, earlier_error: str | None):
         try:
             cells = list(_cut_cells(cut_table(content, box), cuts)) if cuts else []
         except ImageError as error:
@@ -112,7 +113,7 @@ def crop_tables(tables: DataFrame, settings: ExtractionSettings = DEFAULTS) -> D
     """Replace each table's page and box with its grown and padded raster in ``rgb``."""
     cut_table = _table_cutter(settings.padding)
 
-    def crop_table(content: bytes | None, box: list[int]):
+    def crop_table(content: bytes | None, box: dict):
         try:
             yield _describe(cut_table(content, box), content)
         except ImageError as error:
@@ -126,7 +127,7 @@ def crop_cells(tables: DataFrame, settings: ExtractionSettings = DEFAULTS) -> Da
     """One row per cell with its raster in ``rgb``. ``ink_pixels`` lets an OCR job skip the blank ones."""
     cut_table = _table_cutter(settings.padding)
 
-    def crop_table_cells(content: bytes | None, box: list[int], cuts: list[int] | None, n_cols: int):
+    def crop_table_cells(content: bytes | None, box: dict, cuts: list[int] | None, n_cols: int):
         try:
             for place, cell in enumerate(_cut_cells(cut_table(content, box), cuts or [])):
                 yield *divmod(place, n_cols), *_describe(cell, content)
@@ -159,18 +160,18 @@ def _earlier_error(frame: DataFrame) -> Column:
 
 
 def _crop_box(settings: ExtractionSettings) -> Column:
-    return F.array(*map(boxes.to_pixel, boxes.grown_edges(F.struct(*EDGES), settings.table_growth)))
+    return boxes.pixel_box(F.struct(*EDGES), settings.table_growth)
 
 
-def _table_cutter(padding: Margins) -> Callable[[bytes | None, list[int]], np.ndarray]:
+def _table_cutter(padding: Margins) -> Callable[[bytes | None, dict], np.ndarray]:
     decode = Decoder()
-    return lambda content, box: rasters.pad(rasters.crop(decode(content), *box), padding)
+    return lambda content, box: rasters.pad(rasters.crop(decode(content), **box), padding)
 
 
 def _cell_cuts(settings: ExtractionSettings) -> Column:
     """Six numbers per cell, in one flat array: its row's box, then its ``x0`` and ``x1``."""
-    cells = grid.cell_array(settings)
-    return F.flatten(F.transform(cells, lambda cell: F.array(*(cell.band[edge] for edge in EDGES), cell.x0, cell.x1)))
+    cut = "array(cell.band.xmin, cell.band.ymin, cell.band.xmax, cell.band.ymax, cell.x0, cell.x1)"
+    return apply(f"cells -> flatten(transform(cells, cell -> {cut}))", grid.cell_array(settings))
 
 
 def _cut_cells(table: np.ndarray, cuts: list[int]) -> Iterator[np.ndarray]:

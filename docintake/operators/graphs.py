@@ -68,7 +68,7 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
     def renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
         found = _look_ahead(rows, roots, column, scope, "component")
-        return found.withColumn(column, F.coalesce("ahead.component", column)).drop("ahead")
+        return found.withColumn(column, F.coalesce("ahead.component", column)).select(rows.columns)
 
     members = None
     while True:

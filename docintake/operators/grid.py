@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docintake.functions import bands
-from docintake.functions.arrays import let
+from docintake.functions.arrays import apply
 from docintake.functions.bands import COLUMN, ROW, STRUCTURE_LABELS, BandKind
-from docintake.functions.boxes import EDGES, to_pixel
+from docintake.functions.boxes import EDGES, edges_sql, pixel_box
 from docintake.settings import DEFAULTS, ExtractionSettings
 
 TABLE_KEY = ("image_id", "table_idx")
@@ -51,24 +51,16 @@ def explode_bands(tables: DataFrame) -> DataFrame:
     ``coordinate`` is the edge by which doubled bands are recognised.
     """
 
-    def numbered(of_kind: Column, kind: BandKind) -> Column:
-        return F.transform(
-            of_kind,
-            lambda band, place: F.struct(
-                band.det_idx.alias("det_idx"),
-                F.lit(kind.name).alias("kind"),
-                F.lit(STRUCTURE_LABELS[kind.label_id]).alias("label"),
-                place.alias("band_idx"),
-                (place == 0).alias("is_first"),
-                (place == F.size(of_kind) - 1).alias("is_last"),
-                band[kind.telling_edge].alias("coordinate"),
-                *(band[edge].alias(edge) for edge in EDGES),
-            ),
-        )
+    def numbered(column: str, kind: BandKind) -> Column:
+        number = f"""bands -> transform(bands, (band, at) -> struct(
+            band.det_idx AS det_idx, '{kind.name}' AS kind, '{STRUCTURE_LABELS[kind.label_id]}' AS label,
+            at AS band_idx, at = 0 AS is_first, at = size(bands) - 1 AS is_last,
+            band.{kind.telling_edge} AS coordinate, {edges_sql("band")}
+        ))"""
+        return apply(number, column)
 
-    rows = let(F.col("row_bands"), lambda found: numbered(found, ROW))
-    columns = let(F.col("column_bands"), lambda found: numbered(found, COLUMN))
-    return tables.select("*", F.inline(F.concat(rows, columns))).drop("row_bands", "column_bands")
+    both_kinds = F.concat(numbered("row_bands", ROW), numbered("column_bands", COLUMN))
+    return tables.select("*", F.inline(both_kinds)).drop("row_bands", "column_bands")
 
 
 def cell_array(settings: ExtractionSettings = DEFAULTS) -> Column:
@@ -85,10 +77,10 @@ def locate_cells(
     tables: DataFrame, settings: ExtractionSettings = DEFAULTS, table_key: Sequence[str] = TABLE_KEY
 ) -> DataFrame:
     """The page box of every non-empty cell of ``tables``, which have both a page box and bands."""
-    left = to_pixel(F.col("xmin") - settings.table_growth.left) + F.col("band.xmin") - settings.padding.left
-    top = to_pixel(F.col("ymin") - settings.table_growth.top) + F.col("band.ymin") - settings.padding.top
+    left = F.col("crop.xmin") + F.col("band.xmin") - settings.padding.left
+    top = F.col("crop.ymin") + F.col("band.ymin") - settings.padding.top
     return (
-        explode_cells(tables, settings)
+        explode_cells(tables.withColumn("crop", pixel_box(F.struct(*EDGES), settings.table_growth)), settings)
         .where(~F.col("is_empty"))
         .select(
             *table_key,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from docintake.functions import paths
 from docintake.functions.mail_headers import header_block, header_value
 from docintake.operators import graphs, mime
-from docintake.operators.skew import earliest_rows, join_lookup, spread
+from docintake.operators.skew import earliest_rows, fits_broadcast, join_lookup, spread
 from docintake.session import materialize
 from docintake.sources import loose_files
 from docintake.sources.stored import AppendTable
@@ -63,17 +63,20 @@ def attachments(fetches: DataFrame, condition: Column) -> DataFrame:
     return _first_fetch_ids(fetches).join(_attached_parts(fetches, condition), "fetch_id").drop("fetch_id")
 
 
-def _not_yet_in(table: AppendTable, fetches: DataFrame) -> DataFrame:
-    if not table.next_load():
-        return fetches
-    delivered = table.read().select(*MESSAGE_KEY)
-    return join_lookup(fetches, delivered, MESSAGE_KEY, "left_anti", spread_by=["fetch_id"])
+def _new_messages(table: AppendTable, matching: DataFrame) -> DataFrame:
+    """The key and first ``fetch_id`` of each message that ``table`` lacks. Stored, so that its true size is known."""
+    firsts = _first_fetch_ids(matching)
+    return materialize(firsts.join(table.read(), list(MESSAGE_KEY), "left_anti") if table.next_load() else firsts)
 
 
 def poll_inbox(fetches: DataFrame, table_path: str, sender: str) -> DataFrame:
-    """Append the matching messages that no earlier poll delivered, with ``poll_no``; returns the whole table."""
-    table = AppendTable(fetches.sparkSession, table_path)
-    new = once_per_message(search_inbox(_not_yet_in(table, fetches), sender))
+    """Append the matching messages that no earlier poll delivered, with ``poll_no``; returns the whole table.
+
+    The new messages are chosen by their keys alone. In a regular poll they are few, so Spark
+    broadcasts the choice and no message body is shuffled.
+    """
+    table, matching = AppendTable(fetches.sparkSession, table_path), search_inbox(fetches, sender)
+    new = matching.join(_new_messages(table, matching), "fetch_id", "left_semi")
     table.load(new.withColumn("poll_no", F.lit(table.next_load() + 1)))
     return table.read()
 
@@ -84,9 +87,11 @@ def ingest_attachments(fetches: DataFrame, table_path: str, sender: str, conditi
     A message without such attachments is stored as one row with a null ``part_idx``. One write thus
     both keeps the attachments and marks their messages as consumed.
     """
-    table = AppendTable(fetches.sparkSession, table_path)
-    new = search_inbox(_not_yet_in(table, fetches), sender)
-    table.load(_first_fetch_ids(new).join(_attached_parts(new, condition), "fetch_id", "left"))
+    table, matching = AppendTable(fetches.sparkSession, table_path), search_inbox(fetches, sender)
+    new = _new_messages(table, matching)
+    # A few new messages are picked out before parsing. For a backlog, parsing all beats shuffling all.
+    to_open = matching.join(F.broadcast(new), "fetch_id", "left_semi") if fits_broadcast(new) else matching
+    table.load(new.join(_attached_parts(to_open, condition), "fetch_id", "left"))
     return table.read().where(F.col("part_idx").isNotNull())
 
 

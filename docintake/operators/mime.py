@@ -151,8 +151,9 @@ class _Node(Message):
         return "text/plain"
 
     def filename(self) -> str | None:
-        name = self.get_param("filename", header="content-disposition") or self.get_param("name")
-        return (_decode(name[2].encode("raw-unicode-escape"), name[0]) if isinstance(name, tuple) else name) or None
+        name = self.get_param("filename", header="content-disposition")
+        name = self.get_param("name") if name is None else name
+        return _decode(name[2].encode("raw-unicode-escape"), name[0]) if isinstance(name, tuple) else name
 
 
 def _parts(raw: bytes | None) -> list[_Part]:

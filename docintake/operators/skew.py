@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Below this many stored bytes per core, a scan has too few row groups to keep every core busy.
 _SMALL_INPUT_PER_CORE = 64 << 20
 _MAX_HOT_KEYS = 1000
+_MAX_SALTS = 4096
 
 
 def source_bytes(frame: DataFrame) -> int:
@@ -18,6 +19,11 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether all that ``frame`` reads is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return source_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def spread(frame: DataFrame, *keep_together: str) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 
@@ -47,16 +53,17 @@ def join_lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. When ``rows`` is costly to
     compute, ``keys_like`` names a cheaper frame with about the same mix of keys.
     """
-    spark = rows.sparkSession
-    if source_bytes(lookup) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     keys = (rows if keys_like is None else keys_like).select(key.alias("key"))
     is_hot = key.isin(keys.freqItems(["key"], support=1 / min(2 * partitions, _MAX_HOT_KEYS)).first()[0])
-    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(partitions))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
+    # Salts land on partitions by hash, so it takes many per partition to even out.
+    n_salts = min(16 * partitions, _MAX_SALTS)
+    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(n_salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
     return salted.drop("_salt")
 

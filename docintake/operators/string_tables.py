@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docintake.functions import cell_text
-from docintake.functions.arrays import fill_gaps, index_range, let, occurrences
+from docintake.functions.arrays import apply, fill_gaps, occurrences
 from docintake.operators.detections import PAGE_KEY
 from docintake.operators.grid import TABLE_KEY, count_boxes
 from docintake.settings import DEFAULTS, ExtractionSettings
@@ -52,17 +52,14 @@ def assemble_tables(grids: DataFrame, promote_short_headers: bool = False) -> Da
     short top row gives way to the next one, and ``promoted`` says where that happened.
     """
     n_cols, n_bands = F.col("n_cols"), F.col("n_bands")
-    rows = let(
-        F.col("texts"),
-        lambda texts: F.transform(index_range(0, n_bands), lambda row: F.slice(texts, row * n_cols + 1, n_cols)),
-    )
-    grids, rows = grids.withColumn("_rows", rows), F.col("_rows")
+    split = "texts -> transform(array_repeat(0, n_bands), (_, above) -> slice(texts, above * n_cols + 1, n_cols))"
+    grids, rows = grids.withColumn("_rows", apply(split, "texts")), F.col("_rows")
     top_row = F.coalesce(F.get(rows, 0), F.array().cast("array<string>"))
     below_top = F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0)))
-    headers = let(top_row, cell_text.suffix_repeats)
+    headers = cell_text.suffix_repeats(top_row)
 
     if promote_short_headers:
-        is_weak = F.forall(top_row, lambda name: name == "") | (let(headers, cell_text.median_length) < SHORT_HEADER)
+        is_weak = F.forall(top_row, lambda name: name == "") | (cell_text.median_length(headers) < SHORT_HEADER)
         grids = grids.withColumn("promoted", (n_cols > 0) & (n_bands > 1) & is_weak)
         grids = grids.withColumn("_rows", F.when(F.col("promoted"), below_top).otherwise(rows))
 
@@ -95,37 +92,25 @@ def rebuild_tables(
         .groupBy(*table_key)
         .agg(F.collect_list(F.struct("row_idx", "col_idx", "text")).alias("cells"))
     )
-    inside = F.filter(
-        F.coalesce("cells", F.array()),
-        lambda cell: cell.row_idx.between(0, n_bands - 1) & cell.col_idx.between(0, n_cols - 1),
-    )
-    placed = F.transform(
-        inside, lambda cell: F.struct((cell.row_idx * n_cols + cell.col_idx).alias("place"), cell.text.alias("value"))
-    )
+    placed = F.expr("""transform(
+        filter(
+            coalesce(cells, array()),
+            cell -> least(cell.row_idx, cell.col_idx) >= 0 AND cell.row_idx < n_bands AND cell.col_idx < n_cols
+        ),
+        cell -> struct(cell.row_idx * n_cols + cell.col_idx AS place, cell.text AS text)
+    )""")
     grids = sizes.join(written, list(table_key), "left").select(
-        *table_key, n_cols, n_bands, fill_gaps(placed, n_bands * n_cols, F.lit("")).alias("texts")
+        *table_key, n_cols, n_bands, fill_gaps(placed, n_bands * n_cols).alias("texts")
     )
     return assemble_tables(grids, settings.promote_short_headers)
 
 
 def body_cells(tables: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
     """The long form: one row per body cell, with its column's ``header``. ``row_idx`` starts at 1."""
-    named = let(
-        F.col("headers"),
-        lambda headers: F.transform(
-            "body_rows",
-            lambda row, above: F.transform(
-                row,
-                lambda value, col_idx: F.struct(
-                    (above + 1).alias("row_idx"),
-                    col_idx.alias("col_idx"),
-                    headers[col_idx].alias("header"),
-                    value.alias("value"),
-                ),
-            ),
-        ),
-    )
-    return tables.select(*table_key, F.inline(F.flatten(named)))
+    name_cells = """(names, body) -> flatten(transform(body, (texts, above) -> transform(texts, (text, at) ->
+        struct(above + 1 AS row_idx, at AS col_idx, names[at] AS header, text AS value)
+    )))"""
+    return tables.select(*table_key, F.inline(apply(name_cells, "headers", "body_rows")))
 
 
 def suffixed_headers(tokens: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:

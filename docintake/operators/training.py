@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docintake.functions.arrays import let
+from docintake.functions.arrays import apply
 from docintake.operators.arrow_stages import batched_udf
 from docintake.pixels import rasters
 from docintake.pixels.decoding import Decoder
@@ -29,10 +29,7 @@ def holdout_split(label: Column, content: Column) -> Column:
 def with_text_features(frame: DataFrame) -> DataFrame:
     """Add ``features``: which words and pairs of neighbouring words ``text`` has. Pairs catch "not good"."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}']+|\p{So}"), 0)
-    terms = let(
-        words,
-        lambda words: F.concat(words, F.transform(words, lambda word, at: F.concat_ws(" ", F.get(words, at - 1), word))),
-    )
+    terms = apply("words -> words || transform(words, (word, at) -> concat_ws(' ', get(words, at - 1), word))", words)
     hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=_TEXT_FEATURES, binary=True)
     return hashing.transform(frame.withColumn("_terms", terms)).drop("_terms")
 

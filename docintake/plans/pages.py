@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docintake.functions.boxes import EDGES, pixel_edges
+from docintake.functions.boxes import EDGES, pixel_box
 from docintake.models import stored
 from docintake.models.generative import GenerativeReader
 from docintake.models.glyphs import GlyphEncoderDecoder, GlyphReader
@@ -50,6 +50,10 @@ def _stored_tables(spark: SparkSession, data_dir: str, *, with_bands: bool = Fal
     return spread(files.join(tables, "image_id"), "image_id")
 
 
+def _with_pixel_box(boxes: DataFrame, *key: str) -> DataFrame:
+    return boxes.withColumn("box", pixel_box(F.struct(*EDGES))).select(*key, "box.*")
+
+
 def _summarise_crops(crops: DataFrame, *key: str) -> DataFrame:
     digest = images.lossless_digest().alias("rgb_sha256")
     return without_errors(crops).select(*key, "width", "height", "ink_pixels", digest)
@@ -63,13 +67,13 @@ def prepare_images(spark: SparkSession, data_dir: str, size: int = images.DETECT
 def detect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box of every table on every page."""
     tables = extraction.detect_tables(read_pages(spark, data_dir), InkRegionDetector())
-    return without_errors(tables).select(*TABLE_KEY, *pixel_edges(F.struct(*EDGES)))
+    return _with_pixel_box(without_errors(tables), *TABLE_KEY)
 
 
 def recognize_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row and column bands of every detected table, in the frame of its padded crop."""
     bands = grid.explode_bands(_structured_tables(spark, data_dir).drop(*EDGES))
-    return bands.select(*TABLE_KEY, "kind", "band_idx", *pixel_edges(F.struct(*EDGES)))
+    return _with_pixel_box(bands, *TABLE_KEY, "kind", "band_idx")
 
 
 def ocr_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +124,6 @@ def compare_table_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropDuplicates(["image_id"])
     )
     found = without_errors(extraction.find_tables(read_pages(spark, data_dir), InkRegionDetector())).select(
-        "image_id", F.transform("tables", lambda table: F.struct(*pixel_edges(table))).alias("pixels")
+        "image_id", F.transform("tables", lambda table: pixel_box(table)).alias("pixels")
     )
     return detections.match_detections(found.join(stored_tables, "image_id"), "stored", "pixels")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -29,18 +30,17 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def session_with(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """A sibling of ``spark`` that uses ``defaults`` wherever the caller has set nothing.
-
-    It lets a long-running stream have its own tuning without changing the caller's session.
-    """
-    sibling = spark.newSession()
-    for key, value in {**defaults, **spark.conf.getAll}.items():
-        if spark.conf.isModifiable(key):
-            sibling.conf.set(key, value)
-    sibling.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
-    sibling.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
-    return sibling
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use those of ``settings`` for which the caller has not chosen a value."""
+    unset = settings.keys() - spark.conf.getAll.keys()
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:

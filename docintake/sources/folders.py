@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from docintake.functions import paths
 from docintake.operators.arrow_stages import expand_rows
-from docintake.session import session_with
 from docintake.sources import hadoop_fs
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_COLUMNS = """path string, modification_time timestamp, length bigint, content binary,
+    file_meta struct<file_path: string, file_name: string, file_size: bigint, file_block_start: bigint,
+                     file_block_length: bigint, file_modification_time: timestamp>"""
 # By default a stream silently skips a new file that is a week older than the newest one it has seen.
 ANY_AGE = "36500d"
 # Hadoop's default local file system looks for checksum files, which fails for names with a colon.
@@ -51,20 +53,12 @@ def stream_folder(
     The stream remembers every path younger than ``max_age``. A shorter age bounds that memory, at
     the price of missing files that arrive with an old modification time.
     """
-    # Spark would otherwise check each file of a batch in a task of its own, and read only 32 per task.
-    tuned = session_with(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-            "spark.sql.files.openCostInBytes": "256k",
-        },
-    )
     root = hadoop_fs.qualified(spark, folder)
-    reader = tuned.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(**_options(pattern), maxFileAge=max_age)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _visible_files(reader.load(root), root)
+    return _visible_files(reader.load(hadoop_fs.literal(root)), root)
 
 
 def file_manifest(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

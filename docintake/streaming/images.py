@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -15,7 +16,7 @@ from docintake.functions.paths import IMAGE_SUFFIX
 from docintake.operators.frames import literal_frame
 from docintake.operators.identity import number_rows
 from docintake.operators.images import TABLE_COMPRESSION
-from docintake.session import session_with
+from docintake.session import preferring
 from docintake.sources import folders, hadoop_fs, loose_files
 from docintake.streaming import running
 
@@ -42,11 +43,21 @@ class ImageIngest:
     files_per_batch: int | None = None
     max_age: str = folders.ANY_AGE
 
-    def run(self, spark: SparkSession, every: str | None = None) -> StreamingQuery:
-        """Ingest all that is there and stop, or with an interval in ``every``, keep ingesting."""
-        writer = self._rows(spark).writeStream.format(self.table_format)
-        writer = writer.options(path=self.table, compression=TABLE_COMPRESSION)
-        return running.run(writer, self.checkpoint, every, self.table_name)
+    def run(self, spark: SparkSession) -> StreamingQuery:
+        """Ingest all that is there, and return when it is stored."""
+        with preferring(spark, _many_small_files(spark)):
+            return self._start(spark)
+
+    @contextmanager
+    def keep_running(self, spark: SparkSession, every: str = "10 seconds") -> Iterator[StreamingQuery]:
+        """Look for new files at this interval until the block ends, then store what has arrived and stop."""
+        with preferring(spark, _many_small_files(spark)):
+            query = self._start(spark, every)
+            try:
+                yield query
+                query.processAllAvailable()
+            finally:
+                query.stop()
 
     def read(self, spark: SparkSession, view: str | None = None) -> DataFrame:
         """The files stored so far, also while the ingest runs. ``view`` names them for SQL."""
@@ -54,7 +65,8 @@ class ImageIngest:
             spark.catalog.refreshTable(self.table_name)
             stored = spark.table(self.table_name)
         else:
-            stored = spark.read.format(self.table_format).schema(self._rows(spark).schema).load(self.table)
+            schema = self._enriched(literal_frame(spark, [], folders.FILE_COLUMNS)).schema
+            stored = spark.read.format(self.table_format).schema(schema).load(self.table)
         if view:
             stored.createOrReplaceTempView(view)
         return stored
@@ -69,11 +81,23 @@ class ImageIngest:
             table_name=self.table_name and f"{self.table_name}_{tag}",
         )
 
-    def _rows(self, spark: SparkSession) -> DataFrame:
+    def _enriched(self, files: DataFrame) -> DataFrame:
+        return self.enrich(files) if self.enrich else files
+
+    def _start(self, spark: SparkSession, every: str | None = None) -> StreamingQuery:
         files = folders.stream_folder(
             spark, self.folder, self.pattern, files_per_batch=self.files_per_batch, max_age=self.max_age
         )
-        return self.enrich(files) if self.enrich else files
+        writer = self._enriched(files).writeStream.options(path=self.table, compression=TABLE_COMPRESSION)
+        return running.run(writer.format(self.table_format), self.checkpoint, every, self.table_name)
+
+
+def _many_small_files(spark: SparkSession) -> dict[str, str]:
+    # Spark would otherwise check each file of a batch in a task of its own, and read only 32 files per task.
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
 
 
 def drain_backlog(
@@ -91,12 +115,12 @@ def drain_backlog(
         _write_pages(listing, files_per_batch, f"{pages_root}/{uuid.uuid4().hex}")
     pages = f"{pages_root}/{min(hadoop_fs.finished_subfolders(spark, pages_root))}"
 
-    session = session_with(spark, {"spark.sql.streaming.numRecentProgressUpdates": "1000000"})
-    reader = session.readStream.schema("path string, modification_time timestamp, length bigint")
+    reader = spark.readStream.schema("path string, modification_time timestamp, length bigint")
     listed = reader.options(maxFilesPerTrigger=1, recursiveFileLookup=True).parquet(pages)
     files = loose_files.read_files(listed.repartition(spark.sparkContext.defaultParallelism, "path"), folder)
     writer = files.writeStream.format("parquet").options(path=table, compression=TABLE_COMPRESSION)
-    return running.run(writer, f"{checkpoint}/progress")
+    with preferring(spark, {"spark.sql.streaming.numRecentProgressUpdates": "1000000"}):
+        return running.run(writer, f"{checkpoint}/progress")
 
 
 def _write_pages(listing: DataFrame, page_size: int, folder: str) -> None:

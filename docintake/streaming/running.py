@@ -37,11 +37,3 @@ def run_batches(
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``store`` with the batch id, by which it can spot a replay."""
     return run(stream.writeStream.outputMode("update").foreachBatch(store), checkpoint, every)
-
-
-def stop_cleanly(query: StreamingQuery) -> None:
-    """Let a running stream finish what has arrived, then stop it."""
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
