@@ -86,7 +86,8 @@ def _ingest_attachments(spark: SparkSession, args: argparse.Namespace) -> DataFr
 
 def _labelled_mail(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Select the saved mail API records that carry all of the given labels."""
-    return labels.labelled_records(spark.read.schema(SCHEMAS["mail_api_responses"]).parquet(args.responses), args.labels)
+    responses = spark.read.schema(SCHEMAS["mail_api_responses"]).parquet(args.responses)
+    return labels.labelled_records(responses, args.labels)
 
 
 def _onboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

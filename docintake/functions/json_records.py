@@ -22,20 +22,16 @@ def with_json_object(frame: DataFrame, text: str, schema: str, name: str) -> Dat
     return parsed.withColumn(name, F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0)))
 
 
-def _value_at(value: Column, path: str) -> Column:
-    return value if path == "$" else F.try_variant_get(value, path, "variant")
-
-
 def string_at(value: Column, path: str = "$") -> Column:
     """The JSON string at ``path``; null if there is none, or a value of another type."""
-    found = _value_at(value, path)
+    found = value if path == "$" else F.try_variant_get(value, path, "variant")
     return F.when(F.schema_of_variant(found) == "STRING", found.try_cast("string"))
 
 
 def integer_at(value: Column, path: str = "$") -> Column:
     """The 64-bit integer at ``path``, written as a number or as a string of digits; else null."""
-    digits = _value_at(value, path).try_cast("string")
-    return F.when(digits.rlike(r"\A-?[0-9]+\z"), digits.try_cast("bigint"))
+    # Going through text refuses fractions and booleans, which a direct cast would turn into integers.
+    return F.try_variant_get(value, path, "string").try_cast("bigint")
 
 
 def array_at(value: Column, path: str = "$") -> Column:

@@ -52,12 +52,17 @@ def skip_reason(path: Column, length: Column, suffix: str = IMAGE_SUFFIX) -> Col
     return F.when(is_hidden(path), "hidden").when(~path.endswith(suffix), "suffix").when(length == 0, "empty")
 
 
+def in_subfolder(name: Column) -> Column:
+    """``name`` below one of 256 subfolders, chosen by its digest, so that no folder has to hold all files."""
+    return F.concat(F.substring(F.sha2(name, 256), 1, 2), F.lit("/"), name)
+
+
 def safe_path(untrusted_name: Column, *key: Column | str) -> Column:
     """A relative path that is unique to ``key`` and cannot leave its folder, whatever the name holds.
 
-    The key's digest makes it unique and deals the files over 256 subfolders. The harmless end of the
-    name follows as a hint for people, so the file keeps its extension.
+    The key's digest makes it unique. The harmless end of the name follows as a hint for people, so
+    the file keeps its extension.
     """
-    digest = F.sha2(F.to_json(F.struct(*key)), 256)
+    digest = F.substring(F.sha2(F.to_json(F.struct(*key)), 256), 1, 40)
     hint = F.right(F.regexp_replace(file_name(untrusted_name), "[^A-Za-z0-9._-]", "_"), F.lit(_LONGEST_NAME_HINT))
-    return F.concat(F.substring(digest, 1, 2), F.lit("/"), F.concat_ws("-", F.substring(digest, 3, 38), hint))
+    return in_subfolder(F.concat_ws("-", digest, hint))

@@ -47,13 +47,13 @@ def match_detections(pages: DataFrame, one: str, other: str, min_overlap: float
     """One row per box in a page's array columns ``one`` and ``other``, with its best overlap in the other array."""
 
     def best_overlaps(source: str, rivals: str) -> Column:
-        def judge(box: Column, place: Column, rivals: Column) -> Column:
+        def rate(box: Column, place: Column, rivals: Column) -> Column:
             best = F.array_max(F.transform(rivals, lambda rival: boxes.intersection_over_union(box, rival)))
             return F.struct(
                 F.lit(source).alias("source"), place.alias("table_idx"), F.coalesce(best, F.lit(0.0)).alias("best_iou")
             )
 
-        return apply(lambda rivals: F.transform(source, lambda box, place: judge(box, place, rivals)), rivals)
+        return apply(lambda rivals: F.transform(source, lambda box, place: rate(box, place, rivals)), rivals)
 
-    judged = pages.select("*", F.inline(F.concat(best_overlaps(one, other), best_overlaps(other, one))))
-    return judged.drop(one, other).withColumn("matched", F.col("best_iou") >= min_overlap)
+    compared = pages.select("*", F.inline(F.concat(best_overlaps(one, other), best_overlaps(other, one))))
+    return compared.drop(one, other).withColumn("matched", F.col("best_iou") >= min_overlap)

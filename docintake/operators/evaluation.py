@@ -14,8 +14,8 @@ _MAX_NEWTON_STEPS = 200
 
 
 def _label_counts(labelled: DataFrame, *keys: str) -> DataFrame:
-    label = F.col("label")
-    return labelled.groupBy(*keys, "margin").agg(F.count_if(label == 1).alias("pos"), F.count_if(label == 0).alias("neg"))
+    counts = F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
+    return labelled.groupBy(*keys, "margin").agg(*counts)
 
 
 def evaluate_margins(labelled: DataFrame, group: str) -> DataFrame:
@@ -92,7 +92,8 @@ def _measure(counts: DataFrame, point: np.ndarray) -> _Fit:
     loss = rows * (F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))) - pos * logit
     slope, curve = rows * chance - pos, rows * chance * (1 - chance)
     terms = (loss, slope * margin, slope, curve * margin * margin, curve * margin, curve)
-    fitted = counts.withColumn("logit", margin * float(point[0]) + float(point[1])).withColumn("chance", _sigmoid(logit))
+    corrected = margin * float(point[0]) + float(point[1])
+    fitted = counts.withColumn("logit", corrected).withColumn("chance", _sigmoid(logit))
     total, *sums = fitted.agg(*map(F.sum, terms)).collect()[0]
     hessian = np.array([sums[2:4], sums[3:5]]) + np.eye(2)
     return _Fit(point, total, total + point @ point / 2, np.array(sums[:2]) + point, hessian)

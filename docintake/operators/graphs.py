@@ -1,9 +1,9 @@
 """Following links between rows to any depth.
 
 All three operators use pointer doubling: every pass lets each row adopt the pointer of the row it
-points at, so a chain of length n takes about log2(n) passes. No pass holds more than one row per
-node, and each is written to the shared folder. Many rows soon point at the same ancestor, so all
-look-ups go through :func:`join_lookup`.
+points at, so a chain of length n takes about log2(n) passes. A pass carries on only the nodes whose
+chain has not ended, and is written to the shared folder. Many rows soon point at the same ancestor,
+so all look-ups go through :func:`join_lookup`.
 """
 
 from __future__ import annotations
@@ -91,22 +91,22 @@ def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     to its ancestor 2**k steps up. Ancestor-descendant pairs are never listed. Nodes on a loop all reach
     each other, so they get the total of the loop and of everything that leads into it.
     """
-    is_open, ahead, was_reached = F.col("jump").isNotNull(), F.col("ahead"), F.col("handed").isNotNull()
-    own = F.struct(*weights)
+    nodes, ahead = materialize(nodes.select("id", "parent", *weights)), F.col("ahead")
+    # Sums on a loop go in circles and may overflow. They are replaced at the end.
+    sums = [F.try_sum(name).alias(name) for name in weights]
     # ``lowest`` is the smallest id met on the way up; on a loop it ends up naming that loop.
-    state = materialize(
-        nodes.select("id", F.col("parent").alias("jump"), F.col("id").alias("lowest"), own.alias("own"), *weights)
+    climbing = nodes.where(F.isnotnull("parent")).select(
+        "id", F.col("parent").alias("jump"), F.col("id").alias("lowest"), F.struct(*weights).alias("own"), *weights
     )
-    previous_count = None
-    while True:
-        # Sums on a loop go in circles and may overflow. They are replaced at the end.
-        handed = (
-            state.where(is_open)
-            .groupBy(F.col("jump").alias("id"))
-            .agg(F.struct(*(F.try_sum(name).alias(name) for name in weights)).alias("handed"))
-        )
+    shares = [nodes.select("id", *weights, F.lit(True).alias("is_node"))]
+    count = previous_count = None
+    # When nothing changes any more, the rows left lead into loops, and those still reached lie on them.
+    while count is None or (count["rows"] and (count != previous_count or count["lowered"])):
+        shares.append(climbing.select(F.col("jump").alias("id"), *weights))
+        handed = shares[-1].groupBy("id").agg(F.struct(*sums).alias("handed"))
         advanced = (
-            _look_ahead(state, state, "jump", (), "jump", "lowest")
+            _look_ahead(climbing, climbing, "jump", (), "jump", "lowest")
+            .where(ahead.isNotNull())
             .join(handed, "id", "left")
             .select(
                 "id",
@@ -115,20 +115,18 @@ def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
                 "own",
                 *(F.try_add(name, F.coalesce(f"handed.{name}", F.lit(0))).alias(name) for name in weights),
                 ahead.lowest.alias("loop"),
-                was_reached.alias("reached"),
+                F.isnotnull("handed").alias("reached"),
                 (ahead.lowest < F.col("lowest")).alias("lowered"),
             )
         )
-        state, count = materialize_and_measure(
-            advanced, open=F.count_if(is_open), reached=F.count_if("reached"), lowered=F.count_if("lowered")
-        )
-        if not count["open"]:
-            return state.select("id", *weights)
-        # Once the set of reached nodes stops shrinking, it is exactly the nodes on loops.
-        if previous_count and count["reached"] == previous_count["reached"] and not count["lowered"]:
-            break
         previous_count = count
+        climbing, count = materialize_and_measure(
+            advanced, rows=F.count("*"), reached=F.count_if("reached"), lowered=F.count_if("lowered")
+        )
 
-    loops = state.where(is_open).groupBy("loop").agg(*(F.sum(f"own.{name}").alias(name) for name in weights))
-    on_loops = join_lookup(state.where("reached").select("id", "loop"), loops, ["loop"], "inner", spread_by=["id"])
-    return state.where(~F.col("reached")).select("id", *weights).unionByName(on_loops.drop("loop"))
+    loops = climbing.select("loop", "own.*").groupBy("loop").agg(F.struct(*sums).alias("whole_loop"))
+    on_loops = climbing.where("reached").select("id", "loop")
+    shares.append(join_lookup(on_loops, loops, ["loop"], "inner", spread_by=["id"]))
+    totals = F.coalesce(F.max("whole_loop"), F.struct(*sums)).alias("totals")
+    summed = union_all(shares).groupBy("id").agg(totals, F.max("is_node").alias("is_node"))
+    return summed.where("is_node").select("id", "totals.*")

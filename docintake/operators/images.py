@@ -31,6 +31,20 @@ def header_size(content: Column) -> Column:
     return batched_udf(read_header, "width int, height int, error string")(content)
 
 
+def decoding_error(content: Column) -> Column:
+    """Why the image cannot be decoded, or null. Unlike the header, this also shows damage in the pixel data."""
+    decode = Decoder()
+
+    def try_decoding(content: bytes | None) -> str | None:
+        try:
+            decode(content)
+        except ImageError as error:
+            return str(error)
+        return None
+
+    return batched_udf(try_decoding, "string")(content)
+
+
 def catalog_images(files: DataFrame, marker: str = paths.LABEL_MARKER) -> DataFrame:
     """Add ``label`` from the ``path``, and ``width``, ``height`` and ``error`` from the bytes; also on streams."""
     label = paths.label_from_path(F.col("path"), marker).alias("label")

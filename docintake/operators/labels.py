@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docintake.operators.skew import join_lookup
+from docintake.operators.skew import join_lookup, with_true_size
 from docintake.sources import mail_api
 
 _UNREAD = "UNREAD"
@@ -20,34 +20,32 @@ def resolve_label_ids(labels: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def messages_with_labels(responses: DataFrame, names: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-    """The current messages that carry all of ``names`` that their mailbox knows.
+    """The ``columns`` and ``resolved_ids`` of the current messages that carry all ``names`` their mailbox knows.
 
     A mailbox that knows none of them gives no messages, where an empty filter would have given all.
     """
-    wanted = resolve_label_ids(mail_api.current_labels(responses), names)
-    messages = mail_api.current_messages(responses, ["label_ids", *columns])
-    candidates = join_lookup(messages, wanted, ["mailbox"], "inner", spread_by=["message_id"], keys_like=responses)
-    return candidates.where(F.size(F.array_except("resolved_ids", "label_ids")) == 0)
+    wanted = with_true_size(resolve_label_ids(mail_api.current_labels(responses), names))
+    records = mail_api.message_records(responses, ["message_id", "label_ids", *columns])
+    candidates = join_lookup(records, wanted, ["mailbox"], "inner", spread_by=["response_id"], keys_like=responses)
+    # A record without the labels can still supersede one that had them, but its content need not be shuffled.
+    match = F.when(F.size(F.array_except("resolved_ids", "label_ids")) == 0, F.struct(*columns, "resolved_ids"))
+    current = mail_api.latest_records(candidates.withColumn("match", match), ["match"])
+    return current.where(F.isnotnull("match")).select("mailbox", "message_id", "match.*")
 
 
 def labelled_records(responses: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The messages of :func:`messages_with_labels` with their full JSON in ``record``.
-
-    The choice is made on a few short fields; the bodies are attached to the chosen ones afterwards.
-    """
-    fields = ["thread_id", "internal_date", "snippet"]
-    bodies = responses.where(F.col("endpoint") == "message").select("response_id", F.col("body").alias("record"))
-    chosen = messages_with_labels(responses, names, fields)
-    return chosen.join(bodies, "response_id").select("mailbox", "message_id", *fields, "record")
+    """The messages of :func:`messages_with_labels` with their main fields, and their full JSON in ``record``."""
+    chosen = messages_with_labels(responses, names, ["thread_id", "internal_date", "snippet", "body"])
+    return chosen.withColumnRenamed("body", "record").drop("resolved_ids")
 
 
 def label_backlog(responses: DataFrame) -> DataFrame:
     """Messages, threads and unread messages under every current label, unused ones included."""
     key = ["mailbox", "label_id"]
     listed = mail_api.current_labels(responses).where(F.col("label_id").isNotNull())
-    uses = mail_api.current_messages(responses, ["thread_id", "label_ids"]).withColumn(
-        "label_id", F.explode(F.array_distinct("label_ids"))
-    )
+    fields = ["thread_id", "label_ids"]
+    messages = mail_api.latest_records(mail_api.message_records(responses, ["message_id", *fields]), fields)
+    uses = messages.withColumn("label_id", F.explode(F.array_distinct("label_ids")))
     counts = uses.groupBy(*key).agg(
         F.count("*").alias("n_messages"),
         F.count_distinct("thread_id").alias("n_threads"),

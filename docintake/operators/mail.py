@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from docintake.functions import paths
 from docintake.functions.mail_headers import header_block, header_value
 from docintake.operators import graphs, mime
-from docintake.operators.skew import earliest_rows, fits_broadcast, join_lookup, spread
+from docintake.operators.skew import earliest_rows, fits_broadcast, join_lookup, spread, with_true_size
 from docintake.session import materialize
 from docintake.sources import loose_files
 from docintake.sources.stored import AppendTable
@@ -64,9 +64,9 @@ def attachments(fetches: DataFrame, condition: Column) -> DataFrame:
 
 
 def _new_messages(table: AppendTable, matching: DataFrame) -> DataFrame:
-    """The key and first ``fetch_id`` of each message that ``table`` lacks. Stored, so that its true size is known."""
+    """The key and first ``fetch_id`` of each message that ``table`` lacks."""
     firsts = _first_fetch_ids(matching)
-    return materialize(firsts.join(table.read(), list(MESSAGE_KEY), "left_anti") if table.next_load() else firsts)
+    return with_true_size(firsts.join(table.read(), list(MESSAGE_KEY), "left_anti") if table.n_loads() else firsts)
 
 
 def poll_inbox(fetches: DataFrame, table_path: str, sender: str) -> DataFrame:
@@ -77,7 +77,7 @@ def poll_inbox(fetches: DataFrame, table_path: str, sender: str) -> DataFrame:
     """
     table, matching = AppendTable(fetches.sparkSession, table_path), search_inbox(fetches, sender)
     new = matching.join(_new_messages(table, matching), "fetch_id", "left_semi")
-    table.load(new.withColumn("poll_no", F.lit(table.next_load() + 1)))
+    table.load(new.withColumn("poll_no", F.lit(table.n_loads() + 1)))
     return table.read()
 
 
@@ -115,7 +115,7 @@ def reply_threads(fetches: DataFrame) -> DataFrame:
         .withColumn("headers", header_block(F.col("raw")))
         .select(*MESSAGE_KEY, "fetch_id", F.filter(values, lambda value: value != "").alias("identifiers"))
     )
-    messages = materialize(once_per_message(identified).select("mailbox", F.col("message_uid").alias("id"), "identifiers"))
+    messages = materialize(once_per_message(identified).drop("fetch_id").withColumnRenamed("message_uid", "id"))
 
     uses = messages.select("mailbox", "id", F.explode("identifiers").alias("identifier"))
     anchors = uses.groupBy("mailbox", "identifier").agg(F.min("id").alias("other"))

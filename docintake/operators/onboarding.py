@@ -96,7 +96,7 @@ def _load(registry: Registry, candidates: Mapping[str, DataFrame], clock: dateti
 
     # The record of the load is safe before any table changes, so no stored id is ever unexplained.
     journal = AppendTable(registry.spark, f"{registry.location}/loads")
-    load_no = journal.next_load()
+    load_no = journal.n_loads()
     journal.load(union_all(outcomes).withColumn("load_no", F.lit(load_no)))
     registry.replace(contents)
     entries = journal.read().where(F.col("load_no") == load_no).drop("load_no")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from docintake.functions.arrays import softmax
 from docintake.models.interfaces import Classifier, Tokenizer
 from docintake.operators.arrow_stages import SharedModel
-from docintake.operators.skew import join_lookup
+from docintake.operators.skew import join_lookup, with_true_size
 from docintake.session import materialize
 
 # The model's input length, special tokens included, and the texts it takes per call.
@@ -95,7 +95,7 @@ def tokenize_texts(frame: DataFrame, tokenizer: Tokenizer, max_tokens: int = MAX
 def pad_to_longest(tokens: DataFrame, pad_id: int, within: Sequence[str], row_key: Sequence[str]) -> DataFrame:
     """Pad ``input_ids`` to the longest of its group, so that each group is a matrix, and add ``attention_mask``."""
     tokens = materialize(tokens)
-    longest = tokens.groupBy(*within).agg(F.max("n_tokens").alias("_longest"))
+    longest = with_true_size(tokens.groupBy(*within).agg(F.max("n_tokens").alias("_longest")))
     n_pads = F.col("_longest") - F.col("n_tokens")
     padded = {
         "input_ids": F.concat("input_ids", F.array_repeat(F.lit(pad_id).cast("bigint"), n_pads)),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docintake.session import materialize
+
 # Below this many stored bytes per core, a scan has too few row groups to keep every core busy.
 _SMALL_INPUT_PER_CORE = 64 << 20
 _MAX_HOT_KEYS = 1000
@@ -24,6 +26,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return source_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def with_true_size(frame: DataFrame) -> DataFrame:
+    """Store a small result of large sources, so that the broadcast check sees its own size and not theirs."""
+    return frame if fits_broadcast(frame) else materialize(frame)
+
+
 def spread(frame: DataFrame, *keep_together: str) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 
@@ -46,15 +53,18 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, however unevenly ``rows`` uses the keys.
 
-    A lookup whose sources fit the session's broadcast threshold is broadcast. Otherwise one pass
-    over the key columns finds the keys too frequent for one task. Their rows are dealt over all
-    partitions by the hash of ``spread_by``, and only their lookup rows are copied to match.
+    A lookup whose sources fit the session's broadcast threshold is broadcast. If only ``rows`` fits,
+    its keys are broadcast to thin out the lookup. When both are large, one pass over the key columns
+    finds the keys too frequent for one task. Their rows are dealt over all partitions by the hash of
+    ``spread_by``, and only their lookup rows are copied to match.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. When ``rows`` is costly to
     compute, ``keys_like`` names a cheaper frame with about the same mix of keys.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if fits_broadcast(rows):
+        return rows.join(lookup.join(F.broadcast(rows.select(*on)), list(on), "left_semi"), list(on), how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))

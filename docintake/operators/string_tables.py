@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docintake.functions import cell_text
+from docintake.functions import cell_text, paths
 from docintake.functions.arrays import apply, fill_gaps, occurrences
 from docintake.operators.detections import PAGE_KEY
 from docintake.operators.grid import TABLE_KEY, count_boxes
-from docintake.settings import DEFAULTS, ExtractionSettings
+from docintake.settings import DEFAULTS
 from docintake.sources import loose_files
 
 # A header row whose median name is shorter than this is probably not the real header.
@@ -29,12 +29,12 @@ def distinct_tokens() -> Column:
 
 
 def cell_texts(tokens: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
-    """One row per cell of the OCR ``tokens``, with its ``text`` and, below the header, its noise-free ``clean_text``."""
+    """One row per cell of the OCR ``tokens``, with its ``text`` and, below the header, a noise-free ``clean_text``."""
     cell_key, text = [*table_key, "row_idx", "col_idx"], F.col("text")
     return (
         tokens.groupBy(*cell_key)
         .agg(distinct_tokens().alias("tokens"))
-        .select(*cell_key, cell_text.join_tokens(F.col("tokens.text")).alias("text"), F.size("tokens").alias("n_tokens"))
+        .withColumns({"text": cell_text.join_tokens(F.col("tokens.text")), "n_tokens": F.size("tokens")})
         .select(
             *cell_key,
             text,
@@ -44,6 +44,24 @@ def cell_texts(tokens: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataF
     )
 
 
+def text_agreement(cells: DataFrame, other: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
+    """Per table of ``cells``: how many have the same ``text`` in ``other``, and the share of characters that differ.
+
+    A cell that ``other`` lacks counts as empty there.
+    """
+    cell_key, other_text = [*table_key, "row_idx", "col_idx"], F.coalesce("other_text", F.lit(""))
+    edits, longer = F.sum(F.levenshtein("text", other_text)), F.sum(F.greatest(F.length("text"), F.length(other_text)))
+    return (
+        cells.join(other.select(*cell_key, F.col("text").alias("other_text")), cell_key, "left")
+        .groupBy(*table_key)
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.count_if(F.col("text") == other_text).alias("n_equal"),
+            F.coalesce(F.try_divide(edits, longer), F.lit(0.0)).alias("edit_share"),
+        )
+    )
+
+
 def assemble_tables(grids: DataFrame, promote_short_headers: bool = False) -> DataFrame:
     """Shape ``texts``, the row-major cells of a grid of ``n_bands`` by ``n_cols``, into a table.
 
@@ -75,7 +93,8 @@ def assemble_tables(grids: DataFrame, promote_short_headers: bool = False) -> Da
 def rebuild_tables(
     structure: DataFrame,
     tokens: DataFrame,
-    settings: ExtractionSettings = DEFAULTS,
+    threshold: float = DEFAULTS.structure_threshold,
+    promote_short_headers: bool = False,
     table_key: Sequence[str] = TABLE_KEY,
 ) -> DataFrame:
     """Assemble tables from stored structure boxes and OCR tokens, without running any model.
@@ -84,8 +103,8 @@ def rebuild_tables(
     """
     n_cols, n_bands = F.col("n_cols"), F.col("n_bands")
     sizes = structure.groupBy(*table_key).agg(
-        count_boxes("table column", settings.structure_threshold).alias("n_cols"),
-        count_boxes("table row", settings.structure_threshold).alias("n_bands"),
+        count_boxes("table column", threshold).alias("n_cols"),
+        count_boxes("table row", threshold).alias("n_bands"),
     )
     written = (
         cell_texts(tokens, table_key)
@@ -102,7 +121,7 @@ def rebuild_tables(
     grids = sizes.join(written, list(table_key), "left").select(
         *table_key, n_cols, n_bands, fill_gaps(placed, n_bands * n_cols).alias("texts")
     )
-    return assemble_tables(grids, settings.promote_short_headers)
+    return assemble_tables(grids, promote_short_headers)
 
 
 def body_cells(tables: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
@@ -175,7 +194,7 @@ def export_csv(tables: DataFrame, folder: str, table_key: Sequence[str] = TABLE_
     key_parts = (F.concat(F.lit(f"{name}="), F.url_encode(F.col(name).cast("string"))) for name in table_key)
     documents = _with_headers(tables).select(
         *table_key,
-        F.concat(F.concat_ws(",", *key_parts), F.lit(".csv")).alias("path"),
+        paths.in_subfolder(F.concat(F.concat_ws(",", *key_parts), F.lit(".csv"))).alias("path"),
         F.encode(cell_text.csv_document(F.col("headers"), F.col("body_rows")), "UTF-8").alias("content"),
     )
     return loose_files.write_files(documents, folder)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes, NaiveBayesModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -66,18 +66,16 @@ def photo_features(content: Column) -> Column:
     return batched_udf(describe_photo, "array<double>")(content)
 
 
-def train_photo_model(examples: DataFrame, path: str) -> None:
-    """Fit a multinomial logistic regression to ``features`` and the string ``label``, and save it under ``path``."""
+def train_photo_model(examples: DataFrame) -> PipelineModel:
+    """Fit Gaussian naive Bayes to ``features`` and the string ``label``; it needs no iteration over the data."""
     examples = examples.select(array_to_vector("features").alias("vector"), "label")
     classes = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(examples)
-    regression = LogisticRegression(
-        featuresCol="vector", labelCol="class", family="multinomial", regParam=0.01, maxIter=20
-    )
+    bayes = NaiveBayes(featuresCol="vector", labelCol="class", modelType="gaussian")
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labelsArray[0])
-    Pipeline(stages=[regression, names]).fit(classes.transform(examples)).save(path)
+    return PipelineModel([bayes.fit(classes.transform(examples)), names])
 
 
-def apply_photo_model(photos: DataFrame, path: str) -> DataFrame:
-    """Add the class that the saved model gives each photo's ``features`` as ``predicted``."""
-    scored = PipelineModel.load(path).transform(photos.withColumn("vector", array_to_vector("features")))
+def apply_photo_model(photos: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the class that ``model`` gives each photo's ``features`` as ``predicted``."""
+    scored = model.transform(photos.withColumn("vector", array_to_vector("features")))
     return scored.select(*photos.columns, "predicted")

@@ -38,10 +38,11 @@ class CurrentTable:
         self._current = MergeTable(spark, f"{path}/current", merge_versions)
         self._rejected = AppendTable(spark, f"{path}/rejected")
 
-    def upsert(self, feed: DataFrame, load_no: int | None = None, **parents: DataFrame) -> None:
+    def upsert(self, feed: DataFrame, name: str = "", **parents: DataFrame) -> None:
         """Merge a feed, setting aside rows without an id or a mandatory value.
 
-        Each keyword names a column whose values must be an ``id`` of the given frame.
+        A feed whose ``name`` has been merged before is skipped. Each keyword names a column whose
+        values must be an ``id`` of the given frame.
         """
         checked = feed.withColumn("reason", null_reason(["id", *self._spec.mandatory]))
         for column, parent in parents.items():
@@ -49,8 +50,8 @@ class CurrentTable:
             found = join_lookup(checked, ids, [column], "left", spread_by=["row_id"])
             reason = F.coalesce("reason", F.when(F.isnull("known"), f"unknown {column}"))
             checked = found.select(*feed.columns, reason.alias("reason"))
-        self._rejected.load(checked.where(F.isnotnull("reason")), load_no)
-        self._current.load(checked.where(F.isnull("reason")).drop("reason"), load_no)
+        self._rejected.load(checked.where(F.isnotnull("reason")), name)
+        self._current.load(checked.where(F.isnull("reason")).drop("reason"), name)
 
     def read(self) -> DataFrame:
         """One row per id."""

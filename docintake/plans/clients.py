@@ -80,7 +80,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def check(table: TableSpec, column: str) -> DataFrame:
         broken = constraints.broken_links(feeds, table, column)
-        return _named(table, broken.select("row_id", F.lit(column).alias("column_name"), F.col(column).alias("missing_id")))
+        missing_id = F.col(column).alias("missing_id")
+        return _named(table, broken.select("row_id", F.lit(column).alias("column_name"), missing_id))
 
     return union_all(
         check(table, column) for table in TABLES for column, target in table.refers_to.items() if target != table.name
@@ -89,12 +90,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_parent_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients whose parent client does not exist."""
-    return constraints.broken_links(read_feeds(spark, data_dir), CLIENT, "parent_id").select("row_id", "id", "parent_id")
+    broken = constraints.broken_links(read_feeds(spark, data_dir), CLIENT, "parent_id")
+    return broken.select("row_id", "id", "parent_id")
 
 
 def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the registry only if all four feeds are flawless, and report on each feed either way."""
-    return onboarding.load_strictly(_new_registry(spark), read_feeds(spark, data_dir)).replace(FEEDS, subset="table_name")
+    report = onboarding.load_strictly(_new_registry(spark), read_feeds(spark, data_dir))
+    return report.replace(FEEDS, subset="table_name")
 
 
 def onboard_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +113,19 @@ def onboard_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         for column, target in table.refers_to.items():
             name = "parent_source_id" if target == table.name else "ref_source_id"
             rows = onboarding.translate_key(rows, column, origins(target).drop("row_id"), name)
-            traced.append(F.when(constraints.parent_key(column).isNull(), F.col(column)).otherwise(F.col(name)).alias(name))
+            names_no_row = constraints.parent_key(column).isNull()
+            traced.append(F.when(names_no_row, F.col(column)).otherwise(F.col(name)).alias(name))
         return _named(table, rows.select("source_id", F.col("id").alias("new_id"), *traced))
 
     return union_all(map(trace, TABLES))
 
 
+def onboarding_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows that a load of the registry sets aside, each with the reason, for their senders to correct."""
+    rejected = onboarding.onboard(_new_registry(spark), read_feeds(spark, data_dir)).rejected
+    return rejected.drop("record").replace(FEEDS, subset="table_name")
+
+
 def append_with_identity(
     spark: SparkSession, data_dir: str, until: datetime = FIRST_LOAD_UNTIL, clocks: Sequence[datetime] = LOAD_CLOCKS
 ) -> DataFrame:
@@ -152,6 +162,6 @@ def upsert_clients(spark: SparkSession, data_dir: str, n_loads: int = 3) -> Data
     clients = CurrentTable(spark, CLIENT, new_folder(spark, "clients"))
     lowest, highest = feed.agg(F.min("row_id"), F.max("row_id")).fillna(0).first()
     cuts = [lowest + (highest + 1 - lowest) * load // n_loads for load in range(n_loads + 1)]
-    for load_no, (start, end) in enumerate(pairwise(cuts)):
-        clients.upsert(feed.where(F.col("row_id").between(start, end - 1)), load_no)
+    for start, end in pairwise(cuts):
+        clients.upsert(feed.where(F.col("row_id").between(start, end - 1)))
     return clients.read()

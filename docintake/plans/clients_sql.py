@@ -84,17 +84,21 @@ SELECT *, CASE WHEN bool_and(passed) OVER () THEN n_rows ELSE 0 END AS n_written
 FROM (SELECT *, n_null_rows + n_key_rows + n_orphan_rows = 0 AS passed FROM ({_VIOLATION_COUNTS}))
 """
 
-ONBOARDED_ROWS = f"""
-WITH addresses AS (
+_ACCEPTED = f"""
+countries AS (SELECT * FROM ref_country), addresses AS (
     SELECT * FROM {current("client_address")}
-    WHERE {_filled(_MANDATORY["client_address"])} AND country_id IN (SELECT id FROM ref_country)
+    WHERE {_filled(_MANDATORY["client_address"])} AND country_id IN (SELECT id FROM countries)
 ), clients AS (
     SELECT * FROM {current("client_entity")}
     WHERE {_filled(_MANDATORY["client_entity"])} AND address_id IN (SELECT id FROM addresses)
 ), engagements AS (
     SELECT * FROM {current("client_engagement")}
     WHERE {_filled(_MANDATORY["client_engagement"])} AND client_id IN (SELECT id FROM clients)
-), loaded(table_name, source_id, ref_source_id, parent_source_id) AS (
+)
+"""
+
+ONBOARDED_ROWS = f"""
+WITH {_ACCEPTED}, loaded(table_name, source_id, ref_source_id, parent_source_id) AS (
     SELECT 'ref_country', id, NULL::BIGINT, NULL::BIGINT FROM ref_country
     UNION ALL SELECT 'client_address', id, country_id, NULL FROM addresses
     UNION ALL SELECT 'client_entity', id, address_id,
@@ -106,6 +110,24 @@ SELECT table_name, source_id, row_number() OVER (PARTITION BY table_name ORDER B
 FROM loaded
 """
 
+
+def _rejected(table: str, column: str, target: str) -> str:
+    missing = " ".join(f"WHEN {name} IS NULL THEN 'missing {name}'" for name in ["id", *_MANDATORY[table].split()])
+    return f"""
+    SELECT '{table}' AS table_name, row_id, id AS source_id,
+           CASE {missing} WHEN {column} NOT IN (SELECT id FROM {target}) THEN 'unknown {column}' END AS reason
+    FROM (FROM {current(table)} UNION ALL FROM {table} WHERE id IS NULL)
+    """
+
+
+REJECTED_ROWS = f"""
+WITH {_ACCEPTED} SELECT * FROM (
+    {_rejected("client_address", "country_id", "countries")}
+    UNION ALL {_rejected("client_entity", "address_id", "addresses")}
+    UNION ALL {_rejected("client_engagement", "client_id", "clients")}
+) WHERE reason IS NOT NULL
+"""
+
 APPENDED_ENGAGEMENTS = f"""
 SELECT row_id AS source_row_id, row_number() OVER (ORDER BY clock, row_id) AS id, name, client_id, doc_class,
        clock AS first_updated, clock AS last_updated

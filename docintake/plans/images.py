@@ -51,6 +51,12 @@ def decode_images_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.decode_images(files).withColumn("rgb_sha256", images.lossless_digest()).drop("rgb", "error")
 
 
+def undecodable_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that no image job can use, with the reason and the engagement to ask for a new copy."""
+    files = spread(read_table(spark, data_dir, "image_files").select("image_id", "path", "engagement_id", "content"))
+    return files.withColumn("error", images.decoding_error(F.col("content"))).dropna(subset="error").drop("content")
+
+
 def classify_photos(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn the classes of the photos filed under ``photos/LABEL/``, and suggest one for every photo and upload."""
     path = F.col("path")
@@ -66,6 +72,6 @@ def classify_photos(spark: SparkSession, data_dir: str, model_path: str | None =
     photos, count = materialize_and_measure(described.dropna(subset=["features"]), examples=F.count_if(is_example))
     if not count["examples"]:
         return photos.withColumn("predicted", F.lit(None).cast("string")).drop("features")
-    model_path = model_path or new_folder(spark, "photo-model")
-    training.train_photo_model(photos.where(is_example), model_path)
-    return training.apply_photo_model(photos, model_path).drop("features")
+    model = training.train_photo_model(photos.where(is_example))
+    model.save(model_path or new_folder(spark, "photo-model"))
+    return training.apply_photo_model(photos, model).drop("features")

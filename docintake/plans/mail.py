@@ -71,7 +71,8 @@ def ingest_mail_attachments(
 def export_attachment_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write every named attachment as a file below ``folder``, and describe each file as read back."""
     folder = folder or new_folder(spark, "attachment-files")
-    written = mail.export_attachments(mail.attachments(_fetches(spark, data_dir), F.col("filename").isNotNull()), folder)
+    named = mail.attachments(_fetches(spark, data_dir), F.col("filename").isNotNull())
+    written = mail.export_attachments(named, folder)
     files = loose_files.read_files(written, folder, path="stored_path")
     return files.select(*_PART_KEY, "filename", "stored_path", _size("content"), _digest("content"))
 
@@ -114,6 +115,8 @@ def mail_reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches and estimated distinct senders per mailbox, and under ``*`` for all of them, by merging the sketches."""
     senders = _fetches(spark, data_dir).select("mailbox", mime.sender(header_block(F.col("raw"))).alias("sender"))
-    mailboxes = senders.groupBy("mailbox").agg(F.count("*").alias("n_fetches"), distinct_sketch("sender").alias("sketch"))
+    sketch = distinct_sketch("sender").alias("sketch")
+    mailboxes = senders.groupBy("mailbox").agg(F.count("*").alias("n_fetches"), sketch)
     overall = mailboxes.agg(F.lit("*"), F.coalesce(F.sum("n_fetches"), F.lit(0)), F.hll_union_agg("sketch"))
-    return mailboxes.union(overall).select("mailbox", "n_fetches", F.hll_sketch_estimate("sketch").alias("approx_senders"))
+    estimate = F.hll_sketch_estimate("sketch").alias("approx_senders")
+    return mailboxes.union(overall).select("mailbox", "n_fetches", estimate)

@@ -47,8 +47,7 @@ def messages_with_all_labels(
     spark: SparkSession, data_dir: str, names: Sequence[str] = ("Insurance", "Urgent", "Unknown")
 ) -> DataFrame:
     """The messages that carry all of ``names``, ignoring the names that their mailbox lacks."""
-    messages = labels.messages_with_labels(_responses(spark, data_dir), names, ["thread_id"])
-    return messages.select("mailbox", "message_id", "thread_id", "resolved_ids")
+    return labels.messages_with_labels(_responses(spark, data_dir), names, ["thread_id"])
 
 
 def mail_label_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

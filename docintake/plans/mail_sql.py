@@ -3,7 +3,8 @@
 # Casting a blob to text spells line breaks and tabs as \x0D, \x0A and \x09.
 _FETCHES = r"""
 SELECT *, regexp_replace(split_part(
-    chr(10) || replace(replace(replace(raw::VARCHAR, '\x0D', ''), '\x0A', chr(10)), '\x09', chr(9)), repeat(chr(10), 2), 1
+    chr(10) || replace(replace(replace(raw::VARCHAR, '\x0D', ''), '\x0A', chr(10)), '\x09', chr(9)),
+    repeat(chr(10), 2), 1
 ), '\n([ \t])', '\1', 'g') AS headers
 FROM mail_fetches WHERE raw IS NOT NULL
 """

@@ -13,9 +13,9 @@ from docintake.functions.boxes import EDGES, pixel_box
 from docintake.models import stored
 from docintake.models.generative import GenerativeReader
 from docintake.models.glyphs import GlyphEncoderDecoder, GlyphReader
-from docintake.models.interfaces import EncoderDecoder
+from docintake.models.interfaces import CellReader, EncoderDecoder
 from docintake.models.ruled import InkRegionDetector, RuleLineStructure
-from docintake.operators import detections, extraction, grid, images
+from docintake.operators import detections, extraction, grid, images, string_tables
 from docintake.operators.frames import without_errors
 from docintake.operators.grid import TABLE_KEY
 from docintake.operators.skew import spread
@@ -115,6 +115,13 @@ def ocr_cells_generative(spark: SparkSession, data_dir: str, model: EncoderDecod
     return extraction.explode_texts(grids).withColumn("model", F.lit(type(model).__name__))
 
 
+def compare_ocr_engines(spark: SparkSession, data_dir: str, reader: CellReader | None = None) -> DataFrame:
+    """Per table, how far the stored OCR text is from what a second ``reader`` sees in the same cells."""
+    reader = reader or GlyphReader(stored.font(read_table(spark, data_dir, "model_tokens")))
+    reread = extraction.explode_texts(extraction.read_cells(_stored_tables(spark, data_dir, with_bands=True), reader))
+    return string_tables.text_agreement(reread, string_tables.cell_texts(read_table(spark, data_dir, "ocr_tokens")))
+
+
 def compare_table_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, how well the ``stored`` detections and those made from the ``pixels`` overlap."""
     stored_tables = (

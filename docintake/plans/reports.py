@@ -81,7 +81,8 @@ def client_group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     clients = _client_links(spark, data_dir).join(own, "id", "left").fillna(0, ["n_engagements", "n_files"])
     weighted = clients.withColumn("n_clients", F.lit(1).cast("long"))
-    return graphs.subtree_totals(weighted, ["n_clients", "n_engagements", "n_files"]).withColumnRenamed("id", "client_id")
+    totals = graphs.subtree_totals(weighted, ["n_clients", "n_engagements", "n_files"])
+    return totals.withColumnRenamed("id", "client_id")
 
 
 def client_intake_volume(spark: SparkSession, data_dir: str) -> DataFrame:

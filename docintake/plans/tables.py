@@ -75,10 +75,10 @@ def uniquify_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return string_tables.suffixed_headers(read_table(spark, data_dir, "ocr_tokens"))
 
 
-def rebuild_tables(spark: SparkSession, data_dir: str, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
+def rebuild_tables(spark: SparkSession, data_dir: str, promote_short_headers: bool = False) -> DataFrame:
     """String tables from stored structure boxes and OCR tokens."""
     structure, tokens = read_table(spark, data_dir, "structure_boxes"), read_table(spark, data_dir, "ocr_tokens")
-    return string_tables.rebuild_tables(structure, tokens, settings)
+    return string_tables.rebuild_tables(structure, tokens, promote_short_headers=promote_short_headers)
 
 
 def label_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def label_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables with blank or very short headers replaced by their first body row."""
-    tables = rebuild_tables(spark, data_dir, ExtractionSettings(promote_short_headers=True))
+    tables = rebuild_tables(spark, data_dir, promote_short_headers=True)
     return tables.select(*TABLE_KEY, "promoted", "n_rows", "headers", "body_rows")
 
 

@@ -31,7 +31,8 @@ FROM scored WHERE score > 0.7
 """
 
 _BANDS = """
-SELECT *, (row_number() OVER (kind ORDER BY CASE label_id WHEN 2 THEN ymin ELSE xmin END, det_idx) - 1)::INT AS band_idx,
+SELECT *,
+       (row_number() OVER (kind ORDER BY CASE label_id WHEN 2 THEN ymin ELSE xmin END, det_idx) - 1)::INT AS band_idx,
        count(*) OVER kind AS n_bands
 FROM (SELECT DISTINCT * FROM structure_boxes WHERE score > 0.6 AND label_id IN (1, 2))
 WINDOW kind AS (PARTITION BY image_id, table_idx, label_id)

@@ -88,16 +88,16 @@ def current_labels(responses: DataFrame) -> DataFrame:
 
 def message_records(responses: DataFrame, columns: Sequence[str] = tuple(_MESSAGE_COLUMNS)) -> DataFrame:
     """The usable message responses with the typed ``columns`` added; only the fields asked for are built."""
-    readers = {name: _MESSAGE_COLUMNS[name] for name in columns}
+    readers = {name: _MESSAGE_COLUMNS[name] for name in columns if name not in responses.columns}
     records = _usable(responses, "message", [field for field, _ in readers.values()])
     typed = {name: read(F.col("_answer")[field]) for name, (field, read) in readers.items()}
     return records.withColumns(typed).drop("_answer")
 
 
-def current_messages(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``mailbox`` and ``message_id``, the ``response_id`` and ``columns`` of the latest usable record."""
-    records = message_records(responses, ["message_id", *columns]).where(F.col("message_id").isNotNull())
-    return latest_rows(records.select("mailbox", "message_id", *_RECENCY, *columns), ["mailbox", "message_id"], _RECENCY)
+def latest_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``mailbox`` and non-null ``message_id``, the ``columns`` of the record that was fetched last."""
+    key = ["mailbox", "message_id"]
+    return latest_rows(records.where(F.isnotnull("message_id")).select(*key, *_RECENCY, *columns), key, _RECENCY)
 
 
 def record_parts(responses: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.functions import paths
+from docintake.functions.arrays import apply
 from docintake.functions.json_records import array_at, integer_at, string_at, with_json_object
 from docintake.functions.text import iso_instant
 
@@ -19,7 +20,7 @@ def _hashtags(entities: Column) -> Column:
 # Each column with the JSON field that it comes from and how that is read.
 _COLUMNS = {
     "post_id": ("id", integer_at),
-    "created_at": ("created_at", lambda value: iso_instant(string_at(value))),
+    "created_at": ("created_at", lambda value: apply(iso_instant, value.try_cast("string"))),
     "user_id": ("user", lambda user: integer_at(user, "$.id")),
     "lang": ("lang", string_at),
     "text": ("full_text", string_at),

@@ -188,7 +188,8 @@ class Registry:
     def as_stored(table: TableSpec, keyed: DataFrame, clock: datetime | None = None) -> DataFrame:
         """``keyed`` in the table's layout: stamped, with omitted optional columns null."""
         given = {name: F.col(name) for name in keyed.columns} | stamps(clock)
-        return keyed.select(*(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in table.columns.items()))
+        typed = (given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in table.columns.items())
+        return keyed.select(*typed)
 
     def _with_ids(self, table: TableSpec, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         if "id" in map(str.lower, rows.columns):

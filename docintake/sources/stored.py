@@ -2,7 +2,7 @@
 
 Each load is one Spark write into a subfolder of its own and counts only once that write has
 finished. A stopped load therefore leaves the table as it was, a replayed one is recognised by its
-number, and nothing is ever overwritten. A table takes one writer at a time.
+name, and nothing is ever overwritten. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from pyspark.sql.types import StructType
 
 from docintake.sources import hadoop_fs
 
-_LOAD_FOLDER = re.compile(r"(\d+)-(rows|snapshot)-\w+")
+_LOAD_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>rows|snapshot)-(?P<name>\w*)-\w+")
 
 
 class _Load(NamedTuple):
     number: int
-    is_snapshot: bool
+    kind: str
+    name: str
     folder: str
 
 
@@ -34,40 +35,39 @@ class AppendTable:
         self._path = hadoop_fs.qualified(spark, path)
         self._schema: StructType | None = None
 
-    def next_load(self) -> int:
-        """The number that the next load gets; 0 for a new table."""
-        return _next_number(self._live_loads())
+    def n_loads(self) -> int:
+        """How many loads have been finished."""
+        return _count(self._loads())
 
     def read(self) -> DataFrame:
         """The table as of its last finished load."""
-        return self._read(self._live_loads())
-
-    def load(self, rows: DataFrame, number: int | None = None) -> None:
-        """Store ``rows``. Given a ``number``, such as a stream's batch id, a load that is already in is skipped."""
-        loads = self._live_loads()
-        number = _next_number(loads) if number is None else number
-        if number >= _next_number(loads):
-            self._store(rows, number, loads)
-
-    def _store(self, rows: DataFrame, number: int, loads: list[_Load]) -> None:
-        self._write(rows, number, "rows")
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        self._schema = rows.schema
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._path}/{number:08d}-{kind}-{uuid.uuid4().hex}")
+        return self._read(self._loads())
+
+    def load(self, rows: DataFrame, name: str = "") -> bool:
+        """Store ``rows``, unless a load with this ``name`` is already in; says whether they were stored."""
+        if not re.fullmatch(r"\w*", name, re.ASCII):
+            raise ValueError(f"A load's name has only letters, digits and underscores, unlike {name!r}.")
+        loads = self._loads()
+        if name and any(load.name == name for load in loads):
+            return False
+        kind, content = self._content(rows, loads)
+        writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self._path}/{_count(loads):08d}-{kind}-{name}-{uuid.uuid4().hex}")
+        self._schema = content.schema
+        return True
+
+    def _content(self, rows: DataFrame, loads: list[_Load]) -> tuple[str, DataFrame]:
+        return "rows", rows
 
     def _read(self, loads: list[_Load]) -> DataFrame:
         if not loads:
             raise FileNotFoundError(f"Nothing has been loaded into {self._path}.")
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(hadoop_fs.literal(load.folder) for load in loads))
+        return reader.parquet(*(hadoop_fs.literal(f"{self._path}/{load.folder}") for load in loads))
 
-    def _live_loads(self) -> list[_Load]:
-        """The finished loads from the newest snapshot on."""
-        names = filter(None, map(_LOAD_FOLDER.fullmatch, hadoop_fs.finished_subfolders(self._spark, self._path)))
-        loads = sorted(_Load(int(name[1]), name[2] == "snapshot", f"{self._path}/{name[0]}") for name in names)
-        return loads[max((place for place, load in enumerate(loads) if load.is_snapshot), default=0) :]
+    def _loads(self) -> list[_Load]:
+        matches = filter(None, map(_LOAD_FOLDER.fullmatch, hadoop_fs.finished_subfolders(self._spark, self._path)))
+        return sorted(_Load(int(match["number"]), match["kind"], match["name"], match[0]) for match in matches)
 
 
 class MergeTable(AppendTable):
@@ -87,15 +87,19 @@ class MergeTable(AppendTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        loads = self._live_loads()
-        return self._combine(self._read(loads)) if len(loads) > 1 else self._read(loads)
+        live = _since_snapshot(self._loads())
+        return self._combine(self._read(live)) if len(live) > 1 else self._read(live)
 
-    def _store(self, rows: DataFrame, number: int, loads: list[_Load]) -> None:
-        if len(loads) < self._snapshot_every:
-            self._write(self._combine(rows), number, "rows")
-        else:
-            self._write(self._combine(rows.unionByName(self._read(loads))), number, "snapshot")
+    def _content(self, rows: DataFrame, loads: list[_Load]) -> tuple[str, DataFrame]:
+        live = _since_snapshot(loads)
+        if len(live) < self._snapshot_every:
+            return "rows", self._combine(rows)
+        return "snapshot", self._combine(rows.unionByName(self._read(live)))
 
 
-def _next_number(loads: list[_Load]) -> int:
+def _count(loads: list[_Load]) -> int:
     return loads[-1].number + 1 if loads else 0
+
+
+def _since_snapshot(loads: list[_Load]) -> list[_Load]:
+    return loads[max((place for place, load in enumerate(loads) if load.kind == "snapshot"), default=0) :]

@@ -8,6 +8,7 @@ no state that grows with the history. Each class keeps its table and its progres
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +53,10 @@ class DailySentiment:
         """``feed``, ``day``, ``n_posts``, ``n_negative`` and ``mean_positive``."""
         return self._table.read()
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        if batch_id < self._table.next_load():
+    def _store(self, changed: DataFrame, name: str) -> None:
+        if not self._table.load(changed, name):
             # A replayed batch is stored already, but the state only advances if the batch is computed.
             changed.write.format("noop").mode("append").save()
-        else:
-            self._table.load(changed, batch_id)
 
 
 class CellTexts:
@@ -101,7 +100,7 @@ class PageOutcomes:
     def run(self, pages: DataFrame, predictions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Match a stream of pages with a stream of detector results; failed runs, without logits, do not count."""
         results = predictions.where(F.isnotnull("logits")).select("image_id", "predicted_at")
-        events = self._judge(union_all([pages.select("image_id", "arrived_at"), results]))
+        events = self._with_outcome(union_all([pages.select("image_id", "arrived_at"), results]))
         return run_batches(events, self._table.load, self._progress, every)
 
     def read(self) -> DataFrame:
@@ -110,9 +109,9 @@ class PageOutcomes:
 
     def _merge(self, events: DataFrame) -> DataFrame:
         times = (F.min(name).alias(name) for name in ("arrived_at", "predicted_at"))
-        return self._judge(events.groupBy("image_id").agg(*times))
+        return self._with_outcome(events.groupBy("image_id").agg(*times))
 
-    def _judge(self, pages: DataFrame) -> DataFrame:
+    def _with_outcome(self, pages: DataFrame) -> DataFrame:
         wait = F.unix_micros("predicted_at") - F.unix_micros("arrived_at")
         seconds = F.when(wait.between(0, self._deadline // timedelta(microseconds=1)), F.floor(wait / _MICROS))
         return pages.withColumns({"wait_seconds": seconds, "overdue": seconds.isNull()})
@@ -127,8 +126,4 @@ class CurrentEngagements(CurrentTable):
 
     def run(self, changes: DataFrame, clients: DataFrame, every: str | None = None) -> StreamingQuery:
         """Apply a stream of engagement rows, rejecting those whose client is not among ``clients``."""
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            self.upsert(batch, batch_id, client_id=clients)
-
-        return run_batches(changes, apply, self._progress, every)
+        return run_batches(changes, partial(self.upsert, client_id=clients), self._progress, every)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,13 @@ def run(
 
 
 def run_batches(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
+    stream: DataFrame, store: Callable[[DataFrame, str], object], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``store`` with the batch id, by which it can spot a replay."""
-    return run(stream.writeStream.outputMode("update").foreachBatch(store), checkpoint, every)
+    """Hand each batch's new or changed rows to ``store``, with a name that only a replay of that batch shares."""
+
+    def store_batch(rows: DataFrame, batch_id: int) -> None:
+        # The stream's id lasts as long as its checkpoint, so a fresh start is not mistaken for a replay.
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(rows, f"{uuid.UUID(stream_id).hex}_{batch_id}")
+
+    return run(stream.writeStream.outputMode("update").foreachBatch(store_batch), checkpoint, every)

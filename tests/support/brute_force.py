@@ -93,6 +93,15 @@ def cleaned(text):
     return "".join(character for character in text if character not in "'\"[]{}|")
 
 
+def edit_distance(one, other):
+    costs = list(range(len(other) + 1))
+    for done, character in enumerate(one, 1):
+        before, costs = costs, [done]
+        for place, counterpart in enumerate(other):
+            costs.append(min(before[place] + (character != counterpart), before[place + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
 def resized(raster, width, height):
     """Bilinear resampling as two dense matrices, in double precision."""
 
@@ -102,7 +111,8 @@ def resized(raster, width, height):
         triangle = np.clip(1 - distances / max(scale, 1), 0, None)
         return triangle / triangle.sum(axis=1, keepdims=True)
 
-    return weights(raster.shape[0], height) @ raster.transpose(2, 0, 1).astype(float) @ weights(raster.shape[1], width).T
+    planes = raster.transpose(2, 0, 1).astype(float)
+    return weights(raster.shape[0], height) @ planes @ weights(raster.shape[1], width).T
 
 
 def tensor(raster, width, height):

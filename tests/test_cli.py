@@ -34,7 +34,8 @@ def test_job(run, data_dir):
 
 def test_ingest_images(run, inbox, tmp_path):
     (inbox / "a.png").write_bytes(b"x")
-    assert rows_of(run("ingest-images", inbox, tmp_path / "table", tmp_path / "progress", "--pattern", "*.png")) == [(1,)]
+    counted = run("ingest-images", inbox, tmp_path / "table", tmp_path / "progress", "--pattern", "*.png")
+    assert rows_of(counted) == [(1,)]
 
 
 def test_extract_tables(run, inbox, tmp_path):

@@ -23,6 +23,7 @@ from tests.support.onnx_graphs import FLOAT, INT64, node, write_model
 from tests.support.tables import frame, image_file, write_tables
 
 FONT = pictures.made_up_font("abcxyz123[]?")
+THIN_PADDING = ExtractionSettings(padding=Margins(9, 0, 3, 1))
 
 
 def drawn_page(*tables):
@@ -40,14 +41,15 @@ def pages_of(spark, *contents):
     ("reader", "settings"),
     [
         (GlyphReader(FONT), DEFAULTS),
-        (GenerativeReader(GlyphEncoderDecoder(FONT, "?"), batch_size=4), ExtractionSettings(padding=Margins(9, 0, 3, 1))),
+        (GenerativeReader(GlyphEncoderDecoder(FONT, "?"), batch_size=4), THIN_PADDING),
     ],
     ids=["token reader", "generative reader and other padding"],
 )
 def test_every_table_of_every_page_is_read_and_bad_pages_are_reported(spark, reader, settings):
     page = drawn_page([["x", "[y]", "x"], ["[1]", "a b", ""], ["2?3", "c", "z"]], [["abc"]])
     pages = pages_of(spark, pictures.png(page), pictures.jpeg(page), pictures.png(drawn_page()), b"no image", None)
-    tables = extraction.extract_tables(pages, InkRegionDetector(), RuleLineStructure(settings.padding), reader, settings)
+    structure = RuleLineStructure(settings.padding)
+    tables = extraction.extract_tables(pages, InkRegionDetector(), structure, reader, settings)
 
     on_page = [(0, 3, 2, ["x a", "[y]", "x b"], [["1", "a b", ""], ["2 3", "c", "z"]]), (1, 1, 0, ["abc"], [])]
     rows = rows_of(tables, "image_id", "table_idx", "n_cols", "n_rows", "headers", "body_rows", "error")
@@ -68,7 +70,8 @@ def test_the_callers_models_get_the_right_pixels_and_options(spark):
         return [["", f"{cell.shape[1]}x{cell.shape[0]}", "", blacklist] for cell in cells]
 
     settings = ExtractionSettings(table_growth=Margins(1, 2, 1, 2), blacklist="#")
-    tables = extraction.extract_tables(pages_of(spark, pictures.png(drawn_page())), detector, structure, reader, settings)
+    pages = pages_of(spark, pictures.png(drawn_page()))
+    tables = extraction.extract_tables(pages, detector, structure, reader, settings)
     assert rows_of(tables, "table_idx", "headers", "body_rows") == [
         (0, ["40x20  #", "70x20  #"], [["40x25  #", "70x25  #"]])
     ]
@@ -80,7 +83,8 @@ def test_odd_boxes_give_black_empty_or_error_crops(spark):
     schema = "table_idx int, content binary, xmin double, ymin double, xmax double, ymax double"
     tables = frame(spark, schema, [(place, pictures.png(page), *box) for place, box in enumerate(boxes)])
     *usable, absurd = rows_of(extraction.crop_tables(tables), "table_idx", "rgb", "error")
-    assert [rgb for _, rgb, _ in usable] == [brute_force.pad(brute_force.crop(page, box)).tobytes() for box in boxes[:3]]
+    expected = [brute_force.pad(brute_force.crop(page, box)).tobytes() for box in boxes[:3]]
+    assert [rgb for _, rgb, _ in usable] == expected
     assert absurd[1] is None and "unusable size" in absurd[2]
 
 
@@ -124,7 +128,8 @@ def test_onnx_encoder_decoder_writes_until_its_end_token_and_obeys_the_blacklist
     # White cells start with "a" and black ones with "b"; "a" is followed by "?" or, failing that, "c".
     follows = np.zeros((5, 5))
     follows[2, :2], follows[0, 3:], follows[[1, 3, 4], 2] = 5, (9, 8), 9
-    encoder = [node("GlobalAveragePool", ["pixel_values"], "means"), node("Reshape", ["means", "row"], "last_hidden_state")]
+    pooling = node("GlobalAveragePool", ["pixel_values"], "means")
+    encoder = [pooling, node("Reshape", ["means", "row"], "last_hidden_state")]
     write_model(tmp_path / "encoder_model.onnx", encoder, {"pixel_values": FLOAT}, ["last_hidden_state"], row=[0, 1, 3])
     decoder = [
         node("Gather", ["follows", "input_ids"], "by_text"),
@@ -132,7 +137,8 @@ def test_onnx_encoder_decoder_writes_until_its_end_token_and_obeys_the_blacklist
         node("Add", ["by_text", "by_pixels"], "logits"),
     ]
     inputs = {"input_ids": INT64, "encoder_hidden_states": FLOAT}
-    write_model(tmp_path / "decoder_model.onnx", decoder, inputs, ["logits"], follows=follows, shade=[[0.5, 0, 0, 0, 0]] * 3)
+    shade = [[0.5, 0, 0, 0, 0]] * 3
+    write_model(tmp_path / "decoder_model.onnx", decoder, inputs, ["logits"], follows=follows, shade=shade)
 
     cells = [np.full((5, 9, 3), level, np.uint8) for level in (255, 0, 255)]
     reader = GenerativeReader(OnnxEncoderDecoder(str(tmp_path), size=8), batch_size=2)

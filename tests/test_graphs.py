@@ -66,4 +66,5 @@ def test_connected_components(spark):
         merged = groups[scope, one] | groups[scope, other]
         groups.update({(scope, member): merged for member in merged})
     expected = [(*node, min(group)) for node, group in groups.items() if node[1] != min(group)]
-    assert_rows(graphs.connected_components(frame(spark, "scope string, id bigint, other bigint", links), ["scope"]), expected)
+    edges = frame(spark, "scope string, id bigint, other bigint", links)
+    assert_rows(graphs.connected_components(edges, ["scope"]), expected)

@@ -53,7 +53,8 @@ def test_headers_are_unfolded_decoded_and_taken_from_the_top_level_only(spark):
         b"",
         b"In-Reply-To: <in the body>\xff",
     ]
-    raws = [b"\n".join(lines), b"\r\n".join(lines), b"From: nobody\nDate: 31 Feb 2025 1:00\nSubject:", b"\nFrom: a@b", None]
+    unreadable = b"From: nobody\nDate: 31 Feb 2025 1:00\nSubject:"
+    raws = [b"\n".join(lines), b"\r\n".join(lines), unreadable, b"\nFrom: a@b", None]
     whole = ("jo@desk.example", "café \\u0041 ü\tnaïve", at(12, 31, 19, 30).replace(year=1967), "<a@x>", None)
     expected = [whole, whole, (None, "", None, None, None), (None,) * 5, (None,) * 5]
     assert_rows(mime.parse_headers(raw_frame(spark, *raws)).drop("raw"), [(n, *row) for n, row in enumerate(expected)])
@@ -133,7 +134,8 @@ def test_a_message_is_consumed_only_with_its_attachments_and_only_once(spark, tm
     plain, changed = (2, 2, "INBOX", False, message()), (3, 2, "INBOX", False, first[4])
     is_xml = F.col("filename").endswith(".xml")
     with pytest.raises(Exception, match="disk full"):
-        mail.ingest_attachments(fetches_of(spark, first), str(tmp_path), SENDER, F.assert_true(~is_xml, "disk full").isNull())
+        failing = F.assert_true(~is_xml, "disk full").isNull()
+        mail.ingest_attachments(fetches_of(spark, first), str(tmp_path), SENDER, failing)
     for rows in ([first, plain], [first, changed]):
         kept = mail.ingest_attachments(fetches_of(spark, *rows), str(tmp_path), SENDER, is_xml)
         assert rows_of(kept, "message_uid", "part_idx", "payload") == [(1, 2, b"1"), (1, 3, b"1")]
@@ -203,7 +205,8 @@ def test_sample_parts(spark, data_dir, sample):
     expected = []
     for row in sample:
         parts = list(row["parsed"].walk()) if row["raw"] is not None else []
-        parents = {id(child): at for at, part in enumerate(parts) if part.is_multipart() for child in part.get_payload()}
+        containers = [(place, part) for place, part in enumerate(parts) if part.is_multipart()]
+        parents = {id(child): place for place, part in containers for child in part.get_payload()}
         for part_idx, part in enumerate(parts):
             names = part.get_content_type(), part.get_content_disposition(), part.get_filename()
             payload = described(part.get_payload(decode=True))
@@ -229,7 +232,8 @@ def test_sample_pictures_and_scans(spark, data_dir, sample, tmp_path):
     for key, part, payload in attached(sample):
         name = part.get_filename() or ""
         if part.get_content_maintype() == "image" or name.lower().endswith((".jpg", ".jpeg", ".png")):
-            catalog.append((*key, name or None, len(payload), *(rasters[key].shape[1::-1] if key in rasters else [None] * 2)))
+            size = rasters[key].shape[1::-1] if key in rasters else (None, None)
+            catalog.append((*key, name or None, len(payload), *size))
         if name.startswith("scan") and key in rasters:
             for table_idx, box in enumerate(brute_force.table_boxes(rasters[key])):
                 rows = brute_force.read_table(brute_force.ink(brute_force.crop(rasters[key], box)), font)

@@ -53,7 +53,8 @@ def test_backlog_counts_each_message_once_and_keeps_unused_labels(spark):
 def test_failures_are_told_apart(spark):
     bodies = [None, "", '{"id": "1"', "[]", "{} {}", {"error": {"code": 404, "message": "gone"}}, {"error": None}, {}]
     failures = mail_api.failures(responses_of(spark, *(("a", "message", 1, body) for body in bodies)))
-    kinds = [("no_body", None, None), *[("malformed", None, None)] * 4, ("api_error", 404, "gone"), ("api_error", None, None)]
+    kinds = [("no_body", None, None), *[("malformed", None, None)] * 4]
+    kinds += [("api_error", 404, "gone"), ("api_error", None, None)]
     assert rows_of(failures.drop("mailbox", "endpoint")) == [(place, *kind) for place, kind in enumerate(kinds)]
 
 
@@ -77,7 +78,8 @@ def test_parts_are_flattened_at_any_depth_and_their_data_decoded(spark):
     for _ in range(200):
         payload = {"filename": "", "parts": [payload]}
     payload["parts"].append({"filename": "last", "body": {"attachmentId": "x"}})
-    parts = mail_api.record_parts(responses_of(spark, ("a", "message", 1, {"payload": payload}), ("a", "message", 1, {})))
+    responses = responses_of(spark, ("a", "message", 1, {"payload": payload}), ("a", "message", 1, {}))
+    parts = mail_api.record_parts(responses)
     rows = [row[1:] for row in sorted(rows_of(parts, "part_idx", "depth", "filename", "attachment_id", "data"))]
     assert rows[:201] == [(depth, None, None, None) for depth in range(201)]
     assert rows[201:] == [*((201, None, None, data) for data in decoded.values()), (1, "last", "x", None)]

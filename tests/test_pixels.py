@@ -91,7 +91,11 @@ def test_unusable_files_raise_an_image_error(content):
         Decoder()(content)
 
 
-@pytest.mark.parametrize("content", [pictures.png(noise(6, 7, 3), filters=(4,)), pictures.jpeg(gradient(9, 18), (2, 2), 1)], ids="pj")
+@pytest.mark.parametrize(
+    "content",
+    [pictures.png(noise(6, 7, 3), filters=(4,)), pictures.jpeg(gradient(9, 18), (2, 2), 1)],
+    ids=["png", "jpeg"],
+)
 def test_damage_anywhere_raises_nothing_but_an_image_error(content):
     for place in range(len(content)):
         for byte in (0, 1, 0x44, 0xFF):
@@ -123,7 +127,8 @@ def test_crop_and_pad_match_their_definition(box, channels):
 
 
 @pytest.mark.parametrize(
-    ("size", "fitted"), [((400, 200), (800, 400)), ((3, 1600), (2, 1066)), ((5, 1600), (2, 640)), ((9000, 1), (9000, 1))]
+    ("size", "fitted"),
+    [((400, 200), (800, 400)), ((3, 1600), (2, 1066)), ((5, 1600), (2, 640)), ((9000, 1), (9000, 1))],
 )
 def test_fitted_size_rounds_the_short_side_half_to_even(size, fitted):
     assert rasters.fitted_size(*size, 800) == fitted

@@ -61,6 +61,7 @@ JOBS = [
     (clients.check_parent_key, clients_sql.BROKEN_PARENT_KEYS),
     (clients.strict_load_gate, clients_sql.LOAD_GATE_REPORT),
     (clients.onboard_clients, clients_sql.ONBOARDED_ROWS),
+    (clients.onboarding_rejects, clients_sql.REJECTED_ROWS),
     (clients.append_with_identity, clients_sql.APPENDED_ENGAGEMENTS),
     (clients.overwrite_keep_identity, clients_sql.OVERWRITTEN_ADDRESSES),
     (clients.upsert_clients, clients_sql.MERGED_CLIENTS),

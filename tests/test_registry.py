@@ -29,11 +29,15 @@ def countries(spark, *codes):
 
 def client(row_id, source_id, parent_id=None, address_id=20, **more):
     names = dict.fromkeys(["entity_name", "legal_name", "short_name"], f"client {source_id}")
-    return {"row_id": row_id, "id": source_id, "parent_id": parent_id, "address_id": address_id, **names, **STAMPED, **more}
+    keys = {"row_id": row_id, "id": source_id, "parent_id": parent_id, "address_id": address_id}
+    return keys | names | STAMPED | more
 
 
 def feeds(spark, folder, client_rows, engagement_ids=((40, 30),)):
-    engagements = [(place, own, "audit", of, None, "CLAIM", at(), at()) for place, (own, of) in enumerate(engagement_ids)]
+    engagements = [
+        (row_id, source_id, "audit", client_id, None, "CLAIM", at(), at())
+        for row_id, (source_id, client_id) in enumerate(engagement_ids)
+    ]
     data_dir = write_tables(
         folder,
         ref_country=[(10, "QQ", "QQQ", None, at(), at())],
@@ -106,7 +110,8 @@ def test_onboarding_rewrites_keys_and_explains_every_rejection(spark, registry,
     ]
     outcome = onboarding.onboard(registry, feeds(spark, tmp_path, rows, [(40, 32), (41, 33)]), clock=at(4))
     stored = registry.read(CLIENT).select("id", "legal_name", "parent_id", "address_id", "first_updated")
-    assert_rows(stored, [(1, "client 30", 2, 1, at(4)), (2, "client 31", -1, 1, at(4)), (3, "client 32", None, 1, at(4))])
+    expected = [(1, "client 30", 2, 1, at(4)), (2, "client 31", -1, 1, at(4)), (3, "client 32", None, 1, at(4))]
+    assert_rows(stored, expected)
     assert rows_of(registry.read(ENGAGEMENT), "id", "client_id") == [(1, 3)]
     assert [registry.highest_id(table) for table in TABLES] == [1, 1, 3, 1]
     assert rows_of(outcome.rejected, "table_name", "row_id", "reason") == [
@@ -129,7 +134,8 @@ def test_the_strict_gate_loads_all_or_nothing(spark, registry, tmp_path_factory)
     ]
     flawless = feeds(spark, tmp_path_factory.mktemp("flawless"), [client(1, 30, -1), client(2, 31, 31)], engagements)
     report = onboarding.load_strictly(registry, flawless)
-    assert dict(rows_of(report, "table_name", "n_written")) == {"address": 1, "client": 2, "country": 1, "engagement": 3}
+    written = dict(rows_of(report, "table_name", "n_written"))
+    assert written == {"address": 1, "client": 2, "country": 1, "engagement": 3}
 
 
 def test_a_stale_or_replayed_feed_never_replaces_newer_values(spark, tmp_path):

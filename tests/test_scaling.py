@@ -24,7 +24,8 @@ def plan_of(result):
 def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, with_settings, how):
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     key = "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN NULL ELSE id END AS key"
-    rows, lookup = spark.range(9000).selectExpr("id", key), spark.range(0, 9000, 2).selectExpr("int(id) AS key", "-id AS value")
+    rows = spark.range(9000).selectExpr("id", key)
+    lookup = spark.range(0, 9000, 2).selectExpr("int(id) AS key", "-id AS value")
     joined = join_lookup(rows, lookup, ["key"], how, spread_by=["id"])
     assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
     sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
@@ -74,19 +75,23 @@ def test_loose_files_cannot_leave_their_folder(tmp_path, path):
 
 
 def test_merged_loads_survive_failures_replays_and_snapshots(spark, tmp_path):
+    def newest(versions):
+        return latest_rows(versions, ["key"], ["version"])
+
     def reopened():
-        return MergeTable(spark, f"{tmp_path}/[t]", lambda rows: latest_rows(rows, ["key"], ["version"]), snapshot_every=2)
+        return MergeTable(spark, f"{tmp_path}/[t]", newest, snapshot_every=2)
 
     def rows(*pairs):
         return frame(spark, "key string, version int", pairs)
 
     for version in range(4):
-        reopened().load(rows(("same", version), (f"new {version}", 0)), version)
-    reopened().load(rows(("same", 99)), 2)
+        reopened().load(rows(("same", version), (f"new {version}", 0)), f"feed{version}")
+    reopened().load(rows(("same", 99)), "feed1")
     with pytest.raises(Exception, match="disk full"):
-        reopened().load(spark.range(9).selectExpr("'same' AS key", "if(id < 8, 99, raise_error('disk full')) AS version"))
+        failing = "if(id < 8, 99, raise_error('disk full')) AS version"
+        reopened().load(spark.range(9).selectExpr("'same' AS key", failing))
     assert dict(rows_of(reopened().read())) == {"same": 3, **{f"new {version}": 0 for version in range(4)}}
-    assert reopened().next_load() == 4
+    assert reopened().n_loads() == 4
     assert len({path.rsplit("/", 1)[0] for path in reopened().read().inputFiles()}) == 2
 
 
@@ -102,14 +107,15 @@ def test_sketches_keep_their_bounds_on_many_distinct_values(spark):
 
 
 def test_column_profiles_of_the_sample(spark, data_dir):
-    exact = f"""SELECT header, count(*), count(*) FILTER (value = ''), max(length(value)), count(DISTINCT nullif(value, ''))
-        FROM ({tables_sql.LABELLED_CELLS}) GROUP BY header"""
+    exact = f"""SELECT header, count(*), count(*) FILTER (value = ''), max(length(value)),
+        count(DISTINCT nullif(value, '')) FROM ({tables_sql.LABELLED_CELLS}) GROUP BY header"""
     expected = {row[:4]: pytest.approx(row[4], rel=0.05) for row in sql_rows(exact, data_dir)}
     assert {row[:4]: row[4] for row in rows_of(reports.profile_extracted_columns(spark, data_dir))} == expected
 
 
 def test_doubtful_tokens_of_the_sample(spark, data_dir):
-    exact = "SELECT text, count(*) FROM (SELECT DISTINCT * FROM ocr_tokens) WHERE conf BETWEEN 0 AND 59 AND text <> '' GROUP BY 1"
+    exact = """SELECT text, count(*) FROM (SELECT DISTINCT * FROM ocr_tokens)
+        WHERE conf BETWEEN 0 AND 59 AND text <> '' GROUP BY text"""
     counts = dict(sql_rows(exact, data_dir))
     total, reported = sum(counts.values()), rows_of(reports.frequent_doubtful_tokens(spark, data_dir))
     assert {text for text, count in counts.items() if count >= total / 200} <= {row[0] for row in reported}

@@ -59,8 +59,9 @@ def test_a_batch_of_only_null_texts_gives_nulls(spark):
 
 
 def test_only_complete_json_objects_are_posts(spark, tmp_path):
-    whole = '{"id": 9007199254740993, "created_at": "2025-01-31T09:30+01:00", "user": {"id": 7}, "full_text": "g\\u006fod"}'
-    odd_fields = '{"id": 1.5, "created_at": "2025", "user": 3, "lang": "en", "full_text": 5, "quoted": {"full_text": "x"}}'
+    whole = '{"id": 9007199254740993, "created_at": "2025-01-31T09:30+01:00", "user": {"id": 7},'
+    whole += ' "full_text": "g\\u006fod"}'
+    odd_fields = '{"id": 1.5, "created_at": "2025", "user": 3, "lang": "en", "full_text": 5, "in": {"full_text": "x"}}'
     malformed = ['{"id": 1', '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1},{}', '[{"id": 1}]', "null", "{'id': 1}"]
     (tmp_path / "a b+.jsonl").write_text("\n".join([whole, "", " \t", whole, odd_fields]))
     (tmp_path / "c.jsonl").write_text("\r\n".join(malformed))
@@ -79,7 +80,8 @@ def test_only_complete_json_objects_are_posts(spark, tmp_path):
 
 def test_an_onnx_export_of_the_stored_model_gives_the_same_scores(spark, data_dir, tmp_path):
     vocabulary = [row for row in stored_rows(data_dir, "model_tokens") if row["model"] == "sentiment"]
-    BertWordPieceTokenizer({row["token"]: place for place, row in enumerate(vocabulary)}).save(f"{tmp_path}/tokenizer.json")
+    places = {row["token"]: place for place, row in enumerate(vocabulary)}
+    BertWordPieceTokenizer(places).save(f"{tmp_path}/tokenizer.json")
     nodes = [
         node("Gather", ["weights", "input_ids"], "per_token"),
         node("Cast", ["attention_mask"], "mask", to=FLOAT),
@@ -89,7 +91,8 @@ def test_an_onnx_export_of_the_stored_model_gives_the_same_scores(spark, data_di
     ]
     inputs, weights = {"input_ids": INT64, "attention_mask": INT64}, [row["weights"] for row in vocabulary]
     write_model(tmp_path / "model.onnx", nodes, inputs, ["logits"], weights=weights, middle=[1])
-    assert_rows(score_sentiment_pretrained(spark, data_dir, str(tmp_path)), sql_rows(posts_sql.POST_SCORES, data_dir), 1e-4)
+    expected = sql_rows(posts_sql.POST_SCORES, data_dir)
+    assert_rows(score_sentiment_pretrained(spark, data_dir, str(tmp_path)), expected, 1e-4)
 
 
 def labelled_margins(count):
@@ -110,7 +113,9 @@ def test_auc_counts_every_pair_although_a_feed_spans_many_tasks(spark, with_sett
     assert_rows(result.select("feed", "accuracy", "auc"), expected)
 
 
-@pytest.mark.parametrize("rows", [[*labelled_margins(200), ("a", 3000.0, 0)], [("a", -900.0, 0), ("a", 2.0, 1)]], ids="12")
+@pytest.mark.parametrize(
+    "rows", [[*labelled_margins(200), ("a", 3000.0, 0)], [("a", -900.0, 0), ("a", 2.0, 1)]], ids=["noisy", "separable"]
+)
 def test_calibration_reaches_the_minimum_despite_huge_margins(spark, rows):
     fit = evaluation.calibrate_margins(frame(spark, "feed string, margin double, label int", rows))
     margins, labels = np.array([row[1:] for row in rows]).T
@@ -127,7 +132,8 @@ def test_calibration_without_labels_is_neutral(spark, data_dir, tmp_path):
 
 
 def test_quantile_estimates_are_within_half_a_percent_of_rank(spark, data_dir):
-    exact = f"SELECT feed, list_sort(list(positive)), list_sort(list(n_tokens)) FROM ({posts_sql.SCORED_POSTS}) GROUP BY 1"
+    exact = f"""SELECT feed, list_sort(list(positive)), list_sort(list(n_tokens))
+        FROM ({posts_sql.SCORED_POSTS}) GROUP BY feed"""
     feeds = {feed: [chances] * 3 + [lengths] * 2 for feed, chances, lengths in sql_rows(exact, data_dir)}
     result = rows_of(posts.approx_sentiment_quantiles(spark, data_dir))
     assert {row[:2] for row in result} == {(feed, len(values[0])) for feed, values in feeds.items()}

@@ -81,7 +81,8 @@ def test_each_eligible_file_is_stored_once_until_a_full_reload(spark, ingest, tm
 def test_a_running_ingest_feeds_a_table_that_can_be_queried_meanwhile(spark, ingest):
     ingest = replace(ingest, enrich=catalog_images, table_name=f"images_{uuid.uuid4().hex}")
     with ingest.keep_running(spark, every="100 milliseconds") as query:
-        for count, (name, content) in enumerate([("photos/rose/deep", pictures.png(np.zeros((3, 4)))), ("other", b"?")]):
+        arrivals = [("photos/rose/deep", pictures.png(np.zeros((3, 4)))), ("other", b"?")]
+        for count, (name, content) in enumerate(arrivals):
             land(ingest.folder, f"{name}/.draft", content)
             os.replace(f"{ingest.folder}/{name}/.draft", f"{ingest.folder}/{name}/a.jpg")
             query.processAllAvailable()
@@ -104,9 +105,11 @@ def test_mail_is_delivered_once_across_redeliveries_and_restarts(spark, arrive,
     def fetch(fetch_id, mailbox, uid, seen=False):
         return fetch_id, mailbox, uid, "INBOX", seen, at(), b"From: a@b.example\n"
 
-    waves = [[fetch(1, "a", 1), fetch(2, "a", 1), fetch(3, "a", 2, seen=True)], [fetch(4, "a", 1), fetch(5, "a", 2), fetch(6, "b", 1)]]
+    early = [fetch(1, "a", 1), fetch(2, "a", 1), fetch(3, "a", 2, seen=True)]
+    waves = [early, [fetch(4, "a", 1), fetch(5, "a", 2), fetch(6, "b", 1)]]
     for rows in waves:
-        consume_once(arrive("mail_fetches", rows), "broker@", f"{tmp_path}/table", f"{tmp_path}/progress", within=within)
+        fetches = arrive("mail_fetches", rows)
+        consume_once(fetches, "broker@", f"{tmp_path}/table", f"{tmp_path}/progress", within=within)
         forget_last_commit(tmp_path / "progress")
     assert rows_of(spark.read.parquet(f"{tmp_path}/table"), "mailbox", "message_uid") == [("a", 1), ("a", 2), ("b", 1)]
 
@@ -156,7 +159,8 @@ def test_engagement_changes_are_merged_or_set_aside(spark, arrive, tmp_path):
         return row_id, 1, name, client_id, description, "CLAIM", at(month), at(month)
 
     engagements, known = CurrentEngagements(spark, str(tmp_path)), frame(spark, "id bigint", [(7,), (7,), (None,)])
-    for rows in ([change(1, 2), change(2, 3, client_id=8)], [change(3, 1, description="stale"), change(4, 4, name=None)]):
+    late = [change(3, 1, description="stale"), change(4, 4, name=None)]
+    for rows in ([change(1, 2), change(2, 3, client_id=8)], late):
         engagements.run(arrive("client_engagement", rows), known)
         forget_last_commit(tmp_path / "progress")
     assert_rows(engagements.read(), [(1, "audit", 7, None, "CLAIM", at(1), at(2))])

@@ -23,9 +23,11 @@ def test_detections_are_scored_scaled_and_numbered(spark):
     box = [0.5, 0.5, 0.5, 0.25]
     slots = [[0.0, 0.0, 9.0], [math.log(8), 0.0, 0.0], [5.0, 5.0, 0.0], [890.0, 900.0, -900.0]]
     page = (1, 400, 200, slots, [box] * 4)
-    predictions = frame(spark, "page_predictions", [page, page, (2, 9, 9, None, None), (3, 9, 9, slots, None), (4, 9, 9, [], [])])
+    rows = [page, page, (2, 9, 9, None, None), (3, 9, 9, slots, None), (4, 9, 9, [], [])]
+    predictions = frame(spark, "page_predictions", rows)
     expected = [(1, 0, 1, "table", 0.8), (1, 1, 3, "table rotated", 1 / (1 + math.exp(-10)))]
-    assert_rows(detections.decode_detections(predictions), [(*row, 100.0, 75.0, 300.0, 125.0) for row in expected], 1e-6)
+    decoded = detections.decode_detections(predictions)
+    assert_rows(decoded, [(*row, 100.0, 75.0, 300.0, 125.0) for row in expected], 1e-6)
 
 
 def test_cells_are_cut_from_the_row_crop_with_halves_going_to_even(spark):
@@ -54,7 +56,8 @@ def test_doubled_bands_are_measured_from_the_last_one_kept(spark):
 def test_repeated_names_get_suffixes_beyond_the_alphabet(spark):
     cases = [[], ["a"], ["Name", "Qty", "Name", "", ""], ["x", "x", "x a", "X"], ["h"] * 704]
     names = frame(spark, "names array<string>", [(case,) for case in cases])
-    assert_rows(names.withColumn("new", cell_text.suffix_repeats(F.col("names"))), [(c, brute_force.suffixed(c)) for c in cases])
+    expected = [(c, brute_force.suffixed(c)) for c in cases]
+    assert_rows(names.withColumn("new", cell_text.suffix_repeats(F.col("names"))), expected)
 
 
 def test_only_well_formed_money_is_read(spark):
@@ -76,7 +79,7 @@ def test_csv_files_are_what_pandas_would_write_and_a_second_run_changes_nothing(
     exported = frame(spark, schema, [("../up", 0, headers, body), ("none", 0, [], [[]])])
     for _ in range(2):
         string_tables.export_csv(exported, str(tmp_path))
-        files = {path.name: path.read_bytes().decode() for path in tmp_path.rglob("*")}
+        files = {path.name: path.read_bytes().decode() for path in tmp_path.rglob("*") if path.is_file()}
         assert files == {"image_id=..%2Fup,table_idx=0.csv": pd.DataFrame(body, columns=headers).to_csv()}
 
 
@@ -89,10 +92,12 @@ def messy_dir(spark, tmp_path_factory):
     for table in range(150):
         for det_idx in range(draw.randrange(14)):
             edges = [draw.randrange(90, 130) / 2 for _ in range(4)]
-            boxes.append((*divmod(table, 3), det_idx, draw.choice([0, 1, 1, 2, 2, 3, 4, 5]), draw.choice([0.6, 0.7, 0.95]), *edges))
+            label_id = draw.choice([0, 1, 1, 2, 2, 3, 4, 5])
+            boxes.append((*divmod(table, 3), det_idx, label_id, draw.choice([0.6, 0.7, 0.95]), *edges))
         for place in draw.sample(range(75), draw.choice([0, 5, 40])):
             tokens.append((*divmod(table, 3), place // 15, place // 3 % 5, place % 3, draw.choice(words), 50, 1, at()))
-    return write_tables(tmp_path_factory.mktemp("messy"), structure_boxes=boxes + boxes[::4], ocr_tokens=tokens + tokens[::4])
+    folder = tmp_path_factory.mktemp("messy")
+    return write_tables(folder, structure_boxes=boxes + boxes[::4], ocr_tokens=tokens + tokens[::4])
 
 
 @pytest.mark.parametrize(
