@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 _MAX_BATCH_BYTES = 8 << 20
 _MAX_BATCH_ROWS = 10_000
 _MAX_MODEL_BYTES = 512 << 20
+_PORTION = 256
 
 
 class SharedModel:
@@ -37,13 +39,17 @@ class SharedModel:
 def batched_udf(function: Callable, returns: str) -> Callable[..., Column]:
     """A column function for helpers that give one small value per row.
 
-    The other columns stay in the JVM, and Spark drops the call if its result is never used.
+    The other columns stay in the JVM, and Spark drops the call if its result is never used. Filters
+    are not pushed below the call, so apply them first.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
+        results = map(function, *(column.to_pylist() for column in columns))
+        # Nested Python objects take many times their Arrow size, so they are converted in portions.
+        portions = (list(islice(results, _PORTION)) for _ in range(0, len(columns[0]) + 1, _PORTION))
+        return pa.concat_arrays([pa.array(portion, arrow_type) for portion in portions])
 
     apply.__name__ = function.__name__
     # Without the mark, Spark would repeat the call inside every filter on its result.
@@ -59,10 +65,11 @@ def expand_rows(
 ) -> DataFrame:
     """One output row per tuple that ``function`` yields, preceded by the input's ``keep`` columns.
 
-    Output is handed back every few megabytes, so a batch of small files that decode to large
-    rasters never has to fit in memory at once.
+    A new column replaces a kept one of the same name. Output is handed back every few megabytes, so a
+    batch of small files that decode to large rasters never has to fit in memory at once.
     """
     added = StructType.fromDDL(returns)
+    keep = [name for name in keep if name not in added.names]
     added_types = [to_arrow_type(field.dataType) for field in added]
     schema = StructType([*(frame.schema[name] for name in keep), *added])
     names, n_kept = schema.names, len(keep)

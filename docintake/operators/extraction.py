@@ -35,16 +35,17 @@ def find_tables(pages: DataFrame, detector: Detector, settings: ExtractionSettin
     """Add to each page the array of its ``tables``, or the ``error`` that kept it from being decoded."""
     predicted = pages.withColumn("_prediction", _predict(pages, detector, Decoder())("content"))
     tables = boxes.detections(F.col("_prediction"), settings.table_threshold)
-    return predicted.select(*pages.columns, tables.alias("tables"), "_prediction.error")
+    return predicted.withColumns({"tables": tables, "error": F.col("_prediction.error")}).drop("_prediction")
 
 
 def detect_tables(pages: DataFrame, detector: Detector, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
     """One row per table, with ``table_idx`` and its box on the page; an undecodable page gives one ``error`` row."""
+    keep = other_columns(pages, "error")
     return (
         find_tables(pages, detector, settings)
-        .select(*pages.columns, F.posexplode_outer("tables").alias("table_idx", "_table"), "error")
+        .select(*keep, F.posexplode_outer("tables").alias("table_idx", "_table"), "error")
         .where(F.col("table_idx").isNotNull() | F.col("error").isNotNull())
-        .select(*pages.columns, "table_idx", *(f"_table.{edge}" for edge in EDGES), "error")
+        .select(*keep, "table_idx", *(f"_table.{edge}" for edge in EDGES), "error")
     )
 
 

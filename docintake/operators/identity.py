@@ -11,21 +11,25 @@ from pyspark.sql import functions as F
 from docintake.session import materialize
 
 
-def number_rows(frame: DataFrame, order: Sequence[Column | str], first: int, name: str) -> tuple[DataFrame, int]:
-    """Number the rows ``first``, ``first + 1``, ... by ascending ``order``; also returns how many there are.
+def number_rows(
+    frame: DataFrame, order: Sequence[str], first: int, name: str, only: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Number the rows ``first``, ``first + 1``, ... by ascending ``order``; also returns how many got a number.
 
-    The rows are sorted into ranges, counted within each range and written once, so a retried task
-    cannot change a number later. Only one count per range is collected, to give each its offset.
+    Rows that fail the condition ``only`` get null. The rows are sorted into ranges, counted within each
+    range and written once, so a retried task cannot change a number later. Only one count per range is
+    collected, to give each its offset.
     """
+    is_counted = F.lit(True) if only is None else only.eqNullSafe(True)
     placed = materialize(
         frame.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions(is_counted.desc(), *order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
+    ranges = sorted(placed.where(is_counted).groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
     starts = list(accumulate((size for _, _, size in ranges), initial=first))
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
     for (number, first_place, _), start in zip(ranges, starts):
         shifts[number] = start - first_place
-    numbered = placed.withColumn(name, F.col("_place") + F.lit(shifts)[F.col("_range")])
+    numbered = placed.withColumn(name, F.when(is_counted, F.col("_place") + F.get(F.lit(shifts), "_range")))
     return numbered.drop("_range", "_place"), starts[-1] - first

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from docintake.operators.frames import other_columns
 from docintake.pixels import rasters
 from docintake.pixels.decoding import Decoder, image_format, image_size
 from docintake.pixels.rasters import ImageError
+from docintake.session import write_and_read
 
 # The longer side, in pixels, of the input to the table detector and to the structure model.
 DETECTION_SIZE, STRUCTURE_SIZE = 800, 1000
@@ -110,7 +113,15 @@ def _mean_and_deviation(plane: np.ndarray) -> tuple[float, float]:
     return mean, (float(np.einsum("ij,ij->i", centred, centred).sum(dtype=np.float64)) / plane.size) ** 0.5
 
 
-def missing_files(listing: DataFrame, table: DataFrame, backdated_days: int = 7) -> DataFrame:
+def store_image_table(files: DataFrame, table: str) -> DataFrame:
+    """Write the ``files`` that the ingest would take, with their labels, to the new path ``table`` and read it back."""
+    path = F.col("path")
+    eligible = files.where(paths.skip_reason(path, F.col("length")).isNull())
+    rows = eligible.select(path, "modification_time", "length", paths.label_from_path(path).alias("label"), "content")
+    return write_and_read(rows, table, compression=TABLE_COMPRESSION)
+
+
+def missing_files(listing: DataFrame, table: DataFrame, backdated_after: timedelta = timedelta(days=7)) -> DataFrame:
     """The files of a folder ``listing`` that the image ``table`` lacks, with the ``reason``.
 
     ``pending`` files will be taken by the next run. ``backdated`` marks files so much older than
@@ -121,5 +132,5 @@ def missing_files(listing: DataFrame, table: DataFrame, backdated_days: int = 7)
     return listing.join(table, "path", "left_anti").select(
         "path",
         F.coalesce(paths.skip_reason(F.col("path"), F.col("length")), F.lit("pending")).alias("reason"),
-        F.coalesce(age > backdated_days * 86_400_000_000, F.lit(False)).alias("backdated"),
+        F.coalesce(age > backdated_after // timedelta(microseconds=1), F.lit(False)).alias("backdated"),
     )

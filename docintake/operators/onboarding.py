@@ -18,7 +18,7 @@ from docintake.operators.frames import literal_frame, union_all
 from docintake.operators.identity import number_rows
 from docintake.operators.skew import join_lookup, latest_rows
 from docintake.operators.versions import RECENCY
-from docintake.sources.registry import TABLES, Registry, TableSpec
+from docintake.sources.registry import STAMPS, TABLES, Registry, TableSpec
 from docintake.sources.stored import AppendTable
 
 
@@ -70,47 +70,45 @@ def translate_key(rows: DataFrame, column: str, pairs: DataFrame, into: str) ->
 def _load(registry: Registry, candidates: Mapping[str, DataFrame], clock: datetime | None) -> Outcome:
     registry.create()
     clock, is_accepted = clock or datetime.now(timezone.utc), F.isnull("reason")
-    new_ids, contents, outcomes = {}, [], []
+    new_ids, contents, entries = {}, [], []
     for table in TABLES:
-        rows = _check_and_number(registry, table, candidates[table.name], new_ids)
+        checked = _with_new_keys(table, candidates[table.name].withColumnRenamed("id", "source_id"), new_ids)
+        rows, count = number_rows(checked, ["source_id", "row_id"], registry.highest_id(table) + 1, "id", is_accepted)
+        registry.reserve_ids(table, count)
         accepted = rows.where(is_accepted)
-        registry.reserve_ids(table, accepted.count())
         new_ids[table.name] = accepted.select("source_id", "id")
-        for column, target in table.refers_to.items():
-            rewritten = F.col(f"new_{column}")
-            if target == table.name:
-                accepted = translate_key(accepted, column, new_ids[target], f"new_{column}")
-                rewritten = F.when(parent_key(column).isNull(), F.col(column)).otherwise(rewritten)
-            accepted = accepted.withColumn(column, rewritten)
-        contents.append((table, registry.as_stored(table, accepted, clock)))
-        outcomes.append(
-            rows.select(
-                F.lit(table.name).alias("table_name"),
-                "row_id",
-                "source_id",
-                F.when(is_accepted, F.col("id")).alias("id"),
-                "reason",
-                F.when(~is_accepted, F.to_json(F.struct(*list(table.columns)[1:]))).alias("record"),
-            )
-        )
+        contents.append((table, registry.as_stored(table, _rewrite_keys(table, accepted, new_ids), clock)))
+        entries.append(_journal_entries(table, rows))
 
     # The record of the load is safe before any table changes, so no stored id is ever unexplained.
     journal = AppendTable(registry.spark, f"{registry.location}/loads")
     load_no = journal.n_loads()
-    journal.load(union_all(outcomes).withColumn("load_no", F.lit(load_no)))
+    journal.load(union_all(entries).withColumn("load_no", F.lit(load_no)))
     registry.replace(contents)
-    entries = journal.read().where(F.col("load_no") == load_no).drop("load_no")
-    return Outcome(entries.where(is_accepted).drop("reason", "record"), entries.where(~is_accepted).drop("id"))
+    noted = journal.read().where(F.col("load_no") == load_no).drop("load_no")
+    return Outcome(noted.where(is_accepted).drop("reason", "record"), noted.where(~is_accepted).drop("id"))
 
 
-def _check_and_number(
-    registry: Registry, table: TableSpec, rows: DataFrame, new_ids: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Look up the keys to other tables, and number the rows so that the accepted ones come first."""
-    rows = rows.withColumnRenamed("id", "source_id")
+def _with_new_keys(table: TableSpec, rows: DataFrame, new_ids: Mapping[str, DataFrame]) -> DataFrame:
+    """Look up each key to another table as ``new_<column>``, and reject the rows where it names no loaded row."""
     for column, target in table.refers_to.items():
         if target != table.name:
             reason = F.coalesce("reason", F.when(F.isnull(f"new_{column}"), f"unknown {column}"))
             rows = translate_key(rows, column, new_ids[target], f"new_{column}").withColumn("reason", reason)
-    order = [F.isnotnull("reason"), "source_id", "row_id"]
-    return number_rows(rows, order, registry.highest_id(table) + 1, "id")[0]
+    return rows
+
+
+def _rewrite_keys(table: TableSpec, rows: DataFrame, new_ids: Mapping[str, DataFrame]) -> DataFrame:
+    """Put the new ids in place. Keys to the table itself could not be looked up before its rows had theirs."""
+    for column, target in table.refers_to.items():
+        rewritten = F.col(f"new_{column}")
+        if target == table.name:
+            rows = translate_key(rows, column, new_ids[target], f"new_{column}")
+            rewritten = F.when(parent_key(column).isNull(), F.col(column)).otherwise(rewritten)
+        rows = rows.withColumn(column, rewritten)
+    return rows
+
+
+def _journal_entries(table: TableSpec, rows: DataFrame) -> DataFrame:
+    record = F.when(F.isnotnull("reason"), F.to_json(F.struct(*table.values, *STAMPS))).alias("record")
+    return rows.select(F.lit(table.name).alias("table_name"), "row_id", "source_id", "id", "reason", record)

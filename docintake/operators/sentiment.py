@@ -56,19 +56,16 @@ def score_texts(
         }
 
     result = _text_udf(classify, "n_tokens int, truncated boolean, logits array<double>")("text")
-    logits = F.col("_result.logits")
-    return (
-        frame.withColumn("_result", result)
-        .withColumn("_shares", softmax(logits))
-        .select(
-            *frame.columns,
-            "_result.n_tokens",
-            "_result.truncated",
-            (logits[1] - logits[0]).alias("margin"),
-            F.col("_shares")[0].alias("negative"),
-            F.col("_shares")[1].alias("positive"),
-        )
-    )
+    logits, shares = F.col("_result.logits"), F.col("_shares")
+    scores = {
+        "n_tokens": F.col("_result.n_tokens"),
+        "truncated": F.col("_result.truncated"),
+        "margin": logits[1] - logits[0],
+        "negative": shares[0],
+        "positive": shares[1],
+    }
+    classified = frame.withColumn("_result", result).withColumn("_shares", softmax(logits))
+    return classified.withColumns(scores).drop("_result", "_shares")
 
 
 def summary() -> list[Column]:

@@ -19,6 +19,8 @@ _FRAMES = set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 _MARKER = re.compile(rb"\xff+([^\xff])")
 _END_OF_SCAN = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
 _RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+# A hair over one half, because flat areas can land exactly on ties, which float error must not tip downwards.
+_HALF = 0.5001
 _YCBCR_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]], np.float32)
 
 
@@ -93,12 +95,14 @@ def decode(content: bytes) -> np.ndarray:
         # A block's mean is stored as the difference from the block before, counted afresh after each restart.
         for means in np.split(own[:, 0], range(interval * across * down, len(own), interval * across * down)):
             means[:] = means.cumsum()
-        tiles = np.floor(own @ _PATTERNS + 0.5).clip(-128, 127).reshape(rows, columns, down, across, 8, 8)
+        tiles = np.floor(own @ _PATTERNS + _HALF).clip(-128, 127).reshape(rows, columns, down, across, 8, 8)
         plane = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(rows * down * 8, -1)
-        planes.append(_stretch(_stretch(plane, most_down // down, height).T, most_across // across, width).T)
+        plane = _stretch(_stretch(plane, most_down // down, height).T, most_across // across, width).T
+        # Like common decoders, keep whole levels and let ties go up and down in turn.
+        planes.append(np.floor(plane + np.resize(np.float32([8 / 16, 7 / 16]), width)) if planes else plane)
     if len(planes) == 1:
         return as_rgb((planes[0] + 128).astype(np.uint8)[..., None])
-    return (np.stack(planes, axis=-1) @ _YCBCR_TO_RGB + 128.5).clip(0, 255).astype(np.uint8)
+    return (np.stack(planes, axis=-1) @ _YCBCR_TO_RGB + (128 + _HALF)).clip(0, 255).astype(np.uint8)
 
 
 def _quantisation_tables(body: bytes) -> Iterator[tuple[int, np.ndarray]]:

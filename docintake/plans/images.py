@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +12,6 @@ from docintake.session import materialize_and_measure, new_folder
 from docintake.sources.tables import read_table
 
 IMAGE_VIEW = "images"
-LAST_FILLED = datetime(2025, 3, 1, tzinfo=timezone.utc)
-
-
-def _store_image_table(files: DataFrame) -> DataFrame:
-    """Write the files that the ingest would take, with their labels, and read them back."""
-    spark, path = files.sparkSession, F.col("path")
-    table = new_folder(spark, "images")
-    eligible = files.where(paths.skip_reason(path, F.col("length")).isNull())
-    rows = eligible.select(path, "modification_time", "length", paths.label_from_path(path).alias("label"), "content")
-    rows.write.parquet(table, compression=images.TABLE_COMPRESSION)
-    return spark.read.schema(rows.schema).parquet(table)
 
 
 def image_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +22,11 @@ def image_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_images_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the image table, expose it as the view ``images``, and count files and bytes per label in SQL."""
-    _store_image_table(read_table(spark, data_dir, "image_files")).createOrReplaceTempView(IMAGE_VIEW)
+    table = images.store_image_table(read_table(spark, data_dir, "image_files"), new_folder(spark, "images"))
+    table.createOrReplaceTempView(IMAGE_VIEW)
     return spark.sql(f"SELECT label, count(*) AS n_files, sum(length) AS n_bytes FROM {IMAGE_VIEW} GROUP BY label")
 
 
-def reconcile_image_folder(spark: SparkSession, data_dir: str, last_filled: datetime = LAST_FILLED) -> DataFrame:
-    """Why each file is missing from an image table that holds what arrived before ``last_filled``."""
-    files = read_table(spark, data_dir, "image_files")
-    return images.missing_files(files, _store_image_table(files.where(F.col("arrived_at") < last_filled)))
-
-
 def decode_images_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format, size, channel means and digest of every file decoded to RGB; all null if it cannot be."""
     files = spread(read_table(spark, data_dir, "image_files").select("image_id", "content"))

@@ -15,7 +15,7 @@ from docintake.operators import extraction, images, mail, mime, string_tables
 from docintake.operators.mail import MESSAGE_KEY
 from docintake.operators.skew import spread
 from docintake.plans.posts import score_with_stand_in
-from docintake.session import new_folder
+from docintake.session import new_folder, write_and_read
 from docintake.sources import loose_files
 from docintake.sources.tables import read_table
 
@@ -86,8 +86,7 @@ def catalog_attachment_images(spark: SparkSession, data_dir: str, table: str | N
         .withColumn("header", images.header_size(F.col("payload")))
         .select(*_PART_KEY, "filename", _size("payload"), "header.width", "header.height", "payload")
     )
-    pictures.write.parquet(table, compression=images.TABLE_COMPRESSION)
-    return spark.read.schema(pictures.schema).parquet(table).drop("payload")
+    return write_and_read(pictures, table, compression=images.TABLE_COMPRESSION).drop("payload")
 
 
 def extract_attachment_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -52,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="docintake-"))
     return context.getCheckpointDir()
@@ -63,16 +68,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return hadoop_fs.qualified(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
+def write_and_read(frame: DataFrame, folder: str, **options: str) -> DataFrame:
+    """Store ``frame`` as Parquet in the new ``folder``, and return the stored table."""
+    frame.write.options(**options).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(hadoop_fs.literal(folder))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the copy is
     columnar and has a true size, so later joins are planned on facts instead of estimates.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "step")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return write_and_read(frame, new_folder(frame.sparkSession, "step"))
 
 
 def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -28,7 +28,8 @@ def consume_once(
         new = thinned.withWatermark("fetched_at", within).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
     else:
         new = thinned.dropDuplicates(list(MESSAGE_KEY))
-    return running.run(new.writeStream.format("parquet").option("path", table), checkpoint, every)
+    with running.sized_state(fetches.sparkSession):
+        return running.run(new.writeStream.format("parquet").option("path", table), checkpoint, every)
 
 
 def _first_of_each_message(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

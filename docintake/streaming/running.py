@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from docintake.session import is_single_machine, preferring
 from docintake.sources.tables import SCHEMAS
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the schema of the input table ``name``."""
@@ -17,6 +21,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def sized_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give stateful streams that start in this block one state store per core, unless the caller chose a number.
+
+    A stream keeps its number of stores for life and opens each in every batch. Spark's default is too
+    many for one machine and too few for a large cluster; it stays the minimum for a cluster that may grow.
+    """
+    least = 1 if is_single_machine(spark) else int(spark.conf.get(_PARTITIONS))
+    return preferring(spark, {_PARTITIONS: str(max(least, spark.sparkContext.defaultParallelism))})
+
+
 def run(
     writer: DataStreamWriter, checkpoint: str, every: str | None = None, table_name: str | None = None
 ) -> StreamingQuery:
@@ -43,4 +57,5 @@ def run_batches(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(rows, f"{uuid.UUID(stream_id).hex}_{batch_id}")
 
-    return run(stream.writeStream.outputMode("update").foreachBatch(store_batch), checkpoint, every)
+    with sized_state(stream.sparkSession):
+        return run(stream.writeStream.outputMode("update").foreachBatch(store_batch), checkpoint, every)

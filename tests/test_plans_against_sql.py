@@ -22,7 +22,6 @@ from tests.support.comparing import assert_matches_sql
 
 JOBS = [
     (images.count_images_by_label, images_sql.LABEL_COUNTS),
-    (images.reconcile_image_folder, images_sql.MISSING_FILES),
     (tables.decode_detections, tables_sql.DECODED_DETECTIONS),
     (tables.index_bands, tables_sql.INDEXED_BANDS),
     (tables.dedupe_bands, tables_sql.DISTINCT_BANDS),

@@ -4,13 +4,15 @@ import re
 import types
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from docintake import session
 from docintake.functions import sketches
+from docintake.operators.identity import number_rows
 from docintake.operators.skew import join_lookup, latest_rows, spread
 from docintake.plans import mail_api, pages, posts, reports, tables, tables_sql
-from docintake.sources.loose_files import Folder
+from docintake.sources.loose_files import Folder, write_files
 from docintake.sources.stored import MergeTable
 from tests.support.comparing import assert_rows, rows_of, sql_rows
 from tests.support.tables import frame
@@ -32,6 +34,30 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, with_se
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_few_rows_thin_out_a_large_lookup_before_it_is_shuffled(spark, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    rows = frame(spark, "id bigint", [(4,), (4,), (-1,), (None,)])
+    lookup = spark.range(10**6).withColumn("twice", F.col("id") * 2)
+    joined = join_lookup(rows, lookup, ["id"], "left", spread_by=["id"])
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(joined))
+    assert_rows(joined, [(4, 8), (4, 8), (-1, None), (None, None)])
+
+
+def test_retried_tasks_leave_each_file_once_and_each_number_once(spark, tmp_path):
+    def fail_halfway_the_first_time(batches):
+        for batch in batches:
+            yield batch.slice(0, 5)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("this made-up executor is lost")
+            yield batch.slice(5)
+
+    rows = spark.range(40, numPartitions=4).mapInArrow(fail_halfway_the_first_time, "id bigint")
+    written = write_files(rows.selectExpr("string(id) AS path", "binary(string(id)) AS content"), str(tmp_path))
+    assert written.count() == 40
+    assert {path.name: path.read_text() for path in tmp_path.glob("[!.]*")} == {str(n): str(n) for n in range(40)}
+    assert_rows(number_rows(rows, ["id"], 1, "number")[0], [(n, n + 1) for n in range(40)])
+
+
 def test_a_large_input_is_not_reshuffled(spark):
     assert "Exchange" not in plan_of(spread(spark.range(10**12)))
 
