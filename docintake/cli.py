@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.models import stored
-from docintake.operators import extraction, labels, onboarding
-from docintake.operators.images import catalog_images
+from docintake.operators import extraction, onboarding
+from docintake.operators.images import catalog_images, missing_files
 from docintake.operators.mail import ingest_attachments
 from docintake.pixels.rasters import Margins
 from docintake.plans import clients, images, mail, mail_api, pages, posts, pretrained, reports, tables
@@ -20,7 +20,6 @@ from docintake.settings import DEFAULTS, ExtractionSettings
 from docintake.sources.folders import read_folder
 from docintake.sources.mail_export import read_mail_export
 from docintake.sources.registry import Registry
-from docintake.sources.tables import SCHEMAS
 from docintake.streaming.images import IMAGE_PATTERN, ImageIngest
 
 
@@ -53,6 +52,11 @@ def _ingest_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.read(spark).agg(F.count("*").alias("n_files"))
 
 
+def _missing_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Explain why each file of a listing (path, length, modification_time) is not in an image table."""
+    return missing_files(spark.read.parquet(args.listing), spark.read.parquet(args.table))
+
+
 def _extract_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn a folder of scanned pages into string tables."""
     settings = ExtractionSettings(
@@ -86,8 +90,7 @@ def _ingest_attachments(spark: SparkSession, args: argparse.Namespace) -> DataFr
 
 def _labelled_mail(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Select the saved mail API records that carry all of the given labels."""
-    responses = spark.read.schema(SCHEMAS["mail_api_responses"]).parquet(args.responses)
-    return labels.labelled_records(responses, args.labels)
+    return mail_api.ingest_labelled_mail(spark, args.data_dir, args.labels, args.failures)
 
 
 def _onboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -122,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--sizes", action="store_true", help="also store each image's label and pixel size")
     options.add_argument("--every", help='keep running and look for files this often, such as "1 minute"')
 
+    command("missing-images", _missing_images, "listing", "table")
+
     options = command("extract-tables", _extract_tables, "folder")
     add_model_choice(options)
     options.add_argument("--table-threshold", type=float, default=DEFAULTS.table_threshold)
@@ -137,7 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command("ingest-attachments", _ingest_attachments, "folder", "manifest", "table", "sender")
     options.add_argument("--suffix", default=".xml")
 
-    command("labelled-mail", _labelled_mail, "responses").add_argument("labels", nargs="+")
+    options = command("labelled-mail", _labelled_mail, "data_dir")
+    options.add_argument("labels", nargs="+")
+    options.add_argument("--failures", help="write the error and malformed responses to this new folder")
 
     options = command("onboard", _onboard, "data_dir", "schema", "location")
     options.add_argument("--strict", action="store_true", help="load nothing unless every feed is flawless")

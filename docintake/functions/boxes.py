@@ -27,7 +27,7 @@ def edges_sql(box: str, growth: Margins = Margins(), *, whole_pixels: bool = Fal
 
 def pixel_box(box: Column, growth: Margins = Margins()) -> Column:
     """``box`` grown by ``growth``, with its edges then moved to the nearest whole pixels."""
-    return apply(f"box -> struct({edges_sql('box', growth, whole_pixels=True)})", box)
+    return apply(f"box -> if(box.xmin IS NULL, NULL, struct({edges_sql('box', growth, whole_pixels=True)}))", box)
 
 
 def intersection_over_union(one: Column, other: Column) -> Column:

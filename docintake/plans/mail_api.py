@@ -38,9 +38,17 @@ def mail_api_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return mail_api.failures(_responses(spark, data_dir))
 
 
-def ingest_labelled_mail(spark: SparkSession, data_dir: str, names: Sequence[str] = ("Insurance",)) -> DataFrame:
-    """The full latest records of the messages that carry the labels called ``names``."""
-    return labels.labelled_records(_responses(spark, data_dir), names)
+def ingest_labelled_mail(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = ("Insurance",), failures: str | None = None
+) -> DataFrame:
+    """The full latest records of the messages that carry the labels called ``names``.
+
+    Given a new folder in ``failures``, the error and malformed responses are written there.
+    """
+    responses = _responses(spark, data_dir)
+    if failures:
+        mail_api.failures(responses).write.parquet(failures)
+    return labels.labelled_records(responses, names)
 
 
 def messages_with_all_labels(

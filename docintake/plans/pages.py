@@ -1,7 +1,7 @@
 """Jobs that work on the pixels of scanned pages.
 
-They use the stand-in models, which read ruled tables in one fixed font. For pretrained networks, see
-:mod:`docintake.plans.pretrained`.
+Unless given others, they use the stand-in models, which read ruled tables in one fixed font. For
+pretrained networks, see :mod:`docintake.plans.pretrained`.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from docintake.functions.boxes import EDGES, pixel_box
 from docintake.models import stored
 from docintake.models.generative import GenerativeReader
 from docintake.models.glyphs import GlyphEncoderDecoder, GlyphReader
-from docintake.models.interfaces import CellReader, EncoderDecoder
+from docintake.models.interfaces import CellReader, Detector, EncoderDecoder
 from docintake.models.ruled import InkRegionDetector, RuleLineStructure
 from docintake.operators import detections, extraction, grid, images, string_tables
 from docintake.operators.frames import without_errors
@@ -31,14 +31,18 @@ def is_page() -> Column:
     return F.col("path").startswith(SCANS_FOLDER)
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``image_id`` and encoded ``content`` of every scanned page."""
     return spread(read_table(spark, data_dir, "image_files").where(is_page()).select("image_id", "content"))
 
 
-def _structured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = extraction.detect_tables(read_pages(spark, data_dir), InkRegionDetector())
-    return extraction.recognize_structure(tables, RuleLineStructure(DEFAULTS.padding))
+def _structured_tables(spark: SparkSession, data_dir: str, model: Detector | None = None) -> DataFrame:
+    tables = extraction.detect_tables(_pages(spark, data_dir), InkRegionDetector())
+    return extraction.recognize_structure(tables, model or RuleLineStructure(DEFAULTS.padding))
+
+
+def _font(spark: SparkSession, data_dir: str) -> list[tuple[str, list[float]]]:
+    return stored.font(read_table(spark, data_dir, "model_tokens"))
 
 
 def _stored_tables(spark: SparkSession, data_dir: str, *, with_bands: bool = False) -> DataFrame:
@@ -61,31 +65,48 @@ def _summarise_crops(crops: DataFrame, *key: str) -> DataFrame:
 
 def prepare_images(spark: SparkSession, data_dir: str, size: int = images.DETECTION_SIZE) -> DataFrame:
     """Size and channel statistics of the tensor that the table detector gets for each page."""
-    return without_errors(images.prepare_images(read_pages(spark, data_dir), size, with_tensor=False))
+    return without_errors(images.prepare_images(_pages(spark, data_dir), size, with_tensor=False))
 
 
-def detect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The box of every table on every page."""
-    tables = extraction.detect_tables(read_pages(spark, data_dir), InkRegionDetector())
-    return _with_pixel_box(without_errors(tables), *TABLE_KEY)
+def detect_tables(
+    spark: SparkSession, data_dir: str, detector: Detector | None = None, *, report_errors: bool = False
+) -> DataFrame:
+    """The box of every table on every page. With ``report_errors``, an undecodable page gives an ``error`` row."""
+    tables = extraction.detect_tables(_pages(spark, data_dir), detector or InkRegionDetector())
+    boxes = _with_pixel_box(tables, *TABLE_KEY, "error")
+    return boxes if report_errors else without_errors(boxes)
 
 
-def recognize_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+def recognize_structure(spark: SparkSession, data_dir: str, model: Detector | None = None) -> DataFrame:
     """The row and column bands of every detected table, in the frame of its padded crop."""
-    bands = grid.explode_bands(_structured_tables(spark, data_dir).drop(*EDGES))
+    bands = grid.explode_bands(_structured_tables(spark, data_dir, model).drop(*EDGES))
     return _with_pixel_box(bands, *TABLE_KEY, "kind", "band_idx")
 
 
-def ocr_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def ocr_cells(
+    spark: SparkSession, data_dir: str, reader: CellReader | None = None, blacklist: str = DEFAULTS.blacklist
+) -> DataFrame:
     """The text of every cell, headers included, before any clean-up."""
-    reader = GlyphReader(stored.font(read_table(spark, data_dir, "model_tokens")))
-    return extraction.explode_texts(extraction.read_cells(_structured_tables(spark, data_dir), reader))
-
-
-def extract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every table of every page as strings: detect, crop, pad, find the grid, read, name and clean."""
-    models = stored.table_models(read_table(spark, data_dir, "model_tokens"))
-    return without_errors(extraction.extract_tables(read_pages(spark, data_dir), *models))
+    reader, settings = reader or GlyphReader(_font(spark, data_dir)), ExtractionSettings(blacklist=blacklist)
+    return extraction.explode_texts(extraction.read_cells(_structured_tables(spark, data_dir), reader, settings))
+
+
+def extract_tables(
+    spark: SparkSession,
+    data_dir: str,
+    models: tuple[Detector, Detector, CellReader] | None = None,
+    settings: ExtractionSettings = DEFAULTS,
+    *,
+    report_errors: bool = False,
+) -> DataFrame:
+    """Every table of every page as strings: detect, crop, pad, find the grid, read, name and clean.
+
+    ``models`` are the table detector, the structure model and the cell reader. With ``report_errors``,
+    an undecodable page gives an ``error`` row.
+    """
+    models = models or stored.table_models(read_table(spark, data_dir, "model_tokens"), settings.padding)
+    tables = extraction.extract_tables(_pages(spark, data_dir), *models, settings)
+    return tables if report_errors else without_errors(tables)
 
 
 def crop_tables_with_margin(spark: SparkSession, data_dir: str, margin: int = 3) -> DataFrame:
@@ -110,14 +131,14 @@ def ocr_cells_generative(spark: SparkSession, data_dir: str, model: EncoderDecod
 
     Without a ``model`` the glyph stand-in is used; the column ``model`` says which one read the cell.
     """
-    model = model or GlyphEncoderDecoder(stored.font(read_table(spark, data_dir, "model_tokens")), DEFAULTS.blacklist)
+    model = model or GlyphEncoderDecoder(_font(spark, data_dir), DEFAULTS.blacklist)
     grids = extraction.read_cells(_stored_tables(spark, data_dir, with_bands=True), GenerativeReader(model))
     return extraction.explode_texts(grids).withColumn("model", F.lit(type(model).__name__))
 
 
 def compare_ocr_engines(spark: SparkSession, data_dir: str, reader: CellReader | None = None) -> DataFrame:
     """Per table, how far the stored OCR text is from what a second ``reader`` sees in the same cells."""
-    reader = reader or GlyphReader(stored.font(read_table(spark, data_dir, "model_tokens")))
+    reader = reader or GlyphReader(_font(spark, data_dir))
     reread = extraction.explode_texts(extraction.read_cells(_stored_tables(spark, data_dir, with_bands=True), reader))
     return string_tables.text_agreement(reread, string_tables.cell_texts(read_table(spark, data_dir, "ocr_tokens")))
 
@@ -130,7 +151,7 @@ def compare_table_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("image_id", detections.stored_detections().alias("stored"))
         .dropDuplicates(["image_id"])
     )
-    found = without_errors(extraction.find_tables(read_pages(spark, data_dir), InkRegionDetector())).select(
+    found = without_errors(extraction.find_tables(_pages(spark, data_dir), InkRegionDetector())).select(
         "image_id", F.transform("tables", lambda table: pixel_box(table)).alias("pixels")
     )
     return detections.match_detections(found.join(stored_tables, "image_id"), "stored", "pixels")

@@ -1,7 +1,7 @@
 """Sentiment jobs over social posts and other texts.
 
-They score with the stand-in model stored in ``model_tokens``. For a pretrained transformer, pass
-its tokenizer and ONNX adapter to :func:`score_files` or :func:`docintake.operators.sentiment.score_texts`.
+They score with the stand-in model stored in ``model_tokens``. :func:`score_sentiment` and
+:func:`score_files` take any other, such as that of :func:`docintake.plans.pretrained.text_models`.
 """
 
 from __future__ import annotations
@@ -71,10 +71,22 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.pad_to_longest(tokens, tokenizer.pad_id, ["file_name"], ["line_id"]).drop("file_name")
 
 
-def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A negative and a positive probability for every well-formed post; null where it has no text."""
-    posts = well_formed(parse_posts(_lines(spark, data_dir), ["text"]))
-    return score_with_stand_in(posts, data_dir).select("line_id", "text", "negative", "positive")
+def score_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    model: tuple[Tokenizer, Classifier] | None = None,
+    *,
+    batch_size: int = sentiment.BATCH_SIZE,
+    report_malformed: bool = False,
+) -> DataFrame:
+    """A negative and a positive probability for every well-formed post; null where it has no text.
+
+    With ``report_malformed``, the other lines are listed too, with their text in ``corrupt_line``.
+    """
+    model = model or stored.sentiment_model(read_table(spark, data_dir, "model_tokens"))
+    posts = sentiment.score_texts(parse_posts(_lines(spark, data_dir), ["text"]), *model, batch_size=batch_size)
+    scores = posts.select("line_id", "text", "negative", "positive", "corrupt_line")
+    return scores if report_malformed else well_formed(scores)
 
 
 def score_text_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +138,10 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = F.array_distinct(F.filter(F.transform("hashtags", F.lower), lambda hashtag: hashtag != ""))
     # Posts without an id are all different, so they are told apart by their line.
     own_line = F.when(F.col("post_id").isNull(), F.col("line_id"))
-    posts = _with_text(_lines(spark, data_dir), "post_id", "hashtags").select(
-        "post_id", own_line.alias("own_line"), "line_id", "text", topics.alias("hashtags")
+    posts = (
+        _with_text(_lines(spark, data_dir), "post_id", "hashtags")
+        .select("post_id", own_line.alias("own_line"), "line_id", "text", topics.alias("hashtags"))
+        .withColumn("text", F.when(F.size("hashtags") > 0, F.col("text")))
     )
     tagged = earliest_rows(posts, ["post_id", "own_line"], ["line_id"]).where(F.size("hashtags") > 0)
     return (

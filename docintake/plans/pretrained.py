@@ -10,13 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from docintake.models.onnx import OnnxClassifier, OnnxDetector
 from docintake.models.tesseract import TESSERACT_BLACKLIST, TesseractReader
 from docintake.models.wordpiece import FileTokenizer
-from docintake.operators import extraction, sentiment
 from docintake.operators.images import DETECTION_SIZE, STRUCTURE_SIZE
-from docintake.operators.skew import spread
-from docintake.plans.pages import read_pages
+from docintake.operators.sentiment import BATCH_SIZE
+from docintake.plans import pages, posts
 from docintake.settings import ExtractionSettings
-from docintake.sources.posts import parse_posts, well_formed
-from docintake.sources.tables import read_table
 
 TESSERACT_SETTINGS = ExtractionSettings(blacklist=TESSERACT_BLACKLIST)
 
@@ -36,13 +33,11 @@ def extract_tables_pretrained(
     spark: SparkSession, data_dir: str, model_dir: str, settings: ExtractionSettings = TESSERACT_SETTINGS
 ) -> DataFrame:
     """Ruled and unruled tables of every page as strings; an undecodable page gives a row with its ``error``."""
-    return extraction.extract_tables(read_pages(spark, data_dir), *table_models(model_dir), settings)
+    return pages.extract_tables(spark, data_dir, table_models(model_dir), settings, report_errors=True)
 
 
 def score_sentiment_pretrained(
-    spark: SparkSession, data_dir: str, model_dir: str, batch_size: int = sentiment.BATCH_SIZE
+    spark: SparkSession, data_dir: str, model_dir: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """A transformer's negative and positive probability for every well-formed post."""
-    posts = well_formed(parse_posts(spread(read_table(spark, data_dir, "post_lines")), ["text"]))
-    scored = sentiment.score_texts(posts, *text_models(model_dir), batch_size=batch_size)
-    return scored.select("line_id", "text", "negative", "positive")
+    return posts.score_sentiment(spark, data_dir, text_models(model_dir), batch_size=batch_size)

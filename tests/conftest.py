@@ -8,14 +8,22 @@ from docintake.session import get_session
 
 pytest.register_assert_rewrite("tests.support.comparing")
 
+_DEFAULT_TABLES = "sf0.01"
+
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the subfolder of $TEST_DATA_DIR that whole jobs are run on")
+    parser.addoption("--tables", default=_DEFAULT_TABLES, help="the subfolder of $TEST_DATA_DIR that jobs are run on")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", _DEFAULT_TABLES))
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+def data_dir(sample_dir):
+    """The tables that whole jobs run on. Some modules add tables of their own."""
+    return sample_dir
 
 
 @pytest.fixture(scope="session")

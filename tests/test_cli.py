@@ -9,7 +9,7 @@ from docintake import cli
 from docintake.sources.tables import table_path
 from tests.support import pictures
 from tests.support.comparing import rows_of
-from tests.support.tables import write_tables
+from tests.support.tables import at, image_file, write_tables
 
 
 @pytest.fixture
@@ -60,3 +60,24 @@ def test_ingest_attachments(run, inbox, tmp_path):
     (tmp_path / "manifest.jsonl").write_text("\n".join(json.dumps(entry | flags) for entry in entries))
     stored = run("ingest-attachments", inbox, tmp_path / "manifest.jsonl", tmp_path / "table", "broker@")
     assert rows_of(stored, "fetch_id", "filename") == [(2, "a.xml")]
+
+
+def test_missing_images(run, tmp_path):
+    data_dir = write_tables(tmp_path, image_files=[image_file(1, "a.jpg", b"x")])
+    assert run("missing-images", *[table_path(data_dir, "image_files")] * 2).isEmpty()
+
+
+def test_labelled_mail(spark, run, tmp_path):
+    record = json.dumps({"id": "m", "labelIds": ["L"]})
+    label_list = json.dumps({"labels": [{"id": "L", "name": "Claims"}]})
+    bodies = [("labels", label_list), ("message", record), ("message", "{")]
+    rows = [(place, "box", endpoint, at(), body) for place, (endpoint, body) in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, mail_api_responses=rows)
+    assert rows_of(run("labelled-mail", data_dir, "Claims", "--failures", tmp_path / "failed"), "record") == [(record,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/failed"), "response_id", "kind") == [(2, "malformed")]
+
+
+def test_onboard(spark, run, tmp_path):
+    data_dir = write_tables(tmp_path, ref_country=[(7, "QQ", "QQQ", None, at(), at())], client_address=[(1, None)])
+    assert rows_of(run("onboard", data_dir, "from_cli", tmp_path / "registry"), "reason") == [("missing id",)]
+    assert rows_of(spark.sql("SELECT id, two_digit_country_code FROM from_cli.country")) == [(1, "QQ")]

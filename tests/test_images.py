@@ -45,3 +45,9 @@ def test_photos_are_classified_from_one_example_or_left_open_without_any(spark,
     split = "train" if predicted else "unlabelled"
     expected = [(0, predicted, split, predicted), (1, None, "unlabelled", predicted)]
     assert rows_of(classify_photos(spark, data_dir)) == expected
+
+
+def test_most_held_out_sample_photos_get_their_own_class(spark, data_dir):
+    photos = classify_photos(spark, data_dir).collect()
+    assert {row.predicted for row in photos} <= {row.label for row in photos if row.split == "train"}
+    assert np.mean([row.predicted == row.label for row in photos if row.split == "test"]) >= 0.8

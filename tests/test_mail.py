@@ -17,7 +17,7 @@ from docintake.plans import mail as jobs
 from docintake.sources.tables import read_table
 from tests.support import brute_force, pictures
 from tests.support.comparing import assert_rows, rows_of
-from tests.support.tables import at, frame, stored_rows
+from tests.support.tables import at, frame, stored_rows, write_tables
 
 SENDER = "broker@agency.example"
 
@@ -111,6 +111,11 @@ def test_damaged_messages_do_not_fail_the_job(spark):
     assert len(errors) == len(raws) and errors[0].startswith("RecursionError")
 
 
+def test_a_body_in_an_unknown_charset_is_read_as_utf8(spark):
+    raws = [b"Content-Type: text/plain; charset=%s\n\n\xc3\xa9\xff" % name for name in (b"x-none", b"hex", b'""')]
+    assert rows_of(mime.with_body_text(raw_frame(spark, *raws)), "text") == [("é\ufffd",)] * 3
+
+
 def test_each_poll_delivers_only_new_matching_messages(spark, tmp_path):
     early = [
         (5, 1, "Inbox", None, message()),
@@ -164,9 +169,40 @@ def test_threads_follow_chains_and_shared_absent_parents_within_a_mailbox(spark)
     assert_rows(mail.reply_threads(frame(spark, "mail_fetches", rows)), expected)
 
 
+def odd_mail(folder, model_tokens):
+    """Repeated and failed fetches, mislabelled and broken pictures, and bodies in several encodings or none."""
+    font, page = pictures.made_up_font("ab["), np.full((40, 140), 255)
+    pictures.draw_table(page, 1, 1, [["a", "a"], ["[b", ""]], font)
+    scan = pictures.png(page)
+    files = [("scan.xml", scan), ("Scan.PNG", scan), ("scan2.jpg", scan[:20]), (".xml", b"")]
+    raws = [
+        None,
+        message(SENDER, files),
+        message(attachments=files[:1]),
+        b"Content-Type: text/html\n\n<p>awful</p>",
+        b"Content-Type: text/plain; charset=latin-1\r\nContent-Transfer-Encoding: quoted-printable\r\n\r\ngr=E9at",
+        b"Content-Type: text/plain; charset=utf-16-le\nContent-Transfer-Encoding: base64\n\nZwByAGUAYQB0AA==",
+        b"\ngre\xffat",
+        b"Content-Type: image/gif\nContent-Disposition: inline\n\nGIF89a",
+        b"",
+    ]
+    fetches = [(place, "box", max(place, 2), "inbox", place % 2 == 1, at(), raw) for place, raw in enumerate(raws)]
+    glyphs = [(-1 - place, "ocr", *glyph) for place, glyph in enumerate(font)]
+    vocabulary = [row for row in model_tokens if row["model"] == "sentiment"]
+    fetches.append((20, "other box", 2, "Archive", None, at(), raws[1]))
+    return write_tables(folder, mail_fetches=fetches, model_tokens=glyphs + vocabulary)
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def data_dir(request, spark, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir
+    return odd_mail(tmp_path_factory.mktemp("odd"), stored_rows(sample_dir, "model_tokens"))
+
+
 @pytest.fixture(scope="module")
 def sample(data_dir):
-    """The sample fetches by ascending id, each ``parsed`` with the standard library's strictest policy."""
+    """The fetches by ascending id, each ``parsed`` with the standard library's strictest policy."""
     rows = sorted(stored_rows(data_dir, "mail_fetches"), key=lambda row: row["fetch_id"])
     return [{**row, "parsed": email.message_from_bytes(row["raw"] or b"", policy=email.policy.default)} for row in rows]
 
