@@ -19,6 +19,8 @@ from docintake.plans import (
     tables_sql,
 )
 from tests.support.comparing import assert_matches_sql
+from tests.support.messy import write_messy_tables
+from tests.support.tables import stored_rows
 
 JOBS = [
     (images.count_images_by_label, images_sql.LABEL_COUNTS),
@@ -45,8 +47,6 @@ JOBS = [
     (posts.most_negative_posts, posts_sql.MOST_NEGATIVE_TEXTS),
     (posts.hashtag_sentiment, posts_sql.HASHTAG_SCORES),
     (posts.evaluate_sentiment, posts_sql.FEED_EVALUATION),
-    (mail.poll_inbox, mail_sql.POLL_DELIVERIES),
-    (mail.mail_reply_threads, mail_sql.REPLY_THREADS),
     (mail_api.scan_mail_labels, mail_api_sql.CURRENT_LABELS),
     (mail_api.scan_mail_records, mail_api_sql.MESSAGE_RECORDS),
     (mail_api.flatten_record_parts, mail_api_sql.RECORD_PARTS),
@@ -59,21 +59,41 @@ JOBS = [
     (clients.check_foreign_keys, clients_sql.BROKEN_FOREIGN_KEYS),
     (clients.check_parent_key, clients_sql.BROKEN_PARENT_KEYS),
     (clients.strict_load_gate, clients_sql.LOAD_GATE_REPORT),
+    (reports.engagement_directory, reports_sql.ENGAGEMENT_DIRECTORY),
+    (reports.client_intake_volume, reports_sql.INTAKE_VOLUME),
+    (reports.extraction_funnel, reports_sql.EXTRACTION_FUNNEL),
+    (reports.amounts_by_client, reports_sql.CLIENT_AMOUNTS),
+    (reports.ocr_review_queue, reports_sql.LEAST_RELIABLE_TABLES),
+]
+# These take many steps, and other test modules already give their operators odd rows.
+MULTI_STEP_JOBS = [
+    (mail.poll_inbox, mail_sql.POLL_DELIVERIES),
+    (mail.mail_reply_threads, mail_sql.REPLY_THREADS),
     (clients.onboard_clients, clients_sql.ONBOARDED_ROWS),
     (clients.onboarding_rejects, clients_sql.REJECTED_ROWS),
     (clients.append_with_identity, clients_sql.APPENDED_ENGAGEMENTS),
     (clients.overwrite_keep_identity, clients_sql.OVERWRITTEN_ADDRESSES),
     (clients.upsert_clients, clients_sql.MERGED_CLIENTS),
-    (reports.engagement_directory, reports_sql.ENGAGEMENT_DIRECTORY),
     (reports.client_hierarchy, reports_sql.CLIENT_ROOTS),
     (reports.client_group_rollup, reports_sql.GROUP_TOTALS),
-    (reports.client_intake_volume, reports_sql.INTAKE_VOLUME),
-    (reports.extraction_funnel, reports_sql.EXTRACTION_FUNNEL),
-    (reports.amounts_by_client, reports_sql.CLIENT_AMOUNTS),
-    (reports.ocr_review_queue, reports_sql.LEAST_RELIABLE_TABLES),
 ]
 
 
-@pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
-def test_job_matches_its_sql(spark, data_dir, job, sql):
+def each_of(jobs):
+    return pytest.mark.parametrize(("job", "sql"), jobs, ids=[job.__name__ for job, _ in jobs])
+
+
+@pytest.fixture(scope="module")
+def messy_dir(spark, data_dir, tmp_path_factory):
+    return write_messy_tables(tmp_path_factory.mktemp("messy"), stored_rows(data_dir, "model_tokens"))
+
+
+@each_of(JOBS + MULTI_STEP_JOBS)
+def test_job_matches_its_sql_on_the_sample(spark, data_dir, job, sql):
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+@each_of(JOBS)
+def test_job_matches_its_sql_on_messy_rows_without_broadcasts_or_utc(spark, messy_dir, with_settings, job, sql):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Asia/Tokyo"})
+    assert_matches_sql(job(spark, messy_dir), sql, messy_dir)
