@@ -26,21 +26,23 @@ def softmax(logits: Column) -> Column:
     return apply("odds -> aggregate(odds, 0d, (sum, x) -> sum + x, total -> transform(odds, x -> x / total))", odds)
 
 
+def runs(items: Column, *fields: str) -> Column:
+    """Split an array of structs into the runs of neighbours that agree in all ``fields``."""
+    goes_on = " AND ".join(f"item.{field} <=> items[at - 1].{field}" for field in fields)
+    starts = f"items -> array_compact(transform(items, (item, at) -> if(at > 0 AND {goes_on}, NULL, at)))"
+    split = """(items, starts) -> transform(
+        starts, (start, run) -> slice(items, start + 1, coalesce(get(starts, run + 1), size(items)) - start)
+    )"""
+    return apply(lambda items: apply(split, items, apply(starts, items)), items)
+
+
 def occurrences(values: Column) -> Column:
     """For each element: its ``value``, how many elements equal it (``total``) and which of them it is (``nth``)."""
     by_value = apply("items -> sort_array(transform(items, (item, at) -> struct(item AS value, at AS place)))", values)
-    number_runs = """(sorted, starts) -> transform(starts, (start, run) -> transform(
-        slice(sorted, start + 1, coalesce(get(starts, run + 1), size(sorted)) - start),
-        (item, at) -> struct(
-            item.place AS place, item.value AS value, at + 1 AS nth,
-            coalesce(get(starts, run + 1), size(sorted)) - start AS total
-        )
+    number = """groups -> transform(groups, equals -> transform(equals, (item, at) ->
+        struct(item.place AS place, item.value AS value, at + 1 AS nth, size(equals) AS total)
     ))"""
-    run_starts = """sorted -> array_compact(
-        transform(sorted, (item, at) -> if(at > 0 AND item.value <=> get(sorted, at - 1).value, NULL, at))
-    )"""
-    runs = apply(lambda ordered: apply(number_runs, ordered, apply(run_starts, ordered)), by_value)
-    return F.sort_array(F.flatten(runs))
+    return F.sort_array(F.flatten(apply(number, runs(by_value, "value"))))
 
 
 def fill_gaps(entries: Column, length: Column) -> Column:

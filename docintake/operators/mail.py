@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docintake.functions import paths
 from docintake.functions.mail_headers import header_block, header_value
 from docintake.operators import graphs, mime
+from docintake.operators.frames import without_errors
 from docintake.operators.skew import earliest_rows, fits_broadcast, join_lookup, spread, with_true_size
 from docintake.session import materialize
 from docintake.sources import loose_files
@@ -49,9 +50,8 @@ def _first_fetch_ids(fetches: DataFrame) -> DataFrame:
 
 def _attached_parts(fetches: DataFrame, condition: Column) -> DataFrame:
     parts = mime.explode_parts(spread(fetched(fetches).select("fetch_id", "raw")))
-    return parts.where(F.col("disposition").isNotNull() & F.col("payload").isNotNull() & condition).select(
-        "fetch_id", "part_idx", "content_type", "filename", "payload"
-    )
+    is_wanted = F.isnotnull("disposition") & F.isnotnull("payload") & condition
+    return parts.where(is_wanted | F.isnotnull("error")).drop("parent_idx", "disposition", "charset")
 
 
 def attachments(fetches: DataFrame, condition: Column) -> DataFrame:
@@ -60,7 +60,8 @@ def attachments(fetches: DataFrame, condition: Column) -> DataFrame:
     Messages are opened where they are read, and repeats are dropped afterwards, so only the
     selected payloads are ever shuffled.
     """
-    return _first_fetch_ids(fetches).join(_attached_parts(fetches, condition), "fetch_id").drop("fetch_id")
+    parts = without_errors(_attached_parts(fetches, condition))
+    return _first_fetch_ids(fetches).join(parts, "fetch_id").drop("fetch_id")
 
 
 def _new_messages(table: AppendTable, matching: DataFrame) -> DataFrame:
@@ -84,15 +85,15 @@ def poll_inbox(fetches: DataFrame, table_path: str, sender: str) -> DataFrame:
 def ingest_attachments(fetches: DataFrame, table_path: str, sender: str, condition: Column) -> DataFrame:
     """Store the attachments that meet ``condition`` of new matching inbox mail; returns all stored so far.
 
-    A message without such attachments is stored as one row with a null ``part_idx``. One write thus
-    both keeps the attachments and marks their messages as consumed.
+    A message without such attachments is stored as one row with a null ``payload``, and a damaged
+    one with its ``error``. One write thus both keeps the attachments and marks their messages as consumed.
     """
     table, matching = AppendTable(fetches.sparkSession, table_path), search_inbox(fetches, sender)
     new = _new_messages(table, matching)
     # A few new messages are picked out before parsing. For a backlog, parsing all beats shuffling all.
     to_open = matching.join(F.broadcast(new), "fetch_id", "left_semi") if fits_broadcast(new) else matching
     table.load(new.join(_attached_parts(to_open, condition), "fetch_id", "left"))
-    return table.read().where(F.col("part_idx").isNotNull())
+    return table.read().where(F.isnotnull("payload")).drop("error")
 
 
 def export_attachments(parts: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docintake.functions import cell_text, paths
-from docintake.functions.arrays import apply, fill_gaps, occurrences
+from docintake.functions.arrays import apply, fill_gaps, occurrences, runs
 from docintake.operators.detections import PAGE_KEY
 from docintake.operators.grid import TABLE_KEY, count_boxes
 from docintake.settings import DEFAULTS
@@ -44,6 +44,18 @@ def cell_texts(tokens: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataF
     )
 
 
+def _cells_by_table(tokens: DataFrame, table_key: Sequence[str]) -> DataFrame:
+    """Each table's ``cells`` in reading order, as ``struct<row_idx, col_idx, text>``, from a single shuffle."""
+
+    def cell(own: Column) -> Column:
+        place = (own[0][name].alias(name) for name in ("row_idx", "col_idx"))
+        return F.struct(*place, cell_text.join_tokens(own.text).alias("text"))
+
+    in_order = F.sort_array(F.collect_set(F.struct("row_idx", "col_idx", "token_idx", "text")))
+    gathered = tokens.groupBy(*table_key).agg(in_order.alias("tokens"))
+    return gathered.select(*table_key, F.transform(runs(F.col("tokens"), "row_idx", "col_idx"), cell).alias("cells"))
+
+
 def text_agreement(cells: DataFrame, other: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
     """Per table of ``cells``: how many have the same ``text`` in ``other``, and the share of characters that differ.
 
@@ -106,11 +118,6 @@ def rebuild_tables(
         count_boxes("table column", threshold).alias("n_cols"),
         count_boxes("table row", threshold).alias("n_bands"),
     )
-    written = (
-        cell_texts(tokens, table_key)
-        .groupBy(*table_key)
-        .agg(F.collect_list(F.struct("row_idx", "col_idx", "text")).alias("cells"))
-    )
     placed = F.expr("""transform(
         filter(
             coalesce(cells, array()),
@@ -118,7 +125,7 @@ def rebuild_tables(
         ),
         cell -> struct(cell.row_idx * n_cols + cell.col_idx AS place, cell.text AS text)
     )""")
-    grids = sizes.join(written, list(table_key), "left").select(
+    grids = sizes.join(_cells_by_table(tokens, table_key), list(table_key), "left").select(
         *table_key, n_cols, n_bands, fill_gaps(placed, n_bands * n_cols).alias("texts")
     )
     return assemble_tables(grids, promote_short_headers)
@@ -134,11 +141,8 @@ def body_cells(tables: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataF
 
 def suffixed_headers(tokens: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
     """Each header cell with both kinds of suffix. ``collides`` marks names that Spark could still not tell apart."""
-    header_rows = (
-        cell_texts(tokens.where(F.col("row_idx") == 0), table_key)
-        .groupBy(*table_key)
-        .agg(F.sort_array(F.collect_list(F.struct("col_idx", "text"))).alias("cells"))
-        .select(*table_key, F.col("cells.col_idx").alias("col_idx"), F.col("cells.text").alias("header"))
+    header_rows = _cells_by_table(tokens.where(F.col("row_idx") == 0), table_key).select(
+        *table_key, F.col("cells.col_idx").alias("col_idx"), F.col("cells.text").alias("header")
     )
     named = header_rows.withColumns(
         {

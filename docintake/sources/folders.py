@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.functions import paths
 from docintake.operators.arrow_stages import expand_rows
+from docintake.operators.skew import source_bytes
+from docintake.pixels import rasters
 from docintake.sources import hadoop_fs
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -18,12 +20,20 @@ FILE_COLUMNS = """path string, modification_time timestamp, length bigint, conte
 ANY_AGE = "36500d"
 # Hadoop's default local file system looks for checksum files, which fails for names with a colon.
 _PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_LEAST_BYTES_PER_TASK = 2 << 20
 
 
 def _options(pattern: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": pattern, **_PLAIN_LOCAL_FILES}
 
 
+def _load(reader: DataFrameReader, root: str, pattern: str) -> DataFrame:
+    files = reader.options(**_options(pattern)).load(hadoop_fs.literal(root))
+    # Spark gives a task at most 32 files, however small they are.
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, source_bytes(files) // _LEAST_BYTES_PER_TASK)
+    return files.coalesce(tasks)
+
+
 def _visible_files(files: DataFrame, root: str) -> DataFrame:
     return files.select(
         paths.relative_to(F.col("path"), root).alias("path"),
@@ -41,8 +51,7 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     metadata in ``file_meta``. Files are opened only if ``content`` is used.
     """
     root = hadoop_fs.qualified(spark, folder)
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_options(pattern))
-    return _visible_files(reader.load(hadoop_fs.literal(root)), root)
+    return _visible_files(_load(spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA), root, pattern), root)
 
 
 def stream_folder(
@@ -83,11 +92,11 @@ def read_rgb_images(spark: SparkSession, folder: str, pattern: str = "*") -> Dat
             yield None, None, None
             return
         # Spark gives gray, BGR or BGRA.
-        order = [0, 0, 0] if channels == 1 else [2, 1, 0]
-        yield width, height, np.frombuffer(data, np.uint8).reshape(-1, channels)[:, order].tobytes()
+        samples = np.frombuffer(data, np.uint8).reshape(height, width, channels)
+        yield width, height, rasters.to_bytes(rasters.as_rgb(samples[..., 2::-1]))
 
     root = hadoop_fs.qualified(spark, folder)
-    decoded = spark.read.format("image").options(**_options(pattern)).load(hadoop_fs.literal(root))
+    decoded = _load(spark.read.format("image"), root, pattern)
     images = decoded.select(paths.relative_to(paths.source_file(), root).alias("path"), "image.*")
     visible = images.where(~paths.is_hidden(F.col("path")))
     arguments = ["width", "height", "nChannels", "data"]

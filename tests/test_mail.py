@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docintake.models import stored
 from docintake.operators import mail, mime
 from docintake.plans import mail as jobs
+from docintake.sources.stored import AppendTable
 from docintake.sources.tables import read_table
 from tests.support import brute_force, pictures
 from tests.support.comparing import assert_rows, rows_of
@@ -86,6 +87,8 @@ Status: 5.0.0
 --a--
 """.replace(b"\n", b"\r\n")
 
+BOTTOMLESS = b"Content-Type: message/rfc822\n\n" * 3000
+
 NESTED_PARTS = [
     (0, None, "multipart/mixed", None, None, None),
     (1, 0, "text/plain", None, None, b"caf\xe9 noir\r\nx"),
@@ -104,8 +107,7 @@ def test_parts_are_numbered_depth_first_and_decoded_also_from_sql(spark):
 
 
 def test_damaged_messages_do_not_fail_the_job(spark):
-    bottomless = b"Content-Type: message/rfc822\n\n" * 3000
-    raws = [bottomless, *(NESTED[:end] for end in range(len(NESTED))), bytes(range(256))]
+    raws = [BOTTOMLESS, *(NESTED[:end] for end in range(len(NESTED))), bytes(range(256))]
     parts = mime.explode_parts(raw_frame(spark, *raws)).where("part_idx = 0")
     errors = dict(rows_of(parts, "fetch_id", "error"))
     assert len(errors) == len(raws) and errors[0].startswith("RecursionError")
@@ -141,9 +143,10 @@ def test_a_message_is_consumed_only_with_its_attachments_and_only_once(spark, tm
     with pytest.raises(Exception, match="disk full"):
         failing = F.assert_true(~is_xml, "disk full").isNull()
         mail.ingest_attachments(fetches_of(spark, first), str(tmp_path), SENDER, failing)
-    for rows in ([first, plain], [first, changed]):
+    for rows in ([first, plain], [first, changed, (4, 3, "INBOX", False, BOTTOMLESS)]):
         kept = mail.ingest_attachments(fetches_of(spark, *rows), str(tmp_path), SENDER, is_xml)
         assert rows_of(kept, "message_uid", "part_idx", "payload") == [(1, 2, b"1"), (1, 3, b"1")]
+    assert rows_of(AppendTable(spark, str(tmp_path)).read().dropna(subset="error"), "message_uid") == [(3,)]
 
 
 def test_exported_files_stay_in_their_folder_whatever_their_names(spark, tmp_path):

@@ -69,7 +69,7 @@ def test_a_large_input_is_not_reshuffled(spark):
         (posts.score_sentiment, 1, 0),
         (posts.most_negative_posts, 1, 2),
         (tables.cell_grid, 0, 1),
-        (tables.rebuild_tables, 0, 3),
+        (tables.rebuild_tables, 0, 2),
         (mail_api.scan_mail_records, 0, 0),
     ],
 )
