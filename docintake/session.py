@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from docintake.sources import hadoop_fs
 
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,11 +24,21 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# On one machine, jobs are short and most of their time goes into compiling code and committing small files.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("docintake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    defaults = RECOMMENDED_SETTINGS | (SINGLE_MACHINE_SETTINGS if _LOCAL_MASTER.fullmatch(master or "") else {})
+    builder = SparkSession.builder.appName("docintake").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -45,7 +57,7 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
-    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+    return bool(_LOCAL_MASTER.fullmatch(spark.sparkContext.master))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -32,7 +32,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
     }
     # A task may fail once, as it can on a cluster.
     session = get_session("local[*,2]", settings)
