@@ -107,7 +107,8 @@ def extract_tables(
     A page that cannot be decoded gives one row whose ``error`` says why; it is null on real tables.
     """
     tables = recognize_structure(detect_tables(pages, detector, settings), structure_model, settings)
-    return assemble_tables(read_cells(tables, reader, settings), settings.promote_short_headers)
+    assembled = assemble_tables(read_cells(tables, reader, settings), settings.promote_short_headers)
+    return assembled.select(*other_columns(assembled, "error"), "error")
 
 
 def crop_tables(tables: DataFrame, settings: ExtractionSettings = DEFAULTS) -> DataFrame:

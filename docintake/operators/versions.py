@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.operators.constraints import null_reason
-from docintake.operators.skew import join_lookup, latest_rows
+from docintake.operators.skew import join_lookup, latest_rows, with_true_size
 from docintake.sources.registry import TableSpec
 from docintake.sources.stored import AppendTable, MergeTable
 
@@ -49,7 +49,7 @@ class CurrentTable:
             ids = parent.select(F.col("id").alias(column), F.lit(True).alias("known")).distinct()
             found = join_lookup(checked, ids, [column], "left", spread_by=["row_id"])
             reason = F.coalesce("reason", F.when(F.isnull("known"), f"unknown {column}"))
-            checked = found.select(*feed.columns, reason.alias("reason"))
+            checked = with_true_size(found.select(*feed.columns, reason.alias("reason")))
         self._rejected.load(checked.where(F.isnotnull("reason")), name)
         self._current.load(checked.where(F.isnull("reason")).drop("reason"), name)
 

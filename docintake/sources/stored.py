@@ -15,14 +15,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from docintake.operators.skew import source_bytes
 from docintake.sources import hadoop_fs
 
-_LOAD_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>rows|snapshot)-(?P<name>\w*)-\w+")
+_LOAD_FOLDER = re.compile(r"(?P<number>\d+)-(?P<holds_from>\d+)-(?P<name>\w*)-\w+")
 
 
 class _Load(NamedTuple):
     number: int
-    kind: str
+    holds_from: int
+    """The earliest load whose rows this one includes; usually itself."""
     name: str
     folder: str
 
@@ -50,14 +52,14 @@ class AppendTable:
         loads = self._loads()
         if name and any(load.name == name for load in loads):
             return False
-        kind, content = self._content(rows, loads)
+        holds_from, content = self._content(rows, loads)
         writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._path}/{_count(loads):08d}-{kind}-{name}-{uuid.uuid4().hex}")
+        writer.parquet(f"{self._path}/{_count(loads):08d}-{holds_from:08d}-{name}-{uuid.uuid4().hex}")
         self._schema = content.schema
         return True
 
-    def _content(self, rows: DataFrame, loads: list[_Load]) -> tuple[str, DataFrame]:
-        return "rows", rows
+    def _content(self, rows: DataFrame, loads: list[_Load]) -> tuple[int, DataFrame]:
+        return _count(loads), rows
 
     def _read(self, loads: list[_Load]) -> DataFrame:
         if not loads:
@@ -67,39 +69,46 @@ class AppendTable:
 
     def _loads(self) -> list[_Load]:
         matches = filter(None, map(_LOAD_FOLDER.fullmatch, hadoop_fs.finished_subfolders(self._spark, self._path)))
-        return sorted(_Load(int(match["number"]), match["kind"], match["name"], match[0]) for match in matches)
+        return sorted(_Load(int(hit["number"]), int(hit["holds_from"]), hit["name"], hit[0]) for hit in matches)
 
 
 class MergeTable(AppendTable):
     """A table with one current row per key, into which loads are merged.
 
     ``combine`` reduces any rows to one per key, with the same columns, and must not care in which
-    portions it meets them. Most loads write only their own combined rows, which readers merge in, so
-    a small load into a large table stays cheap. Every ``snapshot_every``-th load writes the whole
-    merged table, after which older subfolders are no longer read and may be archived.
+    portions it meets them. Most loads write only their own combined rows, which readers merge in. Once
+    readers would need more than ``max_parts`` subfolders, a load also takes in the recent ones, but never
+    one that is larger than all after it. A small load thus does not rewrite a large table. Subfolders
+    that were taken in are no longer read and may be archived.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], snapshot_every: int = 16
+        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], max_parts: int = 16
     ) -> None:
         super().__init__(spark, path)
-        self._combine, self._snapshot_every = combine, snapshot_every
+        self._combine, self._max_parts = combine, max_parts
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = _since_snapshot(self._loads())
-        return self._combine(self._read(live)) if len(live) > 1 else self._read(live)
+        parts = _still_needed(self._loads())
+        return self._combine(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
-    def _content(self, rows: DataFrame, loads: list[_Load]) -> tuple[str, DataFrame]:
-        live = _since_snapshot(loads)
-        if len(live) < self._snapshot_every:
-            return "rows", self._combine(rows)
-        return "snapshot", self._combine(rows.unionByName(self._read(live)))
+    def _content(self, rows: DataFrame, loads: list[_Load]) -> tuple[int, DataFrame]:
+        parts = _still_needed(loads)
+        if len(parts) < self._max_parts:
+            return _count(loads), self._combine(rows)
+        while len(parts) > 1 and source_bytes(self._read(parts[:1])) > source_bytes(self._read(parts[1:])):
+            parts = parts[1:]
+        return parts[0].holds_from, self._combine(rows.unionByName(self._read(parts)))
 
 
 def _count(loads: list[_Load]) -> int:
     return loads[-1].number + 1 if loads else 0
 
 
-def _since_snapshot(loads: list[_Load]) -> list[_Load]:
-    return loads[max((place for place, load in enumerate(loads) if load.kind == "snapshot"), default=0) :]
+def _still_needed(loads: list[_Load]) -> list[_Load]:
+    """The loads that no later one has taken in."""
+    parts: list[_Load] = []
+    for load in loads:
+        parts = [part for part in parts if part.number < load.holds_from] + [load]
+    return parts

@@ -100,12 +100,24 @@ def test_loose_files_cannot_leave_their_folder(tmp_path, path):
         Folder(str(tmp_path)).write(path, b"")
 
 
-def test_merged_loads_survive_failures_replays_and_snapshots(spark, tmp_path):
-    def newest(versions):
-        return latest_rows(versions, ["key"], ["version"])
+def newest(versions):
+    return latest_rows(versions, ["key"], ["version"])
 
+
+def test_small_loads_are_merged_with_each_other_and_leave_a_large_one_alone(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), newest, max_parts=3)
+    table.load(spark.range(50_000).selectExpr("id AS key", "0 AS version"))
+    large = set(table.read().inputFiles())
+    for version in range(1, 6):
+        table.load(frame(spark, "key bigint, version int", [(0, version), (-version, version)]))
+    files = table.read().inputFiles()
+    assert large <= set(files) and len({path.rsplit("/", 1)[0] for path in files}) <= 3
+    assert dict(rows_of(table.read().groupBy("version").count())) == {0: 49_999, 1: 1, 2: 1, 3: 1, 4: 1, 5: 2}
+
+
+def test_merged_loads_survive_failures_replays_and_compaction(spark, tmp_path):
     def reopened():
-        return MergeTable(spark, f"{tmp_path}/[t]", newest, snapshot_every=2)
+        return MergeTable(spark, f"{tmp_path}/[t]", newest, max_parts=2)
 
     def rows(*pairs):
         return frame(spark, "key string, version int", pairs)
@@ -118,7 +130,9 @@ def test_merged_loads_survive_failures_replays_and_snapshots(spark, tmp_path):
         reopened().load(spark.range(9).selectExpr("'same' AS key", failing))
     assert dict(rows_of(reopened().read())) == {"same": 3, **{f"new {version}": 0 for version in range(4)}}
     assert reopened().n_loads() == 4
-    assert len({path.rsplit("/", 1)[0] for path in reopened().read().inputFiles()}) == 2
+    spans = sorted({tuple(map(int, path.split("/")[-2].split("-")[:2])) for path in reopened().read().inputFiles()})
+    assert len(spans) <= 2
+    assert [load for last, first in spans for load in range(first, last + 1)] == [0, 1, 2, 3]
 
 
 def test_sketches_keep_their_bounds_on_many_distinct_values(spark):
