@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,10 @@ from docintake.session import materialize
 # Below this many stored bytes per core, a scan has too few row groups to keep every core busy.
 _SMALL_INPUT_PER_CORE = 64 << 20
 _MAX_HOT_KEYS = 1000
+_SKETCH_KEYS = 8192
+_SALTS_PER_PARTITION = 16
 _MAX_SALTS = 4096
+_LEAST_HOT_ROWS = 100
 
 
 def source_bytes(frame: DataFrame) -> int:
@@ -31,17 +35,34 @@ def with_true_size(frame: DataFrame) -> DataFrame:
     return frame if fits_broadcast(frame) else materialize(frame)
 
 
-def spread(frame: DataFrame, *keep_together: str) -> DataFrame:
+def spread(frame: DataFrame, *keep_together: str, small_per_core: int = _SMALL_INPUT_PER_CORE) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 
     Large inputs already come in enough splits and are returned as they are, without a shuffle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or source_bytes(frame) >= cores * _SMALL_INPUT_PER_CORE:
+    if frame.isStreaming or source_bytes(frame) >= cores * small_per_core:
         return frame
     return frame.repartition(cores, *keep_together)
 
 
+def salts_per_key(keys: DataFrame) -> dict[int, int]:
+    """The values of the bigint column ``key`` that fill half a shuffle partition, and into how many parts to cut each.
+
+    It takes one pass with a frequent-items sketch, whose error is well below the share that counts as hot.
+    """
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {_SKETCH_KEYS})")
+    candidates, total = keys.agg(frequent, F.count("*")).first()
+    least = max(_LEAST_HOT_ROWS, total / min(2 * partitions, _MAX_HOT_KEYS))
+    # Salts land on partitions by hash, so it takes many per partition to even out.
+    return {
+        key: min(math.ceil(_SALTS_PER_PARTITION * partitions * count / total), _MAX_SALTS)
+        for key, count in candidates
+        if count >= least
+    }
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -55,8 +76,8 @@ def join_lookup(
 
     A lookup whose sources fit the session's broadcast threshold is broadcast. If only ``rows`` fits,
     its keys are broadcast to thin out the lookup. When both are large, one pass over the key columns
-    finds the keys too frequent for one task. Their rows are dealt over all partitions by the hash of
-    ``spread_by``, and only their lookup rows are copied to match.
+    finds the keys too frequent for one task. Their rows are dealt out by the hash of ``spread_by``,
+    each key as widely as its count needs, and only their lookup rows are copied to match.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. When ``rows`` is costly to
     compute, ``keys_like`` names a cheaper frame with about the same mix of keys.
@@ -66,14 +87,13 @@ def join_lookup(
     if fits_broadcast(rows):
         return rows.join(lookup.join(F.broadcast(rows.select(*on)), list(on), "left_semi"), list(on), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    keys = (rows if keys_like is None else keys_like).select(key.alias("key"))
-    is_hot = key.isin(keys.freqItems(["key"], support=1 / min(2 * partitions, _MAX_HOT_KEYS)).first()[0])
-    # Salts land on partitions by hash, so it takes many per partition to even out.
-    n_salts = min(16 * partitions, _MAX_SALTS)
-    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(n_salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    hot = salts_per_key((rows if keys_like is None else keys_like).select(key.alias("key")))
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    salts = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")
+    n_salts = F.coalesce(F.try_element_at(salts, key), F.lit(1))
+    salt, every_salt = F.pmod(F.hash(*spread_by), n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
     salted = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
     return salted.drop("_salt")
 

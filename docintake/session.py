@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -80,9 +80,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return hadoop_fs.qualified(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
-def write_and_read(frame: DataFrame, folder: str, **options: str) -> DataFrame:
+def write_and_read(frame: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Store ``frame`` as Parquet in the new ``folder``, and return the stored table."""
-    frame.write.options(**options).parquet(folder)
+    frame.write.options(**options).partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(hadoop_fs.literal(folder))
 
 

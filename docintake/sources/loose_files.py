@@ -7,7 +7,7 @@ import re
 import uuid
 from functools import cached_property
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame
 
 from docintake.operators.arrow_stages import expand_rows
@@ -52,10 +52,14 @@ class Folder:
         filesystem, root = self._root
         return filesystem, posixpath.join(root, path)
 
+    def open(self, path: str) -> NativeFile:
+        """One file, opened for reading at any position."""
+        filesystem, source = self.locate(path)
+        return filesystem.open_input_file(source)
+
     def read(self, path: str) -> bytes:
         """The content of one file."""
-        filesystem, source = self.locate(path)
-        with filesystem.open_input_file(source) as file:
+        with self.open(path) as file:
             return file.read()
 
     def write(self, path: str, content: bytes) -> None:
