@@ -5,20 +5,23 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+from array import array
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from docintake.llm.arrays import as_binaries, bounds_of, ranges
-from docintake.llm.words import BETWEEN_SPACES, SPACE, joined_bytes
+from docintake.llm.arrays import as_binaries, bounds_of, portions, ranges
+from docintake.llm.words import joined_bytes
 from docintake.sources.loose_files import read_bytes
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# Tokenizer steps under which no token depends on what lies beyond white space, or beyond a letter's comma or stop.
+# Under these steps no token depends on what lies beyond white space, or beyond the punctuation after a letter.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -33,9 +36,14 @@ _WORDWISE_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# All that those steps do to a word of Latin-1 letters is to lower-case it and name each byte by a visible character.
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_INVISIBLE_BYTES = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+_BLANK, _LETTER, _MARK, _OTHER = range(4)
+_PORTION_BYTES = 4 << 20
 _MEMO_BYTES = 128 << 20
-_BYTES_PER_MEMO_ENTRY = 130
-_WORDS_PER_CALL = 2048
+_BYTES_PER_MEMO_ENTRY = 120
 
 
 def default_tokenizer_path() -> str:
@@ -43,13 +51,22 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def _works_word_by_word(definition: dict) -> bool:
-    return (
-        (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
-        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
-        and not definition["model"].get("dropout")
-        and not any(added["single_word"] or re.search(r"[\s.,]", added["content"]) for added in definition["added_tokens"])
-    )
+def _byte_kinds(definition: dict) -> bytes | None:
+    """The role of each byte in cutting texts into words, or None if this tokenizer needs whole texts."""
+    added = definition["added_tokens"]
+    if (
+        (definition["normalizer"] or {}).get("normalizers") != _WORDWISE_NORMALIZERS
+        or (definition["pre_tokenizer"] or {}).get("pretokenizers") != _WORDWISE_PRE_TOKENIZERS
+        or definition["model"].get("dropout")
+        or any(token["single_word"] or not re.fullmatch(r"[<\[][!-~]+", token["content"]) for token in added)
+    ):
+        return None
+    marks = set(string.punctuation).difference(*(token["content"] for token in added))
+    kinds = bytearray([_OTHER] * 256)
+    for kind, characters in ((_BLANK, string.whitespace), (_LETTER, string.ascii_letters), (_MARK, marks)):
+        for character in characters:
+            kinds[ord(character)] = kind
+    return bytes(kinds)
 
 
 class DocumentEncoder:
@@ -61,10 +78,10 @@ class DocumentEncoder:
     """
 
     def __init__(self, path: str, end_id: int, plain_specials: bool = False) -> None:
-        self.end_id = end_id
+        self._end_id = end_id
         self._definition = read_bytes(path).decode()
         self._plain_specials = plain_specials
-        self._by_word = _works_word_by_word(json.loads(self._definition))
+        self._byte_kinds = _byte_kinds(json.loads(self._definition))
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
@@ -76,51 +93,55 @@ class DocumentEncoder:
         tokenizer.encode_special_tokens = self._plain_specials
         return tokenizer
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` end to end, and the bounds of each text. Null counts as empty."""
-        ids, bounds = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
-        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few megabytes of ``texts`` at a time: their slice, their ids end to end, and each text's bounds.
+
+        Null counts as the empty text.
+        """
+        encode = self._encode_by_word if self._byte_kinds else self._encode_whole
+        for portion in portions(texts, _PORTION_BYTES):
+            ids, bounds = encode(texts[portion])
+            ended = np.insert(ids, bounds[1:], self._end_id).astype(ID_TYPE, copy=False)
+            yield portion, ended, bounds + np.arange(len(bounds))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-        return np.concatenate([np.empty(0, ID_TYPE), *ids]), bounds_of(list(map(len, ids)))
+        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        return np.concatenate(ids), bounds_of(list(map(len, ids)))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, word_bounds = _split(texts)
+        words, word_bounds = self._split(texts)
         distinct = words.dictionary_encode()
-        encoded = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._encode_words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
         uses = distinct.indices.to_numpy()
         used_lengths = lengths[uses]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(bounds_of(lengths)[uses], used_lengths)]
+        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(bounds_of(lengths)[uses], used_lengths)]
         return ids, bounds_of(used_lengths)[word_bounds]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        data, text_starts = joined_bytes(texts)
+        kinds = np.frombuffer((b" " + data).translate(self._byte_kinds), np.uint8)
+        before, here = kinds[:-1], kinds[1:]
+        at_mark = (before == _LETTER) & (here == _MARK)
+        starts = np.flatnonzero(at_mark | (before == _BLANK) & (here != _BLANK))
+        ends = np.flatnonzero(at_mark | (before != _BLANK) & (here == _BLANK))
+        packed = np.frombuffer(data.translate(None, string.whitespace.encode()), np.uint8)
+        return as_binaries(packed, bounds_of(ends - starts)), np.searchsorted(starts, text_starts)
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        encoded = list(map(self._memo.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([words[place].decode() for place in places])):
-                encoded[place] = self._memo[words[place]] = ids
-                self._memo_bytes += _BYTES_PER_MEMO_ENTRY + len(words[place]) + len(ids)
+        encoded, model = list(map(self._memo.get, words)), self._tokenizer.model
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            word = words[place].decode()
+            if _LATIN_WORD.fullmatch(word):
+                symbols = word.lower()
+                if not word.isascii():
+                    symbols = symbols.encode().decode("latin-1").translate(_INVISIBLE_BYTES)
+                ids = [token.id for token in model.tokenize(symbols)]
+            else:
+                ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+            encoded[place] = self._memo[words[place]] = array("I", ids).tobytes()
+            self._memo_bytes += _BYTES_PER_MEMO_ENTRY + len(word) + len(encoded[place])
         return encoded
-
-    def _encode_words(self, words: list[str]) -> np.ndarray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return as_binaries(np.array(encoding.ids, ID_TYPE), bounds).to_numpy(zero_copy_only=False)
-
-
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut at white space, and between an ASCII letter and a comma or full stop."""
-    data, text_starts = joined_bytes(texts)
-    folded = np.frombuffer(b" " + data.translate(BETWEEN_SPACES), np.uint8)
-    before, here = folded[:-1], folded[1:]
-    at_mark = (before >= ord("a")) & (before <= ord("z")) & ((here == ord(",")) | (here == ord(".")))
-    starts = np.flatnonzero(at_mark | (before == SPACE) & (here != SPACE))
-    ends = np.flatnonzero(at_mark | (before != SPACE) & (here == SPACE))
-    packed = np.frombuffer(data.translate(None, b" \t\n\v\f\r"), np.uint8)
-    return as_binaries(packed, bounds_of(ends - starts)), np.searchsorted(starts, text_starts)
