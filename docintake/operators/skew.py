@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docintake.session import materialize
+from docintake.operators.frames import union_all
+from docintake.session import materialize, materialize_and_measure
 
 # Below this many stored bytes per core, a scan has too few row groups to keep every core busy.
 _SMALL_INPUT_PER_CORE = 64 << 20
 _MAX_HOT_KEYS = 1000
 _SKETCH_KEYS = 8192
+_SKETCHES_PER_TASK = 256
 _SALTS_PER_PARTITION = 16
 _MAX_SALTS = 4096
 _LEAST_HOT_ROWS = 100
+_MAX_BITMAP_WORDS = 1 << 22
 
 
 def source_bytes(frame: DataFrame) -> int:
@@ -46,21 +50,59 @@ def spread(frame: DataFrame, *keep_together: str, small_per_core: int = _SMALL_I
     return frame.repartition(cores, *keep_together)
 
 
-def salts_per_key(keys: DataFrame) -> dict[int, int]:
-    """The values of the bigint column ``key`` that fill half a shuffle partition, and into how many parts to cut each.
+def keep_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The heavy ``rows`` whose id is in the only column of ``ids``, picked where they are read.
 
-    It takes one pass with a frequent-items sketch, whose error is well below the share that counts as hot.
+    The ids are broadcast as a bitmap of at most four million 64-bit words. If they need more, the
+    bitmap is folded to that size, and only the rows that pass it are shuffled for an exact join.
     """
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {_SKETCH_KEYS})")
-    candidates, total = keys.agg(frequent, F.count("*")).first()
-    least = max(_LEAST_HOT_ROWS, total / min(2 * partitions, _MAX_HOT_KEYS))
+    [name] = ids.columns
+    if fits_broadcast(ids):
+        return rows.join(F.broadcast(ids), name, "left_semi")
+    word, bit = F.shiftright(name, 6), F.expr(f"shiftleft(1L, int({name} & 63))")
+    bitmap, found = materialize_and_measure(
+        ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), words=F.count("*"), first=F.min("_word")
+    )
+    # New ids are mostly higher than old ones, so this bound lets the scan skip the history.
+    rows = rows.where(F.col(name) >= (found["first"] or 0) * 64)
+    is_folded = found["words"] > _MAX_BITMAP_WORDS
+    if is_folded:
+        word, folded = word.bitwiseAND(_MAX_BITMAP_WORDS - 1), F.col("_word").bitwiseAND(_MAX_BITMAP_WORDS - 1)
+        bitmap = bitmap.groupBy(folded.alias("_word")).agg(F.bit_or("_bits").alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    marked = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return marked.join(ids, name, "left_semi") if is_folded else marked
+
+
+def hot_keys(*key_frames: DataFrame) -> list[dict[int, int]]:
+    """For each frame of key columns, the hashes of the keys that fill half a shuffle partition, with their salts.
+
+    One job serves all frames. Its frequent-items sketches err by far less than the share that counts as
+    hot, and are merged a few hundred at a time, so that no task has to read them all.
+    """
+    partitions = int(key_frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_share = 1 / min(2 * partitions, _MAX_HOT_KEYS)
+    tasks = F.floor(F.spark_partition_id() / _SKETCHES_PER_TASK).alias("tasks")
+    hashed = union_all(
+        keys.select(F.lit(place).alias("frame"), tasks, F.xxhash64(*keys.columns).alias("key"))
+        for place, keys in enumerate(key_frames)
+    )
+    frequent = F.expr(f"approx_top_k(key, {2 * _MAX_HOT_KEYS}, {_SKETCH_KEYS})").alias("frequent")
+    sketched = hashed.groupBy("frame", "tasks").agg(frequent, F.count("*").alias("total"))
+    notable = F.filter("frequent", lambda entry: entry["count"] >= F.greatest(F.col("total") * hot_share / 2, F.lit(2)))
+    counts, totals = [Counter() for _ in key_frames], Counter()
+    for place, total, candidates in sketched.select("frame", "total", notable).collect():
+        counts[place].update(dict(candidates))
+        totals[place] += total
     # Salts land on partitions by hash, so it takes many per partition to even out.
-    return {
-        key: min(math.ceil(_SALTS_PER_PARTITION * partitions * count / total), _MAX_SALTS)
-        for key, count in candidates
-        if count >= least
-    }
+    return [
+        {
+            key: min(math.ceil(_SALTS_PER_PARTITION * partitions * count / totals[place]), _MAX_SALTS)
+            for key, count in counted.items()
+            if count >= max(_LEAST_HOT_ROWS, totals[place] * hot_share)
+        }
+        for place, counted in enumerate(counts)
+    ]
 
 
 def join_lookup(
@@ -71,6 +113,7 @@ def join_lookup(
     *,
     spread_by: Sequence[str],
     keys_like: DataFrame | None = None,
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, however unevenly ``rows`` uses the keys.
 
@@ -80,19 +123,21 @@ def join_lookup(
     each key as widely as its count needs, and only their lookup rows are copied to match.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. When ``rows`` is costly to
-    compute, ``keys_like`` names a cheaper frame with about the same mix of keys.
+    compute, ``keys_like`` names a cheaper frame with about the same mix of keys. A caller with
+    several joins can find all their :func:`hot_keys` at once and pass each join its own as ``hot``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     if fits_broadcast(rows):
         return rows.join(lookup.join(F.broadcast(rows.select(*on)), list(on), "left_semi"), list(on), how)
 
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    hot = salts_per_key((rows if keys_like is None else keys_like).select(key.alias("key")))
+    typed = [F.col(name).cast(rows.schema[name].dataType) for name in on]
+    if hot is None:
+        [hot] = hot_keys((rows if keys_like is None else keys_like).select(*typed))
     if not hot:
         return rows.join(lookup, list(on), how)
     salts = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")
-    n_salts = F.coalesce(F.try_element_at(salts, key), F.lit(1))
+    n_salts = F.coalesce(F.try_element_at(salts, F.xxhash64(*typed)), F.lit(1))
     salt, every_salt = F.pmod(F.hash(*spread_by), n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
     salted = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
     return salted.drop("_salt")

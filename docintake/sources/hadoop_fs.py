@@ -23,7 +23,13 @@ def literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the direct subfolders that a Spark write has completed."""
-    filesystem, pattern = _resolve(spark, f"{literal(folder)}/*/_SUCCESS")
+def finished_subfolders(spark: SparkSession, folder: str, below: str = "*") -> list[str]:
+    """Names of the subfolders, direct or matching the glob ``below``, that a Spark write has completed."""
+    filesystem, pattern = _resolve(spark, f"{literal(folder)}/{below}/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or []]
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` so that :func:`finished_subfolders` lists it."""
+    filesystem, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    filesystem.createNewFile(marker)

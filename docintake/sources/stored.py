@@ -3,12 +3,15 @@
 Each load is one Spark write into a subfolder of its own and counts only once that write has
 finished. A stopped load therefore leaves the table as it was, a replayed one is recognised by its
 name, and nothing is ever overwritten. A table takes one writer at a time.
+
+Loads are found by their number or name, so adding one never lists the earlier ones.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -38,37 +41,47 @@ class AppendTable:
         self._schema: StructType | None = None
 
     def n_loads(self) -> int:
-        """How many loads have been finished."""
-        return _count(self._loads())
+        """How many loads have been finished. Their numbers have no gaps, so a few probes find the last."""
+        beyond = 1
+        while self._load_at(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: not self._load_at(number))
 
     def read(self) -> DataFrame:
         """The table as of its last finished load."""
-        return self._read(self._loads())
+        return self._read(self._finished("[0-9]*"))
 
     def load(self, rows: DataFrame, name: str = "") -> bool:
         """Store ``rows``, unless a load with this ``name`` is already in; says whether they were stored."""
         if not re.fullmatch(r"\w*", name, re.ASCII):
             raise ValueError(f"A load's name has only letters, digits and underscores, unlike {name!r}.")
-        loads = self._loads()
-        if name and any(load.name == name for load in loads):
-            return False
-        holds_from, content = self._content(rows, loads)
+        number, attempts = self.n_loads(), f"{self._path}/names/{name}"
+        if name:
+            earlier = (self._load_at(int(tried)) for tried in hadoop_fs.finished_subfolders(self._spark, attempts))
+            if any(load and load.name == name for load in earlier):
+                return False
+            hadoop_fs.mark_finished(self._spark, f"{attempts}/{number}")
+        holds_from, content = self._content(rows, number)
         writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._path}/{_count(loads):08d}-{holds_from:08d}-{name}-{uuid.uuid4().hex}")
+        writer.parquet(f"{self._path}/{number:08d}/{number:08d}-{holds_from:08d}-{name}-{uuid.uuid4().hex}")
         self._schema = content.schema
         return True
 
-    def _content(self, rows: DataFrame, loads: list[_Load]) -> tuple[int, DataFrame]:
-        return _count(loads), rows
+    def _content(self, rows: DataFrame, number: int) -> tuple[int, DataFrame]:
+        return number, rows
 
     def _read(self, loads: list[_Load]) -> DataFrame:
         if not loads:
             raise FileNotFoundError(f"Nothing has been loaded into {self._path}.")
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(hadoop_fs.literal(f"{self._path}/{load.folder}") for load in loads))
+        return reader.parquet(*(hadoop_fs.literal(f"{self._path}/{load.number:08d}/{load.folder}") for load in loads))
+
+    def _load_at(self, number: int) -> _Load | None:
+        return next(iter(self._finished(f"{number:08d}")), None)
 
-    def _loads(self) -> list[_Load]:
-        matches = filter(None, map(_LOAD_FOLDER.fullmatch, hadoop_fs.finished_subfolders(self._spark, self._path)))
+    def _finished(self, numbers: str) -> list[_Load]:
+        folders = hadoop_fs.finished_subfolders(self._spark, self._path, f"{numbers}/*")
+        matches = filter(None, map(_LOAD_FOLDER.fullmatch, folders))
         return sorted(_Load(int(hit["number"]), int(hit["holds_from"]), hit["name"], hit[0]) for hit in matches)
 
 
@@ -78,8 +91,8 @@ class MergeTable(AppendTable):
     ``combine`` reduces any rows to one per key, with the same columns, and must not care in which
     portions it meets them. Most loads write only their own combined rows, which readers merge in. Once
     readers would need more than ``max_parts`` subfolders, a load also takes in the recent ones, but never
-    one that is larger than all after it. A small load thus does not rewrite a large table. Subfolders
-    that were taken in are no longer read and may be archived.
+    one that is larger than all after it. A small load thus does not rewrite a large table. The data
+    files of subfolders that were taken in are no longer read, and may be archived if ``_SUCCESS`` stays.
     """
 
     def __init__(
@@ -90,25 +103,21 @@ class MergeTable(AppendTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = _still_needed(self._loads())
+        parts = self._still_needed(self.n_loads())
         return self._combine(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
-    def _content(self, rows: DataFrame, loads: list[_Load]) -> tuple[int, DataFrame]:
-        parts = _still_needed(loads)
+    def _content(self, rows: DataFrame, number: int) -> tuple[int, DataFrame]:
+        parts = self._still_needed(number)
         if len(parts) < self._max_parts:
-            return _count(loads), self._combine(rows)
+            return number, self._combine(rows)
         while len(parts) > 1 and source_bytes(self._read(parts[:1])) > source_bytes(self._read(parts[1:])):
             parts = parts[1:]
         return parts[0].holds_from, self._combine(rows.unionByName(self._read(parts)))
 
-
-def _count(loads: list[_Load]) -> int:
-    return loads[-1].number + 1 if loads else 0
-
-
-def _still_needed(loads: list[_Load]) -> list[_Load]:
-    """The loads that no later one has taken in."""
-    parts: list[_Load] = []
-    for load in loads:
-        parts = [part for part in parts if part.number < load.holds_from] + [load]
-    return parts
+    def _still_needed(self, n_loads: int) -> list[_Load]:
+        """The loads that no later one has taken in, found by going back from the last."""
+        parts: list[_Load] = []
+        while n_loads:
+            parts.insert(0, self._load_at(n_loads - 1))
+            n_loads = parts[0].holds_from
+        return parts
