@@ -1,39 +1,78 @@
-"""Strict parsing of JSON records in which any field may be missing or of the wrong type.
+"""Strict parsing of JSON records in which any field may be missing, repeated, deeply nested or of the wrong type.
 
-Fields are declared as ``variant`` and narrowed afterwards, so one odd field costs that field
-and not the whole record.
+Every field is first taken as text and narrowed afterwards, so one odd field costs that field and not
+the whole record. Spark skips all other fields without recursion, at any depth, and lets the last of two
+equal keys win. It would not tell the string "5" from the number 5, so a tag is put at the start of
+every string, keys included, before parsing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TAG = "s"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
+
+
+def _tagged(text: str) -> Column:
+    return F.regexp_replace(text, _STRING, f'"{_TAG}$1')
 
 
-def with_json_object(frame: DataFrame, text: str, schema: str, name: str) -> DataFrame:
-    """Add the struct ``name``, parsed from the column ``text``; null unless that is exactly one JSON object."""
-    # On its own, the parser ignores whatever follows the first value. Inside a list it has to read on.
-    listed = F.from_json(F.concat(F.lit("["), F.col(text), F.lit(",null]")), f"array<struct<{schema}>>", _STRICT)
+def _fields(keys: Sequence[str], prefix: str = "") -> str:
+    """Struct fields for ``keys``, where ``a.b`` is the key ``b`` of the object at ``a``."""
+    inner: dict[str, list[str]] = {}
+    for key in keys:
+        outer, *rest = key.split(".", 1)
+        inner.setdefault(outer, []).extend(rest)
+    types = {key: f"struct<{_fields(rest, prefix)}>" if rest else "string" for key, rest in inner.items()}
+    return ", ".join(f"`{prefix}{key}`: {kind}" for key, kind in types.items())
+
+
+def with_json_object(frame: DataFrame, text: str, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the struct ``name`` with the values of ``keys``; null unless the column ``text`` is exactly one object."""
+    # On its own, the parser ignores whatever follows the first value. Inside a list it has to read on to
+    # the end mark, which no text can forge, because its key has no tag.
+    listed = F.concat(F.lit("["), _tagged(text), F.lit(',{"_end":0}]'))
+    items = F.from_json(listed, f"array<struct<{_fields(keys, _TAG)}, _end: string>>", _OPTIONS)
     # The one-row generator keeps later filters from being pushed down with a copy of the parse.
-    parsed = frame.withColumn(name, F.explode(F.array(listed)))
-    items = F.col(name)
-    return parsed.withColumn(name, F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0)))
+    parsed, items = frame.withColumn(name, F.explode(F.array(items))), F.col(name)
+    record = F.get(items, 0).dropFields("_end").cast(f"struct<{_fields(keys)}>")
+    return parsed.withColumn(name, F.when((F.size(items) == 2) & F.get(items, 1)["_end"].isNotNull(), record))
+
+
+def has_null(text: str, key: str) -> Column:
+    """Whether the object in the column ``text`` holds a null and has ``key``, which a null value does not show."""
+    without_nulls = F.replace(_tagged(text), F.lit("null"), F.lit("true"))
+    value = F.from_json(without_nulls, f"struct<{_fields([key], _TAG)}>", _OPTIONS)[_TAG + key]
+    return F.col(text).contains("null") & value.isNotNull()
+
+
+def members(value: Column, *keys: str) -> Column:
+    """A struct with the values of ``keys`` in a JSON object; null for a value of another type."""
+    parsed = F.from_json(value, f"struct<{_fields(keys, _TAG)}>", _OPTIONS).cast(f"struct<{_fields(keys)}>")
+    return F.when(value.startswith("{"), parsed)
+
+
+def member(value: Column, key: str) -> Column:
+    """The value of one ``key`` in a JSON object."""
+    return members(value, key)[key]
 
 
-def string_at(value: Column, path: str = "$") -> Column:
-    """The JSON string at ``path``; null if there is none, or a value of another type."""
-    found = value if path == "$" else F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", found.try_cast("string"))
+def as_string(value: Column) -> Column:
+    """A JSON string; null for a value of another type."""
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
 
 
-def integer_at(value: Column, path: str = "$") -> Column:
-    """The 64-bit integer at ``path``, written as a number or as a string of digits; else null."""
-    # Going through text refuses fractions and booleans, which a direct cast would turn into integers.
-    return F.try_variant_get(value, path, "string").try_cast("bigint")
+def as_integer(value: Column) -> Column:
+    """A 64-bit integer, written as a number or as a string of digits; else null."""
+    return F.coalesce(as_string(value), value).try_cast("bigint")
 
 
-def array_at(value: Column, path: str = "$") -> Column:
-    """The elements of the JSON array at ``path``; empty if there is none."""
-    return F.coalesce(F.try_variant_get(value, path, "array<variant>"), F.array().cast("array<variant>"))
+def as_array(value: Column) -> Column:
+    """The elements of a JSON array; empty for a value of another type."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>", _OPTIONS)).otherwise(F.array())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.operators import labels
+from docintake.operators.rejects import report
 from docintake.sources import mail_api
 from docintake.sources.tables import read_table
 
@@ -43,11 +44,10 @@ def ingest_labelled_mail(
 ) -> DataFrame:
     """The full latest records of the messages that carry the labels called ``names``.
 
-    Given a new folder in ``failures``, the error and malformed responses are written there.
+    The error and malformed responses are listed in the new folder ``failures``, by default below the shared one.
     """
     responses = _responses(spark, data_dir)
-    if failures:
-        mail_api.failures(responses).write.parquet(failures)
+    report(mail_api.failures(responses), failures)
     return labels.labelled_records(responses, names)
 
 

@@ -15,6 +15,7 @@ from docintake.models import stored
 from docintake.models.interfaces import Classifier, Tokenizer
 from docintake.operators import evaluation, sentiment, training
 from docintake.operators.frames import literal_frame, union_all
+from docintake.operators.rejects import set_aside
 from docintake.operators.skew import earliest_rows, spread, top_rows
 from docintake.session import new_folder
 from docintake.sources.posts import parse_posts, read_posts, well_formed
@@ -77,16 +78,16 @@ def score_sentiment(
     model: tuple[Tokenizer, Classifier] | None = None,
     *,
     batch_size: int = sentiment.BATCH_SIZE,
-    report_malformed: bool = False,
+    rejects: str | None = None,
 ) -> DataFrame:
     """A negative and a positive probability for every well-formed post; null where it has no text.
 
-    With ``report_malformed``, the other lines are listed too, with their text in ``corrupt_line``.
+    The other lines are listed in the new folder ``rejects``, by default below the shared one.
     """
     model = model or stored.sentiment_model(read_table(spark, data_dir, "model_tokens"))
     posts = sentiment.score_texts(parse_posts(_lines(spark, data_dir), ["text"]), *model, batch_size=batch_size)
     scores = posts.select("line_id", "text", "negative", "positive", "corrupt_line")
-    return scores if report_malformed else well_formed(scores)
+    return set_aside(scores, rejects, "corrupt_line")
 
 
 def score_text_sources(spark: SparkSession, data_dir: str) -> DataFrame:

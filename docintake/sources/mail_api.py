@@ -8,47 +8,62 @@ object without an ``error``; :func:`failures` lists all others.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docintake.functions.json_records import array_at, integer_at, string_at, with_json_object
+from docintake.functions.arrays import apply
+from docintake.functions.json_records import (
+    as_array,
+    as_integer,
+    as_string,
+    has_null,
+    member,
+    members,
+    with_json_object,
+)
 from docintake.operators.arrow_stages import expand_rows
 from docintake.operators.skew import latest_rows
 
 _RECENCY = ("fetched_at", "response_id")
 # The first and last millisecond of the years 1 to 9999.
 _EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+_JSON_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{}]|[^\s,:\[\]{}]+')
 
 
 def _instant(value: Column) -> Column:
-    millis = integer_at(value)
+    millis = as_integer(value)
     return F.when(millis.between(*_EPOCH_MILLIS_RANGE), F.timestamp_millis(millis))
 
 
-def _header(payload: Column, name: str) -> Column:
-    named = F.filter(array_at(payload, "$.headers"), lambda header: F.lower(string_at(header, "$.name")) == name)
-    return string_at(F.get(named, 0), "$.value")
+def _header(headers: Column, name: str) -> Column:
+    parsed = F.transform(as_array(headers), lambda header: members(header, "name", "value"))
+    named = F.filter(parsed, lambda header: F.lower(as_string(header["name"])) == name)
+    return apply(as_string, F.get(named, 0).value)
 
 
 # Each column of a message with the JSON field that it comes from and how that is read.
 _MESSAGE_COLUMNS = {
-    "message_id": ("id", string_at),
-    "thread_id": ("threadId", string_at),
+    "message_id": ("id", as_string),
+    "thread_id": ("threadId", as_string),
     "internal_date": ("internalDate", _instant),
-    "label_ids": ("labelIds", lambda ids: F.transform(array_at(ids), lambda label_id: string_at(label_id))),
-    "snippet": ("snippet", string_at),
-    "mime_type": ("payload", lambda payload: string_at(payload, "$.mimeType")),
-    "from_header": ("payload", lambda payload: _header(payload, "from")),
-    "subject": ("payload", lambda payload: _header(payload, "subject")),
+    "label_ids": ("labelIds", lambda ids: F.transform(as_array(ids), as_string)),
+    "snippet": ("snippet", as_string),
+    "mime_type": ("payload.mimeType", as_string),
+    "from_header": ("payload.headers", lambda headers: _header(headers, "from")),
+    "subject": ("payload.headers", lambda headers: _header(headers, "subject")),
 }
 
 
+def _is_usable() -> Column:
+    return F.isnotnull("_answer") & F.isnull("_answer.error") & ~has_null("body", "error")
+
+
 def _usable(responses: DataFrame, endpoint: str, fields: Sequence[str]) -> DataFrame:
-    schema = ", ".join(f"{field} variant" for field in dict.fromkeys(["error", *fields]))
-    parsed = with_json_object(responses.where(F.col("endpoint") == endpoint), "body", schema, "_answer")
-    return parsed.where(F.col("_answer").isNotNull() & F.col("_answer.error").isNull())
+    answers = responses.where(F.col("endpoint") == endpoint)
+    return with_json_object(answers, "body", ["error", *fields], "_answer").where(_is_usable())
 
 
 def failures(responses: DataFrame) -> DataFrame:
@@ -56,41 +71,35 @@ def failures(responses: DataFrame) -> DataFrame:
     answer, error = F.col("_answer"), F.col("_answer.error")
     kind = F.when(F.col("body").isNull(), "no_body").when(answer.isNull(), "malformed").otherwise("api_error")
     return (
-        with_json_object(responses, "body", "error variant", "_answer")
-        .where(answer.isNull() | error.isNotNull())
+        with_json_object(responses, "body", ["error"], "_answer")
+        .where(~_is_usable())
         .select(
             "response_id",
             "mailbox",
             "endpoint",
             kind.alias("kind"),
-            integer_at(error, "$.code").try_cast("int").alias("error_code"),
-            string_at(error, "$.message").alias("error_message"),
+            apply(as_integer, member(error, "code")).try_cast("int").alias("error_code"),
+            apply(as_string, member(error, "message")).alias("error_message"),
         )
     )
 
 
 def current_labels(responses: DataFrame) -> DataFrame:
     """The entries of each mailbox's latest usable label list: ``label_idx``, ``label_id``, ``name``, ``label_type``."""
-    entries = F.transform(
-        array_at(F.col("_answer.labels")),
-        lambda entry: F.struct(
-            string_at(entry, "$.id").alias("label_id"),
-            string_at(entry, "$.name").alias("name"),
-            string_at(entry, "$.type").alias("label_type"),
-        ),
-    )
-    lists = _usable(responses, "labels", ["labels"]).select("mailbox", *_RECENCY, entries.alias("entries"))
-    latest = latest_rows(lists, ["mailbox"], _RECENCY)
-    return latest.select("mailbox", F.posexplode("entries").alias("label_idx", "entry")).select(
-        "mailbox", "label_idx", "entry.*"
+    lists = _usable(responses, "labels", ["labels"]).select("mailbox", *_RECENCY, "_answer.labels")
+    entries = F.transform(as_array(F.col("labels")), lambda entry: members(entry, "id", "name", "type"))
+    listed = latest_rows(lists, ["mailbox"], _RECENCY).select(
+        "mailbox", F.posexplode(entries).alias("label_idx", "entry")
     )
+    columns = {"label_id": "entry.id", "name": "entry.name", "label_type": "entry.type"}
+    return listed.withColumns({name: as_string(F.col(field)) for name, field in columns.items()}).drop("entry")
 
 
 def message_records(responses: DataFrame, columns: Sequence[str] = tuple(_MESSAGE_COLUMNS)) -> DataFrame:
     """The usable message responses with the typed ``columns`` added; only the fields asked for are built."""
     readers = {name: _MESSAGE_COLUMNS[name] for name in columns if name not in responses.columns}
     records = _usable(responses, "message", [field for field, _ in readers.values()])
-    typed = {name: read(F.col("_answer")[field]) for name, (field, read) in readers.items()}
+    typed = {name: read(F.col(f"_answer.{field}")) for name, (field, read) in readers.items()}
     return records.withColumns(typed).drop("_answer")
 
 
@@ -118,8 +127,29 @@ def _from_url_safe_base64(text: Column) -> Column:
     return F.when(text.rlike(r"\A[A-Za-z0-9_-]*={0,2}\z"), F.try_to_binary(standard, F.lit("base64")))
 
 
+def _load_tree(body: str) -> dict:
+    """The containers and strings of a body that is known to be valid JSON."""
+    try:
+        return json.loads(body, parse_int=len)
+    except (RecursionError, ValueError):
+        return _load_without_recursion(body)
+
+
+def _load_without_recursion(body: str) -> dict:
+    open_containers: list[list] = [[]]
+    for token in _JSON_TOKEN.findall(body):
+        if token in ("[", "{"):
+            open_containers.append([])
+        elif token in ("]", "}"):
+            items = open_containers.pop()
+            open_containers[-1].append(items if token == "]" else dict(zip(items[::2], items[1::2])))
+        else:
+            open_containers[-1].append(json.loads(token) if token.startswith('"') else None)
+    return open_containers[0][-1]
+
+
 def _payload_nodes(body: str) -> Iterator[tuple]:
-    waiting, part_idx = [(json.loads(body).get("payload"), 0)], 0
+    waiting, part_idx = [(_load_tree(body).get("payload"), 0)], 0
     while waiting:
         node, depth = waiting.pop()
         if not isinstance(node, dict):

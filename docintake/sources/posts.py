@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 
 from docintake.functions import paths
 from docintake.functions.arrays import apply
-from docintake.functions.json_records import array_at, integer_at, string_at, with_json_object
+from docintake.functions.json_records import as_array, as_integer, as_string, member, with_json_object
 from docintake.functions.text import iso_instant
 
 
-def _hashtags(entities: Column) -> Column:
-    return F.transform(array_at(entities, "$.hashtags"), lambda hashtag: string_at(hashtag, "$.text"))
+def _hashtags(hashtags: Column) -> Column:
+    return F.transform(as_array(hashtags), lambda hashtag: apply(as_string, member(hashtag, "text")))
 
 
 # Each column with the JSON field that it comes from and how that is read.
 _COLUMNS = {
-    "post_id": ("id", integer_at),
-    "created_at": ("created_at", lambda value: apply(iso_instant, value.try_cast("string"))),
-    "user_id": ("user", lambda user: integer_at(user, "$.id")),
-    "lang": ("lang", string_at),
-    "text": ("full_text", string_at),
-    "hashtags": ("entities", _hashtags),
+    "post_id": ("id", as_integer),
+    "created_at": ("created_at", lambda value: apply(iso_instant, as_string(value))),
+    "user_id": ("user.id", as_integer),
+    "lang": ("lang", as_string),
+    "text": ("full_text", as_string),
+    "hashtags": ("entities.hashtags", _hashtags),
 }
 POST_COLUMNS = ("post_id", "created_at", "user_id", "lang", "text")
 
@@ -35,11 +35,10 @@ def parse_posts(lines: DataFrame, columns: Sequence[str] = POST_COLUMNS, *, stri
     A line that is not one complete JSON object keeps its text in ``corrupt_line`` and is otherwise
     null. With ``strict``, such a line fails the job instead.
     """
-    schema = ", ".join(f"{_COLUMNS[name][0]} variant" for name in columns)
-    parsed, post = with_json_object(lines, "line", schema, "_post"), F.col("_post")
+    parsed, post = with_json_object(lines, "line", [_COLUMNS[name][0] for name in columns], "_post"), F.col("_post")
     if strict:
         parsed = parsed.where(F.assert_true(post.isNotNull(), F.concat(F.lit("Malformed line: "), "line")).isNull())
-    typed = {name: _COLUMNS[name][1](post[_COLUMNS[name][0]]) for name in columns}
+    typed = {name: _COLUMNS[name][1](F.col(f"_post.{_COLUMNS[name][0]}")) for name in columns}
     return parsed.withColumns({**typed, "corrupt_line": F.when(post.isNull(), F.col("line"))}).drop("line", "_post")
 
 

@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from docintake.operators import labels
 from docintake.sources import mail_api
+from docintake.sources.posts import parse_posts
 from tests.support.comparing import assert_rows, rows_of
 from tests.support.tables import at, frame
 
@@ -83,3 +86,36 @@ def test_parts_are_flattened_at_any_depth_and_their_data_decoded(spark):
     rows = [row[1:] for row in sorted(rows_of(parts, "part_idx", "depth", "filename", "attachment_id", "data"))]
     assert rows[:201] == [(depth, None, None, None) for depth in range(201)]
     assert rows[201:] == [*((201, None, None, data) for data in decoded.values()), (1, "last", "x", None)]
+
+
+@pytest.mark.parametrize("depth", [520, 20_000])
+def test_no_depth_makes_a_record_malformed(spark, depth):
+    nested = '{"mimeType": "m", "size": -1e5, "parts": [' * depth + '{"filename": "\\"]}"}' + "]}" * depth
+    responses = responses_of(spark, ("a", "message", 1, f'{{"payload": {nested}, "n": {"9" * 5000}, "id": "deep"}}'))
+    assert mail_api.failures(responses).isEmpty()
+    assert rows_of(mail_api.message_records(responses), "message_id", "mime_type") == [("deep", "m")]
+    expected = [*((level, None) for level in range(depth)), (depth, '"]}')]
+    assert sorted(rows_of(mail_api.record_parts(responses), "depth", "filename")) == expected
+
+
+def test_no_text_can_pass_for_one_object_by_closing_the_parsers_list(spark):
+    endings = [",null] junk", ",{}] ", ',{"_end":0}]', ',{"\\u005fend":0}] x', "]", ",", ',"', " null"]
+    texts = ['{"id":1,"full_text":"a","payload":{}}' + ending for ending in endings]
+    responses = responses_of(spark, *(("a", "message", 1, text) for text in texts))
+    assert rows_of(mail_api.failures(responses), "kind") == [("malformed",)] * len(texts)
+    assert mail_api.record_parts(responses).isEmpty()
+    assert_rows(parse_posts(responses.selectExpr("body AS line"), ["text"]), [(None, text) for text in texts])
+
+
+def test_repeated_keys_hide_nothing_and_strings_do_not_pass_for_objects(spark):
+    bodies = [
+        '{"error": {"code": 1, "code": 2, "message": "m"}}',
+        '{"id": "1", "payload": {"x": 1, "x": 2, "mimeType": "t", "headers": [{"name": "From", "value": "f"}]}}',
+        '{"id": "2", "payload": "{\\"mimeType\\": \\"t\\"}", "snippet": "\\"error\\": null"}',
+    ]
+    responses = responses_of(spark, *(("a", "message", 1, body) for body in bodies))
+    assert rows_of(mail_api.failures(responses), "kind", "error_code", "error_message") == [("api_error", 2, "m")]
+    records = mail_api.message_records(responses)
+    assert rows_of(records, "message_id", "mime_type", "from_header") == [("1", "t", "f"), ("2", None, None)]
+    line = '{"user": {"a": 1, "a": 2, "id": 7}, "entities": {"hashtags": [{"text": "x", "text": "y"}]}}'
+    assert rows_of(parse_posts(frame(spark, "line string", [(line,)]), ["user_id", "hashtags"])) == [(7, ["y"], None)]
