@@ -7,8 +7,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docintake.functions.arrays import apply
 from docintake.functions.text import strip
 
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_COMMENT = r"\((?:[^()\\]++|\\.|\([^()]*+\))*+\)"
+ENCODED_WORD = r"=\?[^?\s]+\?[bBqQ]\?[ ->@-~]*\?="
+_ADDRESS = rf'(?:{_QUOTED}|(?<![^\s<>:"])[^\s<>:"@]++)@[^\s<>"]++'
+
 
 def header_block(raw: Column) -> Column:
     """The unfolded lines before the first empty one, each preceded by a line feed."""
@@ -20,3 +26,18 @@ def header_block(raw: Column) -> Column:
 def header_value(block: Column, name: str) -> Column:
     """The stripped value of the first header called ``name``, in any case; null if there is none."""
     return strip(F.get(F.regexp_extract_all(block, F.lit(rf"(?i)\n{re.escape(name)}[ \t]*:([^\n]*)")), 0))
+
+
+def first_address(value: Column) -> Column:
+    """The first address of an address header, lower-cased; null if there is none.
+
+    A display name may itself look like an address, so the one in angle brackets always comes first.
+    """
+
+    def address_in(mailbox: Column) -> Column:
+        in_brackets = F.regexp_substr(mailbox, F.lit(r"<[^<>@]*+@[^<>]*+>(?=[^<>]*+\z)"))
+        return F.lower(F.regexp_substr(F.coalesce(in_brackets, mailbox), F.lit(_ADDRESS)))
+
+    without_names = F.regexp_replace(value, rf"({_QUOTED}@)|{_QUOTED}|{_COMMENT}|{ENCODED_WORD}", "$1")
+    mailboxes = F.regexp_extract_all(without_names, F.lit(rf'(?:<[^<>]*+>|{_QUOTED}|[^,;])++'), 0)
+    return apply(address_in, F.get(F.filter(mailboxes, lambda mailbox: mailbox.contains("@")), 0))

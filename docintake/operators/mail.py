@@ -8,17 +8,21 @@ output table itself, in the same write as the output.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docintake.functions import paths
 from docintake.functions.mail_headers import header_block, header_value
 from docintake.operators import graphs, mime
-from docintake.operators.frames import without_errors
-from docintake.operators.skew import earliest_rows, fits_broadcast, join_lookup, spread, with_true_size
+from docintake.operators.rejects import report
+from docintake.operators.skew import earliest_rows, join_lookup, keep_ids, spread, with_true_size
 from docintake.session import materialize
 from docintake.sources import loose_files
-from docintake.sources.stored import AppendTable
+from docintake.sources.stored import AppendTable, MergeTable
 
 MESSAGE_KEY = ("mailbox", "message_uid")
 
@@ -34,9 +38,11 @@ def search_inbox(fetches: DataFrame, sender: str) -> DataFrame:
     Like an IMAP search, ``sender`` may be any part of the From header, in any case.
     """
     is_from_sender = F.lower(header_value(header_block(F.col("raw")), "From")).contains(sender.lower())
-    flags = {"unseen": ~F.col("seen").eqNullSafe(True), "from_sender": is_from_sender.eqNullSafe(True)}
-    inbox = fetched(fetches).where(F.lower("folder") == "inbox")
-    return inbox.withColumns(flags).where(F.col("unseen") | F.col("from_sender"))
+    unseen, from_sender = ~F.col("seen").eqNullSafe(True), is_from_sender.eqNullSafe(True)
+    inbox = fetched(fetches).where(F.lower("folder") == "inbox").drop("unseen", "from_sender")
+    # The one-row generator keeps the search from being pushed below a join that thins the fetches out.
+    flags = F.inline(F.array(F.struct(unseen.alias("unseen"), from_sender.alias("from_sender"))))
+    return inbox.select("*", flags).where("unseen OR from_sender")
 
 
 def once_per_message(fetches: DataFrame) -> DataFrame:
@@ -49,51 +55,79 @@ def _first_fetch_ids(fetches: DataFrame) -> DataFrame:
 
 
 def _attached_parts(fetches: DataFrame, condition: Column) -> DataFrame:
-    parts = mime.explode_parts(spread(fetched(fetches).select("fetch_id", "raw")))
-    is_wanted = F.isnotnull("disposition") & F.isnotnull("payload") & condition
-    return parts.where(is_wanted | F.isnotnull("error")).drop("parent_idx", "disposition", "charset")
+    """The parts that are ``wanted``, damaged, or both."""
+    parts = mime.explode_parts(spread(fetched(fetches).select(*MESSAGE_KEY, "fetch_id", "raw")))
+    is_wanted = (F.isnotnull("disposition") & F.isnotnull("payload") & condition).eqNullSafe(True)
+    marked = parts.withColumn("wanted", is_wanted).drop("parent_idx", "disposition", "charset")
+    return marked.where("wanted OR error IS NOT NULL")
 
 
-def attachments(fetches: DataFrame, condition: Column) -> DataFrame:
+def attachments(fetches: DataFrame, condition: Column, rejects: str | None = None) -> DataFrame:
     """The parts of each message that have a disposition, inline too, and meet ``condition``.
 
-    Messages are opened where they are read, and repeats are dropped afterwards, so only the
-    selected payloads are ever shuffled.
+    Each message's first fetch is opened where it is read. Damaged parts are listed in the new folder
+    ``rejects``, by default below the shared one.
     """
-    parts = without_errors(_attached_parts(fetches, condition))
-    return _first_fetch_ids(fetches).join(parts, "fetch_id").drop("fetch_id")
+    firsts = keep_ids(fetches, _first_fetch_ids(fetches).select("fetch_id"))
+    parts = materialize(_attached_parts(firsts, condition))
+    report(parts.dropna(subset="error"), rejects)
+    return parts.where("wanted").drop("fetch_id", "wanted", "error")
 
 
-def _new_messages(table: AppendTable, matching: DataFrame) -> DataFrame:
-    """The key and first ``fetch_id`` of each message that ``table`` lacks."""
-    firsts = _first_fetch_ids(matching)
-    return with_true_size(firsts.join(table.read(), list(MESSAGE_KEY), "left_anti") if table.n_loads() else firsts)
+@contextmanager
+def _new_mail(fetches: DataFrame, table_path: str, sender: str, consumed: DataFrame | None) -> Iterator[DataFrame]:
+    """The key and first matching ``fetch_id`` of each message that is not yet ``consumed``.
 
+    Narrow columns decide which fetches are searched at all: none of a consumed message, and none that
+    an earlier run searched for this sender. They are noted as searched once the block has ended well.
+    """
+    digest = hashlib.sha256(sender.lower().encode()).hexdigest()
+    searched = MergeTable(fetches.sparkSession, f"{table_path}/searched/{digest}", lambda ids: ids)
+    pending = fetches.select("fetch_id", *MESSAGE_KEY)
+    if searched.n_loads():
+        pending = pending.join(searched.read(), "fetch_id", "left_anti")
+    if consumed is not None:
+        pending = materialize(pending)
+        keys = consumed.select(*MESSAGE_KEY)
+        undelivered = join_lookup(pending, keys, MESSAGE_KEY, "left_anti", spread_by=["fetch_id"])
+        fetches = keep_ids(fetches, undelivered.select("fetch_id"))
+    yield with_true_size(_first_fetch_ids(search_inbox(fetches, sender)))
+    searched.load(pending.select("fetch_id"))
 
-def poll_inbox(fetches: DataFrame, table_path: str, sender: str) -> DataFrame:
-    """Append the matching messages that no earlier poll delivered, with ``poll_no``; returns the whole table.
 
-    The new messages are chosen by their keys alone. In a regular poll they are few, so Spark
-    broadcasts the choice and no message body is shuffled.
-    """
-    table, matching = AppendTable(fetches.sparkSession, table_path), search_inbox(fetches, sender)
-    new = matching.join(_new_messages(table, matching), "fetch_id", "left_semi")
-    table.load(new.withColumn("poll_no", F.lit(table.n_loads() + 1)))
+def poll_inbox(fetches: DataFrame, table_path: str, sender: str) -> DataFrame:
+    """Append the matching messages that no earlier poll delivered, with ``poll_no``; returns the whole table."""
+    table = AppendTable(fetches.sparkSession, table_path)
+    with _new_mail(fetches, table_path, sender, table.read() if table.n_loads() else None) as new:
+        delivered = search_inbox(keep_ids(fetches, new.select("fetch_id")), sender)
+        table.load(delivered.withColumn("poll_no", F.lit(table.n_loads() + 1)))
     return table.read()
 
 
-def ingest_attachments(fetches: DataFrame, table_path: str, sender: str, condition: Column) -> DataFrame:
+def ingest_attachments(
+    fetches: DataFrame, table_path: str, sender: str, condition: Column, rejects: str | None = None
+) -> DataFrame:
     """Store the attachments that meet ``condition`` of new matching inbox mail; returns all stored so far.
 
-    A message without such attachments is stored as one row with a null ``payload``, and a damaged
-    one with its ``error``. One write thus both keeps the attachments and marks their messages as consumed.
+    Each message also gets a row of its own, so one write both keeps the attachments and marks their
+    messages as consumed.
+
+    A damaged message is not consumed. Its readable attachments are stored, its damaged parts are kept
+    with their ``error`` and listed in the new folder ``rejects``, and a later run tries its next fetch.
     """
-    table, matching = AppendTable(fetches.sparkSession, table_path), search_inbox(fetches, sender)
-    new = _new_messages(table, matching)
-    # A few new messages are picked out before parsing. For a backlog, parsing all beats shuffling all.
-    to_open = matching.join(F.broadcast(new), "fetch_id", "left_semi") if fits_broadcast(new) else matching
-    table.load(new.join(_attached_parts(to_open, condition), "fetch_id", "left"))
-    return table.read().where(F.isnotnull("payload")).drop("error")
+    table, key, consumed, salvaged = AppendTable(fetches.sparkSession, table_path), list(MESSAGE_KEY), None, None
+    load_no, content = table.n_loads(), F.xxhash64("filename", "payload").alias("content")
+    if load_no:
+        tried = materialize(table.read().groupBy(*key, "fetch_id").agg(F.count("error").alias("n_faults")))
+        consumed, damaged = tried.where("n_faults = 0"), tried.where("n_faults > 0").select("fetch_id")
+        salvaged = materialize(keep_ids(table.read().where("wanted"), damaged).select(*key, content))
+    with _new_mail(fetches, table_path, sender, consumed) as new:
+        parts = _attached_parts(keep_ids(fetches, new.select("fetch_id")), condition)
+        if salvaged is not None:
+            parts = parts.select("*", content).join(salvaged, [*key, "content"], "left_anti").drop("content")
+        table.load(parts.unionByName(new, allowMissingColumns=True).withColumn("load_no", F.lit(load_no)))
+    report(table.read().where(F.isnotnull("error") & (F.col("load_no") == load_no)), rejects)
+    return table.read().where("wanted").drop("wanted", "error", "load_no")
 
 
 def export_attachments(parts: DataFrame, folder: str) -> DataFrame:

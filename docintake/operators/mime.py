@@ -3,43 +3,36 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import timezone
-from email import errors, header, message_from_bytes, utils
+from email import errors, header, utils
 from email.message import Message
+from email.parser import BytesHeaderParser
 from email.policy import Compat32
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docintake.functions.mail_headers import header_block, header_value
+from docintake.functions.mail_headers import ENCODED_WORD, first_address, header_block, header_value
 from docintake.functions.text import strip
 from docintake.operators.arrow_stages import batched_udf, expand_rows
 from docintake.operators.frames import other_columns
 
 _FOLD = re.compile(r"\r?\n(?=[ \t])")
-_ENCODED_WORD = r"=\?[^?\s]+\?[bBqQ]\?[ ->@-~]*\?="
-_ENCODED_WORDS = re.compile(rf"{_ENCODED_WORD}(?:[ \t]*{_ENCODED_WORD})*")
+_ENCODED_WORDS = re.compile(rf"{ENCODED_WORD}(?:[ \t]*{ENCODED_WORD})*")
+_HEADER_LINES = re.compile(rb"(?:(?:From |[!-9;-~]*:|[ \t])[^\r\n]*(?:\r\n|\r|\n|\Z))*(?:\r\n|\r|\n)?")
+_BOUNDARY_END = re.compile(rb"(--)?[ \t]*(?:\r\n|\r|\n|\Z)")
 _PART_COLUMNS = """part_idx int, parent_idx int, content_type string, disposition string, filename string,
     charset string, payload binary, error string"""
-# What the standard parser raises on messages that are malformed or nested beyond reason.
-_DAMAGE = (errors.MessageError, ValueError, LookupError, TypeError, RecursionError)
-# Newer Pythons reject a whole header over one unquoted comma unless told otherwise.
-_LENIENT = {"strict": False} if getattr(utils, "supports_strict_parsing", False) else {}
+# What the standard parser raises on malformed headers.
+_DAMAGE = (errors.MessageError, ValueError, LookupError, TypeError)
 
 
 def sender(block: Column) -> Column:
     """The first address in the From header of a header ``block``, lower-cased and without its display name."""
-
-    def first_address(value: str | None) -> str | None:
-        try:
-            found = utils.getaddresses([value or ""], **_LENIENT)
-        except _DAMAGE:
-            return None
-        return next((address.lower() for _, address in found if "@" in address), None)
-
-    return batched_udf(first_address, "string")(header_value(block, "From"))
+    return first_address(header_value(block, "From"))
 
 
 def subject(block: Column) -> Column:
@@ -89,8 +82,9 @@ def parse_headers(messages: DataFrame) -> DataFrame:
 def explode_parts(messages: DataFrame) -> DataFrame:
     """Replace ``raw`` with one row per MIME part, numbered depth-first in ``part_idx`` from the message itself.
 
-    ``payload`` holds the bytes after transfer decoding and is null for containers. A message too
-    damaged to walk gives one part, with the reason in ``error``.
+    ``payload`` holds the bytes after transfer decoding and is null for containers. Parts may nest to any
+    depth. Damage costs only the field that it hits, or the children of a multipart whose boundary is
+    lost, and ``error`` says so on that part.
     """
     return expand_rows(messages, _parts, ["raw"], _PART_COLUMNS, other_columns(messages, "raw"))
 
@@ -120,13 +114,13 @@ def register_sql_functions(spark: SparkSession) -> None:
 
 class _Part(NamedTuple):
     part_idx: int
-    parent_idx: int | None = None
-    content_type: str | None = None
-    disposition: str | None = None
-    filename: str | None = None
-    charset: str | None = None
-    payload: bytes | None = None
-    error: str | None = None
+    parent_idx: int | None
+    content_type: str
+    disposition: str | None
+    filename: str | None
+    charset: str | None
+    payload: bytes | None
+    error: str | None
 
 
 class _PlainHeaders(Compat32):
@@ -136,45 +130,68 @@ class _PlainHeaders(Compat32):
         return _FOLD.sub("", value).strip().encode("utf-8", "surrogateescape").decode("utf-8", "replace")
 
 
-class _Node(Message):
-    """A part that opens only multiparts and enclosed messages; delivery reports and the like stay payload."""
-
-    def declared_type(self) -> str:
-        return super().get_content_type()
-
-    def get_content_type(self) -> str:
-        declared = self.declared_type()
-        is_other_message = declared.startswith("message/") and declared != "message/rfc822"
-        return "application/octet-stream" if is_other_message else declared
-
-    def get_default_type(self) -> str:
-        return "text/plain"
-
-    def filename(self) -> str | None:
-        name = self.get_param("filename", header="content-disposition")
-        name = self.get_param("name") if name is None else name
-        return _decode(name[2].encode("raw-unicode-escape"), name[0]) if isinstance(name, tuple) else name
-
-
-def _parts(raw: bytes | None) -> list[_Part]:
-    try:
-        return [] if raw is None else list(_walk(message_from_bytes(raw, _Node, policy=_PlainHeaders())))
-    except _DAMAGE as error:
-        return [_Part(0, error=f"{type(error).__name__}: {error}")]
+def _parts(raw: bytes | None) -> Iterator[_Part]:
+    """The standard parser recurses into multiparts, so it is given only one part's headers at a time."""
+    parser = BytesHeaderParser(policy=_PlainHeaders())
+    waiting, part_idx, faults = [] if raw is None else [(0, len(raw), None)], 0, []
 
+    def attempt(field: str, read: Callable, *arguments):
+        try:
+            return read(*arguments)
+        except _DAMAGE as error:
+            faults.append(f"unreadable {field}: {error}")
+            return None
 
-def _walk(message: _Node) -> Iterator[_Part]:
-    waiting, part_idx = [(message, None)], 0
     while waiting:
-        node, parent_idx = waiting.pop()
-        content_type = node.declared_type()
-        is_container = node.is_multipart() or content_type.startswith("multipart/")
-        payload = None if is_container else node.get_payload(decode=True) or b""
-        disposition, charset = node.get_content_disposition(), None if is_container else node.get_content_charset()
-        yield _Part(part_idx, parent_idx, content_type, disposition, node.filename(), charset, payload)
-        if node.is_multipart():
-            waiting.extend((child, part_idx) for child in reversed(node.get_payload()))
-        part_idx += 1
+        start, end, parent_idx = waiting.pop()
+        body = _HEADER_LINES.match(raw, start, end).end()
+        node = parser.parsebytes(raw[start:body])
+        content_type, children, charset, payload = node.get_content_type(), [], None, None
+        if content_type == "message/rfc822":
+            children = [(body, end)]
+        elif content_type.startswith("multipart/"):
+            children = attempt("parts", _split_multipart, node, raw, body, end) or []
+        else:
+            node.set_payload(raw[body:end])
+            charset = attempt("charset", node.get_content_charset)
+            payload = attempt("payload", partial(node.get_payload, decode=True))
+        names = node.get_content_disposition(), attempt("file name", _filename, node), charset
+        yield _Part(part_idx, parent_idx, content_type, *names, payload, "; ".join(faults) or None)
+        waiting.extend((*span, part_idx) for span in reversed(children))
+        part_idx, faults = part_idx + 1, []
+
+
+def _split_multipart(node: Message, raw: bytes, start: int, end: int) -> list[tuple[int, int]]:
+    """Where each child begins and ends. The line break before a boundary belongs to the boundary."""
+    boundary = node.get_boundary()
+    if boundary is None:
+        raise ValueError("no boundary is declared")
+    spans, opened = [], None
+    for line_start, line_end, closes in _boundary_lines(raw, b"--" + boundary.encode(errors="replace"), start, end):
+        if opened is not None and opened < line_start:
+            line_break = next(mark for mark in (b"\r\n", b"\n", b"\r", b"") if raw.endswith(mark, opened, line_start))
+            spans.append((opened, line_start - len(line_break)))
+        if closes:
+            break
+        opened = line_end
+    if opened is None:
+        raise ValueError("its boundary never occurs")
+    return spans
+
+
+def _boundary_lines(raw: bytes, marker: bytes, start: int, end: int) -> Iterator[tuple[int, int, bool]]:
+    """The start and end of each boundary line, and whether it closes the multipart, as its very end also does."""
+    while (at := raw.find(marker, start, end)) >= 0:
+        start = at + len(marker)
+        if raw[at - 1] in b"\r\n" and (rest := _BOUNDARY_END.match(raw, start, end)):
+            yield at, rest.end(), bool(rest[1])
+    yield end, end, True
+
+
+def _filename(node: Message) -> str | None:
+    name = node.get_param("filename", header="content-disposition")
+    name = node.get_param("name") if name is None else name
+    return _decode(name[2].encode("raw-unicode-escape"), name[0]) if isinstance(name, tuple) else name
 
 
 def _decode(data: bytes, charset: str | None) -> str:

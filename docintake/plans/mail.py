@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from docintake.functions.mail_headers import header_block
 from docintake.functions.sketches import distinct_sketch
 from docintake.models import stored
-from docintake.operators import extraction, images, mail, mime, string_tables
+from docintake.operators import claims, extraction, images, mail, mime, string_tables
 from docintake.operators.mail import MESSAGE_KEY
+from docintake.operators.rejects import set_aside
 from docintake.operators.skew import spread
 from docintake.plans.posts import score_with_stand_in
 from docintake.session import new_folder, write_and_read
@@ -68,6 +69,19 @@ def ingest_mail_attachments(
     return stored.select(*_PART_KEY, "filename", _size("payload"), _digest("payload"))
 
 
+def load_mailed_claims(
+    spark: SparkSession, data_dir: str, sender: str = WATCHED_SENDER, folder: str | None = None
+) -> DataFrame:
+    """Store inbox XML attachments and their typed claim lines below ``folder``, and list the lines.
+
+    An attachment that is no readable claim stays in the stored table with its bytes and a reason.
+    """
+    folder, is_xml = folder or new_folder(spark, "claims"), F.col("filename").endswith(".xml")
+    attached = mail.ingest_attachments(_fetches(spark, data_dir), f"{folder}/attachments", sender, is_xml)
+    lines = claims.load_claims(attached, f"{folder}/lines")
+    return lines.select(*_PART_KEY, "line_idx", "status", "claim_no", "holder", "item", "amount")
+
+
 def export_attachment_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write every named attachment as a file below ``folder``, and describe each file as read back."""
     folder = folder or new_folder(spark, "attachment-files")
@@ -94,7 +108,7 @@ def extract_attachment_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     scans = mail.attachments(_fetches(spark, data_dir), F.col("filename").startswith("scan"))
     pages = spread(scans.select(*_PART_KEY, F.col("payload").alias("content")))
     tables = extraction.extract_tables(pages, *stored.table_models(read_table(spark, data_dir, "model_tokens")))
-    return string_tables.body_cells(tables, [*_PART_KEY, "table_idx"])
+    return string_tables.body_cells(set_aside(tables), [*_PART_KEY, "table_idx"])
 
 
 def mail_body_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docintake.operators.mail import MESSAGE_KEY, search_inbox
@@ -31,8 +30,8 @@ def consume_once(
     late it comes. ``within``, such as ``"30 days"``, bounds that state: keys are forgotten after that
     long, and fetches that arrive later than that are dropped.
     """
-    matching = search_inbox(fetches, sender)
-    thinned = matching.mapInArrow(_first_of_each_message, matching.schema)
+    is_first = F.arrow_udf(_first_of_each_message, "boolean").asNondeterministic()
+    thinned = search_inbox(fetches, sender).where(is_first(*MESSAGE_KEY))
     if within:
         new = thinned.withWatermark("fetched_at", within).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
     else:
@@ -41,9 +40,9 @@ def consume_once(
         return running.run(new.writeStream.format("parquet").option("path", table), checkpoint, every)
 
 
-def _first_of_each_message(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_of_each_message(mailboxes: pa.Array, uids: pa.Array) -> pa.Array:
     # Streaming de-duplication shuffles every row, so a message stuck in redelivery would flood one task.
-    for batch in batches:
-        keys = pa.table(batch.select(MESSAGE_KEY)).append_column("row", pa.array(np.arange(len(batch))))
-        firsts = keys.group_by(list(MESSAGE_KEY), use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].combine_chunks())
+    rows = np.arange(len(uids))
+    keys = pa.table([mailboxes, uids, rows], [*MESSAGE_KEY, "row"])
+    firsts = keys.group_by(list(MESSAGE_KEY), use_threads=False).aggregate([("row", "min")])
+    return pa.array(np.isin(rows, firsts["row_min"]))

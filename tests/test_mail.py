@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from docintake.models import stored
 from docintake.operators import mail, mime
 from docintake.plans import mail as jobs
-from docintake.sources.stored import AppendTable
 from docintake.sources.tables import read_table
 from tests.support import brute_force, pictures
 from tests.support.comparing import assert_rows, rows_of
@@ -88,6 +87,15 @@ Status: 5.0.0
 """.replace(b"\n", b"\r\n")
 
 BOTTOMLESS = b"Content-Type: message/rfc822\n\n" * 3000
+HEALTHY_PART = b"Content-Disposition: attachment; filename=a.xml\n\n<a/>"
+# These two are damaged on purpose.
+BAD_NAME_PART = b"Content-Disposition: attachment; filename*=x; filename*0=y\n\n<b/>"
+BAD_BOUNDARY_PART = b"Content-Type: multipart/mixed; boundary=lost\n\n--other\n\n<c/>"
+
+
+def multipart(*parts):
+    return b"Content-Type: multipart/mixed; boundary=b\n\n" + b"".join(b"--b\n%s\n" % part for part in parts) + b"--b--"
+
 
 NESTED_PARTS = [
     (0, None, "multipart/mixed", None, None, None),
@@ -110,7 +118,37 @@ def test_damaged_messages_do_not_fail_the_job(spark):
     raws = [BOTTOMLESS, *(NESTED[:end] for end in range(len(NESTED))), bytes(range(256))]
     parts = mime.explode_parts(raw_frame(spark, *raws)).where("part_idx = 0")
     errors = dict(rows_of(parts, "fetch_id", "error"))
-    assert len(errors) == len(raws) and errors[0].startswith("RecursionError")
+    assert len(errors) == len(raws) and errors[0] is None
+
+
+def test_neither_depth_nor_a_damaged_part_costs_a_healthy_one(spark):
+    parts = mime.explode_parts(raw_frame(spark, multipart(BOTTOMLESS + HEALTHY_PART, BAD_NAME_PART, HEALTHY_PART)))
+    assert parts.count() == 3004
+    leaves = parts.dropna(subset="payload").selectExpr(
+        "part_idx", "content_type", "filename", "payload", "isnull(error)"
+    )
+    assert rows_of(leaves) == [
+        (3001, "text/plain", "a.xml", b"<a/>", True),
+        (3002, "text/plain", None, b"<b/>", False),
+        (3003, "text/plain", "a.xml", b"<a/>", True),
+    ]
+
+
+def test_a_display_name_is_never_taken_for_the_sender(spark):
+    senders = dict.fromkeys(
+        [
+            "a@evil.org <Real@x.org>",
+            "=?utf-8?q?a@b,c?= <Real@x.org>",
+            '"a@evil.org, \\" <b@evil.org>" <Real@x.org>, other@x.org',
+            "Doe, Jo <Real@x.org>",
+            "(a@evil.org (nested)) Real@x.org (Jo), Other <other@x.org>",
+            "Team: Real@x.org, other@x.org;",
+            "<@relay.org,@next.org:Real@x.org>",
+        ],
+        "real@x.org",
+    ) | {'"Jo, D"@x.org': '"jo, d"@x.org', '"a@evil.org" <>': None, "undisclosed:;": None, "x" * 200_000: None}
+    parsed = mime.parse_headers(raw_frame(spark, *(f"From: {value}\n".encode() for value in senders)))
+    assert sorted(rows_of(parsed, "fetch_id", "sender")) == list(enumerate(senders.values()))
 
 
 def test_a_body_in_an_unknown_charset_is_read_as_utf8(spark):
@@ -146,7 +184,40 @@ def test_a_message_is_consumed_only_with_its_attachments_and_only_once(spark, tm
     for rows in ([first, plain], [first, changed, (4, 3, "INBOX", False, BOTTOMLESS)]):
         kept = mail.ingest_attachments(fetches_of(spark, *rows), str(tmp_path), SENDER, is_xml)
         assert rows_of(kept, "message_uid", "part_idx", "payload") == [(1, 2, b"1"), (1, 3, b"1")]
-    assert rows_of(AppendTable(spark, str(tmp_path)).read().dropna(subset="error"), "message_uid") == [(3,)]
+
+
+@pytest.mark.parametrize("damaged", [BAD_NAME_PART, BAD_BOUNDARY_PART], ids=["file name", "boundary"])
+def test_a_damaged_message_is_salvaged_reported_and_taken_again_from_its_next_fetch(spark, tmp_path, damaged):
+    mended = multipart(HEALTHY_PART, HEALTHY_PART.replace(b"a.xml", b"b.xml"))
+    raws = [multipart(HEALTHY_PART, damaged), mended, mended.replace(b"b.xml", b"c.xml")]
+    stored_names, reported = [], []
+    for run, n_fetches in enumerate([1, 1, 2, 3]):
+        fetches = fetches_of(
+            spark, *((fetch_id, 1, "INBOX", False, raw) for fetch_id, raw in enumerate(raws[:n_fetches]))
+        )
+        is_xml = F.col("filename").endswith(".xml")
+        kept = mail.ingest_attachments(fetches, f"{tmp_path}/table", SENDER, is_xml, f"{tmp_path}/rejects{run}")
+        stored_names.append([name for (name,) in rows_of(kept, "filename")])
+        reported.append(rows_of(spark.read.parquet(f"{tmp_path}/rejects{run}"), "part_idx"))
+    assert stored_names == [["a.xml"], ["a.xml"], ["a.xml", "b.xml"], ["a.xml", "b.xml"]]
+    assert reported == [[(2,)], [], [], []]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_poll_searches_neither_delivered_messages_nor_old_fetches(
+    spark, tmp_path, monkeypatch, with_settings, broadcast_bytes
+):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    old = [(1, 1, "INBOX", False, b"old"), (2, 2, "INBOX", True, b"old")]
+    mail.poll_inbox(fetches_of(spark, *old), f"{tmp_path}/table", SENDER)
+    fetches_of(
+        spark, *old, (3, 1, "INBOX", False, b"old"), (4, 4, "INBOX", False, b"new")
+    ).write.parquet(f"{tmp_path}/all")
+    monkeypatch.setattr(
+        mail, "header_block", lambda raw: F.when(raw == b"new", "").otherwise(F.raise_error("searched"))
+    )
+    delivered = mail.poll_inbox(spark.read.parquet(f"{tmp_path}/all"), f"{tmp_path}/table", SENDER)
+    assert rows_of(delivered, "fetch_id", "poll_no") == [(1, 1), (4, 2)]
 
 
 def test_exported_files_stay_in_their_folder_whatever_their_names(spark, tmp_path):
