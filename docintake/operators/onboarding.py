@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from docintake.operators.constraints import null_reason, parent_key, violation_counts
 from docintake.operators.frames import literal_frame, union_all
 from docintake.operators.identity import number_rows
-from docintake.operators.skew import join_lookup, latest_rows
+from docintake.operators.skew import fits_broadcast, hot_keys, join_lookup, latest_rows
 from docintake.operators.versions import RECENCY
 from docintake.sources.registry import STAMPS, TABLES, Registry, TableSpec
 from docintake.sources.stored import AppendTable
 
+# For each foreign key column whose hot keys have been looked for, those keys.
+HotKeys = Mapping[str, dict[int, int]]
+
 
 class Outcome(NamedTuple):
     """What became of the staged rows of one load."""
@@ -43,7 +46,7 @@ def onboard(registry: Registry, feeds: Mapping[str, DataFrame], clock: datetime
         feed = feeds[table.name].withColumn("_alone", F.when(F.isnull("id"), F.col("row_id")))
         newest = latest_rows(feed, ["id", "_alone"], RECENCY).drop("_alone")
         candidates[table.name] = newest.withColumn("reason", null_reason(["id", *table.mandatory]))
-    return _load(registry, candidates, clock)
+    return _load(registry, candidates, hot_foreign_keys(feeds), clock)
 
 
 def load_strictly(registry: Registry, feeds: Mapping[str, DataFrame], clock: datetime | None = None) -> DataFrame:
@@ -56,28 +59,37 @@ def load_strictly(registry: Registry, feeds: Mapping[str, DataFrame], clock: dat
     registry.create()
     if all(row.passed for row in report):
         unchecked = F.lit(None).cast("string")
-        _load(registry, {name: feed.withColumn("reason", unchecked) for name, feed in feeds.items()}, clock)
+        candidates = {name: feed.withColumn("reason", unchecked) for name, feed in feeds.items()}
+        _load(registry, candidates, hot_foreign_keys(feeds), clock)
     written = {table.name: registry.read(table).count() for table in TABLES}
     rows = [(*row, written[row.table_name]) for row in report]
     return literal_frame(registry.spark, rows, f"{counts.schema.toDDL()}, n_written bigint")
 
 
-def translate_key(rows: DataFrame, column: str, pairs: DataFrame, into: str) -> DataFrame:
+def hot_foreign_keys(tables: Mapping[str, DataFrame]) -> HotKeys:
+    """The hot keys of all foreign keys from one job, unless the ``tables`` are small enough to broadcast."""
+    if all(map(fits_broadcast, tables.values())):
+        return {}
+    keys = {column: tables[table.name].select(column) for table in TABLES for column in table.refers_to}
+    return dict(zip(keys, hot_keys(*keys.values())))
+
+
+def translate_key(rows: DataFrame, column: str, pairs: DataFrame, into: str, hot: HotKeys) -> DataFrame:
     """Add ``into``: the second column of the one row of ``pairs`` whose first equals ``column``, or null."""
-    return join_lookup(rows, pairs.toDF(column, into), [column], "left", spread_by=["row_id"])
+    return join_lookup(rows, pairs.toDF(column, into), [column], "left", spread_by=["row_id"], hot=hot.get(column))
 
 
-def _load(registry: Registry, candidates: Mapping[str, DataFrame], clock: datetime | None) -> Outcome:
+def _load(registry: Registry, candidates: Mapping[str, DataFrame], hot: HotKeys, clock: datetime | None) -> Outcome:
     registry.create()
     clock, is_accepted = clock or datetime.now(timezone.utc), F.isnull("reason")
     new_ids, contents, entries = {}, [], []
     for table in TABLES:
-        checked = _with_new_keys(table, candidates[table.name].withColumnRenamed("id", "source_id"), new_ids)
+        checked = _with_new_keys(table, candidates[table.name].withColumnRenamed("id", "source_id"), new_ids, hot)
         rows, count = number_rows(checked, ["source_id", "row_id"], registry.highest_id(table) + 1, "id", is_accepted)
         registry.reserve_ids(table, count)
         accepted = rows.where(is_accepted)
         new_ids[table.name] = accepted.select("source_id", "id")
-        contents.append((table, registry.as_stored(table, _rewrite_keys(table, accepted, new_ids), clock)))
+        contents.append((table, registry.as_stored(table, _rewrite_keys(table, accepted, new_ids, hot), clock)))
         entries.append(_journal_entries(table, rows))
 
     # The record of the load is safe before any table changes, so no stored id is ever unexplained.
@@ -89,21 +101,21 @@ def _load(registry: Registry, candidates: Mapping[str, DataFrame], clock: dateti
     return Outcome(noted.where(is_accepted).drop("reason", "record"), noted.where(~is_accepted).drop("id"))
 
 
-def _with_new_keys(table: TableSpec, rows: DataFrame, new_ids: Mapping[str, DataFrame]) -> DataFrame:
+def _with_new_keys(table: TableSpec, rows: DataFrame, new_ids: Mapping[str, DataFrame], hot: HotKeys) -> DataFrame:
     """Look up each key to another table as ``new_<column>``, and reject the rows where it names no loaded row."""
     for column, target in table.refers_to.items():
         if target != table.name:
             reason = F.coalesce("reason", F.when(F.isnull(f"new_{column}"), f"unknown {column}"))
-            rows = translate_key(rows, column, new_ids[target], f"new_{column}").withColumn("reason", reason)
+            rows = translate_key(rows, column, new_ids[target], f"new_{column}", hot).withColumn("reason", reason)
     return rows
 
 
-def _rewrite_keys(table: TableSpec, rows: DataFrame, new_ids: Mapping[str, DataFrame]) -> DataFrame:
+def _rewrite_keys(table: TableSpec, rows: DataFrame, new_ids: Mapping[str, DataFrame], hot: HotKeys) -> DataFrame:
     """Put the new ids in place. Keys to the table itself could not be looked up before its rows had theirs."""
     for column, target in table.refers_to.items():
         rewritten = F.col(f"new_{column}")
         if target == table.name:
-            rows = translate_key(rows, column, new_ids[target], f"new_{column}")
+            rows = translate_key(rows, column, new_ids[target], f"new_{column}", hot)
             rewritten = F.when(parent_key(column).isNull(), F.col(column)).otherwise(rewritten)
         rows = rows.withColumn(column, rewritten)
     return rows

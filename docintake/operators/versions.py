@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.operators.constraints import null_reason
+from docintake.operators.identity import number_rows
 from docintake.operators.skew import join_lookup, latest_rows, with_true_size
 from docintake.sources.registry import TableSpec
 from docintake.sources.stored import AppendTable, MergeTable
@@ -27,15 +30,42 @@ def merge_versions(rows: DataFrame) -> DataFrame:
     return merged.select("id", "first_updated", "newest.*").select(*rows.columns)
 
 
+def version_periods(states: DataFrame, values: Sequence[str]) -> DataFrame:
+    """From one row per ``id`` and ``last_updated``, the periods in which its ``values`` stayed the same.
+
+    Rows are numbered by range and meet their neighbours by that number, so no task gets all rows of one id.
+    """
+
+    def with_neighbour(rows: DataFrame, step: int, *columns: str) -> DataFrame:
+        shifted = rows.select("id", (F.col("place") - step).alias("place"), F.struct(*columns).alias("neighbour"))
+        return rows.join(shifted, ["id", "place"], "left")
+
+    order = ["id", "last_updated"]
+    numbered, _ = number_rows(states.select(*order, *values), order, 0, "place")
+    changes = with_neighbour(numbered, -1, *values).where(~F.struct(*values).eqNullSafe(F.col("neighbour")))
+    starts, _ = number_rows(changes.select(*order, *values), order, 0, "place")
+    firsts = starts.groupBy("id").agg(F.min("place").alias("first"))
+    periods = with_neighbour(starts, 1, "last_updated")
+    return join_lookup(periods, firsts, ["id"], "inner", spread_by=["place"], keys_like=starts).select(
+        "id",
+        (F.col("place") - F.col("first") + 1).cast("int").alias("version_no"),
+        *values,
+        F.col("last_updated").alias("valid_from"),
+        F.col("neighbour.last_updated").alias("valid_to"),
+    )
+
+
 class CurrentTable:
     """The current state of a registry table, kept below ``path`` by merging feeds into it.
 
     Feeds may come in any order and any number of times: a stale row never replaces newer values.
     """
 
+    _merge = staticmethod(merge_versions)
+
     def __init__(self, spark: SparkSession, table: TableSpec, path: str) -> None:
         self._spec = table
-        self._current = MergeTable(spark, f"{path}/current", merge_versions)
+        self._current = MergeTable(spark, f"{path}/current", self._merge)
         self._rejected = AppendTable(spark, f"{path}/rejected")
 
     def upsert(self, feed: DataFrame, name: str = "", **parents: DataFrame) -> None:
@@ -60,3 +90,18 @@ class CurrentTable:
     def rejected(self) -> DataFrame:
         """The rows that were set aside, each once, with the ``reason``."""
         return self._rejected.read().distinct()
+
+
+class HistoryTable(CurrentTable):
+    """Like :class:`CurrentTable`, but it keeps every state that an id has had.
+
+    Unchanged states are kept too, because a stale row that lands between two equal ones makes the second a change.
+    """
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, ["id", "last_updated"], ["row_id"]).select(*rows.columns)
+
+    def read(self) -> DataFrame:
+        """Each version with ``version_no``, ``valid_from`` and the exclusive ``valid_to``, null for the last."""
+        return version_periods(self._current.read(), list(self._spec.values))

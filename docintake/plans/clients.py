@@ -7,7 +7,7 @@ trial. For a permanent one, pass a :class:`~docintake.sources.registry.Registry`
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from itertools import pairwise
 
@@ -15,10 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.operators import constraints, onboarding
-from docintake.operators.frames import union_all
-from docintake.operators.versions import CurrentTable, current_rows
-from docintake.session import new_folder
-from docintake.sources.registry import ADDRESS, CLIENT, COUNTRY, ENGAGEMENT, STAMPS, TABLES, Registry, TableSpec
+from docintake.operators.frames import literal_frame, union_all
+from docintake.operators.versions import CurrentTable, HistoryTable, current_rows
+from docintake.session import materialize, new_folder
+from docintake.sources.registry import (
+    ADDRESS,
+    CLIENT,
+    COUNTRY,
+    ENGAGEMENT,
+    STAMPS,
+    TABLES,
+    Inserted,
+    Registry,
+    TableSpec,
+)
 from docintake.sources.tables import read_table, table_path
 
 # The input table that feeds each registry table.
@@ -31,6 +41,8 @@ FEEDS = {
 # Rows last updated before this time make up the first of two loads; the clocks are those of the loads.
 FIRST_LOAD_UNTIL = datetime(2025, 2, 15, tzinfo=timezone.utc)
 LOAD_CLOCKS = (datetime(2025, 4, 1, tzinfo=timezone.utc), datetime(2025, 4, 2, tzinfo=timezone.utc))
+# Generated ids start at 1, so this one keeps an unknown source id from naming some other stored row.
+_NEVER_AN_ID = 0
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -54,7 +66,7 @@ def describe_registry(spark: SparkSession, data_dir: str) -> DataFrame:
         feed = spark.read.parquet(table_path(data_dir, FEEDS[table.name]))
         if lacking := set(registry.read(table).dtypes) - set(feed.dtypes):
             raise ValueError(f"{FEEDS[table.name]} lacks the columns {sorted(lacking)}.")
-    return registry.describe()
+    return registry.describe().drop("primary_key")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +116,7 @@ def onboard_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the registry, then trace every stored row and its stored keys back to their source ids."""
     registry = _new_registry(spark)
     loaded = onboarding.onboard(registry, read_feeds(spark, data_dir)).loaded
+    hot = onboarding.hot_foreign_keys({table.name: registry.read(table) for table in TABLES})
 
     def origins(table_name: str) -> DataFrame:
         return loaded.where(F.col("table_name") == table_name).select("id", "source_id", "row_id")
@@ -112,7 +125,7 @@ def onboard_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, traced = registry.read(table).join(origins(table.name), "id"), []
         for column, target in table.refers_to.items():
             name = "parent_source_id" if target == table.name else "ref_source_id"
-            rows = onboarding.translate_key(rows, column, origins(target).drop("row_id"), name)
+            rows = onboarding.translate_key(rows, column, origins(target).drop("row_id"), name, hot)
             names_no_row = constraints.parent_key(column).isNull()
             traced.append(F.when(names_no_row, F.col(column)).otherwise(F.col(name)).alias(name))
         return _named(table, rows.select("source_id", F.col("id").alias("new_id"), *traced))
@@ -130,13 +143,13 @@ def append_with_identity(
     spark: SparkSession, data_dir: str, until: datetime = FIRST_LOAD_UNTIL, clocks: Sequence[datetime] = LOAD_CLOCKS
 ) -> DataFrame:
     """Append the complete engagements in two loads, and list the stored rows with the staged row each came from."""
-    registry = _new_registry(spark).create([ENGAGEMENT])
+    registry = _new_registry(spark).create()
     complete = read_table(spark, data_dir, "client_engagement").dropna(subset=ENGAGEMENT.required)
     is_early = (F.col("last_updated") < until).eqNullSafe(True)
     columns = [F.col("row_id").alias("source_row_id"), *ENGAGEMENT.values]
     keys = union_all(
         [
-            registry.append(ENGAGEMENT, complete.where(in_load).select(*columns), ["source_row_id"], clock)
+            registry.append(ENGAGEMENT, complete.where(in_load).select(*columns), ["source_row_id"], clock).ids
             for in_load, clock in zip((is_early, ~is_early), clocks)
         ]
     )
@@ -147,21 +160,58 @@ def overwrite_keep_identity(
     spark: SparkSession, data_dir: str, until: datetime = FIRST_LOAD_UNTIL, clocks: Sequence[datetime] = LOAD_CLOCKS
 ) -> DataFrame:
     """Append the early addresses, replace them with a current snapshot, and list the stored rows with their sources."""
-    registry = _new_registry(spark).create([ADDRESS])
+    registry = _new_registry(spark).create()
     complete = read_table(spark, data_dir, "client_address").dropna(subset=ADDRESS.required)
     early = complete.where(F.col("last_updated") < until).select("row_id", *ADDRESS.values)
     registry.append(ADDRESS, early, ["row_id"], clocks[0])
     snapshot = current_rows(complete, *ADDRESS.values).withColumnRenamed("id", "source_id")
-    keys = registry.overwrite(ADDRESS, snapshot, ["source_id"], clocks[1])
+    keys = registry.overwrite(ADDRESS, snapshot, ["source_id"], clocks[1]).ids
     return registry.read(ADDRESS).join(keys, "id", "left").select("source_id", *ADDRESS.columns)
 
 
-def upsert_clients(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
-    """Merge the client feed into a current table, in ``n_loads`` portions in arrival order, and return the table."""
-    feed = read_table(spark, data_dir, "client_entity")
-    clients = CurrentTable(spark, CLIENT, new_folder(spark, "clients"))
+def insert_with_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try four inserts of the engagement feed into a registry that holds the clients, and report on each.
+
+    They are a strict append, a strict overwrite without the orphans, a strict overwrite with them, and
+    a lenient append of the orphans that the first one handed back.
+    """
+    registry, feeds = _new_registry(spark), read_feeds(spark, data_dir)
+    loaded = onboarding.onboard(registry, feeds | {ENGAGEMENT.name: feeds[ENGAGEMENT.name].limit(0)}).loaded
+    clients = loaded.where(F.col("table_name") == CLIENT.name).select("source_id", "id")
+    complete = feeds[ENGAGEMENT.name].dropna(subset=ENGAGEMENT.required)
+    translated = onboarding.translate_key(complete, "client_id", clients, "stored_id", {})
+    keyed = translated.withColumn("client_id", F.coalesce("stored_id", F.lit(_NEVER_AN_ID)))
+    feed, report = materialize(keyed.select("row_id", *ENGAGEMENT.values)), []
+
+    def attempt(insert: Callable[..., Inserted], rows: DataFrame, *, strict: bool) -> DataFrame:
+        accepted, n_offered, _, violations = insert(ENGAGEMENT, rows, ["row_id"], strict=strict)
+        report.append((len(report) + 1, n_offered, violations.count(), accepted, registry.read(ENGAGEMENT).count()))
+        return violations.drop("column_name")
+
+    orphans = attempt(registry.append, feed, strict=True)
+    attempt(registry.overwrite, feed.join(orphans, "row_id", "left_anti"), strict=True)
+    attempt(registry.overwrite, feed, strict=True)
+    attempt(registry.append, orphans, strict=False)
+    return literal_frame(
+        spark, report, "insert_no int, n_offered bigint, n_orphans bigint, accepted boolean, n_stored bigint"
+    )
+
+
+def _merge_in_portions(table: CurrentTable, feed: DataFrame, n_loads: int) -> DataFrame:
     lowest, highest = feed.agg(F.min("row_id"), F.max("row_id")).fillna(0).first()
     cuts = [lowest + (highest + 1 - lowest) * load // n_loads for load in range(n_loads + 1)]
     for start, end in pairwise(cuts):
-        clients.upsert(feed.where(F.col("row_id").between(start, end - 1)))
-    return clients.read()
+        table.upsert(feed.where(F.col("row_id").between(start, end - 1)))
+    return table.read()
+
+
+def upsert_clients(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
+    """Merge the client feed into a current table, in ``n_loads`` portions in arrival order, and return the table."""
+    clients = CurrentTable(spark, CLIENT, new_folder(spark, "clients"))
+    return _merge_in_portions(clients, read_table(spark, data_dir, "client_entity"), n_loads)
+
+
+def client_history(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
+    """Merge the client feed into a history in ``n_loads`` portions, and list every version with its period."""
+    history = HistoryTable(spark, CLIENT, new_folder(spark, "client-history"))
+    return _merge_in_portions(history, read_table(spark, data_dir, "client_entity"), n_loads)

@@ -144,6 +144,31 @@ SELECT source_id, (SELECT count(*) FROM valid WHERE {_IS_EARLY}) + row_number()
 FROM (SELECT id AS source_id, address, state, city, country_id FROM {current("valid")})
 """
 
-MERGED_CLIENTS = merged(
-    "client_entity", "parent_id, entity_name, legal_name, short_name, address_id, setup_complete, is_system_client"
+_CLIENT_VALUES = "parent_id, entity_name, legal_name, short_name, address_id, setup_complete, is_system_client"
+
+MERGED_CLIENTS = merged("client_entity", _CLIENT_VALUES)
+
+CLIENT_VERSIONS = f"""
+WITH states AS (
+    SELECT *, to_json(struct_pack({_CLIENT_VALUES})) AS state FROM client_entity
+    WHERE id IS NOT NULL AND {_filled(_MANDATORY["client_entity"])}
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY id, last_updated)
+), starts AS (
+    SELECT * FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY last_updated)
 )
+SELECT id, (row_number() OVER in_order)::INT AS version_no, {_CLIENT_VALUES},
+       last_updated AS valid_from, lead(last_updated) OVER in_order AS valid_to
+FROM starts WINDOW in_order AS (PARTITION BY id ORDER BY last_updated)
+"""
+
+CHECKED_INSERTS = f"""
+WITH {_ACCEPTED}, feed AS (
+    SELECT count(*) AS total, count(*) FILTER (client_id NOT IN (SELECT id FROM clients)) AS orphans
+    FROM client_engagement WHERE {_filled("name client_id doc_class")}
+)
+SELECT 1 AS insert_no, total AS n_offered, orphans AS n_orphans, orphans = 0 AS accepted,
+       if(orphans = 0, total, 0) AS n_stored FROM feed
+UNION ALL SELECT 2, total - orphans, 0, true, total - orphans FROM feed
+UNION ALL SELECT 3, total, orphans, orphans = 0, total - orphans FROM feed
+UNION ALL SELECT 4, orphans, orphans, true, total FROM feed
+"""

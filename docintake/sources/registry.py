@@ -13,11 +13,15 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docintake.operators.frames import union_all
 from docintake.operators.identity import number_rows
+from docintake.operators.skew import join_lookup
+from docintake.session import materialize_and_measure
 from docintake.sources import hadoop_fs
 
 STAMPS = ("first_updated", "last_updated")
@@ -85,6 +89,17 @@ ENGAGEMENT = TableSpec(
 TABLES = (COUNTRY, ADDRESS, CLIENT, ENGAGEMENT)
 
 
+class Inserted(NamedTuple):
+    """What became of an insert."""
+
+    accepted: bool
+    n_offered: int
+    ids: DataFrame
+    """The caller's key with each new ``id``; no rows if the insert was refused."""
+    violations: DataFrame
+    """Each offered row once for every foreign key, named in ``column_name``, that refers to no stored row."""
+
+
 def _quoted(text: str) -> str:
     return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
 
@@ -106,10 +121,10 @@ class Registry:
         """The table's name for use in SQL."""
         return f"{self.schema}.{table.name}"
 
-    def create(self, tables: Sequence[TableSpec] = TABLES) -> Registry:
+    def create(self) -> Registry:
         """Create the schema and the tables unless they exist."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {_quoted(self.location)}")
-        for table in tables:
+        for table in TABLES:
             properties = {_HIGHEST_ID: "0", _NOT_NULL: ",".join(["id", *table.mandatory])}
             properties |= {_PRIMARY_KEY: "id"} if table.has_primary_key else {}
             properties |= {_FOREIGN_KEY + column: target for column, target in table.refers_to.items()}
@@ -125,7 +140,7 @@ class Registry:
         return self.spark.table(self.name(table))
 
     def describe(self) -> DataFrame:
-        """Every column as the catalog has it: its type, whether it is ``mandatory``, and what it ``refers_to``."""
+        """Every column as the catalog has it: ``data_type``, ``mandatory``, ``refers_to`` and ``primary_key``."""
 
         def columns_of(table: TableSpec) -> DataFrame:
             name, properties = F.col("col_name"), self._properties(table)
@@ -136,6 +151,7 @@ class Registry:
                 "data_type",
                 name.isin(properties[_NOT_NULL].split(",")).alias("mandatory"),
                 F.try_element_at(as_map, F.concat(F.lit(_FOREIGN_KEY), name)).alias("refers_to"),
+                name.eqNullSafe(properties.get(_PRIMARY_KEY)).alias("primary_key"),
             )
 
         return reduce(DataFrame.unionByName, map(columns_of, TABLES))
@@ -149,22 +165,39 @@ class Registry:
         highest = self.highest_id(table) + count
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({_quoted(_HIGHEST_ID)} = '{highest}')")
 
-    def append(self, table: TableSpec, rows: DataFrame, key: Sequence[str], clock: datetime | None = None) -> DataFrame:
-        """Add ``rows``, matched to the table's columns by name; returns the caller's ``key`` with each new ``id``.
-
-        Ids continue from the last load in ascending order of ``key``, which need not be stored.
+    def append(
+        self,
+        table: TableSpec,
+        rows: DataFrame,
+        key: Sequence[str],
+        clock: datetime | None = None,
+        *,
+        strict: bool = False,
+    ) -> Inserted:
+        """Add ``rows``, matched to the table's columns by name, after checking their foreign keys.
+
+        Ids continue from the last load in ascending order of ``key``, which need not be stored. With
+        ``strict``, one violating row makes the whole insert be refused, and no id is used up.
         """
-        keyed = self._with_ids(table, rows, key)
-        self.as_stored(table, keyed, clock).write.insertInto(self.name(table))
-        return keyed.select(*key, "id")
+        keyed, inserted = self._admit(table, rows, key, self.read(table), strict)
+        if inserted.accepted:
+            self.as_stored(table, keyed, clock).write.insertInto(self.name(table))
+        return inserted
 
     def overwrite(
-        self, table: TableSpec, rows: DataFrame, key: Sequence[str], clock: datetime | None = None
-    ) -> DataFrame:
+        self,
+        table: TableSpec,
+        rows: DataFrame,
+        key: Sequence[str],
+        clock: datetime | None = None,
+        *,
+        strict: bool = False,
+    ) -> Inserted:
         """Like :meth:`append`, but the table's earlier rows go. Their ids are never given out again."""
-        keyed = self._with_ids(table, rows, key)
-        self.replace([(table, self.as_stored(table, keyed, clock))])
-        return keyed.select(*key, "id")
+        keyed, inserted = self._admit(table, rows, key, self.read(table).limit(0), strict)
+        if inserted.accepted:
+            self.replace([(table, self.as_stored(table, keyed, clock))])
+        return inserted
 
     def replace(self, contents: Sequence[tuple[TableSpec, DataFrame]]) -> None:
         """Give several tables new rows, all of them or none.
@@ -191,7 +224,10 @@ class Registry:
         typed = (given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in table.columns.items())
         return keyed.select(*typed)
 
-    def _with_ids(self, table: TableSpec, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def _admit(
+        self, table: TableSpec, rows: DataFrame, key: Sequence[str], staying: DataFrame, strict: bool
+    ) -> tuple[DataFrame, Inserted]:
+        """Number and check ``rows``. A key to the table itself may name a ``staying`` row or a new one."""
         if "id" in map(str.lower, rows.columns):
             raise ValueError(f"The ids of {table.name} are generated and cannot be supplied.")
         if unknown := set(rows.columns) - {*table.values, *key}:
@@ -201,8 +237,20 @@ class Registry:
         keyed, count = number_rows(rows, key, self.highest_id(table) + 1, "id")
         if not keyed.where(reduce(or_, map(F.isnull, table.required))).isEmpty():
             raise ValueError(f"{table.name} needs a value in each of {list(table.required)}; nothing was written.")
-        self.reserve_ids(table, count)
-        return keyed
+
+        broken = [keyed.limit(0).withColumn("column_name", F.lit(""))]
+        for column, target in table.refers_to.items():
+            referring, parents = keyed.where(F.isnotnull(column)), self.spark.table(f"{self.schema}.{target}")
+            if target == table.name:
+                referring = referring.where(F.col(column) != NO_PARENT)
+                parents = union_all([staying, keyed.select("id")])
+            ids = parents.select(F.col("id").alias(column))
+            orphans = join_lookup(referring, ids, [column], "left_anti", spread_by=["id"])
+            broken.append(orphans.withColumn("column_name", F.lit(column)))
+        violations, found = materialize_and_measure(union_all(broken).drop("id"), rows=F.count("*"))
+        if accepted := not (strict and found["rows"]):
+            self.reserve_ids(table, count)
+        return keyed, Inserted(accepted, count, keyed.where(F.lit(accepted)).select(*key, "id"), violations)
 
     def _properties(self, table: TableSpec) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())

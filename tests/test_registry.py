@@ -57,7 +57,7 @@ def test_numbers_are_consecutive_across_many_partitions(spark, with_settings):
 
 def test_ids_continue_across_appends_and_are_not_reused_after_an_overwrite(spark, registry):
     key = ["three_digit_country_code"]
-    assert rows_of(registry.append(COUNTRY, countries(spark, "BBB", "AAA"), key, at(4))) == [("AAA", 1), ("BBB", 2)]
+    assert rows_of(registry.append(COUNTRY, countries(spark, "BBB", "AAA"), key, at(4)).ids) == [("AAA", 1), ("BBB", 2)]
     registry.append(COUNTRY, countries(spark), key)
     registry.create().append(COUNTRY, countries(spark, "CCC"), key)
     first, _, third = rows_of(registry.read(COUNTRY))
@@ -147,3 +147,25 @@ def test_a_stale_or_replayed_feed_never_replaces_newer_values(spark, tmp_path):
     current = table.read().select("id", "parent_id", "first_updated", "last_updated")
     assert_rows(current, [(30, None, at().replace(year=2024), at(3))])
     assert rows_of(table.rejected(), "row_id", "reason") == [(4, "missing id")]
+
+
+def test_single_inserts_check_all_foreign_keys_and_strict_ones_are_refused_whole(spark, registry, tmp_path):
+    onboarding.onboard(registry, feeds(spark, tmp_path, [client(1, 30)]))
+
+    def offer(insert, *links, strict):
+        rows = frame(spark, "client_entity", [client(row_id, None, *link) for row_id, link in enumerate(links)])
+        inserted = insert(CLIENT, rows.select("row_id", *CLIENT.values), ["row_id"], strict=strict)
+        stored = sorted(stored_id for (stored_id,) in rows_of(registry.read(CLIENT), "id"))
+        return inserted.accepted, rows_of(inserted.violations, "row_id", "column_name"), stored
+
+    broken = [(1, "address_id"), (1, "parent_id")]
+    assert offer(registry.append, (1, 1), (77, 2), strict=True) == (False, broken, [1])
+    assert offer(registry.append, (None, 1), (-1, 1), (2, 1), strict=True) == (True, [], [1, 2, 3, 4])
+    assert offer(registry.append, (1, 1), (77, 2), strict=False) == (True, broken, [1, 2, 3, 4, 5, 6])
+    assert offer(registry.overwrite, (1, 1), strict=True) == (False, [(0, "parent_id")], [1, 2, 3, 4, 5, 6])
+    assert offer(registry.overwrite, (7, 1), strict=True) == (True, [], [7])
+
+
+def test_the_description_names_primary_keys(registry):
+    keys = rows_of(registry.describe().where("primary_key"), "table_name", "column_name")
+    assert keys == [("address", "id"), ("client", "id"), ("country", "id")]
