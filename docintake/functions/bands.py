@@ -7,18 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column
 
 from docintake.functions.arrays import apply
-from docintake.functions.boxes import edges_sql, pixel_sql
+from docintake.functions.boxes import edges_sql, has_label_sql
 from docintake.pixels.rasters import Margins
 
-# Class names of the structure model, by label id.
-STRUCTURE_LABELS = (
-    "table",
-    "table column",
-    "table row",
-    "table column header",
-    "table projected row header",
-    "table spanning cell",
-)
 # A cell starts this many pixels left of its column, so that a tight box does not cut the first letter.
 CELL_LEAD = 10
 # Two bands are one if their coordinates differ by at most these pixels plus this share of the later one.
@@ -29,20 +20,20 @@ class BandKind(NamedTuple):
     """How rows differ from columns: the edges they lie between, and the edge that tells doubles apart."""
 
     name: str
-    label_id: int
+    label: str
     start: str
     end: str
     telling_edge: str
 
 
-ROW = BandKind("row", STRUCTURE_LABELS.index("table row"), start="ymin", end="ymax", telling_edge="ymin")
-COLUMN = BandKind("column", STRUCTURE_LABELS.index("table column"), start="xmin", end="xmax", telling_edge="xmax")
+ROW = BandKind("row", "table row", start="ymin", end="ymax", telling_edge="ymin")
+COLUMN = BandKind("column", "table column", start="xmin", end="xmax", telling_edge="xmax")
 
 
-def sorted_bands(boxes: Column, kind: BandKind, growth: Margins = Margins()) -> Column:
+def sorted_bands(boxes: Column, kind: BandKind, labels: dict[int, str], growth: Margins = Margins()) -> Column:
     """The boxes of one kind in reading order, ties going by ``det_idx``, each grown by ``growth``."""
     in_order = f"""boxes -> sort_array(transform(
-        filter(boxes, box -> box.label_id = {kind.label_id}),
+        filter(boxes, box -> {has_label_sql("box.label_id", kind.label, labels)}),
         box -> struct(box.{kind.start} AS position, box.det_idx AS det_idx, {edges_sql("box", growth)})
     ))"""
     return apply(in_order, boxes)
@@ -63,21 +54,18 @@ def distinct_bands(bands: Column, kind: BandKind) -> Column:
     return apply(fold, bands)
 
 
-def grid_cells(rows: Column, columns: Column, left_padding: int) -> Column:
-    """A table's cells, row by row.
+def row_boxes(rows: Column) -> Column:
+    """The box of each row band in whole pixels. A cell is a full-height slice of the crop of that box."""
+    return apply(f"bands -> transform(bands, band -> struct({edges_sql('band', whole_pixels=True)}))", rows)
 
-    A cell is a full-height slice, from ``x0`` up to ``x1``, of the crop of its row ``band``. The
-    first column reaches the crop's left edge and the last one its right edge.
+
+def column_spans(columns: Column, left_padding: int) -> Column:
+    """Where each column's cells start (``x0``) and end (``x1``) within the crop of their row.
+
+    The first column reaches the crop's left edge. The last one reaches its right edge, so its ``x1`` is null.
     """
-    row_boxes = apply(f"bands -> transform(bands, band -> struct({edges_sql('band', whole_pixels=True)}))", rows)
     spans = f"""bands -> transform(bands, (band, at) -> struct(
-        if(at = 0, 0, {pixel_sql(f"band.xmin - {left_padding + CELL_LEAD}")}) AS x0,
-        if(at = size(bands) - 1, NULL, {pixel_sql(f"band.xmax - {left_padding}")}) AS x1
+        if(at = 0, 0, rint(band.xmin - {left_padding + CELL_LEAD})) AS x0,
+        if(at = size(bands) - 1, NULL, rint(band.xmax - {left_padding})) AS x1
     ))"""
-    cells = """(bands, spans) -> flatten(transform(bands, (band, down) -> transform(spans, (span, across) -> struct(
-        down AS row_idx, across AS col_idx, band AS band,
-        span.x0 AS x0, coalesce(span.x1, band.xmax - band.xmin) AS x1, band.ymax - band.ymin AS height,
-        coalesce(span.x1, band.xmax - band.xmin) <= span.x0 OR band.xmax <= band.xmin OR band.ymax <= band.ymin
-            AS is_empty
-    ))))"""
-    return apply(cells, row_boxes, apply(spans, columns))
+    return apply(spans, columns)

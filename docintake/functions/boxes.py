@@ -9,20 +9,27 @@ from docintake.functions.arrays import apply
 from docintake.pixels.rasters import Margins
 
 EDGES = ("xmin", "ymin", "xmax", "ymax")
-# Far beyond any page, yet small enough that sums of a few coordinates still fit an int.
-_FARTHEST_PIXEL = 1 << 29
-
-
-def pixel_sql(coordinate: str) -> str:
-    """SQL for the whole pixel nearest to a SQL ``coordinate``, halves going to the even one."""
-    return f"int(greatest(least(rint({coordinate}), {_FARTHEST_PIXEL}), -{_FARTHEST_PIXEL}))"
 
 
 def edges_sql(box: str, growth: Margins = Margins(), *, whole_pixels: bool = False) -> str:
-    """SQL for the four named edges of ``box``, each moved outwards by its side of ``growth``."""
+    """SQL for the four named edges of ``box``, each moved outwards by its side of ``growth``.
+
+    Whole pixels are rounded half to even but stay doubles, so that no later sum can overflow.
+    """
     shifts = (-growth.left, -growth.top, growth.right, growth.bottom)
     moved = (f"{box}.{edge} + {float(shift)}d" for edge, shift in zip(EDGES, shifts))
-    return ", ".join(f"{pixel_sql(value) if whole_pixels else value} AS {edge}" for value, edge in zip(moved, EDGES))
+    rounding = "rint" if whole_pixels else ""
+    return ", ".join(f"{rounding}({value}) AS {edge}" for value, edge in zip(moved, EDGES))
+
+
+def as_ints(*names: str) -> list[Column]:
+    """Columns of whole pixels as ints, for a final result. A value that no int can hold is null."""
+    return [F.col(name).try_cast("int").alias(name.rpartition(".")[2]) for name in names]
+
+
+def edge_list(box: Column) -> Column:
+    """The four edges as an array, with NaN for a missing one."""
+    return F.array(*(F.coalesce(box[edge], F.lit(float("nan"))) for edge in EDGES))
 
 
 def pixel_box(box: Column, growth: Margins = Margins()) -> Column:
@@ -69,6 +76,12 @@ def detections(prediction: Column, threshold: float) -> Column:
     return apply(placed, apply(scored, apply(with_best_class, prediction.logits)), prediction)
 
 
-def label_name(label_id: Column, names: tuple[str, ...]) -> Column:
-    """The name of a class; null for an id that ``names`` lacks."""
-    return F.get(F.lit(list(names)), label_id)
+def label_name(label_id: Column, labels: dict[int, str]) -> Column:
+    """The name of a class; null for an id that ``labels`` lacks."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values()))), label_id)
+
+
+def has_label_sql(label_id: str, name: str, labels: dict[int, str]) -> str:
+    """SQL for whether the SQL value ``label_id`` is an id of the class ``name``."""
+    ids = [str(number) for number, label in labels.items() if label == name]
+    return f"{label_id} IN ({', '.join(ids)})" if ids else "false"

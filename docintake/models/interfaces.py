@@ -22,6 +22,27 @@ class Prediction(NamedTuple):
     boxes: np.ndarray
     """Shape (slots, 4): centre x, centre y, width and height as shares of the image."""
 
+    @classmethod
+    def of(cls, logits: Sequence, boxes: Sequence) -> Prediction:
+        """A model's output in double precision, without the slots whose box is not finite."""
+        boxes = np.asarray(boxes, float).reshape(-1, 4)
+        is_finite = np.isfinite(boxes).all(axis=1)
+        return cls(np.asarray(logits, float)[is_finite], boxes[is_finite])
+
+    def above(self, threshold: float, width: int, height: int) -> list[tuple]:
+        """(label id, score, xmin, ymin, xmax, ymax) of each slot whose best class scores above ``threshold``.
+
+        This is :func:`docintake.functions.boxes.detections` for a stage that still needs the page's pixels.
+        """
+        if not len(self.boxes):
+            return []
+        classes, centres, sizes = self.logits[:, :-1], self.boxes[:, :2], self.boxes[:, 2:]
+        with np.errstate(over="ignore", invalid="ignore"):
+            scores = 1 / np.exp(self.logits - classes.max(axis=1, keepdims=True)).sum(axis=1)
+        corners = np.hstack([centres - sizes / 2, centres + sizes / 2]) * (width, height, width, height)
+        slots = zip(classes.argmax(axis=1).tolist(), scores.tolist(), *corners.T.tolist())
+        return [slot for slot in slots if slot[1] > threshold]
+
     @classmethod
     def from_pixel_boxes(
         cls,
@@ -43,8 +64,8 @@ class Prediction(NamedTuple):
 class Detector(Protocol):
     """Finds tables on a page, or rows and columns in a padded table."""
 
-    def __call__(self, raster: np.ndarray) -> Prediction:
-        """Look at one RGB raster of shape (height, width, 3)."""
+    def __call__(self, rasters: Sequence[np.ndarray]) -> Sequence[Prediction]:
+        """One prediction for each RGB raster of shape (height, width, 3); their sizes differ."""
 
 
 class CellReader(Protocol):

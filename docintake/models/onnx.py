@@ -30,6 +30,10 @@ class OnnxGraph:
         session = self._session()
         return session.run(list(outputs), {wanted.name: inputs[wanted.name] for wanted in session.get_inputs()})
 
+    def takes(self, name: str) -> bool:
+        """Whether the graph has an input of this name."""
+        return any(wanted.name == name for wanted in self._session().get_inputs())
+
     def _session(self):
         import onnxruntime
 
@@ -57,16 +61,30 @@ class OnnxClassifier:
 
 
 class OnnxDetector:
-    """A DETR-style network that takes images whose longer side is ``size`` pixels."""
+    """A DETR-style network that takes images whose longer side is ``size`` pixels.
+
+    Images of one shape share a call. If the network takes a ``pixel_mask``, each image is first padded
+    to one of a few shapes. Its own size picks that shape, so its neighbours never change its result.
+    """
 
     def __init__(self, path: str, size: int) -> None:
         self._graph, self._size = OnnxGraph(path), size
 
-    def __call__(self, raster: np.ndarray) -> Prediction:
-        width, height = rasters.fitted_size(raster.shape[1], raster.shape[0], self._size)
-        pixels, mask = rasters.to_tensor(raster, width, height)[None], np.ones((1, height, width), np.int64)
-        logits, boxes = self._graph(["logits", "pred_boxes"], pixel_values=pixels, pixel_mask=mask)
-        return Prediction(logits[0], boxes[0])
+    def __call__(self, images: Sequence[np.ndarray]) -> list[Prediction]:
+        step = -(-self._size // 2) if self._graph.takes("pixel_mask") else 1
+        sizes = [rasters.fitted_size(image.shape[1], image.shape[0], self._size) for image in images]
+        shapes = [(height + -height % step, width + -width % step) for width, height in sizes]
+        predictions = {}
+        for shape in set(shapes):
+            places = [place for place, own in enumerate(shapes) if own == shape]
+            pixels, mask = np.zeros((len(places), 3, *shape), np.float32), np.zeros((len(places), *shape), np.int64)
+            for row, place in enumerate(places):
+                width, height = sizes[place]
+                pixels[row, :, :height, :width] = rasters.to_tensor(images[place], width, height)
+                mask[row, :height, :width] = 1
+            outputs = self._graph(["logits", "pred_boxes"], pixel_values=pixels, pixel_mask=mask)
+            predictions.update(zip(places, map(Prediction, *outputs)))
+        return [predictions[place] for place in range(len(images))]
 
 
 class OnnxEncoderDecoder:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,9 @@ import numpy as np
 from docintake.functions.bands import COLUMN, ROW
 from docintake.models.interfaces import Prediction
 from docintake.pixels.rasters import Margins, ink
+from docintake.settings import STRUCTURE_LABELS
+
+_LABEL_IDS = {name: label_id for label_id, name in STRUCTURE_LABELS.items()}
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +56,10 @@ class InkRegionDetector:
     min_width: int = 20
     min_height: int = 10
 
-    def __call__(self, raster: np.ndarray) -> Prediction:
+    def __call__(self, rasters: Sequence[np.ndarray]) -> list[Prediction]:
+        return list(map(self._predict, rasters))
+
+    def _predict(self, raster: np.ndarray) -> Prediction:
         boxes = region_boxes(ink(raster))
         boxes = boxes[(boxes[:, 2:] - boxes[:, :2] >= (self.min_width, self.min_height)).all(axis=1)]
         xmin, ymin, xmax, ymax = boxes.T
@@ -71,13 +78,16 @@ class RuleLineStructure:
     rule_percent: int = 90
     min_thickness: int = 3
 
-    def __call__(self, raster: np.ndarray) -> Prediction:
+    def __call__(self, rasters: Sequence[np.ndarray]) -> list[Prediction]:
+        return list(map(self._predict, rasters))
+
+    def _predict(self, raster: np.ndarray) -> Prediction:
         left, top = self.padding.left, self.padding.top
         right, bottom = raster.shape[1] - self.padding.right, raster.shape[0] - self.padding.bottom
         mask = ink(raster[top:bottom, left:right])
         rows = [(left, top + start, right, top + end) for start, end in self._gaps(mask)]
         columns = [(left + start, top, left + end, bottom) for start, end in self._gaps(mask.T)]
-        label_ids = [ROW.label_id] * len(rows) + [COLUMN.label_id] * len(columns)
+        label_ids = [_LABEL_IDS[ROW.label]] * len(rows) + [_LABEL_IDS[COLUMN.label]] * len(columns)
         return Prediction.from_pixel_boxes(raster, rows + columns, label_ids)
 
     def _gaps(self, lines: np.ndarray) -> list[tuple[int, int]]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -36,17 +36,26 @@ class SharedModel:
         return slot["model"]
 
 
-def batched_udf(function: Callable, returns: str) -> Callable[..., Column]:
+def _results(function: Callable, columns: Sequence[pa.Array], together: int) -> Iterator:
+    """One result per row. With ``together``, ``function`` takes lists of that many values and answers for each."""
+    values = [column.to_pylist() for column in columns]
+    if not together:
+        return map(function, *values)
+    starts = range(0, len(values[0]), together)
+    return chain.from_iterable(function(*(column[at : at + together] for column in values)) for at in starts)
+
+
+def batched_udf(function: Callable, returns: str, together: int = 0) -> Callable[..., Column]:
     """A column function for helpers that give one small value per row.
 
     The other columns stay in the JVM, and Spark drops the call if its result is never used. Filters
-    are not pushed below the call, so apply them first.
+    are not pushed below the call, so apply them first. A model can ask for several rows ``together``.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = map(function, *(column.to_pylist() for column in columns))
+        results = _results(function, columns, together)
         # Nested Python objects take many times their Arrow size, so they are converted in portions.
         portions = (list(islice(results, _PORTION)) for _ in range(0, len(columns[0]) + 1, _PORTION))
         return pa.concat_arrays([pa.array(portion, arrow_type) for portion in portions])
@@ -62,11 +71,13 @@ def expand_rows(
     arguments: Sequence[Column | str],
     returns: str,
     keep: Sequence[str],
+    together: int = 0,
 ) -> DataFrame:
     """One output row per tuple that ``function`` yields, preceded by the input's ``keep`` columns.
 
     A new column replaces a kept one of the same name. Output is handed back every few megabytes, so a
-    batch of small files that decode to large rasters never has to fit in memory at once.
+    batch of small files that decode to large rasters never has to fit in memory at once. With
+    ``together``, ``function`` takes the arguments of that many rows as lists and gives the tuples of each.
     """
     added = StructType.fromDDL(returns)
     keep = [name for name in keep if name not in added.names]
@@ -82,8 +93,8 @@ def expand_rows(
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources, rows, size = [], [], 0
-            for source, values in enumerate(zip(*(column.to_pylist() for column in batch.columns[n_kept:]))):
-                for row in function(*values):
+            for source, produced in enumerate(_results(function, batch.columns[n_kept:], together)):
+                for row in produced:
                     sources.append(source)
                     rows.append(row)
                     size += sum(len(value) for value in row if isinstance(value, (bytes, str)))

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from docintake.functions import boxes
 from docintake.functions.arrays import apply
-from docintake.settings import DEFAULTS
+from docintake.settings import DEFAULTS, ExtractionSettings
 
 PAGE_KEY = ("image_id",)
-# Class names of the table detector, by label id.
-TABLE_LABELS = ("table", "table rotated")
 
 
 def stored_detections(threshold: float = DEFAULTS.table_threshold) -> Column:
@@ -22,21 +20,22 @@ def stored_detections(threshold: float = DEFAULTS.table_threshold) -> Column:
 
 
 def decode_detections(
-    predictions: DataFrame, threshold: float = DEFAULTS.table_threshold, page_key: Sequence[str] = PAGE_KEY
+    predictions: DataFrame, settings: ExtractionSettings = DEFAULTS, page_key: Sequence[str] = PAGE_KEY
 ) -> DataFrame:
     """One row per detected table, numbered per page in ``table_idx``, with its box in page pixels.
 
     Repeats of a page's prediction are dropped after decoding, when only the few real tables are left.
     """
+    tables = stored_detections(settings.table_threshold)
     return (
-        predictions.select(*page_key, F.posexplode(stored_detections(threshold)).alias("table_idx", "table"))
+        predictions.select(*page_key, F.posexplode(tables).alias("table_idx", "table"))
         .select(*page_key, "table_idx", "table.*")
         .dropDuplicates([*page_key, "table_idx"])
         .select(
             *page_key,
             "table_idx",
             "det_idx",
-            boxes.label_name(F.col("label_id"), TABLE_LABELS).alias("label"),
+            boxes.label_name(F.col("label_id"), settings.table_labels).alias("label"),
             "score",
             *boxes.EDGES,
         )

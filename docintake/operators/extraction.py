@@ -1,98 +1,137 @@
 """Table extraction from page images, as a chain of stages that needs no shuffle.
 
-Models run in Python; thresholds, ordering, cell geometry and table assembly are Spark expressions
-between them. The stages pass on the encoded page in ``content`` and a few boxes, because decoding
-a page again is cheaper than moving its raster. Columns that a stage does not use pass through.
+A page is decoded once, in the stage that cuts its tables out. From there on each table carries its
+own lightly compressed pixels in ``crop``. Models run in Python, several images at a time; band order,
+cell geometry and table assembly are Spark expressions between them. Columns that a stage does not use
+pass through, and so does the one ``error`` row that an undecodable page gives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docintake.functions import boxes, cell_text
-from docintake.functions.arrays import apply
+from docintake.functions import bands, boxes, cell_text
 from docintake.functions.boxes import EDGES
-from docintake.models.interfaces import CellReader, Detector
-from docintake.operators import grid
+from docintake.models.interfaces import CellReader, Detector, Prediction
+from docintake.operators import grid, images
 from docintake.operators.arrow_stages import SharedModel, batched_udf, expand_rows
 from docintake.operators.frames import other_columns
+from docintake.operators.skew import fits_broadcast, keep_ids, spread, with_true_size
 from docintake.operators.string_tables import assemble_tables
-from docintake.pixels import rasters
-from docintake.pixels.decoding import Decoder, image_format
-from docintake.pixels.rasters import ImageError, Margins
+from docintake.pixels.cutouts import Cutout, whole_pixels
+from docintake.pixels.decoding import Decoder, Page
 from docintake.settings import DEFAULTS, ExtractionSettings
 
-_PREDICTION = "width int, height int, logits array<array<double>>, boxes array<array<double>>, error string"
-_CROP = "format string, width int, height int, rgb binary, ink_pixels bigint, error string"
+_DETECTION = "table_label string, table_score double, xmin double, ymin double, xmax double, ymax double"
+_CUT = "format string, crop binary, error string"
+_PREDICTION = "width int, height int, logits array<array<double>>, boxes array<array<double>>"
 _BANDS = ("row_bands", "column_bands")
+# A cell reader sees this much of the black beyond a table; nothing farther out can hold text.
+_BLACK_MARGIN = 64
 
 
 def find_tables(pages: DataFrame, detector: Detector, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
-    """Add to each page the array of its ``tables``, or the ``error`` that kept it from being decoded."""
-    predicted = pages.withColumn("_prediction", _predict(pages, detector, Decoder())("content"))
-    tables = boxes.detections(F.col("_prediction"), settings.table_threshold)
-    return predicted.withColumns({"tables": tables, "error": F.col("_prediction.error")}).drop("_prediction")
+    """Replace each page's ``content`` with the array of its ``tables``, and ``error``."""
+    search = _page_search(pages, detector, settings)
+
+    def find(contents: list[bytes | None]):
+        return ([(tables, page.error)] for page, tables in search(contents))
+
+    returns, keep = f"tables array<struct<{_DETECTION}>>, error string", other_columns(pages, "content")
+    return expand_rows(pages, find, ["content"], returns, keep, settings.batch_size)
 
 
 def detect_tables(pages: DataFrame, detector: Detector, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
-    """One row per table, with ``table_idx`` and its box on the page; an undecodable page gives one ``error`` row."""
-    keep = other_columns(pages, "error")
-    return (
-        find_tables(pages, detector, settings)
-        .select(*keep, F.posexplode_outer("tables").alias("table_idx", "_table"), "error")
-        .where(F.col("table_idx").isNotNull() | F.col("error").isNotNull())
-        .select(*keep, "table_idx", *(f"_table.{edge}" for edge in EDGES), "error")
+    """One row per table of each page: ``table_idx``, ``table_label``, ``table_score``, box and ``crop``."""
+    search, growth = _page_search(pages, detector, settings), settings.table_growth
+
+    def rows_of(page: Page, tables: list[tuple]) -> Iterator[tuple]:
+        if page.error:
+            yield *[None] * 9, page.error
+        for table_idx, table in enumerate(tables):
+            yield table_idx, *table, page.format, page.pixels.crop(*whole_pixels(table[2:], growth)).pack(), None
+
+    def detect(contents: list[bytes | None]):
+        return (rows_of(page, tables) for page, tables in search(contents))
+
+    returns, keep = f"table_idx int, {_DETECTION}, {_CUT}", other_columns(pages, "content")
+    return expand_rows(pages, detect, ["content"], returns, keep, settings.batch_size)
+
+
+def with_content(per_page: DataFrame, files: DataFrame) -> DataFrame:
+    """Join a frame with one row per ``image_id`` to the ``content`` of its file.
+
+    Files without such a row are dropped where they are read, so only the wanted pages can be shuffled,
+    each once. None is if ``per_page`` is small, or if ``files`` is a table bucketed by ``image_id``.
+    """
+    files, per_page = files.select("image_id", "content"), with_true_size(per_page)
+    if fits_broadcast(per_page):
+        return spread(files.join(F.broadcast(per_page), "image_id"))
+    return keep_ids(files, per_page.select("image_id")).join(per_page.hint("shuffle_hash"), "image_id")
+
+
+def cut_tables(tables: DataFrame, files: DataFrame, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
+    """Add the ``crop`` to ``tables`` that another detector found in the ``files``, matched by ``image_id``."""
+    decoder, growth = Decoder(), settings.table_growth
+
+    def cut(content: bytes | None, page_boxes: list[list[float]]):
+        page = decoder.open(content)
+        if page.error:
+            yield None, None, None, page.error
+            return
+        for place, box in enumerate(page_boxes):
+            yield place, page.format, page.pixels.crop(*whole_pixels(box, growth)).pack(), None
+
+    gathered = F.collect_list(F.struct(*other_columns(tables, "image_id"))).alias("tables")
+    pages = with_content(tables.groupBy("image_id").agg(gathered), files)
+    arguments = ["content", F.transform("tables", boxes.edge_list)]
+    cut_out = expand_rows(pages, cut, arguments, f"place int, {_CUT}", ["image_id", "tables"])
+    return cut_out.withColumn("table", F.get("tables", "place")).select(
+        "image_id", "table.*", "format", "crop", "error"
     )
 
 
 def recognize_structure(tables: DataFrame, model: Detector, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
     """Add ``row_bands`` and ``column_bands``, in the frame of the padded table."""
-    prediction = _predict(tables, model, _table_cutter(settings.padding))("content", _crop_box(settings))
+    shared, padding = SharedModel(tables.sparkSession, model), settings.padding
+
+    def predict(crops: list[bytes | None]):
+        padded = [Cutout.unpack(crop).pad(padding) if crop else Cutout() for crop in crops]
+        for table, (logits, found) in zip(padded, _predictions(shared.value, padded)):
+            yield table.width, table.height, logits.tolist(), found.tolist()
+
     return (
-        tables.withColumn("_prediction", prediction)
+        tables.withColumn("_prediction", batched_udf(predict, _PREDICTION, settings.batch_size)("crop"))
         .withColumn("_boxes", boxes.detections(F.col("_prediction"), settings.structure_threshold))
         .withColumns(grid.band_arrays(F.col("_boxes"), settings))
-        .withColumn("error", F.coalesce(_earlier_error(tables), "_prediction.error"))
         .drop("_prediction", "_boxes")
     )
 
 
 def read_cells(tables: DataFrame, reader: CellReader, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
-    """Replace each table's page, box and bands with ``n_cols``, ``n_bands`` and its cells' ``texts``, row by row."""
-    shared, blacklist = SharedModel(tables.sparkSession, reader), settings.blacklist
-    cut_table = _table_cutter(settings.padding)
-
-    def read_table(content: bytes | None, box: dict, cuts: list[int] | None, earlier_error: str | None):
-        try:
-            cells = list(_cut_cells(cut_table(content, box), cuts)) if cuts else []
-        except ImageError as error:
-            yield None, str(error)
-            return
-        visible = [cell for cell in cells if cell.size]
-        tokens = iter(shared.value(visible, blacklist) if visible else ())
-        yield [list(next(tokens)) if cell.size else [] for cell in cells], earlier_error
+    """Replace each table's crop, box and bands with ``n_cols``, ``n_bands`` and its cells' ``texts``, row by row."""
+    shared = SharedModel(tables.sparkSession, reader)
+
+    def read_table(*table):
+        cells = [cell for _, _, cell in _cells(settings, *table)]
+        visible = [cell.trimmed(_BLACK_MARGIN).raster() for cell in cells if cell.width]
+        tokens = iter(shared.value(visible, settings.blacklist) if visible else ())
+        yield ([list(next(tokens)) if cell.width else [] for cell in cells],)
 
     sized = tables.withColumns({"n_cols": F.array_size("column_bands"), "n_bands": F.array_size("row_bands")})
-    arguments = ["content", _crop_box(settings), _cell_cuts(settings), _earlier_error(tables)]
-    keep = other_columns(sized, "content", "error", *EDGES, *_BANDS)
-    read = expand_rows(sized, read_table, arguments, "texts array<array<string>>, error string", keep)
+    keep = other_columns(sized, "format", "crop", *EDGES, *_BANDS)
+    read = expand_rows(sized, read_table, _cell_arguments(settings), "texts array<array<string>>", keep)
     return read.withColumn("texts", F.transform("texts", cell_text.join_tokens))
 
 
 def explode_texts(grids: DataFrame) -> DataFrame:
     """One row per cell of :func:`read_cells`, with ``row_idx``, ``col_idx`` and ``text``."""
-    n_cols = F.col("n_cols")
-    cells = F.transform(
-        "texts",
-        lambda text, place: F.struct(
-            (place / n_cols).cast("int").alias("row_idx"), (place % n_cols).alias("col_idx"), text.alias("text")
-        ),
-    )
-    return grids.select(*other_columns(grids, "n_cols", "n_bands", "texts", "error"), F.inline(cells))
+    placed = grids.select("*", F.posexplode("texts").alias("_place", "text"))
+    places = F.expr("int(_place div n_cols) AS row_idx"), F.expr("_place % n_cols AS col_idx")
+    return placed.select(*other_columns(grids, "n_cols", "n_bands", "texts"), *places, "text")
 
 
 def extract_tables(
@@ -104,87 +143,75 @@ def extract_tables(
 ) -> DataFrame:
     """Every table of every page, as ``table_idx``, ``n_cols``, ``n_rows``, ``headers`` and ``body_rows``.
 
-    A page that cannot be decoded gives one row whose ``error`` says why; it is null on real tables.
+    ``table_label`` and ``table_score`` are the detector's class and confidence. A page that cannot be
+    decoded gives one row whose ``error`` says why; it is null on real tables.
     """
     tables = recognize_structure(detect_tables(pages, detector, settings), structure_model, settings)
     assembled = assemble_tables(read_cells(tables, reader, settings), settings.promote_short_headers)
     return assembled.select(*other_columns(assembled, "error"), "error")
 
 
-def crop_tables(tables: DataFrame, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
-    """Replace each table's page and box with its grown and padded raster in ``rgb``."""
-    cut_table = _table_cutter(settings.padding)
-
-    def crop_table(content: bytes | None, box: dict):
-        try:
-            yield _describe(cut_table(content, box), content)
-        except ImageError as error:
-            yield *[None] * 5, str(error)
-
-    keep = other_columns(tables, "content", "error", *EDGES)
-    return expand_rows(tables, crop_table, ["content", _crop_box(settings)], _CROP, keep)
-
-
-def crop_cells(tables: DataFrame, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
-    """One row per cell with its raster in ``rgb``. ``ink_pixels`` lets an OCR job skip the blank ones."""
-    cut_table = _table_cutter(settings.padding)
+def crop_tables(tables: DataFrame, settings: ExtractionSettings = DEFAULTS, *, with_rgb: bool = True) -> DataFrame:
+    """Replace each table's crop and box with its padded raster, as :func:`~.images.raster_rows` describes it."""
 
-    def crop_table_cells(content: bytes | None, box: dict, cuts: list[int] | None, n_cols: int):
-        try:
-            for place, cell in enumerate(_cut_cells(cut_table(content, box), cuts or [])):
-                yield *divmod(place, n_cols), *_describe(cell, content)
-        except ImageError as error:
-            yield *[None] * 7, str(error)
+    def crop_table(image_format: str | None, crop: bytes | None):
+        if crop is None:
+            return [(None,) * 6]
+        return _measured_rows(Cutout.unpack(crop).pad(settings.padding), image_format, with_rgb)
 
-    arguments = ["content", _crop_box(settings), _cell_cuts(settings), F.size("column_bands")]
-    keep = other_columns(tables, "content", "error", *EDGES, *_BANDS)
-    return expand_rows(tables, crop_table_cells, arguments, f"row_idx int, col_idx int, {_CROP}", keep)
+    keep = other_columns(tables, "crop", *EDGES)
+    return expand_rows(tables, crop_table, ["format", "crop"], f"ink_pixels bigint, {images.RASTER}", keep)
 
 
-def _predict(frame: DataFrame, model: Detector, load: Callable[..., np.ndarray]) -> Callable[..., Column]:
-    """A column function that runs ``model`` on the raster that ``load`` makes of its arguments."""
-    shared = SharedModel(frame.sparkSession, model)
+def crop_cells(tables: DataFrame, settings: ExtractionSettings = DEFAULTS, *, with_rgb: bool = True) -> DataFrame:
+    """Like :func:`crop_tables` for each cell. ``ink_pixels`` lets an OCR job skip the blank ones."""
 
-    def predict(*source) -> tuple:
-        try:
-            raster = load(*source)
-            rasters.check_size(raster.shape[1], raster.shape[0])
-        except ImageError as error:
-            return None, None, None, None, str(error)
-        logits, found = shared.value(raster)
-        return raster.shape[1], raster.shape[0], np.asarray(logits).tolist(), np.asarray(found).tolist(), None
+    def crop_table_cells(image_format: str | None, *table):
+        if image_format is None:
+            yield (None,) * 8
+        for row_idx, col_idx, cell in _cells(settings, *table):
+            yield from ((row_idx, col_idx, *row) for row in _measured_rows(cell, image_format, with_rgb))
 
-    return batched_udf(predict, _PREDICTION)
+    returns = f"row_idx int, col_idx int, ink_pixels bigint, {images.RASTER}"
+    keep = other_columns(tables, "crop", *EDGES, *_BANDS)
+    return expand_rows(tables, crop_table_cells, ["format", *_cell_arguments(settings)], returns, keep)
 
 
-def _earlier_error(frame: DataFrame) -> Column:
-    return F.col("error") if "error" in frame.columns else F.lit(None).cast("string")
+def _predictions(model: Detector, pictures: Sequence[Cutout]) -> list[Prediction]:
+    """What ``model`` says of each picture, from one call; nothing for those without pixels."""
+    shown = [picture.raster() for picture in pictures if picture.width]
+    answers = iter(model(shown) if shown else ())
+    return [Prediction.of(*next(answers)) if picture.width else Prediction.of([], []) for picture in pictures]
 
 
-def _crop_box(settings: ExtractionSettings) -> Column:
-    return boxes.pixel_box(F.struct(*EDGES), settings.table_growth)
+def _page_search(pages: DataFrame, detector: Detector, settings: ExtractionSettings) -> Callable[[list], Iterator]:
+    """A function from encoded pages to each decoded page with the class name, score and box of its tables."""
+    shared, decoder = SharedModel(pages.sparkSession, detector), Decoder()
 
+    def search(contents: list[bytes | None]) -> Iterator[tuple[Page, list[tuple]]]:
+        opened = list(map(decoder.open, contents))
+        for page, prediction in zip(opened, _predictions(shared.value, [page.pixels for page in opened])):
+            found = prediction.above(settings.table_threshold, page.pixels.width, page.pixels.height)
+            yield page, [(settings.table_labels.get(label_id), *rest) for label_id, *rest in found]
 
-def _table_cutter(padding: Margins) -> Callable[[bytes | None, dict], np.ndarray]:
-    decode = Decoder()
-    return lambda content, box: rasters.pad(rasters.crop(decode(content), **box), padding)
+    return search
 
 
-def _cell_cuts(settings: ExtractionSettings) -> Column:
-    """Six numbers per cell, in one flat array: its row's box, then its ``x0`` and ``x1``."""
-    cut = "array(cell.band.xmin, cell.band.ymin, cell.band.xmax, cell.band.ymax, cell.x0, cell.x1)"
-    return apply(f"cells -> flatten(transform(cells, cell -> {cut}))", grid.cell_array(settings))
+def _cell_arguments(settings: ExtractionSettings) -> list[Column]:
+    rows = F.transform(bands.row_boxes(F.col("row_bands")), boxes.edge_list)
+    spans = bands.column_spans(F.col("column_bands"), settings.padding.left)
+    return [F.col("crop"), rows, spans.x0, spans.x1]
 
 
-def _cut_cells(table: np.ndarray, cuts: list[int]) -> Iterator[np.ndarray]:
-    row_box = row = None
-    for start in range(0, len(cuts), 6):
-        *box, x0, x1 = cuts[start : start + 6]
-        if box != row_box:
-            row_box, row = box, rasters.crop(table, *box)
-        yield rasters.crop(row, x0, 0, x1, row.shape[0])
+def _cells(settings: ExtractionSettings, crop: bytes | None, rows: list, starts: list, ends: list) -> Iterator[tuple]:
+    """The row number, column number and cutout of each cell."""
+    table = Cutout.unpack(crop).pad(settings.padding) if crop else Cutout()
+    for row_idx, box in enumerate(rows or ()):
+        row = table.crop(*whole_pixels(box))
+        for col_idx, (x0, x1) in enumerate(zip(starts, ends)):
+            yield row_idx, col_idx, row.crop(int(x0), 0, row.width if x1 is None else int(x1), row.height)
 
 
-def _describe(raster: np.ndarray, content: bytes) -> tuple:
-    height, width, _ = raster.shape
-    return image_format(content), width, height, rasters.to_bytes(raster), np.count_nonzero(rasters.ink(raster)), None
+def _measured_rows(cutout: Cutout, image_format: str, with_rgb: bool) -> Iterator[tuple]:
+    ink_pixels = cutout.count_ink() if images.has_int_size(cutout) else None
+    return ((ink_pixels, *row) for row in images.raster_rows(cutout, image_format, with_rgb))

@@ -7,7 +7,6 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,11 +21,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
 
 
-def without_errors(frame: DataFrame) -> DataFrame:
-    """The rows whose ``error`` is null, without that column."""
-    return frame.where(F.isnull("error")).drop("error")
-
-
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of a report as a DataFrame. Going through Arrow spares starting Python workers for them."""
     fields = StructType.fromDDL(schema)

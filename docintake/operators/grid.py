@@ -14,18 +14,26 @@ from pyspark.sql import functions as F
 
 from docintake.functions import bands
 from docintake.functions.arrays import apply
-from docintake.functions.bands import COLUMN, ROW, STRUCTURE_LABELS, BandKind
-from docintake.functions.boxes import EDGES, edges_sql, pixel_box
+from docintake.functions.bands import COLUMN, ROW, BandKind
+from docintake.functions.boxes import EDGES, as_ints, edges_sql, has_label_sql, label_name, pixel_box
 from docintake.settings import DEFAULTS, ExtractionSettings
 
 TABLE_KEY = ("image_id", "table_idx")
 
 
+def _has_label(name: str, settings: ExtractionSettings) -> Column:
+    return F.expr(has_label_sql("label_id", name, settings.structure_labels))
+
+
+def _is_band(settings: ExtractionSettings) -> Column:
+    return _has_label(ROW.label, settings) | _has_label(COLUMN.label, settings)
+
+
 def band_arrays(boxes: Column, settings: ExtractionSettings = DEFAULTS) -> dict[str, Column]:
     """The sorted ``row_bands`` and ``column_bands`` among one table's ``boxes``."""
 
     def of_kind(kind: BandKind) -> Column:
-        ordered = bands.sorted_bands(boxes, kind, settings.band_growth)
+        ordered = bands.sorted_bands(boxes, kind, settings.structure_labels, settings.band_growth)
         return bands.distinct_bands(ordered, kind) if settings.drop_doubled_bands else ordered
 
     return {"row_bands": of_kind(ROW), "column_bands": of_kind(COLUMN)}
@@ -35,9 +43,8 @@ def table_bands(
     structure: DataFrame, settings: ExtractionSettings = DEFAULTS, table_key: Sequence[str] = TABLE_KEY
 ) -> DataFrame:
     """One row per table that has any band, with its ``row_bands`` and ``column_bands``."""
-    is_band = F.col("label_id").isin(ROW.label_id, COLUMN.label_id) & (F.col("score") > settings.structure_threshold)
     return (
-        structure.where(is_band)
+        structure.where(_is_band(settings) & (F.col("score") > settings.structure_threshold))
         .groupBy(*table_key)
         .agg(F.collect_set(F.struct("det_idx", "label_id", *EDGES)).alias("boxes"))
         .withColumns(band_arrays(F.col("boxes"), settings))
@@ -53,7 +60,7 @@ def explode_bands(tables: DataFrame) -> DataFrame:
 
     def numbered(column: str, kind: BandKind) -> Column:
         number = f"""bands -> transform(bands, (band, at) -> struct(
-            band.det_idx AS det_idx, '{kind.name}' AS kind, '{STRUCTURE_LABELS[kind.label_id]}' AS label,
+            band.det_idx AS det_idx, '{kind.name}' AS kind, '{kind.label}' AS label,
             at AS band_idx, at = 0 AS is_first, at = size(bands) - 1 AS is_last,
             band.{kind.telling_edge} AS coordinate, {edges_sql("band")}
         ))"""
@@ -63,14 +70,25 @@ def explode_bands(tables: DataFrame) -> DataFrame:
     return tables.select("*", F.inline(both_kinds)).drop("row_bands", "column_bands")
 
 
-def cell_array(settings: ExtractionSettings = DEFAULTS) -> Column:
-    """The cells of a row with ``row_bands`` and ``column_bands``, in reading order."""
-    return bands.grid_cells(F.col("row_bands"), F.col("column_bands"), settings.padding.left)
+def _cells(tables: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """Rows are exploded before columns, so a table's cells never form one value."""
+    spans = bands.column_spans(F.col("column_bands"), settings.padding.left)
+    rows = F.posexplode(bands.row_boxes(F.col("row_bands"))).alias("row_idx", "band")
+    width, height = F.col("band.xmax") - F.col("band.xmin"), F.col("band.ymax") - F.col("band.ymin")
+    x0, x1 = F.col("span.x0"), F.coalesce("span.x1", width)
+    return (
+        tables.withColumn("column_bands", spans)
+        .select("*", rows)
+        .select("*", F.posexplode("column_bands").alias("col_idx", "span"))
+        .withColumns({"x0": x0, "x1": x1, "height": height, "is_empty": F.least(x1 - x0, width, height) <= 0})
+        .drop("row_bands", "column_bands", "span")
+    )
 
 
 def explode_cells(tables: DataFrame, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
-    """One row per cell, in the frame of its row's crop."""
-    return tables.select("*", F.inline(cell_array(settings))).drop("row_bands", "column_bands")
+    """One row per cell, with ``x0``, ``x1`` and ``height`` in the frame of its row's crop."""
+    sizes = ("x0", "x1", "height")
+    return _cells(tables, settings).withColumns(dict(zip(sizes, as_ints(*sizes)))).drop("band")
 
 
 def locate_cells(
@@ -80,52 +98,53 @@ def locate_cells(
     left = F.col("crop.xmin") + F.col("band.xmin") - settings.padding.left
     top = F.col("crop.ymin") + F.col("band.ymin") - settings.padding.top
     return (
-        explode_cells(tables.withColumn("crop", pixel_box(F.struct(*EDGES), settings.table_growth)), settings)
+        _cells(tables.withColumn("crop", pixel_box(F.struct(*EDGES), settings.table_growth)), settings)
         .where(~F.col("is_empty"))
-        .select(
-            *table_key,
-            "row_idx",
-            "col_idx",
-            (left + F.col("x0")).alias("xmin"),
-            top.alias("ymin"),
-            (left + F.col("x1")).alias("xmax"),
-            (top + F.col("height")).alias("ymax"),
+        .withColumns(
+            {"xmin": left + F.col("x0"), "ymin": top, "xmax": left + F.col("x1"), "ymax": top + F.col("height")}
         )
+        .select(*table_key, "row_idx", "col_idx", *as_ints(*EDGES))
     )
 
 
-def count_boxes(label: str, threshold: float) -> Column:
-    """An aggregate: how many distinct boxes of a table have the class ``label`` and pass ``threshold``."""
-    passes = (F.col("label_id") == STRUCTURE_LABELS.index(label)) & (F.col("score") > threshold)
+def count_boxes(label: str, settings: ExtractionSettings = DEFAULTS) -> Column:
+    """An aggregate: how many distinct boxes of a table have the class ``label`` and pass the threshold."""
+    passes = _has_label(label, settings) & (F.col("score") > settings.structure_threshold)
     return F.size(F.collect_set(F.when(passes, F.col("det_idx"))))
 
 
+def class_names(settings: ExtractionSettings = DEFAULTS) -> Column:
+    """An aggregate: the sorted distinct class names of a table's boxes that pass the threshold."""
+    name = label_name(F.col("label_id"), settings.structure_labels)
+    return F.sort_array(F.collect_set(F.when(F.col("score") > settings.structure_threshold, name)))
+
+
 def table_shapes(
-    structure: DataFrame, threshold: float = DEFAULTS.structure_threshold, table_key: Sequence[str] = TABLE_KEY
+    structure: DataFrame, settings: ExtractionSettings = DEFAULTS, table_key: Sequence[str] = TABLE_KEY
 ) -> DataFrame:
     """Each table's size without its header row, and counts of the structure that extraction ignores."""
     return structure.groupBy(*table_key).agg(
-        count_boxes("table column", threshold).alias("n_cols"),
-        F.greatest(count_boxes("table row", threshold) - 1, F.lit(0)).alias("n_rows"),
-        count_boxes("table column header", threshold).alias("n_header_boxes"),
-        count_boxes("table projected row header", threshold).alias("n_projected_headers"),
-        count_boxes("table spanning cell", threshold).alias("n_spanning_cells"),
+        count_boxes(COLUMN.label, settings).alias("n_cols"),
+        F.greatest(count_boxes(ROW.label, settings) - 1, F.lit(0)).alias("n_rows"),
+        count_boxes("table column header", settings).alias("n_header_boxes"),
+        count_boxes("table projected row header", settings).alias("n_projected_headers"),
+        count_boxes("table spanning cell", settings).alias("n_spanning_cells"),
     )
 
 
 def sweep_thresholds(
     structure: DataFrame,
     percents: Sequence[int],
-    baseline: float = DEFAULTS.structure_threshold,
+    settings: ExtractionSettings = DEFAULTS,
     table_key: Sequence[str] = TABLE_KEY,
 ) -> DataFrame:
-    """Per threshold: the tables that keep a grid, their cells, and the tables shaped unlike at ``baseline``.
+    """Per threshold: the tables that keep a grid, their cells, and the tables shaped unlike under ``settings``.
 
     All thresholds are measured in one pass.
     """
 
     def scores(kind: BandKind) -> Column:
-        return F.collect_set(F.when(F.col("label_id") == kind.label_id, F.struct("det_idx", "score"))).score
+        return F.collect_set(F.when(_has_label(kind.label, settings), F.struct("det_idx", "score"))).score
 
     def shape(threshold: Column) -> Column:
         return F.struct(
@@ -142,9 +161,9 @@ def sweep_thresholds(
             F.count_if(here != F.col("usual")).alias("n_changed"),
         )
 
-    thresholds = [percent / 100 for percent in percents]
+    baseline, thresholds = settings.structure_threshold, [percent / 100 for percent in percents]
     return (
-        structure.where(F.col("label_id").isin(ROW.label_id, COLUMN.label_id))
+        structure.where(_is_band(settings))
         .where(F.col("score") > min(baseline, *thresholds))
         .groupBy(*table_key)
         .agg(scores(ROW).alias("row_scores"), scores(COLUMN).alias("column_scores"))

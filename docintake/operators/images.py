@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
@@ -12,7 +13,8 @@ from docintake.functions import paths
 from docintake.operators.arrow_stages import batched_udf, expand_rows
 from docintake.operators.frames import other_columns
 from docintake.pixels import rasters
-from docintake.pixels.decoding import Decoder, image_format, image_size
+from docintake.pixels.cutouts import Cutout
+from docintake.pixels.decoding import Decoder, image_size
 from docintake.pixels.rasters import ImageError
 from docintake.session import write_and_read
 
@@ -20,6 +22,7 @@ from docintake.session import write_and_read
 DETECTION_SIZE, STRUCTURE_SIZE = 800, 1000
 # Image files are compressed already; compressing them again only costs time.
 TABLE_COMPRESSION = "uncompressed"
+RASTER = "width int, height int, rgb_sha256 string, piece int, rgb binary"
 
 
 def header_size(content: Column) -> Column:
@@ -34,51 +37,45 @@ def header_size(content: Column) -> Column:
     return batched_udf(read_header, "width int, height int, error string")(content)
 
 
-def decoding_error(content: Column) -> Column:
-    """Why the image cannot be decoded, or null. Unlike the header, this also shows damage in the pixel data."""
-    decode = Decoder()
-
-    def try_decoding(content: bytes | None) -> str | None:
-        try:
-            decode(content)
-        except ImageError as error:
-            return str(error)
-        return None
-
-    return batched_udf(try_decoding, "string")(content)
-
-
 def catalog_images(files: DataFrame, marker: str = paths.LABEL_MARKER) -> DataFrame:
     """Add ``label`` from the ``path``, and ``width``, ``height`` and ``error`` from the bytes; also on streams."""
     label = paths.label_from_path(F.col("path"), marker).alias("label")
     return files.withColumn("_size", header_size(F.col("content"))).select(*files.columns, label, "_size.*")
 
 
-def decode_images(files: DataFrame) -> DataFrame:
-    """Replace ``content`` with ``format``, ``width``, ``height``, the raster ``rgb``, its channel means and ``error``.
+def has_int_size(picture: Cutout) -> bool:
+    """Whether int columns can state the picture's sides, which only an absurd box prevents."""
+    return max(picture.width, picture.height) <= np.iinfo(np.int32).max
+
+
+def raster_rows(picture: Cutout, image_format: str, with_rgb: bool = True) -> Iterator[tuple]:
+    """A picture as rows of ``width``, ``height``, ``rgb_sha256``, ``piece`` and ``rgb``.
 
-    ``rgb`` holds the rows top down, with the bytes R, G and B per pixel.
+    ``rgb`` holds the rows top down, with the bytes R, G and B per pixel. A picture of over 16 million
+    pixels comes in several rows, numbered in ``piece``; without ``with_rgb`` it is always one. The digest
+    covers the whole picture and is null for JPEG, whose last bit differs between decoders. A picture
+    whose sides no int can state gives one row of nulls.
     """
-    decode = Decoder()
+    if not has_int_size(picture):
+        return iter([(None,) * 5])
+    described = picture.width, picture.height, picture.digest() if image_format == "png" else None
+    return ((*described, *piece) for piece in enumerate(picture.pieces() if with_rgb else [None]))
 
-    def decode_image(content: bytes | None):
-        try:
-            raster = decode(content)
-        except ImageError as error:
-            yield *[None] * 7, str(error)
-            return
-        height, width, _ = raster.shape
-        sums = rasters.distinct_channels(raster).sum(axis=0, dtype=np.int64).sum(axis=0)
-        means = np.resize(sums / (width * height), 3).tolist()
-        yield image_format(content), width, height, rasters.to_bytes(raster), *means, None
 
-    returns = "format string, width int, height int, rgb binary, mean_r double, mean_g double, mean_b double"
-    return expand_rows(files, decode_image, ["content"], f"{returns}, error string", other_columns(files, "content"))
+def decode_images(files: DataFrame, *, with_rgb: bool = True) -> DataFrame:
+    """Replace ``content`` with ``format``, the channel means, the columns of :func:`raster_rows` and ``error``."""
+    decoder = Decoder()
 
+    def decode_image(content: bytes | None):
+        image_format, picture, error = decoder.open(content)
+        if error:
+            return [(*[None] * 9, error)]
+        sums = rasters.distinct_channels(picture.raster()).sum(axis=0, dtype=np.int64).sum(axis=0)
+        means = np.resize(sums / (picture.width * picture.height), 3).tolist()
+        return ((image_format, *means, *row, None) for row in raster_rows(picture, image_format, with_rgb))
 
-def lossless_digest() -> Column:
-    """The SHA-256 of ``rgb`` if its ``format`` is PNG; null for JPEG, whose last bit differs between decoders."""
-    return F.when(F.col("format") == "png", F.sha2("rgb", 256))
+    returns = f"format string, mean_r double, mean_g double, mean_b double, {RASTER}, error string"
+    return expand_rows(files, decode_image, ["content"], returns, other_columns(files, "content"))
 
 
 def prepare_images(files: DataFrame, size: int = DETECTION_SIZE, *, with_tensor: bool = True) -> DataFrame:
@@ -121,6 +118,13 @@ def store_image_table(files: DataFrame, table: str) -> DataFrame:
     return write_and_read(rows, table, compression=TABLE_COMPRESSION)
 
 
+def store_bucketed(files: DataFrame, table_name: str, n_buckets: int) -> DataFrame:
+    """Save ``files`` as a new catalog table bucketed by ``image_id``, which later joins read without a shuffle."""
+    writer = files.repartition(n_buckets, "image_id").write.option("compression", TABLE_COMPRESSION)
+    writer.bucketBy(n_buckets, "image_id").saveAsTable(table_name, format="parquet")
+    return files.sparkSession.table(table_name)
+
+
 def missing_files(listing: DataFrame, table: DataFrame, backdated_after: timedelta = timedelta(days=7)) -> DataFrame:
     """The files of a folder ``listing`` that the image ``table`` lacks, with the ``reason``.
 

@@ -1,7 +1,7 @@
 """Extracted tables as strings: one row per table with ``headers`` and ``body_rows``, and other views of them.
 
-Column names come from the data, so they are values here and not part of the schema. A table is
-at most one printed page, which keeps each of these rows small.
+Column names come from the data, so they are values here and not part of the schema. Only the cells of
+a table's grid ever meet in one row, and the long and wide forms are built without gathering a table at all.
 """
 
 from __future__ import annotations
@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from docintake.functions import cell_text, paths
 from docintake.functions.arrays import apply, fill_gaps, occurrences, runs
+from docintake.functions.bands import COLUMN, ROW
 from docintake.operators.detections import PAGE_KEY
+from docintake.operators.frames import union_all
 from docintake.operators.grid import TABLE_KEY, count_boxes
-from docintake.settings import DEFAULTS
+from docintake.operators.skew import join_lookup
+from docintake.session import materialize
+from docintake.settings import DEFAULTS, ExtractionSettings
 from docintake.sources import loose_files
 
 # A header row whose median name is shorter than this is probably not the real header.
@@ -44,16 +48,15 @@ def cell_texts(tokens: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataF
     )
 
 
-def _cells_by_table(tokens: DataFrame, table_key: Sequence[str]) -> DataFrame:
-    """Each table's ``cells`` in reading order, as ``struct<row_idx, col_idx, text>``, from a single shuffle."""
+def _gathered_cells() -> Column:
+    """An aggregate: the cells of a group of tokens in reading order, as ``struct<row_idx, col_idx, text>``."""
 
     def cell(own: Column) -> Column:
         place = (own[0][name].alias(name) for name in ("row_idx", "col_idx"))
         return F.struct(*place, cell_text.join_tokens(own.text).alias("text"))
 
-    in_order = F.sort_array(F.collect_set(F.struct("row_idx", "col_idx", "token_idx", "text")))
-    gathered = tokens.groupBy(*table_key).agg(in_order.alias("tokens"))
-    return gathered.select(*table_key, F.transform(runs(F.col("tokens"), "row_idx", "col_idx"), cell).alias("cells"))
+    token = F.when(F.isnotnull("token_idx"), F.struct("row_idx", "col_idx", "token_idx", "text"))
+    return F.transform(runs(F.sort_array(F.collect_set(token)), "row_idx", "col_idx"), cell).alias("cells")
 
 
 def text_agreement(cells: DataFrame, other: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
@@ -102,33 +105,87 @@ def assemble_tables(grids: DataFrame, promote_short_headers: bool = False) -> Da
     ).drop("texts", "n_bands", "_rows")
 
 
+def _grids(
+    structure: DataFrame, tokens: DataFrame, settings: ExtractionSettings, table_key: Sequence[str]
+) -> DataFrame:
+    """Each table's ``n_cols`` and ``n_bands``, with its ``cells``. Tokens outside the grid are never gathered."""
+    counts = count_boxes(COLUMN.label, settings).alias("n_cols"), count_boxes(ROW.label, settings).alias("n_bands")
+    sizes = materialize(structure.groupBy(*table_key).agg(*counts))
+    placed = tokens.select(*table_key, "row_idx", "col_idx", "token_idx", "text")
+    sized = join_lookup(placed, sizes, table_key, "inner", spread_by=["row_idx", "col_idx", "token_idx"])
+    inside = sized.where("row_idx BETWEEN 0 AND n_bands - 1 AND col_idx BETWEEN 0 AND n_cols - 1")
+    size = (F.max(name).alias(name) for name in ("n_cols", "n_bands"))
+    return union_all([inside, sizes]).groupBy(*table_key).agg(*size, _gathered_cells())
+
+
+def _texts(n_bands: Column) -> Column:
+    placed = "transform(cells, cell -> struct(cell.row_idx * n_cols + cell.col_idx AS place, cell.text AS text))"
+    return fill_gaps(F.expr(placed), n_bands * F.col("n_cols"))
+
+
 def rebuild_tables(
     structure: DataFrame,
     tokens: DataFrame,
-    threshold: float = DEFAULTS.structure_threshold,
-    promote_short_headers: bool = False,
+    settings: ExtractionSettings = DEFAULTS,
     table_key: Sequence[str] = TABLE_KEY,
 ) -> DataFrame:
     """Assemble tables from stored structure boxes and OCR tokens, without running any model.
 
     The boxes decide the grid: tokens outside it are ignored, and cells without tokens are empty.
     """
-    n_cols, n_bands = F.col("n_cols"), F.col("n_bands")
-    sizes = structure.groupBy(*table_key).agg(
-        count_boxes("table column", threshold).alias("n_cols"),
-        count_boxes("table row", threshold).alias("n_bands"),
-    )
-    placed = F.expr("""transform(
-        filter(
-            coalesce(cells, array()),
-            cell -> least(cell.row_idx, cell.col_idx) >= 0 AND cell.row_idx < n_bands AND cell.col_idx < n_cols
-        ),
-        cell -> struct(cell.row_idx * n_cols + cell.col_idx AS place, cell.text AS text)
-    )""")
-    grids = sizes.join(_cells_by_table(tokens, table_key), list(table_key), "left").select(
-        *table_key, n_cols, n_bands, fill_gaps(placed, n_bands * n_cols).alias("texts")
+    grids = _grids(structure, tokens, settings, table_key).withColumn("texts", _texts(F.col("n_bands")))
+    return assemble_tables(grids.drop("cells"), settings.promote_short_headers)
+
+
+def rebuild_headers(
+    structure: DataFrame,
+    tokens: DataFrame,
+    settings: ExtractionSettings = DEFAULTS,
+    table_key: Sequence[str] = TABLE_KEY,
+) -> DataFrame:
+    """The ``headers`` and ``n_rows`` of :func:`rebuild_tables`, from the top row's tokens alone."""
+    headers = cell_text.suffix_repeats(_texts(F.least("n_bands", F.lit(1)))).alias("headers")
+    grids = _grids(structure, tokens.where("row_idx = 0"), settings, table_key)
+    return grids.select(*table_key, headers, F.greatest(F.col("n_bands") - 1, F.lit(0)).alias("n_rows"))
+
+
+def rebuild_cells(
+    headers: DataFrame, tokens: DataFrame, only: str | None = None, table_key: Sequence[str] = TABLE_KEY
+) -> DataFrame:
+    """The long form of :func:`body_cells` for the tables of :func:`rebuild_headers`, assembled cell by cell.
+
+    With ``only``, just the columns of that name are built.
+    """
+    columns = headers.select(*table_key, "n_rows", F.posexplode("headers").alias("col_idx", "header"))
+    body = tokens.where("row_idx > 0").select(*table_key, "row_idx", "col_idx", "token_idx", "text")
+    if only is not None:
+        columns = materialize(columns.where(F.col("header") == only))
+        body = join_lookup(body, columns, [*table_key, "col_idx"], "left_semi", spread_by=["row_idx", "token_idx"])
+    cell_key = [*table_key, "row_idx", "col_idx"]
+    slots = columns.withColumn("row_idx", F.explode(F.expr("if(n_rows > 0, sequence(1, n_rows), NULL)")))
+    texts = body.groupBy(*cell_key).agg(cell_text.join_tokens(distinct_tokens().text).alias("text"))
+    value = F.coalesce(cell_text.remove_noise(F.col("text")), F.lit("")).alias("value")
+    return slots.join(texts, cell_key, "left").select(*cell_key, "header", value)
+
+
+def count_cells(tables: DataFrame) -> DataFrame:
+    """Add the number of body cells as ``n_cells``, and of those that are not empty as ``n_filled``."""
+    cells = F.flatten("body_rows")
+    counts = {"n_cells": F.array_size(cells), "n_filled": F.array_size(F.array_remove(cells, ""))}
+    return tables.withColumns({name: F.coalesce(count, F.lit(0)).cast("long") for name, count in counts.items()})
+
+
+def triage(tables: DataFrame, min_score: float) -> DataFrame:
+    """Add cell counts and a ``verdict`` to tables with the detector's ``table_label`` and ``table_score``.
+
+    It is the first that applies of ``rotated``, ``doubtful`` (below ``min_score``), ``empty`` and ``released``.
+    """
+    verdict = (
+        F.when(F.col("table_label") == "table rotated", "rotated")
+        .when(F.col("table_score") < min_score, "doubtful")
+        .when(F.col("n_filled") == 0, "empty")
     )
-    return assemble_tables(grids, promote_short_headers)
+    return count_cells(tables).withColumn("verdict", verdict.otherwise("released"))
 
 
 def body_cells(tables: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
@@ -141,9 +198,8 @@ def body_cells(tables: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataF
 
 def suffixed_headers(tokens: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
     """Each header cell with both kinds of suffix. ``collides`` marks names that Spark could still not tell apart."""
-    header_rows = _cells_by_table(tokens.where(F.col("row_idx") == 0), table_key).select(
-        *table_key, F.col("cells.col_idx").alias("col_idx"), F.col("cells.text").alias("header")
-    )
+    top_rows = tokens.where("row_idx = 0").groupBy(*table_key).agg(_gathered_cells())
+    header_rows = top_rows.select(*table_key, "cells.col_idx", F.col("cells.text").alias("header"))
     named = header_rows.withColumns(
         {
             "lettered": cell_text.suffix_repeats(F.col("header"), cell_text.letter_suffix),
@@ -164,15 +220,17 @@ def column_names(headers: Sequence[str], taken: Sequence[str] = ()) -> list[str]
     return names
 
 
-def widen_tables(tables: DataFrame, headers: Sequence[str], table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
-    """Stack the tables that have exactly these ``headers`` into one frame with a string column for each."""
-    names = column_names(headers, taken=[*table_key, "row_idx"])
-    rows = F.when(F.col("headers") == F.lit(list(headers)), F.col("body_rows"))
-    return tables.select(*table_key, F.posexplode(rows).alias("_above", "_row")).select(
-        *table_key,
-        (F.col("_above") + 1).alias("row_idx"),
-        *(F.col("_row")[place].alias(name) for place, name in enumerate(names)),
-    )
+def widen_tables(
+    tables: DataFrame, tokens: DataFrame, headers: Sequence[str], table_key: Sequence[str] = TABLE_KEY
+) -> DataFrame:
+    """Stack the ``tables`` of :func:`rebuild_headers` that have exactly these ``headers``, with a column for each."""
+    names, row_key = column_names(headers, taken=[*table_key, "row_idx"]), [*table_key, "row_idx"]
+    matching = materialize(_with_headers(tables).where(F.col("headers") == F.lit(list(headers))).drop("headers"))
+    body = tokens.where("row_idx > 0").select(*row_key, "col_idx", "token_idx", "text")
+    own = join_lookup(body, matching, table_key, "left_semi", spread_by=["row_idx", "col_idx", "token_idx"])
+    cells = rebuild_cells(matching.withColumn("headers", F.lit(list(headers))), own, table_key=table_key)
+    values = (F.max(F.when(F.col("col_idx") == place, F.col("value"))).alias(name) for place, name in enumerate(names))
+    return cells.groupBy(*row_key).agg(*values)
 
 
 def _with_headers(tables: DataFrame) -> DataFrame:

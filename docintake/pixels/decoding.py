@@ -6,11 +6,13 @@ import importlib.util
 import io
 import struct
 import zlib
+from typing import NamedTuple
 
 import numpy as np
 
 from docintake.pixels import jpeg, png
-from docintake.pixels.rasters import ImageError, check_size
+from docintake.pixels.cutouts import Cutout
+from docintake.pixels.rasters import ImageError, as_rgb
 
 
 def image_format(content: bytes | None) -> str:
@@ -32,32 +34,50 @@ def image_size(content: bytes | None) -> tuple[int, int]:
     return width, height
 
 
+class Page(NamedTuple):
+    """A decoded file, or with ``error`` one that has no pixels."""
+
+    format: str | None
+    pixels: Cutout
+    error: str | None = None
+
+
 class Decoder:
-    """Decodes files to RGB, with Pillow where the worker has it and with NumPy otherwise.
+    """Decodes files of any size to RGB.
 
-    The last raster is remembered, because the tables of one page arrive as neighbouring rows.
+    It takes Pillow if that is installed where the job is set up, and NumPy otherwise. The choice
+    travels with it, so all tasks of a job decode alike, and a worker that lacks Pillow fails loudly.
     """
 
     def __init__(self) -> None:
-        self._decode = None
-        self._content = self._raster = None
+        self._decode = _decode_with_pillow if importlib.util.find_spec("PIL") else _decode_with_numpy
 
     def __call__(self, content: bytes | None) -> np.ndarray:
-        if self._decode is None:
-            self._decode = _decode_with_pillow if importlib.util.find_spec("PIL") else _decode_with_numpy
-        if content is None or content != self._content:
-            check_size(*image_size(content))
-            self._raster, self._content = self._decode(content), content
-            self._raster.flags.writeable = False
-        return self._raster
+        if 0 in image_size(content):
+            raise ImageError("image without pixels")
+        raster = self._decode(content)
+        raster.flags.writeable = False
+        return raster
+
+    def open(self, content: bytes | None) -> Page:
+        """Decode ``content``, giving the reason instead of raising if that is not possible."""
+        try:
+            return Page(image_format(content), Cutout.of(self(content)))
+        except ImageError as error:
+            return Page(None, Cutout(), str(error))
 
 
 def _decode_with_pillow(content: bytes) -> np.ndarray:
     from PIL import Image
 
+    Image.MAX_IMAGE_PIXELS = None
     try:
-        return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
-    except (OSError, SyntaxError, ValueError, Image.DecompressionBombError) as error:
+        image = Image.open(io.BytesIO(content))
+        # Pillow would clip 16-bit gray to white instead of scaling it.
+        if image.mode.startswith("I"):
+            return as_rgb((np.asarray(image) >> 8).astype(np.uint8)[..., None])
+        return np.asarray(image.convert("RGB"))
+    except (OSError, SyntaxError, ValueError) as error:
         raise ImageError(f"damaged image: {error}") from error
 
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from docintake.pixels.rasters import ImageError, as_rgb, check_size
+from docintake.pixels.rasters import ImageError, UnsupportedImage, as_rgb
 
 SIGNATURE = b"\xff\xd8"
 _HUFFMAN, _SCAN, _QUANTISATION, _RESTART_INTERVAL = 0xC4, 0xDA, 0xDB, 0xDD
@@ -60,7 +60,6 @@ def size(content: bytes) -> tuple[int, int]:
 def decode(content: bytes) -> np.ndarray:
     """The RGB raster of a gray or YCbCr JPEG that is coded in one sequential scan."""
     width, height = size(content)
-    check_size(width, height)
     steps, codes, interval, frame = {}, {}, 0, b""
     for marker, body, end in _segments(content):
         if marker == _QUANTISATION:
@@ -74,7 +73,7 @@ def decode(content: bytes) -> np.ndarray:
         elif marker == _SCAN:
             scan, data = body, _END_OF_SCAN.split(content[end:], maxsplit=1)[0]
     if not frame or frame[0] != 8 or frame[5] not in (1, 3) or scan[0] != frame[5]:
-        raise ImageError("progressive, multi-scan or CMYK JPEG needs Pillow")
+        raise UnsupportedImage("progressive, multi-scan or CMYK JPEG")
 
     sampling = [divmod(factors, 16) for factors in frame[7::3]] if frame[5] > 1 else [(1, 1)]
     most_across, most_down = map(max, zip(*sampling))

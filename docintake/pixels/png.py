@@ -7,11 +7,11 @@ import zlib
 
 import numpy as np
 
-from docintake.pixels.rasters import ImageError, as_rgb, check_size
+from docintake.pixels.rasters import ImageError, UnsupportedImage, as_rgb
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PALETTE = 3
-# Samples per pixel and permitted bit depths of each colour type.
+# Channels and permitted bit depths of each colour type.
 _COLOUR_TYPES = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8)), 4: (2, (8, 16)), 6: (4, (8, 16))}
 
 
@@ -25,13 +25,12 @@ def size(content: bytes) -> tuple[int, int]:
 def decode(content: bytes) -> np.ndarray:
     """The RGB raster of a non-interlaced PNG; alpha is dropped."""
     width, height = size(content)
-    check_size(width, height)
     depth, colour, _, _, interlaced = content[24:29]
     channels, depths = _COLOUR_TYPES.get(colour, (0, ()))
     if depth not in depths:
         raise ImageError("invalid PNG colour type")
     if interlaced:
-        raise ImageError("interlaced PNG needs Pillow")
+        raise UnsupportedImage("interlaced PNG")
 
     chunks = _chunks(content)
     stride = 1 + (width * channels * depth + 7) // 8
@@ -46,10 +45,10 @@ def decode(content: bytes) -> np.ndarray:
         unpacked = (np.arange(256)[:, None] >> shifts) & ((1 << depth) - 1)
         scale = 1 if colour == _PALETTE else 255 // ((1 << depth) - 1)
         rows = (unpacked * scale).astype(np.uint8).take(rows, axis=0).reshape(height, -1)[:, :width]
-    samples = rows[:, :: max(1, depth // 8)].reshape(height, width, channels)
+    levels = rows[:, :: max(1, depth // 8)].reshape(height, width, channels)
     if colour == _PALETTE:
-        return np.frombuffer(chunks[b"PLTE"][0], np.uint8).reshape(-1, 3).take(samples[..., 0], axis=0)
-    return as_rgb(samples[..., : 3 if channels >= 3 else 1])
+        return np.frombuffer(chunks[b"PLTE"][0], np.uint8).reshape(-1, 3).take(levels[..., 0], axis=0)
+    return as_rgb(levels[..., : 3 if channels >= 3 else 1])
 
 
 def _chunks(content: bytes) -> dict[bytes, list[bytes]]:

@@ -11,18 +11,22 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Anything larger is reported as an error instead of exhausting a worker's memory.
-MAX_PIXELS = 1 << 28
 # A pixel is ink if its three channels add up to less than this.
 INK_BELOW = 384
 # ImageNet channel statistics (R, G, B), which detection networks are trained with.
 CHANNEL_MEANS = (0.485, 0.456, 0.406)
 CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
-_BLACK, _WHITE = 0, 255
 
 
 class ImageError(ValueError):
-    """The bytes or the box at hand give no usable raster."""
+    """The bytes at hand give no usable raster."""
+
+
+class UnsupportedImage(ImageError):
+    """The file may well be sound, but only Pillow reads its kind."""
+
+    def __str__(self) -> str:
+        return f"unsupported without Pillow: {self.args[0]}"
 
 
 class Margins(NamedTuple):
@@ -34,12 +38,6 @@ class Margins(NamedTuple):
     bottom: int = 0
 
 
-def check_size(width: int, height: int) -> None:
-    """Refuse a raster that is empty or too large to hold."""
-    if not 0 < width * height <= MAX_PIXELS:
-        raise ImageError(f"unusable size of {width} x {height} pixels")
-
-
 def as_rgb(channels: np.ndarray) -> np.ndarray:
     """A raster from an array with one channel or three, without copying."""
     return np.broadcast_to(channels, (*channels.shape[:2], 3))
@@ -67,30 +65,6 @@ def ink(raster: np.ndarray) -> np.ndarray:
     return raster[..., 0].astype(np.uint16) + raster[..., 1] + raster[..., 2] < INK_BELOW
 
 
-def crop(raster: np.ndarray, xmin: int, ymin: int, xmax: int, ymax: int, outside: int = _BLACK) -> np.ndarray:
-    """Cut out a box whose right and bottom edges are exclusive.
-
-    Pixels beyond the raster get the gray level ``outside``. An empty or inverted box gives 0 by 0 pixels.
-    """
-    width, height = xmax - xmin, ymax - ymin
-    if width <= 0 or height <= 0:
-        return np.zeros((0, 0, 3), np.uint8)
-    if xmin >= 0 and ymin >= 0 and ymax <= raster.shape[0] and xmax <= raster.shape[1]:
-        return raster[ymin:ymax, xmin:xmax]
-    check_size(width, height)
-    inside = distinct_channels(raster)[max(ymin, 0) : max(ymax, 0), max(xmin, 0) : max(xmax, 0)]
-    canvas = np.full((height, width, inside.shape[2]), outside, np.uint8)
-    top, left = max(-ymin, 0), max(-xmin, 0)
-    canvas[top : top + inside.shape[0], left : left + inside.shape[1]] = inside
-    return as_rgb(canvas)
-
-
-def pad(raster: np.ndarray, border: Margins) -> np.ndarray:
-    """Surround a raster with a white border."""
-    height, width, _ = raster.shape
-    return crop(raster, -border.left, -border.top, width + border.right, height + border.bottom, _WHITE)
-
-
 def fitted_size(width: int, height: int, size: int) -> tuple[int, int]:
     """The (width, height) with the same proportions whose longer side is about ``size``."""
     short, long = sorted((width, height))
@@ -107,12 +81,10 @@ def _resize_rows(plane: np.ndarray, target: np.ndarray) -> None:
     taps = np.floor(centres - reach).astype(int) + 1 + np.arange(int(np.ceil(2 * reach)))[:, None]
     weights = np.maximum(1 - np.abs(taps - centres) / reach, 0) * ((taps >= 0) & (taps < len(plane)))
     weights = (weights / weights.sum(axis=0)).astype(np.float32)
-    plane, picked = np.ascontiguousarray(plane, np.float32), np.empty_like(target)
+    plane, picked = np.ascontiguousarray(plane), np.empty_like(target)
     target[:] = 0
     for rows, weight in zip(taps, weights):
-        plane.take(rows, axis=0, mode="clip", out=picked)
-        picked *= weight[:, None]
-        target += picked
+        target += np.multiply(plane.take(rows, axis=0, mode="clip"), weight[:, None], out=picked)
 
 
 def to_tensor(

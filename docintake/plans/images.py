@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from docintake.functions import paths
 from docintake.operators import images, training
-from docintake.operators.skew import spread
-from docintake.session import materialize_and_measure, new_folder
+from docintake.operators.skew import join_lookup, spread
+from docintake.operators.versions import current_rows
+from docintake.session import materialize, materialize_and_measure, new_folder
 from docintake.sources.tables import read_table
 
 IMAGE_VIEW = "images"
@@ -27,16 +28,25 @@ def count_images_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT label, count(*) AS n_files, sum(length) AS n_bytes FROM {IMAGE_VIEW} GROUP BY label")
 
 
+def _decoded(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    files = read_table(spark, data_dir, "image_files").select("image_id", *columns, "content")
+    return images.decode_images(spread(files), with_rgb=False)
+
+
 def decode_images_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format, size, channel means and digest of every file decoded to RGB; all null if it cannot be."""
-    files = spread(read_table(spark, data_dir, "image_files").select("image_id", "content"))
-    return images.decode_images(files).withColumn("rgb_sha256", images.lossless_digest()).drop("rgb", "error")
+    described = ["format", "width", "height", "mean_r", "mean_g", "mean_b", "rgb_sha256"]
+    return _decoded(spark, data_dir).select("image_id", *described)
 
 
 def undecodable_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that no image job can use, with the reason and the engagement to ask for a new copy."""
-    files = spread(read_table(spark, data_dir, "image_files").select("image_id", "path", "engagement_id", "content"))
-    return files.withColumn("error", images.decoding_error(F.col("content"))).dropna(subset="error").drop("content")
+    """The files that no image job can use, with the reason, and the engagement and client to ask for a new copy."""
+    unusable = materialize(_decoded(spark, data_dir, "path", "engagement_id").dropna(subset="error"))
+    links = ("client_engagement", "engagement_id", "client_id"), ("client_entity", "client_id", "legal_name")
+    for table, key, column in links:
+        current = current_rows(read_table(spark, data_dir, table), column).withColumnRenamed("id", key)
+        unusable = join_lookup(unusable, current, [key], "left", spread_by=["image_id"])
+    return unusable.select("image_id", "path", "engagement_id", "error", "client_id", "legal_name")
 
 
 def classify_photos(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

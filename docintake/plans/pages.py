@@ -1,7 +1,8 @@
 """Jobs that work on the pixels of scanned pages.
 
 Unless given others, they use the stand-in models, which read ruled tables in one fixed font. For
-pretrained networks, see :mod:`docintake.plans.pretrained`.
+pretrained networks, see :mod:`docintake.plans.pretrained`. Pages that cannot be decoded are counted,
+logged and listed with their reason in the new folder ``rejects``, by default one below the shared folder.
 """
 
 from __future__ import annotations
@@ -9,22 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docintake.functions.boxes import EDGES, pixel_box
+from docintake.functions.boxes import EDGES, as_ints, pixel_box
+from docintake.functions.paths import SCANS_FOLDER
 from docintake.models import stored
 from docintake.models.generative import GenerativeReader
-from docintake.models.glyphs import GlyphEncoderDecoder, GlyphReader
+from docintake.models.glyphs import GlyphReader
 from docintake.models.interfaces import CellReader, Detector, EncoderDecoder
 from docintake.models.ruled import InkRegionDetector, RuleLineStructure
-from docintake.operators import detections, extraction, grid, images, string_tables
-from docintake.operators.frames import without_errors
+from docintake.operators import detections, extraction, grid, images, overlays, string_tables
 from docintake.operators.grid import TABLE_KEY
+from docintake.operators.rejects import report, set_aside
 from docintake.operators.skew import spread
 from docintake.pixels.rasters import Margins
+from docintake.session import new_folder, write_and_read
 from docintake.settings import DEFAULTS, ExtractionSettings
 from docintake.sources.tables import read_table
 
-SCANS_FOLDER = "scans/"
-
 
 def is_page() -> Column:
     """Whether a row of ``image_files`` is a scanned page."""
@@ -45,50 +46,63 @@ def _font(spark: SparkSession, data_dir: str) -> list[tuple[str, list[float]]]:
     return stored.font(read_table(spark, data_dir, "model_tokens"))
 
 
-def _stored_tables(spark: SparkSession, data_dir: str, *, with_bands: bool = False) -> DataFrame:
-    """The stored detections, each beside the encoded page that it lies on."""
+def _stored_tables(
+    spark: SparkSession, data_dir: str, settings: ExtractionSettings = DEFAULTS, *, with_bands: bool = False
+) -> DataFrame:
+    """The stored detections, each cut out of its page."""
     tables = detections.decode_detections(read_table(spark, data_dir, "page_predictions")).select(*TABLE_KEY, *EDGES)
     if with_bands:
         tables = tables.join(grid.table_bands(read_table(spark, data_dir, "structure_boxes")), list(TABLE_KEY))
-    files = read_table(spark, data_dir, "image_files").select("image_id", "content")
-    return spread(files.join(tables, "image_id"), "image_id")
+    return extraction.cut_tables(tables, read_table(spark, data_dir, "image_files"), settings)
 
 
 def _with_pixel_box(boxes: DataFrame, *key: str) -> DataFrame:
-    return boxes.withColumn("box", pixel_box(F.struct(*EDGES))).select(*key, "box.*")
+    rounded = boxes.withColumn("box", pixel_box(F.struct(*EDGES)))
+    return rounded.select(*key, *as_ints(*(f"box.{edge}" for edge in EDGES)))
+
 
+def _summarise_crops(crops: DataFrame, rejects: str | None, *key: str) -> DataFrame:
+    return set_aside(crops.select(*TABLE_KEY, *key, "width", "height", "ink_pixels", "rgb_sha256", "error"), rejects)
 
-def _summarise_crops(crops: DataFrame, *key: str) -> DataFrame:
-    digest = images.lossless_digest().alias("rgb_sha256")
-    return without_errors(crops).select(*key, "width", "height", "ink_pixels", digest)
 
+def _cell_texts(grids: DataFrame, rejects: str | None) -> DataFrame:
+    return extraction.explode_texts(set_aside(grids.select(*TABLE_KEY, "n_cols", "texts", "error"), rejects))
 
-def prepare_images(spark: SparkSession, data_dir: str, size: int = images.DETECTION_SIZE) -> DataFrame:
+
+def prepare_images(
+    spark: SparkSession, data_dir: str, size: int = images.DETECTION_SIZE, *, rejects: str | None = None
+) -> DataFrame:
     """Size and channel statistics of the tensor that the table detector gets for each page."""
-    return without_errors(images.prepare_images(_pages(spark, data_dir), size, with_tensor=False))
+    return set_aside(images.prepare_images(_pages(spark, data_dir), size, with_tensor=False), rejects)
 
 
 def detect_tables(
-    spark: SparkSession, data_dir: str, detector: Detector | None = None, *, report_errors: bool = False
+    spark: SparkSession, data_dir: str, detector: Detector | None = None, *, rejects: str | None = None
 ) -> DataFrame:
-    """The box of every table on every page. With ``report_errors``, an undecodable page gives an ``error`` row."""
+    """The box of every table on every page."""
     tables = extraction.detect_tables(_pages(spark, data_dir), detector or InkRegionDetector())
-    boxes = _with_pixel_box(tables, *TABLE_KEY, "error")
-    return boxes if report_errors else without_errors(boxes)
+    return set_aside(_with_pixel_box(tables, *TABLE_KEY, "error"), rejects)
 
 
-def recognize_structure(spark: SparkSession, data_dir: str, model: Detector | None = None) -> DataFrame:
+def recognize_structure(
+    spark: SparkSession, data_dir: str, model: Detector | None = None, *, rejects: str | None = None
+) -> DataFrame:
     """The row and column bands of every detected table, in the frame of its padded crop."""
-    bands = grid.explode_bands(_structured_tables(spark, data_dir, model).drop(*EDGES))
-    return _with_pixel_box(bands, *TABLE_KEY, "kind", "band_idx")
+    tables = _structured_tables(spark, data_dir, model).select(*TABLE_KEY, "row_bands", "column_bands", "error")
+    return _with_pixel_box(grid.explode_bands(set_aside(tables, rejects)), *TABLE_KEY, "kind", "band_idx")
 
 
 def ocr_cells(
-    spark: SparkSession, data_dir: str, reader: CellReader | None = None, blacklist: str = DEFAULTS.blacklist
+    spark: SparkSession,
+    data_dir: str,
+    reader: CellReader | None = None,
+    blacklist: str = DEFAULTS.blacklist,
+    *,
+    rejects: str | None = None,
 ) -> DataFrame:
     """The text of every cell, headers included, before any clean-up."""
     reader, settings = reader or GlyphReader(_font(spark, data_dir)), ExtractionSettings(blacklist=blacklist)
-    return extraction.explode_texts(extraction.read_cells(_structured_tables(spark, data_dir), reader, settings))
+    return _cell_texts(extraction.read_cells(_structured_tables(spark, data_dir), reader, settings), rejects)
 
 
 def extract_tables(
@@ -97,53 +111,66 @@ def extract_tables(
     models: tuple[Detector, Detector, CellReader] | None = None,
     settings: ExtractionSettings = DEFAULTS,
     *,
-    report_errors: bool = False,
+    with_scores: bool = False,
+    rejects: str | None = None,
 ) -> DataFrame:
     """Every table of every page as strings: detect, crop, pad, find the grid, read, name and clean.
 
-    ``models`` are the table detector, the structure model and the cell reader. With ``report_errors``,
-    an undecodable page gives an ``error`` row.
+    ``models`` are the table detector, the structure model and the cell reader. ``with_scores`` adds
+    the ``table_label`` and ``table_score`` that the detector gave each table.
     """
     models = models or stored.table_models(read_table(spark, data_dir, "model_tokens"), settings.padding)
-    tables = extraction.extract_tables(_pages(spark, data_dir), *models, settings)
-    return tables if report_errors else without_errors(tables)
+    tables = set_aside(extraction.extract_tables(_pages(spark, data_dir), *models, settings), rejects)
+    return tables if with_scores else tables.drop("table_label", "table_score")
 
 
-def crop_tables_with_margin(spark: SparkSession, data_dir: str, margin: int = 3) -> DataFrame:
+def crop_tables_with_margin(
+    spark: SparkSession, data_dir: str, margin: int = 3, *, rejects: str | None = None
+) -> DataFrame:
     """Size, ink and digest of each stored detection, cut out with ``margin`` pixels to spare on every side."""
     settings = ExtractionSettings(table_growth=Margins(margin, margin, margin, margin), padding=Margins())
-    return _summarise_crops(extraction.crop_tables(_stored_tables(spark, data_dir), settings), *TABLE_KEY)
+    crops = extraction.crop_tables(_stored_tables(spark, data_dir, settings), settings, with_rgb=False)
+    return _summarise_crops(crops, rejects)
 
 
-def pad_table_crops(spark: SparkSession, data_dir: str) -> DataFrame:
+def pad_table_crops(spark: SparkSession, data_dir: str, *, rejects: str | None = None) -> DataFrame:
     """Size, ink and digest of the structure model's input: each stored detection inside a white border."""
-    return _summarise_crops(extraction.crop_tables(_stored_tables(spark, data_dir)), *TABLE_KEY)
+    return _summarise_crops(extraction.crop_tables(_stored_tables(spark, data_dir), with_rgb=False), rejects)
 
 
-def crop_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def crop_cells(spark: SparkSession, data_dir: str, *, rejects: str | None = None) -> DataFrame:
     """Size, ink and digest of each cell of the stored detections and structure boxes."""
-    cells = extraction.crop_cells(_stored_tables(spark, data_dir, with_bands=True))
-    return _summarise_crops(cells, *TABLE_KEY, "row_idx", "col_idx")
-
+    cells = extraction.crop_cells(_stored_tables(spark, data_dir, with_bands=True), with_rgb=False)
+    return _summarise_crops(cells, rejects, "row_idx", "col_idx")
 
-def ocr_cells_generative(spark: SparkSession, data_dir: str, model: EncoderDecoder | None = None) -> DataFrame:
-    """One whole string for each cell of the stored detections and structure boxes, from an encoder-decoder.
 
-    Without a ``model`` the glyph stand-in is used; the column ``model`` says which one read the cell.
-    """
-    model = model or GlyphEncoderDecoder(_font(spark, data_dir), DEFAULTS.blacklist)
-    grids = extraction.read_cells(_stored_tables(spark, data_dir, with_bands=True), GenerativeReader(model))
-    return extraction.explode_texts(grids).withColumn("model", F.lit(type(model).__name__))
+def draw_detection_overlays(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    settings: ExtractionSettings = DEFAULTS,
+    *,
+    rejects: str | None = None,
+) -> DataFrame:
+    """Store in the new ``table`` each page and each padded table with its boxes outlined, and list the pictures."""
+    inputs = (read_table(spark, data_dir, name) for name in ("image_files", "page_predictions", "structure_boxes"))
+    drawn = overlays.draw_overlays(*inputs, settings)
+    pictures = write_and_read(drawn, table or new_folder(spark, "overlays"), compression="zstd")
+    report(pictures.dropna(subset="error").select("image_id", "error"), rejects)
+    listed = pictures.where("error IS NULL AND coalesce(piece, 0) = 0")
+    return listed.select(*TABLE_KEY, "width", "height", F.size("captions").alias("n_boxes"), "rgb_sha256")
 
 
-def compare_ocr_engines(spark: SparkSession, data_dir: str, reader: CellReader | None = None) -> DataFrame:
+def compare_ocr_engines(
+    spark: SparkSession, data_dir: str, reader: CellReader | None = None, *, rejects: str | None = None
+) -> DataFrame:
     """Per table, how far the stored OCR text is from what a second ``reader`` sees in the same cells."""
     reader = reader or GlyphReader(_font(spark, data_dir))
-    reread = extraction.explode_texts(extraction.read_cells(_stored_tables(spark, data_dir, with_bands=True), reader))
+    reread = _cell_texts(extraction.read_cells(_stored_tables(spark, data_dir, with_bands=True), reader), rejects)
     return string_tables.text_agreement(reread, string_tables.cell_texts(read_table(spark, data_dir, "ocr_tokens")))
 
 
-def compare_table_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_table_detectors(spark: SparkSession, data_dir: str, *, rejects: str | None = None) -> DataFrame:
     """Per table, how well the ``stored`` detections and those made from the ``pixels`` overlap."""
     stored_tables = (
         read_table(spark, data_dir, "page_predictions")
@@ -151,7 +178,15 @@ def compare_table_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("image_id", detections.stored_detections().alias("stored"))
         .dropDuplicates(["image_id"])
     )
-    found = without_errors(extraction.find_tables(_pages(spark, data_dir), InkRegionDetector())).select(
+    found = set_aside(extraction.find_tables(_pages(spark, data_dir), InkRegionDetector()), rejects).select(
         "image_id", F.transform("tables", lambda table: pixel_box(table)).alias("pixels")
     )
     return detections.match_detections(found.join(stored_tables, "image_id"), "stored", "pixels")
+
+
+def ocr_cells_generative(
+    spark: SparkSession, data_dir: str, model: EncoderDecoder, *, rejects: str | None = None
+) -> DataFrame:
+    """One whole string for each cell of the stored detections and structure boxes, from your encoder-decoder."""
+    tables = _stored_tables(spark, data_dir, with_bands=True)
+    return _cell_texts(extraction.read_cells(tables, GenerativeReader(model)), rejects)

@@ -32,8 +32,8 @@ def text_models(model_dir: str) -> tuple[FileTokenizer, OnnxClassifier]:
 def extract_tables_pretrained(
     spark: SparkSession, data_dir: str, model_dir: str, settings: ExtractionSettings = TESSERACT_SETTINGS
 ) -> DataFrame:
-    """Ruled and unruled tables of every page as strings; an undecodable page gives a row with its ``error``."""
-    return pages.extract_tables(spark, data_dir, table_models(model_dir), settings, report_errors=True)
+    """Ruled and unruled tables of every page as strings; undecodable pages are reported."""
+    return pages.extract_tables(spark, data_dir, table_models(model_dir), settings)
 
 
 def score_sentiment_pretrained(

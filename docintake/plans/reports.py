@@ -19,7 +19,6 @@ from docintake.operators.skew import join_lookup, top_rows
 from docintake.operators.versions import current_rows
 from docintake.plans.pages import is_page
 from docintake.plans.tables import label_cells
-from docintake.settings import DEFAULTS
 from docintake.sources.tables import read_table
 
 _TOKEN_KEY = (*TABLE_KEY, "row_idx", "col_idx", "token_idx")
@@ -99,8 +98,7 @@ def client_intake_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extraction_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per engagement: its pages, those the detector ran on, their tables, those with a grid, and those read."""
-    threshold = DEFAULTS.structure_threshold
-    has_grid = F.least(grid.count_boxes("table row", threshold), grid.count_boxes("table column", threshold)) > 0
+    has_grid = F.least(grid.count_boxes("table row"), grid.count_boxes("table column")) > 0
     read = read_table(spark, data_dir, "ocr_tokens").select(*TABLE_KEY).distinct().withColumn("is_read", F.lit(True))
     tables = (
         read_table(spark, data_dir, "structure_boxes")
@@ -141,8 +139,7 @@ def amounts_by_client(spark: SparkSession, data_dir: str, header: str = "Amount"
     """The exact total of all Amount columns per client, and how many of their cells are not money."""
     measures = ("n_cells", "n_unreadable", "total")
     per_page = (
-        label_cells(spark, data_dir)
-        .where(F.col("header") == header)
+        label_cells(spark, data_dir, only=header)
         .select("image_id", cell_text.money(F.col("value")).alias("total"))
         .groupBy("image_id")
         .agg(F.count("*").alias("n_cells"), F.count_if(F.isnull("total")).alias("n_unreadable"), *_sums("total"))

@@ -11,7 +11,7 @@ from docintake.functions.boxes import EDGES
 from docintake.operators import detections, grid, string_tables
 from docintake.operators.grid import TABLE_KEY
 from docintake.pixels.rasters import Margins
-from docintake.session import new_folder
+from docintake.session import materialize, new_folder, write_and_read
 from docintake.settings import DEFAULTS, ExtractionSettings
 from docintake.sources import loose_files
 from docintake.sources.tables import read_table
@@ -23,6 +23,14 @@ def _bands(spark: SparkSession, data_dir: str, settings: ExtractionSettings = DE
     return grid.table_bands(read_table(spark, data_dir, "structure_boxes"), settings)
 
 
+def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ocr_tokens")
+
+
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return string_tables.rebuild_headers(read_table(spark, data_dir, "structure_boxes"), _tokens(spark, data_dir))
+
+
 def decode_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored table boxes in page pixels, from raw detector output."""
     return detections.decode_detections(read_table(spark, data_dir, "page_predictions"))
@@ -45,7 +53,7 @@ def dedupe_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each cell lies within the crop of its row."""
-    return grid.explode_cells(_bands(spark, data_dir)).drop("band")
+    return grid.explode_cells(_bands(spark, data_dir))
 
 
 def locate_cells_on_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,41 +75,67 @@ def structure_threshold_sweep(
 
 def assemble_cell_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's OCR tokens as one text, with and without noise characters."""
-    return string_tables.cell_texts(read_table(spark, data_dir, "ocr_tokens"))
+    return string_tables.cell_texts(_tokens(spark, data_dir))
 
 
 def uniquify_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column name with a letter and with a number suffix where it repeats, and whether it still collides."""
-    return string_tables.suffixed_headers(read_table(spark, data_dir, "ocr_tokens"))
+    return string_tables.suffixed_headers(_tokens(spark, data_dir))
 
 
-def rebuild_tables(spark: SparkSession, data_dir: str, promote_short_headers: bool = False) -> DataFrame:
+def rebuild_tables(spark: SparkSession, data_dir: str, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
     """String tables from stored structure boxes and OCR tokens."""
-    structure, tokens = read_table(spark, data_dir, "structure_boxes"), read_table(spark, data_dir, "ocr_tokens")
-    return string_tables.rebuild_tables(structure, tokens, promote_short_headers=promote_short_headers)
+    structure = read_table(spark, data_dir, "structure_boxes")
+    return string_tables.rebuild_tables(structure, _tokens(spark, data_dir), settings)
 
 
-def label_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All tables in one long form: each body cell with its column's name."""
-    return string_tables.body_cells(rebuild_tables(spark, data_dir))
+def label_cells(spark: SparkSession, data_dir: str, only: str | None = None) -> DataFrame:
+    """All tables in one long form: each body cell with its column's name. ``only`` picks the columns of one name."""
+    return string_tables.rebuild_cells(_headers(spark, data_dir), _tokens(spark, data_dir), only)
 
 
 def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables with blank or very short headers replaced by their first body row."""
-    tables = rebuild_tables(spark, data_dir, promote_short_headers=True)
+    tables = rebuild_tables(spark, data_dir, ExtractionSettings(promote_short_headers=True))
     return tables.select(*TABLE_KEY, "promoted", "n_rows", "headers", "body_rows")
 
 
 def widen_tables(spark: SparkSession, data_dir: str, headers: Sequence[str] = INVOICE_HEADERS) -> DataFrame:
     """All tables with these ``headers``, stacked into one wide table."""
-    return string_tables.widen_tables(rebuild_tables(spark, data_dir), headers)
+    return string_tables.widen_tables(_headers(spark, data_dir), _tokens(spark, data_dir), headers)
 
 
 def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct list of headers, with how many tables, pages and body rows use it."""
-    header_tokens = read_table(spark, data_dir, "ocr_tokens").where(F.col("row_idx") == 0)
-    tables = string_tables.rebuild_tables(read_table(spark, data_dir, "structure_boxes"), header_tokens)
-    return string_tables.count_layouts(tables)
+    return string_tables.count_layouts(_headers(spark, data_dir))
+
+
+def triage_extracted_tables(
+    spark: SparkSession,
+    data_dir: str,
+    min_score: float = 0.8,
+    folder: str | None = None,
+    settings: ExtractionSettings = DEFAULTS,
+) -> DataFrame:
+    """Store trustworthy tables in ``released`` below the new ``folder``, and the others in ``review``; lists both.
+
+    A table is held back if it is rotated, scores below ``min_score``, or has no text in its body.
+    """
+    folder, key = folder or new_folder(spark, "triage"), list(TABLE_KEY)
+    detected = detections.decode_detections(read_table(spark, data_dir, "page_predictions"), settings)
+    structure = read_table(spark, data_dir, "structure_boxes")
+    tables = (
+        detected.selectExpr(*key, "label AS table_label", "score AS table_score")
+        .join(structure.groupBy(*key).agg(grid.class_names(settings).alias("classes")), key, "left")
+        .join(rebuild_tables(spark, data_dir, settings), key, "left")
+        .withColumn("classes", F.coalesce("classes", F.array()))
+    )
+    judged, is_released = materialize(string_tables.triage(tables, min_score)), F.col("verdict") == "released"
+    released = write_and_read(judged.where(is_released), f"{folder}/released")
+    held = write_and_read(judged.where(~is_released), f"{folder}/review")
+    return released.union(held).selectExpr(
+        *key, "table_label AS label", "table_score AS score", "classes", "n_cells", "n_filled", "verdict"
+    )
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

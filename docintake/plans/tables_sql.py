@@ -221,3 +221,23 @@ FROM (
     FROM (SELECT *, [headers] || body_rows AS lines FROM ({STRING_TABLES}) WHERE len(headers) > 0)
 ) GROUP BY ALL
 """
+
+TRIAGED_TABLES = f"""
+WITH named AS (
+    SELECT DISTINCT image_id, table_idx, [
+        'table', 'table column', 'table row', 'table column header', 'table projected row header', 'table spanning cell'
+    ][label_id + 1] AS name
+    FROM structure_boxes WHERE score > 0.6 AND label_id BETWEEN 0 AND 5
+), cells AS (
+    SELECT image_id, table_idx, count(*) AS total, count(*) FILTER (value <> '') AS filled
+    FROM ({LABELLED_CELLS}) GROUP BY ALL
+)
+SELECT image_id, table_idx, label, score, coalesce(names, []) AS classes,
+       coalesce(total, 0) AS n_cells, coalesce(filled, 0) AS n_filled,
+       CASE WHEN label = 'table rotated' THEN 'rotated' WHEN score < 0.8 THEN 'doubtful'
+            WHEN n_filled = 0 THEN 'empty' ELSE 'released' END AS verdict
+FROM ({DECODED_DETECTIONS})
+LEFT JOIN (SELECT image_id, table_idx, list(name ORDER BY name) AS names FROM named GROUP BY ALL)
+    USING (image_id, table_idx)
+LEFT JOIN cells USING (image_id, table_idx)
+"""

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from docintake.pixels.rasters import Margins
 
+# The class names of the usual table detector and structure model, by label id.
+TABLE_LABELS = {0: "table", 1: "table rotated"}
+STRUCTURE_LABELS = {
+    0: "table",
+    1: "table column",
+    2: "table row",
+    3: "table column header",
+    4: "table projected row header",
+    5: "table spanning cell",
+}
+
 
 @dataclass(frozen=True)
 class ExtractionSettings:
@@ -23,6 +34,11 @@ class ExtractionSettings:
     """Characters that the OCR engine must never read."""
     drop_doubled_bands: bool = False
     promote_short_headers: bool = False
+    table_labels: dict[int, str] = field(default_factory=TABLE_LABELS.copy)
+    structure_labels: dict[int, str] = field(default_factory=STRUCTURE_LABELS.copy)
+    """Each model's own class map. Rows and columns are found by their names in it."""
+    batch_size: int = 8
+    """How many pages or tables a detection model gets in one call."""
 
 
 DEFAULTS = ExtractionSettings()

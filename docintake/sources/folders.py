@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.functions import paths
-from docintake.operators.arrow_stages import expand_rows
+from docintake.operators.images import decode_images
 from docintake.operators.skew import source_bytes
-from docintake.pixels import rasters
 from docintake.sources import hadoop_fs
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -21,6 +19,7 @@ ANY_AGE = "36500d"
 # Hadoop's default local file system looks for checksum files, which fails for names with a colon.
 _PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _LEAST_BYTES_PER_TASK = 2 << 20
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def _options(pattern: str) -> dict[str, str]:
@@ -55,10 +54,19 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, pattern: str = "*", *, files_per_batch: int | None = None, max_age: str = ANY_AGE
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*",
+    *,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+    max_age: str = ANY_AGE,
 ) -> DataFrame:
     """The files of :func:`read_folder` as a stream that delivers each path once.
 
+    A backlog comes in batches of ``files_per_batch`` or else ``bytes_per_batch``, by default 256 MiB per
+    core, so that a failure repeats one batch and not all. A file larger than that is a batch of its own.
+
     The stream remembers every path younger than ``max_age``. A shorter age bounds that memory, at
     the price of missing files that arrive with an old modification time.
     """
@@ -67,6 +75,9 @@ def stream_folder(
     reader = reader.options(**_options(pattern), maxFileAge=max_age)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch or default)
     return _visible_files(reader.load(hadoop_fs.literal(root)), root)
 
 
@@ -81,23 +92,9 @@ def file_manifest(spark: SparkSession, folder: str, pattern: str = "*") -> DataF
     )
 
 
-def read_rgb_images(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Decode a folder's images in the JVM: ``path``, ``width``, ``height`` and ``rgb``, null if undecodable.
+def read_rgb_images(spark: SparkSession, folder: str, pattern: str = "*", *, with_rgb: bool = True) -> DataFrame:
+    """Each file's ``path`` with the columns of :func:`~docintake.operators.images.decode_images`.
 
-    This needs no imaging library on the workers and also reads progressive JPEG, GIF and BMP.
+    Spark's own image source is not used, because it turns 16-bit gray black and passes cut-off files as sound.
     """
-
-    def to_rgb(width: int, height: int, channels: int, data: bytes):
-        if width < 0:
-            yield None, None, None
-            return
-        # Spark gives gray, BGR or BGRA.
-        samples = np.frombuffer(data, np.uint8).reshape(height, width, channels)
-        yield width, height, rasters.to_bytes(rasters.as_rgb(samples[..., 2::-1]))
-
-    root = hadoop_fs.qualified(spark, folder)
-    decoded = _load(spark.read.format("image"), root, pattern)
-    images = decoded.select(paths.relative_to(paths.source_file(), root).alias("path"), "image.*")
-    visible = images.where(~paths.is_hidden(F.col("path")))
-    arguments = ["width", "height", "nChannels", "data"]
-    return expand_rows(visible, to_rgb, arguments, "width int, height int, rgb binary", ["path"])
+    return decode_images(read_folder(spark, folder, pattern).select("path", "content"), with_rgb=with_rgb)

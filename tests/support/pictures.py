@@ -5,8 +5,6 @@ import zlib
 
 import numpy as np
 
-from docintake.sources.folders import read_rgb_images
-
 _ZIGZAG = sorted(np.ndindex(8, 8), key=lambda at: (at[0] + at[1], -at[(at[0] + at[1]) % 2]))
 
 
@@ -19,12 +17,12 @@ def _guess(kind, left, above, corner):
     return (0, left, above, (left + above) // 2, nearest)[kind]
 
 
-def png(samples, depth=8, palette=None, filters=(0,)):
-    """Encode (height, width) or (height, width, channels) samples, using ``filters`` for the rows in turn."""
-    samples = np.atleast_3d(samples)
-    height, width, channels = samples.shape
+def png(levels, depth=8, palette=None, filters=(0,)):
+    """Encode (height, width) or (height, width, channels) levels, using ``filters`` for the rows in turn."""
+    levels = np.atleast_3d(levels)
+    height, width, channels = levels.shape
     colour = 3 if palette is not None else {1: 0, 2: 4, 3: 2, 4: 6}[channels]
-    bits = (samples.reshape(height, -1, 1).astype(int) >> np.arange(depth)[::-1] & 1).reshape(height, -1)
+    bits = (levels.reshape(height, -1, 1).astype(int) >> np.arange(depth)[::-1] & 1).reshape(height, -1)
     step = max(1, channels * depth // 8)
     rows = np.pad(np.packbits(bits, axis=1), ((1, 0), (step, 0))).tolist()
     data = bytearray()
@@ -40,6 +38,13 @@ def png(samples, depth=8, palette=None, filters=(0,)):
     return b"\x89PNG\r\n\x1a\n" + header + colours + pixels + _chunk(b"IEND", b"")
 
 
+def white_png(side):
+    """A square 1-bit PNG, which stays small however many pixels it has."""
+    header = _chunk(b"IHDR", struct.pack(">IIBBBBB", side, side, 1, 0, 0, 0, 0))
+    pixels = _chunk(b"IDAT", zlib.compress((b"\0" + b"\xff" * -(-side // 8)) * side))
+    return b"\x89PNG\r\n\x1a\n" + header + pixels + _chunk(b"IEND", b"")
+
+
 def _segment(marker, body):
     return bytes([0xFF, marker]) + struct.pack(">H", len(body) + 2) + bytes(body)
 
@@ -105,8 +110,11 @@ def decode_in_jvm(spark, contents, folder):
     names = {f"{place}.img": key for place, key in enumerate(contents)}
     for name, key in names.items():
         (folder / name).write_bytes(contents[key])
-    images = read_rgb_images(spark, str(folder)).dropna().collect()
-    return {names[row.path]: np.frombuffer(row.rgb, np.uint8).reshape(row.height, row.width, 3) for row in images}
+    decoded = {}
+    for image in spark.read.format("image").load(str(folder)).select("image.*").where("width >= 0").collect():
+        channels = np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, image.nChannels)
+        decoded[names[image.origin.rpartition("/")[2]]] = channels[..., [2, 1, 0] if image.nChannels > 1 else [0, 0, 0]]
+    return decoded
 
 
 def made_up_font(characters):

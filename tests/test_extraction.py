@@ -8,12 +8,13 @@ import pytest
 from tokenizers import Tokenizer, decoders, models
 
 from docintake.models.generative import GenerativeReader
-from docintake.models.glyphs import GlyphEncoderDecoder, GlyphReader
+from docintake.models.glyphs import GlyphReader
 from docintake.models.interfaces import Prediction
 from docintake.models.onnx import OnnxDetector, OnnxEncoderDecoder
 from docintake.models.ruled import InkRegionDetector, RuleLineStructure
 from docintake.models.tesseract import TesseractReader
-from docintake.operators import extraction, images
+from docintake.operators import detections, extraction, images
+from docintake.pixels.decoding import Decoder
 from docintake.pixels.rasters import Margins
 from docintake.plans.pretrained import extract_tables_pretrained
 from docintake.settings import DEFAULTS, ExtractionSettings
@@ -37,19 +38,12 @@ def pages_of(spark, *contents):
     return frame(spark, "image_id bigint, content binary", list(enumerate(contents)))
 
 
-@pytest.mark.parametrize(
-    ("reader", "settings"),
-    [
-        (GlyphReader(FONT), DEFAULTS),
-        (GenerativeReader(GlyphEncoderDecoder(FONT, "?"), batch_size=4), THIN_PADDING),
-    ],
-    ids=["token reader", "generative reader and other padding"],
-)
-def test_every_table_of_every_page_is_read_and_bad_pages_are_reported(spark, reader, settings):
+@pytest.mark.parametrize("settings", [DEFAULTS, THIN_PADDING], ids=["usual padding", "other padding"])
+def test_every_table_of_every_page_is_read_and_bad_pages_are_reported(spark, settings):
     page = drawn_page([["x", "[y]", "x"], ["[1]", "a b", ""], ["2?3", "c", "z"]], [["abc"]])
     pages = pages_of(spark, pictures.png(page), pictures.jpeg(page), pictures.png(drawn_page()), b"no image", None)
     structure = RuleLineStructure(settings.padding)
-    tables = extraction.extract_tables(pages, InkRegionDetector(), structure, reader, settings)
+    tables = extraction.extract_tables(pages, InkRegionDetector(), structure, GlyphReader(FONT), settings)
 
     on_page = [(0, 3, 2, ["x a", "[y]", "x b"], [["1", "a b", ""], ["2 3", "c", "z"]]), (1, 1, 0, ["abc"], [])]
     rows = rows_of(tables, "image_id", "table_idx", "n_cols", "n_rows", "headers", "body_rows", "error")
@@ -58,34 +52,65 @@ def test_every_table_of_every_page_is_read_and_bad_pages_are_reported(spark, rea
 
 
 def test_the_callers_models_get_the_right_pixels_and_options(spark):
-    def detector(raster):
-        return Prediction.from_pixel_boxes(raster, [(0, 0, 9, 9), (10, 20, 110, 60)], scores=[0.69, 0.71])
+    def detector(rasters):
+        return [Prediction.from_pixel_boxes(*rasters, [(0, 0, 9, 9), (10, 20, 110, 60)], 2, [0.69, 0.71])]
 
-    def structure(raster):
+    def structure(rasters):
+        [raster] = rasters
         assert raster.shape == (40 + 4 + 100, 100 + 2 + 70, 3)
         boxes = [(90, 50, 150, 90), (50, 70, 150, 95), (50, 50, 150, 70), (50, 50, 90, 90), (50, 95, 150, 99)]
-        return Prediction.from_pixel_boxes(raster, boxes, [1, 2, 2, 1, 2], [0.9, 0.9, 0.9, 0.9, 0.59])
+        return [Prediction.from_pixel_boxes(raster, boxes, [2, 0, 0, 2, 0], [0.9, 0.9, 0.9, 0.9, 0.59])]
 
     def reader(cells, blacklist):
         return [["", f"{cell.shape[1]}x{cell.shape[0]}", "", blacklist] for cell in cells]
 
-    settings = ExtractionSettings(table_growth=Margins(1, 2, 1, 2), blacklist="#")
+    own_classes = {"table_labels": {2: "form"}, "structure_labels": {0: "table row", 2: "table column"}}
+    settings = ExtractionSettings(table_growth=Margins(1, 2, 1, 2), blacklist="#", **own_classes)
     pages = pages_of(spark, pictures.png(drawn_page()))
     tables = extraction.extract_tables(pages, detector, structure, reader, settings)
-    assert rows_of(tables, "table_idx", "headers", "body_rows") == [
-        (0, ["40x20  #", "70x20  #"], [["40x25  #", "70x25  #"]])
+    assert rows_of(tables, "table_idx", "table_label", "table_score", "headers", "body_rows") == [
+        (0, "form", pytest.approx(0.71), ["40x20  #", "70x20  #"], [["40x25  #", "70x25  #"]])
     ]
 
 
-def test_odd_boxes_give_black_empty_or_error_crops(spark):
+def test_each_page_is_decoded_once_and_models_get_batches(spark, monkeypatch):
+    n_decoded = spark.sparkContext.accumulator(0)
+
+    class CountingDecoder(Decoder):
+        def __call__(self, content):
+            n_decoded.add(1)
+            return super().__call__(content)
+
+    def in_batches_of_three(model):
+        return lambda rasters: model(rasters) if len(rasters) == 3 else None
+
+    monkeypatch.setattr(extraction, "Decoder", CountingDecoder)
+    pages = pages_of(spark, *[pictures.png(drawn_page([["a"], ["b"]], [["c"]]))] * 6).coalesce(1)
+    detectors = map(in_batches_of_three, (InkRegionDetector(), RuleLineStructure(DEFAULTS.padding)))
+    tables = extraction.extract_tables(pages, *detectors, GlyphReader(FONT), ExtractionSettings(batch_size=3))
+    assert rows_of(tables, "headers") == [(["a"],)] * 6 + [(["c"],)] * 6
+    assert n_decoded.value == 6
+
+
+def test_detections_are_decoded_alike_beside_the_pixels_and_from_storage(spark):
+    random = np.random.default_rng(3)
+    logits, boxes = (random.normal(size=(40, 3)) * 3).astype(np.float32), random.random((40, 4), np.float32)
+    stored = detections.decode_detections(
+        frame(spark, "page_predictions", [(0, 640, 479, logits.tolist(), boxes.tolist())])
+    )
+    found = Prediction.of(logits, boxes).above(DEFAULTS.table_threshold, 640, 479)
+    expected = [(place, DEFAULTS.table_labels[label_id], *rest) for place, (label_id, *rest) in enumerate(found)]
+    assert_rows(stored.drop("image_id", "det_idx"), expected, 1e-12)
+
+
+def test_odd_boxes_give_black_or_empty_crops_and_even_an_absurd_one_keeps_its_row(spark):
     page = np.full((4, 6, 3), 200, np.uint8)
     boxes = [(0.5, 1.5, 2.5, 3.5), (-2.0, -1.0, 9.0, 2.0), (5.0, 0.0, 1.0, 3.0), (0.0, 0.0, 1e300, 1e300)]
-    schema = "table_idx int, content binary, xmin double, ymin double, xmax double, ymax double"
-    tables = frame(spark, schema, [(place, pictures.png(page), *box) for place, box in enumerate(boxes)])
-    *usable, absurd = rows_of(extraction.crop_tables(tables), "table_idx", "rgb", "error")
+    schema = "image_id bigint, table_idx int, xmin double, ymin double, xmax double, ymax double"
+    tables = frame(spark, schema, [(0, place, *box) for place, box in enumerate(boxes)])
+    crops = extraction.crop_tables(extraction.cut_tables(tables, pages_of(spark, pictures.png(page))))
     expected = [brute_force.pad(brute_force.crop(page, box)).tobytes() for box in boxes[:3]]
-    assert [rgb for _, rgb, _ in usable] == expected
-    assert absurd[1] is None and "unusable size" in absurd[2]
+    assert rows_of(crops, "table_idx", "rgb") == list(enumerate([*expected, None]))
 
 
 def test_prepared_tensors_are_channel_first_at_the_requested_size(spark):
@@ -95,7 +120,7 @@ def test_prepared_tensors_are_channel_first_at_the_requested_size(spark):
     assert np.allclose(tensor, brute_force.tensor(raster, 1000, 600), atol=1e-5)
 
 
-def write_colour_detector(path, n_classes):
+def write_colour_detector(path, n_classes, **more_inputs):
     """A network with one slot over the middle of the image, whose class 0 logit is the mean red value."""
     weights = np.zeros((3, n_classes + 1))
     weights[0, 0] = 1
@@ -103,23 +128,33 @@ def write_colour_detector(path, n_classes):
         node("GlobalAveragePool", ["pixel_values"], "means"),
         node("Reshape", ["means", "one_slot"], "slot"),
         node("MatMul", ["slot", "weights"], "logits"),
-        node("Identity", ["middle"], "pred_boxes"),
+        node("MatMul", ["slot", "zeros"], "origin"),
+        node("Add", ["origin", "middle"], "pred_boxes"),
     ]
-    constants = {"one_slot": [1, 1, 3], "weights": weights, "middle": [[[0.5, 0.5, 0.5, 0.25]]]}
-    return write_model(path, nodes, {"pixel_values": FLOAT}, ["logits", "pred_boxes"], **constants)
+    constants = {
+        "one_slot": [0, 1, 3], "weights": weights, "zeros": np.zeros((3, 4)), "middle": [[[0.5, 0.5, 0.5, 0.25]]]
+    }
+    return write_model(path, nodes, {"pixel_values": FLOAT, **more_inputs}, ["logits", "pred_boxes"], **constants)
 
 
 def test_onnx_detectors_see_normalised_pixels_and_their_boxes_scale_to_the_page(spark, tmp_path):
     white, black = (pictures.png(np.full((20, 40), level)) for level in (255, 0))
     detector = OnnxDetector(write_colour_detector(tmp_path / "detection.onnx", 2), images.DETECTION_SIZE)
-    found = extraction.detect_tables(pages_of(spark, white, black), detector).drop("content")
-    assert_rows(found, [(0, 0, 10.0, 7.5, 30.0, 12.5, None)])
+    found = extraction.detect_tables(pages_of(spark, white, black), detector).drop("table_score", "format", "crop")
+    assert_rows(found, [(0, 0, "table", 10.0, 7.5, 30.0, 12.5, None)])
 
     write_colour_detector(tmp_path / "structure.onnx", 6)
     data_dir = write_tables(tmp_path, image_files=[image_file(1, "scans/a", white), image_file(2, "scans/b", black)])
     assert rows_of(extract_tables_pretrained(spark, data_dir, str(tmp_path)), "image_id", "n_cols") == [(1, 0)]
 
 
+def test_an_onnx_detector_answers_alike_alone_and_in_a_batch_of_other_sizes(tmp_path):
+    detector = OnnxDetector(write_colour_detector(tmp_path / "masked.onnx", 2, pixel_mask=INT64), 40)
+    batch = [np.full((height, 40, 3), 6 * height, np.uint8) for height in (9, 33, 12, 40)]
+    for raster, together in zip(batch, detector(batch), strict=True):
+        assert np.allclose(together.logits, detector([raster])[0].logits)
+
+
 def test_onnx_encoder_decoder_writes_until_its_end_token_and_obeys_the_blacklist(tmp_path):
     vocabulary = {"a": 0, "b": 1, "</s>": 2, "?": 3, "c": 4}
     tokenizer = Tokenizer(models.WordLevel(vocabulary))

@@ -8,6 +8,7 @@ import pytest
 from docintake.models.ruled import InkRegionDetector
 from docintake.operators import extraction, images
 from docintake.plans.images import classify_photos
+from docintake.sources.folders import read_rgb_images
 from tests.support import pictures
 from tests.support.comparing import assert_rows, rows_of
 from tests.support.tables import at, frame, image_file, write_tables
@@ -22,6 +23,14 @@ def test_labels_come_from_the_segment_after_the_marker_and_catalogued_pages_can_
     assert_rows(found, [(path, label, 40, 40.0, None) for path, label in labels.items()])
 
 
+def test_a_folder_scan_gets_deep_gray_right_and_reports_a_cut_off_file(spark, tmp_path):
+    whole = pictures.jpeg(np.random.default_rng(0).integers(0, 256, (64, 64)))
+    (tmp_path / "deep.png").write_bytes(pictures.png(np.full((1, 2), 0xFF00), depth=16))
+    (tmp_path / "cut.jpg").write_bytes(whole[: len(whole) * 3 // 4])
+    expected = [("cut.jpg", None, True), ("deep.png", b"\xff" * 6, False)]
+    assert rows_of(read_rgb_images(spark, str(tmp_path)).selectExpr("path", "rgb", "error IS NOT NULL")) == expected
+
+
 def test_every_missing_file_gets_its_first_reason(spark, tmp_path):
     week_before = at(3) - timedelta(days=7)
     rows = [

@@ -1,5 +1,6 @@
 """Decoding, cropping and resizing single images, and the stand-in models that look at them."""
 
+import pickle
 import sys
 import types
 from importlib.machinery import ModuleSpec
@@ -12,9 +13,10 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from docintake.models.glyphs import GlyphReader
 from docintake.models.ruled import region_boxes
-from docintake.pixels import rasters
+from docintake.pixels import cutouts, rasters
+from docintake.pixels.cutouts import Cutout
 from docintake.pixels.decoding import Decoder, image_size
-from docintake.pixels.rasters import ImageError, Margins
+from docintake.pixels.rasters import ImageError, Margins, UnsupportedImage
 from tests.support import brute_force, pictures
 
 quick = settings(deadline=None, database=None, derandomize=True, max_examples=150)
@@ -32,22 +34,22 @@ def gradient(height=37, width=53):
 @pytest.mark.parametrize("filters", [(0,), (1,), (2,), (3,), (4,), (2, 1, 0), (4, 0, 3, 1, 2)])
 @pytest.mark.parametrize("channels", [1, 2, 3, 4])
 def test_png_gives_back_its_pixels_without_alpha(channels, filters):
-    samples = noise(9, 13, channels)
-    expected = samples[..., [0, 1, 2] if channels >= 3 else [0, 0, 0]]
-    assert np.array_equal(Decoder()(pictures.png(samples, filters=filters)), expected)
+    levels = noise(9, 13, channels)
+    expected = levels[..., [0, 1, 2] if channels >= 3 else [0, 0, 0]]
+    assert np.array_equal(Decoder()(pictures.png(levels, filters=filters)), expected)
 
 
 @pytest.mark.parametrize("depth", [1, 2, 4, 8])
 def test_png_with_few_bits_is_scaled_or_looked_up(depth):
-    samples, palette = noise(5, 11, levels=1 << depth), noise(1 << depth, 3)
-    gray = Decoder()(pictures.png(samples, depth, filters=(4, 1)))
-    assert np.array_equal(gray[..., 1], samples * 255 // ((1 << depth) - 1))
-    assert np.array_equal(Decoder()(pictures.png(samples, depth, palette)), palette[samples])
+    levels, palette = noise(5, 11, levels=1 << depth), noise(1 << depth, 3)
+    gray = Decoder()(pictures.png(levels, depth, filters=(4, 1)))
+    assert np.array_equal(gray[..., 1], levels * 255 // ((1 << depth) - 1))
+    assert np.array_equal(Decoder()(pictures.png(levels, depth, palette)), palette[levels])
 
 
 def test_png_with_16_bits_keeps_the_high_byte():
-    samples = noise(4, 6, 3, levels=1 << 16)
-    assert np.array_equal(Decoder()(pictures.png(samples, 16, filters=(1, 4))), samples >> 8)
+    levels = noise(4, 6, 3, levels=1 << 16)
+    assert np.array_equal(Decoder()(pictures.png(levels, 16, filters=(1, 4))), levels >> 8)
 
 
 def test_jpeg_agrees_with_the_jvm(spark, tmp_path):
@@ -110,20 +112,42 @@ def test_pillow_is_preferred_where_it_is_installed(monkeypatch):
     # A made-up module stands in for Pillow.
     pillow = types.ModuleType("PIL")
     pillow.__spec__ = ModuleSpec("PIL", None)
-    opened = types.SimpleNamespace(convert=lambda mode: np.full((1, 1, len(mode)), 7, np.uint8))
+    opened = types.SimpleNamespace(mode="L", convert=lambda mode: np.full((1, 1, len(mode)), 7, np.uint8))
     pillow.Image = types.SimpleNamespace(open=lambda file: opened)
     monkeypatch.setitem(sys.modules, "PIL", pillow)
-    assert Decoder()(pictures.png(noise(2, 2))).tolist() == [[[7, 7, 7]]]
+    decoder, content = Decoder(), pictures.png(noise(2, 2))
+    assert decoder(content).tolist() == [[[7, 7, 7]]] and pillow.Image.MAX_IMAGE_PIXELS is None
+
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    with pytest.raises(ImportError):
+        pickle.loads(pickle.dumps(decoder))(content)
+
+
+def test_kinds_that_need_pillow_are_not_called_damaged():
+    plain, baseline = pictures.png(noise(2, 2)), pictures.jpeg(noise(8, 8))
+    # Only the headers are changed here, to claim interlacing and progressive coding.
+    for content in (plain[:28] + b"\1" + plain[29:], baseline.replace(b"\xff\xc0", b"\xff\xc2")):
+        with pytest.raises(UnsupportedImage, match="unsupported without Pillow"):
+            Decoder()(content)
 
 
 @quick
 @given(st.tuples(*[st.integers(-8, 16)] * 4), st.sampled_from([1, 3]))
 def test_crop_and_pad_match_their_definition(box, channels):
     raster = rasters.as_rgb(noise(6, 9, channels).astype(np.uint8))
-    padded = rasters.pad(rasters.crop(raster, *box), Margins(50, 50, 20, 50))
+    padded = Cutout.unpack(Cutout.of(raster).crop(*box).pack()).pad(Margins(50, 50, 20, 50))
     expected = brute_force.pad(brute_force.crop(raster, box))
-    assert rasters.to_bytes(padded) == expected.tobytes()
-    assert np.array_equal(rasters.ink(padded), brute_force.ink(expected))
+    assert rasters.to_bytes(padded.raster()) == expected.tobytes()
+    assert np.array_equal(rasters.ink(padded.raster()), brute_force.ink(expected))
+    assert (padded.width, padded.height, padded.count_ink(), padded.digest()) == tuple(brute_force.summary(expected))
+
+
+@pytest.mark.parametrize("pixels_per_piece", [4, 30])
+def test_pieces_add_up_to_the_whole_raster_even_if_a_row_needs_several(monkeypatch, pixels_per_piece):
+    monkeypatch.setattr(cutouts, "_PIXELS_PER_PIECE", pixels_per_piece)
+    raster, box = noise(6, 9, 3).astype(np.uint8), (-2, -1, 11, 8)
+    pieces = list(Cutout.of(raster).crop(*box).pieces())
+    assert max(map(len, pieces)) <= 3 * pixels_per_piece and b"".join(pieces) == brute_force.crop(raster, box).tobytes()
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,9 @@
 """Properties that matter on a cluster: balanced joins, shuffle-free model stages, shared storage and safe loads."""
 
 import re
+import shutil
 import types
+import uuid
 
 import pytest
 from pyspark import TaskContext
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 
 from docintake import session
 from docintake.functions import sketches
+from docintake.operators import extraction, images, skew, string_tables
 from docintake.operators.identity import number_rows
-from docintake.operators.skew import join_lookup, latest_rows, spread
+from docintake.operators.skew import hot_keys, join_lookup, keep_ids, latest_rows, spread
 from docintake.plans import mail_api, pages, posts, reports, tables, tables_sql
+from docintake.sources import hadoop_fs
 from docintake.sources.loose_files import Folder, write_files
 from docintake.sources.stored import MergeTable
 from tests.support.comparing import assert_rows, rows_of, sql_rows
@@ -34,6 +38,49 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, with_se
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_only_keys_that_really_are_frequent_get_salted(spark):
+    unique, skewed = spark.range(300_000), spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    assert list(map(len, hot_keys(unique, skewed, unique.limit(0)))) == [0, 1, 0]
+
+
+@pytest.mark.parametrize("bitmap_words", [1 << 22, 8], ids=["exact", "folded"])
+def test_heavy_rows_are_picked_by_a_bitmap_before_any_shuffle(spark, with_settings, monkeypatch, bitmap_words):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "_MAX_BITMAP_WORDS", bitmap_words)
+    wanted = [-(2**63), -65, -1, 0, 63, 64, *range(100, 3000, 97), 2**63 - 1]
+    rows = spark.range(-3000, 3000).union(frame(spark, "id bigint", [(wanted[0],), (wanted[-1],)]))
+    kept = keep_ids(rows, frame(spark, "id bigint", zip([*wanted, 0, 5000, None])))
+    assert ("Exchange hashpartitioning" in plan_of(kept)) == (bitmap_words == 8)
+    assert_rows(kept, zip(wanted))
+
+
+def test_only_pages_with_detections_are_shuffled_and_none_from_a_bucketed_table(spark, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    files = spark.range(500).selectExpr("id AS image_id", "binary(string(id)) AS content")
+    detected = spark.range(0, 500, 100).toDF("image_id")
+    assert re.search(
+        r"Exchange hashpartitioning.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi",
+        plan_of(extraction.with_content(detected, files)),
+    )
+    joined = extraction.with_content(detected, images.store_bucketed(files, f"files_{uuid.uuid4().hex}", 8))
+    assert plan_of(joined).count("Exchange hashpartitioning") == 1 and joined.count() == 5
+
+
+def test_one_table_may_hold_most_tokens_inside_or_outside_its_grid(spark, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = "1L AS image_id", "0 AS table_idx"
+    structure = spark.range(2002).selectExpr(
+        *key, "int(id) AS det_idx", "if(id < 2, 1, 2) AS label_id", "0.9d AS score"
+    )
+    places = "int(id div 2) AS row_idx", "int(id % 2) AS col_idx", "0 AS token_idx"
+    tokens = spark.range(200_000).selectExpr(*key, *places, "string(id) AS text")
+    cells = string_tables.rebuild_cells(string_tables.rebuild_headers(structure, tokens), tokens)
+    assert_rows(cells.drop("image_id", "table_idx"), [(n // 2, n % 2, str(n % 2), str(n)) for n in range(2, 4000)])
+    assert max(size for _, size in rows_of(cells.groupBy(F.spark_partition_id()).count())) < 1000
+    body = [[str(n), str(n + 1)] for n in range(2, 4000, 2)]
+    assert rows_of(string_tables.rebuild_tables(structure, tokens), "body_rows") == [(body,)]
+
+
 def test_few_rows_thin_out_a_large_lookup_before_it_is_shuffled(spark, with_settings):
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     rows = frame(spark, "id bigint", [(4,), (4,), (-1,), (None,)])
@@ -73,11 +120,15 @@ def test_a_large_input_is_not_reshuffled(spark):
         (mail_api.scan_mail_records, 0, 0),
     ],
 )
-def test_plans_run_each_model_once_and_shuffle_no_more_than_needed(spark, data_dir, job, python_stages, keyed_shuffles):
+def test_plans_run_each_model_once_and_shuffle_no_more_than_needed(
+    spark, data_dir, monkeypatch, job, python_stages, keyed_shuffles
+):
+    for module in (pages, posts):
+        monkeypatch.setattr(module, "set_aside", lambda whole_plan, *_: whole_plan)
     plan = plan_of(job(spark, data_dir))
     assert len(re.findall("ArrowEvalPython|MapInArrow", plan)) == python_stages
     assert plan.count("Exchange hashpartitioning") <= keyed_shuffles
-    assert plan.count("from_json") <= 1
+    assert plan.count('{"_end":0}') <= 1, "each record is parsed whole only once"
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition", plan)
 
 
@@ -135,6 +186,22 @@ def test_merged_loads_survive_failures_replays_and_compaction(spark, tmp_path):
     assert [load for last, first in spans for load in range(first, last + 1)] == [0, 1, 2, 3]
 
 
+def test_a_load_after_two_hundred_others_lists_only_a_few_folders(spark, tmp_path, monkeypatch):
+    table = MergeTable(spark, str(tmp_path), newest)
+    table.load(frame(spark, "key string, version int", [("a", 1)]), "first")
+    [written] = (tmp_path / "00000000").iterdir()
+    for number in range(1, 200):
+        shutil.copytree(written, tmp_path / f"{number:08d}" / f"{number:08d}-00000000-copy-0")
+    listed, list_folders = [], hadoop_fs.finished_subfolders
+    monkeypatch.setattr(
+        hadoop_fs, "finished_subfolders", lambda *given: listed.extend(found := list_folders(*given)) or found
+    )
+    assert table.load(frame(spark, "key string, version int", [("a", 2)]), "next")
+    assert len(listed) < 20
+    assert not table.load(frame(spark, "key string, version int", [("a", 3)]), "first")
+    assert table.n_loads() == 201 and rows_of(table.read()) == [("a", 2)]
+
+
 def test_sketches_keep_their_bounds_on_many_distinct_values(spark):
     value = F.expr("CASE WHEN id % 200 < 20 THEN concat('common ', id % 200) ELSE string(id) END")
     estimate, items = spark.range(400_000).agg(
