@@ -8,19 +8,22 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docintake.functions.paths import IMAGE_SUFFIX
+from docintake.functions.paths import IMAGE_SUFFIX, source_file
 from docintake.operators.frames import literal_frame
 from docintake.operators.identity import number_rows
 from docintake.operators.images import TABLE_COMPRESSION
-from docintake.session import preferring
+from docintake.session import preferring, write_and_read
 from docintake.sources import folders, hadoop_fs, loose_files
 from docintake.streaming import running
 
 IMAGE_PATTERN = f"*{IMAGE_SUFFIX}"
+_LISTING = "path string, modified_micros bigint, length bigint"
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class ImageIngest:
     ``checkpoint`` remembers the paths already stored, so a later run, or one after a crash, adds only
     new files, however old their modification time. ``enrich`` may add columns on the way, as
     :func:`docintake.operators.images.catalog_images` does. With a ``table_name``, the table is also
-    registered in the catalog.
+    registered in the catalog. A backlog is committed in batches, as :func:`~.folders.stream_folder` limits them.
     """
 
     folder: str
@@ -41,6 +44,7 @@ class ImageIngest:
     table_name: str | None = None
     table_format: str = "parquet"
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
     max_age: str = folders.ANY_AGE
 
     def run(self, spark: SparkSession) -> StreamingQuery:
@@ -85,10 +89,9 @@ class ImageIngest:
         return self.enrich(files) if self.enrich else files
 
     def _start(self, spark: SparkSession, every: str | None = None) -> StreamingQuery:
-        files = folders.stream_folder(
-            spark, self.folder, self.pattern, files_per_batch=self.files_per_batch, max_age=self.max_age
-        )
-        writer = self._enriched(files).writeStream.options(path=self.table, compression=TABLE_COMPRESSION)
+        limits = {"files_per_batch": self.files_per_batch, "bytes_per_batch": self.bytes_per_batch}
+        files = folders.stream_folder(spark, self.folder, self.pattern, **limits, max_age=self.max_age)
+        writer = _counted(self._enriched(files)).writeStream.options(path=self.table, compression=TABLE_COMPRESSION)
         return running.run(writer.format(self.table_format), self.checkpoint, every, self.table_name)
 
 
@@ -109,34 +112,49 @@ def drain_backlog(
     eligible files are listed once, the list is saved in pages beside the progress, and the stream takes
     one page per batch. A stopped run resumes at its page.
     """
-    pages_root = f"{checkpoint}/backlog"
-    if not hadoop_fs.finished_subfolders(spark, pages_root):
-        listing = folders.read_folder(spark, folder, pattern).select("path", "modification_time", "length")
+    root = f"{checkpoint}/backlog"
+    if not hadoop_fs.finished_subfolders(spark, f"{root}/pages"):
+        attempt = uuid.uuid4().hex
         with preferring(spark, _many_small_files(spark)):
-            _write_pages(listing, files_per_batch, f"{pages_root}/{uuid.uuid4().hex}")
-    pages = f"{pages_root}/{min(hadoop_fs.finished_subfolders(spark, pages_root))}"
-
-    reader = spark.readStream.schema("path string, modification_time timestamp, length bigint")
-    listed = reader.options(maxFilesPerTrigger=1, recursiveFileLookup=True).parquet(pages)
-    files = loose_files.read_files(listed.repartition(spark.sparkContext.defaultParallelism, "path"), folder)
-    writer = files.writeStream.format("parquet").options(path=table, compression=TABLE_COMPRESSION)
+            files = folders.read_folder(spark, folder, pattern)
+            _write_pages(files, files_per_batch, f"{root}/lists/{attempt}", f"{root}/pages/{attempt}")
+    pages = f"{root}/pages/{min(hadoop_fs.finished_subfolders(spark, f'{root}/pages'))}"
+
+    cores = spark.sparkContext.defaultParallelism
+    page = spark.readStream.schema("list string").options(maxFilesPerTrigger=1, recursiveFileLookup=True).parquet(pages)
+    listed = page.repartition(cores, "list").mapInArrow(_read_lists, _LISTING).repartition(cores, "path")
+    dated = listed.select("path", F.timestamp_micros("modified_micros").alias("modification_time"), "length")
+    writer = _counted(loose_files.read_files(dated, folder)).writeStream.format("parquet")
     with preferring(spark, {"spark.sql.streaming.numRecentProgressUpdates": "1000000"}):
-        return running.run(writer, f"{checkpoint}/progress")
+        return running.run(writer.options(path=table, compression=TABLE_COMPRESSION), f"{checkpoint}/progress")
 
 
-def _write_pages(listing: DataFrame, page_size: int, folder: str) -> None:
-    numbered, count = number_rows(listing, ["modification_time", "path"], 0, "place")
-    paged = numbered.select(*listing.columns, F.floor(F.col("place") / page_size).alias("page")).repartition("page")
+def _write_pages(files: DataFrame, page_size: int, lists: str, pages: str) -> None:
+    """Every task writes its own share of each page as a list; a page then only names its lists."""
+    listing = files.select("path", F.unix_micros("modification_time").alias("modified_micros"), "length")
+    numbered, count = number_rows(listing, ["modified_micros", "path"], 0, "place")
+    paged = numbered.select(*listing.columns, F.floor(F.col("place") / page_size).alias("page"))
+    stored = write_and_read(paged, lists, partition_by=["page"])
+    named = stored.select("page", source_file().alias("list")).distinct().repartition("page")
     is_full = F.col("page") < count // page_size
     # The stream takes the oldest page first, so the short one is written last; that write also marks the list complete.
-    full_pages = paged.where(is_full).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    full_pages.parquet(folder, partitionBy="page")
-    paged.where(~is_full).write.parquet(folder, mode="append", partitionBy="page")
+    full_pages = named.where(is_full).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    full_pages.parquet(pages, partitionBy="page")
+    named.where(~is_full).write.parquet(pages, mode="append", partitionBy="page")
+
+
+def _read_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for location in (location for batch in batches for location in batch["list"].to_pylist()):
+        yield from pq.ParquetFile(pa.BufferReader(loose_files.read_bytes(location))).iter_batches()
+
+
+def _counted(files: DataFrame) -> DataFrame:
+    return files.observe("stored", F.count("*").alias("n_files"))
 
 
 def batch_progress(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """From a file stream's own reports, each batch that read something: ``batch_no``, ``n_files``, ``files_so_far``."""
-    batches = [report for report in query.recentProgress if report.numInputRows]
-    sizes = [report.numInputRows for report in batches]
-    rows = zip((report.batchId for report in batches), sizes, accumulate(sizes))
+    """From an ingest's own reports, each batch that stored something: ``batch_no``, ``n_files``, ``files_so_far``."""
+    measured = (report for report in query.recentProgress if "stored" in report.observedMetrics)
+    sizes = {report.batchId: size for report in measured if (size := report.observedMetrics["stored"]["n_files"])}
+    rows = zip(sizes, sizes.values(), accumulate(sizes.values()))
     return literal_frame(spark, rows, "batch_no bigint, n_files bigint, files_so_far bigint")

@@ -9,13 +9,17 @@ from datetime import date
 import numpy as np
 import pytest
 
+from docintake.models.glyphs import GlyphReader
+from docintake.models.ruled import InkRegionDetector, RuleLineStructure
 from docintake.models.wordpiece import TokenWeightClassifier, WordPieceTokenizer
 from docintake.operators.images import catalog_images
+from docintake.settings import DEFAULTS
 from docintake.sources.folders import file_manifest
 from docintake.streaming.images import ImageIngest, batch_progress, drain_backlog
 from docintake.streaming.live_tables import CellTexts, CurrentEngagements, DailySentiment, PageOutcomes
 from docintake.streaming.mail import consume_once
 from docintake.streaming.running import stream_table
+from docintake.streaming.submissions import Submissions
 from tests.support import pictures
 from tests.support.comparing import assert_rows, rows_of
 from tests.support.tables import at, frame
@@ -100,6 +104,58 @@ def test_a_backlog_is_drained_in_full_batches_despite_empty_files(spark, ingest)
     assert_rows(spark.read.parquet(ingest.table).select("path", "content"), expected)
 
 
+def test_a_backlog_is_committed_in_several_batches_and_an_oversize_file_is_not_left_behind(spark, ingest):
+    sizes = {f"{number}.jpg": 500 if number == 2 else 40 for number in range(7)}
+    for number, (name, size) in enumerate(sizes.items()):
+        land(ingest.folder, name, b"x" * size, modified=1000 + number)
+    query = replace(ingest, bytes_per_batch=100).run(spark)
+    assert rows_of(batch_progress(spark, query), "batch_no", "n_files") == [(0, 2), (1, 1), (2, 2), (3, 2)]
+    assert dict(rows_of(ingest.read(spark), "path", "length")) == sizes
+
+
+def test_many_tasks_write_the_listing_of_one_backlog_page(spark, ingest, with_settings):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for number in range(160):
+        land(ingest.folder, f"{number}.jpg")
+    drain_backlog(spark, ingest.folder, ingest.table, ingest.checkpoint, 160)
+    lists = spark.read.option("recursiveFileLookup", True).parquet(f"{ingest.checkpoint}/backlog/lists")
+    assert max(count for _, count in rows_of(lists.groupBy("_metadata.file_path").count())) < 40
+    assert spark.read.parquet(ingest.table).count() == 160
+
+
+def test_submissions_are_routed_extracted_and_booked_once_despite_replays(spark, arrive, tmp_path):
+    font, blank = pictures.made_up_font("ab["), np.full((70, 140), 255)
+    page = blank.copy()
+    pictures.draw_table(page, 1, 1, [["a", "b"], ["ab", "["]], font)
+    pictures.draw_table(page, 1, 40, [["a"]], font)
+    versions = [(1, "CLAIM", at(1)), (1, "TABLES", at(2)), (2, "tables", at()), (3, None, None), (None, "TABLES", at())]
+    rows = [
+        (row_id, key, "name", 70 + row_id, None, kind, None, time) for row_id, (key, kind, time) in enumerate(versions)
+    ]
+    scan, models = pictures.png(page), (InkRegionDetector(), RuleLineStructure(DEFAULTS.padding), GlyphReader(font))
+    cases = [
+        ((None, "scans/a", scan), (None, None, "unassigned", 0, 0, 0)),
+        ((9, "scans/a", scan), (None, None, "unassigned", 0, 0, 0)),
+        ((2, "scans/a", scan), (72, "tables", "other_class", 0, 0, 0)),
+        ((1, "scans/a", scan), (71, "TABLES", "extracted", 2, 2, 1)),
+        ((3, "photos/a", scan), (73, None, "other_class", 0, 0, 0)),
+        ((1, "photos/a", b""), (71, "TABLES", "not_a_page", 0, 0, 0)),
+        ((1, "scans/a", scan[:30]), (71, "TABLES", "undecodable", 0, 0, 0)),
+        ((1, "scans/a", pictures.png(blank)), (71, "TABLES", "no_tables", 0, 0, 0)),
+    ]
+    files = [
+        dict(zip(("image_id", "engagement_id", "path", "content"), (n, *file))) for n, (file, _) in enumerate(cases)
+    ]
+    desk = Submissions(spark, f"{tmp_path}/tables", f"{tmp_path}/ledger", f"{tmp_path}/progress")
+    for wave in (files[:4], files[4:]):
+        desk.run(arrive("image_files", wave), frame(spark, "client_engagement", rows), models)
+        forget_last_commit(tmp_path / "progress")
+    assert_rows(desk.ledger().drop("error"), [(n, *booked) for n, (_, booked) in enumerate(cases)])
+    assert rows_of(desk.tables(), "image_id", "table_idx", "client_id", "body_rows") == [
+        (3, 0, 71, [["ab", ""]]), (3, 1, 71, [])
+    ]
+
+
 @pytest.mark.parametrize("within", [None, "400 days"])
 def test_mail_is_delivered_once_across_redeliveries_and_restarts(spark, arrive, tmp_path, within):
     def fetch(fetch_id, mailbox, uid, seen=False):
