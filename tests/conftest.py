@@ -17,6 +17,8 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def sample_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", _DEFAULT_TABLES))
 
 

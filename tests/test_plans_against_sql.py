@@ -39,6 +39,7 @@ JOBS = [
     (tables.widen_tables, tables_sql.INVOICE_ROWS),
     (tables.header_layouts, tables_sql.HEADER_LAYOUTS),
     (tables.export_tables_csv, tables_sql.CSV_DOCUMENTS),
+    (tables.triage_extracted_tables, tables_sql.TRIAGED_TABLES),
     (posts.preview_posts, posts_sql.FIRST_POSTS),
     (posts.tokenize_text, posts_sql.PADDED_TOKENS),
     (posts.score_sentiment, posts_sql.POST_SCORES),
@@ -64,9 +65,6 @@ JOBS = [
     (reports.extraction_funnel, reports_sql.EXTRACTION_FUNNEL),
     (reports.amounts_by_client, reports_sql.CLIENT_AMOUNTS),
     (reports.ocr_review_queue, reports_sql.LEAST_RELIABLE_TABLES),
-]
-# These take many steps, and other test modules already give their operators odd rows.
-MULTI_STEP_JOBS = [
     (mail.poll_inbox, mail_sql.POLL_DELIVERIES),
     (mail.mail_reply_threads, mail_sql.REPLY_THREADS),
     (clients.onboard_clients, clients_sql.ONBOARDED_ROWS),
@@ -74,6 +72,8 @@ MULTI_STEP_JOBS = [
     (clients.append_with_identity, clients_sql.APPENDED_ENGAGEMENTS),
     (clients.overwrite_keep_identity, clients_sql.OVERWRITTEN_ADDRESSES),
     (clients.upsert_clients, clients_sql.MERGED_CLIENTS),
+    (clients.client_history, clients_sql.CLIENT_VERSIONS),
+    (clients.insert_with_key_checks, clients_sql.CHECKED_INSERTS),
     (reports.client_hierarchy, reports_sql.CLIENT_ROOTS),
     (reports.client_group_rollup, reports_sql.GROUP_TOTALS),
 ]
@@ -88,7 +88,7 @@ def messy_dir(spark, data_dir, tmp_path_factory):
     return write_messy_tables(tmp_path_factory.mktemp("messy"), stored_rows(data_dir, "model_tokens"))
 
 
-@each_of(JOBS + MULTI_STEP_JOBS)
+@each_of(JOBS)
 def test_job_matches_its_sql_on_the_sample(spark, data_dir, job, sql):
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
