@@ -36,10 +36,10 @@ def best_widths(values: np.ndarray) -> list[int]:
     """The chunk widths that make the code shortest, by dynamic programming over bit positions."""
     bit_lengths = np.bincount(np.maximum(np.frexp(values)[1], 1), minlength=2)
     n_bits, longer_than = len(bit_lengths) - 1, len(values) - np.cumsum(bit_lengths)
-    best_from = {n_bits: (0.0, [])}
+    best_from, mark_bits = {n_bits: (0.0, [])}, _BLOCK_WORDS / _MARK_WORDS
     for low in reversed(range(n_bits)):
         best_from[low] = min(
-            (longer_than[low] * (high - low + (high < n_bits) * _BLOCK_WORDS / _MARK_WORDS) + bits, [high - low, *widths])
+            (longer_than[low] * (high - low + (high < n_bits) * mark_bits) + bits, [high - low, *widths])
             for high, (bits, widths) in best_from.items()
         )
     return best_from[0][1]

@@ -36,7 +36,9 @@ class ChatTemplate:
             raise ValueError("A template needs a separator, and markers of two or more characters without a backslash.")
 
     def _markers(self, backslashes: str) -> str:
-        patterns = (f"{re.escape(marker[0])}(?={backslashes}{re.escape(marker[1:])})" for marker in (self.opening, self.closing))
+        patterns = (
+            f"{re.escape(marker[0])}(?={backslashes}{re.escape(marker[1:])})" for marker in (self.opening, self.closing)
+        )
         return f"({'|'.join(patterns)})"
 
     def escape(self, text: Column) -> Column:
@@ -50,7 +52,9 @@ class ChatTemplate:
     def render(self, turns: Column) -> Column:
         """One string from an array of ``role`` and ``text``, both taken as they are."""
         opening, separator, ending = F.lit(self.opening), F.lit(self.separator), F.lit(self.closing + self.joiner)
-        return F.array_join(F.transform(turns, lambda turn: F.concat(opening, turn.role, separator, turn.text, ending)), "")
+        return F.array_join(
+            F.transform(turns, lambda turn: F.concat(opening, turn.role, separator, turn.text, ending)), ""
+        )
 
     def _segments(self, formatted: Column) -> Column:
         """Whatever follows each opening marker. A forged one therefore adds a turn."""

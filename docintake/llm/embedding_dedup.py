@@ -14,6 +14,7 @@ import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from docintake.llm import proximity_graph
 from docintake.llm.arrays import as_lists, bounds_of, flat_lists, groups, smallest_reachable
-from docintake.llm.rows import group_copies, one_row_per_id
+from docintake.llm.rows import deal_heavy_work, group_copies, one_row_per_id
 from docintake.operators.arrow_stages import SharedModel
 from docintake.operators.graphs import connected_components
 from docintake.operators.skew import join_lookup
@@ -86,7 +87,8 @@ def _split_shards(members: DataFrame, threshold: float, settings: IndexSettings)
         if not len(share):
             return share.select(columns)
         points = _unit_vectors(share["vector"])
-        distances = _distance(points @ np.frombuffer(fitted["centres"][0].as_py(), np.float32).reshape(-1, points.shape[1]).T)
+        centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32).reshape(-1, points.shape[1])
+        distances = _distance(points @ centres.T)
         nearest = np.argsort(distances, axis=1, kind="stable")[:, : settings.overlap]
         distances = np.take_along_axis(distances, nearest, axis=1)
         # A centre that is farther still cannot be the nearest one of any linked vector.
@@ -97,10 +99,12 @@ def _split_shards(members: DataFrame, threshold: float, settings: IndexSettings)
     columns = ["id", "copies", "vector", "shard"]
     n_shares = F.ceil(F.col("size") / _VECTORS_PER_CLUSTERING_TASK)
     sized = _with_shard_sizes(members)
-    fitted = sized.where(_deal(n_shares) == 0).groupBy("shard").applyInArrow(fit_centres, "shard string, size bigint, centres binary")
+    first_shares = sized.where(_deal(n_shares) == 0).groupBy("shard")
+    fitted = first_shares.applyInArrow(fit_centres, "shard string, size bigint, centres binary")
     per_share = materialize(fitted).withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
     shares = sized.withColumn("share", _deal(n_shares)).groupBy("shard", "share")
-    return materialize(shares.cogroup(per_share.groupBy("shard", "share")).applyInArrow(assign, members.select(columns).schema))
+    with_centres = shares.cogroup(per_share.groupBy("shard", "share"))
+    return materialize(with_centres.applyInArrow(assign, members.select(columns).schema))
 
 
 def _build_index(vectors: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
@@ -119,8 +123,9 @@ def _build_index(vectors: DataFrame, threshold: float, settings: IndexSettings)
         return block.select(["id", "shard", "block", "n_blocks"]).append_column("neighbours", neighbours)
 
     n_blocks = F.ceil(F.col("size") / (2 * settings.shard_size))
-    placed = _with_shard_sizes(members).select("id", "vector", "shard", _deal(n_blocks).alias("block"), n_blocks.alias("n_blocks"))
-    graphs = placed.repartition(_n_tasks(vectors), "shard", "block").groupBy("shard", "block").applyInArrow(
+    placed = _with_shard_sizes(members).withColumns({"block": _deal(n_blocks), "n_blocks": n_blocks})
+    blocks = deal_heavy_work(placed, "shard", "block").groupBy("shard", "block")
+    graphs = blocks.applyInArrow(
         build_block, "id bigint, shard string, block bigint, n_blocks bigint, neighbours array<bigint>"
     )
     united = graphs.groupBy("id").agg(
@@ -130,11 +135,6 @@ def _build_index(vectors: DataFrame, threshold: float, settings: IndexSettings)
     return vectors.drop("space").join(materialize(united), "id")
 
 
-def _n_tasks(frame: DataFrame) -> int:
-    """Graph work is heavy for its bytes, so its partitions must not be merged by size."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _met_earlier(queries: pa.Table, block: pa.Table) -> np.ndarray:
     """Whether each query and each vector of the block also share a shard that comes before this one."""
     shards = pc.unique(pc.list_flatten(block["earlier"]))
@@ -148,34 +148,53 @@ def _met_earlier(queries: pa.Table, block: pa.Table) -> np.ndarray:
     return memberships(queries) @ memberships(block).T > 0
 
 
+def _block_graph(block: pa.Table) -> np.ndarray:
+    """The united neighbour lists of a block that is sorted by id, as far as they stay within it."""
+    ids, (neighbours, degrees) = block["id"].to_numpy(), flat_lists(block["neighbours"])
+    is_here = np.isin(neighbours, ids)
+    sources = np.repeat(np.arange(len(ids)), degrees)[is_here]
+    return proximity_graph.as_graph(len(ids), sources, np.searchsorted(ids, neighbours[is_here]))
+
+
+def _verified_links(queries: pa.Table, block: pa.Table, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers, in ``queries`` and in ``block``, of each link that counts in this shard."""
+    # Points a little out of range are expanded too, as they may be the only way to one within it.
+    search = partial(
+        proximity_graph.range_search,
+        _unit_vectors(block["vector"]),
+        _block_graph(block),
+        beam,
+        min_cosine=1 - 1.5 * (1 - threshold) - 1e-4,
+    )
+    if queries is block:
+        found = search()
+        found = np.triu(found | found.T, 1)
+    else:
+        found = search(outsiders=_unit_vectors(queries["vector"]))
+    one, other = np.nonzero(found & ~_met_earlier(queries, block))
+    exact = (_unit_vectors(rows["vector"], np.float64) for rows in (queries, block))
+    is_link = proximity_graph.pair_cosines(*exact, one, other) >= threshold
+    return one[is_link], other[is_link]
+
+
 def _search(index: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
     """Per vector and task: ``n_links`` found there, and one ``other`` vector that they connect it with."""
-    # Points a little out of range are expanded too, as they may be the only way to one within it.
-    search_cosine = 1 - 1.5 * (1 - threshold) - 1e-4
 
     def search_block(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("id", "ascending")])
-        ids, copies, exact = tile["id"].to_numpy(), tile["copies"].to_numpy(), _unit_vectors(tile["vector"], np.float64)
-        blocks = tile["block"].to_numpy()
-        n_queries = np.searchsorted(blocks, tile["asking"][0].as_py(), side="right")
-        first = np.searchsorted(blocks, tile["searched"][0].as_py())
+        queries, block = (tile.filter(pc.equal(tile["block"], tile[role])) for role in ("asking", "searched"))
+        block_start = len(tile) - len(block)
         one = other = np.empty(0, np.int64)
-        if n_queries and first < len(tile):
-            neighbours, degrees = flat_lists(tile["neighbours"][first:])
-            is_here = np.isin(neighbours, ids[first:])
-            sources = np.repeat(np.arange(len(degrees)), degrees)[is_here]
-            graph = proximity_graph.as_graph(len(degrees), sources, np.searchsorted(ids[first:], neighbours[is_here]))
-            points = exact.astype(np.float32)
-            found = proximity_graph.range_search(points[first:], graph, points[:n_queries], settings.beam, search_cosine)
-            found = found if first else np.triu(found | found.T, 1)
-            one, other = np.nonzero(found & ~_met_earlier(tile[:n_queries], tile[first:]))
-            is_link = proximity_graph.pair_cosines(exact[:n_queries], exact[first:], one, other) >= threshold
-            one, other = one[is_link], other[is_link] + first
+        if len(queries) and len(block):
+            one, other = _verified_links(queries if block_start else block, block, threshold, settings.beam)
+        ids, copies, other = tile["id"].to_numpy(), tile["copies"].to_numpy(), other + block_start
         n_links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
         roots = ids[smallest_reachable(len(ids), one, other)]
         return pa.table({"id": ids, "other": roots, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
 
-    placed = index.select("id", "copies", "vector", "neighbours", F.col("places.shard").alias("shards"), F.inline("places"))
+    placed = index.select(
+        "id", "copies", "vector", "neighbours", F.col("places.shard").alias("shards"), F.inline("places")
+    )
     paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     tiles = paired.select(
         *("id", "copies", "vector", "neighbours", "shard", "block"),
@@ -184,7 +203,7 @@ def _search(index: DataFrame, threshold: float, settings: IndexSettings) -> Data
         F.greatest("block", "partner").alias("searched"),
     )
     tile = ["shard", "asking", "searched"]
-    grouped = tiles.repartition(_n_tasks(index), *tile).groupBy(*tile)
+    grouped = deal_heavy_work(tiles, *tile).groupBy(*tile)
     return materialize(grouped.applyInArrow(search_block, "id bigint, other bigint, n_links bigint"))
 
 
@@ -194,9 +213,12 @@ def _true_link_counts(vectors: DataFrame, threshold: float, n_queries: int) -> D
 
     def by_space(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:
         spaces = rows["space"].combine_chunks().dictionary_encode()
-        return ((spaces.dictionary[space].as_py(), rows.take(places)) for space, places in groups(spaces.indices.to_numpy()))
+        for space, places in groups(spaces.indices.to_numpy()):
+            yield spaces.dictionary[space].as_py(), rows.take(places)
 
-    queries = {space: (rows["id"].to_numpy(), _unit_vectors(rows["vector"], np.float64)) for space, rows in by_space(chosen)}
+    queries = {
+        space: (rows["id"].to_numpy(), _unit_vectors(rows["vector"], np.float64)) for space, rows in by_space(chosen)
+    }
     shared = SharedModel(vectors.sparkSession, queries)
 
     def compare_with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,8 +235,9 @@ def _true_link_counts(vectors: DataFrame, threshold: float, n_queries: int) -> D
 
 def _recall(links: DataFrame, truth: DataFrame) -> float | None:
     """The lower of the share of links found and its mean per query, so that large groups cannot hide small ones."""
-    audited = links.join(F.broadcast(truth.select("id")), "id", "left_semi").unionByName(truth, allowMissingColumns=True)
-    counts = audited.fillna(0).groupBy("id").agg(F.sum("n_links").alias("found"), F.sum("n_true").alias("all"))
+    audited = links.join(F.broadcast(truth.select("id")), "id", "left_semi")
+    both = audited.unionByName(truth, allowMissingColumns=True).fillna(0)
+    counts = both.groupBy("id").agg(F.sum("n_links").alias("found"), F.sum("n_true").alias("all"))
     return counts.agg(F.least(F.sum("found") / F.sum("all"), F.avg(F.col("found") / F.col("all")))).first()[0]
 
 
@@ -230,7 +253,9 @@ def _describe(embeddings: DataFrame) -> DataFrame:
     return materialize(group_copies(fingerprinted).drop("fingerprint"))
 
 
-def embedding_groups(embeddings: DataFrame, threshold: float = 0.98, settings: IndexSettings = IndexSettings()) -> DataFrame:
+def embedding_groups(
+    embeddings: DataFrame, threshold: float = 0.98, settings: IndexSettings = IndexSettings()
+) -> DataFrame:
     """Link ``embeddings`` (``vec_id``, ``embedding``, ``label``) of equal label whose cosine reaches ``threshold``.
 
     Gives one row per vector: ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links
@@ -257,10 +282,10 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.98, settings: I
         warnings.warn(f"The search found only {recall:.0%} of the audited links.", stacklevel=2)
 
     counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    found = counts.join(connected_components(links.select("id", "other")), "id", "left").withColumnRenamed("id", "original")
-    members = described.select("id", "original", "copies")
-    component = F.coalesce("component", "original")
-    return join_lookup(members, materialize(found), ["original"], "left", spread_by=["id"]).select(
+    found = counts.join(connected_components(links.select("id", "other")), "id", "left")
+    originals = materialize(found.withColumnRenamed("id", "original"))
+    members, component = described.select("id", "original", "copies"), F.coalesce("component", "original")
+    return join_lookup(members, originals, ["original"], "left", spread_by=["id"]).select(
         F.col("id").alias("vec_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),

@@ -145,7 +145,9 @@ class _Join:
             single = order[starts[heights == 1]]
             ids = np.sort(owners[single[single < len(owners)]])
             replies = {block: _pack_ids(ids[places]) for block, places in groups(mix(ids.view(np.uint64)) % n_blocks)}
-            return pa.table({"block": pa.array(replies.keys(), pa.int64()), "ids": pa.array(replies.values(), pa.binary())})
+            return pa.table(
+                {"block": pa.array(replies.keys(), pa.int64()), "ids": pa.array(replies.values(), pa.binary())}
+            )
 
         def count_per_row(replies: pa.Table) -> pa.Table:
             return pa.table(np.unique(_unpack_ids(replies["ids"]), return_counts=True), ["id", "n_unshared"])
@@ -161,7 +163,8 @@ class _Join:
         distinct_texts = filter_by_ids(texts, described.where("id != original").select("id"), "left_anti")
         counted = originals.join(self.count_unshared(spread_if_tiny(distinct_texts), n_entries), "id", "left")
         n_shared = F.col("size") - F.coalesce("n_unshared", F.lit(0))
-        promising = filter_by_ids(texts, counted.where(self._reaches(n_shared, F.col("size"))).select("id"), "left_semi")
+        promising_ids = counted.where(self._reaches(n_shared, F.col("size"))).select("id")
+        promising = filter_by_ids(texts, promising_ids, "left_semi")
 
         def list_shingles(texts: pa.Array):
             hashes, bounds = self._shingles(texts)
@@ -192,7 +195,8 @@ class _Join:
             F.min(F.when(F.col("as_smaller"), size)).alias("least"),
             F.max(F.when(F.col("as_smaller"), size)).alias("most"),
         )
-        met = join_lookup(leading, columns.where("height > 1 AND block IS NOT NULL"), ["shingle"], "inner", spread_by=["id"])
+        productive = columns.where("height > 1 AND block IS NOT NULL")
+        met = join_lookup(leading, productive, ["shingle"], "inner", spread_by=["id"])
         fitting = met.where((size >= F.col("least")) & self._reaches(F.col("most"), size))
         load = F.greatest(F.least(size / self.tile_entries, F.lit(1 / 2)), F.lit(1 / self.tile_rows))
         return materialize(fitting.select("block", "id", load.alias("load")).distinct())
@@ -231,7 +235,9 @@ def _deal(n_parts: str, seed: int) -> Column:
 
 def _open_tiles(members: DataFrame, found: DataFrame) -> DataFrame:
     """Tiles that cover every pair of a block's rows, except pairs within its largest known component."""
-    members = members.join(found, "id", "left").select("block", "id", "load", F.coalesce("component", "id").alias("group"))
+    members = members.join(found, "id", "left").select(
+        "block", "id", "load", F.coalesce("component", "id").alias("group")
+    )
     loads = members.groupBy("block", "group").agg(F.sum("load").alias("load"))
     layouts = loads.groupBy("block").agg(
         F.max_by("group", F.struct("load", "group")).alias("largest"),

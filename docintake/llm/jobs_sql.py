@@ -3,22 +3,24 @@
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
+_PHRASES = "[array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]"
 
 BENCHMARK_HITS = f"""
 WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS width FROM benchmark),
-windows AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM items WHERE width > 0
+items AS (
+    SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS width FROM benchmark
 ),
+windows AS (SELECT item_id, unnest({_PHRASES}) AS phrase FROM items WHERE width > 0),
 places AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place, unnest({_PHRASES}) AS phrase
     FROM docs, (SELECT DISTINCT width FROM items WHERE width > 0)
 ),
-hit_words AS (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM places JOIN windows USING (phrase)),
+hit_words AS (
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM places JOIN windows USING (phrase)
+),
 hits AS (
-    SELECT doc_id, count(DISTINCT word) AS n, list_sort(list_distinct(list(item_id))) AS ids FROM hit_words GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT word) AS n, list_sort(list_distinct(list(item_id))) AS ids
+    FROM hit_words GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
     sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated

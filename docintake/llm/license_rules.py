@@ -27,7 +27,9 @@ CUES = (
 LEGAL_WORDS = r"licens\w+|copyright\w*|warrant(?:y|ies)|redistribut\w+|public domain|creative commons|[al]?gpl"
 
 # Terms of use, from the most to the least restrictive.
-CATEGORIES = ("proprietary", "non_commercial", "no_derivatives", "copyleft", "weak_copyleft", "permissive", "public_domain")
+CATEGORIES = (
+    "proprietary", "non_commercial", "no_derivatives", "copyleft", "weak_copyleft", "permissive", "public_domain"
+)
 
 _VERSION = r"(?:version )?"
 _CC_BY = r"(?:cc by|creative commons attribution)"
@@ -65,7 +67,8 @@ LICENSES = {
 UNNAMED_TERMS = {"All-Rights-Reserved": "proprietary", "Public-Domain": "public_domain"}
 
 _GRANTED = r"(?:licensed|released|distributed|published|provided|available|modify it)"
-_UNDER = rf"(?:(?:{_GRANTED} under|subject to|governed by) (?:the terms of )?(?:the |an? )?|^license |spdx license identifier )"
+_IN_PROSE = rf"(?:{_GRANTED} under|subject to|governed by) (?:the terms of )?(?:the |an? )?"
+_UNDER = rf"(?:{_IN_PROSE}|^license |spdx license identifier )"
 
 # Sentence identifiers with their patterns. A sentence gets the first that it matches.
 SENTENCES = {
@@ -73,7 +76,7 @@ SENTENCES = {
     **{f"Under:{name}": f"{_UNDER}(?:{spelling})" for name, (_, spelling) in LICENSES.items()},
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice (?:\\w+ ){0,4}shall be included",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": "redistributions of source code must retain",
     "BsdBinary": "redistributions in binary form must reproduce",

@@ -19,7 +19,7 @@ _LAYOUT_FIXES = (
     (r"(?:\b|(?<=gpl))v(?:er)?\.? ?(?=\d)", " version "),
     ("licenc", "licens"),
 )
-_SENTENCE_END = r"[.!?](?=\s)|\n[ \t\r]*+\n"
+_SENTENCE_END = r"[.!?](?=\s)|[:\n][ \t\r]*+\n"
 
 
 def _has_cue(text: Column) -> Column:
@@ -49,8 +49,12 @@ def _matched_licenses(identifiers: Column) -> Column:
 
 def _strictest_category(licenses: Column) -> Column:
     category_of = {name: category for name, (category, _) in rules.LICENSES.items()} | rules.UNNAMED_TERMS
-    members = {category: [name for name in category_of if category_of[name] == category] for category in rules.CATEGORIES}
-    return F.coalesce(*(F.when(F.arrays_overlap(licenses, F.lit(names)), category) for category, names in members.items()))
+    members = {
+        category: [name for name in category_of if category_of[name] == category] for category in rules.CATEGORIES
+    }
+    return F.coalesce(
+        *(F.when(F.arrays_overlap(licenses, F.lit(names)), category) for category, names in members.items())
+    )
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

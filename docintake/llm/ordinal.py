@@ -39,7 +39,9 @@ def fit_ordinal(features: np.ndarray, ratings: np.ndarray, ridge: float) -> Ordi
     n_features, n_thresholds = features.shape[1], len(grades) - 1
     unit, is_above, is_below = np.eye(n_thresholds, dtype=np.int8), levels > 0, levels < n_thresholds
     # Each row says by how much a score lies on the right side of one threshold.
-    design = np.block([[features[is_above], -unit[levels[is_above] - 1]], [-features[is_below], unit[levels[is_below]]]])
+    design = np.block(
+        [[features[is_above], -unit[levels[is_above] - 1]], [-features[is_below], unit[levels[is_below]]]]
+    )
     parts = np.array_split(design, len(design) // _ROWS_PER_PRODUCT + 1)
     gap_design, gap_counts = np.pad(np.diff(unit, axis=0), ((0, 0), (n_features, 0))), counts[1:-1]
     penalty = np.concatenate([np.full(n_features, ridge), np.full(n_thresholds, _TOLERANCE)])

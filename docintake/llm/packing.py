@@ -70,7 +70,9 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
         rows = np.searchsorted(first_seats, seats.to_numpy(), side="right") - 1
         length, first_sequence, first_offset, repeats, _ = seating[rows].T
         sequence, repeat = np.divmod(seats.to_numpy() - first_seats[rows], repeats)
-        return pa.StructArray.from_arrays([first_sequence + sequence, first_offset + repeat * length], ["sequence_id", "offset"])
+        return pa.StructArray.from_arrays(
+            [first_sequence + sequence, first_offset + repeat * length], ["sequence_id", "offset"]
+        )
 
     # The hash keeps neighbouring documents, which are often alike, from sharing a sequence.
     narrow = pieces.select("length", F.xxhash64("doc_id", "piece", "ids_crc32").alias("lot"), "key")

@@ -12,7 +12,8 @@ from docintake.llm.arrays import ranges
 
 _SCRATCH_VALUES = 1 << 21
 _K_MEANS_STEPS = 6
-_N_MEDOIDS = 8
+_N_MEDOIDS, _MEDOID_COSINE = 24, 0.9
+_PLANES_PER_ORDER = 20
 # The first pass keeps only edges that no other edge shortcuts; the second also keeps some longer ones.
 _PRUNING_FACTORS = (1.0, 1.2)
 
@@ -42,9 +43,23 @@ def cluster_centres(points: np.ndarray, count: int, max_cosine: float = 1.0) ->
     return centres
 
 
-def medoids(points: np.ndarray) -> np.ndarray:
-    """The points nearest to a few cluster centres. With several, no dense clump can trap every search."""
-    return np.unique((points @ cluster_centres(points, _N_MEDOIDS).T).argmax(axis=0))
+def _medoids(points: np.ndarray) -> np.ndarray:
+    """The points nearest to some cluster centres that lie well apart."""
+    return np.unique((points @ cluster_centres(points, _N_MEDOIDS, _MEDOID_COSINE).T).argmax(axis=0))
+
+
+def _rough_graph(points: np.ndarray, degree: int) -> np.ndarray:
+    """Link each point with the next one in several orders by random hyperplanes.
+
+    From purely random edges, a dense clump of near copies traps the searches that build the graph.
+    """
+    graph, bit_values = np.empty((len(points), degree), np.int64), 1 << np.arange(_PLANES_PER_ORDER)
+    for place in range(degree):
+        planes = np.random.default_rng(place).standard_normal((points.shape[1], _PLANES_PER_ORDER), np.float32)
+        order = np.argsort((points @ planes > 0) @ bit_values, kind="stable")
+        graph[order, place] = np.roll(order, -1)
+    graph.sort(axis=1)
+    return np.where(np.diff(graph, axis=1, prepend=-1) > 0, graph, len(points))
 
 
 def as_graph(n_points: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -55,18 +70,20 @@ def as_graph(n_points: int, sources: np.ndarray, targets: np.ndarray) -> np.ndar
     return graph
 
 
-def _beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def _beam_search(
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Walk from the medoids, always expanding the nearest unexpanded of each query's ``beam`` best points.
 
     Gives each query's cosine with every point that it saw, minus infinity for the others, and which
     points it expanded. Both have one more column, for the padding.
     """
-    padding, entries = len(points), medoids(points)
+    padding = len(points)
     cosines = np.full((len(queries), padding + 1), -np.inf, np.float32)
     expanded = np.zeros(cosines.shape, bool)
     expanded[:, padding] = True
     active = np.arange(len(queries))[:, None]
-    best, offered = np.full((len(queries), beam), padding), np.tile(entries, (len(queries), 1))
+    best, offered = np.full((len(queries), beam), padding), np.tile(_medoids(points), (len(queries), 1))
     while len(active):
         is_new = (offered != padding) & np.isneginf(cosines[active, offered])
         rows, nodes = np.broadcast_to(active, offered.shape)[is_new], offered[is_new]
@@ -111,24 +128,27 @@ def _adjacency(graph: np.ndarray) -> np.ndarray:
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int) -> np.ndarray:
-    """Start from random edges, search for each point, prune what the search met, add back edges, prune again."""
-    n_points = len(points)
-    steps = np.random.default_rng(0).permutation(n_points)[:degree]
-    graph = (np.arange(n_points)[:, None] + steps) % n_points
+    """Start from rough edges, search for each point, prune what the search met, add back edges, prune again."""
+    graph = _rough_graph(points, degree)
     for factor in _PRUNING_FACTORS:
         _, met = _beam_search(points, graph, points, beam)
-        met[np.arange(n_points)[:, None], graph] = True
+        met[np.arange(len(points))[:, None], graph] = True
         graph = _robust_prune(points, _adjacency(_robust_prune(points, met, degree, factor)), degree, factor)
     return graph
 
 
-def range_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int, min_cosine: float) -> np.ndarray:
-    """Which points each query finds within ``min_cosine``.
+def range_search(
+    points: np.ndarray, graph: np.ndarray, beam: int, min_cosine: float, outsiders: np.ndarray | None = None
+) -> np.ndarray:
+    """Which points lie within ``min_cosine`` of each of the ``outsiders``, or else of each point itself.
 
     A beam search finds the neighbourhood. From there every point in range is expanded, along edges in
     both directions, until none is left, so the number of results has no limit.
     """
+    queries = points if outsiders is None else outsiders
     cosines = _beam_search(points, graph, queries, beam)[0][:, :-1]
+    if outsiders is None:
+        np.fill_diagonal(cosines, 1)
     adjacency = _adjacency(graph).astype(np.float32)
     frontier = cosines >= min_cosine
     while len(active := np.flatnonzero(frontier.any(axis=1))):

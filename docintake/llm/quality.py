@@ -81,7 +81,9 @@ def _telling_features(examples: DataFrame, n_features: int) -> list[int]:
     """The features whose presence depends most on the grade, by their chi-square statistic."""
     totals = dict(examples.groupBy("grade").count().orderBy("grade").collect())
     share = F.count("*") / sum(totals.values())
-    deviation = sum((F.count_if(F.col("grade") == grade) - share * total) ** 2 / total for grade, total in totals.items())
+    deviation = sum(
+        (F.count_if(F.col("grade") == grade) - share * total) ** 2 / total for grade, total in totals.items()
+    )
     held = examples.select("grade", F.explode("features").alias("feature"))
     scored = held.groupBy("feature").agg(F.try_divide(F.lit(deviation), share * (1 - share)).alias("chi_square"))
     best = scored.where("chi_square > 0").orderBy(F.desc("chi_square"), "feature").limit(n_features)
@@ -101,10 +103,11 @@ def train_quality_model(
     takes its lowest grade, and one stored several times its greatest text. Without any example the
     result is None.
     """
-    rated = ratings.select("doc_id", F.col("grade").cast("long")).dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    lowest = rated.groupBy("doc_id").agg(F.min("grade").alias("grade"))
+    rated = ratings.select("doc_id", F.col("grade").cast("long")).dropna()
+    lowest = rated.groupBy("doc_id").agg(F.min("grade").alias("grade")).join(docs, "doc_id", "left_semi")
     chosen = F.broadcast(lowest.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+    matched = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = matched.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
 
     def list_features(texts: pa.Array):
         owners, hashes = hashed_features(texts)
@@ -123,7 +126,9 @@ def train_quality_model(
     return QualityModel(np.array(features, np.int64), fit_ordinal(matrix, table["grade"].to_numpy(), ridge))
 
 
-def grade_documents(docs: DataFrame, model: QualityModel | None, min_grade: int, min_probability: float = 0.5) -> DataFrame:
+def grade_documents(
+    docs: DataFrame, model: QualityModel | None, min_grade: int, min_probability: float = 0.5
+) -> DataFrame:
     """Score each whole ``text`` where it is read, without a shuffle.
 
     Every row comes back with ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and

@@ -23,6 +23,13 @@ def spread_if_tiny(frame: DataFrame) -> DataFrame:
     return spread(frame, small_per_core=_TINY_INPUT_PER_CORE)
 
 
+def deal_heavy_work(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that stand for far more work than their bytes, which Spark would merge into few tasks."""
+    spark = frame.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(n_tasks, *keys)
+
+
 def over_texts(function: Callable[..., Sequence], returns: str) -> Callable[..., Column]:
     """A struct column computed from a text column, and any further ones, a few megabytes at a time.
 
@@ -100,11 +107,10 @@ def with_prefix_scan(
     inside = Window.partitionBy(*keys, stretch).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     across = Window.partitionBy(*keys).orderBy(stretch).rowsBetween(Window.unboundedPreceding, -1)
     totals = frame.groupBy(*keys, stretch).agg(*(total(column).alias(name) for name, (total, column) in scans.items()))
-    carried = totals.select(
-        *keys, stretch, F.struct(*(total(name).over(across).alias(name) for name, (total, _) in scans.items())).alias("carry")
-    )
-    scanned = frame.join(carried, [*keys, stretch])
+    carries = F.struct(*(total(name).over(across).alias(name) for name, (total, _) in scans.items()))
+    scanned = frame.join(totals.select(*keys, stretch, carries.alias("carry")), [*keys, stretch])
     for name, (total, column) in scans.items():
         local, carry = total(column).over(inside), F.col("carry")[name]
-        scanned = scanned.withColumn(name, F.greatest(local, carry) if total is F.max else F.coalesce(local + carry, local, carry))
+        both = F.greatest(local, carry) if total is F.max else F.coalesce(local + carry, local, carry)
+        scanned = scanned.withColumn(name, both)
     return scanned.drop("carry")

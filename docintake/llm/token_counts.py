@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docintake.llm.rows import with_prefix_scan
+from docintake.llm.rows import deal_heavy_work, with_prefix_scan
 from docintake.session import materialize
 from docintake.sources import hadoop_fs
 from docintake.sources.loose_files import Folder
@@ -34,10 +34,10 @@ def _scan_blocks(files: DataFrame, folder: str, separator: int, id_type: np.dtyp
             found = {"ends": pa.array([ends], pa.list_(pa.int64())), "is_cut_off": [bool(is_cut_off)]}
             yield pa.record_batch({"path": [path], "block": [block], **found})
 
-    listed = files.groupBy("path").agg(F.max("length").cast("long").alias("length")).where("path IS NOT NULL AND length > 0")
+    filled = files.where("path IS NOT NULL AND length > 0")
+    listed = filled.groupBy("path").agg(F.max("length").cast("long").alias("length"))
     blocks = listed.withColumn("block", F.explode(F.expr(f"sequence(0L, (length - 1) div {block_bytes})")))
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    scanned = blocks.repartition(n_tasks, "path", "block").mapInArrow(
+    scanned = deal_heavy_work(blocks, "path", "block").mapInArrow(
         find_separators, "path string, block bigint, ends array<bigint>, is_cut_off boolean"
     )
     return materialize(scanned.withColumns({"n_ends": F.size("ends"), "last_end": F.array_max("ends")}))
@@ -61,7 +61,9 @@ def count_tokens(
     are ignored.
     """
     blocks = _scan_blocks(files, folder, separator, np.dtype(id_type), block_tokens)
-    summaries = blocks.select("path", "block", "n_ends", "last_end", F.expr(f"block div {_BLOCKS_PER_STRETCH} AS stretch"))
+    summaries = blocks.select(
+        "path", "block", "n_ends", "last_end", F.expr(f"block div {_BLOCKS_PER_STRETCH} AS stretch")
+    )
     stitched = with_prefix_scan(
         summaries, ["path"], "stretch", "block", n_before=(F.sum, "n_ends"), previous_end=(F.max, "last_end")
     ).select("path", "block", "n_before", "previous_end")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from docintake.llm import addressable_codes
 from docintake.llm.addressable_codes import WORD
 from docintake.llm.arrays import as_binaries, bounds_of
-from docintake.llm.rows import with_prefix_scan
+from docintake.llm.rows import deal_heavy_work, with_prefix_scan
 from docintake.llm.tokenizing import ID_TYPE, DocumentEncoder
 from docintake.operators.arrow_stages import SharedModel
 from docintake.operators.skew import join_lookup
@@ -108,7 +108,9 @@ class TokenStore:
                 files.write(path, content)
                 counts = {"n_docs": len(doc_ids), "n_tokens": len(ids), "n_bytes": len(content)}
                 numbers = {"first_doc_id": doc_ids[0].as_py(), **counts, "stretch": stretch, "number": number}
-                yield pa.record_batch({"path": [path]} | {name: pa.array([n], pa.int64()) for name, n in numbers.items()})
+                yield pa.record_batch(
+                    {"path": [path]} | {name: pa.array([n], pa.int64()) for name, n in numbers.items()}
+                )
 
         texts, order = docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id", F.xxhash64("text")]
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -141,8 +143,7 @@ class TokenStore:
                     }
                 )
 
-        n_tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        segments = self.manifest().select("path", "start").repartition(n_tasks, "path")
+        segments = deal_heavy_work(self.manifest().select("path", "start"), "path")
         return segments.mapInArrow(read_segments, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:

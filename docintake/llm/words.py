@@ -48,7 +48,8 @@ def find_words(texts: pa.Array, folding: bytes) -> Words:
     folded = data.translate(folding)
     edges = np.flatnonzero(np.diff(np.frombuffer(folded, np.uint8) != SPACE, prepend=False))
     starts, ends = edges[0::2], edges[1::2]
-    return Words(_hash_words(folded, starts, ends), np.searchsorted(starts, text_starts), starts, ends, data, text_starts)
+    bounds = np.searchsorted(starts, text_starts)
+    return Words(_hash_words(folded, starts, ends), bounds, starts, ends, data, text_starts)
 
 
 def _hash_words(folded: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
