@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 
@@ -12,10 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docintake.llm.rows import over_texts, spread_if_tiny, with_fields
+from docintake.functions.arrays import apply
+from docintake.llm.rows import over_texts, spread_if_tiny, unused_name, with_fields
 from docintake.llm.suffix_automaton import SuffixAutomaton
 from docintake.llm.words import ALPHANUMERIC, Words, find_words
 from docintake.operators.arrow_stages import SharedModel
+from docintake.operators.frames import union_all
+from docintake.operators.skew import join_lookup
 from docintake.session import materialize
 
 _FINDINGS = """n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,
@@ -45,15 +49,19 @@ def _count_words(words: Words, text: int, spans: list[tuple[int, int]]) -> int:
     return int(np.diff(np.searchsorted(words.starts, np.array(spans) + words.text_starts[text])).sum())
 
 
-def _search(automaton: SharedModel, earlier: Column) -> Column:
-    """The findings of one automaton, joined with the ``earlier`` ones of other automata."""
+def _search(items: DataFrame, window: int, earlier: Column) -> Column:
+    """What an automaton of these few ``items`` finds, joined with the array of ``earlier`` findings of others."""
+    collected = items.toArrow()
+    item_words = find_words(collected["text"].combine_chunks(), ALPHANUMERIC)
+    automaton = SharedModel(items.sparkSession, SuffixAutomaton(item_words, collected["item_id"].to_pylist(), window))
 
     def find_benchmark_windows(texts: pa.Array, earlier: pa.Array):
         words, found = find_words(texts, ALPHANUMERIC), defaultdict(_Findings)
         for text, known in enumerate(earlier.to_pylist()):
-            if known:
-                spans = [(span["start"], span["end"]) for span in known["spans"]]
-                found[text] = _Findings(known["longest_match"], known["item_ids"], spans)
+            for other in known or ():
+                found[text].longest_match = max(found[text].longest_match, other["longest_match"])
+                found[text].item_ids += other["item_ids"]
+                found[text].spans += [(span["start"], span["end"]) for span in other["spans"]]
         text = 0
         for end, window, length in automaton.value.occurrences(words):
             while end > words.bounds[text + 1]:
@@ -72,15 +80,26 @@ def _search(automaton: SharedModel, earlier: Column) -> Column:
     return over_texts(find_benchmark_windows, _FINDINGS)("text", earlier)
 
 
+def _search_all(docs: DataFrame, shares: Sequence[DataFrame], window: int) -> DataFrame:
+    """Each share of the items but the last gets a pass that stores only its hits, by the digest of their text."""
+    no_findings, digest = F.lit(False), F.sha2("text", 256)
+    if len(shares) == 1:
+        return with_fields(docs, _search(shares[0], window, no_findings))
+    key, found, task = (unused_name(docs, name) for name in ("digest", "found", "task"))
+    passes = (docs.select("text", _search(share, window, no_findings).alias("found")) for share in shares[:-1])
+    hits = [materialize(searched.where("found.n_hit > 0").select(digest.alias(key), "found")) for searched in passes]
+    earlier = materialize(union_all(hits).groupBy(key).agg(F.collect_set("found").alias(found)))
+    keyed = docs.withColumns({key: digest, task: F.spark_partition_id()})
+    informed = join_lookup(keyed, earlier, [key], "left", spread_by=[task])
+    return with_fields(informed, _search(shares[-1], window, F.col(found))).drop(key, found, task)
+
+
 def _without_spans(text: Column, spans: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), spans.getField("end"))
     ends = F.concat(spans.getField("start"), F.array(F.octet_length(text)))
-    # The fold binds the bytes once, so that a long text is not copied again for every span.
-    pieces = F.aggregate(
-        F.array(F.lit(0)),
-        text.cast("binary"),
-        lambda data, _: data,
+    pieces = apply(
         lambda data: F.zip_with(starts, ends, lambda start, end: F.substr(data, start + 1, end - start).cast("string")),
+        text.cast("binary"),
     )
     return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)
 
@@ -103,8 +122,9 @@ def decontaminate(
     - ``spans``: the matches as byte ranges of the UTF-8 text, and ``clean_text``: the text without them;
     - ``contaminated``: whether something is hit and the hits cover ``max_coverage`` of the words or more.
 
-    The corpus is never shuffled. The benchmark is measured before it is broadcast; one larger than
-    ``bytes_per_automaton`` is dealt over several automata, each of which takes a pass of its own.
+    The benchmark is measured before it is broadcast. Up to ``bytes_per_automaton``, the corpus is read
+    once and not shuffled. A larger one is dealt over several automata, each of which reads the corpus.
+    ``clean_text`` is not searched again, although the words on both sides of a cut now meet.
 
     A null or empty text has no words and is clean. Repeated documents are judged alike, and repeated
     items count once. An item without words matches nothing; one without an id matches but is not
@@ -112,13 +132,8 @@ def decontaminate(
     """
     items = items.select(F.col("item_id").cast("string"), "text").where(F.isnotnull("text")).distinct()
     n_automata = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_automaton))
-    searched, earlier = spread_if_tiny(docs), F.lit(False)
-    for number in range(n_automata):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_automata)) == number).toArrow()
-        words = find_words(share["text"].combine_chunks(), ALPHANUMERIC)
-        automaton = SharedModel(docs.sparkSession, SuffixAutomaton(words, share["item_id"].to_pylist(), window))
-        searched = with_fields(materialize(searched) if number else searched, _search(automaton, earlier))
-        earlier = F.when(F.col("n_hit") > 0, F.struct("longest_match", "item_ids", "spans"))
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_automata))
+    searched = _search_all(spread_if_tiny(docs), [items.where(share == number) for number in range(n_automata)], window)
     is_covered = F.col("n_hit") * max_coverage.denominator >= F.col("n_words") * max_coverage.numerator
     return searched.withColumns(
         {"clean_text": _without_spans(F.col("text"), F.col("spans")), "contaminated": (F.col("n_hit") > 0) & is_covered}

@@ -17,8 +17,6 @@ Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -26,35 +24,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docintake.llm.arrays import as_lists, flat_lists, groups, mix, portions, runs, smallest_reachable
+from docintake.llm.arrays import as_lists, flat_lists, runs, smallest_reachable
 from docintake.llm.rows import filter_by_ids, group_copies, one_row_per_id, over_texts, spread_if_tiny
+from docintake.llm.unshared_shingles import count_unshared
 from docintake.llm.words import BETWEEN_SPACES, find_words, shingle_sets
 from docintake.operators.graphs import connected_components
 from docintake.operators.skew import join_lookup
 from docintake.session import materialize, materialize_and_measure
 
-_ENTRIES_PER_COLUMN_BLOCK = 1 << 20
 _DENSE_PANEL_COLUMNS = 4096
 # A column held by more than this share of a tile's rows is cheaper to multiply densely.
 _DENSE_SHARE = 1 / 16
 
 
-def _pack_ids(ascending: np.ndarray) -> bytes:
-    return zstandard.compress(np.diff(ascending, prepend=0), 1)
-
-
-def _unpack_ids(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.frombuffer(zstandard.decompress(ids), np.int64).cumsum() for ids in packed.to_pylist()])
-
-
-def _unpack_keys(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), np.uint32)
-
-
 def overlap_counts(entries: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The upper triangle of the product of a sparse 0/1 matrix with its transpose.
 
@@ -109,59 +94,13 @@ class _Join:
         rows = materialize(spread_if_tiny(texts).select("id", described.alias("set")).select("id", "set.*"))
         return materialize(group_copies(rows).select("id", "size", "original"))
 
-    def count_unshared(self, texts: DataFrame, n_entries: int) -> DataFrame:
-        """A lower bound ``n_unshared`` on each document's shingles that no other document has.
-
-        This is the only step that shuffles the whole matrix, so entries travel in packets of four-byte
-        keys; a clash of keys only loosens the bound. A shingle that repeats within a packet is sent
-        once, which keeps the most frequent ones from piling up in one column block.
-        """
-        cores = texts.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(cores, math.ceil(n_entries / _ENTRIES_PER_COLUMN_BLOCK))
-
-        def deal_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
-                hashes, bounds = self._shingles(rows["text"])
-                owners, order = np.repeat(rows["id"].to_numpy(), np.diff(bounds)), np.argsort(hashes)
-                starts, heights = runs(hashes[order])
-                holders = np.zeros(len(hashes), np.int64)
-                holders[order[starts]] = heights
-                sent = np.flatnonzero(holders)
-                sent = sent[np.argsort(owners[sent], kind="stable")]
-                packets = []
-                for block, places in groups((hashes[sent] >> 32) % n_blocks):
-                    entries = sent[places]
-                    keys, is_alone = hashes[entries].astype(np.uint32), holders[entries] == 1
-                    alone = {"keys": keys[is_alone].tobytes(), "owners": _pack_ids(owners[entries[is_alone]])}
-                    packets.append({"block": block, **alone, "repeated": keys[~is_alone].tobytes()})
-                if packets:
-                    yield pa.RecordBatch.from_pylist(packets)
-
-        def find_single_entries(packets: pa.Table) -> pa.Table:
-            owners = _unpack_ids(packets["owners"])
-            keys = np.concatenate([_unpack_keys(packets["keys"]), _unpack_keys(packets["repeated"])])
-            order = np.argsort(keys)
-            starts, heights = runs(keys[order])
-            single = order[starts[heights == 1]]
-            ids = np.sort(owners[single[single < len(owners)]])
-            replies = {block: _pack_ids(ids[places]) for block, places in groups(mix(ids.view(np.uint64)) % n_blocks)}
-            return pa.table(
-                {"block": pa.array(replies.keys(), pa.int64()), "ids": pa.array(replies.values(), pa.binary())}
-            )
-
-        def count_per_row(replies: pa.Table) -> pa.Table:
-            return pa.table(np.unique(_unpack_ids(replies["ids"]), return_counts=True), ["id", "n_unshared"])
-
-        packets = texts.mapInArrow(deal_entries, "block bigint, keys binary, owners binary, repeated binary")
-        replies = packets.groupBy("block").applyInArrow(find_single_entries, "block bigint, ids binary")
-        return replies.groupBy("block").applyInArrow(count_per_row, "id bigint, n_unshared bigint")
-
     def promising_rows(self, texts: DataFrame, described: DataFrame) -> DataFrame:
         """The matrix rows, as ``id`` and ``shingles``, that share enough with all others together to link at all."""
         originals = described.where("id = original AND size > 0")
         n_entries = originals.agg(F.sum("size")).first()[0] or 0
         distinct_texts = filter_by_ids(texts, described.where("id != original").select("id"), "left_anti")
-        counted = originals.join(self.count_unshared(spread_if_tiny(distinct_texts), n_entries), "id", "left")
+        unshared = count_unshared(spread_if_tiny(distinct_texts), self._shingles, n_entries)
+        counted = originals.join(unshared, "id", "left")
         n_shared = F.col("size") - F.coalesce("n_unshared", F.lit(0))
         promising_ids = counted.where(self._reaches(n_shared, F.col("size"))).select("id")
         promising = filter_by_ids(texts, promising_ids, "left_semi")
@@ -262,7 +201,7 @@ def jaccard_groups(
 
     Words are what lies between ASCII white space, with A-Z lower-cased. Gives one row per document:
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach. No link is
-    missed, and ``tile_rows`` and ``tile_entries`` only bound the work of one task.
+    missed, and a task multiplies at most about twice ``tile_rows`` rows or ``tile_entries`` shingles.
 
     A text of fewer than ``width`` words is one shingle. A null, empty or blank text has none and links
     with nothing. Rows without an id are left out; of rows that share an id, the greatest text counts.

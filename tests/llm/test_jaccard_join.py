@@ -2,14 +2,16 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from docintake.llm import jobs, jobs_sql, rows
+from docintake.llm import jobs, jobs_sql, rows, unshared_shingles
 from docintake.llm.jaccard_join import drop_near_duplicates, jaccard_groups, overlap_counts
+from docintake.llm.words import BETWEEN_SPACES, find_words, shingle_sets
 from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, ascii_lower, components, docs_of, prose, with_clashing_columns
 from tests.support.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import frame
@@ -40,6 +42,19 @@ def test_the_tile_product_equals_a_dense_one():
     assert np.array_equal(overlap_counts(np.nonzero(matrix)[1], matrix.sum(axis=1)), np.triu(product, 1))
 
 
+@pytest.mark.parametrize("bits_per_hop", [9, 2], ids=["one hop", "three hops"])
+def test_unshared_shingles_are_counted_alike_over_any_number_of_hops(spark, monkeypatch, bits_per_hop):
+    monkeypatch.setattr(unshared_shingles, "_BITS_PER_HOP", bits_per_hop)
+    texts = [["everywhere", *prose(seed % 150, 20), *prose(-seed, seed % 9)] for seed in range(200)]
+    holders = Counter(word for words in texts for word in set(words))
+    expected = [(place, sum(holders[word] == 1 for word in set(words))) for place, words in enumerate(texts)]
+    docs = docs_of(spark, map(" ".join, texts)).toDF("id", "text")
+    counted = unshared_shingles.count_unshared(
+        docs, lambda own: shingle_sets(find_words(own, BETWEEN_SPACES), 1), 1 << 25
+    )
+    assert_rows(counted, [row for row in expected if row[1]])
+
+
 def test_chains_thresholds_and_odd_texts(spark):
     base, long = prose(1, 200), prose(2, 60_000)
     texts = [
