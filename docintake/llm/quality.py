@@ -80,14 +80,16 @@ class QualityModel:
 def _telling_features(examples: DataFrame, n_features: int) -> list[int]:
     """The features whose presence depends most on the grade, by their chi-square statistic."""
     totals = dict(examples.groupBy("grade").count().orderBy("grade").collect())
+    if not totals:
+        return []
     share = F.count("*") / sum(totals.values())
     deviation = sum(
         (F.count_if(F.col("grade") == grade) - share * total) ** 2 / total for grade, total in totals.items()
     )
     held = examples.select("grade", F.explode("features").alias("feature"))
-    scored = held.groupBy("feature").agg(F.try_divide(F.lit(deviation), share * (1 - share)).alias("chi_square"))
+    scored = held.groupBy("feature").agg(F.try_divide(deviation, share * (1 - share)).alias("chi_square"))
     best = scored.where("chi_square > 0").orderBy(F.desc("chi_square"), "feature").limit(n_features)
-    return sorted(row.feature for row in best.collect()) if totals else []
+    return sorted(row.feature for row in best.collect())
 
 
 def train_quality_model(

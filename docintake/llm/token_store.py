@@ -18,6 +18,8 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from docintake.llm import addressable_codes
 from docintake.llm.addressable_codes import WORD
@@ -34,7 +36,7 @@ _MAGIC = int.from_bytes(b"DACTOKS1", "little")
 _HEADER_WORDS = 3
 _PAGE_WORDS = 512
 _POSITIONS_PER_REGION = 1 << 20
-_MANIFEST = "path string, first_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint, start bigint"
+_SEGMENT = "path string, first_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
 
 
 class _PagedWords:
@@ -97,6 +99,8 @@ class TokenStore:
         gives an empty store.
         """
         files, shared = self._files(), SharedModel(self.spark, encoder)
+        columns = StructType.fromDDL(f"{_SEGMENT}, stretch int, number int")
+        layout = to_arrow_schema(columns)
 
         def write_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stretch = TaskContext.get().partitionId()
@@ -106,15 +110,11 @@ class TokenStore:
                 content = _segment_bytes(doc_ids, lengths, ids)
                 path = f"segments/{stretch:06d}/{number:05d}-{xxhash.xxh3_64_hexdigest(content)}.dac"
                 files.write(path, content)
-                counts = {"n_docs": len(doc_ids), "n_tokens": len(ids), "n_bytes": len(content)}
-                numbers = {"first_doc_id": doc_ids[0].as_py(), **counts, "stretch": stretch, "number": number}
-                yield pa.record_batch(
-                    {"path": [path]} | {name: pa.array([n], pa.int64()) for name, n in numbers.items()}
-                )
+                row = path, doc_ids[0].as_py(), len(doc_ids), len(ids), len(content), stretch, number
+                yield pa.RecordBatch.from_pylist([dict(zip(layout.names, row))], layout)
 
         texts, order = docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id", F.xxhash64("text")]
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        columns = _MANIFEST.replace("start bigint", "stretch bigint, number bigint")
         segments = materialize(ordered.mapInArrow(write_segments, columns))
         placed = with_prefix_scan(segments, [], "stretch", "number", start=(F.sum, "n_tokens")).fillna({"start": 0})
         placed.drop("stretch", "number").write.parquet(f"{self.folder}/manifest")
@@ -122,7 +122,8 @@ class TokenStore:
 
     def manifest(self) -> DataFrame:
         """One row per segment: its ``path``, first document, sizes, and the ``start`` of its tokens."""
-        return self.spark.read.schema(_MANIFEST).parquet(hadoop_fs.literal(f"{self.folder}/manifest"))
+        reader = self.spark.read.schema(f"{_SEGMENT}, start bigint")
+        return reader.parquet(hadoop_fs.literal(f"{self.folder}/manifest"))
 
     def documents(self) -> DataFrame:
         """Read the files back: ``doc_id``, ``start``, ``n_tokens``, and ``ids`` as little-endian 32-bit integers."""
