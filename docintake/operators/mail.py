@@ -86,8 +86,9 @@ def _new_mail(fetches: DataFrame, table_path: str, sender: str, consumed: DataFr
     pending = fetches.select("fetch_id", *MESSAGE_KEY)
     if searched.n_loads():
         pending = pending.join(searched.read(), "fetch_id", "left_anti")
+    # Fixed before the search, so that a fetch which arrives meanwhile is left for the next run.
+    pending = materialize(pending)
     if consumed is not None:
-        pending = materialize(pending)
         keys = consumed.select(*MESSAGE_KEY)
         undelivered = join_lookup(pending, keys, MESSAGE_KEY, "left_anti", spread_by=["fetch_id"])
         fetches = keep_ids(fetches, undelivered.select("fetch_id"))
