@@ -1,6 +1,6 @@
 """Rendering conversations as training text that provably parses back into the same turns.
 
-Everything here is a column expression, so no Python runs on the executors.
+Everything here is built from DataFrame functions, so no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docintake.operators.skew import join_lookup
+from docintake.session import materialize
+
 
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
@@ -52,9 +55,8 @@ class ChatTemplate:
     def render(self, turns: Column) -> Column:
         """One string from an array of ``role`` and ``text``, both taken as they are."""
         opening, separator, ending = F.lit(self.opening), F.lit(self.separator), F.lit(self.closing + self.joiner)
-        return F.array_join(
-            F.transform(turns, lambda turn: F.concat(opening, turn.role, separator, turn.text, ending)), ""
-        )
+        rendered = F.transform(turns, lambda turn: F.concat(opening, turn.role, separator, turn.text, ending))
+        return F.array_join(rendered, "")
 
     def _segments(self, formatted: Column) -> Column:
         """Whatever follows each opening marker. A forged one therefore adds a turn."""
@@ -99,6 +101,14 @@ class ChatTemplate:
         return F.array_join(texts, "")
 
 
+def _with_part_counts(parts: DataFrame) -> DataFrame:
+    """Add ``n_parts``. It takes no text to find the few conversations that have more than one."""
+    # Unlike a bare null, a struct that holds one equals itself.
+    keyed = parts.withColumn("key", F.struct("conv_id"))
+    split = materialize(keyed.groupBy("key").agg(F.count("*").alias("n_parts")).where("n_parts > 1"))
+    return join_lookup(keyed, split, ["key"], "left", spread_by=["part"]).fillna({"n_parts": 1})
+
+
 def format_chats(
     rows: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -111,7 +121,7 @@ def format_chats(
     are escaped, and if that is not enough its roles too. So that no task gathers an endless
     conversation, each ``turns_per_part`` turn numbers form a part; the parts in order spell the whole.
 
-    Gives ``conv_id``, ``part``, ``formatted``, ``loss_spans`` over the texts of the ``loss_roles``,
+    Gives ``conv_id``, ``part``, ``n_parts``, ``formatted``, ``loss_spans`` over the texts of the ``loss_roles``,
     ``escaping`` (``none``, ``texts`` or ``roles``) and ``round_trip``, which only an ambiguous
     template of your own can make false.
 
@@ -122,7 +132,7 @@ def format_chats(
     said = _turn(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
     numbered = rows.select("conv_id", F.expr(f"turn div {turns_per_part:d}").alias("part"), "turn", said.alias("said"))
     in_order = F.sort_array(F.collect_list(F.struct("turn", "said"))).getField("said")
-    chats = numbered.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    chats = _with_part_counts(numbered.groupBy("conv_id", "part").agg(in_order.alias("turns")))
 
     attempts = {
         "none": lambda turn: turn,
@@ -136,4 +146,4 @@ def format_chats(
         chats = chats.withColumns({key: F.when(is_settled, F.col(key)).otherwise(new) for key, new in attempt.items()})
         chats = chats.withColumn("round_trip", is_settled | template.parse(formatted).eqNullSafe(F.col("turns")))
     loss_spans = template.text_spans(formatted, loss_roles).alias("loss_spans")
-    return chats.select("conv_id", "part", "formatted", loss_spans, "escaping", "round_trip")
+    return chats.select("conv_id", "part", "n_parts", "formatted", loss_spans, "escaping", "round_trip")

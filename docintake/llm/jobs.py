@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.llm.chat import ChatTemplate
@@ -112,25 +112,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted ``chats`` back into counts and digests per conversation, to hold against their source.
 
-    Parts are parsed where they lie. A SHA-256 cannot be merged from parts, so only this last step
-    gathers a whole conversation.
+    A conversation of one part is digested where it lies. A SHA-256 cannot be merged from pieces, so
+    the others are parsed part by part and gathered only for their digest.
     """
-    formatted, line_end = F.col("formatted"), F.lit("\n")
-    spelled = F.array_join(F.transform("turns", lambda turn: F.concat(turn.role, line_end, turn.text, line_end)), "")
-    loss = template.masked_text(formatted, F.col("loss_spans"))
-    part = F.struct(F.isnull("part"), "part", spelled.alias("turns"), loss.alias("loss"))
-    whole = chats.withColumn("turns", template.parse(formatted)).groupBy("conv_id").agg(
+    formatted, line_end, is_whole = F.col("formatted"), F.lit("\n"), F.col("n_parts") == 1
+    spelled = F.transform("turns", lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
+    parsed = chats.withColumn("turns", template.parse(formatted)).withColumns(
+        {"spelled": F.array_join(spelled, ""), "loss": template.masked_text(formatted, F.col("loss_spans"))}
+    )
+
+    def digest(text: str) -> Column:
+        share = F.when(is_whole, F.sha2(text, 256)).otherwise(F.col(text)).alias("share")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", share))).share, "")
+        return F.when(is_whole, joined).otherwise(F.sha2(joined, 256))
+
+    totals = parsed.groupBy("conv_id", "n_parts").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
+        digest("spelled").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
         F.bool_and("round_trip").alias("round_trip"),
     )
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(F.array_join("parts.loss", "")).cast("long").alias("loss_chars"),
-        F.sha2(F.array_join("parts.loss", ""), 256).alias("loss_sha256"),
-        "formatted_chars",
-        "round_trip",
-    )
+    return totals.drop("n_parts")
