@@ -33,16 +33,29 @@ def _fields(keys: Sequence[str], prefix: str = "") -> str:
     return ", ".join(f"`{prefix}{key}`: {kind}" for key, kind in types.items())
 
 
+def _parse_to_the_end(text: str, *fields: str) -> Column:
+    """The ``items`` of a list of ``text`` and an end mark, and the ``fault`` if anything could not be read.
+
+    On its own, the parser ignores whatever follows the first value. Inside a list it has to read on to
+    the end mark, which no text can forge, because its key has no tag.
+    """
+    wrapped = F.concat(F.lit('{"items":['), _tagged(text), F.lit(',{"_end":0}]}'))
+    schema = f"items array<struct<{', '.join([*fields, '_end: string'])}>>, fault string"
+    return F.from_json(wrapped, schema, _OPTIONS | {"columnNameOfCorruptRecord": "fault"})
+
+
 def with_json_object(frame: DataFrame, text: str, keys: Sequence[str], name: str) -> DataFrame:
     """Add the struct ``name`` with the values of ``keys``; null unless the column ``text`` is exactly one object."""
-    # On its own, the parser ignores whatever follows the first value. Inside a list it has to read on to
-    # the end mark, which no text can forge, because its key has no tag.
-    listed = F.concat(F.lit("["), _tagged(text), F.lit(',{"_end":0}]'))
-    items = F.from_json(listed, f"array<struct<{_fields(keys, _TAG)}, _end: string>>", _OPTIONS)
-    # The one-row generator keeps later filters from being pushed down with a copy of the parse.
-    parsed, items = frame.withColumn(name, F.explode(F.array(items))), F.col(name)
-    record = F.get(items, 0).dropFields("_end").cast(f"struct<{_fields(keys)}>")
-    return parsed.withColumn(name, F.when((F.size(items) == 2) & F.get(items, 1)["_end"].isNotNull(), record))
+    parsed, items = F.col(name), F.col(name)["items"]
+    ends_well = (F.size(items) == 2) & F.get(items, 1)["_end"].isNotNull()
+    # Spark also reads on after bad syntax in a wanted field. Only a parse that wants none can tell that
+    # from a field of the wrong type, so the few texts with a fault get one.
+    is_sound = parsed["fault"].isNull() | _parse_to_the_end(text)["fault"].isNull()
+    record = F.when(ends_well & is_sound, F.get(items, 0).dropFields("_end").cast(f"struct<{_fields(keys)}>"))
+    # The one-row generators keep later filters from being pushed down with a copy of a parse.
+    for step in (_parse_to_the_end(text, _fields(keys, _TAG)), record):
+        frame = frame.withColumn(name, F.explode(F.array(step)))
+    return frame
 
 
 def has_null(text: str, key: str) -> Column:

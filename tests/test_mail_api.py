@@ -1,6 +1,7 @@
 """Saved mail API answers with every kind of flaw. All of them are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -119,3 +120,23 @@ def test_repeated_keys_hide_nothing_and_strings_do_not_pass_for_objects(spark):
     assert rows_of(records, "message_id", "mime_type", "from_header") == [("1", "t", "f"), ("2", None, None)]
     line = '{"user": {"a": 1, "a": 2, "id": 7}, "entities": {"hashtags": [{"text": "x", "text": "y"}]}}'
     assert rows_of(parse_posts(frame(spark, "line string", [(line,)]), ["user_id", "hashtags"])) == [(7, ["y"], None)]
+
+
+def test_mutated_bodies_are_usable_exactly_if_the_standard_parser_takes_them(spark):
+    def is_usable(text):
+        try:
+            return isinstance(json.loads(text), dict) and "error" not in json.loads(text)
+        except ValueError:
+            return False
+
+    def mutated(text):
+        place = draw.randrange(len(text))
+        insert = draw.choice(["", *'"{}[],:\\0x \t', "null", '"error":null,', '[1],"q":'])
+        return text[:place] + insert + text[place + draw.randrange(3) :]
+
+    draw, payload = random.Random(0), {"mimeType": "t", "headers": [{"name": "From", "value": None}], "parts": [{}]}
+    texts = [mutated(json.dumps({"payload": payload, "labelIds": ["a"], "snippet": 'a"b'})) for _ in range(6000)]
+    responses = responses_of(spark, *(("a", "message", 1, text) for text in texts))
+    usable = {place for place, text in enumerate(texts) if is_usable(text)}
+    assert {row[0] for row in rows_of(mail_api.message_records(responses))} == usable
+    assert {row[0] for row in rows_of(mail_api.failures(responses))} == set(range(len(texts))) - usable

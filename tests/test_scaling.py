@@ -128,7 +128,7 @@ def test_plans_run_each_model_once_and_shuffle_no_more_than_needed(
     plan = plan_of(job(spark, data_dir))
     assert len(re.findall("ArrowEvalPython|MapInArrow", plan)) == python_stages
     assert plan.count("Exchange hashpartitioning") <= keyed_shuffles
-    assert plan.count('{"_end":0}') <= 1, "each record is parsed whole only once"
+    assert plan.count('{"_end":0}') <= 2, "one parse of each record, and a second only after a fault"
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition", plan)
 
 
