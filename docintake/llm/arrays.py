@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Scanning a text takes some twenty times its size in scratch arrays.
-PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 2 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -56,10 +56,10 @@ def smallest_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.n
     return roots
 
 
-def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
-    """Consecutive slices of about ``size`` bytes each. A text is never cut, however long it is."""
+def portions(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive slices of about two megabytes each. A text is never cut, however long it is."""
     before = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return (slice(*ends) for ends in pairwise([*runs(before // size)[0].tolist(), len(texts)]))
+    return (slice(*ends) for ends in pairwise([*runs(before // _PORTION_BYTES)[0].tolist(), len(texts)]))
 
 
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

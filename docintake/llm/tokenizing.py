@@ -6,15 +6,16 @@ import json
 import os
 import re
 import string
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from docintake.llm.arrays import as_binaries, bounds_of, portions, ranges
+from docintake.llm.arrays import as_binaries, bounds_of, mix, portions, ranges
 from docintake.llm.words import joined_bytes
 from docintake.sources.loose_files import read_bytes
 
@@ -41,9 +42,7 @@ _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _INVISIBLE_BYTES = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 _BLANK, _LETTER, _MARK, _OTHER = range(4)
-_PORTION_BYTES = 4 << 20
-_MEMO_BYTES = 128 << 20
-_BYTES_PER_MEMO_ENTRY = 120
+_MEMO_SLOTS, _MEMO_WORD_BYTES, _MEMO_IDS = 1 << 20, 23, 7
 
 
 def default_tokenizer_path() -> str:
@@ -69,11 +68,47 @@ def _byte_kinds(definition: dict) -> bytes | None:
     return bytes(kinds)
 
 
+class _WordMemo:
+    """The ids of short words in a table of fixed size, 56 MiB, where a new word takes the slot of an older one."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterator[list[int]]]) -> None:
+        self._encode = encode
+        self._keys = np.zeros((_MEMO_SLOTS, (_MEMO_WORD_BYTES + 1) // 8), np.uint64)
+        self._entries = np.zeros((_MEMO_SLOTS, 1 + _MEMO_IDS), np.uint32)
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array that holds the ids of all ``words``, with where each word's start and how many they are."""
+        lengths = pc.binary_length(words).to_numpy()
+        keys = self._as_keys(words, lengths)
+        slots = mix(keys[:, 0] ^ mix(keys[:, 1] ^ mix(keys[:, 2]))) % _MEMO_SLOTS
+        entries, new = self._entries[slots], np.flatnonzero((self._keys[slots] != keys).any(axis=1))
+        encoded = list(self._encode(words.take(new).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()))
+        ids = np.concatenate([entries.ravel(), np.fromiter(chain.from_iterable(encoded), np.uint32)])
+        starts, counts = np.arange(1, entries.size, 1 + _MEMO_IDS), entries[:, 0].astype(np.int64)
+        counts[new] = list(map(len, encoded))
+        starts[new] = entries.size + bounds_of(counts[new])[:-1]
+
+        fitting = new[(lengths[new] <= _MEMO_WORD_BYTES) & (counts[new] <= _MEMO_IDS)]
+        kept = fitting[np.unique(slots[fitting], return_index=True)[1]]
+        kept_ids = ids.take(starts[kept, None] + np.arange(_MEMO_IDS), mode="clip")
+        self._keys[slots[kept]], self._entries[slots[kept]] = keys[kept], np.column_stack([counts[kept], kept_ids])
+        return ids, starts, counts
+
+    @staticmethod
+    def _as_keys(words: pa.Array, lengths: np.ndarray) -> np.ndarray:
+        """Each word's own bytes and its length, so that no word can be taken for another."""
+        keys, heads = np.zeros((len(words), _MEMO_WORD_BYTES + 1), np.uint8), np.minimum(lengths, _MEMO_WORD_BYTES)
+        data = np.frombuffer(words.buffers()[2], np.uint8)
+        keys[np.arange(_MEMO_WORD_BYTES + 1) < heads[:, None]] = data[ranges(bounds_of(lengths)[:-1], heads)]
+        keys[:, -1] = np.minimum(lengths, _MEMO_WORD_BYTES + 1)
+        return keys.view(np.uint64)
+
+
 class DocumentEncoder:
     """Gives each text exactly the ids of ``encode(text, add_special_tokens=False)``, followed by ``end_id``.
 
-    Where the tokenizer's definition shows that words do not affect each other, each distinct word is
-    encoded once and remembered, which is several times faster. Any other tokenizer gets whole texts.
+    Where the tokenizer's definition shows that words do not affect each other, their ids are
+    remembered from text to text, which is several times faster. Any other tokenizer gets whole texts.
     With ``plain_specials``, a special token spelled out in a text is ordinary text.
     """
 
@@ -82,8 +117,10 @@ class DocumentEncoder:
         self._definition = read_bytes(path).decode()
         self._plain_specials = plain_specials
         self._byte_kinds = _byte_kinds(json.loads(self._definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+
+    @cached_property
+    def _memo(self) -> _WordMemo:
+        return _WordMemo(self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -99,7 +136,7 @@ class DocumentEncoder:
         Null counts as the empty text.
         """
         encode = self._encode_by_word if self._byte_kinds else self._encode_whole
-        for portion in portions(texts, _PORTION_BYTES):
+        for portion in portions(texts):
             ids, bounds = encode(texts[portion])
             ended = np.insert(ids, bounds[1:], self._end_id).astype(ID_TYPE, copy=False)
             yield portion, ended, bounds + np.arange(len(bounds))
@@ -112,12 +149,8 @@ class DocumentEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_bounds = self._split(texts)
         distinct = words.dictionary_encode()
-        encoded = self._encode_words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        uses = distinct.indices.to_numpy()
-        used_lengths = lengths[uses]
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(bounds_of(lengths)[uses], used_lengths)]
-        return ids, bounds_of(used_lengths)[word_bounds]
+        (ids, starts, counts), uses = self._memo(distinct.dictionary), distinct.indices.to_numpy()
+        return ids[ranges(starts[uses], counts[uses])], bounds_of(counts[uses])[word_bounds]
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, text_starts = joined_bytes(texts)
@@ -129,19 +162,13 @@ class DocumentEncoder:
         packed = np.frombuffer(data.translate(None, string.whitespace.encode()), np.uint8)
         return as_binaries(packed, bounds_of(ends - starts)), np.searchsorted(starts, text_starts)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        encoded, model = list(map(self._memo.get, words)), self._tokenizer.model
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            word = words[place].decode()
-            if _LATIN_WORD.fullmatch(word):
-                symbols = word.lower()
-                if not word.isascii():
-                    symbols = symbols.encode().decode("latin-1").translate(_INVISIBLE_BYTES)
-                ids = [token.id for token in model.tokenize(symbols)]
-            else:
-                ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-            encoded[place] = self._memo[words[place]] = array("I", ids).tobytes()
-            self._memo_bytes += _BYTES_PER_MEMO_ENTRY + len(word) + len(encoded[place])
-        return encoded
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        model = self._tokenizer.model
+        for word in words:
+            if not _LATIN_WORD.fullmatch(word):
+                yield self._tokenizer.encode(word, add_special_tokens=False).ids
+                continue
+            symbols = word.lower()
+            if not word.isascii():
+                symbols = symbols.encode().decode("latin-1").translate(_INVISIBLE_BYTES)
+            yield [token.id for token in model.tokenize(symbols)]

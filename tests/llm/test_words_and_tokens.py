@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from docintake.llm import tokenizing
+from docintake.llm import arrays, tokenizing
 from docintake.llm.jobs import default_encoder
 from docintake.llm.tokenizing import DocumentEncoder, default_tokenizer_path
 from docintake.llm.words import ALPHANUMERIC, BETWEEN_SPACES, find_words
@@ -55,8 +55,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, given_te
 
 
 def test_every_latin_letter_and_the_stored_documents_encode_exactly(data_dir, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 1 << 20)
-    monkeypatch.setattr(tokenizing, "_PORTION_BYTES", 1 << 17)
+    monkeypatch.setattr(tokenizing, "_MEMO_SLOTS", 5000)
+    monkeypatch.setattr(arrays, "_PORTION_BYTES", 1 << 17)
     letters = [f"{chr(code)} a{chr(code)}b {chr(code)}." for code in range(0x250)]
     given_texts = [*ODD_TEXTS, *letters, *(row["text"] for row in stored_rows(data_dir, "documents"))]
     assert encoded(default_encoder(), given_texts) == list(map(token_ids, given_texts))
