@@ -134,19 +134,19 @@ def grade_documents(
     """Score each whole ``text`` where it is read, without a shuffle.
 
     Every row comes back with ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and
-    ``selected`` (whether that reaches ``min_probability``); they replace columns of the same name.
+    ``kept`` (whether that reaches ``min_probability``); they replace columns of the same name.
 
     A null text is graded like the empty one, and repeated rows alike. Without a model, or with one
-    that saw a single grade, nothing tells documents apart: the scores are null and all are selected.
+    that saw a single grade, nothing tells documents apart: the scores are null and all are kept.
     """
     if model is None or len(model.regression.grades) < 2:
         unknown = F.lit(None).cast("double")
-        return docs.withColumns({"expected_grade": unknown, "tail_probability": unknown, "selected": F.lit(True)})
+        return docs.withColumns({"expected_grade": unknown, "tail_probability": unknown, "kept": F.lit(True)})
 
     def grade_texts(texts: pa.Array):
         probabilities, grades = model.probabilities(texts), model.regression.grades
         tail = probabilities[:, grades >= min_grade].sum(axis=1)
         return (probabilities * grades).sum(axis=1), tail, tail >= min_probability
 
-    graded = over_texts(grade_texts, "expected_grade double, tail_probability double, selected boolean")
+    graded = over_texts(grade_texts, "expected_grade double, tail_probability double, kept boolean")
     return with_fields(spread_if_tiny(docs), graded("text"))

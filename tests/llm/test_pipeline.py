@@ -45,7 +45,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
 def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, data_dir, name, stage):
     rows = [(-place, text) for place, text in enumerate(ODD_TEXTS[:-1], 1)] * 2 + [(None, "no id")]
     docs = with_clashing_columns(
-        frame(spark, "doc_id bigint, text string", rows), "row", "selected", "n_hit", "contaminated"
+        frame(spark, "doc_id bigint, text string", rows), "row", "kept", "n_hit", "contaminated"
     )
     result = stage(spark, docs, data_dir)
     if name == "packing":

@@ -38,9 +38,9 @@ def test_expected_grades_follow_the_ratings_and_odd_rows_are_scored(spark):
 
     unseen = [" ".join([*prose(-grade, 50_000), marker]) for grade, marker in MARKERS.items()]
     graded = grade_documents(
-        with_clashing_columns(docs_of(spark, [*unseen, *ODD_TEXTS]), "selected", "fields"), model, 4
+        with_clashing_columns(docs_of(spark, [*unseen, *ODD_TEXTS]), "kept", "fields"), model, 4
     )
-    rows = [row[1:] for row in sorted(rows_of(graded, "doc_id", "expected_grade", "selected", "fields"))]
+    rows = [row[1:] for row in sorted(rows_of(graded, "doc_id", "expected_grade", "kept", "fields"))]
     assert rows[:4] == [(pytest.approx(grade, abs=0.4), grade >= 4, "other") for grade in MARKERS]
     assert rows[4] == rows[5] and all(1 <= expected <= 9 for expected, _, _ in rows)
     assert grade_documents(docs.limit(0), model, 4).isEmpty()
@@ -54,10 +54,10 @@ def test_the_bounded_choice_of_examples_does_not_depend_on_the_partitioning(spar
 
 
 @pytest.mark.parametrize("condition", ["false", "grade = 1"])
-def test_without_two_grades_everything_is_selected(spark, condition):
+def test_without_two_grades_everything_is_kept(spark, condition):
     docs, ratings = rated_texts(spark, 8)
     graded = grade_documents(docs, train_quality_model(docs, ratings.where(condition)), 4)
-    assert rows_of(graded, "expected_grade", "selected") == [(None, True)] * 8
+    assert rows_of(graded, "expected_grade", "kept") == [(None, True)] * 8
 
 
 def test_held_out_labels_are_predicted(spark, data_dir):
@@ -67,6 +67,6 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     graded = grade_documents(
         docs.where(is_held_out), train_quality_model(docs.where(~is_held_out), ratings), jobs.CLEAN
     )
-    verdicts = rows_of(graded.join(ratings, "doc_id"), "grade", "selected")
-    assert np.mean([selected for grade, selected in verdicts if grade == jobs.CLEAN]) >= 0.95
-    assert np.mean([selected for grade, selected in verdicts if grade != jobs.CLEAN]) <= 0.2
+    verdicts = rows_of(graded.join(ratings, "doc_id"), "grade", "kept")
+    assert np.mean([kept for grade, kept in verdicts if grade == jobs.CLEAN]) >= 0.95
+    assert np.mean([kept for grade, kept in verdicts if grade != jobs.CLEAN]) <= 0.2
