@@ -7,15 +7,17 @@ they are named, and every stage gives no rows for an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.llm.decontamination import decontaminate
 from docintake.llm.jaccard_join import drop_near_duplicates
 from docintake.llm.jobs import CLEAN, default_encoder, graded_ratings, read_corpus_table
-from docintake.llm.packing import pack_documents
+from docintake.llm.packing import assemble_sequences, pack_documents
 from docintake.llm.quality import grade_documents, train_quality_model
-from docintake.session import new_folder, write_and_read
+from docintake.session import get_session, new_folder, write_and_read
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     hold fewer than two grades, all stay.
     """
     model = train_quality_model(docs, graded_ratings(read_corpus_table(spark, sf_dir, "labels")))
-    return grade_documents(_beside_text(docs), model, CLEAN).where("selected").select("row.*")
+    return grade_documents(_beside_text(docs), model, CLEAN).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_and_read(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(get_session(), args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
