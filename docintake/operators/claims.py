@@ -31,12 +31,14 @@ def parse_claims(attachments: DataFrame) -> DataFrame:
 
 def load_claims(attachments: DataFrame, table_path: str) -> DataFrame:
     """Parse the stored ``attachments`` that the table lacks, append their rows in one write, and return the table."""
-    table, new = AppendTable(attachments.sparkSession, table_path), attachments
-    if is_resumed := table.n_loads() > 0:
+    table = AppendTable(attachments.sparkSession, table_path)
+    attachments = attachments.select(*MESSAGE_KEY, *_ATTACHMENT_KEY, "payload")
+    if table.n_loads():
         lacking = with_true_size(attachments.select(*_ATTACHMENT_KEY).join(table.read(), _ATTACHMENT_KEY, "left_anti"))
-        new = keep_ids(attachments, lacking.select("fetch_id"))
-    rows = parse_claims(new.select(*MESSAGE_KEY, *_ATTACHMENT_KEY, "payload"))
-    table.load(rows.join(lacking, _ATTACHMENT_KEY, "left_semi") if is_resumed else rows)
+        parsed = parse_claims(keep_ids(attachments, lacking.select("fetch_id")))
+        table.load(parsed.join(lacking, _ATTACHMENT_KEY, "left_semi"))
+    else:
+        table.load(parse_claims(attachments))
     return table.read()
 
 

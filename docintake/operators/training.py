@@ -49,21 +49,21 @@ def apply_text_model(frame: DataFrame, path: str) -> DataFrame:
 
 
 def photo_features(content: Column) -> Column:
-    """Colour and texture statistics of an encoded photo, whatever its size; null if it cannot be decoded."""
+    """``struct<features, error>``: colour and texture statistics of an encoded photo, or why it cannot be decoded."""
     decode = Decoder()
 
-    def describe_photo(content: bytes | None) -> list[float] | None:
+    def describe_photo(content: bytes | None) -> tuple:
         try:
             raster = decode(content)
-        except ImageError:
-            return None
+        except ImageError as error:
+            return None, str(error)
         red, green, blue = rasters.to_tensor(raster, _THUMBNAIL, _THUMBNAIL)
         planes = np.stack([(red + green + blue) / 3, red - green, (red + green) / 2 - blue])
         strips = planes.reshape(3, 4, -1).mean(axis=2)
         edges = [np.abs(np.diff(planes, axis=axis)).mean(axis=(1, 2)) for axis in (1, 2)]
-        return np.concatenate([strips.ravel(), planes.std(axis=(1, 2)), *edges]).tolist()
+        return np.concatenate([strips.ravel(), planes.std(axis=(1, 2)), *edges]).tolist(), None
 
-    return batched_udf(describe_photo, "array<double>")(content)
+    return batched_udf(describe_photo, "features array<double>, error string")(content)
 
 
 def train_photo_model(examples: DataFrame) -> PipelineModel:

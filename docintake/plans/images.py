@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from docintake.functions import paths
 from docintake.operators import images, training
+from docintake.operators.rejects import set_aside
 from docintake.operators.skew import join_lookup, spread
 from docintake.operators.versions import current_rows
-from docintake.session import materialize, materialize_and_measure, new_folder
+from docintake.session import materialize, new_folder
 from docintake.sources.tables import read_table
 
 IMAGE_VIEW = "images"
@@ -49,8 +50,13 @@ def undecodable_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusable.select("image_id", "path", "engagement_id", "error", "client_id", "legal_name")
 
 
-def classify_photos(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Learn the classes of the photos filed under ``photos/LABEL/``, and suggest one for every photo and upload."""
+def classify_photos(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, *, rejects: str | None = None
+) -> DataFrame:
+    """Learn the classes of the photos filed under ``photos/LABEL/``, and suggest one for every photo and upload.
+
+    Undecodable files are listed in the new folder ``rejects``, by default below the shared one.
+    """
     path = F.col("path")
     label = F.nullif(F.regexp_extract(path, rf"\A{paths.LABEL_MARKER}/([^/]+)/", 1), F.lit(""))
     files = read_table(spark, data_dir, "image_files").where(path.startswith("photos/") | path.startswith("uploads/"))
@@ -58,11 +64,10 @@ def classify_photos(spark: SparkSession, data_dir: str, model_path: str | None =
         "image_id",
         label.alias("label"),
         training.holdout_split(label, F.col("content")).alias("split"),
-        training.photo_features(F.col("content")).alias("features"),
-    )
-    is_example = F.col("split") == "train"
-    photos, count = materialize_and_measure(described.dropna(subset=["features"]), examples=F.count_if(is_example))
-    if not count["examples"]:
+        training.photo_features(F.col("content")).alias("photo"),
+    ).select("image_id", "label", "split", "photo.*")
+    photos, is_example = set_aside(described, rejects), F.col("split") == "train"
+    if photos.where(is_example).isEmpty():
         return photos.withColumn("predicted", F.lit(None).cast("string")).drop("features")
     model = training.train_photo_model(photos.where(is_example))
     model.save(model_path or new_folder(spark, "photo-model"))

@@ -140,3 +140,10 @@ def test_mutated_bodies_are_usable_exactly_if_the_standard_parser_takes_them(spa
     usable = {place for place, text in enumerate(texts) if is_usable(text)}
     assert {row[0] for row in rows_of(mail_api.message_records(responses))} == usable
     assert {row[0] for row in rows_of(mail_api.failures(responses))} == set(range(len(texts))) - usable
+
+
+def test_a_million_escapes_neither_fail_nor_stall_the_parser(spark):
+    snippet = '"\\' * 500_000
+    whole = json.dumps({"snippet": snippet})
+    responses = responses_of(spark, ("a", "message", 1, whole), ("a", "message", 1, whole[:-2]))
+    assert rows_of(mail_api.message_records(responses), "response_id", "snippet") == [(0, snippet)]
