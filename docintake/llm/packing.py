@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from docintake.llm.arrays import as_binaries, bounds_of, ranges
 from docintake.llm.packing_plan import Plan, best_fit_decreasing, reduce_by_dominance
 from docintake.llm.rows import spread_if_tiny
-from docintake.llm.tokenizing import DocumentEncoder
+from docintake.llm.tokenizing import SMALL_BATCHES, DocumentEncoder
 from docintake.operators.arrow_stages import SharedModel
 from docintake.operators.identity import number_rows
-from docintake.session import new_folder, write_and_read
+from docintake.session import new_folder, preferring, write_and_read
 
 
 def _cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int) -> DataFrame:
@@ -41,7 +41,8 @@ def _cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int) -> Dat
     texts = spread_if_tiny(docs.select(F.col("doc_id").cast("long"), "text"))
     pieces = texts.mapInArrow(cut_documents, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
     keyed = pieces.withColumns({"ids_crc32": F.crc32("ids"), "key": F.monotonically_increasing_id()})
-    return write_and_read(keyed, new_folder(docs.sparkSession, "pieces"), compression="zstd")
+    with preferring(docs.sparkSession, SMALL_BATCHES):
+        return write_and_read(keyed, new_folder(docs.sparkSession, "pieces"), compression="zstd")
 
 
 def _seating(plan: Plan) -> np.ndarray:

@@ -25,10 +25,10 @@ from docintake.llm import addressable_codes
 from docintake.llm.addressable_codes import WORD
 from docintake.llm.arrays import as_binaries, bounds_of
 from docintake.llm.rows import deal_heavy_work, with_prefix_scan
-from docintake.llm.tokenizing import ID_TYPE, DocumentEncoder
+from docintake.llm.tokenizing import ID_TYPE, SMALL_BATCHES, DocumentEncoder
 from docintake.operators.arrow_stages import SharedModel
 from docintake.operators.skew import join_lookup
-from docintake.session import materialize
+from docintake.session import materialize, preferring
 from docintake.sources import hadoop_fs
 from docintake.sources.loose_files import Folder
 
@@ -115,7 +115,8 @@ class TokenStore:
 
         texts, order = docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id", F.xxhash64("text")]
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        segments = materialize(ordered.mapInArrow(write_segments, columns))
+        with preferring(self.spark, SMALL_BATCHES):
+            segments = materialize(ordered.mapInArrow(write_segments, columns))
         placed = with_prefix_scan(segments, [], "stretch", "number", start=(F.sum, "n_tokens")).fillna({"start": 0})
         placed.drop("stretch", "number").write.parquet(f"{self.folder}/manifest")
         return self

@@ -21,6 +21,8 @@ from docintake.sources.loose_files import read_bytes
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+# A worker that holds a tokenizer has little room for input, and gains nothing from larger batches.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 # Under these steps no token depends on what lies beyond white space, or beyond the punctuation after a letter.
 _WORDWISE_NORMALIZERS = [
