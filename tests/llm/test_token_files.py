@@ -1,5 +1,6 @@
 """The token store by exact round trips, and the separator scan against a token-by-token walk."""
 
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -9,13 +10,13 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from docintake.llm import addressable_codes
-from docintake.llm.jobs import default_encoder
+from docintake.llm.jobs import default_encoder, stored_tokens
 from docintake.llm.token_counts import count_tokens
 from docintake.llm.token_store import TokenStore
 from docintake.sources.folders import file_manifest
 from tests.llm.support import ODD_TEXTS, docs_of, prose, quick, token_ids, unpacked, with_clashing_columns
 from tests.support.comparing import assert_rows, rows_of
-from tests.support.tables import frame
+from tests.support.tables import frame, stored_rows
 
 
 @quick
@@ -75,6 +76,13 @@ def test_a_task_that_fails_after_writing_a_segment_doubles_nothing(spark, tmp_pa
     assert_rows(store.documents().drop("ids"), [(doc_id, doc_id, 1) for doc_id in range(30)])
 
 
+def test_the_job_reads_back_the_ids_of_every_stored_document(spark, data_dir):
+    ids = {row["doc_id"]: np.array(token_ids(row["text"]), "<u4") for row in stored_rows(data_dir, "documents")}
+    starts = accumulate((len(ids[doc_id]) for doc_id in sorted(ids)), initial=0)
+    expected = [(key, start, len(ids[key]), zlib.crc32(ids[key])) for key, start in zip(sorted(ids), starts)]
+    assert_rows(stored_tokens(spark, data_dir), expected)
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     assert TokenStore(spark, str(tmp_path)).write(docs_of(spark, []), default_encoder()).documents().isEmpty()
 
