@@ -1,7 +1,9 @@
 """Claims from mailed XML. All claims, the hostile ones too, are made up for the tests."""
 
+import re
 from decimal import Decimal
 from email.message import EmailMessage
+from xml.etree import ElementTree
 
 from docintake.plans.mail import load_mailed_claims
 from docintake.sources.stored import AppendTable
@@ -42,3 +44,23 @@ def test_lines_are_typed_bad_attachments_set_aside_and_nothing_is_stored_twice(s
     assert_rows(loaded.drop("mailbox"), [*expected, (2, 1, None, "no_lines", "8", None, None, None)])
     set_aside = AppendTable(spark, f"{tmp_path}/claims/lines").read().dropna(subset="reason")
     assert rows_of(set_aside, "part_idx", "payload") == list(enumerate(UNREADABLE, 2))
+
+
+def test_the_stored_mail_gives_the_lines_that_a_tree_parser_finds(spark, data_dir, tmp_path):
+    def rows(payload):
+        try:
+            root = ElementTree.fromstring(payload)
+        except ElementTree.ParseError:
+            root = None
+        if root is None or root.tag != "claim" or b"<!DOCTYPE" in payload:
+            return [(None, "unreadable", *[None] * 4)]
+        names, lines = (root.get("no"), root.get("holder")), []
+        for line_idx, line in enumerate(root.findall("line")):
+            amount = re.fullmatch(r"-?[0-9]{1,12}\.[0-9]{2}", line.get("amount", ""))
+            lines.append((line_idx, "ok", *names, line.get("item"), amount and Decimal(amount[0])))
+        return lines or [(None, "no_lines", *names, None, None)]
+
+    loaded = load_mailed_claims(spark, data_dir, folder=str(tmp_path))
+    attached = AppendTable(spark, f"{tmp_path}/attachments").read().where("wanted")
+    payloads = rows_of(attached, "mailbox", "message_uid", "part_idx", "payload")
+    assert_rows(loaded, [(*key, *row) for *key, payload in payloads for row in rows(payload)])
