@@ -12,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docintake.functions.arrays import apply
 from docintake.llm.rows import over_texts, spread_if_tiny, unused_name, with_fields
 from docintake.llm.suffix_automaton import SuffixAutomaton
+from docintake.llm.window_filter import screen_texts
 from docintake.llm.words import ALPHANUMERIC, Words, find_words
 from docintake.operators.arrow_stages import SharedModel
 from docintake.operators.frames import union_all
@@ -83,8 +85,6 @@ def _search(items: DataFrame, window: int, earlier: Column) -> Column:
 def _search_all(docs: DataFrame, shares: Sequence[DataFrame], window: int) -> DataFrame:
     """Each share of the items but the last gets a pass that stores only its hits, by the digest of their text."""
     no_findings, digest = F.lit(False), F.sha2("text", 256)
-    if len(shares) == 1:
-        return with_fields(docs, _search(shares[0], window, no_findings))
     key, found, task = (unused_name(docs, name) for name in ("digest", "found", "task"))
     passes = (docs.select("text", _search(share, window, no_findings).alias("found")) for share in shares[:-1])
     hits = [materialize(searched.where("found.n_hit > 0").select(digest.alias(key), "found")) for searched in passes]
@@ -94,6 +94,16 @@ def _search_all(docs: DataFrame, shares: Sequence[DataFrame], window: int) -> Da
     return with_fields(informed, _search(shares[-1], window, F.col(found))).drop(key, found, task)
 
 
+def _search_suspects(docs: DataFrame, screen: Column, shares: Sequence[DataFrame], window: int) -> DataFrame:
+    """Set the texts that the ``screen`` suspects aside for the automata. All others have no findings."""
+    name = unused_name(docs, "screen")
+    screened, verdict = docs.withColumn(name, screen), F.col(name)
+    suspects = materialize(screened.where(verdict.is_suspect).drop(name))
+    nothing = F.struct(verdict.n_words, F.lit(0), F.lit(0), F.array(), F.array()).cast(StructType.fromDDL(_FINDINGS))
+    cleared = with_fields(screened.where(~verdict.is_suspect), nothing).drop(name)
+    return cleared.union(_search_all(suspects, shares, window))
+
+
 def _without_spans(text: Column, spans: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), spans.getField("end"))
     ends = F.concat(spans.getField("start"), F.array(F.octet_length(text)))
@@ -123,7 +133,8 @@ def decontaminate(
     - ``contaminated``: whether something is hit and the hits cover ``max_coverage`` of the words or more.
 
     The benchmark is measured before it is broadcast. Up to ``bytes_per_automaton``, the corpus is read
-    once and not shuffled. A larger one is dealt over several automata, each of which reads the corpus.
+    once and not shuffled. A larger one is dealt over several automata. The corpus is then read twice,
+    and the automata get only the texts that a Bloom filter of all windows cannot clear.
     ``clean_text`` is not searched again, although the words on both sides of a cut now meet.
 
     A null or empty text has no words and is clean. Repeated documents are judged alike, and repeated
@@ -131,9 +142,14 @@ def decontaminate(
     named. With no items, everything is clean.
     """
     items = items.select(F.col("item_id").cast("string"), "text").where(F.isnotnull("text")).distinct()
-    n_automata = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_automaton))
-    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_automata))
-    searched = _search_all(spread_if_tiny(docs), [items.where(share == number) for number in range(n_automata)], window)
+    docs, item_bytes = spread_if_tiny(docs), items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if item_bytes <= bytes_per_automaton:
+        searched = with_fields(docs, _search(items, window, F.lit(False)))
+    else:
+        items, n_automata = materialize(items), math.ceil(item_bytes / bytes_per_automaton)
+        share = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_automata))
+        shares = [items.where(share == number) for number in range(n_automata)]
+        searched = _search_suspects(docs, screen_texts(items, window, item_bytes), shares, window)
     is_covered = F.col("n_hit") * max_coverage.denominator >= F.col("n_words") * max_coverage.numerator
     return searched.withColumns(
         {"clean_text": _without_spans(F.col("text"), F.col("spans")), "contaminated": (F.col("n_hit") > 0) & is_covered}

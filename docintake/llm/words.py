@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -95,3 +96,15 @@ def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     n_shingles = np.maximum(counts + missing - width + 1, 0)
     inside_texts = ranges(bounds_of(counts + missing)[:-1], n_shingles)
     return distinct_per_text(mix(combined[inside_texts]), bounds_of(n_shingles))
+
+
+def run_hashes(words: Words, lengths: Collection[int], width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the ``lengths`` up to ``width``, the hash of that many words from every position on.
+
+    It is the hash that :func:`shingle_sets` gives a text of just those words. Runs may span two texts.
+    """
+    combined = np.zeros(len(words.hashes) + 1, np.uint64)
+    for length in range(1, width + 1):
+        combined = combined[:-1] * _ODD_MULTIPLIER + words.hashes[length - 1 :]
+        if length in lengths:
+            yield length, mix(combined * pow(_ODD_MULTIPLIER, width - length, 2**64))

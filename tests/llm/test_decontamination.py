@@ -4,9 +4,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from docintake.llm import jobs, jobs_sql
 from docintake.llm.decontamination import decontaminate
+from docintake.llm.window_filter import screen_texts
 from tests.llm.support import ODD_TEXTS, ascii_lower, docs_of, plan_of, prose, with_clashing_columns
 from tests.support.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import frame
@@ -34,7 +36,7 @@ def search(text, items, window):
 
 
 @pytest.mark.parametrize(
-    ("window", "shortest", "bytes_per_automaton"), [(1, 1, 9999), (4, 1, 9999), (6, 3, 200), (7, 7, 9999)]
+    ("window", "shortest", "bytes_per_automaton"), [(1, 1, 9999), (4, 1, 9999), (6, 3, 200), (7, 7, 9999), (9, 5, 400)]
 )
 def test_hits_match_a_plain_search_also_with_several_automata(spark, window, shortest, bytes_per_automaton):
     draw = random.Random(window)
@@ -84,5 +86,43 @@ def test_the_corpus_is_searched_once_and_not_shuffled(spark):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+@pytest.mark.parametrize(("item_bytes", "is_sharp"), [(2000, True), (1, False)])
+def test_the_screen_suspects_every_window_even_when_it_is_overfull(spark, item_bytes, is_sharp):
+    items = [(length, " ".join(f"{word}{length}" for word in prose(length, length))) for length in (1, 2, 12, 13, 40)]
+    passages = [text.split()[cut : cut + 13] for _, text in items for cut in (0, 1)]
+    texts = [*ODD_TEXTS, *items[1][1].split(), *(" ".join(prose(seed, 200)) for seed in range(50))]
+    texts += [" ".join([*around, *passage, *around]).upper() for passage in passages for around in ([], prose(0, 9))]
+    screened = docs_of(spark, texts).withColumn("screen", screen_texts(items_of(spark, items), 13, item_bytes))
+    suspects = {doc_id for (doc_id,) in rows_of(screened.where("screen.is_suspect"), "doc_id")}
+    hit = {doc_id for doc_id, text in enumerate(texts) if search(text, items, 13)[1]}
+    assert len(hit) == 12 and (suspects == hit if is_sharp else suspects > hit)
+
+
+def test_many_automata_read_the_corpus_twice_and_give_what_one_gives(spark):
+    items = [(number, " ".join(prose(number, 20))) for number in range(8)]
+    texts = [*ODD_TEXTS, *(" ".join(prose(seed, 30) + prose(seed + 3, 15)) for seed in range(20))] * 2
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    plain = docs_of(spark, texts)
+    docs = with_clashing_columns(plain.mapInArrow(counting, plain.schema), "screen", "N_HIT", "found", "digest")
+    several = decontaminate(docs, items_of(spark, items), bytes_per_automaton=250)
+    rows = sorted(several.collect())
+    assert rows_read.value == 2 * len(texts)
+    single = decontaminate(docs, items_of(spark, items))
+    assert several.dtypes == single.dtypes and rows == sorted(single.collect())
+    assert sum(row.contaminated for row in rows) == 16
+
+
+def test_several_automata_take_an_empty_corpus_and_items_without_words(spark):
+    docs, wordless = docs_of(spark, ODD_TEXTS), items_of(spark, [(1, "?!"), (2, "...")])
+    assert set(rows_of(decontaminate(docs, wordless, bytes_per_automaton=3), "n_hit")) == {(0,)}
+    assert decontaminate(docs.limit(0), wordless.withColumn("text", F.lit("one")), bytes_per_automaton=3).isEmpty()
+
+
 def test_the_job_matches_its_sql(spark, data_dir):
     assert_matches_sql(jobs.benchmark_contamination(spark, data_dir), jobs_sql.BENCHMARK_HITS, data_dir)
