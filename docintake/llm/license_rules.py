@@ -15,6 +15,7 @@ CUES = (
     "distribut",
     "permission",
     "advertising",
+    "misrepresented",
     "domain",
     "commons",
     "gpl",
@@ -54,12 +55,22 @@ LICENSES = {
     "GPL-3.0": ("copyleft", rf"{_GPL} {_GNU_VERSION}3"),
     "GPL-2.0": ("copyleft", rf"{_GPL} {_GNU_VERSION}2"),
     "GPL": ("copyleft", _GPL),
+    "GFDL": ("copyleft", r"(?:gnu )?(?:free documentation license|gfdl)"),
+    "SSPL-1.0": ("copyleft", r"server side public license|sspl"),
+    "EUPL": ("copyleft", r"european union public license|eupl"),
+    "ODbL-1.0": ("copyleft", r"(?:open data commons )?open database license|odbl"),
+    "BUSL-1.1": ("proprietary", r"business source license|busl"),
+    "CDDL": ("weak_copyleft", r"common development and distribution license|cddl"),
+    "OFL": ("weak_copyleft", r"(?:sil )?(?:open font license|ofl)"),
     "MPL-2.0": ("weak_copyleft", rf"(?:mozilla public license|mpl) {_VERSION}2"),
     "EPL": ("weak_copyleft", r"eclipse public license|epl"),
     "Apache-2.0": ("permissive", rf"apache (?:software )?(?:license )?{_VERSION}2"),
     "BSD-4-Clause": ("permissive", r"bsd 4 clause|4 clause bsd|original bsd"),
     "BSD-3-Clause": ("permissive", r"bsd 3 clause|(?:3 clause|new|modified|revised) bsd"),
     "BSD-2-Clause": ("permissive", r"bsd 2 clause|(?:2 clause|simplified) bsd"),
+    "0BSD": ("permissive", r"0bsd|bsd zero clause|zero clause bsd"),
+    "BSL-1.0": ("permissive", r"boost software license|bsl 1 0"),
+    "Zlib": ("permissive", r"zlib"),
     "MIT": ("permissive", r"mit"),
     "ISC": ("permissive", r"isc"),
     "Unlicense": ("public_domain", r"unlicense"),
@@ -67,12 +78,21 @@ LICENSES = {
 UNNAMED_TERMS = {"All-Rights-Reserved": "proprietary", "Public-Domain": "public_domain"}
 
 _GRANTED = r"(?:licensed|released|distributed|published|provided|available|modify it)"
-_IN_PROSE = rf"(?:{_GRANTED} under|subject to|governed by) (?:the terms of )?(?:the |an? )?"
+_ARTICLE = r"(?:the |an? )?"
+_APPLIES = rf"(?:{_GRANTED} under|subject to|governed by)"
+_IN_PROSE = rf"{_APPLIES} (?:the terms of )?(?:(?:either|both) (?:of )?)?{_ARTICLE}"
 _UNDER = rf"(?:{_IN_PROSE}|^license |spdx license identifier )"
 
+# A sentence that grants several licences is cut before each further one, which then reads like a licence tag.
+GRANT = rf"\b{_UNDER}"
+DENIAL = rf"\b(?:not|never|no longer) (?:be |been )?{_GRANTED} under"
+_ANY_LICENSE = "|".join(spelling for _, spelling in LICENSES.values())
+BEFORE_FURTHER_LICENSE = rf" (?:and|or) (?:at your option )?(?:under )?{_ARTICLE}(?=(?:{_ANY_LICENSE})\b)"
+LICENSE_TAG = "license "
+
 # Sentence identifiers with their patterns. A sentence gets the first that it matches.
 SENTENCES = {
-    "Denial": rf"(?:not|never|no longer) (?:be |been )?{_GRANTED} under",
+    "Denial": DENIAL,
     **{f"Under:{name}": f"{_UNDER}(?:{spelling})" for name, (_, spelling) in LICENSES.items()},
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice (?:\\w+ ){0,4}shall be included",
@@ -82,6 +102,9 @@ SENTENCES = {
     "BsdBinary": "redistributions in binary form must reproduce",
     "BsdAdvertising": "all advertising materials mentioning features or use of this software",
     "BsdEndorsement": "be used to endorse or promote products derived from this software",
+    "ZlibGrant": "permission is granted to anyone to use this software for any purpose",
+    "ZlibOrigin": "the origin of this software must not be misrepresented",
+    "ZlibAltered": "altered source versions must be plainly marked",
     "Unencumbered": "free and unencumbered software released into the public domain",
     "PublicDomain": "(?:is in|placed in|released into|dedicated to) the public domain",
     "NoWarranty": "provided (?:\\w+ ){0,7}as is|on an as is basis|without any warranty",
@@ -98,6 +121,7 @@ RULES = (
     ("BSD-3-Clause", ("BsdGrant", "BsdSource", "BsdBinary", "BsdEndorsement")),
     ("BSD-2-Clause", ("BsdGrant", "BsdSource", "BsdBinary")),
     ("MIT", ("MitGrant", "MitNotice")),
+    ("Zlib", ("ZlibGrant", "ZlibOrigin", "ZlibAltered")),
     ("ISC", ("IscGrant",)),
     ("Unlicense", ("Unencumbered",)),
     *((name, (f"Under:{name}",)) for name in LICENSES),

@@ -33,6 +33,13 @@ def _normalised_sentences(lowered: Column) -> Column:
     return F.transform(with_cue, lambda sentence: F.trim(F.regexp_replace(sentence, r"[^\p{L}\d]+", " ")))
 
 
+def _one_per_license(sentence: Column) -> Column:
+    """The sentence, cut into several if it grants one licence and, or instead, another."""
+    tagged = F.regexp_replace(sentence, rules.BEFORE_FURTHER_LICENSE, f"\n{rules.LICENSE_TAG}")
+    is_grant = sentence.rlike(rules.GRANT) & ~sentence.rlike(rules.DENIAL)
+    return F.when(is_grant, F.split(tagged, "\n")).otherwise(F.array(sentence))
+
+
 def _identifier(sentence: Column) -> Column:
     patterns = rules.SENTENCES | {rules.UNKNOWN_SENTENCE: rules.LEGAL_WORDS}
     return F.coalesce(*(F.when(sentence.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in patterns.items()))
@@ -69,13 +76,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     - ``license_category``: the most restrictive of their categories; ``unrecognised`` if there is legal
       wording but no rule matches, so that a person can look at it; ``unstated`` if there is none.
 
+    Licences joined by "and" or "or" all count, so a choice between two gets the stricter category.
     A null or empty text is ``unstated``, with empty lists. Repeated rows are judged alike, and an empty
     table gives no rows. Only English wording is known.
     """
     sentences, no_names = F.col("license_sentences"), F.array().cast("array<string>")
     # The result column holds the lower-case text for one step, so that it is computed only once.
     lowered = spread_if_tiny(docs).withColumn("license_sentences", F.lower("text"))
-    identifiers = F.array_compact(F.transform(_normalised_sentences(sentences), _identifier))
+    statements = F.flatten(F.transform(_normalised_sentences(sentences), _one_per_license))
+    identifiers = F.array_compact(F.transform(statements, _identifier))
     identified = lowered.withColumn("license_sentences", F.when(_has_cue(sentences), identifiers).otherwise(no_names))
     has_wording = F.size(sentences) > 0
     matched = identified.withColumn("licenses", F.when(has_wording, _matched_licenses(sentences)).otherwise(no_names))

@@ -29,6 +29,10 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
 GPL = """# This program is free software; you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
 # the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
+ZLIB = """Permission is granted to anyone to use this software for any purpose, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original."""
 
 NOTICES = [
     (BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_NAMES, ["BSD-3-Clause"], "permissive"),
@@ -44,6 +48,20 @@ NOTICES = [
         "weak_copyleft",
     ),
     ("// SPDX-License-Identifier: Apache-2.0\nint main() {}", ["Apache-2.0"], "permissive"),
+    ("// SPDX-License-Identifier: MIT AND GPL-3.0-or-later\nint x;", ["MIT", "GPL-3.0"], "copyleft"),
+    (
+        "# SPDX-License-Identifier: (Apache-2.0 WITH LLVM-exception OR 0BSD) AND BUSL-1.1",
+        ["Apache-2.0", "0BSD", "BUSL-1.1"],
+        "proprietary",
+    ),
+    ("SPDX-License-Identifier: LicenseRef-Made-Up OR EUPL-1.2", ["EUPL"], "copyleft"),
+    ("Dual licensed under the MIT and GPL licenses.", ["MIT", "GPL"], "copyleft"),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license.", ["Apache-2.0", "MIT"], "permissive"),
+    ("Released under CC0 or, at your option, under the GFDL.", ["CC0-1.0", "GFDL"], "copyleft"),
+    ("This is not licensed under the MIT License or the GPL.", [], "unrecognised"),
+    ("An essay on the MIT and GPL licences.", [], "unrecognised"),
+    ("// Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    (ZLIB, ["Zlib"], "permissive"),
     ("Licence: GPLv3\nmore", ["GPL-3.0"], "copyleft"),
     ("Released under the MIT Licence. Art licensed under CC BY-NC-SA 4.0!", ["MIT", "CC-BY-NC-SA"], "non_commercial"),
     ("Text is available under the Creative Commons Attribution-ShareAlike License.", ["CC-BY-SA"], "copyleft"),
