@@ -7,7 +7,7 @@ import os
 import re
 import string
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -39,7 +39,9 @@ _WORDWISE_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# All that those steps do to a word of Latin-1 letters is to lower-case it and name each byte by a visible character.
+# The usual byte-level step ends a token at the same places, but gives the white space to the next word.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+# All that the former steps do to a Latin-1 word is to lower-case it and name each byte by a visible character.
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _INVISIBLE_BYTES = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
 
@@ -52,12 +54,50 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def _byte_kinds(definition: dict) -> bytes | None:
-    """The role of each byte in cutting texts into words, or None if this tokenizer needs whole texts."""
+def _neighbour_kinds(data: bytes, byte_kinds: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of the byte before each byte of ``data``, and its own."""
+    kinds = np.frombuffer((b" " + data).translate(byte_kinds), np.uint8)
+    return kinds[:-1], kinds[1:]
+
+
+def _split_dropping_blanks(byte_kinds: bytes, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    data, text_starts = joined_bytes(texts)
+    before, here = _neighbour_kinds(data, byte_kinds)
+    at_mark = (before == _LETTER) & (here == _MARK)
+    starts = np.flatnonzero(at_mark | (before == _BLANK) & (here != _BLANK))
+    ends = np.flatnonzero(at_mark | (before != _BLANK) & (here == _BLANK))
+    packed = np.frombuffer(data.translate(None, string.whitespace.encode()), np.uint8)
+    return as_binaries(packed, bounds_of(ends - starts)), np.searchsorted(starts, text_starts)
+
+
+def _split_keeping_blanks(byte_kinds: bytes, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    data, text_starts = joined_bytes(texts, gap=b"")
+    before, here = _neighbour_kinds(data + b" ", byte_kinds)
+    is_cut = (before == _LETTER) & (here == _MARK) | ((before == _LETTER) | (before == _MARK)) & (here == _BLANK)
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return as_binaries(np.frombuffer(data, np.uint8), cuts), np.searchsorted(cuts, text_starts)
+
+
+def _drops_blanks(definition: dict) -> bool:
+    normalizer, splitter = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
+    steps = normalizer.get("normalizers"), splitter.get("pretokenizers")
+    return steps == (_WORDWISE_NORMALIZERS, _WORDWISE_PRE_TOKENIZERS)
+
+
+def _keeps_blanks(definition: dict) -> bool:
+    return (
+        definition["normalizer"] is None
+        and _BYTE_LEVEL.items() <= (definition["pre_tokenizer"] or {}).items()
+        and not any(token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+    )
+
+
+def _word_splitter(definition: dict) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]] | None:
+    """What cuts texts into words and gives each text's bounds, or None if this tokenizer needs whole texts."""
     added = definition["added_tokens"]
     if (
-        (definition["normalizer"] or {}).get("normalizers") != _WORDWISE_NORMALIZERS
-        or (definition["pre_tokenizer"] or {}).get("pretokenizers") != _WORDWISE_PRE_TOKENIZERS
+        not (_drops_blanks(definition) or _keeps_blanks(definition))
         or definition["model"].get("dropout")
         or any(token["single_word"] or not re.fullmatch(r"[<\[][!-~]+", token["content"]) for token in added)
     ):
@@ -67,7 +107,7 @@ def _byte_kinds(definition: dict) -> bytes | None:
     for kind, characters in ((_BLANK, string.whitespace), (_LETTER, string.ascii_letters), (_MARK, marks)):
         for character in characters:
             kinds[ord(character)] = kind
-    return bytes(kinds)
+    return partial(_split_dropping_blanks if _drops_blanks(definition) else _split_keeping_blanks, bytes(kinds))
 
 
 class _WordMemo:
@@ -118,7 +158,8 @@ class DocumentEncoder:
         self._end_id = end_id
         self._definition = read_bytes(path).decode()
         self._plain_specials = plain_specials
-        self._byte_kinds = _byte_kinds(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._split, self._lowers_words = _word_splitter(definition), _drops_blanks(definition)
 
     @cached_property
     def _memo(self) -> _WordMemo:
@@ -137,7 +178,7 @@ class DocumentEncoder:
 
         Null counts as the empty text.
         """
-        encode = self._encode_by_word if self._byte_kinds else self._encode_whole
+        encode = self._encode_by_word if self._split else self._encode_whole
         for portion in portions(texts):
             ids, bounds = encode(texts[portion])
             ended = np.insert(ids, bounds[1:], self._end_id).astype(ID_TYPE, copy=False)
@@ -154,20 +195,10 @@ class DocumentEncoder:
         (ids, starts, counts), uses = self._memo(distinct.dictionary), distinct.indices.to_numpy()
         return ids[ranges(starts[uses], counts[uses])], bounds_of(counts[uses])[word_bounds]
 
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        data, text_starts = joined_bytes(texts)
-        kinds = np.frombuffer((b" " + data).translate(self._byte_kinds), np.uint8)
-        before, here = kinds[:-1], kinds[1:]
-        at_mark = (before == _LETTER) & (here == _MARK)
-        starts = np.flatnonzero(at_mark | (before == _BLANK) & (here != _BLANK))
-        ends = np.flatnonzero(at_mark | (before != _BLANK) & (here == _BLANK))
-        packed = np.frombuffer(data.translate(None, string.whitespace.encode()), np.uint8)
-        return as_binaries(packed, bounds_of(ends - starts)), np.searchsorted(starts, text_starts)
-
     def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
         model = self._tokenizer.model
         for word in words:
-            if not _LATIN_WORD.fullmatch(word):
+            if not (self._lowers_words and _LATIN_WORD.fullmatch(word)):
                 yield self._tokenizer.encode(word, add_special_tokens=False).ids
                 continue
             symbols = word.lower()

@@ -36,9 +36,9 @@ class Words:
     text_starts: np.ndarray
 
 
-def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """All texts with a space after each, null as empty, and the bounds of each text in these bytes."""
-    spaced = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" ")
+def joined_bytes(texts: pa.Array, gap: bytes = b" ") -> tuple[bytes, np.ndarray]:
+    """All texts with ``gap`` after each, null as empty, and the bounds of each text in these bytes."""
+    spaced = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", gap)
     bounds = bounds_of(pc.binary_length(spaced).to_numpy())
     return spaced.buffers()[2][: bounds[-1]].to_pybytes(), bounds
 

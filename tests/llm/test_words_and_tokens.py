@@ -2,13 +2,13 @@
 
 import os
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from docintake.llm import arrays, tokenizing
 from docintake.llm.jobs import default_encoder
@@ -28,6 +28,16 @@ def encoder():
     return default_encoder()
 
 
+@pytest.fixture(scope="module")
+def byte_level():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return Tokenizer.from_file(path), DocumentEncoder(path, 7)
+
+
+def whole_text_ids(tokenizer, given_texts):
+    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for text in given_texts]
+
+
 def encoded(encoder, given_texts):
     portions = encoder(pa.array(given_texts, pa.string()))
     return [ids[start:end].tolist() for _, ids, bounds in portions for start, end in pairwise(bounds)]
@@ -62,11 +72,36 @@ def test_every_latin_letter_and_the_stored_documents_encode_exactly(data_dir, mo
     assert encoded(default_encoder(), given_texts) == list(map(token_ids, given_texts))
 
 
-def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer = Tokenizer.from_file(path)
-    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for text in ODD_TEXTS]
-    assert encoded(DocumentEncoder(path, 7), ODD_TEXTS) == expected
+@quick
+@given(texts)
+def test_a_tokenizer_that_keeps_white_space_also_encodes_exactly(byte_level, given_texts):
+    tokenizer, encoder = byte_level
+    assert encoded(encoder, given_texts) == whole_text_ids(tokenizer, given_texts)
+
+
+def test_white_space_is_kept_between_any_neighbours_and_in_the_stored_documents(byte_level, data_dir):
+    tokenizer, encoder = byte_level
+    neighbours = map("".join, product([*"a1.'é \n\u00a0", "'s", "<|endoftext|>"], repeat=4))
+    given_texts = [*ODD_TEXTS, *neighbours, *(row["text"] for row in stored_rows(data_dir, "documents"))]
+    assert encoded(encoder, given_texts) == whole_text_ids(tokenizer, given_texts)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Strip()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.ByteLevel(add_prefix_space=True)),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("<gap>", rstrip=True)]),
+        lambda tokenizer: tokenizer.add_tokens(["one two"]),
+    ],
+    ids=["stripped", "prefixed", "token that eats blanks", "token of two words"],
+)
+def test_a_tokenizer_whose_words_affect_each_other_gets_whole_texts(byte_level, change, tmp_path):
+    tokenizer, path = Tokenizer.from_str(byte_level[0].to_str()), str(tmp_path / "changed.json")
+    change(tokenizer)
+    tokenizer.save(path)
+    given_texts = [*ODD_TEXTS, "one two, <gap>  three "]
+    assert encoded(DocumentEncoder(path, 7), given_texts) == whole_text_ids(tokenizer, given_texts)
 
 
 def test_a_text_cannot_forge_a_special_id_if_specials_are_plain():
