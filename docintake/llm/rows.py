@@ -15,7 +15,7 @@ from docintake.operators.skew import join_lookup, spread
 from docintake.session import materialize, materialize_and_measure
 
 _TINY_INPUT_PER_CORE = 4 << 20
-_MAX_BROADCAST_IDS = 4_000_000
+_MAX_BROADCAST_CELLS = 4_000_000
 
 
 def spread_if_tiny(frame: DataFrame) -> DataFrame:
@@ -82,11 +82,17 @@ def one_row_per_id(frame: DataFrame, id_column: str, order: Sequence[str]) -> Da
 def filter_by_ids(frame: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` join on the only column of ``ids``, a bigint.
 
-    The ids are counted first. Up to a few million are broadcast, so that no text moves; more are shuffled.
+    The ids become a bitmap, whose 64-bit cells are counted. Up to four million, enough for a quarter of a
+    billion consecutive ids, are broadcast, so that no text moves; more are shuffled.
     """
-    stored, count = materialize_and_measure(ids, rows=F.count("*"))
-    lookup = F.broadcast(stored) if count["rows"] <= _MAX_BROADCAST_IDS else stored
-    return frame.join(lookup, frame[ids.columns[0]] == lookup[0], how)
+    [name] = ids.columns
+    cells = ids.groupBy(F.shiftright(name, 6).alias("cell"))
+    bits = F.bit_or(F.expr(f"shiftleft(1L, int({name} & 63))")).alias("bits")
+    bitmap, count = materialize_and_measure(cells.agg(bits), cells=F.count("*"))
+    lookup = F.broadcast(bitmap) if count["cells"] <= _MAX_BROADCAST_CELLS else bitmap
+    own = frame[name].cast("long")
+    is_marked = F.getbit(lookup["bits"], own.bitwiseAND(63).cast("int")) == 1
+    return frame.join(lookup, (F.shiftright(own, 6) == lookup["cell"]) & is_marked, how)
 
 
 def group_copies(rows: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def test_chains_thresholds_and_odd_texts(spark):
 )
 def test_large_loose_families_lose_no_link_between_tiles(spark, with_settings, monkeypatch, width, threshold, settings):
     with_settings(settings)
-    monkeypatch.setattr(rows, "_MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(rows, "_MAX_BROADCAST_CELLS", 0)
     draw, footer = random.Random(5), prose(0, 25)
     families = [prose(seed, 45) + footer for seed in (1, 1, 2, 3)]
     texts = [" ".join(edited(draw.choice(families), draw, draw.randrange(5), "xy")) for _ in range(400)]
