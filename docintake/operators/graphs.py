@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docintake.operators.frames import union_all
-from docintake.operators.skew import join_lookup
+from docintake.operators.skew import fits_broadcast, join_lookup
 from docintake.session import materialize, materialize_and_measure
 
+# Look-ups in one broadcast table share a stage, so several cost hardly more than one.
+_BROADCAST_HOPS = 3
+
 
 def _look_ahead(rows: DataFrame, nodes: DataFrame, pointer: str, scope: Sequence[str], *fields: str) -> DataFrame:
     """Add the struct ``ahead``: the ``fields`` of the node that ``pointer`` names, or null if there is none."""
@@ -24,6 +27,18 @@ def _look_ahead(rows: DataFrame, nodes: DataFrame, pointer: str, scope: Sequence
     return join_lookup(rows, targets, [*scope, pointer], "left", spread_by=rows.columns)
 
 
+def _hop(rows: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Extend each row's chain by the ``known`` one of its ``top``. A chain that has ended stays as it is."""
+    ahead = F.col("ahead")
+    return _look_ahead(rows, known, "top", scope, "top", "depth", "status").select(
+        *scope,
+        "id",
+        F.coalesce(ahead.top, "top").alias("top"),
+        (F.col("depth") + F.coalesce(ahead.depth, F.lit(0))).alias("depth"),
+        F.when(ahead.isNull(), "orphaned").otherwise(ahead.status).alias("status"),
+    )
+
+
 def follow_parents(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Follow ``parent`` from every node's ``id``; ids count within their ``scope`` columns only.
 
@@ -31,7 +46,7 @@ def follow_parents(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     parent that is no node, and ``cyclic`` if it never ends. Unless it is cyclic, ``top`` is that last
     id and ``depth`` the number of steps to it.
     """
-    is_root, is_open, ahead = F.col("parent").isNull(), F.col("status").isNull(), F.col("ahead")
+    is_root, is_open = F.col("parent").isNull(), F.col("status").isNull()
     start = nodes.select(
         *scope,
         "id",
@@ -44,14 +59,9 @@ def follow_parents(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     previous_count = None
     # Every chain with an end settles at least one node per pass, so whatever stops shrinking is cyclic.
     while count["open"] and count != previous_count:
-        known = union_all([*settled, current])
-        advanced = _look_ahead(current.where(is_open), known, "top", scope, "top", "depth", "status").select(
-            *scope,
-            "id",
-            F.coalesce(ahead.top, "top").alias("top"),
-            (F.col("depth") + F.coalesce(ahead.depth, F.lit(0))).alias("depth"),
-            F.when(ahead.isNull(), "orphaned").otherwise(ahead.status).alias("status"),
-        )
+        known, advanced = union_all([*settled, current]), current.where(is_open)
+        for _ in range(_BROADCAST_HOPS if fits_broadcast(known) else 1):
+            advanced = _hop(advanced, known, scope)
         settled.append(current.where(~is_open))
         previous_count = count
         current, count = materialize_and_measure(advanced, open=F.count_if(is_open))

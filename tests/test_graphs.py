@@ -37,7 +37,9 @@ def ancestry(parents, node):
     return seen, node
 
 
-def test_follow_parents(spark, parents):
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_follow_parents(spark, parents, with_settings, broadcast_bytes):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     result = graphs.follow_parents(frame(spark, "id bigint, parent bigint", parents.items())).collect()
     assert sorted(row.id for row in result) == sorted(parents)
     for row in result:
