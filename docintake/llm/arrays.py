@@ -57,8 +57,12 @@ def smallest_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.n
 
 
 def portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of about two megabytes each. A text is never cut, however long it is."""
-    before = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    """Consecutive slices of about two megabytes of texts or lists of numbers. None is cut, however long it is."""
+    if pa.types.is_list(texts.type):
+        sizes = pc.multiply(pc.list_value_length(texts), texts.type.value_type.byte_width)
+    else:
+        sizes = pc.binary_length(texts)
+    before = bounds_of(sizes.fill_null(0).to_numpy())[:-1]
     return (slice(*ends) for ends in pairwise([*runs(before // _PORTION_BYTES)[0].tolist(), len(texts)]))
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docintake.llm.bpe import ByteLevelBpe, decode_ids, encode_texts
 from docintake.llm.chat import ChatTemplate
 from docintake.llm.decontamination import decontaminate
 from docintake.llm.embedding_dedup import embedding_groups
+from docintake.llm.fill_in_middle import fill_in_middle, restore_texts
+from docintake.llm.importance import resample
 from docintake.llm.jaccard_join import jaccard_groups
 from docintake.llm.licenses import scan_licenses
 from docintake.llm.packing import pack_documents
@@ -20,6 +23,7 @@ from docintake.sources.tables import table_path
 
 END_ID = 1
 N_SHARDS = 16
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 # Harmful text is worse to train on than useless text.
 TOXIC, JUNK, CLEAN = range(3)
 
@@ -109,6 +113,35 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_texts(spark, data_dir), default_encoder()).drop("ids")
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and a digest of its byte-level BPE ids, and a digest of the text they decode to."""
+    vocabulary = ByteLevelBpe(default_tokenizer_path(BYTE_LEVEL_TOKENIZER))
+    return decode_ids(encode_texts(_texts(spark, data_dir), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how it is cut for fill-in-the-middle training, with digests of the output and of its inverse."""
+    return restore_texts(fill_in_middle(_texts(spark, data_dir))).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much it resembles ``benchmark``, and its rank if it is among the tenth that is drawn."""
+    return resample(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted ``chats`` back into counts and digests per conversation, to hold against their source.
 

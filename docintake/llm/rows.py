@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from docintake.functions.arrays import apply
 from docintake.llm.arrays import portions
 from docintake.operators.skew import join_lookup, spread
 from docintake.session import materialize, materialize_and_measure
@@ -38,7 +39,7 @@ def over_texts(function: Callable[..., Sequence], returns: str) -> Callable[...,
     spark_type = StructType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(*columns: pa.Array) -> pa.Array:
+    def in_portions(*columns: pa.Array) -> pa.Array:
         results = [pa.array([], arrow_type)]
         for portion in portions(columns[0]):
             values = function(*(column[portion] for column in columns))
@@ -46,9 +47,16 @@ def over_texts(function: Callable[..., Sequence], returns: str) -> Callable[...,
             results.append(pa.StructArray.from_arrays(arrays, fields=list(arrow_type)))
         return pa.concat_arrays(results)
 
-    apply.__name__ = function.__name__
+    in_portions.__name__ = function.__name__
     # Without the mark, Spark would repeat the call for every field and filter that uses its result.
-    return F.arrow_udf(apply, spark_type).asNondeterministic()
+    return F.arrow_udf(in_portions, spark_type).asNondeterministic()
+
+
+def seeded_draws(seed: int, id_column: str, count: int) -> Column:
+    """Up to eight unsigned 32-bit numbers: the start of the SHA-256 of ``seed:id``, where a null id is empty."""
+    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col(id_column).cast("string")), 256)
+    numbers = ", ".join(f"bigint(conv(substr(digest, {8 * place + 1}, 8), 16, 10))" for place in range(count))
+    return apply(f"digest -> array({numbers})", digest)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

@@ -49,9 +49,9 @@ _BLANK, _LETTER, _MARK, _OTHER = range(4)
 _MEMO_SLOTS, _MEMO_WORD_BYTES, _MEMO_IDS = 1 << 20, 23, 7
 
 
-def default_tokenizer_path() -> str:
-    """The default vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+def default_tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
+    """The vocabulary file ``name`` in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _neighbour_kinds(data: bytes, byte_kinds: bytes) -> tuple[np.ndarray, np.ndarray]:
