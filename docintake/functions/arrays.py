@@ -20,6 +20,16 @@ def apply(function: str | Callable[..., Column], *arguments: Column | str) -> Co
     return caller(*singletons, function)[0]
 
 
+def repeat_sql(start: str, step: str, until: str) -> str:
+    """SQL for a loop within one row: ``state`` begins as ``start`` and becomes ``step`` until the condition holds.
+
+    A fold cannot stop early, so the steps come in runs of growing length, and runs after the end are skipped.
+    """
+    run = f"aggregate(array_repeat(0, n_steps), state, (state, _) -> if({until}, state, {step}))"
+    lengths = ", ".join(str(4**power) for power in range(1, 16))
+    return f"aggregate(array({lengths}), {start}, (state, n_steps) -> if({until}, state, {run}))"
+
+
 def softmax(logits: Column) -> Column:
     """Probabilities from logits, in double precision and without overflow."""
     odds = apply("(logits, top) -> transform(logits, logit -> exp(double(logit) - top))", logits, F.array_max(logits))

@@ -11,6 +11,7 @@ LABEL_MARKER = "photos"
 SCANS_FOLDER = "scans/"
 IMAGE_SUFFIX = ".jpg"
 _LONGEST_NAME_HINT = 80
+_GLOB_PART = re.compile(r"\{(?P<choices>[^{}]*)\}|\[(?P<members>[^\[\]]+)\]|\\?.", re.DOTALL)
 
 
 def unescape(path: Column) -> Column:
@@ -48,14 +49,27 @@ def is_hidden(path: Column) -> Column:
     return path.rlike(r"(\A|/)[_.]")
 
 
+def name_matches(path: Column, glob: str) -> Column:
+    """Whether the last segment matches a pattern with ``*``, ``?``, ``[a-z]``, ``[!a-z]`` and ``{jpg,png}``."""
+
+    def translate(part: re.Match) -> str:
+        if part["choices"] is not None:
+            return f"(?:{'|'.join(_GLOB_PART.sub(translate, choice) for choice in part['choices'].split(','))})"
+        if part["members"]:
+            return f"[{re.sub('^!', '^', part['members'])}]"
+        return {"*": ".*", "?": "."}.get(part[0]) or re.escape(part[0][-1])
+
+    return file_name(path).rlike(rf"(?s)\A{_GLOB_PART.sub(translate, glob)}\z")
+
+
 def skip_reason(path: Column, length: Column, suffix: str = IMAGE_SUFFIX) -> Column:
     """Why the image ingest leaves a file out: ``hidden``, ``suffix`` or ``empty``; null if it takes it."""
     return F.when(is_hidden(path), "hidden").when(~path.endswith(suffix), "suffix").when(length == 0, "empty")
 
 
-def in_subfolder(name: Column) -> Column:
-    """``name`` below one of 256 subfolders, chosen by its digest, so that no folder has to hold all files."""
-    return F.concat(F.substring(F.sha2(name, 256), 1, 2), F.lit("/"), name)
+def in_subfolder(name: Column, by: Column | None = None) -> Column:
+    """``name`` below one of 256 subfolders, so that no folder has to hold all files. Equal ``by`` share one."""
+    return F.concat(F.substring(F.sha2(name if by is None else by.cast("string"), 256), 1, 2), F.lit("/"), name)
 
 
 def safe_path(untrusted_name: Column, *key: Column | str) -> Column:

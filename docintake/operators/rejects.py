@@ -12,12 +12,18 @@ from docintake.session import materialize_and_measure, new_folder
 _LOG = logging.getLogger("docintake")
 
 
-def report(rejects: DataFrame, folder: str | None = None) -> None:
-    """Write ``rejects`` to the new ``folder``, by default below the shared one, and warn if there are any."""
+def warn(count: int, folder: str) -> None:
+    """Log how many rejects lie in ``folder``, if there are any."""
+    if count:
+        _LOG.warning("%d rows could not be used in full; they are listed in %s", count, folder)
+
+
+def report(rejects: DataFrame, folder: str | None = None) -> int:
+    """Write ``rejects`` to the new ``folder``, by default below the shared one, and warn of and return their number."""
     folder, observation = folder or new_folder(rejects.sparkSession, "rejects"), Observation()
     rejects.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
-    if count := observation.get["rows"]:
-        _LOG.warning("%d rows could not be used in full; they are listed in %s", count, folder)
+    warn(count := observation.get["rows"], folder)
+    return count
 
 
 def set_aside(frame: DataFrame, folder: str | None = None, reason: str = "error") -> DataFrame:

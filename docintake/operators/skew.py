@@ -50,6 +50,19 @@ def spread(frame: DataFrame, *keep_together: str, small_per_core: int = _SMALL_I
     return frame.repartition(cores, *keep_together)
 
 
+def bitmap_place(own_id: Column) -> tuple[Column, Column]:
+    """Which 64-bit word of a bitmap stands for an id, and a word with just its bit set."""
+    own_id = own_id.cast("long")
+    return F.shiftright(own_id, 6), F.call_function("shiftleft", F.expr("1L"), own_id.bitwiseAND(63).cast("int"))
+
+
+def id_bitmap(ids: DataFrame) -> tuple[DataFrame, dict]:
+    """The only column of ``ids`` as stored rows of ``_word`` and ``_bits``, with their count and ``first`` word."""
+    word, bit = bitmap_place(ids[0])
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return materialize_and_measure(words, words=F.count("*"), first=F.min("_word"))
+
+
 def keep_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The heavy ``rows`` whose id is in the only column of ``ids``, picked where they are read.
 
@@ -59,10 +72,7 @@ def keep_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     [name] = ids.columns
     if fits_broadcast(ids):
         return rows.join(F.broadcast(ids), name, "left_semi")
-    word, bit = F.shiftright(name, 6), F.expr(f"shiftleft(1L, int({name} & 63))")
-    bitmap, found = materialize_and_measure(
-        ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), words=F.count("*"), first=F.min("_word")
-    )
+    (word, bit), (bitmap, found) = bitmap_place(F.col(name)), id_bitmap(ids)
     # New ids are mostly higher than old ones, so this bound lets the scan skip the history.
     rows = rows.where(F.col(name) >= (found["first"] or 0) * 64)
     is_folded = found["words"] > _MAX_BITMAP_WORDS

@@ -5,9 +5,8 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from functools import cached_property
 
-from pyarrow import NativeFile, fs
+from pyarrow import ArrowException, NativeFile, fs
 from pyspark.sql import DataFrame
 
 from docintake.operators.arrow_stages import expand_rows
@@ -18,13 +17,28 @@ from docintake.sources import hadoop_fs
 
 _URI = re.compile(r"(?:(\w[\w+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 _HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_MOUNTS: dict[str, fs.FileSystem] = {}
+
+
+def mount(prefix: str, filesystem: fs.FileSystem) -> None:
+    """From now on, reach all locations below ``prefix`` through the root of this Arrow ``filesystem``.
+
+    Loose files do not go through Hadoop. This is the way to storage that Arrow cannot open by its name,
+    such as ``viewfs://``, or that needs credentials. The file system travels with the tasks that use it.
+    """
+    _MOUNTS[f"{prefix.rstrip('/')}/"] = filesystem
 
 
 def _open_location(location: str) -> tuple[fs.FileSystem, str]:
+    if prefix := max((prefix for prefix in _MOUNTS if f"{location}/".startswith(prefix)), default=None):
+        return _MOUNTS[prefix], location[len(prefix) :]
     scheme, authority, path = _URI.fullmatch(location).groups()
     if scheme in (None, "file"):
         return fs.LocalFileSystem(), path
-    filesystem, root = fs.FileSystem.from_uri(f"{_HADOOP_SCHEMES.get(scheme, scheme)}://{authority or ''}/")
+    try:
+        filesystem, root = fs.FileSystem.from_uri(f"{_HADOOP_SCHEMES.get(scheme, scheme)}://{authority or ''}/")
+    except (ArrowException, OSError) as error:
+        raise ValueError(f"Arrow cannot open {location}; give loose_files.mount a file system for it.") from error
     return filesystem, root.rstrip("/") + path
 
 
@@ -39,11 +53,7 @@ class Folder:
     """A folder on shared storage as a task sees it. It refuses paths that lead out of it."""
 
     def __init__(self, location: str) -> None:
-        self._location = location
-
-    @cached_property
-    def _root(self) -> tuple[fs.FileSystem, str]:
-        return _open_location(self._location)
+        self._root = _open_location(location)
 
     def locate(self, path: str) -> tuple[fs.FileSystem, str]:
         """The file system and the full path of the relative ``path``."""
@@ -52,6 +62,26 @@ class Folder:
         filesystem, root = self._root
         return filesystem, posixpath.join(root, path)
 
+    def describe(self, path: str) -> fs.FileInfo:
+        """The type, size and modification time of one entry."""
+        filesystem, entry = self.locate(path)
+        return filesystem.get_file_info(entry)
+
+    def has(self, path: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self.describe(path).type != fs.FileType.NotFound
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries directly in the folder, without hidden ones."""
+        return [entry.base_name for entry in _visible_entries(*self._root)]
+
+    def sizes(self, path: str) -> list[tuple[str, int]]:
+        """The path and size of the file ``path``, or of each visible file directly in that subfolder."""
+        if (entry := self.describe(path)).is_file:
+            return [(path, entry.size)]
+        entries = _visible_entries(*self.locate(path))
+        return [(f"{path}/{entry.base_name}", entry.size) for entry in entries if entry.is_file]
+
     def open(self, path: str) -> NativeFile:
         """One file, opened for reading at any position."""
         filesystem, source = self.locate(path)
@@ -67,7 +97,7 @@ class Folder:
         filesystem, target = self.locate(path)
         draft = target
         # Object stores publish a file only once it is complete; elsewhere a rename does that.
-        if filesystem.type_name in ("local", "hdfs"):
+        if getattr(filesystem, "base_fs", filesystem).type_name in ("local", "hdfs"):
             filesystem.create_dir(posixpath.dirname(target))
             draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.part")
         with filesystem.open_output_stream(draft, compression=None) as file:
@@ -76,6 +106,11 @@ class Folder:
             filesystem.move(draft, target)
 
 
+def _visible_entries(filesystem: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    entries = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    return sorted((entry for entry in entries if entry.base_name[0] not in "_."), key=lambda entry: entry.base_name)
+
+
 def write_files(files: DataFrame, folder: str, path: str = "path", content: str = "content") -> DataFrame:
     """Write each row's ``content`` to its relative ``path`` now, and return the rows without the content.
 
@@ -99,3 +134,18 @@ def read_files(listing: DataFrame, folder: str, path: str = "path") -> DataFrame
         yield (None if path is None else source.read(path),)
 
     return expand_rows(spread(listing), read_file, [path], "content binary", listing.columns)
+
+
+def open_files(listing: DataFrame, folder: str) -> DataFrame:
+    """Add ``modification_time``, ``length`` and ``content`` to each ``path``, or an ``error`` if it cannot be read."""
+    source = Folder(hadoop_fs.qualified(listing.sparkSession, folder))
+
+    def open_file(path: str):
+        try:
+            content = source.read(path)
+            return [(source.describe(path).mtime, len(content), content, None)]
+        except (OSError, ValueError) as error:
+            return [(None, None, None, str(error))]
+
+    returns = "modification_time timestamp, length bigint, content binary, error string"
+    return expand_rows(listing, open_file, ["path"], returns, listing.columns)

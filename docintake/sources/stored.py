@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +33,13 @@ class _Load(NamedTuple):
 
 
 class AppendTable:
-    """A table to which each load adds rows."""
+    """A table to which each load adds rows. With a ``schema``, it can be read before it has any."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = hadoop_fs.qualified(spark, path)
-        self._schema: StructType | None = None
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        self._spark, self._path = spark, hadoop_fs.qualified(spark, path)
+        self._schema, self._partition_by = schema, partition_by
 
     def n_loads(self) -> int:
         """How many loads have been finished. Their numbers have no gaps, so a few probes find the last."""
@@ -63,7 +64,8 @@ class AppendTable:
             hadoop_fs.mark_finished(self._spark, f"{attempts}/{number}")
         holds_from, content = self._content(rows, number)
         writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._path}/{number:08d}/{number:08d}-{holds_from:08d}-{name}-{uuid.uuid4().hex}")
+        folder = f"{self._path}/{number:08d}/{number:08d}-{holds_from:08d}-{name}-{uuid.uuid4().hex}"
+        writer.partitionBy(*self._partition_by).parquet(folder)
         self._schema = content.schema
         return True
 
@@ -71,9 +73,10 @@ class AppendTable:
         return number, rows
 
     def _read(self, loads: list[_Load]) -> DataFrame:
-        if not loads:
+        if not loads and not self._schema:
             raise FileNotFoundError(f"Nothing has been loaded into {self._path}.")
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        reader = self._spark.read.option("ignoreInvalidPartitionPaths", "true")
+        reader = reader.schema(self._schema) if self._schema else reader
         return reader.parquet(*(hadoop_fs.literal(f"{self._path}/{load.number:08d}/{load.folder}") for load in loads))
 
     def _load_at(self, number: int) -> _Load | None:

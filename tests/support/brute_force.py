@@ -1,7 +1,8 @@
-"""Table extraction by its definition, pixel by pixel."""
+"""Table extraction by its definition, pixel by pixel, and JSON profiles value by value."""
 
 import hashlib
 import itertools
+import json
 import string
 
 import numpy as np
@@ -118,3 +119,31 @@ def resized(raster, width, height):
 def tensor(raster, width, height):
     means, deviations = np.reshape([0.485, 0.456, 0.406], (3, 1, 1)), np.reshape([0.229, 0.224, 0.225], (3, 1, 1))
     return (resized(raster, width, height) / 255 - means) / deviations
+
+
+def json_profile(lines):
+    """Path, type, values, records and extreme integers of all ``lines`` that are JSON objects."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def values(path, value):
+        names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", float: "number"}
+        yield path, names.get(type(value)) or ("integer" if -(2**63) <= value < 2**63 else "number"), value
+        for name, member in value.items() if isinstance(value, dict) else ():
+            yield from values(path + "." + "".join("\\" * (mark in "\\.[") + mark for mark in name), member)
+        for element in value if isinstance(value, list) else ():
+            yield from values(path + "[]", element)
+
+    found = {}
+    for number, line in enumerate(lines):
+        try:
+            record = json.loads(line, parse_constant=refuse)
+        except ValueError:
+            continue
+        for path, kind, value in values("$", record) if isinstance(record, dict) else ():
+            found.setdefault((path, kind), []).append((number, value if kind == "integer" else 0))
+    for (path, kind), uses in found.items():
+        numbers, integers = zip(*uses)
+        extremes = (min(integers), max(integers)) if kind == "integer" else (None, None)
+        yield path, kind, len(uses), len(set(numbers)), *extremes

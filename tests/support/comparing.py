@@ -59,3 +59,8 @@ def assert_matches_sql(frame, sql, data_dir):
         answer = connection.execute(sql)
         assert frame.columns == [column[0] for column in answer.description]
         assert_rows(frame, answer.fetchall())
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()

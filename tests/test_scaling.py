@@ -18,14 +18,10 @@ from docintake.plans import mail_api, pages, posts, reports, tables, tables_sql
 from docintake.sources import hadoop_fs
 from docintake.sources.loose_files import Folder, write_files
 from docintake.sources.stored import MergeTable
-from tests.support.comparing import assert_rows, rows_of, sql_rows
+from tests.support.comparing import assert_rows, plan_of, rows_of, sql_rows
 from tests.support.tables import frame
 
 
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, with_settings, how):
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
