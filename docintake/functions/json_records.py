@@ -13,13 +13,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docintake.functions.arrays import apply
+
 _TAG = "s"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
-
-
-def _tagged(text: str) -> Column:
+# Spark can skip a value of any depth, but can copy only one of up to a thousand levels.
+_DEEPEST_COPY, _LEVELS_KEPT = 1000, 500
+_UP_TO_BRACKET = r'(?s)\G(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)*+[\[\]{}]'
+
+
+def shallow(text: str) -> Column:
+    """The valid JSON container in the column ``text``, with every container below 500 levels left empty."""
+    opens = "right(piece, 1) IN ('[', '{')"
+    keep_upper_levels = f"""pieces -> aggregate(
+        pieces,
+        struct(1 AS at, 0 AS depth, 1 AS uncopied, '' AS kept),
+        (so_far, piece) -> struct(
+            so_far.at + 1 AS at,
+            so_far.depth + if({opens}, 1, -1) AS depth,
+            if(so_far.depth > {_LEVELS_KEPT}, so_far.at + 1, so_far.uncopied) AS uncopied,
+            CASE WHEN so_far.depth = {_LEVELS_KEPT} AND {opens}
+                THEN so_far.kept || array_join(slice(pieces, so_far.uncopied, so_far.at + 1 - so_far.uncopied), '')
+                WHEN so_far.depth = {_LEVELS_KEPT + 1} AND NOT {opens} THEN so_far.kept || right(piece, 1)
+                ELSE so_far.kept END AS kept
+        ),
+        so_far -> so_far.kept || array_join(slice(pieces, so_far.uncopied, size(pieces)), '')
+    )"""
+    return apply(keep_upper_levels, F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0))
+
+
+def _tagged(text: Column | str) -> Column:
     return F.regexp_replace(text, _STRING, f'"{_TAG}$1')
 
 
@@ -33,7 +58,7 @@ def _fields(keys: Sequence[str], prefix: str = "") -> str:
     return ", ".join(f"`{prefix}{key}`: {kind}" for key, kind in types.items())
 
 
-def _parse_to_the_end(text: str, *fields: str) -> Column:
+def _parse_to_the_end(text: Column | str, *fields: str) -> Column:
     """The ``items`` of a list of ``text`` and an end mark, and the ``fault`` if anything could not be read.
 
     On its own, the parser ignores whatever follows the first value. Inside a list it has to read on to
@@ -44,16 +69,27 @@ def _parse_to_the_end(text: str, *fields: str) -> Column:
     return F.from_json(wrapped, schema, _OPTIONS | {"columnNameOfCorruptRecord": "fault"})
 
 
+def _ends_well(parsed: Column) -> Column:
+    return (F.size(parsed["items"]) == 2) & F.get(parsed["items"], 1)["_end"].isNotNull()
+
+
 def with_json_object(frame: DataFrame, text: str, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the struct ``name`` with the values of ``keys``; null unless the column ``text`` is exactly one object."""
-    parsed, items = F.col(name), F.col(name)["items"]
-    ends_well = (F.size(items) == 2) & F.get(items, 1)["_end"].isNotNull()
+    """Add the struct ``name`` with the values of ``keys``; null unless the column ``text`` is exactly one object.
+
+    A wanted value that is too deep to copy comes :func:`shallow`, which costs nothing in its upper levels.
+    """
+    parsed = F.col(name)
+    without_openings = F.replace(F.replace(F.col(text), F.lit("[")), F.lit("{"))
+    n_openings = F.octet_length(text) - F.octet_length(without_openings)
+    may_be_deep = (F.octet_length(text) >= _DEEPEST_COPY) & (n_openings >= _DEEPEST_COPY)
+    first_parse = _parse_to_the_end(F.when(may_be_deep, shallow(text)).otherwise(F.col(text)), _fields(keys, _TAG))
     # Spark also reads on after bad syntax in a wanted field. Only a parse that wants none can tell that
-    # from a field of the wrong type, so the few texts with a fault get one.
-    is_sound = parsed["fault"].isNull() | _parse_to_the_end(text)["fault"].isNull()
-    record = F.when(ends_well & is_sound, F.get(items, 0).dropFields("_end").cast(f"struct<{_fields(keys)}>"))
+    # from a field of the wrong type, so the few texts with a fault get one, as do those that lost levels.
+    is_valid = apply(lambda bare: bare["fault"].isNull() & _ends_well(bare), _parse_to_the_end(text))
+    is_sound = _ends_well(parsed) & (parsed["fault"].isNull() & ~may_be_deep | is_valid)
+    record = F.when(is_sound, F.get(parsed["items"], 0).dropFields("_end").cast(f"struct<{_fields(keys)}>"))
     # The one-row generators keep later filters from being pushed down with a copy of a parse.
-    for step in (_parse_to_the_end(text, _fields(keys, _TAG)), record):
+    for step in (first_parse, record):
         frame = frame.withColumn(name, F.explode(F.array(step)))
     return frame
 

@@ -7,8 +7,6 @@ object without an ``error``; :func:`failures` lists all others.
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +22,13 @@ from docintake.functions.json_records import (
     members,
     with_json_object,
 )
+from docintake.functions.json_trees import load_tree
 from docintake.operators.arrow_stages import expand_rows
 from docintake.operators.skew import latest_rows
 
 _RECENCY = ("fetched_at", "response_id")
 # The first and last millisecond of the years 1 to 9999.
 _EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
-_JSON_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{}]|[^\s,:\[\]{}]+')
 
 
 def _instant(value: Column) -> Column:
@@ -127,29 +125,8 @@ def _from_url_safe_base64(text: Column) -> Column:
     return F.when(text.rlike(r"\A[A-Za-z0-9_-]*={0,2}\z"), F.try_to_binary(standard, F.lit("base64")))
 
 
-def _load_tree(body: str) -> dict:
-    """The containers and strings of a body that is known to be valid JSON."""
-    try:
-        return json.loads(body, parse_int=len)
-    except (RecursionError, ValueError):
-        return _load_without_recursion(body)
-
-
-def _load_without_recursion(body: str) -> dict:
-    open_containers: list[list] = [[]]
-    for token in _JSON_TOKEN.findall(body):
-        if token in ("[", "{"):
-            open_containers.append([])
-        elif token in ("]", "}"):
-            items = open_containers.pop()
-            open_containers[-1].append(items if token == "]" else dict(zip(items[::2], items[1::2])))
-        else:
-            open_containers[-1].append(json.loads(token) if token.startswith('"') else None)
-    return open_containers[0][-1]
-
-
 def _payload_nodes(body: str) -> Iterator[tuple]:
-    waiting, part_idx = [(_load_tree(body).get("payload"), 0)], 0
+    waiting, part_idx = [(load_tree(body).get("payload"), 0)], 0
     while waiting:
         node, depth = waiting.pop()
         if not isinstance(node, dict):

@@ -47,9 +47,14 @@ def well_formed(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("corrupt_line").isNull()).drop("corrupt_line")
 
 
+def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Every non-blank ``line`` of ``files`` (paths, folders or globs) in one scan, with its ``source_file``."""
+    lines = spark.read.text(list(files)).select(paths.source_file().alias("source_file"), F.col("value").alias("line"))
+    return lines.where(F.col("line").rlike(r"[^ \t]"))
+
+
 def read_posts(
     spark: SparkSession, files: Sequence[str], columns: Sequence[str] = POST_COLUMNS, *, strict: bool = False
 ) -> DataFrame:
-    """All non-blank lines of ``files`` (paths, folders or globs) in one scan, each with its ``source_file``."""
-    lines = spark.read.text(list(files)).select(paths.source_file().alias("source_file"), F.col("value").alias("line"))
-    return parse_posts(lines.where(F.col("line").rlike(r"[^ \t]")), columns, strict=strict)
+    """The lines of :func:`read_lines` as :func:`parse_posts` types them."""
+    return parse_posts(read_lines(spark, files), columns, strict=strict)

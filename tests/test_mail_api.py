@@ -147,3 +147,14 @@ def test_a_million_escapes_neither_fail_nor_stall_the_parser(spark):
     whole = json.dumps({"snippet": snippet})
     responses = responses_of(spark, ("a", "message", 1, whole), ("a", "message", 1, whole[:-2]))
     assert rows_of(mail_api.message_records(responses), "response_id", "snippet") == [(0, snippet)]
+
+
+def test_depth_within_a_wanted_field_costs_nothing_else(spark):
+    deep = '[{"]": "[", "a":' * 900 + "1" + "}]" * 900
+    headers = f'[{{"name": "X", "value": {deep}}}, {{"name": "From", "value": "a@b.example"}}]'
+    error = f'{{"error": {{"details": {deep}, "code": 429, "message": "slow down"}}}}'
+    bodies = [error, f'{{"id": "m", "payload": {{"headers": {headers}}}}}', error.replace(":1}", ":x}"), f"{error} x"]
+    responses = responses_of(spark, *(("a", "message", 1, body) for body in bodies))
+    failures = rows_of(mail_api.failures(responses), "response_id", "kind", "error_code", "error_message")
+    assert failures == [(0, "api_error", 429, "slow down"), (2, "malformed", None, None), (3, "malformed", None, None)]
+    assert rows_of(mail_api.message_records(responses), "message_id", "from_header") == [("m", "a@b.example")]
