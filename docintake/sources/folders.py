@@ -53,6 +53,13 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     return _visible_files(_load(spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA), root, pattern), root)
 
 
+def batch_limit(spark: SparkSession, n_files: int | None, n_bytes: int | None) -> dict[str, int]:
+    """The option that limits a file stream's batches to ``n_files`` or ``n_bytes``, by default 256 MiB per core."""
+    if n_files:
+        return {"maxFilesPerTrigger": n_files}
+    return {"maxBytesPerTrigger": n_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
+
+
 def stream_folder(
     spark: SparkSession,
     folder: str,
@@ -71,13 +78,8 @@ def stream_folder(
     the price of missing files that arrive with an old modification time.
     """
     root = hadoop_fs.qualified(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(**_options(pattern), maxFileAge=max_age)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch or default)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("maxFileAge", max_age)
+    reader = reader.options(**_options(pattern), **batch_limit(spark, files_per_batch, bytes_per_batch))
     return _visible_files(reader.load(hadoop_fs.literal(root)), root)
 
 

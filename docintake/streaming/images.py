@@ -49,13 +49,13 @@ class ImageIngest:
 
     def run(self, spark: SparkSession) -> StreamingQuery:
         """Ingest all that is there, and return when it is stored."""
-        with preferring(spark, _many_small_files(spark)):
+        with preferring(spark, many_small_files(spark)):
             return self._start(spark)
 
     @contextmanager
     def keep_running(self, spark: SparkSession, every: str = "10 seconds") -> Iterator[StreamingQuery]:
         """Look for new files at this interval until the block ends, then store what has arrived and stop."""
-        with preferring(spark, _many_small_files(spark)):
+        with preferring(spark, many_small_files(spark)):
             query = self._start(spark, every)
             try:
                 yield query
@@ -95,8 +95,8 @@ class ImageIngest:
         return running.run(writer.format(self.table_format), self.checkpoint, every, self.table_name)
 
 
-def _many_small_files(spark: SparkSession) -> dict[str, str]:
-    # Spark would otherwise check each file of a batch in a task of its own, and read only 32 files per task.
+def many_small_files(spark: SparkSession) -> dict[str, str]:
+    """Settings without which Spark checks each file in a task of its own, and reads only 32 files per task."""
     return {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": "256k",
@@ -115,7 +115,7 @@ def drain_backlog(
     root = f"{checkpoint}/backlog"
     if not hadoop_fs.finished_subfolders(spark, f"{root}/pages"):
         attempt = uuid.uuid4().hex
-        with preferring(spark, _many_small_files(spark)):
+        with preferring(spark, many_small_files(spark)):
             files = folders.read_folder(spark, folder, pattern)
             _write_pages(files, files_per_batch, f"{root}/lists/{attempt}", f"{root}/pages/{attempt}")
     pages = f"{root}/pages/{min(hadoop_fs.finished_subfolders(spark, f'{root}/pages'))}"

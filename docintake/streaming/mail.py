@@ -12,14 +12,6 @@ from docintake.operators.mail import MESSAGE_KEY, search_inbox
 from docintake.session import preferring
 from docintake.streaming import running
 
-# One key per message ever delivered would outgrow the default store, which lives on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def consume_once(
     fetches: DataFrame, sender: str, table: str, checkpoint: str, *, within: str | None = None, every: str | None = None
@@ -36,7 +28,7 @@ def consume_once(
         new = thinned.withWatermark("fetched_at", within).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
     else:
         new = thinned.dropDuplicates(list(MESSAGE_KEY))
-    with running.sized_state(fetches.sparkSession), preferring(fetches.sparkSession, _STATE_ON_DISK):
+    with running.sized_state(fetches.sparkSession), preferring(fetches.sparkSession, running.STATE_ON_DISK):
         return running.run(new.writeStream.format("parquet").option("path", table), checkpoint, every)
 
 

@@ -10,15 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docintake.session import is_single_machine, preferring
+from docintake.sources.folders import batch_limit
 from docintake.sources.tables import SCHEMAS
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# One key per message ever seen would outgrow the default store, which lives on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the schema of the input table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, as a stream with the schema of the input table ``name``.
+
+    A backlog comes in batches within the :func:`~.folders.batch_limit`, so that a failure repeats only one.
+    """
+    limit = batch_limit(spark, files_per_batch, bytes_per_batch)
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(folder)
 
 
 def sized_state(spark: SparkSession) -> AbstractContextManager[None]:

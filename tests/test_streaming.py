@@ -18,31 +18,17 @@ from docintake.sources.folders import file_manifest
 from docintake.streaming.images import ImageIngest, batch_progress, drain_backlog
 from docintake.streaming.live_tables import CellTexts, CurrentEngagements, DailySentiment, PageOutcomes
 from docintake.streaming.mail import consume_once
-from docintake.streaming.running import stream_table
+from docintake.streaming.running import run_batches, stream_table
 from docintake.streaming.submissions import Submissions
 from tests.support import pictures
 from tests.support.comparing import assert_rows, rows_of
+from tests.support.streams import forget_last_commit, land
 from tests.support.tables import at, frame
 
 ODD_NAMES = ["a.jpg", "photos/k=v/b (copy+1) 100%.jpg", "x/c:[1]{2}*?#.jpg"]
 SKIPPED_NAMES = ["D.JPG", "_e.jpg", ".git/f.jpg", "_k=v/g.jpg", "_metadata1/h.jpg"]
 
 
-def land(folder, name, content=b"x", modified=1_700_000_000):
-    path = os.path.join(folder, name)
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "wb") as file:
-        file.write(content)
-    os.utime(path, (modified, modified))
-
-
-def forget_last_commit(progress):
-    """Leave a stream's progress as a crash would, after its output was stored and before that was noted."""
-    last = max(int(path.name) for path in (progress / "commits").glob("[0-9]*"))
-    for name in (str(last), f".{last}.crc"):
-        (progress / "commits" / name).unlink(missing_ok=True)
-
-
 @pytest.fixture
 def ingest(tmp_path):
     (tmp_path / "in box").mkdir()
@@ -221,3 +207,12 @@ def test_engagement_changes_are_merged_or_set_aside(spark, arrive, tmp_path):
         forget_last_commit(tmp_path / "progress")
     assert_rows(engagements.read(), [(1, "audit", 7, None, "CLAIM", at(1), at(2))])
     assert rows_of(engagements.rejected(), "row_id", "reason") == [(2, "unknown client_id"), (4, "missing name")]
+
+
+def test_a_backlog_of_a_streamed_table_is_committed_in_several_batches(spark, arrive, tmp_path, monkeypatch):
+    monkeypatch.setattr("docintake.sources.folders._BATCH_BYTES_PER_CORE", 1)
+    for image_id in range(3):
+        files = arrive("image_files", [(image_id, "scans/a")])
+    sizes = []
+    run_batches(files, lambda rows, _: sizes.append(rows.count()), f"{tmp_path}/progress")
+    assert sizes == [1, 1, 1]
