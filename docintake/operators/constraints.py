@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from docintake.operators.frames import union_all
 from docintake.operators.skew import join_lookup
-from docintake.sources.registry import NO_PARENT, TABLES, TableSpec
+from docintake.sources.catalog import NO_PARENT
+from docintake.sources.registry import TABLES, TableSpec
 
 
 def null_columns(mandatory: Sequence[str]) -> Column:

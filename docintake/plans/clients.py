@@ -14,10 +14,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docintake.operators import constraints, onboarding
+from docintake.operators import constraints, onboarding, rekeying
 from docintake.operators.frames import literal_frame, union_all
 from docintake.operators.versions import CurrentTable, HistoryTable, current_rows
 from docintake.session import materialize, new_folder
+from docintake.sources import descriptions
+from docintake.sources.catalog import Catalog, Key, usual_key
 from docintake.sources.registry import (
     ADDRESS,
     CLIENT,
@@ -197,6 +199,55 @@ def insert_with_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replace_referenced_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the registry, overwrite its clients without those of incomplete setup, and say what became of each row.
+
+    Clients are ``dropped`` or ``rekeyed``, and engagements ``set_aside`` or ``rekeyed``, with the keys now stored.
+    """
+    registry = _new_registry(spark)
+    loaded = onboarding.onboard(registry, read_feeds(spark, data_dir)).loaded
+    staying = registry.read(CLIENT).where(~F.col("setup_complete").eqNullSafe(False))
+    snapshot = staying.select(F.col("id").alias(rekeying.REPLACES), *CLIENT.values)
+    new_ids = rekeying.overwrite_referenced(registry, CLIENT, snapshot, [rekeying.REPLACES]).ids
+
+    def trace(table: TableSpec, stored: DataFrame, otherwise: str) -> DataFrame:
+        before = loaded.where(F.col("table_name") == table.name).select("id", "source_id")
+        outcome = F.when(F.isnull("client_id"), otherwise).otherwise("rekeyed").alias("outcome")
+        return _named(table, before.join(stored, "id", "left").select("source_id", outcome, *stored.columns[1:]))
+
+    clients = registry.read(CLIENT).join(new_ids, "id").selectExpr("replaces AS id", "id AS client_id", "parent_id")
+    engagements = registry.read(ENGAGEMENT).select("id", "client_id")
+    return union_all([trace(CLIENT, clients, "dropped"), trace(ENGAGEMENT, engagements, "set_aside")])
+
+
+def add_keys_to_tables(catalog: Catalog) -> DataFrame:
+    """Try the registry's keys, and a primary key on engagements, on four filled tables of the same names.
+
+    Lists the ``row_id`` and ``value`` of every row in a key's way, and one row of nulls for a key without
+    any. ``declared`` says whether the catalog has the key in the end.
+    """
+    keys = [usual_key(table.name, "id") for table in TABLES]
+    keys += [key for table in TABLES for key in table.keys if key.refers_to]
+    outcomes = {key: catalog.add_key(key) for key in keys}
+    declared, no_row = catalog.keys(), literal_frame(catalog.spark, [(None, None)], "row_id bigint, value bigint")
+
+    def report(key: Key) -> DataFrame:
+        accepted, violations = outcomes[key]
+        rows = no_row if accepted else violations.select("row_id", F.col(key.column).alias("value"))
+        names = F.lit(FEEDS[key.table]).alias("table_name"), F.lit(key.column).alias("column_name")
+        return rows.select(*names, "*", F.lit(key in declared).alias("declared"))
+
+    return union_all(map(report, keys))
+
+
+def registry_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the registry, gather its statistics, and give each column's counts and key range from the catalog alone."""
+    registry = _new_registry(spark)
+    onboarding.onboard(registry, read_feeds(spark, data_dir))
+    registry.keep_statistics()
+    return descriptions.column_statistics(registry)
+
+
 def _merge_in_portions(table: CurrentTable, feed: DataFrame, n_loads: int) -> DataFrame:
     lowest, highest = feed.agg(F.min("row_id"), F.max("row_id")).fillna(0).first()
     cuts = [lowest + (highest + 1 - lowest) * load // n_loads for load in range(n_loads + 1)]

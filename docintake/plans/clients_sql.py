@@ -1,5 +1,7 @@
 """DuckDB SQL for the jobs in :mod:`docintake.plans.clients`, as a cross-check."""
 
+from docintake.sources.registry import TABLES
+
 _MANDATORY = {
     "ref_country": "two_digit_country_code three_digit_country_code first_updated last_updated",
     "client_address": "address state city country_id first_updated last_updated",
@@ -84,7 +86,7 @@ SELECT *, CASE WHEN bool_and(passed) OVER () THEN n_rows ELSE 0 END AS n_written
 FROM (SELECT *, n_null_rows + n_key_rows + n_orphan_rows = 0 AS passed FROM ({_VIOLATION_COUNTS}))
 """
 
-_ACCEPTED = f"""
+ACCEPTED = f"""
 countries AS (SELECT * FROM ref_country), addresses AS (
     SELECT * FROM {current("client_address")}
     WHERE {_filled(_MANDATORY["client_address"])} AND country_id IN (SELECT id FROM countries)
@@ -98,7 +100,7 @@ countries AS (SELECT * FROM ref_country), addresses AS (
 """
 
 ONBOARDED_ROWS = f"""
-WITH {_ACCEPTED}, loaded(table_name, source_id, ref_source_id, parent_source_id) AS (
+WITH {ACCEPTED}, loaded(table_name, source_id, ref_source_id, parent_source_id) AS (
     SELECT 'ref_country', id, NULL::BIGINT, NULL::BIGINT FROM ref_country
     UNION ALL SELECT 'client_address', id, country_id, NULL FROM addresses
     UNION ALL SELECT 'client_entity', id, address_id,
@@ -121,7 +123,7 @@ def _rejected(table: str, column: str, target: str) -> str:
 
 
 REJECTED_ROWS = f"""
-WITH {_ACCEPTED} SELECT * FROM (
+WITH {ACCEPTED} SELECT * FROM (
     {_rejected("client_address", "country_id", "countries")}
     UNION ALL {_rejected("client_entity", "address_id", "addresses")}
     UNION ALL {_rejected("client_engagement", "client_id", "clients")}
@@ -162,7 +164,7 @@ FROM starts WINDOW in_order AS (PARTITION BY id ORDER BY last_updated)
 """
 
 CHECKED_INSERTS = f"""
-WITH {_ACCEPTED}, feed AS (
+WITH {ACCEPTED}, feed AS (
     SELECT count(*) AS total, count(*) FILTER (client_id NOT IN (SELECT id FROM clients)) AS orphans
     FROM client_engagement WHERE {_filled("name client_id doc_class")}
 )
@@ -172,3 +174,46 @@ UNION ALL SELECT 2, total - orphans, 0, true, total - orphans FROM feed
 UNION ALL SELECT 3, total, orphans, orphans = 0, total - orphans FROM feed
 UNION ALL SELECT 4, orphans, orphans, true, total FROM feed
 """
+
+_GENERATED_IDS = ", ".join(
+    f"{name}_ids AS (SELECT id AS source, row_number() OVER (ORDER BY id) AS stored FROM {name})"
+    for name in ("countries", "addresses", "clients", "engagements")
+)
+
+_STORED = f"""
+{ACCEPTED}, {_GENERATED_IDS},
+country AS (SELECT c.* REPLACE (stored AS id) FROM countries c JOIN countries_ids ON source = id),
+address AS (
+    SELECT a.* REPLACE (own.stored AS id, other.stored AS country_id)
+    FROM addresses a JOIN addresses_ids own ON own.source = id JOIN countries_ids other ON other.source = country_id
+), client AS (
+    SELECT c.* REPLACE (own.stored AS id, other.stored AS address_id, if(c.parent_id = -1, -1, up.stored) AS parent_id)
+    FROM clients c JOIN clients_ids own ON own.source = id JOIN addresses_ids other ON other.source = address_id
+    LEFT JOIN clients_ids up ON up.source = parent_id
+), engagement AS (
+    SELECT e.* REPLACE (own.stored AS id, other.stored AS client_id)
+    FROM engagements e JOIN engagements_ids own ON own.source = id JOIN clients_ids other ON other.source = client_id
+)
+"""
+
+COLUMN_STATISTICS = f"WITH {_STORED}" + " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows, count(*) - count(value) AS n_nulls,
+           min(key) AS min_key, max(key) AS max_key
+    FROM (SELECT stored.{column} AS value, {"value" if kind == "bigint" else "NULL::BIGINT"} AS key FROM {table} stored)
+    """
+    for table in TABLES
+    for column, kind in table.columns.items()
+)
+
+REKEYED_ROWS = f"""
+WITH {ACCEPTED}, moved AS (
+    SELECT id AS source, (SELECT count(*) FROM clients) + row_number() OVER (ORDER BY id) AS stored
+    FROM clients WHERE setup_complete IS NOT FALSE
+)
+SELECT 'client_entity' AS table_name, id AS source_id, if(own.stored IS NULL, 'dropped', 'rekeyed') AS outcome,
+       own.stored AS client_id, if(own.stored IS NULL, NULL, if(c.parent_id = -1, -1, up.stored)) AS parent_id
+FROM clients c LEFT JOIN moved own ON own.source = id LEFT JOIN moved up ON up.source = c.parent_id
+UNION ALL SELECT 'client_engagement', id, if(stored IS NULL, 'set_aside', 'rekeyed'), stored, NULL
+FROM engagements LEFT JOIN moved ON source = client_id
+"""

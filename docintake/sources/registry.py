@@ -1,13 +1,10 @@
 """The client registry: four catalog tables with generated keys, audit stamps and declared constraints.
 
-Parquet tables support neither identity columns nor key constraints. Both are therefore kept as
-table properties and applied by this module. A table takes one writer at a time.
+Parquet tables have no identity columns, so the highest id given out is kept as a table property.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -15,26 +12,22 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docintake.operators.frames import union_all
+from docintake.operators.frames import literal_frame
 from docintake.operators.identity import number_rows
-from docintake.operators.skew import join_lookup
-from docintake.session import materialize_and_measure
-from docintake.sources import hadoop_fs
+from docintake.sources.catalog import NOT_NULL, Catalog, Key, usual_key
 
 STAMPS = ("first_updated", "last_updated")
-# Besides null, this ``parent_id`` also means that a client has no parent.
-NO_PARENT = -1
-
-_HIGHEST_ID, _NOT_NULL = "identity.highest", "constraint.not_null"
-_PRIMARY_KEY, _FOREIGN_KEY = "constraint.primary_key", "constraint.foreign_key."
+_HIGHEST_ID = "identity.highest"
+_DESCRIPTION = """table_name string, column_name string, data_type string, mandatory boolean, refers_to string,
+    primary_key boolean"""
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A registry table. Each has a generated ``id`` and both stamps besides its ``values``."""
+    """A registry table, usable wherever its name is. Each has a generated ``id``, its ``values`` and both stamps."""
 
     name: str
     values: Mapping[str, str]
@@ -42,6 +35,15 @@ class TableSpec:
     refers_to: Mapping[str, str] = field(default_factory=dict)
     has_primary_key: bool = True
 
+    def __str__(self) -> str:
+        return self.name
+
+    @property
+    def keys(self) -> list[Key]:
+        """The keys that the table is created with."""
+        primary = [usual_key(self.name, "id")] if self.has_primary_key else []
+        return [*primary, *(usual_key(self.name, *link) for link in self.refers_to.items())]
+
     @property
     def columns(self) -> dict[str, str]:
         """All columns with their types, in stored order."""
@@ -97,11 +99,7 @@ class Inserted(NamedTuple):
     ids: DataFrame
     """The caller's key with each new ``id``; no rows if the insert was refused."""
     violations: DataFrame
-    """Each offered row once for every foreign key, named in ``column_name``, that refers to no stored row."""
-
-
-def _quoted(text: str) -> str:
-    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
+    """Each offered row once for every declared key that it violates, named in ``column_name``."""
 
 
 def stamps(clock: datetime | None = None) -> dict[str, Column]:
@@ -109,61 +107,36 @@ def stamps(clock: datetime | None = None) -> dict[str, Column]:
     return dict.fromkeys(STAMPS, F.lit(clock or datetime.now(timezone.utc)))
 
 
-class Registry:
+class Registry(Catalog):
     """The registry in the catalog schema ``schema``, with its files below ``location``."""
 
-    def __init__(self, spark: SparkSession, schema: str, location: str) -> None:
-        if not re.fullmatch(r"\w+", schema, re.ASCII):
-            raise ValueError(f"{schema!r} is not a plain schema name.")
-        self.spark, self.schema, self.location = spark, schema, hadoop_fs.qualified(spark, location)
-
-    def name(self, table: TableSpec) -> str:
-        """The table's name for use in SQL."""
-        return f"{self.schema}.{table.name}"
-
     def create(self) -> Registry:
         """Create the schema and the tables unless they exist."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {_quoted(self.location)}")
         for table in TABLES:
-            properties = {_HIGHEST_ID: "0", _NOT_NULL: ",".join(["id", *table.mandatory])}
-            properties |= {_PRIMARY_KEY: "id"} if table.has_primary_key else {}
-            properties |= {_FOREIGN_KEY + column: target for column, target in table.refers_to.items()}
-            columns = ", ".join(f"{name} {data_type}" for name, data_type in table.columns.items())
-            pairs = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items())
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet TBLPROPERTIES ({pairs})"
-            )
+            properties = {_HIGHEST_ID: "0", NOT_NULL: ",".join(["id", *table.mandatory])}
+            for key in table.keys:
+                properties |= key.as_properties()
+            self.create_table(table, ", ".join(map(" ".join, table.columns.items())), properties)
         return self
 
-    def read(self, table: TableSpec) -> DataFrame:
-        """The table's stored rows."""
-        return self.spark.table(self.name(table))
-
     def describe(self) -> DataFrame:
         """Every column as the catalog has it: ``data_type``, ``mandatory``, ``refers_to`` and ``primary_key``."""
-
-        def columns_of(table: TableSpec) -> DataFrame:
-            name, properties = F.col("col_name"), self._properties(table)
-            as_map = F.map_from_arrays(F.lit(list(properties)), F.lit(list(properties.values())))
-            return self.spark.sql(f"DESCRIBE TABLE {self.name(table)}").select(
-                F.lit(table.name).alias("table_name"),
-                name.alias("column_name"),
-                "data_type",
-                name.isin(properties[_NOT_NULL].split(",")).alias("mandatory"),
-                F.try_element_at(as_map, F.concat(F.lit(_FOREIGN_KEY), name)).alias("refers_to"),
-                name.eqNullSafe(properties.get(_PRIMARY_KEY)).alias("primary_key"),
-            )
-
-        return reduce(DataFrame.unionByName, map(columns_of, TABLES))
+        rows = []
+        for table in self.tables():
+            mandatory, keys = self.mandatory(table), self.keys(table)
+            targets = {key.column: key.refers_to for key in keys if key.refers_to}
+            primary = [key.column for key in keys if not key.refers_to]
+            for column, data_type in self.read(table).dtypes:
+                rows.append((table, column, data_type, column in mandatory, targets.get(column), column in primary))
+        return literal_frame(self.spark, rows, _DESCRIPTION)
 
     def highest_id(self, table: TableSpec) -> int:
         """The highest id ever given out for the table, whether or not its row still exists."""
-        return int(self._properties(table)[_HIGHEST_ID])
+        return int(self.properties(table)[_HIGHEST_ID])
 
     def reserve_ids(self, table: TableSpec, count: int) -> None:
         """Use up the next ``count`` ids. This comes before the write, so a crash leaves a gap and never a repeat."""
-        highest = self.highest_id(table) + count
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({_quoted(_HIGHEST_ID)} = '{highest}')")
+        self.set_properties(table, {_HIGHEST_ID: str(self.highest_id(table) + count)})
 
     def append(
         self,
@@ -174,14 +147,14 @@ class Registry:
         *,
         strict: bool = False,
     ) -> Inserted:
-        """Add ``rows``, matched to the table's columns by name, after checking their foreign keys.
+        """Add ``rows``, matched to the table's columns by name, after checking the keys in the catalog.
 
         Ids continue from the last load in ascending order of ``key``, which need not be stored. With
         ``strict``, one violating row makes the whole insert be refused, and no id is used up.
         """
         keyed, inserted = self._admit(table, rows, key, self.read(table), strict)
         if inserted.accepted:
-            self.as_stored(table, keyed, clock).write.insertInto(self.name(table))
+            self._append(table, self.as_stored(table, keyed, clock))
         return inserted
 
     def overwrite(
@@ -193,41 +166,29 @@ class Registry:
         *,
         strict: bool = False,
     ) -> Inserted:
-        """Like :meth:`append`, but the table's earlier rows go. Their ids are never given out again."""
+        """Like :meth:`append`, but the table's earlier rows go. Their ids are never given out again.
+
+        It is refused while rows of other tables refer to them; :func:`~.rekeying.overwrite_referenced` is for that.
+        """
+        for link in (link for link in self.keys() if link.refers_to and link.table != table.name):
+            if link.target[0] == table.name and not self.read(link.table).where(link.names_a_row()).isEmpty():
+                raise ValueError(f"Rows of {link.table} refer to {table}; use overwrite_referenced to re-key them.")
         keyed, inserted = self._admit(table, rows, key, self.read(table).limit(0), strict)
         if inserted.accepted:
             self.replace([(table, self.as_stored(table, keyed, clock))])
         return inserted
 
-    def replace(self, contents: Sequence[tuple[TableSpec, DataFrame]]) -> None:
-        """Give several tables new rows, all of them or none.
-
-        Everything is written to new folders first; only then are the tables pointed at them. The
-        earlier files stay where they are, for readers that are still running and for going back.
-        """
-        suffix = uuid.uuid4().hex
-        for table, rows in contents:
-            rows.write.parquet(f"{self.location}/{table.name}-{suffix}")
-        earlier = [(table, self._folder(table)) for table, _ in contents]
-        try:
-            for table, _ in contents:
-                self._point(table, f"{self.location}/{table.name}-{suffix}")
-        except BaseException:
-            for table, folder in earlier:
-                self._point(table, folder)
-            raise
-
     @staticmethod
-    def as_stored(table: TableSpec, keyed: DataFrame, clock: datetime | None = None) -> DataFrame:
-        """``keyed`` in the table's layout: stamped, with omitted optional columns null."""
+    def as_stored(
+        table: TableSpec, keyed: DataFrame, clock: datetime | None = None, also: Sequence[str] = ()
+    ) -> DataFrame:
+        """``keyed`` in the table's layout: stamped, with omitted optional columns null, and ``also`` at the end."""
         given = {name: F.col(name) for name in keyed.columns} | stamps(clock)
         typed = (given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in table.columns.items())
-        return keyed.select(*typed)
+        return keyed.select(*typed, *(name for name in also if name not in table.columns))
 
-    def _admit(
-        self, table: TableSpec, rows: DataFrame, key: Sequence[str], staying: DataFrame, strict: bool
-    ) -> tuple[DataFrame, Inserted]:
-        """Number and check ``rows``. A key to the table itself may name a ``staying`` row or a new one."""
+    def with_new_ids(self, table: TableSpec, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+        """Make sure that ``rows`` are complete, and give them the next ids without using those up; also counts them."""
         if "id" in map(str.lower, rows.columns):
             raise ValueError(f"The ids of {table.name} are generated and cannot be supplied.")
         if unknown := set(rows.columns) - {*table.values, *key}:
@@ -237,27 +198,16 @@ class Registry:
         keyed, count = number_rows(rows, key, self.highest_id(table) + 1, "id")
         if not keyed.where(reduce(or_, map(F.isnull, table.required))).isEmpty():
             raise ValueError(f"{table.name} needs a value in each of {list(table.required)}; nothing was written.")
+        omitted = {name: F.lit(None).cast(kind) for name, kind in table.values.items() if name not in rows.columns}
+        return keyed.withColumns(omitted), count
 
-        broken = [keyed.limit(0).withColumn("column_name", F.lit(""))]
-        for column, target in table.refers_to.items():
-            referring, parents = keyed.where(F.isnotnull(column)), self.spark.table(f"{self.schema}.{target}")
-            if target == table.name:
-                referring = referring.where(F.col(column) != NO_PARENT)
-                parents = union_all([staying, keyed.select("id")])
-            ids = parents.select(F.col("id").alias(column))
-            orphans = join_lookup(referring, ids, [column], "left_anti", spread_by=["id"])
-            broken.append(orphans.withColumn("column_name", F.lit(column)))
-        violations, found = materialize_and_measure(union_all(broken).drop("id"), rows=F.count("*"))
-        if accepted := not (strict and found["rows"]):
+    def _admit(
+        self, table: TableSpec, rows: DataFrame, key: Sequence[str], staying: DataFrame, strict: bool
+    ) -> tuple[DataFrame, Inserted]:
+        """Number and check ``rows``. A key to the table itself may name a ``staying`` row or a new one."""
+        keyed, count = self.with_new_ids(table, rows, key)
+        fallible = [declared for declared in self.keys(table) if declared.refers_to or declared.column != "id"]
+        is_sound, violations = self.check(keyed, fallible, staying)
+        if accepted := is_sound or not strict:
             self.reserve_ids(table, count)
-        return keyed, Inserted(accepted, count, keyed.where(F.lit(accepted)).select(*key, "id"), violations)
-
-    def _properties(self, table: TableSpec) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
-
-    def _folder(self, table: TableSpec) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        return next(row.data_type for row in details if row.col_name == "Location")
-
-    def _point(self, table: TableSpec, folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(folder)}")
+        return keyed, Inserted(accepted, count, keyed.where(F.lit(accepted)).select(*key, "id"), violations.drop("id"))

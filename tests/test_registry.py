@@ -162,6 +162,9 @@ def test_single_inserts_check_all_foreign_keys_and_strict_ones_are_refused_whole
     assert offer(registry.append, (1, 1), (77, 2), strict=True) == (False, broken, [1])
     assert offer(registry.append, (None, 1), (-1, 1), (2, 1), strict=True) == (True, [], [1, 2, 3, 4])
     assert offer(registry.append, (1, 1), (77, 2), strict=False) == (True, broken, [1, 2, 3, 4, 5, 6])
+    with pytest.raises(ValueError, match="Rows of engagement refer to client"):
+        offer(registry.overwrite, (7, 1), strict=True)
+    registry.replace([(ENGAGEMENT, registry.read(ENGAGEMENT).limit(0))])
     assert offer(registry.overwrite, (1, 1), strict=True) == (False, [(0, "parent_id")], [1, 2, 3, 4, 5, 6])
     assert offer(registry.overwrite, (7, 1), strict=True) == (True, [], [7])
 
