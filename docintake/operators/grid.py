@@ -122,7 +122,7 @@ def class_names(settings: ExtractionSettings = DEFAULTS) -> Column:
 def table_shapes(
     structure: DataFrame, settings: ExtractionSettings = DEFAULTS, table_key: Sequence[str] = TABLE_KEY
 ) -> DataFrame:
-    """Each table's size without its header row, and counts of the structure that extraction ignores."""
+    """Each table's size without its header row, and counts of the structure that a plain grid ignores."""
     return structure.groupBy(*table_key).agg(
         count_boxes(COLUMN.label, settings).alias("n_cols"),
         F.greatest(count_boxes(ROW.label, settings) - 1, F.lit(0)).alias("n_rows"),

@@ -19,9 +19,9 @@ from docintake.operators.detections import PAGE_KEY
 from docintake.operators.frames import union_all
 from docintake.operators.grid import TABLE_KEY, count_boxes
 from docintake.operators.skew import join_lookup
-from docintake.session import materialize
+from docintake.session import materialize, new_folder
 from docintake.settings import DEFAULTS, ExtractionSettings
-from docintake.sources import loose_files
+from docintake.sources.exports import FileExport
 
 # A header row whose median name is shorter than this is probably not the real header.
 SHORT_HEADER = 6
@@ -251,12 +251,20 @@ def count_layouts(tables: DataFrame, page_key: Sequence[str] = PAGE_KEY) -> Data
     )
 
 
-def export_csv(tables: DataFrame, folder: str, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
-    """Write each table that has headers as a UTF-8 CSV file named by its key; returns the keys with the ``path``."""
+def csv_files(tables: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
+    """The key of each table that has headers, with its CSV document in UTF-8 as ``content``."""
+    document = cell_text.csv_document(F.col("headers"), F.col("body_rows"))
+    return _with_headers(tables).select(*table_key, F.encode(document, "UTF-8").alias("content"))
+
+
+def export_csv(
+    tables: DataFrame, folder: str, table_key: Sequence[str] = TABLE_KEY, manifest: str | None = None
+) -> DataFrame:
+    """Write the :func:`csv_files` below ``folder``, named by their keys, and return their manifest with the ``path``.
+
+    It is published in the folder ``manifest``, by default below the shared one, only if all files are written.
+    """
     key_parts = (F.concat(F.lit(f"{name}="), F.url_encode(F.col(name).cast("string"))) for name in table_key)
-    documents = _with_headers(tables).select(
-        *table_key,
-        paths.in_subfolder(F.concat(F.concat_ws(",", *key_parts), F.lit(".csv"))).alias("path"),
-        F.encode(cell_text.csv_document(F.col("headers"), F.col("body_rows")), "UTF-8").alias("content"),
-    )
-    return loose_files.write_files(documents, folder)
+    path = paths.in_subfolder(F.concat(F.concat_ws(",", *key_parts), F.lit(".csv")))
+    export = FileExport(tables.sparkSession, folder, manifest or new_folder(tables.sparkSession, "manifest"))
+    return export.publish(csv_files(tables, table_key).withColumn("path", path))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.functions.boxes import EDGES
-from docintake.operators import detections, grid, string_tables
+from docintake.operators import detections, grid, spans, stacking, string_tables
 from docintake.operators.grid import TABLE_KEY
+from docintake.operators.rejects import report
 from docintake.pixels.rasters import Margins
 from docintake.session import materialize, new_folder, write_and_read
 from docintake.settings import DEFAULTS, ExtractionSettings
-from docintake.sources import loose_files
+from docintake.sources.exports import FileExport
 from docintake.sources.tables import read_table
 
 INVOICE_HEADERS = ("Item", "Qty", "Unit price", "Amount")
@@ -62,7 +63,7 @@ def locate_cells_on_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's size, and its merged cells and other structure that extraction ignores."""
+    """Each table's size, and how many header, section and merged-cell boxes it has."""
     return grid.table_shapes(read_table(spark, data_dir, "structure_boxes"))
 
 
@@ -110,6 +111,30 @@ def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return string_tables.count_layouts(_headers(spark, data_dir))
 
 
+def resolve_spanning_cells(spark: SparkSession, data_dir: str, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
+    """Every cell with the owner, spans and text of the merged cell that it is part of, and the role of its row."""
+    cells = spans.assign_cells(read_table(spark, data_dir, "structure_boxes"), settings)
+    return spans.resolve_spans(cells, assemble_cell_text(spark, data_dir))
+
+
+def stack_similar_tables(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Sequence[Sequence[str]] | None = None,
+    costs: stacking.Costs = stacking.Costs(),
+    *,
+    rejects: str | None = None,
+) -> DataFrame:
+    """All body rows under the nearest of the ``targets``, by default the layouts of at least 2% of the tables.
+
+    Tables that fit none are listed in the new folder ``rejects``, by default below the shared one.
+    """
+    tables = materialize(rebuild_tables(spark, data_dir))
+    stacked = stacking.stack_tables(tables, stacking.common_layouts(tables) if targets is None else targets, costs)
+    report(stacked.unmatched, rejects)
+    return stacked.rows
+
+
 def triage_extracted_tables(
     spark: SparkSession,
     data_dir: str,
@@ -139,7 +164,7 @@ def triage_extracted_tables(
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write one CSV file per table below ``folder``, and return each document as read back."""
-    folder = folder or new_folder(spark, "csv")
-    written = string_tables.export_csv(rebuild_tables(spark, data_dir), folder)
-    return loose_files.read_files(written, folder).select(*TABLE_KEY, F.decode("content", "UTF-8").alias("csv"))
+    """Publish one CSV file per table below ``folder``, with a manifest, and return each document as read back."""
+    export = FileExport(spark, folder or new_folder(spark, "csv"))
+    string_tables.export_csv(rebuild_tables(spark, data_dir), export.folder, manifest=export.manifest_folder)
+    return export.read().select(*TABLE_KEY, F.decode("content", "UTF-8").alias("csv"))

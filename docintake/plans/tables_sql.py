@@ -241,3 +241,32 @@ LEFT JOIN (SELECT image_id, table_idx, list(name ORDER BY name) AS names FROM na
     USING (image_id, table_idx)
 LEFT JOIN cells USING (image_id, table_idx)
 """
+
+
+def _covers(band: str, axis: str) -> str:
+    overlap = f"least(box.{axis}max, {band}.{axis}max) - greatest(box.{axis}min, {band}.{axis}min)"
+    return f"({band}.{axis}max > {band}.{axis}min AND {overlap} >= ({band}.{axis}max - {band}.{axis}min) / 2)"
+
+
+SPANNING_CELLS = f"""
+WITH bands AS ({_BANDS}), cells AS (
+    SELECT image_id, table_idx, r.band_idx AS row_idx, c.band_idx AS col_idx,
+           first(box.det_idx ORDER BY box.score DESC, box.det_idx)
+               FILTER (box.label_id IN (4, 5) AND {_covers("r", "y")} AND {_covers("c", "x")}) AS merged_by,
+           CASE WHEN bool_or(box.label_id = 3 AND {_covers("r", "y")}) THEN 'header'
+                WHEN bool_or(box.label_id = 4 AND {_covers("r", "y")}) THEN 'section' ELSE 'body' END AS role
+    FROM bands r JOIN bands c USING (image_id, table_idx) JOIN structure_boxes box USING (image_id, table_idx)
+    WHERE r.label_id = 2 AND c.label_id = 1 AND box.score > 0.6 GROUP BY 1, 2, 3, 4
+), grouped AS (
+    SELECT *, if(merged_by IS NULL, [row_idx, col_idx], [merged_by]) AS own_group
+    FROM cells LEFT JOIN ({JOINED_TOKENS}) USING (image_id, table_idx, row_idx, col_idx)
+), totals AS (
+    SELECT image_id, table_idx, own_group, min([row_idx, col_idx]) AS owner, count(DISTINCT row_idx)::INT AS row_span,
+           count(DISTINCT col_idx)::INT AS col_span,
+           string_agg(nullif(text, ''), ' ' ORDER BY row_idx, col_idx) AS joined
+    FROM grouped GROUP BY ALL
+)
+SELECT image_id, table_idx, row_idx, col_idx, owner[1] AS owner_row, owner[2] AS owner_col, row_span, col_span, role,
+       coalesce(joined, '') AS text
+FROM grouped JOIN totals USING (image_id, table_idx, own_group)
+"""
