@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from xml.parsers import expat
 
@@ -15,6 +16,7 @@ from docintake.sources.stored import AppendTable
 
 _ATTACHMENT_KEY = ["fetch_id", "part_idx"]
 _AMOUNT = r"\A-?[0-9]{1,12}\.[0-9]{2}\z"
+_DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z][\w.-]*)""")
 _LINE_COLUMNS = """line_idx int, status string, claim_no string, holder string, item string, amount string,
     reason string, payload binary"""
 
@@ -72,5 +74,7 @@ def _read_claim(payload: bytes) -> tuple[dict[str, str], list[dict[str, str]]]:
     parser = expat.ParserCreate()
     parser.StartElementHandler, parser.EndElementHandler = enter, lambda _: path.pop()
     parser.StartDoctypeDeclHandler = refuse_doctype
-    parser.Parse(payload, True)
+    # Of the multi-byte encodings, the parser itself knows only those of Unicode.
+    declared = _DECLARED_ENCODING.match(payload)
+    parser.Parse(payload.decode(declared[1].decode()) if declared else payload, True)
     return found[0], found[1:]

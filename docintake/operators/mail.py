@@ -9,8 +9,6 @@ output table itself, in the same write as the output.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +18,8 @@ from docintake.functions.mail_headers import header_block, header_value
 from docintake.operators import graphs, mime
 from docintake.operators.rejects import report
 from docintake.operators.skew import earliest_rows, join_lookup, keep_ids, spread, with_true_size
-from docintake.session import materialize
-from docintake.sources import loose_files
+from docintake.session import materialize, new_folder
+from docintake.sources.exports import FileExport
 from docintake.sources.stored import AppendTable, MergeTable
 
 MESSAGE_KEY = ("mailbox", "message_uid")
@@ -74,37 +72,66 @@ def attachments(fetches: DataFrame, condition: Column, rejects: str | None = Non
     return parts.where("wanted").drop("fetch_id", "wanted", "error")
 
 
-@contextmanager
-def _new_mail(fetches: DataFrame, table_path: str, sender: str, consumed: DataFrame | None) -> Iterator[DataFrame]:
-    """The key and first matching ``fetch_id`` of each message that is not yet ``consumed``.
+class _Search:
+    """One run's search of the inbox. ``new`` has the key and first matching ``fetch_id`` of each unconsumed message.
 
-    Narrow columns decide which fetches are searched at all: none of a consumed message, and none that
-    an earlier run searched for this sender. They are noted as searched once the block has ended well.
+    Narrow columns decide which fetches are searched at all: none of a ``consumed`` message, and none that
+    an earlier run has finished with for this sender.
     """
-    digest = hashlib.sha256(sender.lower().encode()).hexdigest()
-    searched = MergeTable(fetches.sparkSession, f"{table_path}/searched/{digest}", lambda ids: ids)
-    pending = fetches.select("fetch_id", *MESSAGE_KEY)
-    if searched.n_loads():
-        pending = pending.join(searched.read(), "fetch_id", "left_anti")
-    # Fixed before the search, so that a fetch which arrives meanwhile is left for the next run.
-    pending = materialize(pending)
-    if consumed is not None:
-        keys = consumed.select(*MESSAGE_KEY)
-        undelivered = join_lookup(pending, keys, MESSAGE_KEY, "left_anti", spread_by=["fetch_id"])
-        fetches = keep_ids(fetches, undelivered.select("fetch_id"))
-    yield with_true_size(_first_fetch_ids(search_inbox(fetches, sender)))
-    searched.load(pending.select("fetch_id"))
+
+    def __init__(self, fetches: DataFrame, table_path: str, sender: str, consumed: DataFrame | None) -> None:
+        digest = hashlib.sha256(sender.lower().encode()).hexdigest()
+        self._searched = MergeTable(fetches.sparkSession, f"{table_path}/searched/{digest}", lambda ids: ids)
+        pending = fetches.select("fetch_id", *MESSAGE_KEY)
+        if self._searched.n_loads():
+            pending = pending.join(self._searched.read(), "fetch_id", "left_anti")
+        # Fixed before the search, so that a fetch which arrives meanwhile is left for the next run.
+        self._pending = materialize(pending)
+        if consumed is not None:
+            keys = consumed.select(*MESSAGE_KEY)
+            undelivered = join_lookup(self._pending, keys, MESSAGE_KEY, "left_anti", spread_by=["fetch_id"])
+            fetches = keep_ids(fetches, undelivered.select("fetch_id"))
+        self.new = with_true_size(_first_fetch_ids(search_inbox(fetches, sender)))
+
+    def finish(self, failed: DataFrame | None = None) -> None:
+        """Note the fetches as searched, except those that come after a ``failed`` one of their message."""
+        done = self._pending
+        if failed is not None:
+            tried = failed.groupBy(*MESSAGE_KEY).agg(F.max("fetch_id").alias("tried"))
+            done = join_lookup(done, tried, MESSAGE_KEY, "left", spread_by=["fetch_id"])
+            done = done.where("tried IS NULL OR fetch_id <= tried")
+        self._searched.load(done.select("fetch_id"))
 
 
 def poll_inbox(fetches: DataFrame, table_path: str, sender: str) -> DataFrame:
     """Append the matching messages that no earlier poll delivered, with ``poll_no``; returns the whole table."""
     table = AppendTable(fetches.sparkSession, table_path)
-    with _new_mail(fetches, table_path, sender, table.read() if table.n_loads() else None) as new:
-        delivered = search_inbox(keep_ids(fetches, new.select("fetch_id")), sender)
-        table.load(delivered.withColumn("poll_no", F.lit(table.n_loads() + 1)))
+    search = _Search(fetches, table_path, sender, table.read() if table.n_loads() else None)
+    delivered = search_inbox(keep_ids(fetches, search.new.select("fetch_id")), sender)
+    table.load(delivered.withColumn("poll_no", F.lit(table.n_loads() + 1)))
+    search.finish()
     return table.read()
 
 
+def _without_salvaged(parts: DataFrame, salvaged: DataFrame) -> DataFrame:
+    """Take no part again that an earlier, damaged fetch of its message gave, and no part number twice.
+
+    Mended damage can shift the numbers. A different part with a taken number stays with an ``error``.
+    """
+    without_line_ends = F.xxhash64(F.replace(F.col("payload").cast("string"), F.lit("\r")))
+    own = F.struct("part_idx", "filename", without_line_ends.alias("digest"))
+    held = materialize(salvaged.groupBy(*MESSAGE_KEY).agg(F.collect_list(own).alias("held")))
+    is_taken = F.array_contains("held.part_idx", F.col("part_idx")).eqNullSafe(True)
+
+    def is_same(old: Column) -> Column:
+        return old.filename.eqNullSafe(own.filename) & ((old.part_idx == own.part_idx) | (old.digest == own.digest))
+
+    is_new = F.col("wanted") & ~F.exists("held", is_same).eqNullSafe(True)
+    error = F.coalesce("error", F.when(is_new & is_taken, "another part is stored under this number"))
+    judged = parts.join(held, list(MESSAGE_KEY), "left").withColumns({"wanted": is_new & ~is_taken, "error": error})
+    return judged.where("wanted OR error IS NOT NULL").drop("held")
+
+
 def ingest_attachments(
     fetches: DataFrame, table_path: str, sender: str, condition: Column, rejects: str | None = None
 ) -> DataFrame:
@@ -114,27 +141,32 @@ def ingest_attachments(
     messages as consumed.
 
     A damaged message is not consumed. Its readable attachments are stored, its damaged parts are kept
-    with their ``error`` and listed in the new folder ``rejects``, and a later run tries its next fetch.
+    with their ``error`` and listed in the new folder ``rejects``, and the next run tries its next fetch,
+    whenever that arrived. Each message and ``part_idx`` still gets one attachment at most.
     """
-    table, key, consumed, salvaged = AppendTable(fetches.sparkSession, table_path), list(MESSAGE_KEY), None, None
-    load_no, content = table.n_loads(), F.xxhash64("filename", "payload").alias("content")
+    table, consumed = AppendTable(fetches.sparkSession, table_path), None
+    if load_no := table.n_loads():
+        tried = materialize(table.read().groupBy(*MESSAGE_KEY, "fetch_id").agg(F.count("error").alias("n_faults")))
+        consumed = tried.where("n_faults = 0")
+    search = _Search(fetches, table_path, sender, consumed)
+    parts = _attached_parts(keep_ids(fetches, search.new.select("fetch_id")), condition)
     if load_no:
-        tried = materialize(table.read().groupBy(*key, "fetch_id").agg(F.count("error").alias("n_faults")))
-        consumed, damaged = tried.where("n_faults = 0"), tried.where("n_faults > 0").select("fetch_id")
-        salvaged = materialize(keep_ids(table.read().where("wanted"), damaged).select(*key, content))
-    with _new_mail(fetches, table_path, sender, consumed) as new:
-        parts = _attached_parts(keep_ids(fetches, new.select("fetch_id")), condition)
-        if salvaged is not None:
-            parts = parts.select("*", content).join(salvaged, [*key, "content"], "left_anti").drop("content")
-        table.load(parts.unionByName(new, allowMissingColumns=True).withColumn("load_no", F.lit(load_no)))
-    report(table.read().where(F.isnotnull("error") & (F.col("load_no") == load_no)), rejects)
+        damaged = tried.where("n_faults > 0").select("fetch_id")
+        parts = _without_salvaged(parts, keep_ids(table.read().where("wanted"), damaged))
+    table.load(parts.unionByName(search.new, allowMissingColumns=True).withColumn("load_no", F.lit(load_no)))
+    faults = table.read().where(F.isnotnull("error") & (F.col("load_no") == load_no))
+    search.finish(faults if report(faults, rejects) else None)
     return table.read().where("wanted").drop("wanted", "error", "load_no")
 
 
-def export_attachments(parts: DataFrame, folder: str) -> DataFrame:
-    """Write each attachment as a file below ``folder``; returns the rows with ``stored_path`` for ``payload``."""
+def export_attachments(parts: DataFrame, folder: str, manifest: str | None = None) -> DataFrame:
+    """Write each attachment as a file below ``folder``, and return their manifest with the ``stored_path``.
+
+    It is published in the folder ``manifest``, by default below the shared one, only if all files are written.
+    """
     named = parts.withColumn("stored_path", paths.safe_path(F.col("filename"), *MESSAGE_KEY, "part_idx"))
-    return loose_files.write_files(named, folder, path="stored_path", content="payload")
+    export = FileExport(parts.sparkSession, folder, manifest or new_folder(parts.sparkSession, "manifest"))
+    return export.publish(named, path="stored_path", content="payload")
 
 
 def reply_threads(fetches: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from decimal import Decimal
 from email.message import EmailMessage
 from xml.etree import ElementTree
 
+from docintake.operators.claims import parse_claims
 from docintake.plans.mail import load_mailed_claims
 from docintake.sources.stored import AppendTable
 from tests.support.comparing import assert_rows, rows_of
-from tests.support.tables import at, write_tables
+from tests.support.tables import at, frame, write_tables
 
 CLAIM = """<?xml version="1.0" encoding="ISO-8859-1"?>
 <claim no=" 7 " holder="Zoë &amp; Co">
@@ -46,6 +47,13 @@ def test_lines_are_typed_bad_attachments_set_aside_and_nothing_is_stored_twice(s
     assert rows_of(set_aside, "part_idx", "payload") == list(enumerate(UNREADABLE, 2))
 
 
+def test_a_claim_is_read_in_the_encoding_that_it_declares(spark):
+    encodings = ["Shift_JIS", "EUC-JP", "GB18030", "UTF-16", "UTF-8"]
+    payloads = [(f"<?xml version='1.0' encoding='{name}'?><claim holder='山田'/>".encode(name),) for name in encodings]
+    parsed = parse_claims(frame(spark, "payload binary", payloads))
+    assert rows_of(parsed, "status", "holder") == [("no_lines", "山田")] * len(encodings)
+
+
 def test_the_stored_mail_gives_the_lines_that_a_tree_parser_finds(spark, data_dir, tmp_path):
     def rows(payload):
         try:

@@ -203,6 +203,32 @@ def test_a_damaged_message_is_salvaged_reported_and_taken_again_from_its_next_fe
     assert reported == [[(2,)], [], [], []]
 
 
+def test_a_message_fetched_again_with_other_line_ends_has_each_part_once(spark, tmp_path):
+    raw = multipart(HEALTHY_PART + b"\n", BAD_NAME_PART)
+    rows = [(1, 1, "INBOX", False, raw.replace(b"\n", b"\r\n")), (2, 1, "INBOX", False, raw)]
+    for count in (1, 2):
+        kept = mail.ingest_attachments(fetches_of(spark, *rows[:count]), str(tmp_path), SENDER, F.isnotnull("filename"))
+        assert rows_of(kept, "part_idx", "payload") == [(1, b"<a/>\r\n")]
+
+
+def test_an_intact_fetch_that_came_with_a_damaged_one_is_tried_by_the_next_run(spark, tmp_path):
+    raws = [multipart(BAD_NAME_PART), multipart(HEALTHY_PART)]
+    fetches = fetches_of(spark, *((fetch_id, 1, "INBOX", False, raw) for fetch_id, raw in enumerate(raws)))
+    for expected in ([], [("a.xml",)]):
+        kept = mail.ingest_attachments(fetches, str(tmp_path), SENDER, F.isnotnull("filename"))
+        assert rows_of(kept, "filename") == expected
+
+
+def test_a_part_whose_number_has_shifted_is_neither_doubled_nor_lost_in_silence(spark, tmp_path):
+    mended = b"Content-Type: message/rfc822\n\n" + HEALTHY_PART.replace(b"a.xml", b"b.xml")
+    for run, first in enumerate([BAD_BOUNDARY_PART, mended]):
+        fetches = fetches_of(spark, (run, 1, "INBOX", False, multipart(first, HEALTHY_PART)))
+        is_named, rejects = F.isnotnull("filename"), f"{tmp_path}/{run}"
+        kept = mail.ingest_attachments(fetches, f"{tmp_path}/table", SENDER, is_named, rejects)
+    assert rows_of(kept, "part_idx", "filename") == [(2, "a.xml")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/1"), "filename", "payload") == [("b.xml", b"<a/>")]
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
 def test_a_poll_searches_neither_delivered_messages_nor_old_fetches(
     spark, tmp_path, monkeypatch, with_settings, broadcast_bytes
