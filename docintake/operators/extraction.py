@@ -29,8 +29,6 @@ _DETECTION = "table_label string, table_score double, xmin double, ymin double,
 _CUT = "format string, crop binary, error string"
 _PREDICTION = "width int, height int, logits array<array<double>>, boxes array<array<double>>"
 _BANDS = ("row_bands", "column_bands")
-# A cell reader sees this much of the black beyond a table; nothing farther out can hold text.
-_BLACK_MARGIN = 64
 
 
 def find_tables(pages: DataFrame, detector: Detector, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
@@ -113,11 +111,11 @@ def recognize_structure(tables: DataFrame, model: Detector, settings: Extraction
 
 def read_cells(tables: DataFrame, reader: CellReader, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
     """Replace each table's crop, box and bands with ``n_cols``, ``n_bands`` and its cells' ``texts``, row by row."""
-    shared = SharedModel(tables.sparkSession, reader)
+    shared, margin = SharedModel(tables.sparkSession, reader), settings.black_margin
 
     def read_table(*table):
         cells = [cell for _, _, cell in _cells(settings, *table)]
-        visible = [cell.trimmed(_BLACK_MARGIN).raster() for cell in cells if cell.width]
+        visible = [(cell if margin is None else cell.trimmed(margin)).raster() for cell in cells if cell.width]
         tokens = iter(shared.value(visible, settings.blacklist) if visible else ())
         yield ([list(next(tokens)) if cell.width else [] for cell in cells],)
 

@@ -6,15 +6,16 @@ from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docintake.functions import paths
-from docintake.operators.arrow_stages import batched_udf, expand_rows
+from docintake.functions.image_headers import header_size
+from docintake.operators.arrow_stages import expand_rows
 from docintake.operators.frames import other_columns
 from docintake.pixels import rasters
 from docintake.pixels.cutouts import Cutout
-from docintake.pixels.decoding import Decoder, image_size
+from docintake.pixels.decoding import Decoder
 from docintake.pixels.rasters import ImageError
 from docintake.session import write_and_read
 
@@ -25,18 +26,6 @@ TABLE_COMPRESSION = "uncompressed"
 RASTER = "width int, height int, rgb_sha256 string, piece int, rgb binary"
 
 
-def header_size(content: Column) -> Column:
-    """``struct<width, height, error>`` from the image's header; no pixels are decoded."""
-
-    def read_header(content: bytes | None) -> tuple:
-        try:
-            return *image_size(content), None
-        except ImageError as error:
-            return None, None, str(error)
-
-    return batched_udf(read_header, "width int, height int, error string")(content)
-
-
 def catalog_images(files: DataFrame, marker: str = paths.LABEL_MARKER) -> DataFrame:
     """Add ``label`` from the ``path``, and ``width``, ``height`` and ``error`` from the bytes; also on streams."""
     label = paths.label_from_path(F.col("path"), marker).alias("label")

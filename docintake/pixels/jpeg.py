@@ -13,9 +13,9 @@ import numpy as np
 from docintake.pixels.rasters import ImageError, UnsupportedImage, as_rgb
 
 SIGNATURE = b"\xff\xd8"
-_HUFFMAN, _SCAN, _QUANTISATION, _RESTART_INTERVAL = 0xC4, 0xDA, 0xDB, 0xDD
+_HUFFMAN, SCAN, _QUANTISATION, _RESTART_INTERVAL = 0xC4, 0xDA, 0xDB, 0xDD
 _SEQUENTIAL_FRAMES = {0xC0, 0xC1}
-_FRAMES = set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
+FRAMES = set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 _MARKER = re.compile(rb"\xff+([^\xff])")
 _END_OF_SCAN = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
 _RESTART = re.compile(rb"\xff[\xd0-\xd7]")
@@ -38,7 +38,7 @@ _PATTERNS = _cosine_patterns()
 def _segments(content: bytes) -> Iterator[tuple[int, bytes, int]]:
     """(marker, body, end offset) of each header segment. Skipping by length steps over thumbnails."""
     offset, marker = len(SIGNATURE), None
-    while marker != _SCAN:
+    while marker != SCAN:
         found = _MARKER.match(content, offset)
         start = found.end() if found else len(content)
         offset = start + int.from_bytes(content[start : start + 2], "big")
@@ -51,7 +51,7 @@ def _segments(content: bytes) -> Iterator[tuple[int, bytes, int]]:
 def size(content: bytes) -> tuple[int, int]:
     """The (width, height) stated in the main image's frame header."""
     for marker, body, _ in _segments(content):
-        if marker in _FRAMES and len(body) >= 6:
+        if marker in FRAMES and len(body) >= 6:
             height, width = struct.unpack_from(">HH", body, 1)
             return width, height
     raise ImageError("JPEG has no frame header")
@@ -70,7 +70,7 @@ def decode(content: bytes) -> np.ndarray:
             interval = int.from_bytes(body, "big")
         elif marker in _SEQUENTIAL_FRAMES:
             frame = body
-        elif marker == _SCAN:
+        elif marker == SCAN:
             scan, data = body, _END_OF_SCAN.split(content[end:], maxsplit=1)[0]
     if not frame or frame[0] != 8 or frame[5] not in (1, 3) or scan[0] != frame[5]:
         raise UnsupportedImage("progressive, multi-scan or CMYK JPEG")

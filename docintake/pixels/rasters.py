@@ -25,8 +25,10 @@ class ImageError(ValueError):
 class UnsupportedImage(ImageError):
     """The file may well be sound, but only Pillow reads its kind."""
 
+    PREFIX = "unsupported without Pillow: "
+
     def __str__(self) -> str:
-        return f"unsupported without Pillow: {self.args[0]}"
+        return self.PREFIX + self.args[0]
 
 
 class Margins(NamedTuple):

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.functions import paths
+from docintake.functions.text import utc_date
 from docintake.operators import images, training
 from docintake.operators.rejects import set_aside
 from docintake.operators.skew import join_lookup, spread
 from docintake.operators.versions import current_rows
-from docintake.session import materialize, new_folder
+from docintake.pixels.rasters import UnsupportedImage
+from docintake.session import new_folder
+from docintake.sources.daily_images import DailyImages
 from docintake.sources.tables import read_table
 
 IMAGE_VIEW = "images"
@@ -29,6 +32,14 @@ def count_images_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT label, count(*) AS n_files, sum(length) AS n_bytes FROM {IMAGE_VIEW} GROUP BY label")
 
 
+def count_images_by_day(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Store the images by UTC day of arrival in ``table``, and count and size each day from the file footers alone."""
+    files = read_table(spark, data_dir, "image_files").where(paths.skip_reason(F.col("path"), F.col("length")).isNull())
+    daily = DailyImages(spark, table or new_folder(spark, "daily-images"))
+    daily.load(files.withColumn("day", utc_date(F.col("arrived_at"))))
+    return daily.summary()
+
+
 def _decoded(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     files = read_table(spark, data_dir, "image_files").select("image_id", *columns, "content")
     return images.decode_images(spread(files), with_rgb=False)
@@ -40,9 +51,15 @@ def decode_images_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decoded(spark, data_dir).select("image_id", *described)
 
 
-def undecodable_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that no image job can use, with the reason, and the engagement and client to ask for a new copy."""
-    unusable = materialize(_decoded(spark, data_dir, "path", "engagement_id").dropna(subset="error"))
+def undecodable_images(spark: SparkSession, data_dir: str, *, unsupported: str | None = None) -> DataFrame:
+    """The damaged files, with the reason, and the engagement and client to ask for a new copy.
+
+    Files that only need Pillow are no fault of their senders. They are counted apart, and listed in the
+    new folder ``unsupported``, by default below the shared one.
+    """
+    failed = _decoded(spark, data_dir, "path", "engagement_id").select("image_id", "path", "engagement_id", "error")
+    lack = F.when(F.col("error").startswith(UnsupportedImage.PREFIX), F.col("error"))
+    unusable = set_aside(failed.dropna(subset="error").withColumn("lack", lack), unsupported, reason="lack")
     links = ("client_engagement", "engagement_id", "client_id"), ("client_entity", "client_id", "legal_name")
     for table, key, column in links:
         current = current_rows(read_table(spark, data_dir, table), column).withColumnRenamed("id", key)

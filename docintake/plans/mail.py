@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docintake.functions.image_headers import header_size
 from docintake.functions.mail_headers import header_block
 from docintake.functions.sketches import distinct_sketch
 from docintake.models import stored
@@ -17,7 +18,7 @@ from docintake.operators.rejects import set_aside
 from docintake.operators.skew import spread
 from docintake.plans.posts import score_with_stand_in
 from docintake.session import new_folder, write_and_read
-from docintake.sources import loose_files
+from docintake.sources.exports import FileExport
 from docintake.sources.tables import read_table
 
 WATCHED_SENDER = "broker@agency.example"
@@ -83,11 +84,11 @@ def load_mailed_claims(
 
 
 def export_attachment_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every named attachment as a file below ``folder``, and describe each file as read back."""
-    folder = folder or new_folder(spark, "attachment-files")
+    """Publish every named attachment as a file below ``folder``, with a manifest, and describe each as read back."""
+    export = FileExport(spark, folder or new_folder(spark, "attachment-files"))
     named = mail.attachments(_fetches(spark, data_dir), F.col("filename").isNotNull())
-    written = mail.export_attachments(named, folder)
-    files = loose_files.read_files(written, folder, path="stored_path")
+    mail.export_attachments(named, export.folder, export.manifest_folder)
+    files = export.read("stored_path")
     return files.select(*_PART_KEY, "filename", "stored_path", _size("content"), _digest("content"))
 
 
@@ -97,7 +98,7 @@ def catalog_attachment_images(spark: SparkSession, data_dir: str, table: str | N
     is_picture = F.col("content_type").startswith("image/") | F.col("filename").rlike(r"(?i)\.(jpe?g|png)\z")
     pictures = (
         mail.attachments(_fetches(spark, data_dir), is_picture)
-        .withColumn("header", images.header_size(F.col("payload")))
+        .withColumn("header", header_size(F.col("payload")))
         .select(*_PART_KEY, "filename", _size("payload"), "header.width", "header.height", "payload")
     )
     return write_and_read(pictures, table, compression=images.TABLE_COMPRESSION).drop("payload")

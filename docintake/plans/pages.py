@@ -7,6 +7,8 @@ logged and listed with their reason in the new folder ``rejects``, by default on
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,11 +164,19 @@ def draw_detection_overlays(
 
 
 def compare_ocr_engines(
-    spark: SparkSession, data_dir: str, reader: CellReader | None = None, *, rejects: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    reader: CellReader | None = None,
+    settings: ExtractionSettings = DEFAULTS,
+    *,
+    rejects: str | None = None,
 ) -> DataFrame:
     """Per table, how far the stored OCR text is from what a second ``reader`` sees in the same cells."""
-    reader = reader or GlyphReader(_font(spark, data_dir))
-    reread = _cell_texts(extraction.read_cells(_stored_tables(spark, data_dir, with_bands=True), reader), rejects)
+    if reader is None:
+        # The stand-in never resizes and finds no text in solid black, so it needs little of it.
+        reader, settings = GlyphReader(_font(spark, data_dir)), replace(settings, black_margin=64)
+    tables = _stored_tables(spark, data_dir, settings, with_bands=True)
+    reread = _cell_texts(extraction.read_cells(tables, reader, settings), rejects)
     return string_tables.text_agreement(reread, string_tables.cell_texts(read_table(spark, data_dir, "ocr_tokens")))
 
 

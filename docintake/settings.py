@@ -32,6 +32,9 @@ class ExtractionSettings:
     """The white border around a table, without which structure models miss its edges."""
     blacklist: str = "!?|"
     """Characters that the OCR engine must never read."""
+    black_margin: int | None = None
+    """If set, a cell that reaches past its table keeps only this much of the black there. That bounds the memory
+    for stored boxes of any size, but a reader that resizes its input then sees another picture."""
     drop_doubled_bands: bool = False
     promote_short_headers: bool = False
     table_labels: dict[int, str] = field(default_factory=TABLE_LABELS.copy)

@@ -1,5 +1,8 @@
 """The image table and photo classes, on files that the test makes."""
 
+import random
+import re
+import zlib
 from datetime import timedelta
 
 import numpy as np
@@ -7,10 +10,12 @@ import pytest
 
 from docintake.models.ruled import InkRegionDetector
 from docintake.operators import extraction, images
-from docintake.plans.images import classify_photos
+from docintake.pixels.decoding import image_size
+from docintake.pixels.rasters import ImageError
+from docintake.plans.images import classify_photos, image_catalog, undecodable_images
 from docintake.sources.folders import read_rgb_images
 from tests.support import pictures
-from tests.support.comparing import assert_rows, rows_of
+from tests.support.comparing import assert_rows, plan_of, rows_of
 from tests.support.tables import at, frame, image_file, write_tables
 
 BLACK = pictures.png(np.zeros((30, 40)))
@@ -23,6 +28,41 @@ def test_labels_come_from_the_segment_after_the_marker_and_catalogued_pages_can_
     assert_rows(found, [(path, label, 40, 40.0, None) for path, label in labels.items()])
 
 
+def test_sizes_read_by_expressions_equal_the_decoders_also_behind_long_metadata(spark):
+    def decoders_size(content):
+        try:
+            return *image_size(content), None
+        except ImageError as error:
+            return None, None, str(error)
+
+    photo, draw = pictures.jpeg(np.zeros((9, 300)), thumbnail=pictures.jpeg(np.zeros((8, 8)))), random.Random(0)
+    metadata = [b"\xff\xe2\xff\xff".ljust(65_537, b"\xc0") * 40, b"\xff\xfe\0\2" * 30_000, b"\xff" * 999]
+    padded = [photo[:2] + extra + photo[2:] for extra in metadata]
+    assert set(map(decoders_size, padded)) == {(300, 9, None)}
+    # These are cut off or corrupted for the test.
+    damaged = [whole[:end] for whole in (photo, BLACK) for end in range(len(whole))]
+    for whole in [pictures.jpeg(np.zeros((8, 8))), BLACK] * 1500:
+        place = draw.randrange(min(len(whole), 200))
+        damaged.append(whole[:place] + bytes([draw.choice(b"\0\2\x80\xc2\xc4\xda\xff")]) + whole[place + 1 :])
+    rows = [(str(place), content) for place, content in enumerate([None, photo, BLACK, *padded, *damaged])]
+    catalog = images.catalog_images(frame(spark, "path string, content binary", rows))
+    assert_rows(catalog.drop("content", "label"), [(path, *decoders_size(content)) for path, content in rows])
+
+
+def test_the_catalog_needs_neither_python_nor_a_shuffle(spark, data_dir):
+    assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(image_catalog(spark, data_dir)))
+
+
+def test_nobody_is_asked_to_resend_a_file_that_only_needs_another_decoder(spark, tmp_path):
+    # With a single pixel, setting the interlace flag in the header leaves the pixel data right.
+    pixel = pictures.png(np.zeros((1, 1)))
+    header = pixel[12:28] + b"\1"
+    interlaced = pixel[:12] + header + zlib.crc32(header).to_bytes(4, "big") + pixel[33:]
+    files = [image_file(1, "a.png", interlaced), image_file(2, "b.png", BLACK[:40])]
+    data_dir = write_tables(tmp_path, image_files=files)
+    assert rows_of(undecodable_images(spark, data_dir), "image_id") == [(2,)]
+
+
 def test_a_folder_scan_gets_deep_gray_right_and_reports_a_cut_off_file(spark, tmp_path):
     whole = pictures.jpeg(np.random.default_rng(0).integers(0, 256, (64, 64)))
     (tmp_path / "deep.png").write_bytes(pictures.png(np.full((1, 2), 0xFF00), depth=16))

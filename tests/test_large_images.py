@@ -4,10 +4,12 @@ import hashlib
 
 import numpy as np
 
+from docintake.operators import detections, extraction, grid
 from docintake.plans import images, pages, tables
+from docintake.settings import DEFAULTS, ExtractionSettings
 from tests.support import pictures
 from tests.support.comparing import rows_of
-from tests.support.tables import at, image_file, write_tables
+from tests.support.tables import at, frame, image_file, write_tables
 
 COLUMN, ROW = 1, 2
 WHITE_PAGE = pictures.jpeg(np.full((100, 200), 255))
@@ -43,6 +45,19 @@ def test_a_huge_band_keeps_its_cells_and_those_after_it(spark, tmp_path):
     assert max(rows_of(tables.locate_cells_on_page(spark, data_dir), "xmax")) == (10**9 - 50,)
 
 
+def test_a_reader_gets_the_whole_cell_unless_trimming_is_asked_for(spark):
+    found = detections.decode_detections(frame(spark, "page_predictions", [prediction([0.5, 0.5, 1.0, 1.0])]))
+    bands = grid.table_bands(frame(spark, "structure_boxes", grid_of((50, 50, 640, 70))))
+    banded = found.join(bands, list(grid.TABLE_KEY))
+    crops = extraction.cut_tables(banded, frame(spark, "image_files", [image_file(1, "scans/a", WHITE_PAGE)]))
+
+    def read_widths(cells, blacklist):
+        return [[str(cell.shape[1])] for cell in cells]
+
+    for settings, width in ((DEFAULTS, "500"), (ExtractionSettings(black_margin=10), "140")):
+        assert rows_of(extraction.read_cells(crops, read_widths, settings), "texts") == [(["100", width],)]
+
+
 def test_a_detection_far_past_the_page_has_its_row_in_both_crops(spark, tmp_path):
     files, predictions = [image_file(1, "scans/a", WHITE_PAGE)], [prediction([0.5, 0.5, 500.0, 500.0])]
     data_dir = write_tables(tmp_path, image_files=files, page_predictions=predictions)
