@@ -10,17 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.models import stored
-from docintake.operators import extraction, onboarding
+from docintake.operators import extraction, onboarding, rekeying
+from docintake.operators.frames import literal_frame
 from docintake.operators.images import catalog_images, missing_files
 from docintake.operators.mail import ingest_attachments
 from docintake.pixels.rasters import Margins
-from docintake.plans import clients, images, mail, mail_api, pages, posts, pretrained, reports, tables
+from docintake.plans import clients, deliveries, images, mail, mail_api, pages, posts, pretrained, reports, tables
 from docintake.session import get_session
 from docintake.settings import DEFAULTS, ExtractionSettings
+from docintake.sources import descriptions
+from docintake.sources.catalog import Catalog, Key
 from docintake.sources.folders import read_folder
 from docintake.sources.mail_export import read_mail_export
-from docintake.sources.registry import Registry
+from docintake.sources.open_json import OpenJson
+from docintake.sources.registry import TABLES, Registry
+from docintake.streaming.announced import AnnouncedIngest
+from docintake.streaming.fetches import FetchTracker
 from docintake.streaming.images import IMAGE_PATTERN, ImageIngest
+from docintake.streaming.running import stream_table
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -31,7 +38,7 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
         return required == ["spark", "data_dir"] and not function.__name__.startswith(("_", "read_"))
 
-    modules = (images, pages, tables, posts, mail, mail_api, clients, reports)
+    modules = (images, pages, tables, posts, mail, mail_api, clients, reports, deliveries)
     functions = (function for module in modules for _, function in inspect.getmembers(module, inspect.isfunction))
     return {function.__name__: function for function in functions if is_job(function)}
 
@@ -41,17 +48,46 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ready_made_jobs()[args.name](spark, args.data_dir)
 
 
-def _ingest_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add a folder's new images to a table, and count the table."""
-    ingest = ImageIngest(args.folder, args.table, args.checkpoint, args.pattern, catalog_images if args.sizes else None)
-    if args.every:
-        with ingest.keep_running(spark, args.every) as query:
+def _run_ingest(spark: SparkSession, ingest: ImageIngest | AnnouncedIngest, every: str | None) -> None:
+    if every:
+        with ingest.keep_running(spark, every) as query:
             query.awaitTermination()
     else:
         ingest.run(spark)
+
+
+def _ingest_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a folder's new images to a table, and count the table."""
+    ingest = ImageIngest(args.folder, args.table, args.checkpoint, args.pattern, catalog_images if args.sizes else None)
+    _run_ingest(spark, ingest, args.every)
     return ingest.read(spark).agg(F.count("*").alias("n_files"))
 
 
+def _ingest_announced(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the images that new manifests announce to a table, without listing their folder, and count the outcomes."""
+    folders = args.manifests, args.folder, args.table, args.ledger, args.checkpoint
+    ingest = AnnouncedIngest(*folders, args.pattern, catalog_images if args.sizes else None, args.manifests_per_batch)
+    _run_ingest(spark, ingest, args.every)
+    return ingest.outcomes(spark).groupBy("outcome").count()
+
+
+def _load_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add JSON-lines files of any shape to a table, and list every field path with its types and counts."""
+    return OpenJson(spark, args.table).load(args.files).profile()
+
+
+def _deliver_packages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish a folder of pages and tables for each client."""
+    return deliveries.deliver_client_packages(spark, args.data_dir, args.folder)
+
+
+def _track_fetches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Follow the mail fetches that have arrived in a folder of Parquet files, and list the overdue messages."""
+    tracker = FetchTracker(spark, args.path)
+    tracker.run(stream_table(spark, args.fetches, "mail_fetches"))
+    return tracker.ledger().where("status = 'overdue' AND reported")
+
+
 def _missing_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Explain why each file of a listing (path, length, modification_time) is not in an image table."""
     return missing_files(spark.read.parquet(args.listing), spark.read.parquet(args.table))
@@ -99,6 +135,28 @@ def _onboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return onboarding.load_strictly(registry, feeds) if args.strict else onboarding.onboard(registry, feeds).rejected
 
 
+def _overwrite_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace a registry table with Parquet rows, re-key what refers to it, and count the stranded rows."""
+    registry, [table] = Registry(spark, args.schema, args.location), (own for own in TABLES if own.name == args.table)
+    done = rekeying.overwrite_referenced(registry, table, spark.read.parquet(args.rows), args.order, strict=args.strict)
+    counts = [(name, rows.count(), done.accepted) for name, rows in done.stranded.items()]
+    return literal_frame(spark, counts, "table_name string, n_stranded bigint, accepted boolean")
+
+
+def _add_key(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Declare a primary or foreign key on a filled table, or list the rows that prevent it."""
+    key = Key(args.name, args.table, args.column, args.refers_to)
+    return Catalog(spark, args.schema, args.location).add_key(key).violations
+
+
+def _describe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List a schema's tables, or their columns, with the figures and keys that the catalog holds."""
+    catalog = Catalog(spark, args.schema, args.location)
+    if args.analyze:
+        catalog.keep_statistics()
+    return descriptions.column_statistics(catalog) if args.columns else descriptions.describe_tables(catalog)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="docintake", description="Business-document intake on Apache Spark.")
     commands = parser.add_subparsers(required=True)
@@ -120,11 +178,17 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=sorted(ready_made_jobs()), metavar="name", help="one of: %(choices)s")
     options.add_argument("data_dir")
 
-    options = command("ingest-images", _ingest_images, "folder", "table", "checkpoint")
-    options.add_argument("--pattern", default=IMAGE_PATTERN)
-    options.add_argument("--sizes", action="store_true", help="also store each image's label and pixel size")
-    options.add_argument("--every", help='keep running and look for files this often, such as "1 minute"')
-
+    listing = command("ingest-images", _ingest_images, "folder", "table", "checkpoint")
+    announced = command("ingest-announced", _ingest_announced, "manifests", "folder", "table", "ledger", "checkpoint")
+    announced.add_argument("--manifests-per-batch", type=int, default=1)
+    for options in (listing, announced):
+        options.add_argument("--pattern", default=IMAGE_PATTERN)
+        options.add_argument("--sizes", action="store_true", help="also store each image's label and pixel size")
+        options.add_argument("--every", help='keep running and look for files this often, such as "1 minute"')
+
+    command("load-json", _load_json, "table").add_argument("files", nargs="+")
+    command("deliver-packages", _deliver_packages, "data_dir", "folder")
+    command("track-fetches", _track_fetches, "fetches", "path")
     command("missing-images", _missing_images, "listing", "table")
 
     options = command("extract-tables", _extract_tables, "folder")
@@ -148,6 +212,19 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("onboard", _onboard, "data_dir", "schema", "location")
     options.add_argument("--strict", action="store_true", help="load nothing unless every feed is flawless")
+
+    options = command("overwrite-table", _overwrite_table, "schema", "location")
+    options.add_argument("table", choices=[table.name for table in TABLES])
+    options.add_argument("rows", help=f"their column {rekeying.REPLACES} holds the id that each succeeds")
+    options.add_argument("--order", nargs="+", default=[rekeying.REPLACES], help="the columns by which new ids ascend")
+    options.add_argument("--strict", action="store_true", help="change nothing if any row would lose its target")
+
+    options = command("add-key", _add_key, "schema", "location", "name", "table", "column")
+    options.add_argument("--refers-to", help="the table whose id a foreign key names, or table.column")
+
+    options = command("describe", _describe, "schema", "location")
+    options.add_argument("--columns", action="store_true", help="one row per column instead of per table")
+    options.add_argument("--analyze", action="store_true", help="gather statistics first, and after each later load")
     return parser
 
 

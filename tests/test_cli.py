@@ -1,15 +1,18 @@
 """The command line, from files on disk to stored results. All input is made up for the tests."""
 
 import json
+from unittest.mock import ANY
 
 import numpy as np
 import pytest
 
 from docintake import cli
+from docintake.sources.registry import Registry
 from docintake.sources.tables import table_path
 from tests.support import pictures
 from tests.support.comparing import rows_of
-from tests.support.tables import at, image_file, write_tables
+from tests.support.streams import land
+from tests.support.tables import at, frame, image_file, write_tables
 
 
 @pytest.fixture
@@ -81,3 +84,38 @@ def test_onboard(spark, run, tmp_path):
     data_dir = write_tables(tmp_path, ref_country=[(7, "QQ", "QQQ", None, at(), at())], client_address=[(1, None)])
     assert rows_of(run("onboard", data_dir, "from_cli", tmp_path / "registry"), "reason") == [("missing id",)]
     assert rows_of(spark.sql("SELECT id, two_digit_country_code FROM from_cli.country")) == [(1, "QQ")]
+
+
+def test_ingest_announced(run, inbox, tmp_path):
+    land(inbox, "a.jpg")
+    land(tmp_path / "manifests", "2025-01-01.jsonl", b'{"path": "a.jpg"}')
+    targets = (tmp_path / name for name in ("table", "ledger", "progress"))
+    assert rows_of(run("ingest-announced", tmp_path / "manifests", inbox, *targets)) == [("stored", 1)]
+
+
+def test_load_json(run, inbox, tmp_path):
+    (inbox / "records.jsonl").write_text('{"a": [4]}')
+    assert rows_of(run("load-json", tmp_path / "table", inbox), "path") == [("$",), ("$.a",), ("$.a[]",)]
+
+
+def test_deliver_packages(run, tmp_path):
+    data_dir = write_tables(tmp_path, image_files=[image_file(1, "scans/a.jpg", b"x")])
+    [(path,)] = rows_of(run("deliver-packages", data_dir, tmp_path / "packages"), "stored_path")
+    assert (tmp_path / "packages" / path).read_bytes() == b"x"
+
+
+def test_track_fetches(spark, run, tmp_path):
+    fetches = [(1, "box", 1, "INBOX", False, at(), None), (2, "box", 2, "INBOX", False, at(2), None)]
+    frame(spark, "mail_fetches", fetches).write.parquet(f"{tmp_path}/feed")
+    assert rows_of(run("track-fetches", tmp_path / "feed", tmp_path / "state"), "message_uid") == [(1,)]
+
+
+def test_overwrite_a_table_add_a_key_and_describe_the_result(spark, run, tmp_path):
+    schema = "changed_from_cli", f"{tmp_path}/registry"
+    Registry(spark, *schema).create()
+    columns = "two_digit_country_code string, three_digit_country_code string, replaces bigint"
+    frame(spark, columns, [("QQ", "QQQ", None)]).write.parquet(f"{tmp_path}/rows")
+    cli.main(["overwrite-table", *schema, "country", f"{tmp_path}/rows", "--strict"])
+    cli.main(["add-key", *schema, "one_each", "engagement", "id"])
+    described = rows_of(run("describe", *schema, "--analyze"), "table_name", "n_rows", "keys.name")
+    assert described[2:] == [("country", 1, ["country_id_pk"]), ("engagement", 0, [ANY, "one_each"])]

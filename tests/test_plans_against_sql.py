@@ -5,6 +5,8 @@ import pytest
 from docintake.plans import (
     clients,
     clients_sql,
+    deliveries,
+    deliveries_sql,
     images,
     images_sql,
     mail,
@@ -76,6 +78,11 @@ JOBS = [
     (clients.insert_with_key_checks, clients_sql.CHECKED_INSERTS),
     (reports.client_hierarchy, reports_sql.CLIENT_ROOTS),
     (reports.client_group_rollup, reports_sql.GROUP_TOTALS),
+    (images.count_images_by_day, images_sql.DAILY_COUNTS),
+    (tables.resolve_spanning_cells, tables_sql.SPANNING_CELLS),
+    (deliveries.deliver_client_packages, deliveries_sql.PACKAGE_MANIFEST),
+    (clients.replace_referenced_table, clients_sql.REKEYED_ROWS),
+    (clients.registry_statistics, clients_sql.COLUMN_STATISTICS),
 ]
 
 
