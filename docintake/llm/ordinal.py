@@ -1,18 +1,58 @@
-"""Cumulative-link (ordered logit) regression: P(grade >= g) = sigmoid(score - threshold of g)."""
+"""Cumulative-link (ordered logit) regression on sparse flags: P(grade >= g) = sigmoid(score - threshold of g)."""
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_STEPS = 100
-_TOLERANCE = 1e-7
-_ROWS_PER_PRODUCT = 2048
+from docintake.llm.arrays import bounds_of
+
+_MAX_ROUNDS, _STEPS_PER_ROUND, _REMEMBERED_STEPS = 200, 40, 20
+_LEAST_INTAKE = 128
+_ROWS_PER_BLOCK = 1024
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
+    return (1 + np.tanh(values / 2)) / 2
+
+
+@dataclass(frozen=True)
+class Flags:
+    """A 0/1 matrix. Row ``i`` has its ones in ``columns[bounds[i]:bounds[i + 1]]``."""
+
+    columns: np.ndarray
+    bounds: np.ndarray
+    n_columns: int
+
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Some rows at a time, with their own columns and bounds, so that scratch arrays stay small."""
+        for first in range(0, len(self.bounds) - 1, _ROWS_PER_BLOCK):
+            bounds = self.bounds[first : first + _ROWS_PER_BLOCK + 1]
+            yield slice(first, first + _ROWS_PER_BLOCK), self.columns[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        """The matrix times a vector."""
+        sums = np.zeros(len(self.bounds) - 1)
+        for rows, columns, bounds in self._blocks():
+            filled = np.flatnonzero(np.diff(bounds))
+            sums[rows][filled] = np.add.reduceat(weights.take(columns), bounds[filled])
+        return sums
+
+    def column_sums(self, values: np.ndarray) -> np.ndarray:
+        """A vector times the matrix."""
+        sums = np.zeros(self.n_columns)
+        for rows, columns, bounds in self._blocks():
+            np.add.at(sums, columns, np.repeat(values[rows], np.diff(bounds)))
+        return sums
+
+    def select(self, is_chosen: np.ndarray) -> Flags:
+        """The matrix of just some columns."""
+        numbers, lengths = np.cumsum(is_chosen) - 1, self.row_sums(is_chosen).astype(np.int64)
+        kept = [numbers[columns[is_chosen[columns]]] for _, columns, _ in self._blocks()]
+        return Flags(np.concatenate(kept), bounds_of(lengths), is_chosen.sum())
 
 
 @dataclass(frozen=True)
@@ -23,57 +63,107 @@ class OrdinalModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """For each row of ``features``, the probability of each grade."""
-        at_least = _sigmoid((features * self.weights).sum(axis=1)[:, None] - self.thresholds)
+    def probabilities(self, flags: Flags) -> np.ndarray:
+        """For each row of ``flags``, the probability of each grade."""
+        at_least = _sigmoid(flags.row_sums(self.weights)[:, None] - self.thresholds)
         return -np.diff(at_least, axis=1, prepend=1, append=0)
 
 
-def fit_ordinal(features: np.ndarray, ratings: np.ndarray, ridge: float) -> OrdinalModel:
-    """Maximise the likelihood, less a ``ridge`` penalty on the weights, by Newton steps.
+class _Objective:
+    """The penalised negative log-likelihood, as a function of all weights followed by all thresholds.
 
     The probability of a grade factors into one logistic term for each threshold next to it and a
     term for the gap between the two. The last falls to zero with the gap, which keeps them in order.
     """
+
+    def __init__(self, flags: Flags, levels: np.ndarray, ridge: float, lasso: float) -> None:
+        self._flags, self._levels, self._counts, self._ridge = flags, levels, np.bincount(levels), ridge
+        self._is_weight = np.arange(flags.n_columns + len(self._counts) - 1) < flags.n_columns
+        self.lasso = lasso * self._is_weight
+
+    def _terms(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How far each score lies below and above its grade's range, and the term of each gap."""
+        edges, scores = np.concatenate([[-np.inf], values[~self._is_weight], [np.inf]]), self._flags.row_sums(values)
+        return edges[self._levels] - scores, scores - edges[self._levels + 1], -np.expm1(-np.diff(edges).clip(0))
+
+    def _per_value(self, at_lower: np.ndarray, at_upper: np.ndarray, of_gap: np.ndarray, sign: int) -> np.ndarray:
+        lower, upper = (np.bincount(self._levels, side) + of_gap for side in (at_lower, at_upper))
+        return np.concatenate([self._flags.column_sums(at_upper + sign * at_lower), lower[1:] + sign * upper[:-1]])
+
+    def __call__(self, values: np.ndarray) -> tuple[float, np.ndarray]:
+        """The value, and the slope without the lasso."""
+        (shortfall, excess, room), ridge = self._terms(values), self._ridge * self._is_weight * values
+        if not room.all():
+            return np.inf, values
+        misfit = np.logaddexp(0, shortfall).sum() + np.logaddexp(0, excess).sum() - self._counts @ np.log(room)
+        slope = self._per_value(_sigmoid(shortfall), _sigmoid(excess), self._counts * (1 - room) / room, -1)
+        return misfit + ridge @ values / 2 + self.lasso @ abs(values), slope + ridge
+
+    def descent(self, values: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        """The steepest way down, in which a weight leaves zero only if its slope beats the lasso."""
+        return np.where(values != 0, -self.lasso * np.sign(values), slope.clip(-self.lasso, self.lasso)) - slope
+
+    def preconditioner(self, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Divides by the curvature of centred features, as frequent words otherwise act much like the thresholds."""
+        *distances, room = self._terms(values)
+        lower, upper = (_sigmoid(distance) * _sigmoid(-distance) for distance in distances)
+        curvature = self._per_value(lower, upper, self._counts * (1 - room) / room**2, 1)
+        means, is_threshold = self._is_weight * curvature / (lower.sum() + upper.sum() + self._ridge), ~self._is_weight
+
+        def precondition(slope: np.ndarray) -> np.ndarray:
+            centred = (slope + means * slope[is_threshold].sum()) / (curvature * (1 - means) + self._ridge)
+            return centred + is_threshold * (means @ centred)
+
+        return precondition
+
+
+def _descend(objective: _Objective, values: np.ndarray) -> np.ndarray:
+    """One round of orthant-wise L-BFGS steps (Andrew and Gao, 2007), in which no weight jumps over zero."""
+    (loss, slope), precondition = objective(values), objective.preconditioner(values)
+    history, scale = deque(maxlen=_REMEMBERED_STEPS), 1.0
+    for _ in range(_STEPS_PER_ROUND):
+        step, shares = objective.descent(values, slope), []
+        orthant = np.sign(np.where(values != 0, values, step))
+        is_moving = (orthant != 0) | (objective.lasso == 0)
+        for moved, turned in reversed(history):
+            shares.append(moved @ step / (moved @ turned))
+            step -= shares[-1] * turned * is_moving
+        step = scale * precondition(step) * is_moving
+        for moved, turned in history:
+            step += (shares.pop() - turned @ step / (moved @ turned)) * moved * is_moving
+
+        while True:
+            tried = np.where((objective.lasso > 0) & (np.sign(values + step) != orthant), 0, values + step)
+            if (reached := objective(tried))[0] <= loss:
+                break
+            step /= 4
+        moved, turned = tried - values, (reached[1] - slope) * is_moving
+        values, (loss, slope) = tried, reached
+        if moved @ turned <= 0:
+            break
+        history.append((moved, turned))
+        scale = moved @ turned / (turned @ precondition(turned))
+    return values
+
+
+def fit_ordinal(
+    flags: Flags, ratings: np.ndarray, ridge: float, lasso: float = 0.0, tolerance: float = 0.01
+) -> OrdinalModel:
+    """Maximise the likelihood, less a positive ``ridge`` and a ``lasso`` penalty on the weights.
+
+    Under a lasso most weights are zero. Each round therefore fits only the others, and takes in the zero
+    ones with the steepest slope, until it gains less than the share ``tolerance``. Any number can enter.
+    """
     grades, levels, counts = np.unique(ratings, return_inverse=True, return_counts=True)
-    n_features, n_thresholds = features.shape[1], len(grades) - 1
-    unit, is_above, is_below = np.eye(n_thresholds, dtype=np.int8), levels > 0, levels < n_thresholds
-    # Each row says by how much a score lies on the right side of one threshold.
-    design = np.block(
-        [[features[is_above], -unit[levels[is_above] - 1]], [-features[is_below], unit[levels[is_below]]]]
-    )
-    parts = np.array_split(design, len(design) // _ROWS_PER_PRODUCT + 1)
-    gap_design, gap_counts = np.pad(np.diff(unit, axis=0), ((0, 0), (n_features, 0))), counts[1:-1]
-    penalty = np.concatenate([np.full(n_features, ridge), np.full(n_thresholds, _TOLERANCE)])
-
-    def loss(values: np.ndarray) -> float:
-        gaps = gap_design @ values
-        if (gaps <= 0).any():
-            return np.inf
-        misfit = sum(np.logaddexp(0, -(part @ values)).sum() for part in parts)
-        return misfit - gap_counts @ np.log(-np.expm1(-gaps)) + penalty @ values**2 / 2
-
-    def newton_step(values: np.ndarray) -> tuple[np.ndarray, float]:
-        gaps = gap_design @ values
-        repulsion = np.exp(-gaps) / -np.expm1(-gaps)
-        gradient = penalty * values - (gap_counts * repulsion) @ gap_design
-        hessian = np.diag(penalty) + gap_design.T * (gap_counts * repulsion * (1 + repulsion)) @ gap_design
-        for part in parts:
-            rows = part.astype(float)
-            wrong = _sigmoid(-(rows @ values))
-            gradient -= wrong @ rows
-            hessian += rows.T * (wrong * (1 - wrong)) @ rows
-        step = np.linalg.solve(hessian, gradient)
-        return step, gradient @ step
-
-    below = np.cumsum(counts)[:-1] / len(ratings)
-    values = np.concatenate([np.zeros(n_features), np.log(below / (1 - below))])
-    for _ in range(_MAX_STEPS):
-        step, gain = newton_step(values)
-        if gain < _TOLERANCE:
+    below, n_weights = np.cumsum(counts)[:-1] / len(ratings), flags.n_columns
+    values = np.concatenate([np.zeros(n_weights), np.log(below / (1 - below))])
+    whole, before = _Objective(flags, levels, ridge, lasso), np.inf
+    for _ in range(_MAX_ROUNDS):
+        loss, slope = whole(values)
+        if before - loss <= tolerance * loss:
             break
-        current = loss(values)
-        while loss(values - step) > current:
-            step /= 2
-        values = values - step
-    return OrdinalModel(grades, values[:n_features], values[n_features:])
+        is_free, before = (values != 0) | (whole.lasso == 0), loss
+        wanting = np.flatnonzero(~is_free & (abs(slope) > lasso))
+        is_free[wanting[np.argsort(-abs(slope[wanting]), kind="stable")[: max(_LEAST_INTAKE, is_free.sum())]]] = True
+        values[is_free] = _descend(_Objective(flags.select(is_free[:n_weights]), levels, ridge, lasso), values[is_free])
+    return OrdinalModel(grades, values[:n_weights], values[n_weights:])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docintake.llm.arrays import as_lists, bounds_of, flat_lists, mix
-from docintake.llm.ordinal import OrdinalModel, fit_ordinal
+from docintake.llm.ordinal import Flags, OrdinalModel, fit_ordinal
 from docintake.llm.rows import over_texts, spread_if_tiny, with_fields
 from docintake.llm.words import ALPHANUMERIC, Words, distinct_per_text, find_words, shingle_sets
 from docintake.session import materialize
@@ -49,83 +49,82 @@ def _shares(words: Words, n_distinct: np.ndarray) -> np.ndarray:
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which text has which feature hash: one per distinct word, and one per step that each share exceeds."""
+    """All feature hashes with each text's bounds: one per distinct word, and one per step that a share exceeds."""
     words = find_words(texts, ALPHANUMERIC)
     hashes, bounds = distinct_per_text(words.hashes, words.bounds)
-    exceeded = _shares(words, np.diff(bounds))[:, :, None] > _SHARE_STEPS
-    holders, steps = np.nonzero(exceeded.reshape(len(texts), -1))
-    owners = np.concatenate([np.repeat(np.arange(len(texts)), np.diff(bounds)), holders])
-    return owners, np.concatenate([hashes, mix(steps.astype(np.uint64))]).view(np.int64)
-
-
-def _indicators(n_texts: int, owners: np.ndarray, hashes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    matrix = np.zeros((n_texts, len(chosen)), np.int8)
-    places = pc.index_in(hashes, pa.array(chosen, pa.int64())).fill_null(-1).to_numpy()
-    matrix[owners[places >= 0], places[places >= 0]] = 1
-    return matrix
+    exceeded = (_shares(words, np.diff(bounds))[:, :, None] > _SHARE_STEPS).reshape(len(texts), -1)
+    holders, steps = np.nonzero(exceeded)
+    features = np.insert(hashes, bounds[holders], mix(steps.astype(np.uint64)))
+    return features.view(np.int64), bounds + bounds_of(exceeded.sum(axis=1))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The feature hashes that carry a weight, and the regression on them."""
+    """The feature hashes whose weight is not zero, and the regression on them."""
 
     features: np.ndarray
     regression: OrdinalModel
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of each of ``regression.grades``."""
-        return self.regression.probabilities(_indicators(len(texts), *hashed_features(texts), self.features))
+        hashes, bounds = hashed_features(texts)
+        columns = pc.index_in(hashes, pa.array(self.features, pa.int64())).fill_null(-1).to_numpy()
+        known = np.flatnonzero(columns >= 0)
+        return self.regression.probabilities(Flags(columns[known], np.searchsorted(known, bounds), len(self.features)))
+
+
+def _examples(docs: DataFrame, ratings: DataFrame, max_examples: int, max_entries: int) -> pa.Table:
+    """The ``grade`` and the ``features`` of the rated documents that come first by the hash of their id."""
+    draw = F.xxhash64("doc_id").alias("draw")
+    rated = ratings.select("doc_id", F.col("grade").cast("long")).dropna()
+    lowest = rated.groupBy("doc_id").agg(F.min("grade").alias("grade")).join(docs, "doc_id", "left_semi")
+    matched = docs.select("doc_id", "text").join(F.broadcast(lowest.orderBy(draw).limit(max_examples)), "doc_id")
+    texts = matched.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
 
+    def list_features(texts: pa.Array):
+        hashes, bounds = hashed_features(texts)
+        return np.diff(bounds), as_lists(hashes, bounds)
 
-def _telling_features(examples: DataFrame, n_features: int) -> list[int]:
-    """The features whose presence depends most on the grade, by their chi-square statistic."""
-    totals = dict(examples.groupBy("grade").count().orderBy("grade").collect())
-    if not totals:
-        return []
-    share = F.count("*") / sum(totals.values())
-    deviation = sum(
-        (F.count_if(F.col("grade") == grade) - share * total) ** 2 / total for grade, total in totals.items()
-    )
-    held = examples.select("grade", F.explode("features").alias("feature"))
-    scored = held.groupBy("feature").agg(F.try_divide(deviation, share * (1 - share)).alias("chi_square"))
-    best = scored.where("chi_square > 0").orderBy(F.desc("chi_square"), "feature").limit(n_features)
-    return sorted(row.feature for row in best.collect())
+    listed = over_texts(list_features, "size bigint, features array<bigint>")("text")
+    examples = materialize(with_fields(texts, listed).select(draw, "grade", "size", "features"))
+    sizes = examples.select("draw", "size").toArrow().sort_by("draw")
+    n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_entries, "right")
+    fitting = examples.where(F.col("draw") < sizes["draw"][n_fitting].as_py()) if n_fitting < len(sizes) else examples
+    return fitting.toArrow().sort_by("draw")
+
+
+def _as_flags(examples: pa.Table) -> tuple[Flags, np.ndarray, np.ndarray]:
+    """Which example has which feature, the hash of each feature, and the grade of each example."""
+    hashes, lengths = flat_lists(examples["features"])
+    numbered = pa.array(hashes, pa.int64()).dictionary_encode()
+    flags = Flags(numbered.indices.to_numpy(), bounds_of(lengths), len(numbered.dictionary))
+    return flags, numbered.dictionary.to_numpy(), examples["grade"].to_numpy()
 
 
 def train_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 20_000, n_features: int = 512, ridge: float = 0.05
+    docs: DataFrame,
+    ratings: DataFrame,
+    max_examples: int = 20_000,
+    max_entries: int = 50_000_000,
+    ridge: float = 0.02,
+    lasso: float = 0.3,
 ) -> QualityModel | None:
     """Learn from the ``ratings`` (``doc_id``, whole-number ``grade``) of some ``docs`` (``doc_id``, ``text``).
 
-    At most ``max_examples`` rated documents are used, chosen by a hash of their id, with their whole
-    texts. Spark picks their ``n_features`` most telling feature hashes, so that a few rare words can
-    decide a long text; only that table of ``max_examples`` by ``n_features`` flags is collected.
+    The examples are chosen by a hash of their id, with their whole texts: at most ``max_examples``, and no
+    more than have ``max_entries`` features between them. Only those features are collected. Each has a
+    weight of its own, however many there are. The ``lasso`` leaves the idle ones at zero, so that a few
+    rare words can decide a long text.
 
     Ratings with a null id or grade, or of no document, are ignored. A document rated several times
     takes its lowest grade, and one stored several times its greatest text. Without any example the
     result is None.
     """
-    rated = ratings.select("doc_id", F.col("grade").cast("long")).dropna()
-    lowest = rated.groupBy("doc_id").agg(F.min("grade").alias("grade")).join(docs, "doc_id", "left_semi")
-    chosen = F.broadcast(lowest.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    matched = docs.select("doc_id", "text").join(chosen, "doc_id")
-    texts = matched.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-
-    def list_features(texts: pa.Array):
-        owners, hashes = hashed_features(texts)
-        bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
-        return [as_lists(hashes[np.argsort(owners, kind="stable")], bounds)]
-
-    listed = over_texts(list_features, "features array<bigint>")("text")
-    examples = materialize(texts.select("doc_id", "grade", listed.features.alias("features")))
-    features = _telling_features(examples, n_features)
-    known = F.array_intersect("features", F.lit(np.array(features, np.int64))).alias("features")
-    table = examples.select("doc_id", "grade", known).toArrow().sort_by("doc_id")
-    if not len(table):
+    flags, hashes, grades = _as_flags(_examples(docs, ratings, max_examples, max_entries))
+    if not len(grades):
         return None
-    hashes, lengths = flat_lists(table["features"])
-    matrix = _indicators(len(table), np.repeat(np.arange(len(table)), lengths), hashes, features)
-    return QualityModel(np.array(features, np.int64), fit_ordinal(matrix, table["grade"].to_numpy(), ridge))
+    fitted = fit_ordinal(flags, grades, ridge, lasso)
+    return QualityModel(hashes[fitted.weights != 0], replace(fitted, weights=fitted.weights[fitted.weights != 0]))
 
 
 def grade_documents(
@@ -136,8 +135,8 @@ def grade_documents(
     Every row comes back with ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and
     ``kept`` (whether that reaches ``min_probability``); they replace columns of the same name.
 
-    A null text is graded like the empty one, and repeated rows alike. Without a model, or with one
-    that saw a single grade, nothing tells documents apart: the scores are null and all are kept.
+    A null text is graded like the empty one, and repeated rows alike. An empty table gives no rows. Without
+    a model, or with one that saw a single grade, the scores are null and all are kept.
     """
     if model is None or len(model.regression.grades) < 2:
         unknown = F.lit(None).cast("double")

@@ -1,15 +1,19 @@
 """The ordinal regression on data with known weights, and the classifier on held-out labels."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from docintake.llm import jobs
-from docintake.llm.ordinal import fit_ordinal
-from docintake.llm.quality import grade_documents, train_quality_model
+from docintake.llm.arrays import bounds_of
+from docintake.llm.ordinal import Flags, fit_ordinal
+from docintake.llm.quality import grade_documents, hashed_features, train_quality_model
 from tests.llm.support import ODD_TEXTS, docs_of, prose, with_clashing_columns
-from tests.support.comparing import rows_of
-from tests.support.tables import frame
+from tests.support.comparing import assert_rows, rows_of
+from tests.support.tables import frame, stored_rows
 
 # Made-up marker words that decide the grade of a made-up text.
 MARKERS = {1: "dreadful", 3: "passable", 4: "decent", 9: "splendid"}
@@ -21,19 +25,54 @@ def rated_texts(spark, count=200):
     return docs, frame(spark, "doc_id bigint, grade int", list(enumerate(grades)))
 
 
+def flags_of(matrix):
+    return Flags(np.nonzero(matrix)[1], bounds_of(matrix.sum(axis=1)), matrix.shape[1])
+
+
 def test_known_weights_and_thresholds_are_recovered():
     draw, weights, thresholds = np.random.default_rng(0), [2.0, -1.0, 0.0, 0.5], [-1.0, 0.2, 0.5, 2.5]
     features = draw.integers(0, 2, (40_000, 4), np.int8)
-    model = fit_ordinal(features, np.searchsorted(thresholds, features @ weights + draw.logistic(size=40_000)), 0.01)
+    grades = np.searchsorted(thresholds, features @ weights + draw.logistic(size=40_000))
+    model = fit_ordinal(flags_of(features), grades, 0.01)
     assert model.weights == pytest.approx(weights, abs=0.06) and model.thresholds == pytest.approx(thresholds, abs=0.06)
-    probabilities = model.probabilities(features)
+    probabilities = model.probabilities(flags_of(features))
     assert probabilities.min() > 0 and np.allclose(probabilities.sum(axis=1), 1)
 
 
+def test_a_small_fit_equals_that_of_plain_proximal_gradient_descent():
+    draw = np.random.default_rng(1)
+    features = draw.random((60, 8)) < 0.3
+    grades = np.searchsorted([-0.5, 1], features[:, :3] @ [3, -3, 1] + draw.logistic(size=60))
+
+    def smooth(values):
+        at_least = 1 / (1 + np.exp(values[8:] - (features @ values[:8])[:, None]))
+        likelihood = -np.diff(at_least, axis=1, prepend=1, append=0)[np.arange(60), grades]
+        return -np.log(likelihood).sum() + 0.1 * values[:8] @ values[:8] / 2
+
+    values = np.array([0.0] * 9 + [1.0])
+    for _ in range(1000):
+        values -= 0.02 * np.array([smooth(values + nudge) - smooth(values - nudge) for nudge in np.eye(10) / 2e5]) * 1e5
+        values[:8] -= values[:8].clip(-0.02 * 1.5, 0.02 * 1.5)
+    model = fit_ordinal(flags_of(features), grades, ridge=0.1, lasso=1.5, tolerance=1e-9)
+    assert 0 in values and [*model.weights, *model.thresholds] == pytest.approx(values, abs=1e-4)
+
+
+def test_any_of_1500_rare_words_can_decide_a_text(spark):
+    draw, words = random.Random(0), list(dict.fromkeys(prose(1, 4000)))
+    draw.shuffle(words)
+    toxic, harmless, grades = words[:1500], words[1500:], [place % 2 for place in range(20_000)]
+    texts = [[*draw.choices(harmless, k=30), draw.choice(harmless if grade else toxic)] for grade in grades]
+    docs, ratings = docs_of(spark, map(" ".join, texts)), frame(spark, "doc_id bigint, grade int", enumerate(grades))
+    model = train_quality_model(docs, ratings.where("doc_id < 18000"))
+    graded = grade_documents(docs.where("doc_id >= 18000"), model, 1)
+    kept = dict(rows_of(graded.groupBy(F.col("doc_id") % 2).agg(F.avg(F.col("kept").cast("int")))))
+    assert kept[0] < 0.05 and kept[1] > 0.98
+
+
 def test_expected_grades_follow_the_ratings_and_odd_rows_are_scored(spark):
     docs, ratings = rated_texts(spark)
     odd_ratings = ratings.union(frame(spark, "doc_id bigint, grade int", [(None, 0), (0, None), (0, 9), (999, 0)]))
-    model = train_quality_model(with_clashing_columns(docs.union(docs), "grade", "features"), odd_ratings, n_features=4)
+    model = train_quality_model(with_clashing_columns(docs.union(docs), "grade", "features"), odd_ratings)
     assert model.regression.grades.tolist() == list(MARKERS)
 
     unseen = [" ".join([*prose(-grade, 50_000), marker]) for grade, marker in MARKERS.items()]
@@ -70,3 +109,14 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     verdicts = rows_of(graded.join(ratings, "doc_id"), "grade", "kept")
     assert np.mean([kept for grade, kept in verdicts if grade == jobs.CLEAN]) >= 0.95
     assert np.mean([kept for grade, kept in verdicts if grade != jobs.CLEAN]) <= 0.2
+
+
+def test_the_job_gives_the_scores_of_its_model(spark, data_dir):
+    ratings = jobs.graded_ratings(jobs.read_corpus_table(spark, data_dir, "labels"))
+    model = train_quality_model(jobs.read_corpus_table(spark, data_dir, "documents"), ratings)
+    weights, expected = dict(zip(model.features.tolist(), model.regression.weights)), []
+    for row in stored_rows(data_dir, "documents"):
+        score = sum(weights.get(feature, 0) for feature in hashed_features(pa.array([row["text"]]))[0].tolist())
+        above_toxic, clean = (1 / (1 + np.exp(model.regression.thresholds - score))).tolist()
+        expected.append((row["doc_id"], above_toxic + clean, clean, clean >= 0.5))
+    assert_rows(jobs.document_quality(spark, data_dir), expected)
