@@ -1,7 +1,8 @@
 """The known licence sentences, and the rules that make licences of them.
 
 Sentence patterns apply to normalised text: lower case, "license" for "licence", "version" for "v.",
-and one space for every run of anything but letters and digits, so that "2.0" reads "2 0".
+"but" for a semicolon, and one space for every other run of anything but letters and digits, so that
+"2.0" reads "2 0". Words in capitals are marks that the scan itself has put in.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ CUES = (
     "cc by",
     "cc-by",
     "released",
+    "available under",
+    "provided under",
+    "published under",
+    "governed by",
+    "subject to",
 )
 # A sentence that matches no pattern is reported as unknown only if it speaks of these.
 LEGAL_WORDS = r"licens\w+|copyright\w*|warrant(?:y|ies)|redistribut\w+|public domain|creative commons|[al]?gpl"
@@ -37,18 +43,21 @@ _CC_BY = r"(?:cc by|creative commons attribution)"
 _NC, _ND, _SA = r"(?:nc|non ?commercial)", r"(?:nd|no ?deriv\w*)", r"(?:sa|share ?alike)"
 _GNU_VERSION = rf"(?:as published by the free software foundation )?(?:either )?{_VERSION}"
 _GPL = r"(?:gnu )?(?:general public license|gpl)"
+_AGPL = r"(?:gnu )?(?:affero general public license|agpl)"
 _LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 
 # Each licence by its SPDX-style name, with its category and the ways it is named. Longer names come first.
 LICENSES = {
-    "CC-BY-NC-ND": ("non_commercial", rf"{_CC_BY} {_NC} {_ND}"),
-    "CC-BY-NC-SA": ("non_commercial", rf"{_CC_BY} {_NC} {_SA}"),
+    "CC-BY-NC-ND": ("non_commercial", rf"{_CC_BY} (?:{_NC} {_ND}|{_ND} {_NC})"),
+    "CC-BY-NC-SA": ("non_commercial", rf"{_CC_BY} (?:{_NC} {_SA}|{_SA} {_NC})"),
     "CC-BY-NC": ("non_commercial", rf"{_CC_BY} {_NC}"),
     "CC-BY-ND": ("no_derivatives", rf"{_CC_BY} {_ND}"),
     "CC-BY-SA": ("copyleft", rf"{_CC_BY} {_SA}"),
     "CC-BY": ("permissive", _CC_BY),
     "CC0-1.0": ("public_domain", r"cc0|creative commons zero"),
-    "AGPL-3.0": ("copyleft", r"(?:gnu )?(?:affero general public license|agpl)"),
+    "AGPL-3.0": ("copyleft", rf"{_AGPL} {_GNU_VERSION}3"),
+    "AGPL-1.0": ("copyleft", rf"{_AGPL} {_GNU_VERSION}1"),
+    "AGPL": ("copyleft", _AGPL),
     "LGPL-3.0": ("weak_copyleft", rf"{_LGPL} {_GNU_VERSION}3"),
     "LGPL-2.1": ("weak_copyleft", rf"{_LGPL} {_GNU_VERSION}2 1"),
     "LGPL": ("weak_copyleft", _LGPL),
@@ -78,22 +87,42 @@ LICENSES = {
 UNNAMED_TERMS = {"All-Rights-Reserved": "proprietary", "Public-Domain": "public_domain"}
 
 _GRANTED = r"(?:licensed|released|distributed|published|provided|available|modify it)"
-_ARTICLE = r"(?:the |an? )?"
+ANY_LICENSE = rf"\b(?:{'|'.join(spelling for _, spelling in LICENSES.values())})\b"
 _APPLIES = rf"(?:{_GRANTED} under|subject to|governed by)"
-_IN_PROSE = rf"{_APPLIES} (?:the terms of )?(?:(?:either|both) (?:of )?)?{_ARTICLE}"
-_UNDER = rf"(?:{_IN_PROSE}|^license |spdx license identifier )"
+_NAMES_TERMS = rf"(?=.{{0,200}}?{ANY_LICENSE}|(?:\w+ ){{1,6}}license)"
+_REFERS_BACK = r"(?:the terms of )?(?:the|this|that|the same) license"
+_PUBLIC_DOMAIN = "(?:is in|placed in|released into|dedicated to) the public domain"
+_NEGATION = r"\b(?:not|never|no longer|neither|nor|none|nothing|no part|cannot) (?:(?!but )\w+ ){0,12}?"
 
-# A sentence that grants several licences is cut before each further one, which then reads like a licence tag.
-GRANT = rf"\b{_UNDER}"
-DENIAL = rf"\b(?:not|never|no longer) (?:be |been )?{_GRANTED} under"
-_ANY_LICENSE = "|".join(spelling for _, spelling in LICENSES.values())
-BEFORE_FURTHER_LICENSE = rf" (?:and|or) (?:at your option )?(?:under )?{_ARTICLE}(?=(?:{_ANY_LICENSE})\b)"
-LICENSE_TAG = "license "
+# Applied in order, these cut a sentence into lines, of which all but the first open with what their clause does.
+GRANT, DENIAL = "GRANT ", "DENIAL "
+CLAUSE_MARKS = (
+    (rf"{_NEGATION}(?:{_APPLIES} {_NAMES_TERMS}|licensed under |(?:in|into|to) the public domain)", f"\n{DENIAL}"),
+    (rf"({DENIAL}.*?)\bbut (?:\w+ ){{0,3}}?(?={ANY_LICENSE})", f"$1\n{GRANT}"),
+    (
+        rf"\b(?:{_APPLIES} {_NAMES_TERMS}|licensed under |^license |spdx license identifier )(?!{_REFERS_BACK})",
+        f"\n{GRANT}",
+    ),
+)
+# Removed in order from a grant: what follows its list of terms, the known licences, and the words around
+# their names. Any letters left over name terms that are not known.
+KNOWN_WORDING = (
+    rf"^{GRANT}|{ANY_LICENSE}|\bat your option\b|\bwith (?:\w+ ){{1,3}}exception\b",
+    r"\b(?:but|and|while)(?: \w+){1,4} (?:is|are|was|were|has|have)\b.*",
+    r"\b(?:found|see|which|that|you|unless|for|in|as|at|https?)\b.*",
+    r"\b(?:the|an?|and|or|but|either|both|of|under|terms|conditions|licenses?|version|only|any|later|public)\b",
+    r"\b(?:international|unported|generic|universal)\b",
+)
+UNKNOWN_TERMS, UNKNOWN_CHOICE = "UnknownTerms", "UnknownChoice"
+# Identifiers that leave the terms in doubt, with the strictest category that they make unrecognised.
+DOUBTS = {UNKNOWN_TERMS: "non_commercial", UNKNOWN_CHOICE: "permissive", "Denial": "permissive"}
 
-# Sentence identifiers with their patterns. A sentence gets the first that it matches.
+# Identifiers with their patterns. A statement gets the first that it matches.
 SENTENCES = {
-    "Denial": DENIAL,
-    **{f"Under:{name}": f"{_UNDER}(?:{spelling})" for name, (_, spelling) in LICENSES.items()},
+    "Denial": DENIAL.strip(),
+    **{f"Under:{name}": f"{GRANT}(?:{spelling})" for name, (_, spelling) in LICENSES.items()},
+    UNKNOWN_TERMS: UNKNOWN_TERMS,
+    UNKNOWN_CHOICE: UNKNOWN_CHOICE,
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice (?:\\w+ ){0,4}shall be included",
     "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
@@ -106,7 +135,7 @@ SENTENCES = {
     "ZlibOrigin": "the origin of this software must not be misrepresented",
     "ZlibAltered": "altered source versions must be plainly marked",
     "Unencumbered": "free and unencumbered software released into the public domain",
-    "PublicDomain": "(?:is in|placed in|released into|dedicated to) the public domain",
+    "PublicDomain": _PUBLIC_DOMAIN,
     "NoWarranty": "provided (?:\\w+ ){0,7}as is|on an as is basis|without any warranty",
     "NoLiability": "in no event shall",
     "SeeLicense": "(?:obtain|received) a copy of the|see the (?:\\w+ ){0,4}license",

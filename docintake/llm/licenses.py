@@ -18,6 +18,8 @@ _LAYOUT_FIXES = (
     (r"(?m)(spdx-license-identifier:|^\W{0,8}licen[sc]e:|copyright\s+(?:\(c\)|©|\d{4})).*", "\n\n$0\n\n"),
     (r"(?:\b|(?<=gpl))v(?:er)?\.? ?(?=\d)", " version "),
     ("licenc", "licens"),
+    (r"n['’]t\b", " not"),
+    (r";(?!\s*+(?:either|version)\b)", " but "),
 )
 _SENTENCE_END = r"[.!?](?=\s)|[:\n][ \t\r]*+\n"
 
@@ -33,11 +35,18 @@ def _normalised_sentences(lowered: Column) -> Column:
     return F.transform(with_cue, lambda sentence: F.trim(F.regexp_replace(sentence, r"[^\p{L}\d]+", " ")))
 
 
-def _one_per_license(sentence: Column) -> Column:
-    """The sentence, cut into several if it grants one licence and, or instead, another."""
-    tagged = F.regexp_replace(sentence, rules.BEFORE_FURTHER_LICENSE, f"\n{rules.LICENSE_TAG}")
-    is_grant = sentence.rlike(rules.GRANT) & ~sentence.rlike(rules.DENIAL)
-    return F.when(is_grant, F.split(tagged, "\n")).otherwise(F.array(sentence))
+def _clauses(sentence: Column) -> Column:
+    return F.split(reduce(lambda text, mark: F.regexp_replace(text, *mark), rules.CLAUSE_MARKS, sentence), "\n")
+
+
+def _statements(clause: Column) -> Column:
+    """A grant as one statement for each known licence that it names, and one for all unknown ones; else the clause."""
+    names = F.regexp_extract_all(clause, F.lit(rules.ANY_LICENSE), 0)
+    rest = reduce(lambda text, known: F.regexp_replace(text, known, ""), rules.KNOWN_WORDING, clause)
+    is_choice = clause.rlike(r" or (?!later|at your option any)") & ~clause.rlike(" and | but ")
+    unknown = F.when(rest.rlike(r"\p{L}"), F.when(is_choice, rules.UNKNOWN_CHOICE).otherwise(rules.UNKNOWN_TERMS))
+    granted = F.array_append(F.transform(names, lambda name: F.concat(F.lit(rules.GRANT), name)), unknown)
+    return F.when(clause.startswith(rules.GRANT), granted).otherwise(F.array(clause))
 
 
 def _identifier(sentence: Column) -> Column:
@@ -54,14 +63,14 @@ def _matched_licenses(identifiers: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(spelled, F.lit(r"\[([^\]]+)\]")))
 
 
-def _strictest_category(licenses: Column) -> Column:
-    category_of = {name: category for name, (category, _) in rules.LICENSES.items()} | rules.UNNAMED_TERMS
-    members = {
-        category: [name for name in category_of if category_of[name] == category] for category in rules.CATEGORIES
-    }
-    return F.coalesce(
-        *(F.when(F.arrays_overlap(licenses, F.lit(names)), category) for category, names in members.items())
-    )
+def _strictest_category(licenses: Column, identifiers: Column) -> Column:
+    category_of, cases = {name: category for name, (category, _) in rules.LICENSES.items()} | rules.UNNAMED_TERMS, []
+    for category in rules.CATEGORIES:
+        doubts = (name for name, strictest in rules.DOUBTS.items() if strictest == category)
+        members = [name for name in category_of if category_of[name] == category]
+        cases += [F.when(F.array_contains(identifiers, name), "unrecognised") for name in doubts]
+        cases += [F.when(F.arrays_overlap(licenses, F.lit(members)), category)]
+    return F.coalesce(*cases, F.lit("unrecognised"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -76,17 +85,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     - ``license_category``: the most restrictive of their categories; ``unrecognised`` if there is legal
       wording but no rule matches, so that a person can look at it; ``unstated`` if there is none.
 
-    Licences joined by "and" or "or" all count, so a choice between two gets the stricter category.
+    A sentence is cut into its granting and denying clauses. All licences that a grant names count, however
+    they are joined, so a choice gets the stricter category. A text that also denies a licence, or grants
+    unknown terms, is never ``permissive`` or ``public_domain`` but ``unrecognised``.
+
     A null or empty text is ``unstated``, with empty lists. Repeated rows are judged alike, and an empty
     table gives no rows. Only English wording is known.
     """
     sentences, no_names = F.col("license_sentences"), F.array().cast("array<string>")
     # The result column holds the lower-case text for one step, so that it is computed only once.
     lowered = spread_if_tiny(docs).withColumn("license_sentences", F.lower("text"))
-    statements = F.flatten(F.transform(_normalised_sentences(sentences), _one_per_license))
+    clauses = F.flatten(F.transform(_normalised_sentences(sentences), _clauses))
+    statements = F.flatten(F.transform(clauses, _statements))
     identifiers = F.array_compact(F.transform(statements, _identifier))
     identified = lowered.withColumn("license_sentences", F.when(_has_cue(sentences), identifiers).otherwise(no_names))
     has_wording = F.size(sentences) > 0
     matched = identified.withColumn("licenses", F.when(has_wording, _matched_licenses(sentences)).otherwise(no_names))
-    category = F.coalesce(_strictest_category(F.col("licenses")), F.lit("unrecognised"))
+    category = _strictest_category(F.col("licenses"), sentences)
     return matched.withColumn("license_category", F.when(has_wording, category).otherwise("unstated"))

@@ -1,5 +1,6 @@
 """Licence recognition on public notices. The copyright holders are made up for the tests."""
 
+import random
 import re
 
 from docintake.llm import jobs
@@ -33,6 +34,9 @@ ZLIB = """Permission is granted to anyone to use this software for any purpose,
 
 1. The origin of this software must not be misrepresented.
 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. Unless required by applicable law or agreed to in writing, software distributed
+under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND."""
 
 NOTICES = [
     (BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_NAMES, ["BSD-3-Clause"], "permissive"),
@@ -70,6 +74,20 @@ NOTICES = [
     ("This file is in the public domain.", ["Public-Domain"], "public_domain"),
     ("This is not licensed under the MIT License.", [], "unrecognised"),
     ("Licensed under the Made-Up Licence.", [], "unrecognised"),
+    ("Licensed under the MIT, GPL-3.0 and Apache-2.0 licenses.", ["MIT", "GPL-3.0", "Apache-2.0"], "copyleft"),
+    ("License: MIT/GPL-3.0", ["MIT", "GPL-3.0"], "copyleft"),
+    ("The code is licensed under CC BY 4.0; the engine is licensed under the GPL.", ["CC-BY", "GPL"], "copyleft"),
+    ("SPDX-License-Identifier: MIT AND LicenseRef-Proprietary", ["MIT"], "unrecognised"),
+    ("SPDX-License-Identifier: AGPL-1.0-only", ["AGPL-1.0"], "copyleft"),
+    ("This isn't licensed under the MIT License.", [], "unrecognised"),
+    ("This is not licensed under the MIT License, but under the GPL.", ["GPL"], "copyleft"),
+    ("The docs are released under MIT. The code is not, and never was, licensed under MIT.", ["MIT"], "unrecognised"),
+    ("This work has not been released into the public domain.", [], "unrecognised"),
+    ("Licensed under Creative Commons Attribution-NoDerivs-NonCommercial.", ["CC-BY-NC-ND"], "non_commercial"),
+    ("Published under the auspices of Harvard or MIT; all rights unclear.", ["MIT"], "unrecognised"),
+    ("This code is licensed under the MIT license found in the LICENSE file.", ["MIT"], "permissive"),
+    (APACHE, ["Apache-2.0"], "permissive"),
+    ("The film was released under another title.", [], "unstated"),
     ("The film was released in May, and its rights were sold.", [], "unstated"),
     *((text, [], "unstated") for text in ODD_TEXTS),
 ]
@@ -83,6 +101,34 @@ def test_notices_are_recognised_by_their_sequence_of_sentences(spark):
     assert sentences[2] == ["Copyright", "RightsReserved", "BsdGrant", "BsdSource", "BsdBinary"]
 
 
+def test_generated_notices_are_judged_as_they_were_built(spark):
+    # From the most to the least restrictive, and at the end a made-up licence.
+    terms = [
+        ("CC BY-NC 4.0", "CC-BY-NC", "non_commercial"),
+        ("the GNU General Public License v2", "GPL-2.0", "copyleft"),
+        ("the GNU Lesser General Public License", "LGPL", "weak_copyleft"),
+        ("Apache-2.0", "Apache-2.0", "permissive"),
+        ("the MIT licence", "MIT", "permissive"),
+        ("CC0 1.0", "CC0-1.0", "public_domain"),
+        ("the Example Reseller License", None, "unrecognised"),
+    ]
+    grants = [f"{verb} under" for verb in ("is licensed", "was released", "is available")]
+    denials = [f"{verb} under" for verb in ("isn't licensed", "has never been released", "is no longer distributed")]
+    draw, texts, expected = random.Random(0), [], []
+    for doc_id in range(600):
+        verbs = draw.choices(grants * 2 + denials, k=draw.randint(1, 2))
+        clauses = [(verb, draw.sample(terms, draw.randint(1, 3))) for verb in verbs]
+        joiner = draw.choice([", ", " and ", "/", " & ", " + "])
+        spelled = (f"this part {verb} {joiner.join(term[0] for term in named)}" for verb, named in clauses)
+        texts.append(draw.choice([". ", "; ", ", but "]).join(spelled))
+        granted = [term for verb, named in clauses if verb in grants for term in named]
+        category = "unrecognised" if terms[-1] in granted or not granted else min(granted, key=terms.index)[2]
+        is_doubted = category in ("permissive", "public_domain") and set(verbs) & set(denials)
+        names = list(dict.fromkeys(name for _, name, _ in granted if name))
+        expected.append((doc_id, names, "unrecognised" if is_doubted else category))
+    assert_rows(scan_licenses(docs_of(spark, texts)).select("doc_id", "licenses", "license_category"), expected)
+
+
 def test_repeated_rows_other_columns_and_no_rows(spark):
     docs = with_clashing_columns(docs_of(spark, [MIT]), "licenses", "license_sentences")
     assert rows_of(scan_licenses(docs.union(docs)), "text", "licenses", "`a.b c`") == [(MIT, ["MIT"], "other")] * 2
