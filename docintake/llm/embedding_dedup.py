@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found through proximity graphs on overlapping cluster shards.
 
 1. Equal vectors are merged, and the rest are clustered within their label. A vector near a border
-   joins several clusters, its shards. A shard that clustering cannot split is cut into blocks.
+   joins several clusters, its shards. A clump that no split can thin out is cut into blocks.
 2. Each block gets a robustly pruned graph, and each vector the union of its neighbour lists.
 3. Every vector searches the blocks of its shards. Finds are verified in double precision and
    counted in the first shard that both vectors share. Only counts and a spanning forest leave a task.
@@ -10,120 +10,41 @@
 
 from __future__ import annotations
 
-import math
 import warnings
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docintake.llm import proximity_graph
-from docintake.llm.arrays import as_lists, bounds_of, flat_lists, groups, smallest_reachable
+from docintake.llm.arrays import as_lists, bounds_of, flat_lists, smallest_reachable
+from docintake.llm.embedding_audit import Audit, compare_with_all
+from docintake.llm.embedding_shards import IndexSettings, deal, overlapping_shards
 from docintake.llm.rows import deal_heavy_work, group_copies, one_row_per_id
-from docintake.operators.arrow_stages import SharedModel
+from docintake.llm.vectors import unit_vectors
 from docintake.operators.graphs import connected_components
-from docintake.operators.skew import join_lookup
+from docintake.operators.skew import join_lookup, keep_ids
 from docintake.session import materialize
 
-_VECTORS_PER_CLUSTERING_TASK = 8192
-_AUDIT_BLOCK = 1024
 _MAX_ATTEMPTS = 3
 
 
-@dataclass(frozen=True)
-class IndexSettings:
-    """How the search trades time for recall. No setting limits how many links a vector can have."""
-
-    shard_size: int = 768
-    clusters_per_split: int = 256
-    overlap: int = 2
-    degree: int = 16
-    beam: int = 20
-    audit_queries: int = 2000
-    min_recall: float = 0.95
-
-    def widened(self) -> IndexSettings:
-        """The settings to try when the audit falls short."""
-        return replace(self, overlap=self.overlap + 1, degree=2 * self.degree, beam=2 * self.beam)
-
-
-def _unit_vectors(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float32) -> np.ndarray:
-    vectors = flat_lists(lists)[0].astype(np.float64).reshape(len(lists), -1)
-    # Scaling by a power of two changes no digit, and keeps the squares of extreme values finite.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(dtype)
-
-
-def _distance(cosine):
-    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
-
-
-def _deal(n_parts: Column) -> Column:
-    return F.pmod(F.xxhash64("id", "shard"), n_parts)
-
-
-def _with_shard_sizes(members: DataFrame) -> DataFrame:
-    sizes = materialize(members.groupBy("shard").agg(F.count("*").alias("size")))
-    return join_lookup(members, sizes, ["shard"], "inner", spread_by=["id"])
-
-
-def _split_shards(members: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """Cluster each shard on a bounded share of it, and send all its vectors to their nearest centres."""
-    reach = _distance(threshold)
-
-    def fit_centres(share: pa.Table) -> pa.Table:
-        size, points = share["size"][0].as_py(), _unit_vectors(share.sort_by("id")["vector"])
-        wanted = 1 if size <= settings.shard_size else math.ceil(settings.overlap * size / settings.shard_size)
-        # Centres stay apart, so that a clump of near copies is not scattered over many shards.
-        centres = proximity_graph.cluster_centres(points, min(wanted, settings.clusters_per_split), 1 - 2 * reach**2)
-        return share.select(["shard", "size"])[:1].append_column("centres", [[centres.tobytes()]])
-
-    def assign(share: pa.Table, fitted: pa.Table) -> pa.Table:
-        if not len(share):
-            return share.select(columns)
-        points = _unit_vectors(share["vector"])
-        centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32).reshape(-1, points.shape[1])
-        distances = _distance(points @ centres.T)
-        nearest = np.argsort(distances, axis=1, kind="stable")[:, : settings.overlap]
-        distances = np.take_along_axis(distances, nearest, axis=1)
-        # A centre that is farther still cannot be the nearest one of any linked vector.
-        rows, ranks = np.nonzero(distances <= distances[:, :1] + 2 * reach)
-        shards = pc.binary_join_element_wise(pc.cast(nearest[rows, ranks], pa.string()), share["shard"][0], "/")
-        return share.select(columns[:-1]).take(rows).append_column("shard", shards)
-
-    columns = ["id", "copies", "vector", "shard"]
-    n_shares = F.ceil(F.col("size") / _VECTORS_PER_CLUSTERING_TASK)
-    sized = _with_shard_sizes(members)
-    first_shares = sized.where(_deal(n_shares) == 0).groupBy("shard")
-    fitted = first_shares.applyInArrow(fit_centres, "shard string, size bigint, centres binary")
-    per_share = materialize(fitted).withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    shares = sized.withColumn("share", _deal(n_shares)).groupBy("shard", "share")
-    with_centres = shares.cogroup(per_share.groupBy("shard", "share"))
-    return materialize(with_centres.applyInArrow(assign, members.select(columns).schema))
-
-
 def _build_index(vectors: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
     """One row per vector, with its ``places`` (shard, block, number of blocks) and all its graph ``neighbours``."""
-    members = vectors.withColumnRenamed("space", "shard")
-    expected = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    while expected > 2 * settings.shard_size:
-        members = _split_shards(members, threshold, settings)
-        expected /= max(2, settings.clusters_per_split / settings.overlap)
 
     def build_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
-        graph = proximity_graph.build_graph(_unit_vectors(block["vector"]), settings.degree, settings.beam)
+        graph = proximity_graph.build_graph(unit_vectors(block["vector"]), settings.degree, settings.beam)
         is_edge = graph < len(block)
         neighbours = as_lists(block["id"].to_numpy()[graph[is_edge]], bounds_of(is_edge.sum(axis=1)))
         return block.select(["id", "shard", "block", "n_blocks"]).append_column("neighbours", neighbours)
 
     n_blocks = F.ceil(F.col("size") / (2 * settings.shard_size))
-    placed = _with_shard_sizes(members).withColumns({"block": _deal(n_blocks), "n_blocks": n_blocks})
+    members = overlapping_shards(vectors, threshold, settings)
+    placed = members.withColumns({"block": deal(n_blocks), "n_blocks": n_blocks})
     blocks = deal_heavy_work(placed, "shard", "block").groupBy("shard", "block")
     graphs = blocks.applyInArrow(
         build_block, "id bigint, shard string, block bigint, n_blocks bigint, neighbours array<bigint>"
@@ -161,7 +82,7 @@ def _verified_links(queries: pa.Table, block: pa.Table, threshold: float, beam:
     # Points a little out of range are expanded too, as they may be the only way to one within it.
     search = partial(
         proximity_graph.range_search,
-        _unit_vectors(block["vector"]),
+        unit_vectors(block["vector"]),
         _block_graph(block),
         beam,
         min_cosine=1 - 1.5 * (1 - threshold) - 1e-4,
@@ -170,9 +91,9 @@ def _verified_links(queries: pa.Table, block: pa.Table, threshold: float, beam:
         found = search()
         found = np.triu(found | found.T, 1)
     else:
-        found = search(outsiders=_unit_vectors(queries["vector"]))
+        found = search(outsiders=unit_vectors(queries["vector"]))
     one, other = np.nonzero(found & ~_met_earlier(queries, block))
-    exact = (_unit_vectors(rows["vector"], np.float64) for rows in (queries, block))
+    exact = (unit_vectors(rows["vector"], np.float64) for rows in (queries, block))
     is_link = proximity_graph.pair_cosines(*exact, one, other) >= threshold
     return one[is_link], other[is_link]
 
@@ -189,7 +110,8 @@ def _search(index: DataFrame, threshold: float, settings: IndexSettings) -> Data
             one, other = _verified_links(queries if block_start else block, block, threshold, settings.beam)
         ids, copies, other = tile["id"].to_numpy(), tile["copies"].to_numpy(), other + block_start
         n_links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
-        roots = ids[smallest_reachable(len(ids), one, other)]
+        is_real = (copies[one] > 0) & (copies[other] > 0)
+        roots = ids[smallest_reachable(len(ids), one[is_real], other[is_real])]
         return pa.table({"id": ids, "other": roots, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
 
     placed = index.select(
@@ -207,38 +129,21 @@ def _search(index: DataFrame, threshold: float, settings: IndexSettings) -> Data
     return materialize(grouped.applyInArrow(search_block, "id bigint, other bigint, n_links bigint"))
 
 
-def _true_link_counts(vectors: DataFrame, threshold: float, n_queries: int) -> DataFrame:
-    """The exact ``n_true`` links of up to ``n_queries`` vectors, chosen by hash and compared with all vectors."""
-    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(n_queries).toArrow()
-
-    def by_space(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:
-        spaces = rows["space"].combine_chunks().dictionary_encode()
-        for space, places in groups(spaces.indices.to_numpy()):
-            yield spaces.dictionary[space].as_py(), rows.take(places)
-
-    queries = {
-        space: (rows["id"].to_numpy(), _unit_vectors(rows["vector"], np.float64)) for space, rows in by_space(chosen)
-    }
-    shared = SharedModel(vectors.sparkSession, queries)
-
-    def compare_with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for space, rows in (part for batch in batches for part in by_space(pa.table(batch))):
-            for block in rows.to_batches(_AUDIT_BLOCK) if space in shared.value else ():
-                ids, points = shared.value[space]
-                is_link = points @ _unit_vectors(block["vector"], np.float64).T >= threshold
-                counts = (is_link & (ids[:, None] != block["id"].to_numpy())) @ block["copies"].to_numpy()
-                yield pa.record_batch({"id": ids[counts > 0], "n_true": counts[counts > 0]})
-
-    counts = vectors.mapInArrow(compare_with_all, "id bigint, n_true bigint")
-    return materialize(counts.groupBy("id").agg(F.sum("n_true").alias("n_true")))
-
-
-def _recall(links: DataFrame, truth: DataFrame) -> float | None:
-    """The lower of the share of links found and its mean per query, so that large groups cannot hide small ones."""
-    audited = links.join(F.broadcast(truth.select("id")), "id", "left_semi")
-    both = audited.unionByName(truth, allowMissingColumns=True).fillna(0)
-    counts = both.groupBy("id").agg(F.sum("n_links").alias("found"), F.sum("n_true").alias("all"))
-    return counts.agg(F.least(F.sum("found") / F.sum("all"), F.avg(F.col("found") / F.col("all")))).first()[0]
+def _audited_search(
+    vectors: DataFrame, queries: DataFrame, threshold: float, settings: IndexSettings
+) -> tuple[DataFrame, float]:
+    """Links as :func:`_search` gives them, with their measured recall. The last resort is an exact comparison."""
+    audit = Audit(queries, vectors, threshold)
+    for _ in range(_MAX_ATTEMPTS):
+        links = _search(_build_index(audit.indexed, threshold, settings), threshold, settings)
+        if (recall := audit.recall(links)) is None:
+            break
+        if recall >= settings.min_recall:
+            return links, recall
+        settings = settings.widened()
+    else:
+        warnings.warn(f"The search found only {recall:.0%} of the audited links; comparing exactly.", stacklevel=3)
+    return materialize(compare_with_all(vectors, vectors, threshold)), 1.0
 
 
 def _describe(embeddings: DataFrame) -> DataFrame:
@@ -260,9 +165,9 @@ def embedding_groups(
 
     Gives one row per vector: ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links
     reach), ``kept`` (whether that is its own) and ``audit_recall``. No link is false. The audit holds
-    ``settings.audit_queries`` vectors against all; if it finds less than ``settings.min_recall``, the
-    search is widened and repeated, and after three attempts a warning is given. The recall is null if
-    no audited vector has a link to an unequal one. Centres are fitted on about 8,192 vectors per shard.
+    every vector whose id is divisible by ``audit_every``, and ``audit_queries`` more, against all. If it
+    finds less than ``min_recall``, the search is widened and repeated, and after three attempts all vectors
+    are compared exactly, with a warning. Centres are fitted on about 8,192 vectors per shard.
 
     Vectors that are null, empty or zero, hold a null or non-finite value, or have a null label link
     with nothing, and neither do vectors of different lengths. Rows without an id are left out; of rows
@@ -271,15 +176,9 @@ def embedding_groups(
     """
     described = _describe(embeddings)
     vectors = described.where("id = original AND space IS NOT NULL").select("id", "copies", "vector", "space")
-    truth = _true_link_counts(vectors, threshold, settings.audit_queries)
-    for _ in range(_MAX_ATTEMPTS):
-        links = _search(_build_index(vectors, threshold, settings), threshold, settings)
-        recall = _recall(links, truth)
-        if recall is None or recall >= settings.min_recall:
-            break
-        settings = settings.widened()
-    else:
-        warnings.warn(f"The search found only {recall:.0%} of the audited links.", stacklevel=2)
+    regular = described.where(F.col("id") % settings.audit_every == 0).select(F.col("original").alias("id"))
+    drawn = vectors.select("id").orderBy(F.xxhash64("id")).limit(settings.audit_queries)
+    links, recall = _audited_search(vectors, materialize(keep_ids(vectors, regular.union(drawn))), threshold, settings)
 
     counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     found = counts.join(connected_components(links.select("id", "other")), "id", "left")
