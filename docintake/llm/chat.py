@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docintake.operators.frames import union_all
+from docintake.operators.identity import number_rows
 from docintake.operators.skew import join_lookup
-from docintake.session import materialize
+from docintake.session import materialize, materialize_and_measure
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -101,12 +103,21 @@ class ChatTemplate:
         return F.array_join(texts, "")
 
 
-def _with_part_counts(parts: DataFrame) -> DataFrame:
-    """Add ``n_parts``. It takes no text to find the few conversations that have more than one."""
+def _gathered_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The ``turns`` of each ``part`` and ``piece`` in order, with ``n_parts``. It takes no text to count those."""
     # Unlike a bare null, a struct that holds one equals itself.
-    keyed = parts.withColumn("key", F.struct("conv_id"))
-    split = materialize(keyed.groupBy("key").agg(F.count("*").alias("n_parts")).where("n_parts > 1"))
-    return join_lookup(keyed, split, ["key"], "left", spread_by=["part"]).fillna({"n_parts": 1})
+    keyed = turns.withColumns({"key": F.struct("conv_id"), "place": F.struct("conv_id", "part"), "piece": F.expr("0L")})
+    sizes = keyed.groupBy("place").count().where(F.col("count") > turns_per_part)
+    crowded, found = materialize_and_measure(sizes.select("place"), parts=F.count("*"))
+    if found["parts"]:
+        tied = join_lookup(keyed, crowded, ["place"], "left_semi", spread_by=["said"])
+        others = join_lookup(keyed, crowded, ["place"], "left_anti", spread_by=["said"])
+        numbered, _ = number_rows(tied, ["place", "turn", "said"], 0, "number")
+        keyed = union_all([others, numbered.withColumn("piece", F.expr(f"number div {turns_per_part:d}"))])
+    split = keyed.groupBy("key").agg(F.count_distinct("place", "piece").alias("n_parts")).where("n_parts > 1")
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "said"))).getField("said")
+    parts = keyed.groupBy("key", "conv_id", "part", "piece").agg(in_order.alias("turns"))
+    return join_lookup(parts, materialize(split), ["key"], "left", spread_by=["part", "piece"]).fillna({"n_parts": 1})
 
 
 def format_chats(
@@ -119,20 +130,20 @@ def format_chats(
 
     A conversation is first rendered verbatim. If the parser does not recover the same turns, its texts
     are escaped, and if that is not enough its roles too. So that no task gathers an endless
-    conversation, each ``turns_per_part`` turn numbers form a part; the parts in order spell the whole.
+    conversation, each ``turns_per_part`` turn numbers form a part, and a part with more rows than that is
+    cut into pieces. In the order of ``part`` and ``piece`` they spell the whole.
 
-    Gives ``conv_id``, ``part``, ``n_parts``, ``formatted``, ``loss_spans`` over the texts of the ``loss_roles``,
-    ``escaping`` (``none``, ``texts`` or ``roles``) and ``round_trip``, which only an ambiguous
-    template of your own can make false.
+    Gives ``conv_id``, ``part``, ``piece``, the conversation's number of such rows ``n_parts``, ``formatted``,
+    ``loss_spans`` over the texts of the ``loss_roles``, ``escaping`` (``none``, ``texts`` or ``roles``) and
+    ``round_trip``, which only an ambiguous template of your own can make false.
 
     A null text or role is empty. Rows with a null ``conv_id`` form one conversation, and those with a
     null ``turn`` a last part numbered null. Tied and repeated rows all stay, ordered by role and text.
-    Other columns are ignored, and an empty table gives no rows.
+    A long text is never cut. Other columns are ignored, and an empty table gives no rows.
     """
     said = _turn(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
     numbered = rows.select("conv_id", F.expr(f"turn div {turns_per_part:d}").alias("part"), "turn", said.alias("said"))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "said"))).getField("said")
-    chats = _with_part_counts(numbered.groupBy("conv_id", "part").agg(in_order.alias("turns")))
+    chats = _gathered_parts(numbered, turns_per_part)
 
     attempts = {
         "none": lambda turn: turn,
@@ -146,4 +157,4 @@ def format_chats(
         chats = chats.withColumns({key: F.when(is_settled, F.col(key)).otherwise(new) for key, new in attempt.items()})
         chats = chats.withColumn("round_trip", is_settled | template.parse(formatted).eqNullSafe(F.col("turns")))
     loss_spans = template.text_spans(formatted, loss_roles).alias("loss_spans")
-    return chats.select("conv_id", "part", "n_parts", "formatted", loss_spans, "escaping", "round_trip")
+    return chats.select("conv_id", "part", "piece", "n_parts", "formatted", loss_spans, "escaping", "round_trip")

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docintake.llm.arrays import as_binaries, bounds_of
 from docintake.llm.rows import over_texts, seeded_draws, spread_if_tiny, with_fields

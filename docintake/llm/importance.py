@@ -106,7 +106,7 @@ def resample(
     seed: int = 2024,
     features: HashedNgrams = HashedNgrams(),
 ) -> DataFrame:
-    """Draw ``share`` of those ``docs`` (``doc_id``, ``text``) that have ``min_words``, to resemble the ``target`` texts.
+    """Draw ``share`` of the ``docs`` (``doc_id``, ``text``) that have ``min_words``, to resemble the ``target`` texts.
 
     Gives every row's ``doc_id``, ``n_features``, ``weight``, ``score`` (with noise that depends on ``seed``
     and the id alone) and ``rank``: 1, 2, 3 and so on by falling score for the drawn rows, and null for the

@@ -92,10 +92,10 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to shuffled shards of equal row counts, and give each one's place as read back.
 
-    ``size`` counts one byte for the document's end. Adding a shard moves most rows under this law, so
-    ``grown_shard`` is null.
+    Places depend on the set of ids alone, not on how the table is stored. ``size`` counts one byte for the
+    document's end. Adding a shard moves most rows under this law, so ``grown_shard`` is null.
     """
-    assigned = assign_shards(read_corpus_table(spark, data_dir, "documents"), N_SHARDS)
+    assigned = assign_shards(read_corpus_table(spark, data_dir, "documents"), N_SHARDS, order=["doc_id"])
     content = F.coalesce("text", F.lit("")).cast("binary")
     return write_shards(assigned, new_folder(spark, "shards")).select(
         "doc_id",
@@ -156,7 +156,8 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     def digest(text: str) -> Column:
         share = F.when(is_whole, F.sha2(text, 256)).otherwise(F.col(text)).alias("share")
-        joined = F.array_join(F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", share))).share, "")
+        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "piece", share)))
+        joined = F.array_join(in_order.share, "")
         return F.when(is_whole, joined).otherwise(F.sha2(joined, 256))
 
     totals = parsed.groupBy("conv_id", "n_parts").agg(

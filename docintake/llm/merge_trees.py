@@ -68,7 +68,7 @@ class MergeRules:
 
 
 def merge_word(word: Sequence[int], rules: MergeRules) -> list[int]:
-    """Merge one word of any length. A merged symbol takes the place of its left part, and ``GONE`` that of its right."""
+    """Merge one word of any length. A merged symbol replaces its left part, and ``GONE`` its right."""
     width, rank_of, symbols = len(word), rules.rank_of, [*word, GONE]
     following, preceding = list(range(1, width + 2)), list(range(-1, width))
     tree = [_NO_MERGE] * (2 * width + 2)

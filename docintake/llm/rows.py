@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from docintake.functions.arrays import apply
 from docintake.llm.arrays import portions
-from docintake.operators.skew import join_lookup, spread
-from docintake.session import materialize, materialize_and_measure
+from docintake.operators.skew import bitmap_place, id_bitmap, join_lookup, spread
+from docintake.session import materialize
 
 _TINY_INPUT_PER_CORE = 4 << 20
 _MAX_BROADCAST_CELLS = 4_000_000
@@ -87,20 +87,20 @@ def one_row_per_id(frame: DataFrame, id_column: str, order: Sequence[str]) -> Da
     return named.withColumn(place, ranked).where(F.col(place) == 1).drop(place)
 
 
-def filter_by_ids(frame: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` join on the only column of ``ids``, a bigint.
+def join_bitmap(frame: DataFrame, own_id: Column, bitmap: DataFrame, n_words: int, how: str) -> DataFrame:
+    """Join rows to the word of an :func:`~.skew.id_bitmap` that has their id.
 
-    The ids become a bitmap, whose 64-bit cells are counted. Up to four million, enough for a quarter of a
-    billion consecutive ids, are broadcast, so that no text moves; more are shuffled.
+    Up to four million words, enough for a quarter of a billion consecutive ids, are broadcast, so that
+    no text moves; more are shuffled.
     """
-    [name] = ids.columns
-    cells = ids.groupBy(F.shiftright(name, 6).alias("cell"))
-    bits = F.bit_or(F.expr(f"shiftleft(1L, int({name} & 63))")).alias("bits")
-    bitmap, count = materialize_and_measure(cells.agg(bits), cells=F.count("*"))
-    lookup = F.broadcast(bitmap) if count["cells"] <= _MAX_BROADCAST_CELLS else bitmap
-    own = frame[name].cast("long")
-    is_marked = F.getbit(lookup["bits"], own.bitwiseAND(63).cast("int")) == 1
-    return frame.join(lookup, (F.shiftright(own, 6) == lookup["cell"]) & is_marked, how)
+    lookup, (word, bit) = F.broadcast(bitmap) if n_words <= _MAX_BROADCAST_CELLS else bitmap, bitmap_place(own_id)
+    return frame.join(lookup, (word == lookup["_word"]) & (bit.bitwiseAND(lookup["_bits"]) != 0), how)
+
+
+def filter_by_ids(frame: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on the only column of ``ids``, a bigint, by way of a bitmap."""
+    [name], (bitmap, found) = ids.columns, id_bitmap(ids)
+    return join_bitmap(frame, frame[name], bitmap, found["words"], how)
 
 
 def group_copies(rows: DataFrame) -> DataFrame:

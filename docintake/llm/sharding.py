@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from docintake.llm.arrays import mix
-from docintake.llm.rows import unused_name, with_prefix_scan
+from docintake.llm.rows import join_bitmap, unused_name, with_prefix_scan
 from docintake.operators.identity import number_rows
-from docintake.operators.skew import join_lookup
+from docintake.operators.skew import id_bitmap, join_lookup
 from docintake.session import materialize, materialize_and_measure, write_and_read
 
 _FEISTEL_PASSES = 8
@@ -56,7 +57,23 @@ class FeistelPermutation:
         return values.astype(np.int64)
 
 
+def _number_by_id(frame: DataFrame, name: str) -> tuple[DataFrame, int] | None:
+    """A row's number is the count of set bits before its own in a bitmap of the ids; None unless they are distinct."""
+    ranged = id_bitmap(frame.select(name))[0].repartitionByRange("_word")
+    counted = ranged.selectExpr("*", "bit_count(_bits) AS n", "spark_partition_id() AS part")
+    words, found = materialize_and_measure(counted, words=F.count("*"), ids=F.sum("n"))
+    if found["ids"] != frame.count():
+        return None
+    ranks = materialize(with_prefix_scan(words, [], "part", "_word", before=(F.sum, "n")).drop("n", "part"))
+    rows = frame.select(F.col(name).alias("id"), F.struct("*").alias("row"))
+    number = F.expr("coalesce(before, 0) + bit_count(_bits & ~shiftleft(-1L, int(id & 63)))")
+    return join_bitmap(rows, rows.id, ranks, found["words"], "inner").withColumn("number", number), found["ids"]
+
+
 def _number_by_key(frame: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    key, *further = frame.select(*order).schema
+    if not further and isinstance(key.dataType, IntegralType) and (numbered := _number_by_id(frame, *order)):
+        return numbered
     return number_rows(frame.select(F.struct(*order).alias("key"), F.struct("*").alias("row")), ["key"], 0, "number")
 
 
@@ -84,7 +101,8 @@ def assign_shards(frame: DataFrame, n_shards: int, seed: int = 0, order: Sequenc
 
     Without ``order``, ``frame`` must be a Parquet table as read. Its rows are numbered by file name and
     place in the file, which moves no row. With ``order``, any DataFrame is numbered by those columns,
-    nulls first; rows that tie in all of them may swap places between runs.
+    nulls first, so that its files make no difference; rows that tie in all of them may swap places between
+    runs. One column of distinct integers is ranked apart from the rows, and any other order sorts them.
 
     Every row is placed, whatever it holds: nulls, repeats and long texts make no difference. Columns
     named ``shard`` or ``slot`` are replaced, and an empty table gives no rows.

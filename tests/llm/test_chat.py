@@ -82,3 +82,12 @@ def test_an_endless_conversation_is_formatted_in_parts(spark):
     assert format_chats(turns).count() == 10
     expected = digests(1, [("assistant", str(turn)) for turn in range(5000)])
     assert_rows(chat_digests(format_chats(turns)).drop("formatted_chars"), [expected])
+
+
+@pytest.mark.parametrize("turn", ["bigint(NULL)", "7L"])
+def test_endless_ties_are_formatted_in_pieces(spark, turn):
+    tied = spark.range(5000).selectExpr("1L", turn, "'assistant'", "string(id)")
+    chats = format_chats(frame(spark, SCHEMA, [(1, -600, "user", "first"), (2, 0, "user", "")]).union(tied))
+    assert max(len(spans) for (spans,) in rows_of(chats, "loss_spans")) == 512
+    expected = digests(1, [("user", "first"), *sorted(("assistant", str(number)) for number in range(5000))])
+    assert_rows(chat_digests(chats).drop("formatted_chars"), [expected, digests(2, [("user", "")])])

@@ -15,6 +15,22 @@ from tests.support.comparing import assert_rows, rows_of
 from tests.support.tables import frame, stored_rows
 
 
+def scalar_feistel(number, size, seed=0):
+    def mix(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value %= 2**64
+            value = (value ^ value >> shift) * factor
+        return value
+
+    side = next(2**bits for bits in range(33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, side)
+        for step in range(1, 9):
+            left, right = right, left ^ mix(right + mix(mix(seed) + step)) % side
+        if (number := right * side + left) < size:
+            return number
+
+
 @quick
 @given(st.integers(0, 5000), st.integers())
 def test_the_permutation_is_one_to_one_and_invertible(size, seed):
@@ -68,3 +84,14 @@ def test_the_job_reads_every_text_back(spark, data_dir):
     texts = {row["doc_id"]: (row["text"] or "").encode() for row in stored_rows(data_dir, "documents")}
     expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
     assert_rows(jobs.shuffled_shards(spark, data_dir).select("doc_id", "size", "text_crc32"), expected)
+
+
+@pytest.mark.parametrize("max_broadcast", [10**6, 0])
+def test_the_job_gives_the_places_of_a_scalar_feistel_for_any_file_layout(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr("docintake.llm.rows._MAX_BROADCAST_CELLS", max_broadcast)
+    ids = [-(2**63), *range(-70, 130), *range(1000, 9000, 37), 2**63 - 1]
+    stored = [(doc_id, "text") for doc_id in np.random.default_rng(max_broadcast).permutation(ids).tolist()]
+    frame(spark, "doc_id bigint, text string", stored).write.parquet(f"{tmp_path}/documents.parquet")
+    positions = (scalar_feistel(number, len(ids)) for number in range(len(ids)))
+    expected = [(doc_id, "rows", at % 16, at // 16, None) for doc_id, at in zip(ids, positions)]
+    assert_rows(jobs.shuffled_shards(spark, str(tmp_path)).drop("size", "text_crc32"), expected)
