@@ -10,7 +10,8 @@ decide which blocks are multiplied at all:
    columns. Such columns with the same first row form a block, together with the rows they hold.
 4. Each block is cut into tiles of bounded size. A task multiplies the whole rows of one tile,
    accumulates their overlaps, and gives a spanning forest of the pairs that reach the threshold.
-5. Two tiles of a large block are multiplied only if they can still join separate groups.
+5. Two tiles of a large block first meet as small sketches. Only those of their rows are multiplied
+   that could still join separate groups, by the overlap that their sizes demand.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -19,16 +20,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from docintake.llm.arrays import as_lists, flat_lists, runs, smallest_reachable
-from docintake.llm.rows import filter_by_ids, group_copies, one_row_per_id, over_texts, spread_if_tiny
+from docintake.llm.arrays import as_lists, flat_lists, groups, runs, smallest_reachable
+from docintake.llm.parity_sketches import least_differences, parity_sketches
+from docintake.llm.rows import deal_heavy_work, filter_by_ids, group_copies, one_row_per_id, over_texts, spread_if_tiny
 from docintake.llm.unshared_shingles import count_unshared
 from docintake.llm.words import BETWEEN_SPACES, find_words, shingle_sets
 from docintake.operators.graphs import connected_components
@@ -38,6 +41,9 @@ from docintake.session import materialize, materialize_and_measure
 _DENSE_PANEL_COLUMNS = 4096
 # A column held by more than this share of a tile's rows is cheaper to multiply densely.
 _DENSE_SHARE = 1 / 16
+# Sketches are small enough for a task to take two bands of this many tiles.
+_TILES_PER_BAND = 8
+_OPEN_TILES = pa.schema({"block": pa.int64(), "tile": pa.list_(pa.int64()), "ids": pa.list_(pa.int64())})
 
 
 def overlap_counts(entries: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -107,9 +113,9 @@ class _Join:
 
         def list_shingles(texts: pa.Array):
             hashes, bounds = self._shingles(texts)
-            return np.diff(bounds), as_lists(hashes.view(np.int64), bounds)
+            return np.diff(bounds), as_lists(hashes.view(np.int64), bounds), parity_sketches(hashes, bounds)
 
-        row = over_texts(list_shingles, "size bigint, shingles array<bigint>")("text")
+        row = over_texts(list_shingles, "size bigint, shingles array<bigint>, sketch binary")("text")
         return materialize(promising.select("id", row.alias("row")).select("id", "row.*"))
 
     def blocks(self, rows: DataFrame) -> DataFrame:
@@ -153,6 +159,34 @@ class _Join:
         filled = tiles.select("block", "tile", "id").join(rows.select("id", "shingles"), "id")
         return filled.groupBy("block", "tile").applyInArrow(multiply_tile, "id bigint, other bigint")
 
+    def _may_link(self, some: pa.Table, others: pa.Table) -> np.ndarray:
+        size, other_size = some["size"].to_numpy()[:, None], others["size"].to_numpy()
+        apart = least_differences(some["sketch"].to_pylist(), others["sketch"].to_pylist())
+        apart, total = np.maximum(apart, abs(size - other_size)), size + other_size
+        is_new = some["group"].to_numpy()[:, None] != others["group"].to_numpy()
+        return is_new & self._reaches(total - apart, total + apart)
+
+    def open_tiles(self, members: DataFrame, found: DataFrame, rows: DataFrame) -> DataFrame:
+        """Tiles that cover every pair of a block's rows that is neither ``found`` nor ruled out by its sketches."""
+
+        def screen_tiles(met: pa.Table) -> pa.Table:
+            tiles, kept = {own: met.take(places) for own, places in groups(met["own"].to_numpy())}, []
+            block, bands, n_outside = (met[name][0].as_py() for name in ("block", "bands", "n_outside"))
+            for pair in combinations_with_replacement(tiles, 2):
+                if pair[0] < n_outside and [own // _TILES_PER_BAND for own in pair] == bands:
+                    is_open = self._may_link(*map(tiles.get, pair))
+                    ids = (tiles[own]["id"].to_numpy()[is_open.any(axis)] for own, axis in zip(pair, (1, 0)))
+                    kept.append({"block": block, "tile": pair, "ids": np.union1d(*ids)})
+            return pa.Table.from_pylist(kept, _OPEN_TILES)
+
+        sketched = _outside_first(members, found).join(rows.select("id", "size", "sketch"), "id")
+        band, n_outside = F.floor(F.col("own") / _TILES_PER_BAND), F.col("n_outside")
+        n_met = F.when(band * _TILES_PER_BAND < n_outside, n_outside + F.col("n_inside")).otherwise(n_outside)
+        met = sketched.withColumn("met", F.explode(F.sequence(F.lit(0), F.ceil(n_met / _TILES_PER_BAND) - 1)))
+        paired = deal_heavy_work(met.withColumn("bands", F.sort_array(F.array(band, "met"))), "block", "bands")
+        screened = paired.groupBy("block", "bands").applyInArrow(screen_tiles, from_arrow_schema(_OPEN_TILES))
+        return materialize(screened.select("block", "tile", F.explode("ids").alias("id")))
+
     def components(self, rows: DataFrame) -> DataFrame:
         """The ``component`` of each ``id`` that is linked with a smaller one."""
         members = self.blocks(rows)
@@ -164,7 +198,7 @@ class _Join:
         found = connected_components(self.multiply(members.withColumn("tile", F.explode(tiles)), rows))
         if not count["blocks"]:
             return found
-        more = self.multiply(_open_tiles(members.where("n_tiles > 1"), found), rows)
+        more = self.multiply(self.open_tiles(members.where("n_tiles > 1"), found, rows), rows)
         return connected_components(more.unionByName(found.withColumnRenamed("component", "other")))
 
 
@@ -172,8 +206,8 @@ def _deal(n_parts: str, seed: int) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(seed)), n_parts)
 
 
-def _open_tiles(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Tiles that cover every pair of a block's rows, except pairs within its largest known component."""
+def _outside_first(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Deal each row to its ``own`` tile. Those of a block's largest known ``group`` come last, and need not meet."""
     members = members.join(found, "id", "left").select(
         "block", "id", "load", F.coalesce("component", "id").alias("group")
     )
@@ -186,8 +220,7 @@ def _open_tiles(members: DataFrame, found: DataFrame) -> DataFrame:
     laid_out = join_lookup(members, materialize(layouts.where("n_outside > 0")), ["block"], "inner", spread_by=["id"])
     is_inside, n_outside = F.col("group") == F.col("largest"), F.col("n_outside")
     own = F.when(is_inside, n_outside + _deal("n_inside", 2)).otherwise(_deal("n_outside", 2))
-    others = F.sequence(F.lit(0), F.when(is_inside, n_outside).otherwise(n_outside + F.col("n_inside")) - 1)
-    return laid_out.withColumn("tile", F.explode(F.transform(others, lambda other: F.sort_array(F.array(own, other)))))
+    return laid_out.select("block", "id", "group", "n_inside", "n_outside", own.alias("own"))
 
 
 def jaccard_groups(

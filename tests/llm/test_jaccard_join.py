@@ -9,8 +9,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from docintake.llm import jobs, jobs_sql, rows, unshared_shingles
+from docintake.llm import jaccard_join, jobs, jobs_sql, rows, unshared_shingles
+from docintake.llm.arrays import bounds_of
 from docintake.llm.jaccard_join import drop_near_duplicates, jaccard_groups, overlap_counts
+from docintake.llm.parity_sketches import least_differences, parity_sketches
 from docintake.llm.words import BETWEEN_SPACES, find_words, shingle_sets
 from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, ascii_lower, components, docs_of, prose, with_clashing_columns
 from tests.support.comparing import assert_matches_sql, assert_rows, rows_of
@@ -92,6 +94,31 @@ def test_large_loose_families_lose_no_link_between_tiles(spark, with_settings, m
     assert_rows(jaccard_groups(docs_of(spark, texts), width, threshold, tile_rows=4), expected)
 
 
+def test_sketches_of_any_two_lengths_never_overstate_a_difference():
+    pool = np.random.default_rng(0).integers(0, 2**64, 9000, np.uint64)
+    for sizes in ([1, 30, 33, 200], [4000, 4100, 8300]):
+        sets = [pool[start : start + size] for size in sizes for start in (0, 7)]
+        sketches = parity_sketches(np.concatenate(sets), bounds_of(list(map(len, sets))))
+        true = np.array([[len(np.setxor1d(one, other)) for other in sets] for one in sets])
+        assert (least_differences(sketches, sketches) <= true).all()
+    assert least_differences(sketches, sketches)[0, 1] == true[0, 1]
+
+
+def test_forms_that_share_much_but_do_not_link_are_not_shipped_to_every_tile(spark, monkeypatch):
+    draw, template, shipped, multiply = random.Random(0), prose(1, 200), [], jaccard_join._Join.multiply
+    forms = [[word + draw.choice("abcd") * (at % 10 == 5) for at, word in enumerate(template)] for _ in range(800)]
+    texts = [" ".join(words) for words in [*forms, *(edited(form, draw, 4, "xy") for form in forms[:20])]]
+
+    def counting(self, tiles, rows):
+        shipped.append(tiles.count())
+        return multiply(self, tiles, rows)
+
+    monkeypatch.setattr(jaccard_join._Join, "multiply", counting)
+    expected = all_pairs(texts)
+    assert_rows(jaccard_groups(docs_of(spark, texts), tile_rows=16), expected)
+    assert len({smallest for _, _, smallest in expected}) < len(texts) and shipped[1] < len(texts)
+
+
 def test_null_and_repeated_ids_other_columns_and_no_rows(spark):
     docs = frame(
         spark, "doc_id bigint, text string", [(None, "b"), (2**63 - 1, "a"), (2**63 - 1, "b"), (-(2**63), "b")] * 2
