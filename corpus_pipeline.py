@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``, whatever
-they are named, and every stage gives no rows for an empty table.
+they are named. Every stage works on whole texts, however long, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docintake.llm.decontamination import decontaminate
+from docintake.llm.decontamination import remove_passages
 from docintake.llm.jaccard_join import drop_near_duplicates
 from docintake.llm.jobs import CLEAN, default_encoder, graded_ratings, read_corpus_table
 from docintake.llm.packing import assemble_sequences, pack_documents
@@ -20,11 +20,6 @@ from docintake.llm.quality import grade_documents, train_quality_model
 from docintake.session import get_session, new_folder, write_and_read
 
 
-def _beside_text(docs: DataFrame) -> DataFrame:
-    """The text, and the whole ``row`` out of reach of the columns that an operator adds."""
-    return docs.select("text", F.struct("*").alias("row"))
-
-
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from ``labels`` takes for junk or toxic.
 
@@ -32,7 +27,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     hold fewer than two grades, all stay.
     """
     model = train_quality_model(docs, graded_ratings(read_corpus_table(spark, sf_dir, "labels")))
-    return grade_documents(_beside_text(docs), model, CLEAN).where("kept").select("row.*")
+    # Inside a struct, the row is out of reach of the columns that grading adds.
+    graded = grade_documents(docs.select("text", F.struct("*").alias("row")), model, CLEAN)
+    return graded.where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,15 +44,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text, and cut such passages out of the others.
 
-    ``n_chars``, if there is such a column, follows a shortened text. All other rows stay as they are,
-    null texts and repeats included.
+    Shortened texts are searched again until they are clean, and ``n_chars``, if there is such a column,
+    follows them. All other rows stay as they are, null texts and repeats included.
     """
-    searched = decontaminate(_beside_text(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    shortened = F.col("row").withField("text", F.col("clean_text"))
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("clean_text").cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.col("n_hit") > 0, shortened).otherwise(F.col("row"))
-    return searched.where(~F.col("contaminated")).select(row.alias("row")).select("row.*")
+    return remove_passages(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from docintake.llm.words import ALPHANUMERIC, Words, find_words
 from docintake.operators.arrow_stages import SharedModel
 from docintake.operators.frames import union_all
 from docintake.operators.skew import join_lookup
-from docintake.session import materialize
+from docintake.session import materialize, materialize_and_measure
 
 _FINDINGS = """n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,
     spans array<struct<start: int, end: int>>"""
@@ -135,11 +135,11 @@ def decontaminate(
     The benchmark is measured before it is broadcast. Up to ``bytes_per_automaton``, the corpus is read
     once and not shuffled. A larger one is dealt over several automata. The corpus is then read twice,
     and the automata get only the texts that a Bloom filter of all windows cannot clear.
-    ``clean_text`` is not searched again, although the words on both sides of a cut now meet.
+    ``clean_text`` is not searched again; :func:`remove_passages` does that.
 
     A null or empty text has no words and is clean. Repeated documents are judged alike, and repeated
     items count once. An item without words matches nothing; one without an id matches but is not
-    named. With no items, everything is clean.
+    named. With no items, everything is clean, and an empty ``docs`` gives no rows.
     """
     items = items.select(F.col("item_id").cast("string"), "text").where(F.isnotnull("text")).distinct()
     docs, item_bytes = spread_if_tiny(docs), items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -150,7 +150,34 @@ def decontaminate(
         share = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_automata))
         shares = [items.where(share == number) for number in range(n_automata)]
         searched = _search_suspects(docs, screen_texts(items, window, item_bytes), shares, window)
-    is_covered = F.col("n_hit") * max_coverage.denominator >= F.col("n_words") * max_coverage.numerator
+    is_covered = _reaches(F.col("n_hit"), F.col("n_words"), max_coverage)
     return searched.withColumns(
         {"clean_text": _without_spans(F.col("text"), F.col("spans")), "contaminated": (F.col("n_hit") > 0) & is_covered}
     )
+
+
+def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    return part * share.denominator >= whole * share.numerator
+
+
+def remove_passages(
+    docs: DataFrame, items: DataFrame, max_coverage: Fraction = Fraction(1, 20), **settings
+) -> DataFrame:
+    """``docs`` with all their columns, and with texts in which :func:`decontaminate` finds nothing.
+
+    Cutting a passage out lets the words on both sides meet, and those may form another. The shortened texts
+    are therefore searched again until they are clean. A row goes once it has lost ``max_coverage`` of its
+    words. ``n_chars``, if there is such a column, follows a shortened text. Other rows stay as they are.
+    """
+    row, n_lost = F.col("row").withField("text", F.col("clean_text")), F.col("n_lost") + F.col("n_hit")
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("clean_text").cast(docs.schema["n_chars"].dataType))
+    waiting, clean = docs.select("text", F.struct("*").alias("row"), F.lit(0).alias("n_lost")), []
+    while True:
+        searched = decontaminate(waiting, items, **settings)
+        clean.append(searched.where("n_hit = 0").select("row"))
+        cut = searched.where((F.col("n_hit") > 0) & ~_reaches(n_lost, F.col("n_lost") + F.col("n_words"), max_coverage))
+        shortened = cut.select(F.col("clean_text").alias("text"), row.alias("row"), n_lost.alias("n_lost"))
+        waiting, found = materialize_and_measure(shortened, rows=F.count("*"))
+        if not found["rows"]:
+            return union_all(clean).select("row.*")

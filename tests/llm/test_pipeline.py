@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from docintake.llm.jobs import read_corpus_table
 from docintake.session import materialize
-from tests.llm.support import ODD_TEXTS, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, docs_of, prose, token_ids, with_clashing_columns
 from tests.support.comparing import rows_of
 from tests.support.tables import frame, stored_rows
 
@@ -56,6 +56,26 @@ def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, data_dir, name
     assert stage(spark, docs.limit(0), data_dir).isEmpty()
 
 
+def test_a_very_long_text_goes_through_each_stage_whole(spark, data_dir):
+    text = " ".join(prose(0, 400_000))
+    docs = docs_of(spark, [text])
+    assert rows_of(corpus_pipeline.keep_good_documents(spark, docs, data_dir)) == [(0, text)]
+    copies = docs_of(spark, [text, f"{text} end"])
+    assert rows_of(corpus_pipeline.keep_one_of_each_group(spark, copies, data_dir)) == [(0, text)]
+    tainted = docs_of(spark, [f"{text} {stored_rows(data_dir, 'benchmark')[0]['text'].rstrip('.')}"])
+    assert rows_of(corpus_pipeline.remove_benchmark_text(spark, tainted, data_dir)) == [(0, f"{text} ")]
+    pieces = rows_of(corpus_pipeline.pack_sequences(spark, docs, data_dir), "length")
+    assert sum(length for (length,) in pieces) == len(token_ids(text))
+
+
+def test_a_passage_that_a_cut_brings_together_is_removed_too(spark, tmp_path):
+    outer, inner, long, short = prose(1, 14), prose(2, 13), prose(3, 900), prose(4, 400)
+    items = frame(spark, "item_id bigint, text string", enumerate(map(" ".join, (outer, inner))))
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = docs_of(spark, [" ".join([*own, *outer[:7], *inner, *outer[7:]]) for own in (long, short)])
+    assert rows_of(corpus_pipeline.remove_benchmark_text(spark, docs, str(tmp_path))) == [(0, " ".join([*long, ""]))]
+
+
 def test_the_whole_run_keeps_most_clean_documents_and_few_others(spark, data_dir):
     packed = {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, data_dir), "doc_id")}
     labels = {row["doc_id"]: row["quality"] and not row["toxic"] for row in stored_rows(data_dir, "labels")}
