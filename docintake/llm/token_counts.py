@@ -1,4 +1,4 @@
-"""Recovering document lengths from flat token files that have no index, only an end-of-document id."""
+"""Flat token files that have no index, only an end-of-document id: writing them, and recovering document lengths."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docintake.llm.rows import deal_heavy_work, with_prefix_scan
+from docintake.llm.rows import deal_heavy_work, spread_if_tiny, with_prefix_scan
+from docintake.llm.tokenizing import DocumentEncoder
+from docintake.operators.arrow_stages import SharedModel
 from docintake.session import materialize
 from docintake.sources import hadoop_fs
 from docintake.sources.loose_files import Folder
@@ -17,6 +20,36 @@ from docintake.sources.loose_files import Folder
 _BLOCKS_PER_STRETCH = 1024
 
 
+def write_flat_files(docs: DataFrame, encoder: DocumentEncoder, folder: str, id_type: str = "<u2") -> DataFrame:
+    """Write the bare ids of all ``docs`` (``doc_id``, ``text``) below ``folder``, each with the encoder's end id.
+
+    Gives each row's ``doc_id`` with the ``path`` and ``length`` of its file and its number ``document`` there.
+    A file is named by its documents and content, so a retried task writes it again rather than another.
+
+    A null text is empty, a long one is written whole, and every row is written, whatever its id. Other
+    columns are ignored, and an empty table gives no files. An id too large for ``id_type`` fails the job.
+    """
+    spark = docs.sparkSession
+    files, shared = Folder(hadoop_fs.qualified(spark, folder)), SharedModel(spark, encoder)
+
+    def narrowed(ids: np.ndarray) -> np.ndarray:
+        if ids.max() > np.iinfo(id_type).max:
+            raise ValueError(f"The id {ids.max()} does not fit {id_type}.")
+        return ids.astype(id_type)
+
+    def write_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content = b"".join(narrowed(ids) for _, ids, _ in shared.value(batch["text"]))
+            doc_ids = xxhash.xxh3_64_hexdigest(repr(batch["doc_id"].to_pylist()).encode())
+            path = f"{doc_ids}-{xxhash.xxh3_64_hexdigest(content)}.bin"
+            files.write(path, content)
+            file = {"path": pa.repeat(path, len(batch)), "length": pa.repeat(len(content), len(batch))}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **file, "document": np.arange(len(batch))})
+
+    texts = spread_if_tiny(docs.selectExpr("bigint(doc_id) AS doc_id", "text AS text"))
+    return materialize(texts.mapInArrow(write_ids, "doc_id bigint, path string, length bigint, document bigint"))
+
+
 def _scan_blocks(files: DataFrame, folder: str, separator: int, id_type: np.dtype, block_tokens: int) -> DataFrame:
     """Per block, the ``ends`` of the documents that end in it, as token positions within their file."""
     spark, block_bytes = files.sparkSession, block_tokens * id_type.itemsize

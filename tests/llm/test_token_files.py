@@ -11,7 +11,7 @@ from pyspark import TaskContext
 
 from docintake.llm import addressable_codes
 from docintake.llm.jobs import default_encoder, stored_tokens
-from docintake.llm.token_counts import count_tokens
+from docintake.llm.token_counts import count_tokens, write_flat_files
 from docintake.llm.token_store import TokenStore
 from docintake.sources.folders import file_manifest
 from tests.llm.support import ODD_TEXTS, docs_of, prose, quick, token_ids, unpacked, with_clashing_columns
@@ -111,3 +111,17 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_type, block_to
 
 def test_no_files_hold_no_documents(spark, tmp_path):
     assert count_tokens(frame(spark, "path string, length bigint", []), str(tmp_path), 1).isEmpty()
+
+
+def test_flat_files_hold_the_ids_of_every_row(spark, tmp_path):
+    rows = [*enumerate([*ODD_TEXTS, "word " * 500_000]), (None, "a")]
+    docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows), "path", "length")
+    written, texts, files = write_flat_files(docs, default_encoder(), f"{tmp_path}/ids"), dict(rows), {}
+    for path, length, _, doc_id in sorted(rows_of(written, "path", "length", "document", "doc_id")):
+        files.setdefault((path, length), []).extend(token_ids(texts[doc_id]))
+    assert written.count() == len(rows)
+    for (path, length), ids in files.items():
+        assert (np.fromfile(tmp_path / "ids" / path, "<u2").tolist(), length) == (ids, 2 * len(ids))
+    assert write_flat_files(docs.limit(0), default_encoder(), f"{tmp_path}/none").isEmpty()
+    with pytest.raises(Exception, match="does not fit"):
+        write_flat_files(docs.where("doc_id = 3"), default_encoder(), f"{tmp_path}/narrow", "u1")
