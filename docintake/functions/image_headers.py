@@ -1,4 +1,4 @@
-"""The pixel size of JPEG and PNG files, read by column expressions, so that no file is copied to Python for it."""
+"""What JPEG and PNG files say about themselves, read by column expressions, so that none is copied to Python."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from docintake.functions.arrays import apply, repeat_sql
 from docintake.pixels import jpeg, png
 
+_END_OF_JPEG = b"\xff\xd9"
+
 
 def _number(at: int | str, n_bytes: int) -> str:
     return f"bigint(conv(hex(substr(data, {at}, {n_bytes})), 16, 10))"
@@ -60,3 +62,11 @@ def header_size(content: Column) -> Column:
         WHEN {_holds(1, png.SIGNATURE)} THEN {_png_size()}
         ELSE {_result(error="neither JPEG nor PNG")} END"""
     return apply(by_format, content)
+
+
+def plain_format(content: Column) -> Column:
+    """``jpeg`` or ``png`` for a file of at most 8 bits per channel that ends with its format's end mark; else null."""
+    by_both_ends = f"""data -> CASE
+        WHEN {_holds(1, jpeg.SIGNATURE)} AND {_holds(-2, _END_OF_JPEG)} THEN 'jpeg'
+        WHEN {_holds(1, png.SIGNATURE)} AND {_holds(-8, b"IEND")} AND {_number(25, 1)} <= 8 THEN 'png' END"""
+    return apply(by_both_ends, content)

@@ -15,7 +15,7 @@ from docintake.operators.arrow_stages import expand_rows
 from docintake.operators.frames import other_columns
 from docintake.pixels import rasters
 from docintake.pixels.cutouts import Cutout
-from docintake.pixels.decoding import Decoder
+from docintake.pixels.decoding import Decoder, Page
 from docintake.pixels.rasters import ImageError
 from docintake.session import write_and_read
 
@@ -24,6 +24,7 @@ DETECTION_SIZE, STRUCTURE_SIZE = 800, 1000
 # Image files are compressed already; compressing them again only costs time.
 TABLE_COMPRESSION = "uncompressed"
 RASTER = "width int, height int, rgb_sha256 string, piece int, rgb binary"
+_DECODED = f"format string, mean_r double, mean_g double, mean_b double, {RASTER}, error string"
 
 
 def catalog_images(files: DataFrame, marker: str = paths.LABEL_MARKER) -> DataFrame:
@@ -51,20 +52,36 @@ def raster_rows(picture: Cutout, image_format: str, with_rgb: bool = True) -> It
     return ((*described, *piece) for piece in enumerate(picture.pieces() if with_rgb else [None]))
 
 
+def _decoded_rows(page: Page, with_rgb: bool) -> Iterator[tuple]:
+    image_format, picture, error = page
+    if error:
+        return iter([(*[None] * 9, error)])
+    sums = rasters.distinct_channels(picture.raster()).sum(axis=0, dtype=np.int64).sum(axis=0)
+    means = np.resize(sums / (picture.width * picture.height), 3).tolist()
+    return ((image_format, *means, *row, None) for row in raster_rows(picture, image_format, with_rgb))
+
+
 def decode_images(files: DataFrame, *, with_rgb: bool = True) -> DataFrame:
     """Replace ``content`` with ``format``, the channel means, the columns of :func:`raster_rows` and ``error``."""
     decoder = Decoder()
 
     def decode_image(content: bytes | None):
-        image_format, picture, error = decoder.open(content)
-        if error:
-            return [(*[None] * 9, error)]
-        sums = rasters.distinct_channels(picture.raster()).sum(axis=0, dtype=np.int64).sum(axis=0)
-        means = np.resize(sums / (picture.width * picture.height), 3).tolist()
-        return ((image_format, *means, *row, None) for row in raster_rows(picture, image_format, with_rgb))
-
-    returns = f"format string, mean_r double, mean_g double, mean_b double, {RASTER}, error string"
-    return expand_rows(files, decode_image, ["content"], returns, other_columns(files, "content"))
+        return _decoded_rows(decoder.open(content), with_rgb)
+
+    return expand_rows(files, decode_image, ["content"], _DECODED, other_columns(files, "content"))
+
+
+def from_spark_images(images: DataFrame, *, with_rgb: bool = True) -> DataFrame:
+    """Like :func:`decode_images`, from a ``format`` and the gray, BGR or BGRA ``image`` of Spark's image source."""
+
+    def to_rgb(image_format: str, width: int, height: int, data: bytes):
+        if width < 0:
+            return _decoded_rows(Page(None, Cutout(), "damaged, or of a kind that Spark cannot decode"), with_rgb)
+        channels = np.frombuffer(data, np.uint8).reshape(height, width, -1)[..., 2::-1]
+        return _decoded_rows(Page(image_format, Cutout.of(rasters.as_rgb(channels))), with_rgb)
+
+    arguments = ["format", "image.width", "image.height", "image.data"]
+    return expand_rows(images, to_rgb, arguments, _DECODED, other_columns(images, "image"))
 
 
 def prepare_images(files: DataFrame, size: int = DETECTION_SIZE, *, with_tensor: bool = True) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from docintake.functions import paths
-from docintake.operators.images import decode_images
-from docintake.operators.skew import source_bytes
+from docintake.functions.image_headers import plain_format
+from docintake.operators.images import decode_images, from_spark_images
+from docintake.operators.skew import join_lookup, source_bytes, with_true_size
+from docintake.session import materialize
 from docintake.sources import hadoop_fs
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -18,6 +22,7 @@ FILE_COLUMNS = """path string, modification_time timestamp, length bigint, conte
 ANY_AGE = "36500d"
 # Hadoop's default local file system looks for checksum files, which fails for names with a colon.
 _PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_AUTHORITY = r"\A[\w+.-]+:(//[^/]*)?"
 _LEAST_BYTES_PER_TASK = 2 << 20
 _BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -97,6 +102,22 @@ def file_manifest(spark: SparkSession, folder: str, pattern: str = "*") -> DataF
 def read_rgb_images(spark: SparkSession, folder: str, pattern: str = "*", *, with_rgb: bool = True) -> DataFrame:
     """Each file's ``path`` with the columns of :func:`~docintake.operators.images.decode_images`.
 
-    Spark's own image source is not used, because it turns 16-bit gray black and passes cut-off files as sound.
+    Spark's image source decodes the files, progressive and interlaced ones too. But it turns 16-bit gray
+    black and passes cut-off files as sound. A first scan therefore notes the exceptions: files that
+    are not plain, which go to the library's decoder, and plain ones whose suffix belies their format.
     """
-    return decode_images(read_folder(spark, folder, pattern).select("path", "content"), with_rgb=with_rgb)
+    path, root = F.col("path"), hadoop_fs.qualified(spark, folder)
+    named_format = F.when(path.rlike(r"(?i)\.png\z"), "png").otherwise("jpeg")
+    files = read_folder(spark, folder, pattern).withColumn("format", plain_format(F.col("content")))
+    to_decode = F.when(F.isnull("format"), F.col("content")).alias("content")
+    unusual = materialize(files.where(~F.col("format").eqNullSafe(named_format)).select(path, "format", to_decode))
+    exceptions = with_true_size(unusual.select(path, "format", F.isnull("format").alias("is_taken")))
+
+    location = F.regexp_replace(paths.source_file(), _AUTHORITY, "")
+    scanned = _load(spark.read.format("image"), root, pattern).where("_metadata.file_size > 0")
+    images = scanned.select(paths.relative_to(location, re.sub(_AUTHORITY, "", root)).alias("path"), "image")
+    noted = join_lookup(images.where(~paths.is_hidden(path)), exceptions, ["path"], "left", spread_by=["path"], hot={})
+    image_format = F.coalesce("format", named_format).alias("format")
+    plain = noted.where("is_taken IS NOT TRUE").select(path, "image", image_format)
+    others = decode_images(unusual.where("format IS NULL"), with_rgb=with_rgb)
+    return from_spark_images(plain, with_rgb=with_rgb).unionByName(others)

@@ -16,11 +16,19 @@ from docintake.plans.images import classify_photos, image_catalog, undecodable_i
 from docintake.sources.folders import read_rgb_images
 from tests.support import pictures
 from tests.support.comparing import assert_rows, plan_of, rows_of
+from tests.support.streams import land
 from tests.support.tables import at, frame, image_file, write_tables
 
 BLACK = pictures.png(np.zeros((30, 40)))
 
 
+def interlaced_pixel(level):
+    """With a single pixel, setting the interlace flag in the header leaves the pixel data right."""
+    pixel = pictures.png(np.full((1, 1), level))
+    header = pixel[12:28] + b"\1"
+    return pixel[:12] + header + zlib.crc32(header).to_bytes(4, "big") + pixel[33:]
+
+
 def test_labels_come_from_the_segment_after_the_marker_and_catalogued_pages_can_be_extracted(spark):
     labels = {"photos/Rose/deep/a": "Rose", "old/photos/b.jpg": "b.jpg", "Photos/rose/c": "", "photos": ""}
     catalog = images.catalog_images(frame(spark, "path string, content binary", [(path, BLACK) for path in labels]))
@@ -54,11 +62,7 @@ def test_the_catalog_needs_neither_python_nor_a_shuffle(spark, data_dir):
 
 
 def test_nobody_is_asked_to_resend_a_file_that_only_needs_another_decoder(spark, tmp_path):
-    # With a single pixel, setting the interlace flag in the header leaves the pixel data right.
-    pixel = pictures.png(np.zeros((1, 1)))
-    header = pixel[12:28] + b"\1"
-    interlaced = pixel[:12] + header + zlib.crc32(header).to_bytes(4, "big") + pixel[33:]
-    files = [image_file(1, "a.png", interlaced), image_file(2, "b.png", BLACK[:40])]
+    files = [image_file(1, "a.png", interlaced_pixel(0)), image_file(2, "b.png", BLACK[:40])]
     data_dir = write_tables(tmp_path, image_files=files)
     assert rows_of(undecodable_images(spark, data_dir), "image_id") == [(2,)]
 
@@ -71,6 +75,20 @@ def test_a_folder_scan_gets_deep_gray_right_and_reports_a_cut_off_file(spark, tm
     assert rows_of(read_rgb_images(spark, str(tmp_path)).selectExpr("path", "rgb", "error IS NOT NULL")) == expected
 
 
+def test_a_folder_scan_gives_rgb_for_every_colour_mode_and_any_name(spark, tmp_path):
+    files = {
+        "interlaced.png": (interlaced_pixel(9), [9, 9, 9]),
+        "k=v/a+b 100%.jpg": (pictures.png(np.array([[[1, 2, 3]]])), [1, 2, 3]),
+        "alpha.PNG": (pictures.png(np.array([[[4, 5, 6, 7]]])), [4, 5, 6]),
+        "gray alpha.png": (pictures.png(np.array([[[100, 7]]])), [100] * 3),
+        "bits.png": (pictures.png(np.array([[0, 1]]), depth=1), [0] * 3 + [255] * 3),
+    }
+    for name, (content, _) in {**files, "_tmp/a.png": (BLACK, None), "empty.png": (b"", None)}.items():
+        land(tmp_path / "in box", name, content)
+    scanned = read_rgb_images(spark, f"{tmp_path}/in box").select("path", "format", "rgb")
+    assert_rows(scanned, [(name, "png", bytes(rgb)) for name, (_, rgb) in files.items()])
+
+
 def test_every_missing_file_gets_its_first_reason(spark, tmp_path):
     week_before = at(3) - timedelta(days=7)
     rows = [
