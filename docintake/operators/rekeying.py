@@ -47,10 +47,12 @@ def overwrite_referenced(
 ) -> Overwritten:
     """Replace all rows of ``table``, with new ids in ascending order of ``key``, and let every reference follow.
 
-    ``replaces`` in ``rows`` is the stored id that a row succeeds, or null for a new row. The referring
-    tables are found from the keys in the catalog. Where a row's target is gone, an optional key becomes
-    null. A row whose key is mandatory is :func:`set_aside`, which may strand the rows that refer to it in
-    turn. With ``strict``, any such row makes the overwrite be refused, and nothing changes.
+    ``replaces`` in ``rows`` is the stored id that a row succeeds, or null for a new row. Their keys to the
+    same table name stored ids too. The referring tables are found from the keys in the catalog.
+
+    Where a row's target is gone, an optional key becomes null. A row whose key is mandatory is
+    :func:`set_aside`, which may strand the rows that refer to it in turn. With ``strict``, any such row
+    makes the overwrite be refused, and nothing changes.
     """
     carried = list(dict.fromkeys([*key, REPLACES]))
     keyed, count = registry.with_new_ids(table, rows, carried)

@@ -2,7 +2,8 @@
 
 A manifest is a JSON-lines file, or a folder of them, with one ``{"path": ...}`` per arriving file. Its
 name holds its UTC day, as in ``2025-01-31.jsonl`` or ``2025-01-31T18.jsonl``, and sorts after all earlier
-ones. It must appear whole: write it under a name that starts with ``_`` or ``.``, and then rename it.
+ones. It must appear whole: write it under a name that starts with ``_`` or ``.``, and then rename it. A
+folder may also come straight from a Spark write, as the stream waits while it holds a hidden work folder.
 
 The stream's offset is the name of the last manifest, so its progress has one size however many files arrive.
 """
@@ -16,9 +17,11 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from datetime import date
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -40,6 +43,10 @@ class _Stretch(NamedTuple):
     end: int
 
 
+def _is_hidden(entry: FileInfo) -> bool:
+    return entry.base_name.startswith(("_", "."))
+
+
 def _day_of(manifest: str) -> date:
     if found := re.search(r"\d{4}-\d\d-\d\d", manifest):
         return date.fromisoformat(found[0])
@@ -60,25 +67,26 @@ class _ManifestReader(DataSourceStreamReader):
         return {"last": "", "count": 0}
 
     def latestOffset(self) -> dict:
-        names = self._manifests.names()
+        names = self._names()
         n_taken = bisect_right(names, self._planned["last"])
         if n_taken > self._planned["count"]:
             raise ValueError(f"A new manifest sorts before {self._planned['last']!r}; give it a later name.")
-        count = min(n_taken + self._per_batch, len(names))
-        for name in names[n_taken:count]:
+        ready = list(takewhile(self._is_ready, names[n_taken : n_taken + self._per_batch]))
+        # A bad name must stop the stream before Spark records an offset beyond it.
+        for name in ready:
             _day_of(name)
-        return {"last": names[count - 1], "count": count} if count > n_taken else self._planned
+        return {"last": ready[-1], "count": n_taken + len(ready)} if ready else self._planned
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         self._state.write(_BOOKMARK, json.dumps(end).encode())
         self._planned, tasks, load = end, [[]], 0
-        for manifest in (name for name in self._manifests.names() if start["last"] < name <= end["last"]):
-            for file, size in self._manifests.sizes(manifest):
-                for position in range(0, size, self._bytes_per_task):
-                    if load >= self._bytes_per_task:
-                        tasks, load = [*tasks, []], 0
-                    tasks[-1].append(_Stretch(manifest, file, position, position + self._bytes_per_task))
-                    load += min(self._bytes_per_task, size - position)
+        for manifest in (name for name in self._names() if start["last"] < name <= end["last"]):
+            for stretch in self._stretches(manifest):
+                if load >= self._bytes_per_task:
+                    tasks.append([])
+                    load = 0
+                tasks[-1].append(stretch)
+                load += stretch.end - stretch.start
         return list(map(InputPartition, tasks))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
@@ -93,6 +101,25 @@ class _ManifestReader(DataSourceStreamReader):
             origin = {"manifest": pa.repeat(manifest, len(lines)), "day": pa.repeat(_day_of(manifest), len(lines))}
             yield pa.record_batch({**origin, "line": pa.array(lines, pa.string())})
 
+    def _names(self) -> list[str]:
+        return [entry.base_name for entry in self._manifests.entries() if not _is_hidden(entry)]
+
+    def _parts(self, manifest: str) -> dict[str, FileInfo]:
+        if (entry := self._manifests.describe(manifest)).is_file:
+            return {manifest: entry}
+        return {f"{manifest}/{entry.base_name}": entry for entry in self._manifests.entries(manifest)}
+
+    def _is_ready(self, manifest: str) -> bool:
+        parts = self._parts(manifest).values()
+        if any(not part.is_file and not _is_hidden(part) for part in parts):
+            raise ValueError(f"The manifest {manifest!r} holds a subfolder.")
+        return bool(parts) and all(part.is_file for part in parts)
+
+    def _stretches(self, manifest: str) -> Iterator[_Stretch]:
+        for path, part in self._parts(manifest).items():
+            for start in () if _is_hidden(part) else range(0, part.size, self._bytes_per_task):
+                yield _Stretch(manifest, path, start, min(start + self._bytes_per_task, part.size))
+
 
 class ArrivalManifests(DataSource):
     """The lines of all manifests in the folder ``path``. Executors read them, a large manifest in many tasks."""
@@ -115,7 +142,8 @@ def stream_announcements(
     """Each announced ``path`` with its ``manifest`` and ``day``, in batches of up to ``per_batch`` manifests.
 
     A line that names no path comes in ``corrupt_line``. ``checkpoint`` is that of the query which reads
-    this stream. A manifest that turns up out of order stops the stream rather than being missed.
+    this stream; give that query an interval as its trigger, since ``availableNow`` would take one batch only.
+    A manifest that turns up out of order stops the stream rather than being missed.
     """
     spark.dataSource.register(ArrivalManifests)
     reader = spark.readStream.format(ArrivalManifests.name()).options(

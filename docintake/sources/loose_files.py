@@ -71,16 +71,11 @@ class Folder:
         """Whether there is such a file or subfolder."""
         return self.describe(path).type != fs.FileType.NotFound
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries directly in the folder, without hidden ones."""
-        return [entry.base_name for entry in _visible_entries(*self._root)]
-
-    def sizes(self, path: str) -> list[tuple[str, int]]:
-        """The path and size of the file ``path``, or of each visible file directly in that subfolder."""
-        if (entry := self.describe(path)).is_file:
-            return [(path, entry.size)]
-        entries = _visible_entries(*self.locate(path))
-        return [(f"{path}/{entry.base_name}", entry.size) for entry in entries if entry.is_file]
+    def entries(self, path: str = "") -> list[fs.FileInfo]:
+        """What lies directly in the folder, or in its subfolder ``path``, sorted by name."""
+        filesystem, folder = self.locate(path) if path else self._root
+        listed = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        return sorted(listed, key=lambda entry: entry.base_name)
 
     def open(self, path: str) -> NativeFile:
         """One file, opened for reading at any position."""
@@ -106,11 +101,6 @@ class Folder:
             filesystem.move(draft, target)
 
 
-def _visible_entries(filesystem: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
-    entries = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    return sorted((entry for entry in entries if entry.base_name[0] not in "_."), key=lambda entry: entry.base_name)
-
-
 def write_files(files: DataFrame, folder: str, path: str = "path", content: str = "content") -> DataFrame:
     """Write each row's ``content`` to its relative ``path`` now, and return the rows without the content.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from docintake.operators.frames import literal_frame
 from docintake.operators.identity import number_rows
-from docintake.sources.catalog import NOT_NULL, Catalog, Key, usual_key
+from docintake.sources.catalog import NOT_NULL, Catalog, Checked, Key, usual_key
 
 STAMPS = ("first_updated", "last_updated")
 _HIGHEST_ID = "identity.highest"
@@ -138,6 +138,12 @@ class Registry(Catalog):
         """Use up the next ``count`` ids. This comes before the write, so a crash leaves a gap and never a repeat."""
         self.set_properties(table, {_HIGHEST_ID: str(self.highest_id(table) + count)})
 
+    def insert(self, table: str, rows: DataFrame, *, strict: bool = True) -> Checked:
+        """As in any catalog, but only for further tables of the schema, which have no generated ids."""
+        if _HIGHEST_ID in self.properties(table):
+            raise ValueError(f"The ids of {table} are generated; use append.")
+        return super().insert(table, rows, strict=strict)
+
     def append(
         self,
         table: TableSpec,

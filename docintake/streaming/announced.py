@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from docintake.functions import paths
-from docintake.operators.frames import literal_frame
+from docintake.operators.frames import literal_frame, union_all
 from docintake.operators.skew import earliest_rows, join_lookup
 from docintake.session import materialize_and_measure, preferring
 from docintake.sources import hadoop_fs, loose_files
@@ -105,24 +105,23 @@ class AnnouncedIngest:
         return self.enrich(described) if self.enrich else described
 
     def _store(self, batch: DataFrame, name: str) -> None:
-        spark, day, manifest = batch.sparkSession, F.col("day"), F.col("manifest")
-        announced, first = materialize_and_measure(batch.distinct(), day=F.min(day), manifest=F.min(manifest))
+        spark, day = batch.sparkSession, F.col("day")
+        announced, first = materialize_and_measure(batch.distinct(), day=F.min(day))
         if first["day"] is None:
             return
         images = self.images(spark)
-        earlier = images.read().where(manifest < first["manifest"])
+        known = images.read()
         if self.repeat_window is not None:
-            earlier = earlier.where(day >= first["day"] - self.repeat_window)
+            known = known.where(day >= first["day"] - self.repeat_window)
         eligible = announced.where(F.isnotnull("path") & self._skip_reason().isNull()).drop("corrupt_line")
-        unknown = join_lookup(eligible, earlier.select("path"), ["path"], "left_anti", spread_by=["day"], hot={})
+        unknown = join_lookup(eligible, known.select("path"), ["path"], "left_anti", spread_by=["day"], hot={})
         new, count = materialize_and_measure(earliest_rows(unknown, ["path"], ["manifest"]), files=F.count("*"))
 
         # Only paths are dealt out. Each file goes from the task that opens it straight into the table.
         n_tasks = max(spark.sparkContext.defaultParallelism, count["files"] // _FILES_PER_TASK)
         opened = loose_files.open_files(new.repartitionByRange(n_tasks, "day", "path"), self.folder)
         images.load(self._as_stored(opened.where("length > 0").drop("error")), name)
-        stored = images.read().where((day >= first["day"]) & (manifest >= first["manifest"]))
-        self._ledger(spark).load(self._account(announced, new, stored), name)
+        self._ledger(spark).load(self._account(announced, new, images.read().where(day >= first["day"])), name)
 
     def _account(self, announced: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
         """The ledger's rows. The few ``new`` files that the table lacks are opened again to learn why."""
@@ -139,9 +138,7 @@ class AnnouncedIngest:
             .when(error.isNotNull(), "unreadable")
             .when(F.isnull("length"), "repeat")
         )
-        return (
-            announced.join(stored, ["path", "manifest"], "left")
-            .join(missed, "path", "left")
-            .withColumns({"outcome": outcome.otherwise("stored"), "reason": F.coalesce(skip_reason, error)})
-            .select(*StructType.fromDDL(_LEDGER).names)
-        )
+        named = announced.dropna(subset="path").join(stored, ["path", "manifest"], "left").join(missed, "path", "left")
+        verdict = {"outcome": outcome.otherwise("stored"), "reason": F.coalesce(skip_reason, error)}
+        entries = union_all([named, announced.where("path IS NULL")]).withColumns(verdict)
+        return entries.select(*StructType.fromDDL(_LEDGER).names)

@@ -119,6 +119,16 @@ def test_batches_stay_limited_across_restarts_and_no_manifest_is_passed_over(ing
         restarted.latestOffset()
 
 
+def test_a_manifest_that_is_still_being_written_holds_back_the_later_ones(ingest):
+    for name in ("2025-01-01", "2025-01-02/part-0", "2025-01-03"):
+        announce(ingest, name, "a.jpg")
+    work_folder = Path(ingest.manifests, "2025-01-02", "_temporary")
+    work_folder.mkdir()
+    assert reader_of(ingest, per_batch=9).latestOffset()["last"] == "2025-01-01"
+    work_folder.rmdir()
+    assert reader_of(ingest, per_batch=9).latestOffset()["last"] == "2025-01-03"
+
+
 def test_name_patterns(spark):
     matching = {"*.jpg": ["a.jpg", "b/.jpg"], "?.{jp*g,png}": ["a.jpeg", "a.jpg", "d.png"], "[!a-c]*.p[n]g": ["d.png"]}
     paths = frame(spark, "path string", zip(["a.jpg", "a.jpeg", "b/.jpg", "axjpg", "c.jpg/x", "a.jpg\n", "d.png"]))

@@ -68,6 +68,8 @@ def test_an_append_to_the_registry_is_checked_against_an_added_key(spark, regist
     rows = frame(spark, "name string, client_id bigint, doc_class string", [("1", 1, ""), ("new", 1, "")])
     inserted = registry.append(ENGAGEMENT, rows, ["name"], strict=True)
     assert (inserted.accepted, rows_of(inserted.violations, "name", "column_name")) == (False, [("1", "name")])
+    with pytest.raises(ValueError, match="generated"):
+        registry.insert("engagement", registry.read(ENGAGEMENT))
 
 
 def test_an_overwrite_that_would_strand_rows_is_refused_or_sets_them_aside_down_the_chain(spark, registry):
