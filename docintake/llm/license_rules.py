@@ -88,7 +88,8 @@ UNNAMED_TERMS = {"All-Rights-Reserved": "proprietary", "Public-Domain": "public_
 
 _GRANTED = r"(?:licensed|released|distributed|published|provided|available|modify it)"
 ANY_LICENSE = rf"\b(?:{'|'.join(spelling for _, spelling in LICENSES.values())})\b"
-_APPLIES = rf"(?:{_GRANTED} under|subject to|governed by)"
+# What is "governed by MIT" is more likely a laboratory than a text.
+_APPLIES = rf"(?:{_GRANTED} under|(?:subject to|governed by)(?! (?:the )?mit\b(?! license)))"
 _NAMES_TERMS = rf"(?=.{{0,200}}?{ANY_LICENSE}|(?:\w+ ){{1,6}}license)"
 _REFERS_BACK = r"(?:the terms of )?(?:the|this|that|the same) license"
 _PUBLIC_DOMAIN = "(?:is in|placed in|released into|dedicated to) the public domain"

@@ -7,8 +7,10 @@ lowest rank. A merge changes three leaves, and each change climbs to the root in
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 
@@ -67,11 +69,11 @@ class MergeRules:
         return np.array(held, np.int64), np.array(ranks, np.int64)
 
 
-def merge_word(word: Sequence[int], rules: MergeRules) -> list[int]:
+def merge_word(word: Sequence[int], rules: MergeRules) -> Sequence[int]:
     """Merge one word of any length. A merged symbol replaces its left part, and ``GONE`` its right."""
-    width, rank_of, symbols = len(word), rules.rank_of, [*word, GONE]
-    following, preceding = list(range(1, width + 2)), list(range(-1, width))
-    tree = [_NO_MERGE] * (2 * width + 2)
+    width, rank_of, symbols = len(word), rules.rank_of, array("i", chain(word, [GONE]))
+    following, preceding = array("i", range(1, width + 2)), array("i", range(-1, width))
+    tree = array("q", [_NO_MERGE]) * (2 * width + 2)
 
     def update(place: int) -> None:
         rank, node = rank_of.get((symbols[place], symbols[following[place]]), _NO_RANK), width + place
@@ -130,7 +132,7 @@ def merge_words(symbols: np.ndarray, bounds: np.ndarray, rules: MergeRules) -> n
         for words in np.array_split(alike, min(len(alike), -(-(len(alike) << height) // _LEAVES_IN_STEP))):
             if len(words) < _FEWEST_IN_STEP:
                 for start, end in zip(bounds[words].tolist(), bounds[words + 1].tolist()):
-                    merged[start:end] = merge_word(symbols[start:end].tolist(), rules)
+                    merged[start:end] = merge_word(symbols[start:end], rules)
                 continue
             is_filled, places = np.arange(1 << height) < lengths[words, None], ranges(bounds[words], lengths[words])
             padded = np.full(is_filled.shape, GONE, symbols.dtype)

@@ -149,11 +149,13 @@ def _descend(objective: _Objective, values: np.ndarray) -> np.ndarray:
 def fit_ordinal(
     flags: Flags, ratings: np.ndarray, ridge: float, lasso: float = 0.0, tolerance: float = 0.01
 ) -> OrdinalModel:
-    """Maximise the likelihood, less a positive ``ridge`` and a ``lasso`` penalty on the weights.
+    """Maximise the likelihood, less a ``ridge`` and a ``lasso`` penalty on the weights.
 
     Under a lasso most weights are zero. Each round therefore fits only the others, and takes in the zero
     ones with the steepest slope, until it gains less than the share ``tolerance``. Any number can enter.
     """
+    if ridge <= 0:
+        raise ValueError("The ridge penalty must be positive.")
     grades, levels, counts = np.unique(ratings, return_inverse=True, return_counts=True)
     below, n_weights = np.cumsum(counts)[:-1] / len(ratings), flags.n_columns
     values = np.concatenate([np.zeros(n_weights), np.log(below / (1 - below))])

@@ -87,6 +87,8 @@ NOTICES = [
     ("Published under the auspices of Harvard or MIT; all rights unclear.", ["MIT"], "unrecognised"),
     ("This code is licensed under the MIT license found in the LICENSE file.", ["MIT"], "permissive"),
     (APACHE, ["Apache-2.0"], "permissive"),
+    ("The laboratory is governed by MIT.", [], "unstated"),
+    ("Released under the MIT License. The parser is subject to the EPL.", ["MIT", "EPL"], "weak_copyleft"),
     ("The film was released under another title.", [], "unstated"),
     ("The film was released in May, and its rights were sold.", [], "unstated"),
     *((text, [], "unstated") for text in ODD_TEXTS),
