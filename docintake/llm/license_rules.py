@@ -105,12 +105,12 @@ CLAUSE_MARKS = (
         f"\n{GRANT}",
     ),
 )
-# Removed in order from a grant: what follows its list of terms, the known licences, and the words around
-# their names. Any letters left over name terms that are not known.
+# Removed in order from a grant: the known licences, the subject of the next clause, harmless endings, and the
+# words around names. Any letters left over name terms or conditions that are not known.
 KNOWN_WORDING = (
     rf"^{GRANT}|{ANY_LICENSE}|\bat your option\b|\bwith (?:\w+ ){{1,3}}exception\b",
-    r"\b(?:but|and|while)(?: \w+){1,4} (?:is|are|was|were|has|have)\b.*",
-    r"\b(?:found|see|which|that|you|unless|for|in|as|at|https?)\b.*",
+    r"\b(?:but|and|while)(?: \w+){1,4} (?:is|are|was|were|has|have)(?: \w+){0,2} $",
+    r"\b(?:found|see|(?:available )?(?:at )?https?|unless otherwise|you may not use this \w+ except in compliance)\b.*",
     r"\b(?:the|an?|and|or|but|either|both|of|under|terms|conditions|licenses?|version|only|any|later|public)\b",
     r"\b(?:international|unported|generic|universal)\b",
 )

@@ -86,6 +86,8 @@ NOTICES = [
     ("Licensed under Creative Commons Attribution-NoDerivs-NonCommercial.", ["CC-BY-NC-ND"], "non_commercial"),
     ("Published under the auspices of Harvard or MIT; all rights unclear.", ["MIT"], "unrecognised"),
     ("This code is licensed under the MIT license found in the LICENSE file.", ["MIT"], "permissive"),
+    ("Licensed under the MIT License for non-commercial use only.", ["MIT"], "unrecognised"),
+    ("Released under CC BY 4.0; commercial use is prohibited.", ["CC-BY"], "unrecognised"),
     (APACHE, ["Apache-2.0"], "permissive"),
     ("The laboratory is governed by MIT.", [], "unstated"),
     ("Released under the MIT License. The parser is subject to the EPL.", ["MIT", "EPL"], "weak_copyleft"),
