@@ -47,7 +47,7 @@ class OpenJson:
 
     def load_lines(self, lines: DataFrame, name: str = "") -> OpenJson:
         """Like :meth:`load`, for rows of ``source_file`` and ``line``."""
-        parsed = lines.withColumn("record", variants.parse_object(F.col("line")))
+        parsed = lines.dropna(subset="line").withColumn("record", variants.parse_object(F.col("line")))
         refused = parsed.withColumn("line", F.when(F.isnull("record"), F.col("line")))
         is_oversized, observation = F.isnotnull("valid"), Observation()
         rows = with_json_object(refused, "line", ["any"], "valid").select(

@@ -20,7 +20,7 @@ from docintake.session import materialize_and_measure, preferring
 from docintake.sources import hadoop_fs, loose_files
 from docintake.sources.announcements import stream_announcements
 from docintake.sources.daily_images import DailyImages
-from docintake.sources.stored import AppendTable
+from docintake.sources.stored import AppendTable, MergeTable
 from docintake.streaming.images import IMAGE_PATTERN, many_small_files
 from docintake.streaming.running import run_batches
 
@@ -34,8 +34,8 @@ class AnnouncedIngest:
     """Stores each file of ``folder`` that ``manifests`` announce and ``pattern`` matches exactly once in ``table``.
 
     See :mod:`~docintake.sources.announcements` for the manifests. No process holds the paths seen so far:
-    a repeat is recognised by a join with the table's path column, whatever the file's age. If senders repeat
-    a path only within ``repeat_window``, that join reads just those days. ``enrich`` may add columns to
+    whatever a file's age, a repeat is recognised by a join with a compact table of the stored paths. If senders
+    repeat a path only within ``repeat_window``, that join takes just those days. ``enrich`` may add columns to
     the images. A batch reaches the ``ledger`` after its images are stored, and a replay adds what is missing.
     """
 
@@ -105,23 +105,30 @@ class AnnouncedIngest:
         return self.enrich(described) if self.enrich else described
 
     def _store(self, batch: DataFrame, name: str) -> None:
-        spark, day = batch.sparkSession, F.col("day")
-        announced, first = materialize_and_measure(batch.distinct(), day=F.min(day))
-        if first["day"] is None:
+        announced, count = materialize_and_measure(batch.distinct(), rows=F.count("*"))
+        if not count["rows"]:
             return
-        images = self.images(spark)
-        known = images.read()
-        if self.repeat_window is not None:
-            known = known.where(day >= first["day"] - self.repeat_window)
-        eligible = announced.where(F.isnotnull("path") & self._skip_reason().isNull()).drop("corrupt_line")
-        unknown = join_lookup(eligible, known.select("path"), ["path"], "left_anti", spread_by=["day"], hot={})
-        new, count = materialize_and_measure(earliest_rows(unknown, ["path"], ["manifest"]), files=F.count("*"))
+        spark = batch.sparkSession
+        images, index = self.images(spark), MergeTable(spark, f"{self.table}/paths", lambda rows: rows)
+        new, count = materialize_and_measure(self._new_files(announced, index), files=F.count("*"))
 
         # Only paths are dealt out. Each file goes from the task that opens it straight into the table.
         n_tasks = max(spark.sparkContext.defaultParallelism, count["files"] // _FILES_PER_TASK)
         opened = loose_files.open_files(new.repartitionByRange(n_tasks, "day", "path"), self.folder)
         images.load(self._as_stored(opened.where("length > 0").drop("error")), name)
-        self._ledger(spark).load(self._account(announced, new, images.read().where(day >= first["day"])), name)
+        stored = images.last_load()
+        index.load(stored.select("path", "day"), name)
+        self._ledger(spark).load(self._account(announced, new, stored), name)
+
+    def _new_files(self, announced: DataFrame, index: MergeTable) -> DataFrame:
+        """The first announcement of each eligible path that the ``index`` lacks."""
+        wanted = announced.where(F.isnotnull("path") & self._skip_reason().isNull()).drop("corrupt_line")
+        if index.n_loads():
+            known = index.read()
+            if self.repeat_window is not None:
+                known = known.where(F.col("day") >= announced.agg(F.min("day")).first()[0] - self.repeat_window)
+            wanted = join_lookup(wanted, known.select("path"), ["path"], "left_anti", spread_by=["day"], hot={})
+        return earliest_rows(wanted, ["path"], ["manifest"])
 
     def _account(self, announced: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
         """The ledger's rows. The few ``new`` files that the table lacks are opened again to learn why."""
@@ -139,6 +146,6 @@ class AnnouncedIngest:
             .when(F.isnull("length"), "repeat")
         )
         named = announced.dropna(subset="path").join(stored, ["path", "manifest"], "left").join(missed, "path", "left")
-        verdict = {"outcome": outcome.otherwise("stored"), "reason": F.coalesce(skip_reason, error)}
-        entries = union_all([named, announced.where("path IS NULL")]).withColumns(verdict)
+        judged = {"outcome": outcome.otherwise("stored"), "reason": F.coalesce(skip_reason, error)}
+        entries = union_all([named, announced.where("path IS NULL")]).withColumns(judged)
         return entries.select(*StructType.fromDDL(_LEDGER).names)

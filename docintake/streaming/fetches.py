@@ -46,7 +46,9 @@ class FetchTracker:
         """Follow a stream of fetches. One has failed if its ``raw`` is null."""
         time, has_failed = F.unix_micros("fetched_at"), F.isnull("raw")
         attempts = fetches.select(
-            *(*MESSAGE_KEY, "fetch_id", "raw"),
+            *MESSAGE_KEY,
+            "fetch_id",
+            "raw",
             time.alias("first_tried"),
             F.when(has_failed, _NEVER).otherwise(time).alias("obtained"),
             has_failed.cast("long").alias("n_failed"),
