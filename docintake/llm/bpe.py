@@ -114,3 +114,15 @@ def decode_ids(rows: DataFrame, vocabulary: ByteLevelBpe) -> DataFrame:
         return [shared.value.decode(id_lists)]
 
     return with_fields(rows, over_texts(decode_bpe, "decoded string")("ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: ByteLevelBpe) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, with one Python worker per task instead of two."""
+    shared = SharedModel(docs.sparkSession, vocabulary)
+
+    def round_trip_bpe(texts: pa.Array):
+        ids = shared.value.encode(texts)
+        return ids, shared.value.decode(ids)
+
+    both = over_texts(round_trip_bpe, "ids array<int>, decoded string")
+    return with_fields(spread_if_tiny(docs), both(F.make_valid_utf8("text")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docintake.llm.bpe import ByteLevelBpe, decode_ids, encode_texts
+from docintake.llm.bpe import ByteLevelBpe, encode_and_decode
 from docintake.llm.chat import ChatTemplate
 from docintake.llm.decontamination import decontaminate
 from docintake.llm.embedding_dedup import embedding_groups
@@ -116,7 +116,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and a digest of its byte-level BPE ids, and a digest of the text they decode to."""
     vocabulary = ByteLevelBpe(default_tokenizer_path(BYTE_LEVEL_TOKENIZER))
-    return decode_ids(encode_texts(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_and_decode(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

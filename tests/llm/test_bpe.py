@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from docintake.llm import jobs
 from docintake.llm.arrays import bounds_of
-from docintake.llm.bpe import ByteLevelBpe, decode_ids, encode_texts
+from docintake.llm.bpe import ByteLevelBpe, decode_ids, encode_and_decode, encode_texts
 from docintake.llm.byte_level_words import TEXT_END, word_bounds
 from docintake.llm.merge_trees import GONE, MergeRules, merge_in_step, merge_word
 from docintake.llm.tokenizing import default_tokenizer_path
@@ -74,9 +74,9 @@ def test_any_ids_decode_as_in_the_library(id_lists):
 def test_odd_rows_other_columns_and_no_rows(spark):
     texts = [*ODD_TEXTS * 2, "ab" * 40_000, "word, " * 400_000]
     docs = with_clashing_columns(docs_of(spark, texts), "ids", "decoded", "fields")
-    both = decode_ids(encode_texts(docs, VOCABULARY), VOCABULARY)
     expected = [(place, library_ids(text), text or "", "other") for place, text in enumerate(texts)]
-    assert_rows(both.select("doc_id", "ids", "decoded", "fields"), expected)
+    for both in (decode_ids(encode_texts(docs, VOCABULARY), VOCABULARY), encode_and_decode(docs, VOCABULARY)):
+        assert_rows(both.select("doc_id", "ids", "decoded", "fields"), expected)
     assert decode_ids(encode_texts(docs.limit(0), VOCABULARY), VOCABULARY).isEmpty()
 
 
