@@ -7,12 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from docintake.sources import hadoop_fs
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_SHORT_LIVED_STEPS: ContextVar[list[str]] = ContextVar("short_lived_steps")
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -92,7 +94,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the copy is
     columnar and has a true size, so later joins are planned on facts instead of estimates.
     """
-    return write_and_read(frame, new_folder(frame.sparkSession, "step"))
+    folder = new_folder(frame.sparkSession, "step")
+    _SHORT_LIVED_STEPS.get([]).append(folder)
+    return write_and_read(frame, folder)
+
+
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that :func:`materialize` has made in it, and nothing else.
+
+    Results must be written within the block, because a DataFrame made there may still need those tables.
+    The tables of other threads are left alone.
+    """
+    own_folders: list[str] = []
+    outer = _SHORT_LIVED_STEPS.set(own_folders)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED_STEPS.reset(outer)
+        for folder in own_folders:
+            filesystem, location = hadoop_fs.resolve(spark, folder)
+            filesystem.delete(location, True)
 
 
 def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -7,14 +7,15 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and its own form of that path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, spelled the way Spark's file sources report it."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
@@ -25,11 +26,11 @@ def literal(path: str) -> str:
 
 def finished_subfolders(spark: SparkSession, folder: str, below: str = "*") -> list[str]:
     """Names of the subfolders, direct or matching the glob ``below``, that a Spark write has completed."""
-    filesystem, pattern = _resolve(spark, f"{literal(folder)}/{below}/_SUCCESS")
+    filesystem, pattern = resolve(spark, f"{literal(folder)}/{below}/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or []]
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` so that :func:`finished_subfolders` lists it."""
-    filesystem, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    filesystem, marker = resolve(spark, f"{folder}/_SUCCESS")
     filesystem.createNewFile(marker)

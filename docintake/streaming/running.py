@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from docintake.session import is_single_machine, preferring
+from docintake.session import is_single_machine, preferring, short_lived_steps
 from docintake.sources.folders import batch_limit
 from docintake.sources.tables import SCHEMAS
 
@@ -63,12 +63,16 @@ def run(
 def run_batches(
     stream: DataFrame, store: Callable[[DataFrame, str], object], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``store``, with a name that only a replay of that batch shares."""
+    """Hand each batch's new or changed rows to ``store``, with a name that only a replay of that batch shares.
+
+    The intermediate tables of a batch go when it ends, so a stream that runs for years does not pile them up.
+    """
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
         # The stream's id lasts as long as its checkpoint, so a fresh start is not mistaken for a replay.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(rows, f"{uuid.UUID(stream_id).hex}_{batch_id}")
+        with short_lived_steps(rows.sparkSession):
+            store(rows, f"{uuid.UUID(stream_id).hex}_{batch_id}")
 
     with sized_state(stream.sparkSession):
         return run(stream.writeStream.outputMode("update").foreachBatch(store_batch), checkpoint, every)
