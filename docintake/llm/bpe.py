@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docintake.llm.arrays import as_binaries, as_lists, bounds_of, ranges
-from docintake.llm.byte_level_words import TEXT_END, word_bounds
+from docintake.llm.arrays import as_binaries, as_lists, bounds_of, portions, ranges
+from docintake.llm.byte_level_words import TEXT_END, free_cuts, word_bounds
 from docintake.llm.merge_trees import GONE, MergeRules, merge_words
 from docintake.llm.rows import over_texts, spread_if_tiny, with_fields
 from docintake.llm.words import joined_bytes
@@ -23,6 +23,7 @@ _INVISIBLE = [*range(33), *range(127, 161), 173]
 _BYTE_OF = {chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte): byte for byte in range(256)}
 _PRE_TOKENIZER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+_STRETCH_BYTES = 256 << 10
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -41,6 +42,11 @@ def _spelling(token: str) -> bytes:
     return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
 
 
+def _regrouped(id_lists: pa.Array, cuts: np.ndarray, text_bounds: np.ndarray) -> pa.Array:
+    """Join the lists of the stretches between ``cuts`` into one list for each text."""
+    return as_lists(id_lists.values.to_numpy(), id_lists.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
+
+
 class ByteLevelBpe:
     """The vocabulary and merges of a ``tokenizers`` file, which must define plain byte-level BPE."""
 
@@ -57,14 +63,13 @@ class ByteLevelBpe:
         # One more, empty spelling stands for all unknown ids.
         self._spellings = pa.array([_spelling(tokens.get(number, "")) for number in range(max(tokens) + 2)])
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text. Each distinct word among the texts is merged only once."""
-        data, text_bounds = joined_bytes(texts, TEXT_END)
-        cuts = word_bounds(data, self._reserved.keys() - {TEXT_END})
-        words = as_binaries(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
-        (ids, bounds), uses = self._encode_words(words.dictionary), words.indices.to_numpy()
-        encoded = as_lists(ids, bounds).take(uses)
-        return as_lists(encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
+    def encode(self, texts: pa.Array, stretch_bytes: int = _STRETCH_BYTES) -> pa.Array:
+        """The list of ids of each text. Long texts are taken in stretches, which bounds the scratch memory."""
+        data, text_bounds = joined_bytes(texts, b"")
+        cuts = np.sort([*text_bounds.tolist(), *free_cuts(data, self._reserved, stretch_bytes)])
+        stretches = as_binaries(np.frombuffer(data, np.uint8), cuts)
+        encoded = (self._encode_together(stretches[portion]) for portion in portions(stretches))
+        return _regrouped(pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks(), cuts, text_bounds)
 
     def decode(self, id_lists: pa.Array) -> list[str]:
         """The text of each list of ids."""
@@ -73,6 +78,14 @@ class ByteLevelBpe:
         bounds = token_bounds[bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())].tolist()
         return [data[start:end].decode(errors="replace") for start, end in zip(bounds, bounds[1:])]
 
+    def _encode_together(self, texts: pa.Array) -> pa.Array:
+        """Each distinct word among the texts is merged only once."""
+        data, text_bounds = joined_bytes(texts, TEXT_END)
+        cuts = word_bounds(data, self._reserved.keys() - {TEXT_END})
+        words = as_binaries(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
+        (ids, bounds), uses = self._encode_words(words.dictionary), words.indices.to_numpy()
+        return _regrouped(as_lists(ids, bounds).take(uses), cuts, text_bounds)
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = joined_bytes(words, b"")
         symbols = merge_words(self._byte_ids[np.frombuffer(data, np.uint8)], bounds, self._rules)

@@ -7,7 +7,7 @@ space before it, or a run of white space that leaves its last character to what
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 import numpy as np
 from tokenizers import Regex, normalizers
@@ -19,6 +19,8 @@ from docintake.llm.words import SPACE
 TEXT_END = b"\xff"
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _MARK, _LETTER, _DIGIT, _BLANK, _RESERVED = range(5)
+# A character that cannot be white space, before one that is. Wide blanks all start with the bytes C2 or E1 to E3.
+_BEFORE_A_BLANK = re.compile(rb"(?:[!-~]|[\xc3-\xdf].|[\xe0\xe4-\xef]..)(?=[\t-\r ])")
 _CLASSES = {_LETTER: r"\p{L}", _DIGIT: r"\p{N}", _BLANK: r"\s"}
 
 
@@ -44,6 +46,16 @@ def _byte_kinds(data: bytes) -> np.ndarray:
     return kinds
 
 
+def free_cuts(data: bytes, reserved: Collection[bytes], spacing: int) -> Iterator[int]:
+    """Places at least ``spacing`` bytes apart, at which ``data`` can be cut without changing any of its words."""
+    start = spacing
+    while found := _BEFORE_A_BLANK.search(data, start):
+        start = found.end()
+        if not any(data[start - 1 : start + 1] in string for string in reserved):
+            yield start
+            start += spacing
+
+
 def word_bounds(data: bytes, reserved: Collection[bytes]) -> np.ndarray:
     """Where the words of ``data`` begin, followed by its length. Each text in it ends with ``TEXT_END``.
 

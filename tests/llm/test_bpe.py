@@ -1,6 +1,7 @@
 """Byte-level BPE against the ``tokenizers`` library, and its merge trees against rescanning a word."""
 
 import random
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
@@ -57,6 +58,25 @@ def test_texts_get_the_ids_of_the_library_and_decode_to_themselves(texts):
     assert VOCABULARY.decode(encoded) == texts
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 2, 7, 500])
+def test_texts_taken_in_stretches_keep_their_ids_also_where_a_special_token_holds_a_space(tmp_path, stretch_bytes):
+    library, draw = Tokenizer.from_file(PATH), random.Random(stretch_bytes)
+    library.add_special_tokens(["<new file>"])
+    library.save(path := str(tmp_path / "tokenizer.json"))
+    fragments = [*FRAGMENTS, *" \n\u1680\u2028ก" * 3, "<new file>", "<new"]
+    texts = ["".join(draw.choices(fragments, k=length)) for length in (0, 1, 20_000, 0, 0, 30, 0)]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ByteLevelBpe(path).encode(pa.array(texts), stretch_bytes).to_pylist() == expected
+
+
+def test_a_very_long_text_takes_little_more_memory_than_itself():
+    texts = pa.array(["a, b. " * 4_000_000])
+    tracemalloc.start()
+    encoded, (_, peak) = VOCABULARY.encode(texts), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(encoded[0]) == 16_000_001 and peak < 4 * texts.nbytes
+
+
 def test_words_end_where_the_library_ends_them():
     characters = "".join(chr(code) for code in range(0x32400) if not 0xD800 <= code <= 0xDFFF)
     text = characters + "".join(random.Random(0).choices(FRAGMENTS, k=50_000))
