@@ -1,12 +1,14 @@
 """Rearranging texts so that a model learns to write their middle, and putting them back together.
 
 No text is sliced on its own. The cuts of a whole batch go into one difference array, whose running sum
-is the distance by which every byte moves. One scatter then builds all outputs, and one gather undoes it.
+is the distance by which every byte moves. A scatter then builds all outputs, and a gather undoes it. That
+array is summed one window at a time, so its size does not depend on how long a text is.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import permutations, product
 
@@ -23,6 +25,7 @@ from docintake.llm.words import SPACE, joined_bytes
 _FORMS = {"plain": (0, 1, 2), "psm": (0, 2, 1), "spm": (1, 2, 0)}
 _PLAIN, _PSM, _SPM = range(3)
 _TURNS = np.array([*_FORMS.values()])
+_WINDOW_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -58,14 +61,18 @@ def _token_ends(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_end)
 
 
-def _displaced(lengths: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Where each byte lies once parts of these ``lengths``, laid end to end, have moved to their ``targets``."""
+def _displaced(lengths: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Windows over parts of these ``lengths``, each with where its bytes lie once the parts are at ``targets``."""
     bounds = bounds_of(lengths.ravel())
-    differences = np.zeros(bounds[-1] + 1, np.int64)
-    np.add.at(differences, bounds[:-1], np.diff(targets.ravel() - bounds[:-1], prepend=0))
-    shifts = np.cumsum(differences, out=differences)[:-1]
-    shifts += np.arange(len(shifts))
-    return shifts
+    cuts, steps, carried = bounds[:-1], np.diff(targets.ravel() - bounds[:-1], prepend=0), 0
+    for start in range(0, bounds[-1], _WINDOW_BYTES):
+        end = min(start + _WINDOW_BYTES, bounds[-1])
+        inside, differences = slice(*np.searchsorted(cuts, [start, end])), np.zeros(end - start, np.int64)
+        differences[0] = carried
+        np.add.at(differences, cuts[inside] - start, steps[inside])
+        shifts = np.cumsum(differences, out=differences)
+        carried = shifts[-1]
+        yield slice(start, end), np.arange(start, end) + shifts
 
 
 def _scatter(codes: np.ndarray, lengths: np.ndarray, forms: np.ndarray, sentinels: Sentinels) -> pa.Array:
@@ -74,7 +81,8 @@ def _scatter(codes: np.ndarray, lengths: np.ndarray, forms: np.ndarray, sentinel
     in_turn[turns] = widths + lengths
     bounds = bounds_of(in_turn)
     output = np.empty(bounds[-1], np.uint8)
-    output[_displaced(lengths, bounds[turns] + widths)] = codes
+    for window, places in _displaced(lengths, bounds[turns] + widths):
+        output[places] = codes[window]
     for mark, starts in zip(sentinels.encoded, bounds[turns[forms != _PLAIN]].T):
         output[starts[:, None] + np.arange(len(mark))] = np.frombuffer(mark, np.uint8)
     return as_binaries(output, bounds[::3]).view(pa.string())
@@ -95,8 +103,10 @@ def _gather(outputs: pa.Array, form_names: pa.Array, sentinels: Sentinels) -> pa
     spans = np.take_along_axis(np.diff(in_turn, append=bounds[1:, None] - 1), _TURNS[forms], axis=1)
     widths = sentinels.widths(forms)
     lengths = np.where(is_cut[:, None], spans - widths, np.outer(np.diff(bounds) - 1, [1, 0, 0]))
-    places = _displaced(lengths, np.where(is_cut[:, None], starts + widths, bounds[:-1, None]))
-    texts = as_binaries(np.frombuffer(data, np.uint8)[places], bounds_of(lengths.sum(axis=1))).view(pa.string())
+    codes, restored = np.frombuffer(data, np.uint8), np.empty(lengths.sum(), np.uint8)
+    for window, places in _displaced(lengths, np.where(is_cut[:, None], starts + widths, bounds[:-1, None])):
+        restored[window] = codes[places]
+    texts = as_binaries(restored, bounds_of(lengths.sum(axis=1))).view(pa.string())
     return pc.if_else(pc.and_(outputs.is_valid(), is_cut | (forms == _PLAIN)), texts, None)
 
 
