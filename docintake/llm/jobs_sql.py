@@ -72,3 +72,32 @@ SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
     sha256(whole) AS restored_sha256
 FROM parts
 """
+
+# The CRC-32 of ``word``, bit by bit from the lowest bit of its first byte. 3988292384 is the reflected polynomial.
+_WORD_CRC32 = """xor(4294967295, list_reduce(
+    [4294967295] || [get_bit(encode(word)::BIT, xor(i, 7)::INT) FOR i IN range(8 * strlen(word))],
+    lambda crc, next: xor(crc >> 1, (xor(crc, next) & 1) * 3988292384)
+))"""
+
+RESAMPLING_RANKS = f"""
+WITH features AS (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS word FROM documents),
+uses AS (SELECT word, 1 AS s, 0 AS t FROM features UNION ALL SELECT unnest({_ALPHANUMERIC_WORDS}), 0, 1 FROM benchmark),
+words AS (SELECT word, {_WORD_CRC32} % 10000 AS bucket, sum(s) AS s, sum(t) AS t FROM uses GROUP BY word),
+gains AS (
+    SELECT word, floor(1000 * ln(
+        (sum(t) OVER own + 1) * (sum(s) OVER () + 10000) / ((sum(s) OVER own + 1) * (sum(t) OVER () + 10000))
+    ))::BIGINT AS gain
+    FROM words WINDOW own AS (PARTITION BY bucket)
+),
+scored AS (
+    SELECT doc_id, count(word) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+        (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE + 0.5) / 4294967296 AS uniform,
+        weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
+    FROM documents LEFT JOIN (features JOIN gains USING (word)) USING (doc_id) GROUP BY doc_id
+),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored WHERE n_features >= 20 QUALIFY 10 * rank <= count(*) OVER ()
+)
+SELECT doc_id, n_features, weight, score, rank FROM scored LEFT JOIN drawn USING (doc_id)
+"""

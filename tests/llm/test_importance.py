@@ -10,11 +10,11 @@ from hashlib import sha256
 
 import pytest
 
-from docintake.llm import jobs, regular_sampling
+from docintake.llm import jobs, jobs_sql, regular_sampling
 from docintake.llm.importance import HashedNgrams, keep_resampled, resample
 from docintake.llm.regular_sampling import rank_rows
 from tests.llm.support import ODD_TEXTS, ascii_lower, docs_of, prose, with_clashing_columns
-from tests.support.comparing import assert_rows, rows_of
+from tests.support.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import frame, stored_rows
 
 
@@ -93,3 +93,7 @@ def test_the_job_equals_a_draw_by_hand(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(data_dir, "documents")]
     target = [row["text"] for row in stored_rows(data_dir, "benchmark")]
     assert_rows(jobs.resampled_documents(spark, data_dir), drawn_by_hand(rows, target))
+
+
+def test_the_job_matches_its_sql(spark, data_dir):
+    assert_matches_sql(jobs.resampled_documents(spark, data_dir), jobs_sql.RESAMPLING_RANKS, data_dir)
