@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from docintake.sources import hadoop_fs
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
-_SHORT_LIVED_STEPS: ContextVar[list[str]] = ContextVar("short_lived_steps")
+# By thread. Code travels to executors with its globals, and a thread-local could not be pickled.
+_SHORT_LIVED_STEPS: dict[int, list[str]] = {}
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -95,7 +96,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     columnar and has a true size, so later joins are planned on facts instead of estimates.
     """
     folder = new_folder(frame.sparkSession, "step")
-    _SHORT_LIVED_STEPS.get([]).append(folder)
+    _SHORT_LIVED_STEPS.get(threading.get_ident(), []).append(folder)
     return write_and_read(frame, folder)
 
 
@@ -106,12 +107,14 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
     Results must be written within the block, because a DataFrame made there may still need those tables.
     The tables of other threads are left alone.
     """
-    own_folders: list[str] = []
-    outer = _SHORT_LIVED_STEPS.set(own_folders)
+    outer = _SHORT_LIVED_STEPS.get(thread := threading.get_ident())
+    own_folders = _SHORT_LIVED_STEPS[thread] = []
     try:
         yield
     finally:
-        _SHORT_LIVED_STEPS.reset(outer)
+        del _SHORT_LIVED_STEPS[thread]
+        if outer is not None:
+            _SHORT_LIVED_STEPS[thread] = outer
         for folder in own_folders:
             filesystem, location = hadoop_fs.resolve(spark, folder)
             filesystem.delete(location, True)
