@@ -66,7 +66,8 @@ def _ingest_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ingest_announced(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the images that new manifests announce to a table, without listing their folder, and count the outcomes."""
     folders = args.manifests, args.folder, args.table, args.ledger, args.checkpoint
-    ingest = AnnouncedIngest(*folders, args.pattern, catalog_images if args.sizes else None, args.manifests_per_batch)
+    limits = {name: getattr(args, name) for name in ("manifests_per_batch", "manifest_bytes_per_batch")}
+    ingest = AnnouncedIngest(*folders, args.pattern, catalog_images if args.sizes else None, **limits)
     _run_ingest(spark, ingest, args.every)
     return ingest.outcomes(spark).groupBy("outcome").count()
 
@@ -181,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     listing = command("ingest-images", _ingest_images, "folder", "table", "checkpoint")
     announced = command("ingest-announced", _ingest_announced, "manifests", "folder", "table", "ledger", "checkpoint")
     announced.add_argument("--manifests-per-batch", type=int, default=1)
+    announced.add_argument("--manifest-bytes-per-batch", type=int, help="a larger manifest takes several batches")
     for options in (listing, announced):
         options.add_argument("--pattern", default=IMAGE_PATTERN)
         options.add_argument("--sizes", action="store_true", help="also store each image's label and pixel size")

@@ -154,7 +154,7 @@ def ingest_attachments(
         damaged = tried.where("n_faults > 0").select("fetch_id")
         parts = _without_salvaged(parts, keep_ids(table.read().where("wanted"), damaged))
     table.load(parts.unionByName(search.new, allowMissingColumns=True).withColumn("load_no", F.lit(load_no)))
-    faults = table.last_load().dropna(subset="error")
+    faults = table.last_loads(1).dropna(subset="error")
     search.finish(faults if report(faults, rejects) else None)
     return table.read().where("wanted").drop("wanted", "error", "load_no")
 

@@ -6,6 +6,7 @@ ones. It must appear whole: write it under a name that starts with ``_`` or ``.`
 folder may also come straight from a Spark write, as the stream waits while it holds a hidden work folder.
 
 The stream's offset is the name of the last manifest, so its progress has one size however many files arrive.
+A manifest too large for one batch comes in pieces; the offset then also says how far they have got.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import io
 import json
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from datetime import date
 from functools import cached_property
@@ -31,6 +32,8 @@ from docintake.sources import hadoop_fs
 from docintake.sources.loose_files import Folder
 
 _BYTES_PER_TASK = 8 << 20
+# Lines for a few thousand files.
+_BATCH_BYTES_PER_CORE = 256 << 10
 _BOOKMARK = "bookmark.json"
 
 
@@ -41,6 +44,7 @@ class _Stretch(NamedTuple):
     file: str
     start: int
     end: int
+    earlier_pieces: int
 
 
 def _is_hidden(entry: FileInfo) -> bool:
@@ -53,10 +57,22 @@ def _day_of(manifest: str) -> date:
     raise ValueError(f"The name of the manifest {manifest!r} holds no day.")
 
 
+def _n_finished(names: list[str], offset: dict) -> int:
+    """How many of the manifests lie wholly before ``offset``."""
+    return (bisect_left if "bytes" in offset else bisect_right)(names, offset["last"])
+
+
+def _progress_in(manifest: str, offset: dict) -> tuple[int, int]:
+    """The bytes and the pieces of ``manifest`` before an ``offset`` that lies inside it; zeros for any other."""
+    return (offset["bytes"], offset["pieces"]) if offset["last"] == manifest and "bytes" in offset else (0, 0)
+
+
 class _ManifestReader(DataSourceStreamReader):
-    def __init__(self, manifests: str, state: str, per_batch: int, bytes_per_task: int) -> None:
+    def __init__(self, manifests: str, state: str, per_batch: int, bytes_per_batch: int, bytes_per_task: int) -> None:
+        if min(per_batch, bytes_per_batch, bytes_per_task) < 1:
+            raise ValueError("The limits of batches and tasks must be positive.")
         self._manifests, self._state = Folder(manifests), Folder(state)
-        self._per_batch, self._bytes_per_task = per_batch, bytes_per_task
+        self._per_batch, self._bytes_per_batch, self._bytes_per_task = per_batch, bytes_per_batch, bytes_per_task
 
     @cached_property
     def _planned(self) -> dict:
@@ -67,21 +83,26 @@ class _ManifestReader(DataSourceStreamReader):
         return {"last": "", "count": 0}
 
     def latestOffset(self) -> dict:
-        names = self._names()
-        n_taken = bisect_right(names, self._planned["last"])
-        if n_taken > self._planned["count"]:
-            raise ValueError(f"A new manifest sorts before {self._planned['last']!r}; give it a later name.")
-        ready = list(takewhile(self._is_ready, names[n_taken : n_taken + self._per_batch]))
-        # A bad name must stop the stream before Spark records an offset beyond it.
-        for name in ready:
+        names, start = self._names(), self._planned
+        if bisect_right(names, start["last"]) > start["count"]:
+            raise ValueError(f"A new manifest sorts before {start['last']!r}; give it a later name.")
+        first, end, room = _n_finished(names, start), start, self._bytes_per_batch
+        for count, name in enumerate(takewhile(self._is_ready, names[first : first + self._per_batch]), first + 1):
+            # A bad name must stop the stream before Spark records an offset beyond it.
             _day_of(name)
-        return {"last": ready[-1], "count": n_taken + len(ready)} if ready else self._planned
+            taken, pieces = _progress_in(name, start)
+            rest = sum(self._sizes(name).values()) - taken
+            if rest > room:
+                piece = {"last": name, "count": count, "bytes": taken + room, "pieces": pieces + 1}
+                return piece if end is start else end
+            end, room = {"last": name, "count": count}, room - rest
+        return end
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         self._state.write(_BOOKMARK, json.dumps(end).encode())
-        self._planned, tasks, load = end, [[]], 0
-        for manifest in (name for name in self._names() if start["last"] < name <= end["last"]):
-            for stretch in self._stretches(manifest):
+        self._planned, names, tasks, load = end, self._names(), [[]], 0
+        for manifest in names[_n_finished(names, start) : bisect_right(names, end["last"])]:
+            for stretch in self._stretches(manifest, start, end):
                 if load >= self._bytes_per_task:
                     tasks.append([])
                     load = 0
@@ -90,7 +111,7 @@ class _ManifestReader(DataSourceStreamReader):
         return list(map(InputPartition, tasks))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for manifest, path, start, end in partition.value:
+        for manifest, path, start, end, earlier_pieces in partition.value:
             with io.BufferedReader(self._manifests.open(path)) as file:
                 if start:
                     file.seek(start - 1)
@@ -98,8 +119,9 @@ class _ManifestReader(DataSourceStreamReader):
                 content = file.read(max(end - file.tell(), 0))
                 content += b"" if content[-1:] in (b"", b"\n") else file.readline()
             lines = [line for line in content.decode("utf-8-sig", "replace").split("\n") if line.strip()]
-            origin = {"manifest": pa.repeat(manifest, len(lines)), "day": pa.repeat(_day_of(manifest), len(lines))}
-            yield pa.record_batch({**origin, "line": pa.array(lines, pa.string())})
+            origin = {"manifest": manifest, "day": _day_of(manifest), "earlier_pieces": earlier_pieces}
+            repeated = {name: pa.repeat(value, len(lines)) for name, value in origin.items()}
+            yield pa.record_batch({**repeated, "line": pa.array(lines, pa.string())})
 
     def _names(self) -> list[str]:
         return [entry.base_name for entry in self._manifests.entries() if not _is_hidden(entry)]
@@ -115,10 +137,17 @@ class _ManifestReader(DataSourceStreamReader):
             raise ValueError(f"The manifest {manifest!r} holds a subfolder.")
         return bool(parts) and all(part.is_file for part in parts)
 
-    def _stretches(self, manifest: str) -> Iterator[_Stretch]:
-        for path, part in self._parts(manifest).items():
-            for start in () if _is_hidden(part) else range(0, part.size, self._bytes_per_task):
-                yield _Stretch(manifest, path, start, min(start + self._bytes_per_task, part.size))
+    def _sizes(self, manifest: str) -> dict[str, int]:
+        return {path: part.size for path, part in self._parts(manifest).items() if not _is_hidden(part)}
+
+    def _stretches(self, manifest: str, start: dict, end: dict) -> Iterator[_Stretch]:
+        """What lies between two offsets, which count the bytes of the manifest's files in name order."""
+        sizes, (first, pieces) = self._sizes(manifest), _progress_in(manifest, start)
+        beyond = _progress_in(manifest, end)[0] or sum(sizes.values())
+        for path, size in sizes.items():
+            for place in range(max(first, 0), min(beyond, size), self._bytes_per_task):
+                yield _Stretch(manifest, path, place, min(place + self._bytes_per_task, beyond, size), pieces)
+            first, beyond = first - size, beyond - size
 
 
 class ArrivalManifests(DataSource):
@@ -129,18 +158,26 @@ class ArrivalManifests(DataSource):
         return "arrival_manifests"
 
     def schema(self) -> str:
-        return "manifest string, day date, line string"
+        return "manifest string, day date, earlier_pieces bigint, line string"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        limits = (int(self.options[name]) for name in ("manifests_per_batch", "bytes_per_task"))
+        limits = (int(self.options[name]) for name in ("manifests_per_batch", "bytes_per_batch", "bytes_per_task"))
         return _ManifestReader(self.options["path"], self.options["state"], *limits)
 
 
 def stream_announcements(
-    spark: SparkSession, manifests: str, checkpoint: str, per_batch: int, bytes_per_task: int = _BYTES_PER_TASK
+    spark: SparkSession,
+    manifests: str,
+    checkpoint: str,
+    per_batch: int,
+    bytes_per_task: int = _BYTES_PER_TASK,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Each announced ``path`` with its ``manifest`` and ``day``, in batches of up to ``per_batch`` manifests.
 
+    A batch takes at most ``bytes_per_batch`` of them, by default 256 kB per core. Only a manifest larger than
+    that is cut, and its rows say in ``earlier_pieces`` how many batches it has filled already.
+
     A line that names no path comes in ``corrupt_line``. ``checkpoint`` is that of the query which reads
     this stream; give that query an interval as its trigger, since ``availableNow`` would take one batch only.
     A manifest that turns up out of order stops the stream rather than being missed.
@@ -149,8 +186,9 @@ def stream_announcements(
     reader = spark.readStream.format(ArrivalManifests.name()).options(
         state=hadoop_fs.qualified(spark, f"{checkpoint}/manifests"),
         manifests_per_batch=per_batch,
+        bytes_per_batch=bytes_per_batch or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
         bytes_per_task=bytes_per_task,
     )
     entries = with_json_object(reader.load(hadoop_fs.qualified(spark, manifests)), "line", ["path"], "entry")
     named = entries.withColumn("path", as_string(F.col("entry.path")))
-    return named.selectExpr("manifest", "day", "path", "if(path IS NULL, line, NULL) AS corrupt_line")
+    return named.selectExpr("manifest", "day", "earlier_pieces", "path", "if(path IS NULL, line, NULL) AS corrupt_line")

@@ -52,9 +52,9 @@ class AppendTable:
         """The table as of its last finished load."""
         return self._read(self._finished("[0-9]*"))
 
-    def last_load(self) -> DataFrame:
-        """Just the rows of the last finished load."""
-        return self._read(self._finished(f"{self.n_loads() - 1:08d}"))
+    def last_loads(self, count: int) -> DataFrame:
+        """Just the rows of the last ``count`` finished loads."""
+        return self._read([self._load_at(number) for number in range(self.n_loads())[::-1][:count]])
 
     def load(self, rows: DataFrame, name: str = "") -> bool:
         """Store ``rows``, unless a load with this ``name`` is already in; says whether they were stored."""

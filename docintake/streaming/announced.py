@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from docintake.functions import paths
 from docintake.operators.frames import literal_frame, union_all
 from docintake.operators.skew import earliest_rows, join_lookup
-from docintake.session import materialize_and_measure, preferring
+from docintake.session import materialize, materialize_and_measure, preferring
 from docintake.sources import hadoop_fs, loose_files
 from docintake.sources.announcements import stream_announcements
 from docintake.sources.daily_images import DailyImages
@@ -27,6 +27,7 @@ from docintake.streaming.running import run_batches
 _OPENED = "path string, manifest string, day date, modification_time timestamp, length bigint, content binary"
 _LEDGER = "manifest string, path string, outcome string, reason string, length bigint, content_sha256 string, day date"
 _FILES_PER_TASK = 1000
+_NO_PATH = "no path in the line "
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,9 @@ class AnnouncedIngest:
     whatever a file's age, a repeat is recognised by a join with a compact table of the stored paths. If senders
     repeat a path only within ``repeat_window``, that join takes just those days. ``enrich`` may add columns to
     the images. A batch reaches the ``ledger`` after its images are stored, and a replay adds what is missing.
+
+    A manifest beyond ``manifest_bytes_per_batch``, such as the inventory of an archive, is worked off in several
+    batches, so that a failure repeats only one. The table and the ledger come out the same.
     """
 
     manifests: str
@@ -48,6 +52,7 @@ class AnnouncedIngest:
     enrich: Callable[[DataFrame], DataFrame] | None = None
     manifests_per_batch: int = 1
     repeat_window: timedelta | None = None
+    manifest_bytes_per_batch: int | None = None
 
     def run(self, spark: SparkSession) -> StreamingQuery:
         """Ingest all that has been announced, and return when it is stored."""
@@ -57,7 +62,8 @@ class AnnouncedIngest:
     @contextmanager
     def keep_running(self, spark: SparkSession, every: str = "10 seconds") -> Iterator[StreamingQuery]:
         """Look for new manifests at this interval until the block ends, then store what they name and stop."""
-        announced = stream_announcements(spark, self.manifests, self.checkpoint, self.manifests_per_batch)
+        limits = {"per_batch": self.manifests_per_batch, "bytes_per_batch": self.manifest_bytes_per_batch}
+        announced = stream_announcements(spark, self.manifests, self.checkpoint, **limits)
         with preferring(spark, many_small_files(spark)):
             query = run_batches(announced, self._store, self.checkpoint, every)
         try:
@@ -105,10 +111,12 @@ class AnnouncedIngest:
         return self.enrich(described) if self.enrich else described
 
     def _store(self, batch: DataFrame, name: str) -> None:
-        announced, count = materialize_and_measure(batch.distinct(), rows=F.count("*"))
+        lines, count = materialize_and_measure(batch.distinct(), rows=F.count("*"), pieces=F.max("earlier_pieces"))
         if not count["rows"]:
             return
-        spark = batch.sparkSession
+        spark, announced = batch.sparkSession, lines.drop("earlier_pieces")
+        if count["pieces"]:
+            announced = materialize(self._not_yet_accounted(announced, count["pieces"]))
         images, index = self.images(spark), MergeTable(spark, f"{self.table}/paths", lambda rows: rows)
         new, count = materialize_and_measure(self._new_files(announced, index), files=F.count("*"))
 
@@ -116,10 +124,16 @@ class AnnouncedIngest:
         n_tasks = max(spark.sparkContext.defaultParallelism, count["files"] // _FILES_PER_TASK)
         opened = loose_files.open_files(new.repartitionByRange(n_tasks, "day", "path"), self.folder)
         images.load(self._as_stored(opened.where("length > 0").drop("error")), name)
-        stored = images.last_load()
+        stored = images.last_loads(1)
         index.load(stored.select("path", "day"), name)
         self._ledger(spark).load(self._account(announced, new, stored), name)
 
+    def _not_yet_accounted(self, announced: DataFrame, earlier_pieces: int) -> DataFrame:
+        """Leave out what the ``earlier_pieces`` of the same manifest have said already."""
+        line = F.when(F.isnull("path"), F.substr("reason", F.lit(len(_NO_PATH) + 1))).alias("corrupt_line")
+        said = self._ledger(announced.sparkSession).last_loads(earlier_pieces).select("manifest", "path", line)
+        return announced.join(said, [announced[name].eqNullSafe(said[name]) for name in said.columns], "left_anti")
+
     def _new_files(self, announced: DataFrame, index: MergeTable) -> DataFrame:
         """The first announcement of each eligible path that the ``index`` lacks."""
         wanted = announced.where(F.isnotnull("path") & self._skip_reason().isNull()).drop("corrupt_line")
@@ -139,7 +153,7 @@ class AnnouncedIngest:
             F.coalesce("error", F.lit("not readable at first")).alias("error"),
         )
         skip_reason = F.coalesce(self._skip_reason(), "emptiness")
-        error = F.coalesce(F.concat(F.lit("no path in the line "), "corrupt_line"), "error")
+        error = F.coalesce(F.concat(F.lit(_NO_PATH), "corrupt_line"), "error")
         outcome = (
             F.when(skip_reason.isNotNull(), "skipped")
             .when(error.isNotNull(), "unreadable")

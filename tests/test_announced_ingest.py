@@ -31,8 +31,8 @@ def announce(ingest, name, *paths):
     land(ingest.manifests, name, "".join(json.dumps({"path": path}) + "\n" for path in paths).encode())
 
 
-def reader_of(ingest, per_batch=1, bytes_per_task=1000):
-    limits = {"manifests_per_batch": per_batch, "bytes_per_task": bytes_per_task}
+def reader_of(ingest, per_batch=1, bytes_per_task=1000, bytes_per_batch=10**6):
+    limits = {"manifests_per_batch": per_batch, "bytes_per_task": bytes_per_task, "bytes_per_batch": bytes_per_batch}
     return ArrivalManifests({"path": ingest.manifests, "state": ingest.checkpoint, **limits}).streamReader(None)
 
 
@@ -104,6 +104,46 @@ def test_a_manifest_is_split_among_tasks_without_losing_or_doubling_a_line(inges
     assert len(tasks) > 3 and [json.loads(line)["path"] for line in lines] == paths
 
 
+@pytest.mark.parametrize("bytes_per_batch", [1, 14, 15, 50, 170, 1000])
+def test_a_large_manifest_is_split_among_batches_without_losing_or_doubling_a_line(ingest, bytes_per_batch):
+    paths = ["é" * (number % 3) + str(number) for number in range(40)]
+    files = {"01": (0, 2), "02/a": (2, 12), "02/b": (12, 12), "02/c": (12, 30), "03": (30, 30), "04": (30, 40)}
+    for name, (first, beyond) in files.items():
+        announce(ingest, f"2025-01-{name}", *paths[first:beyond])
+    start, batches = reader_of(ingest).initialOffset(), []
+    while (end := (restarted := reader_of(ingest, 3, 40, bytes_per_batch)).latestOffset()) != start:
+        parts = (part for task in restarted.partitions(start, end) for part in restarted.read(task))
+        batches.append([row for part in parts for row in part.to_pylist()])
+        start = end
+    assert [json.loads(row["line"])["path"] for rows in batches for row in rows] == paths
+    assert all(sum(len(row["line"]) + 1 for row in rows[:-1]) < bytes_per_batch for rows in batches)
+    assert end == {"last": "2025-01-04", "count": 4}
+    starts = {(row["manifest"], place - row["earlier_pieces"]) for place, rows in enumerate(batches) for row in rows}
+    assert len(starts) == 3
+
+
+def test_a_manifest_in_pieces_gives_each_path_one_outcome_also_across_a_crash(spark, ingest, monkeypatch):
+    ingest, account, calls = replace(ingest, manifest_bytes_per_batch=70), AnnouncedIngest._account, []
+
+    def crash_in_the_second_batch(*arguments):
+        calls.append(arguments)
+        return 1 / 0 if len(calls) == 2 else account(*arguments)
+
+    for name in ("a.jpg", "b.jpg", "c.jpg"):
+        land(ingest.folder, name)
+    twice = "a.jpg", "lost.jpg", "a.txt", 5
+    announce(ingest, "2025-01-01", *twice, *["b.jpg"] * 4, *twice, "c.jpg")
+    monkeypatch.setattr(AnnouncedIngest, "_account", crash_in_the_second_batch)
+    with pytest.raises(Exception, match="division"):
+        ingest.run(spark)
+    assert rows_of(ingest.outcomes(spark).where("outcome = 'stored'"), "path") == [("a.jpg",), ("b.jpg",)]
+    ingest.run(spark)
+    stored = [(name, "stored") for name in ("a.jpg", "b.jpg", "c.jpg")]
+    others = [("lost.jpg", "unreadable"), ("a.txt", "skipped"), (None, "unreadable")]
+    assert_rows(ingest.outcomes(spark).select("path", "outcome"), stored + others)
+    assert rows_of(ingest.read(spark), "path") == [("a.jpg",), ("b.jpg",), ("c.jpg",)]
+
+
 def test_batches_stay_limited_across_restarts_and_no_manifest_is_passed_over(ingest):
     for day in (1, 3, 4, 5, 6):
         announce(ingest, f"2025-01-0{day}", *map(str, range(1000)))
