@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docintake.operators.frames import union_all
+from docintake.operators.frames import literal_frame, union_all
 from docintake.session import materialize, materialize_and_measure
 
 # Below this many stored bytes per core, a scan has too few row groups to keep every core busy.
 _SMALL_INPUT_PER_CORE = 64 << 20
-_MAX_HOT_KEYS = 1000
-_SKETCH_KEYS = 8192
+# A sketch tracks this many keys for each that can be hot, and Spark allows it a million.
+_SKETCH_KEYS_PER_HOT_KEY = 8
+_MIN_SKETCH_KEYS, _MAX_SKETCH_KEYS = 8192, 1_000_000
 _SKETCHES_PER_TASK = 256
 _SALTS_PER_PARTITION = 16
-_MAX_SALTS = 4096
 _LEAST_HOT_ROWS = 100
 _MAX_BITMAP_WORDS = 1 << 22
 
@@ -87,32 +86,31 @@ def keep_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def hot_keys(*key_frames: DataFrame) -> list[dict[int, int]]:
     """For each frame of key columns, the hashes of the keys that fill half a shuffle partition, with their salts.
 
-    One job serves all frames. Its frequent-items sketches err by far less than the share that counts as
-    hot, and are merged a few hundred at a time, so that no task has to read them all.
+    One scan serves all frames. Its frequent-items sketches grow with the number of partitions, so that they
+    err by far less than the share that counts as hot, down to one row in 125,000. They are merged a few hundred
+    at a time, so that no task has to read them all, and only the hot keys are collected: at most two per partition.
     """
     partitions = int(key_frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_share = 1 / min(2 * partitions, _MAX_HOT_KEYS)
+    most_hot = min(2 * partitions, _MAX_SKETCH_KEYS // _SKETCH_KEYS_PER_HOT_KEY)
+    tracked = max(_MIN_SKETCH_KEYS, _SKETCH_KEYS_PER_HOT_KEY * most_hot)
     tasks = F.floor(F.spark_partition_id() / _SKETCHES_PER_TASK).alias("tasks")
     hashed = union_all(
         keys.select(F.lit(place).alias("frame"), tasks, F.xxhash64(*keys.columns).alias("key"))
         for place, keys in enumerate(key_frames)
     )
-    frequent = F.expr(f"approx_top_k(key, {2 * _MAX_HOT_KEYS}, {_SKETCH_KEYS})").alias("frequent")
+    frequent = F.expr(f"approx_top_k(key, {2 * most_hot}, {tracked})").alias("frequent")
     sketched = hashed.groupBy("frame", "tasks").agg(frequent, F.count("*").alias("total"))
-    notable = F.filter("frequent", lambda entry: entry["count"] >= F.greatest(F.col("total") * hot_share / 2, F.lit(2)))
-    counts, totals = [Counter() for _ in key_frames], Counter()
-    for place, total, candidates in sketched.select("frame", "total", notable).collect():
-        counts[place].update(dict(candidates))
-        totals[place] += total
-    # Salts land on partitions by hash, so it takes many per partition to even out.
-    return [
-        {
-            key: min(math.ceil(_SALTS_PER_PARTITION * partitions * count / totals[place]), _MAX_SALTS)
-            for key, count in counted.items()
-            if count >= max(_LEAST_HOT_ROWS, totals[place] * hot_share)
-        }
-        for place, counted in enumerate(counts)
-    ]
+    notable = F.filter("frequent", lambda entry: entry["count"] * 2 * most_hot >= F.col("total"))
+    # The totals travel as the counts of a null key, so that both sides of the join below share one scan.
+    entries = F.array_append(notable, F.expr("struct(bigint(NULL) AS item, total AS count)"))
+    counts = sketched.select("frame", F.inline(entries)).groupBy("frame", "item").agg(F.sum("count").alias("count"))
+    totals = counts.where("item IS NULL").select("frame", F.col("count").alias("total"))
+    is_hot = (F.col("count") >= _LEAST_HOT_ROWS) & (F.col("count") * most_hot >= F.col("total"))
+    salts: list[dict[int, int]] = [{} for _ in key_frames]
+    for place, key, count, total in counts.dropna().join(F.broadcast(totals), "frame").where(is_hot).collect():
+        # Salts land on partitions by hash, so it takes many per partition to even out.
+        salts[place][key] = math.ceil(_SALTS_PER_PARTITION * partitions * count / total)
+    return salts
 
 
 def join_lookup(
@@ -146,11 +144,15 @@ def join_lookup(
         [hot] = hot_keys((rows if keys_like is None else keys_like).select(*typed))
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")
-    n_salts = F.coalesce(F.try_element_at(salts, F.xxhash64(*typed)), F.lit(1))
-    salt, every_salt = F.pmod(F.hash(*spread_by), n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
-    salted = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
-    return salted.drop("_salt")
+    salts = F.broadcast(literal_frame(rows.sparkSession, list(hot.items()), "_hot_key bigint, _n_salts int"))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(salts, F.xxhash64(*typed) == F.col("_hot_key"), "left")
+        return counted.withColumn("_salt", salt).drop(*salts.columns)
+
+    one_salt, every_salt = F.pmod(F.hash(*spread_by), n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return salted(rows, one_salt).join(salted(lookup, every_salt), [*on, "_salt"], how).drop("_salt")
 
 
 def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -39,6 +39,21 @@ def test_only_keys_that_really_are_frequent_get_salted(spark):
     assert list(map(len, hot_keys(unique, skewed, unique.limit(0)))) == [0, 1, 0]
 
 
+def test_with_many_partitions_a_small_share_is_hot_and_a_large_one_is_spread_over_all(spark, with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "5000"})
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    # One key has a third of the rows, and each of 1,250 others has one row in 3,750.
+    keys = spark.range(750_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -2 - id % 1250 ELSE id END AS key")
+    [salts] = hot_keys(keys.mapInArrow(counting, keys.schema))
+    assert sorted(salts.values()) == [22] * 1250 + [26_667] and rows_read.value == 750_000
+
+
 @pytest.mark.parametrize("bitmap_words", [1 << 22, 8], ids=["exact", "folded"])
 def test_heavy_rows_are_picked_by_a_bitmap_before_any_shuffle(spark, with_settings, monkeypatch, bitmap_words):
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
