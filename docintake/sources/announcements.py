@@ -16,14 +16,14 @@ import json
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -35,6 +35,8 @@ _BYTES_PER_TASK = 8 << 20
 # Lines for a few thousand files.
 _BATCH_BYTES_PER_CORE = 256 << 10
 _BOOKMARK = "bookmark.json"
+# Sorts before all digits and letters, and before the other marks that are usual in names.
+_SUPPLEMENT = "+supplement-"
 
 
 class _Stretch(NamedTuple):
@@ -51,6 +53,10 @@ def _is_hidden(entry: FileInfo) -> bool:
     return entry.base_name.startswith(("_", "."))
 
 
+def _names_in(manifests: Folder) -> list[str]:
+    return [entry.base_name for entry in manifests.entries() if not _is_hidden(entry)]
+
+
 def _day_of(manifest: str) -> date:
     if found := re.search(r"\d{4}-\d\d-\d\d", manifest):
         return date.fromisoformat(found[0])
@@ -83,7 +89,7 @@ class _ManifestReader(DataSourceStreamReader):
         return {"last": "", "count": 0}
 
     def latestOffset(self) -> dict:
-        names, start = self._names(), self._planned
+        names, start = _names_in(self._manifests), self._planned
         if bisect_right(names, start["last"]) > start["count"]:
             raise ValueError(f"A new manifest sorts before {start['last']!r}; give it a later name.")
         first, end, room = _n_finished(names, start), start, self._bytes_per_batch
@@ -100,7 +106,7 @@ class _ManifestReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         self._state.write(_BOOKMARK, json.dumps(end).encode())
-        self._planned, names, tasks, load = end, self._names(), [[]], 0
+        self._planned, names, tasks, load = end, _names_in(self._manifests), [[]], 0
         for manifest in names[_n_finished(names, start) : bisect_right(names, end["last"])]:
             for stretch in self._stretches(manifest, start, end):
                 if load >= self._bytes_per_task:
@@ -123,9 +129,6 @@ class _ManifestReader(DataSourceStreamReader):
             repeated = {name: pa.repeat(value, len(lines)) for name, value in origin.items()}
             yield pa.record_batch({**repeated, "line": pa.array(lines, pa.string())})
 
-    def _names(self) -> list[str]:
-        return [entry.base_name for entry in self._manifests.entries() if not _is_hidden(entry)]
-
     def _parts(self, manifest: str) -> dict[str, FileInfo]:
         if (entry := self._manifests.describe(manifest)).is_file:
             return {manifest: entry}
@@ -192,3 +195,20 @@ def stream_announcements(
     entries = with_json_object(reader.load(hadoop_fs.qualified(spark, manifests)), "line", ["path"], "entry")
     named = entries.withColumn("path", as_string(F.col("entry.path")))
     return named.selectExpr("manifest", "day", "earlier_pieces", "path", "if(path IS NULL, line, NULL) AS corrupt_line")
+
+
+def write_supplement(files: DataFrame, manifests: str) -> None:
+    """Announce each ``path`` of ``files``, in sorted order, in a manifest that gets in no sender's way.
+
+    Its name is that of the senders' last manifest with a mark and the time, so it sorts after that one and
+    before their next, and counts for the same day. If they have written none, it counts for today.
+    """
+    folder = hadoop_fs.qualified(files.sparkSession, manifests)
+    senders_last = max(_names_in(Folder(folder)), default="").partition(_SUPPLEMENT)[0]
+    name = f"{senders_last}{_SUPPLEMENT}{datetime.now(timezone.utc):%Y-%m-%dT%H%M%S%f}"
+    files.select("path").orderBy("path").write.json(f"{folder}/{name}", compression="none")
+
+
+def is_supplement(manifest: Column) -> Column:
+    """Whether :func:`write_supplement` has made the manifest of this name."""
+    return manifest.contains(_SUPPLEMENT)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import suppress
+from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyarrow import ArrowException, NativeFile, fs
 from pyspark.sql import DataFrame
@@ -49,6 +54,31 @@ def read_bytes(location: str) -> bytes:
         return file.read()
 
 
+class Entry(NamedTuple):
+    """A file or a subfolder. The latter has no length and no time."""
+
+    path: str
+    is_folder: bool
+    length: int | None = None
+    modification_time: datetime | None = None
+
+
+def _stream_local_entries(folder: str) -> Iterator[Entry]:
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        for entry in entries:
+            name = os.fsencode(entry.name).decode(errors="replace")
+            if entry.is_dir(follow_symlinks=False):
+                yield Entry(name, True)
+            elif os.path.isfile(entry):
+                with suppress(FileNotFoundError):
+                    status = entry.stat()
+                    yield Entry(name, False, status.st_size, datetime.fromtimestamp(status.st_mtime, timezone.utc))
+
+
+def _as_entry(info: fs.FileInfo) -> Entry:
+    return Entry(info.base_name, False, info.size, info.mtime) if info.is_file else Entry(info.base_name, True)
+
+
 class Folder:
     """A folder on shared storage as a task sees it. It refuses paths that lead out of it."""
 
@@ -77,6 +107,20 @@ class Folder:
         listed = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
         return sorted(listed, key=lambda entry: entry.base_name)
 
+    def scan(self, path: str = "") -> Iterator[Entry]:
+        """Like :meth:`entries`, in any order and with relative paths.
+
+        A mounted disk is read entry by entry, whatever the folder's size. Links to folders are not followed
+        there, as they may lead in a circle. For other storage, Arrow hands over a folder's entries at once.
+        """
+        filesystem, folder = self.locate(path) if path else self._root
+        found = _stream_local_entries(folder) if filesystem.type_name == "local" else map(_as_entry, self.entries(path))
+        return (entry._replace(path=posixpath.join(path, entry.path)) for entry in found)
+
+    def holds(self, path: str, content: bytes) -> bool:
+        """Whether there is such a file with just this ``content``. It is opened only if its size agrees."""
+        return self.describe(path).size == len(content) and self.read(path) == content
+
     def open(self, path: str) -> NativeFile:
         """One file, opened for reading at any position."""
         filesystem, source = self.locate(path)

@@ -1,4 +1,4 @@
-"""Ingest of a folder tree that is never listed, by following its arrival manifests."""
+"""Ingest of a folder tree too large for one process to list, by following its arrival manifests."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from docintake.operators.frames import literal_frame, union_all
 from docintake.operators.skew import earliest_rows, join_lookup
 from docintake.session import materialize, materialize_and_measure, preferring
 from docintake.sources import hadoop_fs, loose_files
-from docintake.sources.announcements import stream_announcements
+from docintake.sources.announcements import stream_announcements, write_supplement
 from docintake.sources.daily_images import DailyImages
+from docintake.sources.inventory import list_tree
 from docintake.sources.stored import AppendTable, MergeTable
 from docintake.streaming.images import IMAGE_PATTERN, many_small_files
 from docintake.streaming.running import run_batches
@@ -72,6 +73,27 @@ class AnnouncedIngest:
         finally:
             query.stop()
 
+    def sweep(self, spark: SparkSession, settled_for: timedelta | None = timedelta(hours=1)) -> int:
+        """Like :meth:`run`, and then also ingest the eligible files that the table still lacks; returns their number.
+
+        These are files that nobody announced, or that could not be read when announced. Executors list the
+        tree, and what they find goes into a supplementary manifest, so it is stored, accounted for and resumed
+        like any other. A folder without any manifests can be ingested by sweeps alone.
+
+        A file changed within ``settled_for`` may still be arriving, and is left to its sender or a later sweep.
+        A supplement counts as an announcement for the ``repeat_window``.
+        """
+        self.run(spark)
+        files = list_tree(spark, self.folder, skip=paths.is_hidden(F.col("path")))
+        if settled_for is not None:
+            files = files.where(F.col("modification_time") <= datetime.now(timezone.utc) - settled_for)
+        eligible = files.where(self._skip_reason().isNull() & (F.col("length") > 0)).select("path")
+        missing, count = materialize_and_measure(self._not_stored(eligible, F.lit(True)), files=F.count("*"))
+        if count["files"]:
+            write_supplement(missing, self.manifests)
+            self.run(spark)
+        return count["files"]
+
     def afresh(self) -> AnnouncedIngest:
         """The same ingest with new targets and progress, for a full reload that leaves these as they are."""
         tag, names = f"reload_{uuid.uuid4().hex[:12]}", ("table", "ledger", "checkpoint")
@@ -101,6 +123,17 @@ class AnnouncedIngest:
     def _ledger(self, spark: SparkSession) -> AppendTable:
         return AppendTable(spark, self.ledger, StructType.fromDDL(_LEDGER))
 
+    def _stored_paths(self, spark: SparkSession) -> MergeTable:
+        return MergeTable(spark, f"{self.table}/paths", lambda rows: rows)
+
+    def _not_stored(self, files: DataFrame, among: Column) -> DataFrame:
+        """The ``files`` whose path is none of the stored ones that meet the condition ``among``."""
+        index = self._stored_paths(files.sparkSession)
+        if not index.n_loads():
+            return files
+        known = index.read().where(among).select("path")
+        return join_lookup(files, known, ["path"], "left_anti", spread_by=["path"], hot={})
+
     def _skip_reason(self) -> Column:
         path = F.col("path")
         return F.when(paths.is_hidden(path), "hidden").when(~paths.name_matches(path, self.pattern), "name")
@@ -111,14 +144,18 @@ class AnnouncedIngest:
         return self.enrich(described) if self.enrich else described
 
     def _store(self, batch: DataFrame, name: str) -> None:
-        lines, count = materialize_and_measure(batch.distinct(), rows=F.count("*"), pieces=F.max("earlier_pieces"))
-        if not count["rows"]:
+        lines, span = materialize_and_measure(
+            batch.distinct(), day=F.min("day"), first=F.min("path"), last=F.max("path"), pieces=F.max("earlier_pieces")
+        )
+        if span["day"] is None:
             return
+        # Where paths start with a date, or a manifest is sorted, these bounds let the scans skip the history.
+        is_near = F.col("path").between(span["first"], span["last"])
         spark, announced = batch.sparkSession, lines.drop("earlier_pieces")
-        if count["pieces"]:
-            announced = materialize(self._not_yet_accounted(announced, count["pieces"]))
-        images, index = self.images(spark), MergeTable(spark, f"{self.table}/paths", lambda rows: rows)
-        new, count = materialize_and_measure(self._new_files(announced, index), files=F.count("*"))
+        if span["pieces"]:
+            announced = materialize(self._not_yet_accounted(announced, span["pieces"], is_near))
+        images, index = self.images(spark), self._stored_paths(spark)
+        new, count = materialize_and_measure(self._new_files(announced, span["day"], is_near), files=F.count("*"))
 
         # Only paths are dealt out. Each file goes from the task that opens it straight into the table.
         n_tasks = max(spark.sparkContext.defaultParallelism, count["files"] // _FILES_PER_TASK)
@@ -128,21 +165,19 @@ class AnnouncedIngest:
         index.load(stored.select("path", "day"), name)
         self._ledger(spark).load(self._account(announced, new, stored), name)
 
-    def _not_yet_accounted(self, announced: DataFrame, earlier_pieces: int) -> DataFrame:
+    def _not_yet_accounted(self, announced: DataFrame, earlier_pieces: int, is_near: Column) -> DataFrame:
         """Leave out what the ``earlier_pieces`` of the same manifest have said already."""
         line = F.when(F.isnull("path"), F.substr("reason", F.lit(len(_NO_PATH) + 1))).alias("corrupt_line")
-        said = self._ledger(announced.sparkSession).last_loads(earlier_pieces).select("manifest", "path", line)
+        earlier = self._ledger(announced.sparkSession).last_loads(earlier_pieces)
+        said = earlier.where(F.col("path").isNull() | is_near).select("manifest", "path", line)
         return announced.join(said, [announced[name].eqNullSafe(said[name]) for name in said.columns], "left_anti")
 
-    def _new_files(self, announced: DataFrame, index: MergeTable) -> DataFrame:
-        """The first announcement of each eligible path that the ``index`` lacks."""
+    def _new_files(self, announced: DataFrame, first_day: date, is_near: Column) -> DataFrame:
+        """The first announcement of each eligible path that has not been stored."""
         wanted = announced.where(F.isnotnull("path") & self._skip_reason().isNull()).drop("corrupt_line")
-        if index.n_loads():
-            known = index.read()
-            if self.repeat_window is not None:
-                known = known.where(F.col("day") >= announced.agg(F.min("day")).first()[0] - self.repeat_window)
-            wanted = join_lookup(wanted, known.select("path"), ["path"], "left_anti", spread_by=["day"], hot={})
-        return earliest_rows(wanted, ["path"], ["manifest"])
+        if self.repeat_window is not None:
+            is_near &= F.col("day") >= first_day - self.repeat_window
+        return earliest_rows(self._not_stored(wanted, is_near), ["path"], ["manifest"])
 
     def _account(self, announced: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
         """The ledger's rows. The few ``new`` files that the table lacks are opened again to learn why."""

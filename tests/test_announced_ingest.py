@@ -3,6 +3,7 @@
 import hashlib
 import json
 import re
+import time
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docintake.functions.paths import name_matches
 from docintake.operators.images import catalog_images
-from docintake.sources.announcements import ArrivalManifests
+from docintake.sources.announcements import ArrivalManifests, is_supplement
 from docintake.sources.daily_images import DailyImages
 from docintake.streaming.announced import AnnouncedIngest
 from tests.support import pictures
@@ -169,6 +170,36 @@ def test_a_manifest_that_is_still_being_written_holds_back_the_later_ones(ingest
     assert reader_of(ingest, per_batch=9).latestOffset()["last"] == "2025-01-03"
 
 
+def test_a_sweep_stores_what_was_forgotten_or_came_late_and_does_not_hold_up_the_senders(spark, ingest):
+    for name in ("a.jpg", "x/y/forgotten.jpg", "_tmp/b.jpg", "notes.txt"):
+        land(ingest.folder, name)
+    land(ingest.folder, "empty.jpg", b"")
+    land(ingest.folder, "arriving.jpg", b"ha", modified=time.time())
+    announce(ingest, "2025-01-01.jsonl", "a.jpg", "late.jpg")
+    ingest.run(spark)
+    land(ingest.folder, "late.jpg")
+    assert ingest.sweep(spark) == 2
+
+    land(ingest.folder, "arriving.jpg", b"half and half")
+    announce(ingest, "2025-01-01T18.jsonl", "arriving.jpg", "x/y/forgotten.jpg")
+    assert ingest.sweep(spark) == 0
+    stored = [("a.jpg", False, b"x"), ("arriving.jpg", False, b"half and half")]
+    stored += [("late.jpg", True, b"x"), ("x/y/forgotten.jpg", True, b"x")]
+    assert_rows(ingest.read(spark).select("path", is_supplement(F.col("manifest")), "content"), stored)
+    others = ingest.outcomes(spark).where("outcome != 'stored'").select("path", "outcome")
+    assert_rows(others, [("late.jpg", "unreadable"), ("x/y/forgotten.jpg", "repeat")])
+
+
+def test_a_folder_without_manifests_is_ingested_by_sweeps_alone(spark, ingest):
+    ingest, names = replace(ingest, manifest_bytes_per_batch=40), ["m/1.jpg", "m/2.jpg", "n/3.jpg", "z.jpg"]
+    for name in names:
+        land(ingest.folder, name)
+    assert ingest.sweep(spark) == 4
+    land(ingest.folder, "m/backdated.jpg", modified=0)
+    assert ingest.sweep(spark) == 1
+    assert_rows(ingest.read(spark).select("path"), zip([*names, "m/backdated.jpg"]))
+
+
 def test_name_patterns(spark):
     matching = {"*.jpg": ["a.jpg", "b/.jpg"], "?.{jp*g,png}": ["a.jpeg", "a.jpg", "d.png"], "[!a-c]*.p[n]g": ["d.png"]}
     paths = frame(spark, "path string", zip(["a.jpg", "a.jpeg", "b/.jpg", "axjpg", "c.jpg/x", "a.jpg\n", "d.png"]))
