@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from docintake.session import get_session
 from docintake.settings import DEFAULTS, ExtractionSettings
 from docintake.sources import descriptions
 from docintake.sources.catalog import Catalog, Key
+from docintake.sources.exports import FileExport
 from docintake.sources.folders import read_folder
 from docintake.sources.mail_export import read_mail_export
 from docintake.sources.open_json import OpenJson
@@ -64,10 +66,12 @@ def _ingest_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest_announced(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add the images that new manifests announce to a table, without listing their folder, and count the outcomes."""
+    """Add the images that new manifests announce to a table, and count the outcomes."""
     folders = args.manifests, args.folder, args.table, args.ledger, args.checkpoint
     limits = {name: getattr(args, name) for name in ("manifests_per_batch", "manifest_bytes_per_batch")}
     ingest = AnnouncedIngest(*folders, args.pattern, catalog_images if args.sizes else None, **limits)
+    if args.sweep:
+        ingest.sweep(spark, timedelta(minutes=args.settled_minutes))
     _run_ingest(spark, ingest, args.every)
     return ingest.outcomes(spark).groupBy("outcome").count()
 
@@ -82,6 +86,11 @@ def _deliver_packages(spark: SparkSession, args: argparse.Namespace) -> DataFram
     return deliveries.deliver_client_packages(spark, args.data_dir, args.folder)
 
 
+def _audit_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the files of a published export that are missing, altered, unreadable or not in its manifest."""
+    return FileExport(spark, args.folder, args.manifest).audit(args.path_column).where("status != 'intact'")
+
+
 def _track_fetches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Follow the mail fetches that have arrived in a folder of Parquet files, and list the overdue messages."""
     tracker = FetchTracker(spark, args.path)
@@ -183,6 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     announced = command("ingest-announced", _ingest_announced, "manifests", "folder", "table", "ledger", "checkpoint")
     announced.add_argument("--manifests-per-batch", type=int, default=1)
     announced.add_argument("--manifest-bytes-per-batch", type=int, help="a larger manifest takes several batches")
+    announced.add_argument("--sweep", action="store_true", help="also list the tree for files that nobody announced")
+    announced.add_argument("--settled-minutes", type=int, default=60, help="a sweep leaves younger files for later")
     for options in (listing, announced):
         options.add_argument("--pattern", default=IMAGE_PATTERN)
         options.add_argument("--sizes", action="store_true", help="also store each image's label and pixel size")
@@ -193,6 +204,10 @@ def _parser() -> argparse.ArgumentParser:
     command("track-fetches", _track_fetches, "fetches", "path")
     command("missing-images", _missing_images, "listing", "table")
 
+    options = command("audit-export", _audit_export, "folder")
+    options.add_argument("--manifest", help="the manifest's folder, if it is not _manifest among the files")
+    options.add_argument("--path-column", default="stored_path")
+
     options = command("extract-tables", _extract_tables, "folder")
     add_model_choice(options)
     options.add_argument("--table-threshold", type=float, default=DEFAULTS.table_threshold)

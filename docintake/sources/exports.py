@@ -1,8 +1,8 @@
 """Exports of loose files that count only as a whole.
 
 Tasks write the files where their rows are, and each lists its own in one JSON-lines file. When all have
-succeeded, one small index is replaced to point at those lists. Until then, and for ever if the job
-fails, readers of the manifest see the previous export.
+succeeded and no two rows have claimed one path, one small index is replaced to point at those lists.
+Until then, and for ever if the job fails, readers of the manifest see the previous export.
 """
 
 from __future__ import annotations
@@ -20,10 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from docintake.operators.frames import literal_frame, other_columns
+from docintake.operators.skew import spread
+from docintake.session import materialize
 from docintake.sources import hadoop_fs
-from docintake.sources.loose_files import Folder, read_files
+from docintake.sources.inventory import list_tree
+from docintake.sources.loose_files import Folder, open_files, read_files
 
-_INDEX = "index.json"
+# The published export, and the last one whose files were all written.
+_INDEX, _CANDIDATE = "index.json", "candidate.json"
 
 
 @dataclass
@@ -33,39 +37,48 @@ class _Written(WriterCommitMessage):
     """The sum of the entries' digests, which does not depend on their order or their tasks."""
 
 
-def _read_index(manifest: Folder) -> dict:
-    return json.loads(manifest.read(_INDEX)) if manifest.has(_INDEX) else {}
+def _read_index(manifest: Folder, name: str = _INDEX) -> dict:
+    return json.loads(manifest.read(name)) if manifest.has(name) else {}
 
 
 class _ExportWriter(DataSourceArrowWriter):
     def __init__(self, options: Mapping[str, str]) -> None:
         self._files, self._manifest = Folder(options["path"]), Folder(options["manifest"])
         self._columns, self._lists = options["columns"], uuid.uuid4().hex
+        self._reserved = options["reserved"]
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> _Written:
         entries = []
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                self._files.write(path, content.as_py())
+                self._put(path, content.as_py())
             entries += [f"{entry}\n".encode() for entry in batch["entry"].to_pylist()]
         # Every attempt of a task writes under the same name, so a retry lists nothing twice.
         self._manifest.write(f"{self._lists}/{TaskContext.get().partitionId():06d}.jsonl", b"".join(entries))
         return _Written(len(entries), sum(int(hashlib.sha256(entry).hexdigest(), 16) for entry in entries))
 
+    def _put(self, path: str, content: bytes | None) -> None:
+        if content is None:
+            raise ValueError(f"The file {path!r} has no content.")
+        if f"{path}/".startswith(self._reserved):
+            raise ValueError(f"The file {path!r} would lie in the manifest's folder.")
+        if not self._files.holds(path, content):
+            self._files.write(path, content)
+
     def commit(self, messages: list[_Written]) -> None:
         summary = {
             "columns": self._columns,
             "n_files": sum(message.n_files for message in messages),
             "checksum": f"{sum(message.checksum for message in messages):x}",
         }
-        if summary.items() <= _read_index(self._manifest).items():
+        if summary.items() <= _read_index(self._manifest, _CANDIDATE).items():
             self.abort(messages)
         else:
-            self._manifest.write(_INDEX, json.dumps({"lists": self._lists, **summary}, indent=2).encode())
+            self._manifest.write(_CANDIDATE, json.dumps({"lists": self._lists, **summary}, indent=2).encode())
 
     def abort(self, messages: list[_Written | None]) -> None:
-        """Remove the folder of lists that this very run made, unless the index has come to name it."""
-        if self._manifest.has(self._lists) and _read_index(self._manifest).get("lists") != self._lists:
+        """Remove the folder of lists that this very run made, unless it has been committed."""
+        if self._manifest.has(self._lists) and _read_index(self._manifest, _CANDIDATE).get("lists") != self._lists:
             filesystem, own_lists = self._manifest.locate(self._lists)
             filesystem.delete_dir(own_lists)
 
@@ -89,25 +102,42 @@ class FileExport:
     def __init__(self, spark: SparkSession, folder: str, manifest: str | None = None) -> None:
         self._spark, self.folder = spark, hadoop_fs.qualified(spark, folder)
         self.manifest_folder = hadoop_fs.qualified(spark, manifest or f"{folder}/_manifest")
+        self._reserved = f"{self.manifest_folder}/".removeprefix(f"{self.folder}/")
 
     def publish(self, files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
         """Write each row's ``content`` to its unique, relative ``path``, then publish and return the manifest.
 
         If that says the same as the published one, the published one stays, so a second run changes nothing.
+        A file that is already right is not touched, so a later run writes only what is new, lost or damaged.
+        Nothing is published if two rows share a path, or if a row lacks its path or its content.
         """
         described = files.withColumns({"size": F.octet_length(content).cast("long"), "sha256": F.sha2(content, 256)})
         listed = other_columns(described, content)
         rows = described.select(path, content, F.to_json(F.struct(*listed))).toDF("path", "content", "entry")
         self._spark.dataSource.register(_ExportSink)
         options = {"manifest": self.manifest_folder, "columns": described.select(*listed).schema.toNullable().toDDL()}
-        rows.write.format(_ExportSink.name()).options(**options).mode("append").save(self.folder)
+        rows.write.format(_ExportSink.name()).mode("append").save(self.folder, reserved=self._reserved, **options)
+        self._promote_candidate(path)
         return self.manifest()
 
+    def _promote_candidate(self, path: str) -> None:
+        """Paths are checked on the written lists, so that the rows need not be computed a second time."""
+        manifest = Folder(self.manifest_folder)
+        if (candidate := _read_index(manifest, _CANDIDATE)) == _read_index(manifest):
+            return
+        uses = self._listed(candidate).groupBy(F.col(path).alias("path")).count()
+        if shared := uses.where("count > 1").first():
+            raise ValueError(f"Several rows have the path {shared.path!r}; nothing was published.")
+        manifest.write(_INDEX, manifest.read(_CANDIDATE))
+
     def manifest(self) -> DataFrame:
         """The rows of the last export that succeeded, with ``size`` and ``sha256`` in place of their content."""
         index = _read_index(Folder(self.manifest_folder))
         if not index:
             raise FileNotFoundError(f"No export has been published in {self.manifest_folder}.")
+        return self._listed(index)
+
+    def _listed(self, index: dict) -> DataFrame:
         if not index["n_files"]:
             return literal_frame(self._spark, [], index["columns"])
         lists = hadoop_fs.literal(f"{self.manifest_folder}/{index['lists']}")
@@ -118,3 +148,28 @@ class FileExport:
         files = read_files(self.manifest(), self.folder, path)
         complaint = F.concat(F.lit("Changed since export: "), path)
         return files.where(F.assert_true(F.sha2("content", 256) == F.col("sha256"), complaint).isNull())
+
+    def audit(self, path: str = "path") -> DataFrame:
+        """Hold the folder against its manifest: each listed or present file, with ``found_size`` and a ``status``.
+
+        - ``intact`` or ``altered``, by the digest of the whole file;
+        - ``missing``, or ``unreadable`` if it is there but cannot be opened;
+        - ``unlisted``, such as what a failed or an earlier export has left. Its other columns are null.
+
+        Executors list and read the files, and only paths and digests are shuffled. Nothing is changed;
+        publishing again mends the missing and the altered files.
+        """
+        listed = self.manifest()
+        opened = open_files(spread(listed.select(F.col(path).alias("path"), F.struct("*").alias("entry"))), self.folder)
+        digested = materialize(opened.select("path", "entry", F.sha2("content", 256).alias("digest")))
+        present = list_tree(self._spark, self.folder, skip=F.concat("path", F.lit("/")) == self._reserved)
+        status = (
+            F.when(F.isnull("entry"), "unlisted")
+            .when(F.col("digest") == F.col("entry.sha256"), "intact")
+            .when(F.isnotnull("digest"), "altered")
+            .when(F.isnull("length"), "missing")
+            .otherwise("unreadable")
+        )
+        described = ((F.col("path") if name == path else F.col("entry")[name]).alias(name) for name in listed.columns)
+        both = digested.join(present, "path", "full")
+        return both.select(*described, F.col("length").alias("found_size"), status.alias("status"))

@@ -11,6 +11,7 @@ from docintake.operators.deliveries import deliver_packages
 from docintake.sources import loose_files
 from docintake.sources.exports import FileExport
 from tests.support.comparing import assert_rows, rows_of
+from tests.support.streams import land
 from tests.support.tables import frame
 
 PAGES = "image_id bigint, client_id bigint, path string, content binary"
@@ -85,3 +86,37 @@ def test_storage_that_arrow_cannot_open_is_refused_early_unless_it_is_mounted(sp
     export.publish(as_files(spark.range(3, numPartitions=1)))
     assert rows_of(export.read(), "content") == [(b"",), (b"x",), (b"xx",)]
     assert (tmp_path / "out" / "2").read_bytes() == b"xx"
+
+
+@pytest.mark.parametrize(
+    ("rows", "complaint"),
+    [
+        ([("a", b"1"), ("b", b""), ("a", b"2")], "Several rows have the path 'a'"),
+        ([("_manifest/index.json", b"{}")], "manifest's folder"),
+        ([("a", None)], "no content"),
+    ],
+)
+def test_rows_that_cannot_all_become_files_publish_nothing(spark, tmp_path, rows, complaint):
+    export = FileExport(spark, str(tmp_path))
+    export.publish(as_files(spark.range(2, numPartitions=1)))
+    for _ in range(2):
+        with pytest.raises(Exception, match=complaint):
+            export.publish(frame(spark, "path string, content binary", rows))
+    assert rows_of(export.manifest(), "path") == [("0",), ("1",)]
+
+
+def test_an_audit_names_every_fault_and_publishing_again_writes_only_the_damaged_files(spark, tmp_path):
+    export, files = FileExport(spark, str(tmp_path)), as_files(spark.range(5, numPartitions=2))
+    export.publish(files)
+    land(tmp_path, "1", b"x", modified=1000)
+    land(tmp_path, "2", b"xy")
+    land(tmp_path, "3", b"")
+    (tmp_path / "4").unlink()
+    land(tmp_path, "_manifest2/.stray", b"abc")
+    statuses = [(0, 0, "intact"), (1, 1, "intact"), (2, 2, "altered"), (3, 0, "altered"), (4, None, "missing")]
+    stray, columns = ("_manifest2/.stray", None, 3, "unlisted"), ("path", "id", "found_size", "status")
+    assert_rows(export.audit().select(*columns), [*((str(row[0]), *row) for row in statuses), stray])
+
+    export.publish(files)
+    assert_rows(export.audit().where("status != 'intact'").select(*columns), [stray])
+    assert (tmp_path / "1").stat().st_mtime == 1000
