@@ -10,22 +10,26 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docintake.functions.arrays import apply
-from docintake.llm.rows import over_texts, spread_if_tiny, unused_name, with_fields
+from docintake.llm.arrays import portions
+from docintake.llm.rows import deal_heavy_work, over_texts, spread_if_tiny, unused_name, with_fields
 from docintake.llm.suffix_automaton import SuffixAutomaton
-from docintake.llm.window_filter import screen_texts
+from docintake.llm.window_filter import screen_texts, window_hashes
 from docintake.llm.words import ALPHANUMERIC, Words, find_words
 from docintake.operators.arrow_stages import SharedModel
-from docintake.operators.frames import union_all
-from docintake.operators.skew import join_lookup
+from docintake.operators.frames import other_columns, union_all
+from docintake.operators.skew import join_lookup, spread
 from docintake.session import materialize, materialize_and_measure
 
-_FINDINGS = """n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,
-    spans array<struct<start: int, end: int>>"""
+_MATCHES = "longest_match bigint, item_ids array<string>, spans array<struct<start: int, end: int>>"
+_FINDINGS = f"n_words bigint, n_hit bigint, {_MATCHES}"
+# A task searches up to this many bytes of passages for each byte of the items whose automaton it builds.
+_TILE_FACTOR = 8
 
 
 @dataclass
@@ -35,7 +39,6 @@ class _Findings:
     longest_match: int = 0
     item_ids: list[str] = field(default_factory=list)
     spans: list[tuple[int, int]] = field(default_factory=list)
-    windows: set[tuple[int, int]] = field(default_factory=set)
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -51,57 +54,114 @@ def _count_words(words: Words, text: int, spans: list[tuple[int, int]]) -> int:
     return int(np.diff(np.searchsorted(words.starts, np.array(spans) + words.text_starts[text])).sum())
 
 
-def _search(items: DataFrame, window: int, earlier: Column) -> Column:
-    """What an automaton of these few ``items`` finds, joined with the array of ``earlier`` findings of others."""
-    collected = items.toArrow()
-    item_words = find_words(collected["text"].combine_chunks(), ALPHANUMERIC)
-    automaton = SharedModel(items.sparkSession, SuffixAutomaton(item_words, collected["item_id"].to_pylist(), window))
-
-    def find_benchmark_windows(texts: pa.Array, earlier: pa.Array):
-        words, found = find_words(texts, ALPHANUMERIC), defaultdict(_Findings)
-        for text, known in enumerate(earlier.to_pylist()):
-            for other in known or ():
-                found[text].longest_match = max(found[text].longest_match, other["longest_match"])
-                found[text].item_ids += other["item_ids"]
-                found[text].spans += [(span["start"], span["end"]) for span in other["spans"]]
-        text = 0
-        for end, window, length in automaton.value.occurrences(words):
-            while end > words.bounds[text + 1]:
-                text += 1
-            findings, origin = found[text], words.text_starts[text]
-            findings.spans.append((int(words.starts[end - window[1]] - origin), int(words.ends[end - 1] - origin)))
-            findings.windows.add(window)
-            findings.longest_match = max(findings.longest_match, length)
-        rows = [(0, 0, [], [])] * len(texts)
-        for text, findings in found.items():
-            spans = _merged(findings.spans)
-            item_ids = sorted(automaton.value.owners(findings.windows).union(findings.item_ids))
-            rows[text] = _count_words(words, text, spans), findings.longest_match, item_ids, spans
-        return np.diff(words.bounds), *zip(*rows)
-
-    return over_texts(find_benchmark_windows, _FINDINGS)("text", earlier)
-
-
-def _search_all(docs: DataFrame, shares: Sequence[DataFrame], window: int) -> DataFrame:
-    """Each share of the items but the last gets a pass that stores only its hits, by the digest of their text."""
-    no_findings, digest = F.lit(False), F.sha2("text", 256)
-    key, found, task = (unused_name(docs, name) for name in ("digest", "found", "task"))
-    passes = (docs.select("text", _search(share, window, no_findings).alias("found")) for share in shares[:-1])
-    hits = [materialize(searched.where("found.n_hit > 0").select(digest.alias(key), "found")) for searched in passes]
-    earlier = materialize(union_all(hits).groupBy(key).agg(F.collect_set("found").alias(found)))
-    keyed = docs.withColumns({key: digest, task: F.spark_partition_id()})
-    informed = join_lookup(keyed, earlier, [key], "left", spread_by=[task])
-    return with_fields(informed, _search(shares[-1], window, F.col(found))).drop(key, found, task)
-
-
-def _search_suspects(docs: DataFrame, screen: Column, shares: Sequence[DataFrame], window: int) -> DataFrame:
-    """Set the texts that the ``screen`` suspects aside for the automata. All others have no findings."""
-    name = unused_name(docs, "screen")
+def _build_automaton(items: pa.Table, window: int) -> SuffixAutomaton:
+    item_words = find_words(items["text"].combine_chunks(), ALPHANUMERIC)
+    return SuffixAutomaton(item_words, items["item_id"].to_pylist(), window)
+
+
+def _stream_through(automaton: SuffixAutomaton, words: Words) -> dict[int, _Findings]:
+    """The findings of those texts that have any, by their place among the ``words``."""
+    found, windows, text = defaultdict(_Findings), defaultdict(set), 0
+    for end, window, length in automaton.occurrences(words):
+        while end > words.bounds[text + 1]:
+            text += 1
+        findings, origin = found[text], words.text_starts[text]
+        findings.spans.append((int(words.starts[end - window[1]] - origin), int(words.ends[end - 1] - origin)))
+        findings.longest_match = max(findings.longest_match, length)
+        windows[text].add(window)
+    for text, findings in found.items():
+        findings.item_ids = list(automaton.owners(windows[text]))
+    return found
+
+
+def _as_columns(words: Words, found: dict[int, _Findings]) -> tuple[Sequence, ...]:
+    rows = [(0, 0, [], [])] * (len(words.bounds) - 1)
+    for text, findings in found.items():
+        spans = _merged(findings.spans)
+        rows[text] = _count_words(words, text, spans), findings.longest_match, sorted(findings.item_ids), spans
+    return np.diff(words.bounds), *zip(*rows)
+
+
+def _search_in_place(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Broadcast one automaton of these few ``items``."""
+    automaton = SharedModel(items.sparkSession, _build_automaton(items.toArrow(), window))
+
+    def find_benchmark_windows(texts: pa.Array):
+        words = find_words(texts, ALPHANUMERIC)
+        return _as_columns(words, _stream_through(automaton.value, words))
+
+    return with_fields(docs, over_texts(find_benchmark_windows, _FINDINGS)("text"))
+
+
+def _route(passages: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Each of the distinct ``passages`` once for every ``share`` of the items that holds one of its windows."""
+    held = spread(items).select("share", window_hashes(window).alias("windows"))
+    index = held.select("share", F.explode("windows").alias("hash")).groupBy("hash")
+    holders = materialize(index.agg(F.collect_set("share").alias("shares")))
+    asked = passages.select("digest", F.explode(F.array_distinct("windows")).alias("hash"))
+    answered = join_lookup(asked, holders, ["hash"], "inner", spread_by=["digest"])
+    routes = answered.select("digest", F.explode("shares").alias("share")).distinct()
+    return materialize(routes.join(passages.drop("windows"), "digest"))
+
+
+def _search_shares(routed: DataFrame, items: DataFrame, window: int, bytes_per_tile: int) -> DataFrame:
+    """The matches of each routed passage. A share that draws many passages is built in several tasks."""
+    load = F.ceil(F.sum(F.octet_length("text") + F.octet_length("digest")) / bytes_per_tile)
+    tiles = materialize(routed.groupBy("share").agg(load.cast("int").alias("n_tiles")))
+    one_tile, every_tile = F.pmod(F.hash("digest"), "n_tiles"), F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+
+    def by_tile(rows: DataFrame, tile: Column) -> GroupedData:
+        placed = rows.join(tiles, "share").withColumn("tile", tile).drop("n_tiles")
+        return deal_heavy_work(placed, "share", "tile").groupBy("share", "tile")
+
+    def search_tile(passages: pa.Table, own_items: pa.Table) -> pa.Table:
+        automaton, texts, rows = _build_automaton(own_items, window), passages["text"].combine_chunks(), []
+        for portion in portions(texts):
+            for text, findings in _stream_through(automaton, find_words(texts[portion], ALPHANUMERIC)).items():
+                digest = passages["digest"][portion.start + text].as_py()
+                rows.append(vars(findings) | {"digest": digest, "spans": _merged(findings.spans)})
+        return pa.Table.from_pylist(rows, to_arrow_schema(schema))
+
+    schema = StructType.fromDDL(f"digest binary, {_MATCHES}")
+    return by_tile(routed, one_tile).cogroup(by_tile(items, every_tile)).applyInArrow(search_tile, schema)
+
+
+def _united(matches: DataFrame, key: str) -> DataFrame:
+    """One row of matches per ``key``, whose spans may still overlap."""
+    return matches.groupBy(key).agg(
+        F.max("longest_match").alias("longest_match"),
+        F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
+        F.flatten(F.collect_set("spans")).alias("spans"),
+    )
+
+
+def _sum_up(texts: pa.Array, matches: pa.Array):
+    found = {
+        text: _Findings(own["longest_match"], own["item_ids"], [(span["start"], span["end"]) for span in own["spans"]])
+        for text, own in enumerate(matches.to_pylist())
+        if own
+    }
+    return _as_columns(find_words(texts, ALPHANUMERIC), found)
+
+
+def _search_by_passage(docs: DataFrame, screen: Column, items: DataFrame, window: int, tile_bytes: int) -> DataFrame:
+    """Search only the passages that the ``screen`` suspects, and each of them once however many texts hold it."""
+    name, key, found = (unused_name(docs, wanted) for wanted in ("screen", "key", "found"))
     screened, verdict = docs.withColumn(name, screen), F.col(name)
-    suspects = materialize(screened.where(verdict.is_suspect).drop(name))
     nothing = F.struct(verdict.n_words, F.lit(0), F.lit(0), F.array(), F.array()).cast(StructType.fromDDL(_FINDINGS))
     cleared = with_fields(screened.where(~verdict.is_suspect), nothing).drop(name)
-    return cleared.union(_search_all(suspects, shares, window))
+    suspects = materialize(screened.where(verdict.is_suspect).withColumn(key, F.monotonically_increasing_id()))
+
+    places = suspects.select(key, F.inline(verdict.passages)).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    passages = materialize(places.select("digest", "text", "windows").distinct())
+    searched = _search_shares(_route(passages, items, window), items, window, tile_bytes)
+    by_passage = materialize(_united(searched, "digest"))
+
+    hit = join_lookup(places.select(key, "start", "digest"), by_passage, ["digest"], "inner", spread_by=[key])
+    in_text = F.expr("transform(spans, span -> struct(span.start + start AS start, span.end + start AS end))")
+    by_text = _united(hit.withColumn("spans", in_text), key)
+    informed = suspects.join(by_text.select(key, F.struct(*other_columns(by_text, key)).alias(found)), key, "left")
+    return cleared.union(with_fields(informed, over_texts(_sum_up, _FINDINGS)("text", found)).drop(name, key, found))
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
@@ -134,7 +194,8 @@ def decontaminate(
 
     The benchmark is measured before it is broadcast. Up to ``bytes_per_automaton``, the corpus is read
     once and not shuffled. A larger one is dealt over several automata. The corpus is then read twice,
-    and the automata get only the texts that a Bloom filter of all windows cannot clear.
+    and a Bloom filter of all windows picks out the passages that may match. Each distinct one is sent only to
+    the automata that hold one of its windows, and executors build those. The result is the same either way.
     ``clean_text`` is not searched again; :func:`remove_passages` does that.
 
     A null or empty text has no words and is clean. Repeated documents are judged alike, and repeated
@@ -144,12 +205,12 @@ def decontaminate(
     items = items.select(F.col("item_id").cast("string"), "text").where(F.isnotnull("text")).distinct()
     docs, item_bytes = spread_if_tiny(docs), items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if item_bytes <= bytes_per_automaton:
-        searched = with_fields(docs, _search(items, window, F.lit(False)))
+        searched = _search_in_place(docs, items, window)
     else:
-        items, n_automata = materialize(items), math.ceil(item_bytes / bytes_per_automaton)
-        share = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_automata))
-        shares = [items.where(share == number) for number in range(n_automata)]
-        searched = _search_suspects(docs, screen_texts(items, window, item_bytes), shares, window)
+        share = F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(item_bytes / bytes_per_automaton)))
+        items = materialize(items.withColumn("share", share))
+        screen = screen_texts(items, window, item_bytes)
+        searched = _search_by_passage(docs, screen, items, window, _TILE_FACTOR * bytes_per_automaton)
     is_covered = _reaches(F.col("n_hit"), F.col("n_words"), max_coverage)
     return searched.withColumns(
         {"clean_text": _without_spans(F.col("text"), F.col("spans")), "contaminated": (F.col("n_hit") > 0) & is_covered}

@@ -106,7 +106,7 @@ class SuffixAutomaton:
         """Every occurrence of a window, in order of its last word.
 
         Each is the position after that word, the window as (state, number of words), and the length
-        of the longest match that ends there.
+        of the match: the longest that ends there for a full window, and its own for a shorter item.
         """
         symbols = self._alphabet.get_indexer(words.hashes)
         for start, stop in self._promising_runs(symbols, words.bounds):
@@ -116,7 +116,7 @@ class SuffixAutomaton:
                 item = self._short_item[state]
                 while item != _ROOT:
                     if length >= self._longest[item]:
-                        yield end, (item, self._longest[item]), length
+                        yield end, (item, self._longest[item]), self._longest[item]
                     item = self._short_item[self._link[item]]
 
     def owners(self, windows: set[tuple[int, int]]) -> set[str]:

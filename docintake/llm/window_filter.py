@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docintake.llm.arrays import as_lists, mix
+from docintake.llm.arrays import as_binaries, as_lists, bounds_of, mix, ranges
 from docintake.llm.rows import over_texts
-from docintake.llm.words import ALPHANUMERIC, find_words, run_hashes, shingle_sets
+from docintake.llm.words import ALPHANUMERIC, Words, find_words, run_hashes, shingle_sets
 from docintake.operators.arrow_stages import SharedModel
 from docintake.operators.skew import spread
 from docintake.session import materialize
@@ -17,6 +17,8 @@ from docintake.session import materialize
 _BITS_PER_ITEM_BYTE = 16
 _MAX_CELLS = 1 << 23
 _PROBES = mix(np.arange(1, 9, dtype=np.uint64))
+_VERDICT = """n_words bigint, is_suspect boolean,
+    passages array<struct<start: int, text: binary, windows: array<bigint>>>"""
 
 
 def _mark_windows(items: DataFrame, window: int, n_cells: int) -> tuple[np.ndarray, list[int]]:
@@ -37,25 +39,63 @@ def _mark_windows(items: DataFrame, window: int, n_cells: int) -> tuple[np.ndarr
     return cells, [row.length for row in marks.select("length").where("length > 0").distinct().collect()]
 
 
+def _suspected_windows(
+    words: Words, cells: np.ndarray, lengths: list[int], window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, the word after the last, and the hash of each run that passes the filter, by first word."""
+    found = [np.empty((3, 0), np.int64)]
+    for length, hashes in run_hashes(words, lengths, window):
+        starts = np.arange(len(hashes))
+        for probe in _PROBES:
+            bits = mix(hashes[starts] + probe) % (64 * len(cells))
+            starts = starts[cells[bits >> 6] >> (bits & 63) & 1 == 1]
+        starts = starts[starts + length <= words.bounds[np.searchsorted(words.bounds, starts, side="right")]]
+        found.append(np.stack([starts, starts + length, hashes[starts].view(np.int64)]))
+    windows = np.concatenate(found, axis=1)
+    return tuple(windows[:, np.argsort(windows[0], kind="stable")])
+
+
+def _passages(words: Words, firsts: np.ndarray, beyonds: np.ndarray, hashes: np.ndarray) -> pa.Array:
+    """For each text, the stretches that overlapping windows cover."""
+    reached = np.maximum.accumulate(np.concatenate([[0], beyonds]))
+    cuts = np.append(np.flatnonzero(firsts >= reached[:-1]), len(firsts))
+    starts, ends = words.starts[firsts[cuts[:-1]]], words.ends[reached[cuts[1:]] - 1]
+    text_bounds, sizes = np.searchsorted(firsts[cuts[:-1]], words.bounds), ends - starts
+    fields = {
+        "start": pa.array(starts - np.repeat(words.text_starts[:-1], np.diff(text_bounds)), pa.int32()),
+        "text": as_binaries(np.frombuffer(words.data, np.uint8)[ranges(starts, sizes)], bounds_of(sizes)),
+        "windows": as_lists(hashes, cuts),
+    }
+    passages = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(pa.array(text_bounds, pa.int32()), passages)
+
+
 def screen_texts(items: DataFrame, window: int, item_bytes: int) -> Column:
-    """For the column ``text``, a struct of ``n_words`` and ``is_suspect``.
+    """For the column ``text``, a struct of ``n_words``, ``is_suspect`` and the suspected ``passages``.
+
+    Every occurrence of a window of the ``items`` lies inside a passage. Each passage has its ``start`` in
+    bytes, its ``text`` and the hashes of its suspected ``windows``, as :func:`window_hashes` gives them.
 
-    Every text that holds a window of the ``items`` is suspect. The filter grows with their ``item_bytes``
-    up to 64 MB. Beyond some 100 MB of items it suspects ever more clean texts, which only costs time.
+    The filter grows with ``item_bytes`` up to 64 MB. Beyond some 100 MB of items it suspects ever more
+    clean passages, which only costs time.
     """
     n_cells = min(_MAX_CELLS, item_bytes * _BITS_PER_ITEM_BYTE // 64 + 1)
     cells, lengths = _mark_windows(items, window, n_cells)
     shared = SharedModel(items.sparkSession, cells)
 
     def suspect_benchmark_windows(texts: pa.Array):
-        words, is_suspect = find_words(texts, ALPHANUMERIC), np.zeros(len(texts), bool)
-        for length, hashes in run_hashes(words, lengths, window):
-            starts = np.arange(len(hashes))
-            for probe in _PROBES:
-                bits = mix(hashes[starts] + probe) % (64 * n_cells)
-                starts = starts[shared.value[bits >> 6] >> (bits & 63) & 1 == 1]
-            owners = np.searchsorted(words.bounds, starts, side="right") - 1
-            is_suspect[owners[starts + length <= words.bounds[owners + 1]]] = True
-        return np.diff(words.bounds), is_suspect
-
-    return over_texts(suspect_benchmark_windows, "n_words bigint, is_suspect boolean")("text")
+        words = find_words(texts, ALPHANUMERIC)
+        passages = _passages(words, *_suspected_windows(words, shared.value, lengths, window))
+        return np.diff(words.bounds), np.diff(passages.offsets) > 0, passages
+
+    return over_texts(suspect_benchmark_windows, _VERDICT)("text")
+
+
+def window_hashes(window: int) -> Column:
+    """The distinct hashes of all windows of the item in the column ``text``."""
+
+    def hash_windows(texts: pa.Array):
+        hashes, bounds = shingle_sets(find_words(texts, ALPHANUMERIC), window)
+        return [as_lists(hashes.view(np.int64), bounds)]
+
+    return over_texts(hash_windows, "hashes array<bigint>")("text").hashes

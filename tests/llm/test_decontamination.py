@@ -6,10 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from docintake.llm import jobs, jobs_sql
+from docintake.llm import decontamination, jobs, jobs_sql
 from docintake.llm.decontamination import decontaminate
 from docintake.llm.window_filter import screen_texts
-from tests.llm.support import ODD_TEXTS, ascii_lower, docs_of, plan_of, prose, with_clashing_columns
+from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, ascii_lower, docs_of, plan_of, prose, with_clashing_columns
 from tests.support.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import frame
 
@@ -118,6 +118,25 @@ def test_many_automata_read_the_corpus_twice_and_give_what_one_gives(spark):
     assert sum(row.contaminated for row in rows) == 16
 
 
+def test_a_common_passage_is_searched_once_and_only_where_it_can_match(spark, with_settings, monkeypatch):
+    with_settings(NO_BROADCASTS)
+    long_item, route, routed = prose(99, 60), decontamination._route, []
+    items = [(number, " ".join(prose(number, 20))) for number in range(20)]
+    items += [(20, "7"), (21, " ".join(long_item)), (22, "5 6 7 8")]
+    texts = [f"5 6 7 {number + 10} 7" for number in range(300)]
+    texts += [" ".join(["é", *long_item[start : start + 15], "9 7"]) for start in range(45)]
+
+    def noting_routes(*arguments):
+        routed.append(route(*arguments))
+        return routed[-1]
+
+    monkeypatch.setattr(decontamination, "_route", noting_routes)
+    docs = docs_of(spark, texts)
+    several = decontaminate(docs, items_of(spark, items), bytes_per_automaton=100)
+    assert routed[0].count() == 1 + 45
+    assert sorted(several.collect()) == sorted(decontaminate(docs, items_of(spark, items)).collect())
+
+
 def test_several_automata_take_an_empty_corpus_and_items_without_words(spark):
     docs, wordless = docs_of(spark, ODD_TEXTS), items_of(spark, [(1, "?!"), (2, "...")])
     assert set(rows_of(decontaminate(docs, wordless, bytes_per_automaton=3), "n_hit")) == {(0,)}
