@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -11,57 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docintake.llm.arrays import as_binaries, as_lists, bounds_of, portions, ranges
+from docintake.llm.bpe_files import read_vocabulary
 from docintake.llm.byte_level_words import TEXT_END, free_cuts, word_bounds
-from docintake.llm.merge_trees import GONE, MergeRules, merge_words
+from docintake.llm.merge_trees import GONE, merge_words
 from docintake.llm.rows import over_texts, spread_if_tiny, with_fields
 from docintake.llm.words import joined_bytes
 from docintake.operators.arrow_stages import SharedModel
-from docintake.sources.loose_files import read_bytes
 
-# A vocabulary names each visible Latin-1 byte by itself, and the other bytes by the code points from 256 on.
-_INVISIBLE = [*range(33), *range(127, 161), 173]
-_BYTE_OF = {chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte): byte for byte in range(256)}
-_PRE_TOKENIZER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _STRETCH_BYTES = 256 << 10
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    model, added = definition["model"], definition["added_tokens"]
-    return (
-        "merges" in model
-        and definition["normalizer"] is None
-        and _PRE_TOKENIZER.items() <= ({"use_regex": True} | (definition["pre_tokenizer"] or {})).items()
-        and _BYTE_OF.keys() <= model["vocab"].keys()
-        and not any(map(model.get, _MODEL_OPTIONS))
-        and not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
-    )
-
-
-def _spelling(token: str) -> bytes:
-    return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
-
-
 def _regrouped(id_lists: pa.Array, cuts: np.ndarray, text_bounds: np.ndarray) -> pa.Array:
     """Join the lists of the stretches between ``cuts`` into one list for each text."""
     return as_lists(id_lists.values.to_numpy(), id_lists.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
 
 
 class ByteLevelBpe:
-    """The vocabulary and merges of a ``tokenizers`` file, which must define plain byte-level BPE."""
-
-    def __init__(self, path: str) -> None:
-        definition = json.loads(read_bytes(path))
-        if not _is_plain_byte_level(definition):
-            raise ValueError(f"{path} does not define plain byte-level BPE.")
-        ids, added = definition["model"]["vocab"], definition["added_tokens"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"])
-        self._rules = MergeRules([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
-        self._byte_ids = np.array([ids[name] for name in _BYTE_OF], np.int32)
-        self._reserved = {token["content"].encode(): token["id"] for token in added} | {TEXT_END: GONE}
-        tokens = {number: token for token, number in ids.items()} | {token["id"]: token["content"] for token in added}
+    """The vocabulary and merges of a ``tokenizers`` file of plain byte-level BPE, or of a ``tiktoken`` rank file.
+
+    A rank file names no special tokens, so give their ids in ``special_tokens``. Nor does it say how text is
+    cut into words: it must be one that goes with the pattern of :mod:`~docintake.llm.byte_level_words`.
+    """
+
+    def __init__(self, path: str, special_tokens: Mapping[str, int] | None = None) -> None:
+        ids, self._rules, special_ids, whole_words = read_vocabulary(path)
+        special_ids |= {token.encode(): number for token, number in (special_tokens or {}).items()}
+        self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
+        self._reserved = {*special_ids, TEXT_END}
+        unmerged = {word: ids[word] for word in whole_words} | special_ids | {TEXT_END: GONE}
+        self._unmerged_words, self._unmerged_ids = pa.array(list(unmerged)), np.array([*unmerged.values()], np.int32)
+        tokens = {number: token for token, number in (*ids.items(), *special_ids.items())}
         # One more, empty spelling stands for all unknown ids.
-        self._spellings = pa.array([_spelling(tokens.get(number, "")) for number in range(max(tokens) + 2)])
+        self._spellings = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)])
 
     def encode(self, texts: pa.Array, stretch_bytes: int = _STRETCH_BYTES) -> pa.Array:
         """The list of ids of each text. Long texts are taken in stretches, which bounds the scratch memory."""
@@ -81,7 +62,7 @@ class ByteLevelBpe:
     def _encode_together(self, texts: pa.Array) -> pa.Array:
         """Each distinct word among the texts is merged only once."""
         data, text_bounds = joined_bytes(texts, TEXT_END)
-        cuts = word_bounds(data, self._reserved.keys() - {TEXT_END})
+        cuts = word_bounds(data, self._reserved - {TEXT_END})
         words = as_binaries(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
         (ids, bounds), uses = self._encode_words(words.dictionary), words.indices.to_numpy()
         return _regrouped(as_lists(ids, bounds).take(uses), cuts, text_bounds)
@@ -89,10 +70,10 @@ class ByteLevelBpe:
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = joined_bytes(words, b"")
         symbols = merge_words(self._byte_ids[np.frombuffer(data, np.uint8)], bounds, self._rules)
-        which = pc.index_in(words, pa.array(self._reserved.keys(), pa.binary())).fill_null(-1).to_numpy()
-        reserved = np.flatnonzero(which >= 0)
-        symbols[ranges(bounds[reserved], np.diff(bounds)[reserved])] = GONE
-        symbols[bounds[reserved]] = np.array([*self._reserved.values()])[which[reserved]]
+        which = pc.index_in(words, self._unmerged_words).fill_null(-1).to_numpy()
+        whole = np.flatnonzero(which >= 0)
+        symbols[ranges(bounds[whole], np.diff(bounds)[whole])] = GONE
+        symbols[bounds[whole]] = self._unmerged_ids[which[whole]]
         kept = np.flatnonzero(symbols != GONE)
         return symbols[kept], np.searchsorted(kept, bounds)
 

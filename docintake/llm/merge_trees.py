@@ -27,16 +27,21 @@ _LEAVES_IN_STEP, _FEWEST_IN_STEP = 1 << 17, 24
 
 
 class MergeRules:
-    """Rules ``(left id, right id, merged id)`` in order of rank. Of two rules for one pair the later counts."""
+    """Rules ``(left id, right id, merged id)``. Of two rules for one pair the later counts.
 
-    def __init__(self, rules: Sequence[tuple[int, int, int]]) -> None:
+    A rule's rank is its place in the list or, with ``ranked_by_id``, its merged id, which several may share.
+    """
+
+    def __init__(self, rules: Sequence[tuple[int, int, int]], ranked_by_id: bool = False) -> None:
         self._rules = np.array(rules, np.int32).reshape(-1, 3)
-        self.merged_ids = self._rules[:, 2]
+        self._rule_ranks = self._rules[:, 2] if ranked_by_id else np.arange(len(self._rules), dtype=np.int32)
+        self.merged_ids = np.zeros(self._rule_ranks.max(initial=0) + 1, np.int32)
+        self.merged_ids[self._rule_ranks] = self._rules[:, 2]
 
     @cached_property
     def rank_of(self) -> dict[tuple[int, int], int]:
         """The rank of each pair that has a rule."""
-        return {(left, right): rank for rank, (left, right, _) in enumerate(self._rules.tolist())}
+        return {(left, right): rank for rank, (left, right, _) in zip(self._rule_ranks.tolist(), self._rules.tolist())}
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ranks of many pairs, from a hash table with linear probing."""
@@ -62,7 +67,7 @@ class MergeRules:
         size = (1 << self._slot_bits) + len(self._rules)
         held, ranks = [0] * size, [_NO_RANK] * size
         pairs, slots = self._hashed(self._rules[:, 0], self._rules[:, 1])
-        for rank, (pair, slot) in enumerate(zip(pairs.tolist(), slots.tolist())):
+        for rank, pair, slot in zip(self._rule_ranks.tolist(), pairs.tolist(), slots.tolist()):
             while ranks[slot] != _NO_RANK and held[slot] != pair:
                 slot += 1
             held[slot], ranks[slot] = pair, rank

@@ -1,12 +1,16 @@
-"""Byte-level BPE against the ``tokenizers`` library, and its merge trees against rescanning a word."""
+"""Byte-level BPE against ``tokenizers`` and ``tiktoken``, and its merge trees against rescanning a word."""
 
+import json
 import random
 import tracemalloc
+from base64 import b64decode, b64encode
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -24,6 +28,7 @@ from tests.support.tables import frame, stored_rows
 PATH = default_tokenizer_path(jobs.BYTE_LEVEL_TOKENIZER)
 LIBRARY, VOCABULARY = Tokenizer.from_file(PATH), ByteLevelBpe(PATH)
 FRAGMENTS = [*"'stmdS 1.é²\n\t\x1c\x85\xa0　́🙂漢", "  ", "re", "ll", "ve", "the", "<|endoftext|>", "<|"]
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def library_ids(text):
@@ -69,6 +74,44 @@ def test_texts_taken_in_stretches_keep_their_ids_also_where_a_special_token_hold
     assert ByteLevelBpe(path).encode(pa.array(texts), stretch_bytes).to_pylist() == expected
 
 
+def assert_encodes_as_tiktoken(path, texts, special_tokens):
+    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    library = tiktoken.Encoding("test", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
+    vocabulary = ByteLevelBpe(str(path), special_tokens)
+    encoded = vocabulary.encode(pa.array(texts))
+    assert encoded.to_pylist() == [library.encode(text, allowed_special="all") for text in texts]
+    assert vocabulary.decode(encoded) == texts
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_give_the_ids_of_tiktoken(name, data_dir):
+    draw, fragments = random.Random(0), [*FRAGMENTS, "привет", "größer", "こんにちは", "aaaaa", "مرحبا"]
+    texts = ["".join(draw.choices(fragments, k=length)) for length in range(200)]
+    texts += [row["text"] or "" for row in stored_rows(data_dir, "documents")]
+    assert_encodes_as_tiktoken(default_tokenizer_path(name), texts, {"<|endoftext|>": 50256})
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_ranks_in_any_order_with_tied_pairs_and_unreachable_tokens(tmp_path, seed):
+    draw = random.Random(seed)
+    made_up = dict.fromkeys(bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(25))
+    tokens = [*(bytes([byte]) for byte in range(256)), *made_up]
+    (tmp_path / "ranks").write_bytes(b"".join(b"%s %d\n" % (b64encode(own), rank) for rank, own in enumerate(tokens)))
+    texts = ["".join(draw.choices("ab", k=length)) for length in [*range(30)] * 30 + [5000]]
+    assert_encodes_as_tiktoken(tmp_path / "ranks", texts, {})
+
+
+@pytest.mark.parametrize("ignore_merges", [False, True])
+def test_a_definition_says_whether_a_known_word_skips_the_merges(tmp_path, ignore_merges):
+    definition = json.loads(Path(PATH).read_bytes())
+    definition["model"]["vocab"]["Ġzzqx"] = 50257
+    definition["model"]["ignore_merges"] = ignore_merges
+    (path := tmp_path / "tokenizer.json").write_text(json.dumps(definition))
+    [ids] = ByteLevelBpe(str(path)).encode(pa.array([text := "zzqx zzqx zzqxs"])).to_pylist()
+    assert ids == Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    assert ids.count(50257) == ignore_merges
+
+
 def test_a_very_long_text_takes_little_more_memory_than_itself():
     texts = pa.array(["a, b. " * 4_000_000])
     tracemalloc.start()
