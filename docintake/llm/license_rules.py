@@ -29,6 +29,11 @@ CUES = (
     "published under",
     "governed by",
     "subject to",
+    "commercial",
+    "use only",
+    "purposes only",
+    "not use",
+    "not be used",
 )
 # A sentence that matches no pattern is reported as unknown only if it speaks of these.
 LEGAL_WORDS = r"licens\w+|copyright\w*|warrant(?:y|ies)|redistribut\w+|public domain|creative commons|[al]?gpl"
@@ -99,6 +104,7 @@ _NEGATION = r"\b(?:not|never|no longer|neither|nor|none|nothing|no part|cannot)
 GRANT, DENIAL = "GRANT ", "DENIAL "
 CLAUSE_MARKS = (
     (rf"{_NEGATION}(?:{_APPLIES} {_NAMES_TERMS}|licensed under |(?:in|into|to) the public domain)", f"\n{DENIAL}"),
+    (rf"\b(?:formerly|previously) {_APPLIES} {_NAMES_TERMS}", f"\n{DENIAL}"),
     (rf"({DENIAL}.*?)\bbut (?:\w+ ){{0,3}}?(?={ANY_LICENSE})", f"$1\n{GRANT}"),
     (
         rf"\b(?:{_APPLIES} {_NAMES_TERMS}|licensed under |^license |spdx license identifier )(?!{_REFERS_BACK})",
@@ -116,7 +122,30 @@ KNOWN_WORDING = (
 )
 UNKNOWN_TERMS, UNKNOWN_CHOICE = "UnknownTerms", "UnknownChoice"
 # Identifiers that leave the terms in doubt, with the strictest category that they make unrecognised.
-DOUBTS = {UNKNOWN_TERMS: "non_commercial", UNKNOWN_CHOICE: "permissive", "Denial": "permissive"}
+DOUBTS = {
+    UNKNOWN_TERMS: "non_commercial",
+    UNKNOWN_CHOICE: "permissive",
+    "Denial": "permissive",
+    "NoTraining": "non_commercial",
+    "LimitedUse": "no_derivatives",
+    "NoRedistribution": "permissive",
+    "StricterMention": "permissive",
+}
+
+_MAY_NOT = r"(?:(?:may|must|shall|do|can) not|cannot)"
+_FORBIDDEN = r"(?:\w+ ){0,5}(?:prohibited|forbidden|not (?:allowed|permitted))"
+_LIMITED = r"(?:non ?commercial|research|academic|educational|personal|internal) (?:\w+ ){0,2}(?:use|purposes?)"
+_TRAINING = r"(?:to train (?:\w+ ){0,3}(?:ai|models?)|for (?:\w+ ){0,2}(?:ai|learning|model) training)"
+# Conditions that stand in a sentence of their own, away from the grant that they narrow.
+_RESTRICTIONS = {
+    "NoTraining": [rf"{_MAY_NOT} (?:use|be used) (?:\w+ ){{0,4}}{_TRAINING}"],
+    "LimitedUse": [
+        rf"{_LIMITED} only|(?:only|solely) (?:\w+ ){{0,2}}for {_LIMITED}",
+        rf"commercial (?:use|usage) {_FORBIDDEN}|(?:no|not for) commercial (?:use|purposes?)",
+        rf"{_MAY_NOT} (?:use|be used) (?:\w+ ){{0,4}}commercial(?:ly)?",
+    ],
+    "NoRedistribution": [rf"{_MAY_NOT} (?:\w+ ){{0,3}}redistributed?|redistribution {_FORBIDDEN}"],
+}
 
 # Identifiers with their patterns. A statement gets the first that it matches.
 SENTENCES = {
@@ -141,6 +170,8 @@ SENTENCES = {
     "NoLiability": "in no event shall",
     "SeeLicense": "(?:obtain|received) a copy of the|see the (?:\\w+ ){0,4}license",
     "RightsReserved": "all rights reserved",
+    **{name: "|".join(wordings) for name, wordings in _RESTRICTIONS.items()},
+    "StricterMention": rf"{_GPL}|{_AGPL}|{_LGPL}|{_CC_BY} (?:{_NC}|{_ND}|{_SA})",
     "Copyright": r"copyright (?:c )?\d{4}",
 }
 UNKNOWN_SENTENCE = "Unknown"

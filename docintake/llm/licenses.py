@@ -87,7 +87,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     A sentence is cut into its granting and denying clauses. All licences that a grant names count, however
     they are joined, so a choice gets the stricter category. A text that also denies a licence, or grants
-    unknown terms, is never ``permissive`` or ``public_domain`` but ``unrecognised``.
+    unknown terms, is never ``permissive`` or ``public_domain`` but ``unrecognised``. The same holds if another
+    sentence mentions a stricter licence, or in one of the usual wordings forbids commercial use, redistribution
+    or the training of models.
 
     A null or empty text is ``unstated``, with empty lists. Repeated rows are judged alike, and an empty
     table gives no rows. Only English wording is known.

@@ -88,6 +88,25 @@ NOTICES = [
     ("This code is licensed under the MIT license found in the LICENSE file.", ["MIT"], "permissive"),
     ("Licensed under the MIT License for non-commercial use only.", ["MIT"], "unrecognised"),
     ("Released under CC BY 4.0; commercial use is prohibited.", ["CC-BY"], "unrecognised"),
+    *(
+        (f"Licensed under the MIT License. {condition}", ["MIT"], "unrecognised")
+        for condition in (
+            "Commercial use is strictly prohibited.",
+            "For non-commercial use only.",
+            "For research purposes only.",
+            "It may not be used for commercial purposes.",
+            "You may not use this text to train AI models.",
+            "Don't redistribute.",
+            "Parts are GPL.",
+            "The images are CC BY-NC 4.0.",
+        )
+    ),
+    ("Licensed under the MIT License. Commercial use is welcome. Do not use tabs.", ["MIT"], "permissive"),
+    ("Licensed under CC BY-NC 4.0. No commercial use.", ["CC-BY-NC"], "non_commercial"),
+    ("Licensed under the GPL. Not for commercial use.", ["GPL"], "unrecognised"),
+    ("Formerly licensed under the MIT License.", [], "unrecognised"),
+    ("Previously released under the MIT License, and now licensed under the GPL.", ["GPL"], "copyleft"),
+    ("The commercial district does not use the train.", [], "unstated"),
     (APACHE, ["Apache-2.0"], "permissive"),
     ("The laboratory is governed by MIT.", [], "unstated"),
     ("Released under the MIT License. The parser is subject to the EPL.", ["MIT", "EPL"], "weak_copyleft"),
