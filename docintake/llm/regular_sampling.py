@@ -99,7 +99,9 @@ class _SortedRuns:
             ranks = before.value[segment["segment"][0].as_py()] + np.arange(1, len(keys) + 1)
             return pa.table(_as_rows(keys, names)).append_column(rank, [ranks])
 
-        segments = pieces.repartition(self._n_segments, "segment").groupBy("segment")
+        # Dealt by hash, a third of the tasks would stay idle while others merged several segments.
+        numbered = pieces.withColumn("segment", F.col("segment").cast("int"))
+        segments = numbered.repartitionById(len(sizes), "segment").groupBy("segment")
         return segments.applyInArrow(merge_pieces, f"{self._schema.toNullable().toDDL()}, `{rank}` bigint")
 
 

@@ -9,6 +9,7 @@ from fractions import Fraction
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from docintake.llm import jobs, jobs_sql, regular_sampling
 from docintake.llm.importance import HashedNgrams, keep_resampled, resample
@@ -55,6 +56,13 @@ def test_ranks_equal_those_of_a_plain_sort(spark, with_settings, rows_per_task):
     assert_rows(ranked, [(*row, rank) for rank, row in enumerate(sorted(rows), 1)])
 
 
+def test_each_segment_is_merged_by_a_task_of_its_own(spark):
+    runs = regular_sampling._SortedRuns(spark.range(40_000).selectExpr("xxhash64(id) AS value"), 2000)
+    by_task = runs.ranked("rank").groupBy(F.spark_partition_id().alias("task")).count()
+    by_segment = rows_of(runs.pieces().groupBy("segment").sum("size"))
+    assert len(by_segment) > 10 and rows_of(by_task) == by_segment
+
+
 @pytest.mark.parametrize("value", ["0L", "id", "if(id % 3 = 0, 7L, xxhash64(id))"])
 def test_no_segment_gets_twice_its_share(spark, value):
     rows = spark.range(64_000, numPartitions=7).selectExpr(f"{value} AS value", "id")
