@@ -15,7 +15,7 @@ from docintake.llm.jaccard_join import jaccard_groups
 from docintake.llm.licenses import scan_licenses
 from docintake.llm.packing import pack_documents
 from docintake.llm.quality import grade_documents, train_quality_model
-from docintake.llm.sharding import assign_shards, write_shards
+from docintake.llm.sharding import shuffle_into_shards
 from docintake.llm.token_store import TokenStore
 from docintake.llm.tokenizing import DocumentEncoder, default_tokenizer_path
 from docintake.session import new_folder
@@ -95,9 +95,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     Places depend on the set of ids alone, not on how the table is stored. ``size`` counts one byte for the
     document's end. Adding a shard moves most rows under this law, so ``grown_shard`` is null.
     """
-    assigned = assign_shards(read_corpus_table(spark, data_dir, "documents"), N_SHARDS, order=["doc_id"])
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    return write_shards(assigned, new_folder(spark, "shards")).select(
+    docs, content = read_corpus_table(spark, data_dir, "documents"), F.coalesce("text", F.lit("")).cast("binary")
+    return shuffle_into_shards(docs, new_folder(spark, "shards"), N_SHARDS, order=["doc_id"]).select(
         "doc_id",
         (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),

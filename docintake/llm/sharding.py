@@ -14,10 +14,11 @@ from pyspark.sql.types import IntegralType
 from docintake.llm.arrays import mix
 from docintake.llm.rows import join_bitmap, unused_name, with_prefix_scan
 from docintake.operators.identity import number_rows
-from docintake.operators.skew import id_bitmap, join_lookup
+from docintake.operators.skew import id_bitmap, join_lookup, source_bytes
 from docintake.session import materialize, materialize_and_measure, write_and_read
 
 _FEISTEL_PASSES = 8
+_LEAST_BYTES_PER_TASK = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -107,6 +108,10 @@ def assign_shards(frame: DataFrame, n_shards: int, seed: int = 0, order: Sequenc
     Every row is placed, whatever it holds: nulls, repeats and long texts make no difference. Columns
     named ``shard`` or ``slot`` are replaced, and an empty table gives no rows.
     """
+    return _assign_and_count(frame, n_shards, seed, order)[0]
+
+
+def _assign_and_count(frame: DataFrame, n_shards: int, seed: int, order: Sequence[str]) -> tuple[DataFrame, int]:
     numbered, n_rows = _number_by_key(frame, order) if order else _number_as_stored(frame)
     permutation = FeistelPermutation(n_rows, seed)
 
@@ -117,7 +122,7 @@ def assign_shards(frame: DataFrame, n_shards: int, seed: int = 0, order: Sequenc
     position = unused_name(frame, "position")
     placed = numbered.select("row.*", permute.asNondeterministic()("number").alias(position))
     shard, slot = (F.col(position) % n_shards).cast("int"), F.expr(f"{position} div {n_shards:d}")
-    return placed.withColumns({"shard": shard, "slot": slot}).drop(position)
+    return placed.withColumns({"shard": shard, "slot": slot}).drop(position), n_rows
 
 
 def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
@@ -125,5 +130,23 @@ def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
 
     Many tasks write each shard; its files, read in name order, hold its rows in ``slot`` order.
     """
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    return _write_ranges(assigned.repartitionByRange("shard", "slot"), folder)
+
+
+def _write_ranges(ranged: DataFrame, folder: str) -> DataFrame:
+    ordered = ranged.sortWithinPartitions("shard", "slot")
     return write_and_read(ordered, folder, partition_by=["shard"], compression="zstd")
+
+
+def shuffle_into_shards(
+    frame: DataFrame, folder: str, n_shards: int, seed: int = 0, order: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`assign_shards` and then :func:`write_shards`, reading and permuting the rows once instead of twice.
+
+    Places have no gaps, so the range of each writing task follows from the number of rows and needs no sample.
+    """
+    (assigned, n_rows), spark = _assign_and_count(frame, n_shards, seed, order), frame.sparkSession
+    by_size = min(int(spark.conf.get("spark.sql.shuffle.partitions")), source_bytes(frame) // _LEAST_BYTES_PER_TASK)
+    n_tasks, n_slots = max(spark.sparkContext.defaultParallelism, by_size), n_rows // n_shards + 1
+    task = F.expr(f"int((bigint(shard) * {n_slots} + slot) div {-(-n_slots * n_shards // n_tasks)})")
+    return _write_ranges(assigned.repartitionById(n_tasks, task), folder)

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from docintake.llm import jobs
-from docintake.llm.sharding import FeistelPermutation, assign_shards, write_shards
+from docintake.llm.sharding import FeistelPermutation, assign_shards, shuffle_into_shards, write_shards
 from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, quick, with_clashing_columns
 from tests.support.comparing import assert_rows, rows_of
 from tests.support.tables import frame, stored_rows
@@ -75,6 +75,24 @@ def test_every_row_gets_a_place_of_its_own(spark, tmp_path, order, rows):
     assert sorted(slot * 4 + shard for shard, slot in rows_of(assigned, "shard", "slot")) == list(range(len(rows)))
 
 
+@pytest.mark.parametrize("n_rows", [0, 2, 3000])
+def test_a_shuffle_permutes_each_row_once_and_writes_every_shard_in_order(spark, tmp_path, monkeypatch, n_rows):
+    permuted = spark.sparkContext.accumulator(0)
+
+    class Counting(FeistelPermutation):
+        def __call__(self, numbers):
+            permuted.add(len(numbers))
+            return super().__call__(numbers)
+
+    monkeypatch.setattr("docintake.llm.sharding.FeistelPermutation", Counting)
+    assert shuffle_into_shards(spark.range(n_rows), f"{tmp_path}/shards", 3, order=["id"]).count() == n_rows
+    assert permuted.value == n_rows
+    by_position = sorted(range(n_rows), key=lambda number: scalar_feistel(number, n_rows))
+    for shard in range(3):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        assert [own for file in files for own in pq.ParquetFile(file).read()["id"].to_pylist()] == by_position[shard::3]
+
+
 def test_a_filtered_table_needs_an_order(spark, data_dir):
     with pytest.raises(ValueError, match="gaps"):
         assign_shards(jobs.read_corpus_table(spark, data_dir, "documents").where("doc_id % 2 = 1"), 2)
