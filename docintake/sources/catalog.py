@@ -167,9 +167,17 @@ class Catalog:
         return Checked(not found["rows"], violations)
 
     def insert(self, table: str, rows: DataFrame, *, strict: bool = True) -> Checked:
-        """Append ``rows``, matched by column name. With ``strict``, one violation of a declared key refuses all."""
+        """Append ``rows``, matched by column name. With ``strict``, one violation of a declared key refuses all.
+
+        A null in a mandatory column always refuses all, and the violations are then those nulls. The rows are
+        computed only once, so what is stored is what was checked, even if their source changes meanwhile.
+        """
         stored = self.read(table)
-        offered = rows.select(stored.columns)
+        nulls = (F.when(F.isnull(name), name) for name in self.mandatory(table))
+        gaps = F.array_compact(F.array(*nulls).cast("array<string>"))
+        offered, found = materialize_and_measure(rows.select(stored.columns), gaps=F.sum(F.size(gaps)))
+        if found["gaps"]:
+            return Checked(False, offered.withColumn("column_name", F.explode(gaps)))
         is_sound, violations = self.check(offered, self.keys(table), stored)
         if accepted := is_sound or not strict:
             self._append(table, offered)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docintake.operators.rekeying import overwrite_referenced, set_aside
 from docintake.sources import descriptions
-from docintake.sources.catalog import Catalog, Key
+from docintake.sources.catalog import NOT_NULL, Catalog, Key
 from docintake.sources.registry import ADDRESS, CLIENT, COUNTRY, ENGAGEMENT, TABLES, Registry
 from tests.support.comparing import rows_of
 from tests.support.tables import frame
@@ -125,3 +125,13 @@ def test_statistics_follow_each_load_and_are_answered_without_the_files(spark, c
         file.write_bytes(b"unreadable")
     assert figures() == {"id": (1, 0, 2**63 - 1, 2**63 - 1), "boss": (1, 1, None, None), "code": (1, 0, None, None)}
     assert ("Location", f"file:{tmp_path}") in rows_of(descriptions.describe_schema(catalog))
+
+
+@pytest.mark.parametrize("strict", [True, False])
+def test_a_null_in_a_mandatory_column_refuses_the_whole_insert(spark, catalog, strict):
+    catalog.create_table("crew", STAFF, {NOT_NULL: "id,code"})
+    offered = frame(spark, STAFF, [(1, None, ""), (2, 1, None), (None, 2, None)])
+    accepted, violations = catalog.insert("crew", offered, strict=strict)
+    assert not accepted and catalog.read("crew").isEmpty()
+    assert rows_of(violations, "boss", "column_name") == [(1, "code"), (2, "code"), (2, "id")]
+    assert catalog.insert("crew", offered.where("id = 1"), strict=strict).accepted
