@@ -98,12 +98,17 @@ class OpenJson:
         return self.select(object=(path, "object")).lateralJoin(members).select("key", "value")
 
     def typed(self) -> DataFrame:
-        """A column for each top-level field, typed from all records. Where types disagree, it stays a VARIANT."""
+        """A column for each top-level field, typed from all records.
+
+        A field stays a VARIANT where types disagree, or where it is always an empty object, which Parquet could
+        not store as a struct. Numbers widen as in SQL, so one with an exponent makes doubles of the integers beside
+        it; :meth:`select` gives those exactly.
+        """
         [merged] = self.records().agg(F.schema_of_variant_agg("record")).first()
-        if not merged.startswith("OBJECT"):
+        if not merged.startswith("OBJECT") or merged == "OBJECT<>":
             return self.records().select()
-        spelling = {"OBJECT<": "STRUCT<", "VOID": "STRING"}
-        struct = re.sub(r"`[^`]*`|OBJECT<|VOID(?=[,>])", lambda word: spelling.get(word[0], word[0]), merged)
+        spelling = {"OBJECT<>": "VARIANT", "OBJECT<": "STRUCT<", "VOID": "STRING"}
+        struct = re.sub(r"`[^`]*`|OBJECT<>?|VOID(?=[,>])", lambda word: spelling.get(word[0], word[0]), merged)
         return self.records().select(F.inline(F.array(F.col("record").cast(struct))))
 
     def _of_kinds(self, *kinds: str) -> DataFrame:

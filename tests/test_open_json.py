@@ -68,6 +68,13 @@ def test_one_schema_is_inferred_from_all_records(spark, tmp_path):
     assert_rows(typed.select("id", "`the user`.tags"), [(1, None), (None, ["a"])])
 
 
+def test_empty_objects_do_not_keep_the_typed_table_from_being_stored(spark, tmp_path):
+    lines = ['{"id": 1, "extra": {}, "user": {"links": [{}]}}', "{}"]
+    load(spark, tmp_path, lines).typed().write.parquet(f"{tmp_path}/typed")
+    stored = spark.read.parquet(f"{tmp_path}/typed").selectExpr("id", "to_json(extra)", "to_json(user)")
+    assert_rows(stored, [(1, "{}", '{"links":[{}]}'), (None, None, None)])
+
+
 def test_records_too_deep_or_too_long_for_a_variant_are_profiled_whole(spark, tmp_path):
     lines = ['{"id": 7, "a": ' + "[" * depth + "3" + "]" * depth + "}" for depth in (900, 1500)]
     table = load(spark, tmp_path, [*lines, '{"huge": ' + "9" * 5000 + "}"])
