@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from docintake import cli
+from docintake.sources.exports import FileExport
 from docintake.sources.registry import Registry
 from docintake.sources.tables import table_path
 from tests.support import pictures
@@ -93,6 +94,19 @@ def test_ingest_announced(run, inbox, tmp_path):
     assert rows_of(run("ingest-announced", tmp_path / "manifests", inbox, *targets)) == [("stored", 1)]
 
 
+def test_ingest_announced_with_a_sweep(run, inbox, tmp_path):
+    land(inbox, "a.jpg")
+    folders = (tmp_path / "manifests", inbox, *(tmp_path / name for name in ("table", "ledger", "progress")))
+    assert rows_of(run("ingest-announced", *folders, "--sweep")) == [("stored", 1)]
+
+
+def test_audit_export(spark, run, inbox):
+    files = frame(spark, "stored_path string, content binary", [("a", b""), ("b", b"")])
+    FileExport(spark, str(inbox)).publish(files, "stored_path")
+    land(inbox, "b")
+    assert rows_of(run("audit-export", inbox), "stored_path", "status") == [("b", "altered")]
+
+
 def test_load_json(run, inbox, tmp_path):
     (inbox / "records.jsonl").write_text('{"a": [4]}')
     assert rows_of(run("load-json", tmp_path / "table", inbox), "path") == [("$",), ("$.a",), ("$.a[]",)]
