@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, islice
+from contextlib import AbstractContextManager
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from docintake.session import preferring
+
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 _MAX_BATCH_BYTES = 8 << 20
 _MAX_BATCH_ROWS = 10_000
 _MAX_MODEL_BYTES = 512 << 20
@@ -36,13 +40,36 @@ class SharedModel:
         return slot["model"]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let jobs that run in this block send Python about a megabyte at a time, unless the caller chose a size.
+
+    Spark's own batches grow with the partition, up to 10,000 rows or 64 MB, and every Python stage of every
+    running task holds some of them. A row that is larger than a batch still arrives whole.
+    """
+    return preferring(spark, _SMALL_BATCHES)
+
+
+def _whole_groups(batches: Iterable[Sequence[pa.Array]], together: int) -> Iterator[Sequence[pa.Array]]:
+    """The columns of each batch, with the rows that do not fill a group of ``together`` moved on to the next."""
+    left_over = []
+    for columns in batches:
+        if left_over:
+            columns = [pa.concat_arrays(parts) for parts in zip(left_over, columns)]
+        n_rows = len(columns[0])
+        end = n_rows - n_rows % (together or 1)
+        left_over = [column[end:] for column in columns] if end < n_rows else []
+        if end:
+            yield [column[:end] for column in columns]
+    if left_over:
+        yield left_over
+
+
 def _results(function: Callable, columns: Sequence[pa.Array], together: int) -> Iterator:
     """One result per row. With ``together``, ``function`` takes lists of that many values and answers for each."""
-    values = [column.to_pylist() for column in columns]
-    if not together:
-        return map(function, *values)
-    starts = range(0, len(values[0]), together)
-    return chain.from_iterable(function(*(column[at : at + together] for column in values)) for at in starts)
+    step = together or _PORTION
+    for at in range(0, len(columns[0]), step):
+        values = [column[at : at + step].to_pylist() for column in columns]
+        yield from function(*values) if together else map(function, *values)
 
 
 def batched_udf(function: Callable, returns: str, together: int = 0) -> Callable[..., Column]:
@@ -60,9 +87,15 @@ def batched_udf(function: Callable, returns: str, together: int = 0) -> Callable
         portions = (list(islice(results, _PORTION)) for _ in range(0, len(columns[0]) + 1, _PORTION))
         return pa.concat_arrays([pa.array(portion, arrow_type) for portion in portions])
 
-    apply.__name__ = function.__name__
+    def apply_to_groups(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        # Spark passes a single argument without a tuple around it.
+        arguments = (batch if isinstance(batch, tuple) else (batch,) for batch in batches)
+        return (apply(*columns) for columns in _whole_groups(arguments, together))
+
+    udf = apply_to_groups if together else apply
+    udf.__name__ = function.__name__
     # Without the mark, Spark would repeat the call inside every filter on its result.
-    return F.arrow_udf(apply, spark_type).asNondeterministic()
+    return F.arrow_udf(udf, spark_type).asNondeterministic()
 
 
 def expand_rows(
@@ -85,24 +118,24 @@ def expand_rows(
     schema = StructType([*(frame.schema[name] for name in keep), *added])
     names, n_kept = schema.names, len(keep)
 
-    def output(batch: pa.RecordBatch, sources: list[int], rows: list[tuple]) -> pa.RecordBatch:
+    def output(columns: Sequence[pa.Array], sources: list[int], rows: list[tuple]) -> pa.RecordBatch:
         positions = pa.array(sources, pa.int32())
-        kept = [column.take(positions) for column in batch.columns[:n_kept]]
+        kept = [column.take(positions) for column in columns[:n_kept]]
         return pa.RecordBatch.from_arrays([*kept, *map(pa.array, zip(*rows), added_types)], names)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for columns in _whole_groups((batch.columns for batch in batches), together):
             sources, rows, size = [], [], 0
-            for source, produced in enumerate(_results(function, batch.columns[n_kept:], together)):
+            for source, produced in enumerate(_results(function, columns[n_kept:], together)):
                 for row in produced:
                     sources.append(source)
                     rows.append(row)
                     size += sum(len(value) for value in row if isinstance(value, (bytes, str)))
                     if size >= _MAX_BATCH_BYTES or len(rows) >= _MAX_BATCH_ROWS:
-                        yield output(batch, sources, rows)
+                        yield output(columns, sources, rows)
                         sources, rows, size = [], [], 0
             if rows:
-                yield output(batch, sources, rows)
+                yield output(columns, sources, rows)
 
     expand.__name__ = function.__name__
     columns = (F.col(argument) if isinstance(argument, str) else argument for argument in arguments)

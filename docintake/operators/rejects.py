@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from docintake.operators.arrow_stages import small_batches
 from docintake.session import materialize_and_measure, new_folder
 
 _LOG = logging.getLogger("docintake")
@@ -28,7 +29,8 @@ def report(rejects: DataFrame, folder: str | None = None) -> int:
 
 def set_aside(frame: DataFrame, folder: str | None = None, reason: str = "error") -> DataFrame:
     """Compute ``frame`` once, :func:`report` the rows that have a ``reason``, and give the others without it."""
-    stored, count = materialize_and_measure(frame, rejects=F.count(reason))
+    with small_batches(frame.sparkSession):
+        stored, count = materialize_and_measure(frame, rejects=F.count(reason))
     if folder or count["rejects"]:
         report(stored.where(F.isnotnull(reason)), folder)
     return stored.where(F.isnull(reason)).drop(reason)

@@ -20,6 +20,7 @@ from docintake.models.glyphs import GlyphReader
 from docintake.models.interfaces import CellReader, Detector, EncoderDecoder
 from docintake.models.ruled import InkRegionDetector, RuleLineStructure
 from docintake.operators import detections, extraction, grid, images, overlays, string_tables
+from docintake.operators.arrow_stages import small_batches
 from docintake.operators.grid import TABLE_KEY
 from docintake.operators.rejects import report, set_aside
 from docintake.operators.skew import spread
@@ -157,7 +158,8 @@ def draw_detection_overlays(
     """Store in the new ``table`` each page and each padded table with its boxes outlined, and list the pictures."""
     inputs = (read_table(spark, data_dir, name) for name in ("image_files", "page_predictions", "structure_boxes"))
     drawn = overlays.draw_overlays(*inputs, settings)
-    pictures = write_and_read(drawn, table or new_folder(spark, "overlays"), compression="zstd")
+    with small_batches(spark):
+        pictures = write_and_read(drawn, table or new_folder(spark, "overlays"), compression="zstd")
     report(pictures.dropna(subset="error").select("image_id", "error"), rejects)
     listed = pictures.where("error IS NULL AND coalesce(piece, 0) = 0")
     return listed.select(*TABLE_KEY, "width", "height", F.size("captions").alias("n_boxes"), "rgb_sha256")
