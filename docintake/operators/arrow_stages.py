@@ -127,10 +127,14 @@ def expand_rows(
         for columns in _whole_groups((batch.columns for batch in batches), together):
             sources, rows, size = [], [], 0
             for source, produced in enumerate(_results(function, columns[n_kept:], together)):
-                for row in produced:
+                repeated = 0
+                for place, row in enumerate(produced):
+                    # Each further row of a source is another copy of its kept columns, which may outweigh the new ones.
+                    if place == 1:
+                        repeated = sum(column.slice(source, 1).nbytes for column in columns[:n_kept])
                     sources.append(source)
                     rows.append(row)
-                    size += sum(len(value) for value in row if isinstance(value, (bytes, str)))
+                    size += repeated + sum(len(value) for value in row if isinstance(value, (bytes, str)))
                     if size >= _MAX_BATCH_BYTES or len(rows) >= _MAX_BATCH_ROWS:
                         yield output(columns, sources, rows)
                         sources, rows, size = [], [], 0

@@ -15,6 +15,7 @@ from tests.support.comparing import assert_rows, rows_of
 from tests.support.tables import at, image_file, write_tables
 
 MB = 1 << 20
+COLUMN, ROW = 1, 2
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Light noise has no ink and hardly compresses, so a hundred such pages weigh several megabytes.
 NOISE = np.random.default_rng(0).integers(128, 256, (100, 200, 3), np.uint8)
@@ -43,11 +44,12 @@ def batch_bytes(spark, monkeypatch):
     return sizes
 
 
-def noisy_pages(folder, image_ids, **tables):
-    """Input tables in which each page is one detected table."""
+def noisy_pages(folder, image_ids, n_tables=1, **tables):
+    """Input tables in which each whole page is detected as a table ``n_tables`` times."""
     content = pictures.png(NOISE)
     files = [image_file(image_id, f"scans/{image_id}", content) for image_id in image_ids]
-    found = [(image_id, 200, 100, [[9.0, 0.0, 0.0]], [[0.5, 0.5, 1.0, 1.0]], at()) for image_id in image_ids]
+    slots = [[9.0, 0.0, 0.0]] * n_tables, [[0.5, 0.5, 1.0, 1.0]] * n_tables
+    found = [(image_id, 200, 100, *slots, at()) for image_id in image_ids]
     return write_tables(folder, image_files=files, page_predictions=found, **tables)
 
 
@@ -63,6 +65,27 @@ def test_tables_are_cropped_from_a_few_pages_at_a_time(spark, tmp_path, image_id
     assert BATCH_BYTES not in spark.conf.getAll
 
 
+def check_cell_crops(spark, folder, image_ids, n_tables, n_rows):
+    """Crop tables of one column and ``n_rows`` rows of two pixels, and compare every cell."""
+    keys = [(image_id, table_idx) for image_id in image_ids for table_idx in range(n_tables)]
+    rows = [(ROW, 0.9, 50, 50 + 2 * row, 250, 52 + 2 * row) for row in range(n_rows)]
+    bands = list(enumerate([(COLUMN, 0.9, 50, 50, 250, 150), *rows]))
+    boxes = [(*key, det_idx, *band) for key in keys for det_idx, band in bands]
+    crops = pages.crop_cells(spark, noisy_pages(folder, image_ids, n_tables, structure_boxes=boxes))
+    cells = [(row, 0, 200, 2, 0, digest(NOISE[2 * row : 2 * row + 2])) for row in range(n_rows)]
+    assert_rows(crops, [(*key, *cell) for key in keys for cell in cells])
+
+
+def test_cells_are_cropped_from_a_few_pages_at_a_time(spark, tmp_path, image_ids, batch_bytes):
+    check_cell_crops(spark, tmp_path, image_ids, n_tables=1, n_rows=2)
+    assert max(batch_bytes.value) < 2 * MB
+
+
+def test_the_bands_that_each_table_of_a_crowded_page_repeats_leave_in_several_batches(spark, tmp_path, batch_bytes):
+    check_cell_crops(spark, tmp_path, [1], n_tables=100, n_rows=50)
+    assert max(batch_bytes.value) < 9 * MB
+
+
 def test_the_callers_batch_size_is_kept(spark, with_settings):
     with_settings({BATCH_BYTES: "32m"})
     with small_batches(spark):
