@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docintake.models import stored
 from docintake.operators import extraction, onboarding, rekeying
+from docintake.operators.arrow_stages import small_batches
 from docintake.operators.frames import literal_frame
 from docintake.operators.images import catalog_images, missing_files
 from docintake.operators.mail import ingest_attachments
@@ -249,7 +250,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
     result = args.action(get_session(), args)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    with small_batches(result.sparkSession):
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docintake.functions.paths import SCANS_FOLDER
 from docintake.models.interfaces import CellReader, Detector
+from docintake.operators.arrow_stages import small_batches
 from docintake.operators.extraction import extract_tables
 from docintake.operators.skew import join_lookup, keep_ids
 from docintake.operators.string_tables import count_cells
@@ -72,7 +73,9 @@ class Submissions:
         matched = join_lookup(arrived, routes, ["engagement_id"], "left", spread_by=["image_id"])
         routed = materialize(matched.select("image_id", "client_id", "doc_class", turned_away.alias("outcome")))
         pages = keep_ids(files.select("image_id", "content"), routed.where("outcome IS NULL").select("image_id"))
-        found = materialize(count_cells(extract_tables(pages, *models, settings)))
+        # A stream has a session of its own, so the setting has to go on that of the batch.
+        with small_batches(files.sparkSession):
+            found = materialize(count_cells(extract_tables(pages, *models, settings)))
 
         clients = routed.select("image_id", "client_id")
         self._tables.load(found.where("error IS NULL").drop("error").join(clients, "image_id"), name)

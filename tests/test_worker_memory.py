@@ -8,11 +8,16 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
+from docintake.models.glyphs import GlyphReader
+from docintake.models.ruled import InkRegionDetector, RuleLineStructure
 from docintake.operators.arrow_stages import batched_udf, expand_rows, small_batches
 from docintake.plans import pages
+from docintake.settings import DEFAULTS
+from docintake.streaming.running import stream_table
+from docintake.streaming.submissions import Submissions
 from tests.support import pictures
 from tests.support.comparing import assert_rows, rows_of
-from tests.support.tables import at, image_file, write_tables
+from tests.support.tables import at, frame, image_file, write_tables
 
 MB = 1 << 20
 COLUMN, ROW = 1, 2
@@ -86,6 +91,20 @@ def test_the_bands_that_each_table_of_a_crowded_page_repeats_leave_in_several_ba
     assert max(batch_bytes.value) < 9 * MB
 
 
+def test_submissions_are_extracted_a_few_pages_at_a_time(spark, tmp_path, batch_bytes):
+    font, page = pictures.made_up_font("ab"), NOISE[..., 0].copy()
+    pictures.draw_table(page, 1, 1, [["a", "b"], ["ab", ""]], font)
+    content, models = pictures.png(page), (InkRegionDetector(), RuleLineStructure(DEFAULTS.padding), GlyphReader(font))
+    files = [image_file(image_id, f"scans/{image_id}", content, engagement_id=1) for image_id in range(300)]
+    frame(spark, "image_files", files).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    engagements = frame(spark, "client_engagement", [(0, 1, "name", 70, None, "TABLES")])
+
+    desk = Submissions(spark, f"{tmp_path}/tables", f"{tmp_path}/ledger", f"{tmp_path}/progress")
+    desk.run(stream_table(spark, f"{tmp_path}/feed", "image_files"), engagements, models)
+    assert_rows(desk.ledger(), [(image_id, 70, "TABLES", "extracted", 1, 2, 1, None) for image_id in range(300)])
+    assert max(batch_bytes.value) < 2 * MB
+
+
 def test_the_callers_batch_size_is_kept(spark, with_settings):
     with_settings({BATCH_BYTES: "32m"})
     with small_batches(spark):
