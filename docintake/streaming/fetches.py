track_failed_fetches: follow messages without a Python call for each

Symptom: FetchTracker spent milliseconds on every message, and each run needed a second, empty batch to fire its timers.
Evidence: On 16 MB of fetches (31,620 messages), the applyInPandasWithState stage took 269 of 294 task seconds, only 8 of them JVM CPU. The rest went to Python, which built pandas frames for one message at a time.
Fix: Spark's dropDuplicates now remembers first tries and first successes, the ledger adds up each batch's counts, and a small table lists the messages that wait. An overdue report now comes in the batch that passes its deadline, not the next. The saved state has a new layout, so a tracker must start in a new folder.
Effect: at 1 GB of input CPU 2347 -> 928 s, shuffle 0.29 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.13 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 35 -> 36 MB; at 6 GB of input CPU 9873 -> 1241 s, shuffle 1.68 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 6.19 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 38 -> 42 MB; with hot keys, at 1 GB of input CPU 2104 -> 927 s, shuffle 0.24 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -4,47 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from docintake.operators.mail import MESSAGE_KEY
 from docintake.operators.skew import latest_rows
-from docintake.session import materialize, preferring
+from docintake.session import materialize_and_measure, preferring
 from docintake.sources.stored import AppendTable, MergeTable
 from docintake.streaming import running
 
-# Times are microseconds since 1970. This one stands for "not yet", as pandas has no null among integers.
+# Times are microseconds since 1970. This one stands for "not yet", and sorts after every real time.
 _NEVER = 2**63 - 1
-_STATE = "first_tried bigint, obtained bigint, n_failed bigint, reported boolean, revision bigint"
-_CHANGE = f"mailbox string, message_uid bigint, {_STATE}, is_due boolean, fetch_id bigint, raw binary"
-_CHANGE_COLUMNS = pd.Index([column.split()[0] for column in _CHANGE.split(",")])
 
 
 class FetchTracker:
     """Keeps the obtained messages, the overdue reports, a ledger and its progress below ``path``.
 
-    The stream's state holds a few numbers per message, on disk, so a batch never reads the history. Its
-    clock is the latest ``fetched_at`` seen, less ``patience``. That clock only fires timers: a fetch from
-    any earlier time still counts, and corrects the ledger.
+    The stream's state says, on disk, which messages have been tried and which obtained. A batch adds its
+    counts to the ledger without reading it, and looks for overdue messages only among those that had to wait.
+    Its clock is the latest ``fetched_at`` seen, less ``patience``. That clock only says what is due: a fetch
+    from any earlier time still counts, and corrects the ledger.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, deadline: timedelta = timedelta(hours=24), patience: str = "0 seconds"
     ) -> None:
         self._messages, self._reports = AppendTable(spark, f"{path}/messages"), AppendTable(spark, f"{path}/overdue")
-        self._ledger = MergeTable(spark, f"{path}/ledger", lambda rows: latest_rows(rows, MESSAGE_KEY, ["revision"]))
+        self._ledger = MergeTable(spark, f"{path}/ledger", _add_up)
+        self._waits = MergeTable(
+            spark, f"{path}/waits", lambda rows: latest_rows(rows, MESSAGE_KEY, ["has_ended", "failures_so_far"])
+        )
         self._progress, self._deadline, self._patience = f"{path}/progress", deadline // timedelta.resolution, patience
 
     def run(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of fetches. One has failed if its ``raw`` is null."""
-        time, has_failed = F.unix_micros("fetched_at"), F.isnull("raw")
+        time, has_failed = F.coalesce(F.unix_micros("fetched_at"), F.lit(_NEVER)), F.isnull("raw")
         attempts = fetches.select(
             *MESSAGE_KEY,
             "fetch_id",
@@ -53,14 +51,15 @@ class FetchTracker:
             F.when(has_failed, _NEVER).otherwise(time).alias("obtained"),
             has_failed.cast("long").alias("n_failed"),
         )
-        # Spark drops rows behind the watermark. It is therefore taken on a side branch that lets no row through.
-        clock = fetches.select("fetched_at").withWatermark("fetched_at", self._patience).where(time == _NEVER)
-        events = clock.unionByName(attempts.mapInArrow(_one_row_per_message, attempts.schema), allowMissingColumns=True)
-        changes = events.groupBy(*MESSAGE_KEY).applyInPandasWithState(
-            partial(_follow, self._deadline), _CHANGE, _STATE, "update", GroupStateTimeout.EventTimeTimeout
+        arrivals, outcomes = (
+            rows.mapInArrow(_one_row_per_message, rows.schema) for rows in (attempts, attempts.drop("raw"))
         )
+        steps = F.when(F.col("obtained") == _NEVER, F.lit(["tried"])).otherwise(F.lit(["tried", "obtained"]))
+        firsts = outcomes.select(*MESSAGE_KEY, F.explode(steps).alias("first_time")).dropDuplicates()
+        clock = fetches.agg(F.unix_millis(F.max("fetched_at") - F.lit(self._patience).cast("interval")).alias("clock"))
+        events = arrivals.unionByName(firsts, allowMissingColumns=True).unionByName(clock, allowMissingColumns=True)
         with preferring(fetches.sparkSession, running.STATE_ON_DISK):
-            return running.run_batches(changes, self._store, self._progress, every)
+            return running.run_batches(events, self._store, self._progress, every)
 
     def messages(self) -> DataFrame:
         """Each obtained message once, with the ``fetch_id`` and ``raw`` of the first success to arrive."""
@@ -76,26 +75,40 @@ class FetchTracker:
         The status is ``overdue`` without any success, ``direct`` if the first try brought the message,
         ``recovered`` if one within the deadline did, and else ``late``.
         """
-        return self._ledger.read().drop("revision")
-
-    def _store(self, batch: DataFrame, name: str) -> None:
-        # The batch is computed once and in full, even for a replay, as only that advances the state.
-        changes, wait = materialize(batch), F.col("obtained") - F.col("first_tried")
+        wait = F.col("obtained") - F.col("first_tried")
         status = F.when(F.col("obtained") == _NEVER, "overdue").when(wait == 0, "direct")
-        entry = [
+        return self._ledger.read().select(
             *MESSAGE_KEY,
             status.when(wait <= self._deadline, "recovered").otherwise("late").alias("status"),
             F.timestamp_micros("first_tried").alias("first_tried_at"),
             F.timestamp_micros(F.nullif("obtained", F.lit(_NEVER))).alias("obtained_at"),
             "n_failed",
-        ]
-        self._messages.load(changes.dropna(subset="raw").select(*MESSAGE_KEY, "fetch_id", "raw"), name)
-        self._reports.load(changes.where("is_due").select(*entry).drop("status", "obtained_at"), name)
-        self._ledger.load(changes.select(*entry, "reported", "revision"), name)
+            "reported",
+        )
+
+    def _store(self, batch: DataFrame, name: str) -> None:
+        events = batch.withColumn("failures_so_far", F.lit(None).cast("long"))
+        if self._waits.n_loads():
+            waiting = self._waits.read().where("NOT has_ended").drop("has_ended")
+            events = events.unionByName(waiting, allowMissingColumns=True)
+        # The batch is computed once and in full, even for a replay, as only that advances the state.
+        followed, seen = materialize_and_measure(_follow(events), clock=F.max("clock"))
+        is_past_deadline = F.col("first_tried") < F.lit(seen["clock"]).cast("long") * 1000 - self._deadline
+        is_due = F.col("is_waiting") & F.coalesce(is_past_deadline, F.lit(False))
+        changes = followed.withColumn("reported", is_due).where("was_fetched OR reported")
+        report = F.timestamp_micros("first_tried").alias("first_tried_at"), F.col("failures_so_far").alias("n_failed")
+        has_ended = F.expr("reported OR NOT is_waiting AS has_ended")
+        waits = changes.where("was_waiting OR (is_waiting AND NOT reported)")
+
+        self._messages.load(changes.dropna(subset="delivery").select(*MESSAGE_KEY, "delivery.*"), name)
+        self._reports.load(changes.where("reported").select(*MESSAGE_KEY, *report), name)
+        self._ledger.load(changes.select(*MESSAGE_KEY, "first_tried", "obtained", "n_failed", "reported"), name)
+        # This comes last, so that a replay with anything left to store finds the same messages waiting.
+        self._waits.load(waits.select(*MESSAGE_KEY, "first_tried", "failures_so_far", has_ended), name)
 
 
 def _one_row_per_message(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum up before the shuffle, so that a message stuck in redelivery cannot flood the task that has its state."""
+    """Sum up before the shuffle, so that a message stuck in redelivery cannot flood the task that follows it."""
     for batch in batches:
         rows = pa.table(batch).sort_by([("obtained", "ascending"), ("fetch_id", "ascending")])
         messages = rows.append_column("row", [np.arange(len(rows))]).group_by(list(MESSAGE_KEY), use_threads=False)
@@ -105,20 +118,36 @@ def _one_row_per_message(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield from pa.table(firsts | summed).to_batches()
 
 
-def _follow(deadline: int, key: tuple, attempts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in one message's new ``attempts``, which are none if its timer has fired, and give its changed row."""
-    first_tried, obtained, n_failed, reported, revision = state.getOption or (_NEVER, _NEVER, 0, False, 0)
-    was_missing, delivery = obtained == _NEVER, (0, None)
-    for rows in attempts:
-        columns = (rows[name].tolist() for name in ("first_tried", "obtained", "n_failed", "fetch_id", "raw"))
-        for tried, succeeded, failures, *message in zip(*columns):
-            if was_missing and succeeded < obtained:
-                delivery = message
-            first_tried, obtained, n_failed = min(first_tried, tried), min(obtained, succeeded), n_failed + failures
-
-    is_waiting, due_ms = obtained == _NEVER and not reported, max((first_tried + deadline) // 1000, 1)
-    is_due = is_waiting and due_ms < state.getCurrentWatermarkMs()
-    state.update(current := (first_tried, obtained, n_failed, reported or is_due, revision + 1))
-    if is_waiting and not is_due:
-        state.setTimeoutTimestamp(due_ms)
-    yield pd.DataFrame([(*key, *current, is_due, *delivery)], columns=_CHANGE_COLUMNS, dtype=object)
+def _follow(events: DataFrame) -> DataFrame:
+    """One row per message that was fetched in this batch or is waiting, with the ``delivery`` of its first success.
+
+    ``obtained`` and ``n_failed`` are this batch's. A message waits from its first try until it is obtained or
+    reported, and ``failures_so_far`` covers all that time. The ``clock`` passes through, in a row without a key.
+    """
+    is_new, is_newly_obtained = (F.count_if(F.col("first_time") == step) > 0 for step in ("tried", "obtained"))
+    obtained, n_failed = F.coalesce(F.min("obtained"), F.lit(_NEVER)), F.zeroifnull(F.sum("n_failed"))
+    first_success = F.min_by(F.struct("fetch_id", "raw"), F.when(F.isnotnull("raw"), F.struct("obtained", "fetch_id")))
+    was_waiting = F.count("failures_so_far") > 0
+    # The rows are summed up already, so shuffling first saves sorting the mail on both sides of the shuffle.
+    messages = events.repartition(*MESSAGE_KEY).groupBy(*MESSAGE_KEY)
+    return messages.agg(
+        F.min("first_tried").alias("first_tried"),
+        obtained.alias("obtained"),
+        n_failed.alias("n_failed"),
+        (F.zeroifnull(F.max("failures_so_far")) + n_failed).alias("failures_so_far"),
+        (F.count("n_failed") > 0).alias("was_fetched"),
+        was_waiting.alias("was_waiting"),
+        ((is_new | was_waiting) & (obtained == _NEVER)).alias("is_waiting"),
+        F.when(is_newly_obtained, first_success).alias("delivery"),
+        F.max("clock").alias("clock"),
+    )
+
+
+def _add_up(entries: DataFrame) -> DataFrame:
+    """One ledger entry per message, from those of any batches."""
+    return entries.groupBy(*MESSAGE_KEY).agg(
+        F.min("first_tried").alias("first_tried"),
+        F.min("obtained").alias("obtained"),
+        F.sum("n_failed").alias("n_failed"),
+        F.bool_or("reported").alias("reported"),
+    )

@@ -51,3 +51,37 @@ def test_each_message_is_handed_on_once_or_reported_and_late_fetches_correct_the
         ("b", 1, "recovered", 5, 23, 1, False),
     ]
     assert_rows(tracker.ledger(), [(*entry[:3], *map(hour, entry[3:5]), *entry[5:]) for entry in entries])
+
+
+def deliver(spark, folder, *fetches, **options):
+    rows = [(fetch_id, box, uid, "Sent", True, hour(hours), raw) for fetch_id, box, uid, hours, raw in fetches]
+    frame(spark, "mail_fetches", rows).coalesce(2).write.parquet(f"{folder}/feed", mode="append")
+    tracker = FetchTracker(spark, str(folder), **options)
+    return tracker, tracker.run(stream_table(spark, f"{folder}/feed", "mail_fetches"))
+
+
+def test_null_keys_repeated_rows_and_fetches_without_a_time(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "2"})
+    repeated = [(1, None, None, 0, None), (2, None, 1, 0, b"one"), (3, "a", None, 0, None)] * 2
+    deliver(spark, tmp_path, *repeated, (4, "a", 1, None, b"undated"), (5, "a", 2, 30, None), patience="2 hours")
+    later = [(6, None, None, 31, None), (7, None, 1, -1, b"earlier"), (8, "a", None, 40, b"late"), (9, "a", 1, 55, b"")]
+    tracker, _ = deliver(spark, tmp_path, *later, patience="2 hours")
+
+    assert_rows(tracker.messages(), [(None, 1, 2, b"one"), ("a", None, 8, b"late"), ("a", 1, 9, b"")])
+    assert_rows(tracker.reports(), [(None, None, hour(0), 2), ("a", None, hour(0), 2)])
+    entries = [
+        (None, None, "overdue", 0, None, 3, True),
+        (None, 1, "direct", -1, -1, 0, False),
+        ("a", None, "late", 0, 40, 2, True),
+        ("a", 1, "direct", 55, 55, 0, False),
+        ("a", 2, "overdue", 30, None, 1, False),
+    ]
+    assert_rows(tracker.ledger(), [(*entry[:3], *map(hour, entry[3:5]), *entry[5:]) for entry in entries])
+
+
+def test_no_state_is_kept_in_python_and_a_report_needs_no_extra_batch(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "2"})
+    tracker, query = deliver(spark, tmp_path, (1, "a", 1, 0, None), (2, "a", 2, 25, b"two"))
+    assert rows_of(tracker.reports(), "message_uid") == [(1,)]
+    [batch] = query.recentProgress
+    assert {operator.operatorName for operator in batch.stateOperators} == {"dedupe", "stateStoreSave"}
