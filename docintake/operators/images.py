draw_detection_overlays: paint each picture once, and row by row

Symptom: Drawing outlines took several times the CPU of decoding and hashing the pages.
Evidence: The drawing stage took 125 of 138 task seconds, mostly in Python. In a profile, half of that was painting: each box clipped all earlier patches again, each PNG picture was painted once for its digest and again for its bytes, and NumPy spread gray levels and colours three bytes at a time.
Fix: A frame clips only its own bars, a picture of one piece is hashed from the bytes that get stored, and fills are copied by row or channel. The stored pictures are the same.
Effect: at 1 GB of input CPU 1072 -> 755 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 72 -> 48 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5051 -> 3627 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 132 -> 90 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 1139 -> 823 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 79 -> 50 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -48,8 +48,10 @@ def raster_rows(picture: Cutout, image_format: str, with_rgb: bool = True) -> It
     """
     if not has_int_size(picture):
         return iter([(None,) * 5])
-    described = picture.width, picture.height, picture.digest() if image_format == "png" else None
-    return ((*described, *piece) for piece in enumerate(picture.pieces() if with_rgb else [None]))
+    # A larger picture is painted twice, for its digest and for its rows, so that it is never held whole.
+    painted = list(picture.pieces()) if with_rgb and picture.is_one_piece() else []
+    described = picture.width, picture.height, picture.digest(painted) if image_format == "png" else None
+    return ((*described, *piece) for piece in enumerate((painted or picture.pieces()) if with_rgb else [None]))
 
 
 def _decoded_rows(page: Page, with_rgb: bool) -> Iterator[tuple]:

@@ -59,8 +59,10 @@ class Cutout(NamedTuple):
         right, bottom = max(xmax - sides.right, left), max(ymax - sides.bottom, top)
         bars = [(xmin, ymin, xmax, top), (xmin, bottom, xmax, ymax)]
         bars += [(xmin, top, left, bottom), (right, top, xmax, bottom)]
-        painted = (*self.patches, *((*bar, colour) for bar in bars if bar[0] < bar[2] and bar[1] < bar[3]))
-        return self._replace(patches=painted).crop(0, 0, self.width, self.height)
+        painted = tuple((*bar, colour) for bar in bars if bar[0] < bar[2] and bar[1] < bar[3])
+        # Only the new bars can reach past the edges.
+        frame = Cutout(self.width, self.height, painted).crop(0, 0, self.width, self.height)
+        return Cutout(frame.width, frame.height, self.patches + frame.patches)
 
     def pad(self, border: Margins) -> Cutout:
         """This cutout inside a white border."""
@@ -88,9 +90,13 @@ class Cutout(NamedTuple):
         fills = [rasters.distinct_channels(patch[-1]) for patch in self.patches]
         canvas = np.zeros((self.height, self.width, max((fill.shape[2] for fill in fills), default=1)), np.uint8)
         for (left, top, right, bottom, _), fill in zip(self.patches, fills):
-            canvas[top:bottom, left:right] = fill
+            rasters.paint(canvas[top:bottom, left:right], fill)
         return rasters.as_rgb(canvas)
 
+    def is_one_piece(self) -> bool:
+        """Whether all pixels fit into one of the :meth:`pieces`."""
+        return self.width * self.height <= _PIXELS_PER_PIECE
+
     def pieces(self) -> Iterator[bytes]:
         """The RGB bytes, rows top down, in one or more pieces of at most 48 MiB."""
         across = min(max(self.width, 1), _PIXELS_PER_PIECE)
@@ -100,10 +106,10 @@ class Cutout(NamedTuple):
                 piece = self.crop(left, top, min(left + across, self.width), min(top + down, self.height))
                 yield rasters.to_bytes(piece.raster())
 
-    def digest(self) -> str:
-        """The SHA-256 of the RGB bytes."""
+    def digest(self, painted: Sequence[bytes] = ()) -> str:
+        """The SHA-256 of the RGB bytes. A caller that holds all :meth:`pieces` already passes them as ``painted``."""
         digest = hashlib.sha256()
-        for piece in self.pieces():
+        for piece in painted or self.pieces():
             digest.update(piece)
         return digest.hexdigest()
 

@@ -50,6 +50,18 @@ def distinct_channels(raster: np.ndarray) -> np.ndarray:
     return raster if raster.strides[2] else raster[..., :1]
 
 
+def paint(area: np.ndarray, fill: np.ndarray) -> None:
+    """Set ``area`` to ``fill``, which has its size or is one pixel, and has its channels or just one."""
+    # Left to itself, NumPy would spread a gray level or a colour pixel by pixel, in loops of three bytes.
+    if fill.shape == area.shape or fill.size == 1:
+        area[:] = fill
+    elif fill.shape[2] == 1:
+        for channel in range(3):
+            area[..., channel] = fill[..., 0]
+    else:
+        area[:] = fill.repeat(area.shape[1], axis=1)
+
+
 def to_bytes(raster: np.ndarray) -> bytes:
     """The rows top down, with the bytes R, G and B per pixel."""
     if raster.strides[1:] == (3, 1):

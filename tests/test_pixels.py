@@ -1,5 +1,6 @@
 """Decoding, cropping and resizing single images, and the stand-in models that look at them."""
 
+import hashlib
 import pickle
 import sys
 import types
@@ -13,6 +14,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from docintake.models.glyphs import GlyphReader
 from docintake.models.ruled import region_boxes
+from docintake.operators.images import raster_rows
 from docintake.pixels import cutouts, rasters
 from docintake.pixels.cutouts import Cutout
 from docintake.pixels.decoding import Decoder, image_size
@@ -142,6 +144,34 @@ def test_crop_and_pad_match_their_definition(box, channels):
     assert (padded.width, padded.height, padded.count_ink(), padded.digest()) == tuple(brute_force.summary(expected))
 
 
+@quick
+@given(st.lists(st.tuples(*[st.integers(-4, 14)] * 4), max_size=5), st.sampled_from([1, 3]))
+def test_frames_match_their_definition_also_if_empty_repeated_or_outside(boxes, channels):
+    raster = rasters.as_rgb(noise(8, 11, channels).astype(np.uint8))
+    picture, expected, (y, x) = Cutout.of(raster), raster.copy(), np.ogrid[:8, :11]
+    for place, (xmin, ymin, xmax, ymax) in enumerate(boxes * 2):
+        colour = np.uint8([[[place, 100, 200]]])
+        picture = picture.framed((xmin, ymin, xmax, ymax), Margins(2, 2, 2, 2), colour)
+        depth = np.minimum(np.minimum(x - xmin, xmax - 1 - x), np.minimum(y - ymin, ymax - 1 - y))
+        expected[(depth >= 0) & (depth < 2)] = colour[0, 0]
+    assert list(raster_rows(picture, "png")) == [(11, 8, hashlib.sha256(expected).hexdigest(), 0, expected.tobytes())]
+
+
+def test_a_picture_without_pixels_takes_no_frame():
+    picture = Cutout().framed((0, 0, 5, 5), Margins(1, 1, 1, 1), np.uint8([[[1, 2, 3]]]))
+    assert list(raster_rows(picture, "png")) == [(0, 0, hashlib.sha256().hexdigest(), 0, b"")]
+
+
+def test_a_frame_leaves_earlier_patches_alone_and_all_are_painted_once(monkeypatch):
+    page = Cutout.of(noise(8, 11, 3).astype(np.uint8))
+    picture = page.framed((1, 1, 20, 7), Margins(1, 1, 1, 1), np.uint8([[[1, 2, 3]]]))
+    assert picture.patches[0] is page.patches[0]
+    painted = []
+    monkeypatch.setattr(rasters, "paint", lambda area, fill: painted.append(fill))
+    list(raster_rows(picture, "png"))
+    assert len(painted) == len(picture.patches)
+
+
 @pytest.mark.parametrize("pixels_per_piece", [4, 30])
 def test_pieces_add_up_to_the_whole_raster_even_if_a_row_needs_several(monkeypatch, pixels_per_piece):
     monkeypatch.setattr(cutouts, "_PIXELS_PER_PIECE", pixels_per_piece)
